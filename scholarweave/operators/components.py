@@ -18,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.operators.network import Network
+from scholarweave.plans import limits
 from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize, materialize_measured
 
-# A task contracts about this many memberships at a time, however large its partition is.
-MEMBERSHIPS_PER_CONTRACTION = 1_000_000
-
 _SCRAMBLER = 0x9E3779B97F4A7C15
 
 
@@ -51,7 +49,7 @@ def _contract_partition(batches: Iterator[pa.RecordBatch], level: int) -> Iterat
     for batch in batches:
         held.append(batch.column(0))
         size += len(held[-1].flatten())
-        if size >= MEMBERSHIPS_PER_CONTRACTION:
+        if size >= limits.MEMBERSHIPS_PER_CONTRACTION:
             yield _contract(pa.concat_arrays(held), level)
             held, size = [], 0
     if size:
@@ -76,7 +74,7 @@ def merge_groups(groups: DataFrame) -> DataFrame:
         levels.append((roots.select("id", F.array_min("members").alias("root")), size))
         if not remaining:
             break
-        groups = roots.where(tied).coalesce(remaining // MEMBERSHIPS_PER_CONTRACTION + 1)
+        groups = roots.where(tied).coalesce(remaining // limits.MEMBERSHIPS_PER_CONTRACTION + 1)
 
     labelled, size = levels.pop()
     for roots, size in reversed(levels):

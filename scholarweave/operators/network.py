@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.operators.relay import Relay
+from scholarweave.plans import limits
 from scholarweave.plans.loop import Loop
 from scholarweave.plans.partitioning import partitions_for
 from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize, materialize_measured
 
-CROWD_SIZE = 256
-
 
 @dataclass(frozen=True)
 class Network:
@@ -48,7 +47,7 @@ class Network:
     @cached_property
     def hot_groups(self) -> HotKeys:
         """The largest crowds."""
-        return HotKeys.find(self.memberships, ["group"], CROWD_SIZE, self.size)
+        return HotKeys.find(self.memberships, ["group"], limits.CROWD_SIZE, self.size)
 
     @cached_property
     def _sized(self) -> DataFrame:
@@ -57,7 +56,7 @@ class Network:
     @property
     def crowds(self) -> DataFrame | None:
         """``(id, group, group_size)`` for the members of crowds, or None if there is no crowd."""
-        return self._sized.where(F.col("group_size") > CROWD_SIZE) if self.hot_groups else None
+        return self._sized.where(F.col("group_size") > limits.CROWD_SIZE) if self.hot_groups else None
 
     def transposed(self) -> Network:
         """The network of the groups, tied by the members that they share."""
@@ -79,7 +78,7 @@ class Network:
         """``(group, members)`` for the groups that are no crowds, so each list is bounded."""
         rows = self.memberships
         if self.hot_groups:
-            rows = self._sized.where(F.col("group_size") <= CROWD_SIZE)
+            rows = self._sized.where(F.col("group_size") <= limits.CROWD_SIZE)
         return rows.groupBy("group").agg(F.array_sort(F.collect_list("id")).alias("members"))
 
     def ties(self, with_self: bool = False) -> DataFrame:

@@ -49,8 +49,7 @@ class Relay:
         """``(id, out_weight)``: the total weight of the edges that leave each vertex."""
         weights = self.edges.rows.select("id", "weight")
         if self.crowds_by_member is not None:
-            others = (F.col("group_size") - 1).alias("weight")
-            weights = weights.unionByName(self.crowds_by_member.rows.select("id", others))
+            weights = weights.union(self.crowds_by_member.rows.select("id", "group_size"))
         return weights.groupBy("id").agg(F.sum("weight").alias("out_weight"))
 
 

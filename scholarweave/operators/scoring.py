@@ -7,14 +7,13 @@ from functools import cached_property
 
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.functions import sentiment
 from scholarweave.functions.text import TOKEN, tokens
-
-# A lexicon up to this size travels inside the plan. A larger one is joined.
-MAX_INLINE_WORDS = 50_000
+from scholarweave.plans import limits
+from scholarweave.sources.tables import read_table
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -25,10 +24,15 @@ class Lexicon:
     def __init__(self, words: DataFrame):
         self.words = words
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Lexicon:
+        """The lexicon in a data folder."""
+        return cls(read_table(spark, data_dir, "sentiment_lexicon"))
+
     @cached_property
     def _rows(self) -> list[Row] | None:
-        rows = self.words.limit(MAX_INLINE_WORDS + 1).collect()
-        return rows if len(rows) <= MAX_INLINE_WORDS else None
+        rows = self.words.limit(limits.MAX_INLINE_WORDS + 1).collect()
+        return rows if len(rows) <= limits.MAX_INLINE_WORDS else None
 
     def with_polarity(self, texts: DataFrame) -> DataFrame:
         """Add ``polarity``, from -1 to 1; null for a null text."""
@@ -41,14 +45,14 @@ class Lexicon:
     def as_function(self) -> Callable[[str], float]:
         """The polarity of a single text in plain Python, the starting point for a custom scorer."""
         if self._rows is None:
-            raise ValueError(f"a lexicon of over {MAX_INLINE_WORDS} words cannot be sent to tasks")
+            raise ValueError(f"a lexicon of over {limits.MAX_INLINE_WORDS} words cannot be sent to tasks")
         return _polarity_function(self._rows)
 
     def _with_score(self, texts: DataFrame, name: str, measure: sentiment.Measure) -> DataFrame:
         if self._rows is not None:
             return texts.withColumn(name, sentiment.score_inline(F.col("text"), self._rows, measure))
         if texts.isStreaming:
-            raise ValueError(f"a lexicon of over {MAX_INLINE_WORDS} words scores batches only")
+            raise ValueError(f"a lexicon of over {limits.MAX_INLINE_WORDS} words scores batches only")
         keyed = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
         means = self._joined_means(keyed.select("digest", "text").distinct(), measure)
         score = F.when(F.col("text").isNotNull(), sentiment.text_score(F.col("mean")))

@@ -21,13 +21,12 @@ from scholarweave.operators.neighbourhoods import (
     with_jaccard,
 )
 from scholarweave.operators.network import Network
+from scholarweave.plans import limits
 from scholarweave.plans.ranking import top_per_group
 from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize
 
 MATCHES = 10
-# A block is a hub if more sources than this hold it.
-HUB_SIZE = 512
 # A source's matches are two steps away, and the size of their sets depends on one step more.
 _STEPS_THAT_MATTER = 3
 
@@ -46,7 +45,7 @@ def most_similar(
     probes = sets.entries
     if sources is not None:
         probes = probes.join(sources.select("id"), "id", "semi")
-    hot = HotKeys.find(probes, BLOCK, HUB_SIZE, sets.count)
+    hot = HotKeys.find(probes, BLOCK, limits.HUB_SIZE, sets.count)
     if hot:
         totals = _totals_around_hubs(sets, probes, hot, count)
     else:
@@ -83,7 +82,7 @@ def _totals_around_hubs(
 ) -> DataFrame:
     """Full totals for the pairs that meet outside hubs, and for the contenders inside them."""
     holders = probes.groupBy(*BLOCK).agg(F.count("*").alias("holders"))
-    hubs = materialize(holders.where(F.col("holders") > HUB_SIZE))
+    hubs = materialize(holders.where(F.col("holders") > limits.HUB_SIZE))
     hub_entries = materialize(_with_profile(sets, sets.entries.join(hubs, BLOCK)))
     contenders = _contenders(sets, probes, hub_entries, hot, count)
     pairs = _meet(probes.join(hubs, BLOCK, "anti"), sets.entries).union(

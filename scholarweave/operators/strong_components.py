@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.operators.link_list import Digraph, nodes_of
+from scholarweave.plans import limits
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.loop import Loop
 from scholarweave.plans.partitioning import partitions_for
 from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize, materialize_measured
 
-MAX_EDGES_PER_PIECE = 100_000
 # Colours that are still travelling after this many steps are on long paths; shortcuts then pay.
 STEPS_BEFORE_SHORTCUTS = 24
 
@@ -39,9 +39,9 @@ def strong_components(graph: Digraph) -> DataFrame:
         settled = F.col("colour.behind") == F.col("colour.ahead")
         found.append(colours.where(settled).select("id", F.col("colour.ahead").alias("root")))
         pieces, size = _pieces(edges, colours.where(~settled))
-        small = F.col("piece_size") <= MAX_EDGES_PER_PIECE
+        small = F.col("piece_size") <= limits.MAX_EDGES_PER_PIECE
         found.append(_solve_pieces(pieces.where(small), size))
-        if size <= MAX_EDGES_PER_PIECE:
+        if size <= limits.MAX_EDGES_PER_PIECE:
             break
         edges, size = materialize_measured(pieces.where(~small).select("src", "dst"))
 

@@ -22,6 +22,14 @@ from scholarweave.plans.workspace import materialize, shared_folder
 # undo, and resets Spark's size estimates, which every join multiplies.
 ITERATIONS_PER_TABLE = 12
 
+_SETTINGS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    # Every iteration is planned anew, so keep that cheap and reuse the code compiled before.
+    "spark.sql.constraintPropagation.enabled": False,
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": False,
+}
 _BY_ID = HotKeys(("id",))
 
 
@@ -46,9 +54,8 @@ class Loop:
         self.partitions = partitions_for(spark, size)
         self._caller = spark
         self._session = spark.newSession()
-        self._session.conf.set("spark.sql.adaptive.enabled", False)
-        self._session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-        self._session.conf.set("spark.sql.shuffle.partitions", self.partitions)
+        for name, value in {**_SETTINGS, "spark.sql.shuffle.partitions": self.partitions}.items():
+            self._session.conf.set(name, value)
         self._cached: list[DataFrame] = []
         self._iterations = 0
 
@@ -92,4 +99,4 @@ def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     """The same rows, planned by ``session``: a union belongs to the session of its first input."""
     if rows.sparkSession is session:
         return rows
-    return session.range(0).limit(0).drop("id").unionByName(rows, allowMissingColumns=True)
+    return session.range(1).limit(0).drop("id").unionByName(rows, allowMissingColumns=True)

@@ -6,14 +6,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
+from scholarweave.plans import limits
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions to keep the cores busy and each task's share in memory."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(1, busy, math.ceil(rows / MAX_ROWS_PER_TASK))
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / limits.MIN_ROWS_PER_TASK))
+    return max(2, busy, math.ceil(rows / limits.MAX_ROWS_PER_TASK))
 
 
 def across_cores(scan: DataFrame, *key: str) -> DataFrame:

@@ -12,11 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 250_000
-MAX_SLICES = 4096
-# Bounds the broadcast list of hot keys. A key that misses the list holds at most one row in this
-# many, which is an ordinary task's share.
-MAX_HOT_KEYS = 10_000
+from scholarweave.plans import limits
 
 SLICE = "_slice"
 _SLICES = "_slices"
@@ -38,16 +34,16 @@ class HotKeys:
         size: int | None = None,
     ) -> HotKeys:
         """Count the rows of each key, unless the table's known ``size`` rules out a hot one."""
-        rows_per_slice = rows_per_slice or ROWS_PER_SLICE
+        rows_per_slice = rows_per_slice or limits.ROWS_PER_SLICE
         if size is not None and size <= rows_per_slice:
             return cls(tuple(key))
-        slices = F.least(F.ceil(F.col(_SLICES) / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
+        slices = F.least(F.ceil(F.col(_SLICES) / rows_per_slice), F.lit(limits.MAX_SLICES)).cast("int")
         hottest = (
             rows.groupBy(*key)
             .agg(F.count("*").alias(_SLICES))
             .where(F.col(_SLICES) > rows_per_slice)
             .orderBy(F.desc(_SLICES))
-            .limit(MAX_HOT_KEYS)
+            .limit(limits.MAX_HOT_KEYS)
             .withColumn(_SLICES, slices)
             .toArrow()
         )

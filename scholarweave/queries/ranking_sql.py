@@ -37,6 +37,10 @@ _SCALED_BY_COMPONENT = """scaled AS (
     SELECT id, component, rank / avg(rank) OVER (PARTITION BY component) AS pagerank
     FROM unscaled JOIN components USING (id))"""
 
+AUTHOR_PAGERANK = statement(
+    _AUTHOR_RANKS, "SELECT id, name, pagerank FROM authors JOIN ranks USING (id)"
+)
+
 CORE_AUTHORS_GLOBAL = statement(_AUTHOR_RANKS, _leaders("ranks JOIN authors USING (id)"))
 
 CORE_ARTICLES_GLOBAL = statement(_ARTICLE_RANKS, _leaders("ranks JOIN articles USING (id)"))

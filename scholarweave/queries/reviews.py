@@ -16,16 +16,9 @@ from scholarweave.sources.review_store import ReviewStore
 from scholarweave.sources.tables import read_table
 
 
-def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The lexicon in a data folder."""
-    return Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
-
-
-def open_review_store(spark: SparkSession, data_dir: str, location: str | None) -> ReviewStore:
-    """The review store at a location. A new one starts with the data folder's stored reviews."""
-    reviews = ReviewStore(spark, location or scratch_path(spark, "reviews"))
-    reviews.seed(read_table(spark, data_dir, "stored_reviews"))
-    return reviews
+def _store(spark: SparkSession, data_dir: str, location: str | None) -> ReviewStore:
+    stored = read_table(spark, data_dir, "stored_reviews")
+    return ReviewStore.seeded(stored, location or scratch_path(spark, "reviews"))
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +27,14 @@ def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the sentiment of every submitted review, from -1 to 1."""
-    scored = read_lexicon(spark, data_dir).with_polarity(_submissions(spark, data_dir))
+    scored = Lexicon.read(spark, data_dir).with_polarity(_submissions(spark, data_dir))
     # Repeats are dropped after scoring, so that no text has to be shuffled.
     return scored.select("seq", "polarity").dropDuplicates(["seq"])
 
 
 def review_subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how subjective every submitted review is, from 0 to 1."""
-    scored = read_lexicon(spark, data_dir).with_subjectivity(_submissions(spark, data_dir))
+    scored = Lexicon.read(spark, data_dir).with_subjectivity(_submissions(spark, data_dir))
     return scored.select("seq", "subjectivity").dropDuplicates(["seq"])
 
 
@@ -56,18 +49,18 @@ def review_custom_scorer(
 ) -> DataFrame:
     """Score each distinct review with a Python function; by default one made from the lexicon."""
     texts = read_table(spark, data_dir, "review_submissions").select("text").dropna().distinct()
-    return python_scorer(score or read_lexicon(spark, data_dir).as_function())(texts)
+    return python_scorer(score or Lexicon.read(spark, data_dir).as_function())(texts)
 
 
 def review_polarity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the spread of review sentiment in each month."""
-    scored = read_lexicon(spark, data_dir).with_polarity(_submissions(spark, data_dir).dropna())
+    scored = Lexicon.read(spark, data_dir).with_polarity(_submissions(spark, data_dir).dropna())
     return monthly_percentiles(scored.drop("text").dropDuplicates(["seq"]))
 
 
 def list_reviews(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """List the review store as the start page shows it: every text with its polarity."""
-    return open_review_store(spark, data_dir, location).reviews().select("text", "polarity")
+    return _store(spark, data_dir, location).reviews().select("text", "polarity")
 
 
 def review_store_backfill(
@@ -75,13 +68,13 @@ def review_store_backfill(
 ) -> DataFrame:
     """Merge the backlog of submissions into the review store, and report on each text."""
     lines = review_lines(read_table(spark, data_dir, "review_submissions"))
-    scorer = read_lexicon(spark, data_dir).with_polarity
-    return open_review_store(spark, data_dir, location).backfill(lines, scorer)
+    scorer = Lexicon.read(spark, data_dir).with_polarity
+    return _store(spark, data_dir, location).backfill(lines, scorer)
 
 
 def review_store_rescore(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Score the whole review store anew, and show which reviews changed sign."""
-    scorer = read_lexicon(spark, data_dir).with_polarity
-    return open_review_store(spark, data_dir, location).rescore(scorer)
+    scorer = Lexicon.read(spark, data_dir).with_polarity
+    return _store(spark, data_dir, location).rescore(scorer)

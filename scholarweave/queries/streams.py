@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.incremental.coauthor_table import CoauthorTable
-from scholarweave.operators.bibliography import AUTHOR, Bibliography
-from scholarweave.operators.scoring import scaled
+from scholarweave.operators.bibliography import Bibliography
+from scholarweave.operators.scoring import Lexicon, scaled
 from scholarweave.plans.workspace import scratch_path
 from scholarweave.queries import defaults
-from scholarweave.queries.reviews import open_review_store, read_lexicon
 from scholarweave.sources.review_store import ReviewStore
 from scholarweave.sources.store import Store
 from scholarweave.sources.tables import read_table
@@ -44,7 +43,7 @@ def stream_review_sentiment(
 ) -> DataFrame:
     """Score every line of the review stream as it arrives, with a preview of each batch."""
     store = Store(spark, location or scratch_path(spark, "scored"))
-    scorer = read_lexicon(spark, data_dir).with_polarity
+    scorer = Lexicon.read(spark, data_dir).with_polarity
     reviews.score_lines(_submissions(spark, data_dir), scorer, store, CATCH_UP).awaitTermination()
     return store.read(reviews.SCORED_LINES)
 
@@ -53,8 +52,9 @@ def stream_review_upsert(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Score each arriving line, upsert it by text into the review store, and list the store."""
-    store = open_review_store(spark, data_dir, location)
-    scorer = read_lexicon(spark, data_dir).with_polarity
+    stored = read_table(spark, data_dir, "stored_reviews")
+    store = ReviewStore.seeded(stored, location or scratch_path(spark, "reviews"))
+    scorer = Lexicon.read(spark, data_dir).with_polarity
     submissions = _submissions(spark, data_dir)
     reviews.upsert_reviews(submissions, scorer, store, CATCH_UP).awaitTermination()
     return store.reviews().select("text", "polarity")
@@ -69,9 +69,8 @@ def stream_review_restart(
 ) -> DataFrame:
     """Replay the review job with a restart that scales the scorer, and list who wrote last."""
     store = ReviewStore(spark, scratch_path(spark, "reviews"))
-    scorer = read_lexicon(spark, data_dir).with_polarity
-    submissions = read_table(spark, data_dir, "review_submissions")
-    arrivals = replay(submissions, "sent_at", [restart_day], scratch_path(spark, "inbox"))
+    scorer = Lexicon.read(spark, data_dir).with_polarity
+    arrivals = replay(spark, data_dir, "review_submissions", "sent_at", [restart_day])
     for run, deployed in enumerate([scorer, scaled(scorer, factor)], start=1):
         reviews.upsert_reviews(next(arrivals), deployed, store, CATCH_UP, run).awaitTermination()
     return store.reviews().withColumnRenamed("run", "last_run")
@@ -82,7 +81,7 @@ def stream_batch_archive(
 ) -> DataFrame:
     """Archive each batch of scored lines in a folder named by the time, and read them back."""
     archive = text_files.Archive(spark, location or scratch_path(spark, "archive"))
-    scorer = read_lexicon(spark, data_dir).with_polarity
+    scorer = Lexicon.read(spark, data_dir).with_polarity
     submissions = _submissions(spark, data_dir)
     text_files.archive_batches(submissions, scorer, archive, CATCH_UP).awaitTermination()
     return archive.read()
@@ -93,7 +92,7 @@ def stream_text_sink(
 ) -> DataFrame:
     """Append each scored line to text files exactly once, and count the records by text."""
     location = location or scratch_path(spark, "text")
-    scorer = read_lexicon(spark, data_dir).with_polarity
+    scorer = Lexicon.read(spark, data_dir).with_polarity
     submissions = _submissions(spark, data_dir)
     text_files.append_to_text_files(submissions, scorer, location, CATCH_UP).awaitTermination()
     records = text_files.read_text_files(spark, location)
@@ -105,7 +104,7 @@ def stream_sentiment_by_day(
 ) -> DataFrame:
     """Keep daily counts of negative, neutral and positive review lines."""
     daily = mood.DailyMood(spark, location or scratch_path(spark, "mood"))
-    scorer = read_lexicon(spark, data_dir).with_polarity
+    scorer = Lexicon.read(spark, data_dir).with_polarity
     mood.track_mood(_submissions(spark, data_dir), scorer, daily, CATCH_UP).awaitTermination()
     return daily.totals()
 
@@ -116,8 +115,7 @@ def stream_coauthor_edges(
     """Replay the authorships as a stream, with stops in between, into the co-author table."""
     bibliography = Bibliography.read(spark, data_dir)
     table = CoauthorTable(spark, scratch_path(spark, "coauthors"))
-    inbox = scratch_path(spark, "inbox")
-    for arrivals in replay(bibliography.link_rows(AUTHOR), "added_at", stops, inbox):
+    for arrivals in replay(spark, data_dir, "authorships", "added_at", stops):
         graph_updates.track_coauthors(arrivals, bibliography, table, CATCH_UP).awaitTermination()
     return table.pairs()
 

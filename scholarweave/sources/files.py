@@ -30,12 +30,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, path = _resolve(spark, location)
-    system.mkdirs(path)
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)

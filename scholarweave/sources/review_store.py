@@ -18,15 +18,18 @@ class ReviewStore:
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
 
+    @classmethod
+    def seeded(cls, reviews: DataFrame, location: str) -> ReviewStore:
+        """Open a store. If it is new, it starts with distinct ``(text, polarity)`` rows."""
+        opened = cls(reviews.sparkSession, location)
+        if not opened.store.exists():
+            opened._replace(reviews)
+        return opened
+
     def reviews(self) -> DataFrame:
         """``(text, polarity, run)`` for every stored text."""
         return self.store.read(REVIEWS)
 
-    def seed(self, reviews: DataFrame) -> None:
-        """Start a new store from distinct ``(text, polarity)`` rows. An existing one is kept."""
-        if not self.store.exists():
-            self._replace(reviews)
-
     def upsert(
         self, lines: DataFrame, scorer: Scorer, batch_id: int | None = None, run: int | None = None
     ) -> None:

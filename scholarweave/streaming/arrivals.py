@@ -1,4 +1,4 @@
-"""Stream sources: folders in which Parquet files arrive."""
+"""Stream sources, above all folders in which Parquet files arrive."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.functions.dates import known_before
-from scholarweave.sources.tables import SCHEMAS, table_path
+from scholarweave.plans.workspace import scratch_path
+from scholarweave.sources.tables import SCHEMAS, read_table, table_path
 
 # Keeps a batch bounded when a job starts on a long backlog.
 FILES_PER_BATCH = 2_000
@@ -29,15 +30,26 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_arrivals(spark, table_path(data_dir, "{" + table + "}"), table)
 
 
-def replay(rows: DataFrame, time: str, stops: Sequence[date], inbox: str) -> Iterator[DataFrame]:
-    """Deliver stored rows to an inbox period by period, and yield its stream after each.
+def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Stream the lines that a TCP server sends, as review submissions without a ``seq``.
+
+    A socket cannot be read again, so lines in flight are lost when the job stops. Prefer files.
+    """
+    lines = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True)
+    seq = F.lit(None).cast("bigint")
+    return lines.select(seq, "timestamp", "value").toDF("seq", "sent_at", "text")
+
+
+def replay(
+    spark: SparkSession, data_dir: str, table: str, time: str, stops: Sequence[date]
+) -> Iterator[DataFrame]:
+    """Deliver a table to a new inbox period by period, and yield the inbox's stream after each.
 
     The periods end at ``stops``; the last one takes the rest, and the first the undated rows.
     """
-    waiting = rows
+    waiting, inbox = read_table(spark, data_dir, table), scratch_path(spark, "inbox")
     for stop in [*stops, None]:
         due = known_before(F.col(time), stop) if stop else F.lit(True)
         waiting.where(due).write.mode("append").parquet(inbox)
         waiting = waiting.where(~due)
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        yield reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(inbox)
+        yield read_arrivals(spark, inbox, table)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import os
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from scholarweave.sources.tables import SCHEMAS, table_path
 
@@ -50,3 +53,27 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         else:
             pairs = zip(ours.to_pylist(), theirs.to_pylist(), strict=True)
             assert [pair for pair in pairs if pair[0] != pair[1]][:5] == [], field.name
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples in a fixed order, with floats cut to six decimals."""
+    rows = (table.select(*columns) if columns else table).collect()
+    plain = [tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in rows]
+    return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
+
+
+def column_of(table: DataFrame, column: str) -> list:
+    """The values of one column, sorted."""
+    return [value for (value,) in rows_of(table, column)]
+
+
+def by_position(table: DataFrame, column: str = "id") -> list:
+    """The values of one column, in the order of ``position``."""
+    return [value for _, value in rows_of(table, "position", column)]
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
