@@ -63,10 +63,11 @@ def integrity_report(bibliography: Bibliography, repair_folder: str) -> DataFram
 
 
 def _valid_rows(bibliography: Bibliography, label: str) -> DataFrame:
-    """The earliest row of every link."""
+    """The earliest row of every link; an undated row is the earliest."""
     rows = bibliography.link_rows(label)
     if "added_at" in rows.columns:
-        first = rows.groupBy(f"{label}_id", "article_id").agg(F.min("added_at").alias("added_at"))
+        earliest = F.when(F.count("added_at") == F.count("*"), F.min("added_at"))
+        first = rows.groupBy(f"{label}_id", "article_id").agg(earliest.alias("added_at"))
         return bibliography.with_known_ends(label, first)
     return bibliography.links(label)
 

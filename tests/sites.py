@@ -83,8 +83,8 @@ AWKWARD_TEXTS = [
     " padded\t",
     'quotes " and \' and \\ backslash',
     "Vel\nOrrisk",
-    "Mel Orrisk\r",
-    "José Ordel",
+    "Mel\u2028Orrisk\r",
+    "Jose\u0301 Ordel",
     "José Ordel",
     "Жанна 王 🙂",
     "null",
@@ -103,7 +103,7 @@ AWKWARD_REVIEWS = [
     "isn't bad, isn’t bad",
     "very very\r\nbarely best!!\n",
     "never.\rstupid\n\nno barely",
-    "one line, naïve and naïve",
+    "one\u2028line, naïve and nai\u0308ve",
     '好用! 🙂 "good" \\ 2good_best',
     "so " * 3000 + "bad",
 ]
@@ -133,7 +133,7 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
     links += [(author, 3) for author in core[::2]] + [(author, 4) for author in core[::4]]
     links += [(author + step, author) for author in range(23, 31) for step in (0, 1)]
     links += [(23, 1), (35, 35), (36, 35), (35, 36), (36, 36), (38, 38)]
-    organisations = [defaults.ORGANISATION, None, "", "a", "A", "a ", "é", "研究所", "🙂", "￿"]
+    organisations = [defaults.ORGANISATION, None, "", "a", "A", "a ", "é", "研究所", "🙂", "\uffff"]
     addresses = [None, "", "0", " 0001 ", "+2", "-5", "3.0", "4 4", "٣", "5\n", "9" * 20, "999"]
     addresses += [str(id_) for id_ in ids[:8] + ids[-2:]]
     return {

@@ -21,7 +21,7 @@ from tests.comparing import column_of, plan_of, rows_of
     [
         ("ANN lee", [1, 4]),
         ("lee ann", []),
-        ("王　伟", [8]),
+        ("王\u3000伟", [8]),
         ("ann nne", []),
         ("moss|solo", [5]),
         (" ", [1, 2, 3, 4, 5, 6, 7, 8]),
@@ -78,7 +78,7 @@ def _expected_answers(data_dir: str) -> list[tuple]:
             except re.error:
                 expected.append((request, label, 0, "invalid", None, None))
                 continue
-            found = [row for row in names if matches(re.sub("[\r\x85  ]", "\n", row[1].lower()))]
+            found = [row for row in names if matches(re.sub("[\r\x85\u2028\u2029]", "\n", row[1].lower()))]
             expected += [(request, label, at, "ok", *row) for at, row in enumerate(found[:15], 1)]
     return sorted(expected, key=lambda row: row[:3])
 

@@ -64,7 +64,7 @@ def test_any_function_can_score_and_never_sees_a_null(texts):
 
 
 def test_only_cr_and_lf_break_lines(spark):
-    reviews = [(1, "a\r\nb\r c\n"), (2, ""), (3, None), (4, "x y\x0bz")]
+    reviews = [(1, "a\r\nb\r c\n"), (2, ""), (3, None), (4, "x\u2028y\x0bz")]
     lines = review_lines(spark.createDataFrame(reviews, "seq long, text string"))
     assert rows_of(lines) == [
         (1, 0, "a"),
@@ -72,5 +72,5 @@ def test_only_cr_and_lf_break_lines(spark):
         (1, 2, " c"),
         (1, 3, ""),
         (2, 0, ""),
-        (4, 0, "x y\x0bz"),
+        (4, 0, "x\u2028y\x0bz"),
     ]
