@@ -79,7 +79,7 @@ class Network:
         rows = self.memberships
         if self.hot_groups:
             rows = self._sized.where(F.col("group_size") <= limits.CROWD_SIZE)
-        return rows.groupBy("group").agg(F.array_sort(F.collect_list("id")).alias("members"))
+        return rows.groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("members"))
 
     def ties(self, with_self: bool = False) -> DataFrame:
         """``(id, dst, weight)``: how many groups other than crowds two members share."""

@@ -51,7 +51,7 @@ def most_similar(
     else:
         totals = add_up(_meet(probes, sets.entries))
     pairs = with_jaccard(totals.where(~F.col("tied")) if strangers_only else totals)
-    return top_per_group(pairs.drop("tied"), ["node1"], [F.desc("similarity"), "node2"], count)
+    return best_matches(pairs.drop("tied"), count)
 
 
 def most_similar_to(network: Network, sources: DataFrame, count: int = MATCHES) -> DataFrame:
@@ -69,8 +69,12 @@ def most_overlapping(network: Network, count: int = MATCHES) -> DataFrame:
         .join(sizes.toDF("node1", "size1"), "node1")
         .join(sizes.toDF("node2", "size2"), "node2")
     )
-    scored = with_jaccard(pairs.withColumn("tied", F.lit(False))).drop("tied")
-    return top_per_group(scored, ["node1"], [F.desc("similarity"), "node2"], count)
+    return best_matches(with_jaccard(pairs.withColumn("tied", F.lit(False))).drop("tied"), count)
+
+
+def best_matches(pairs: DataFrame, count: int) -> DataFrame:
+    """The ``count`` most similar of each ``node1``, ties by id, with their ``position``."""
+    return top_per_group(pairs, ["node1"], [F.desc("similarity"), "node2"], count)
 
 
 def _meet(probes: DataFrame, entries: DataFrame) -> DataFrame:
