@@ -61,8 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scholarweave", description="Run a job or a service.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, function in {**JOBS, **SERVICES}.items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        purpose = inspect.getdoc(function)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder of the input tables")
         if name in JOBS:
             command.add_argument("--output", help="write the result to this new Parquet folder")

@@ -97,10 +97,10 @@ def score_inline(text: Column, lexicon: Sequence[Row], measure: Measure) -> Colu
     look_up = _lookup(lexicon)
 
     def word_scores(words: Column, entries: Column) -> Column:
-        def score(_: Column, index: Column) -> Column:
+        def score(entry: Column, index: Column) -> Column:
             word = Occurrence(
                 lambda offset: F.get(words, index + offset),
-                lambda offset: F.get(entries, index + offset),
+                lambda offset: F.get(entries, index + offset) if offset else entry,
             )
             return F.when(word.scores(), measure(word))
 

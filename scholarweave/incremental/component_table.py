@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarweave.operators.components import merge_groups, with_component
+from scholarweave.operators.components import member_components, with_component
+from scholarweave.operators.network import Network
 from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize, materialize_measured
 from scholarweave.sources.store import Store, Table, keep_latest
@@ -13,7 +14,7 @@ from scholarweave.sources.store import Store, Table, keep_latest
 # An author without a row is their own component.
 COMPONENTS = Table("components", "id bigint, component bigint", keep_latest("id"))
 # One author of each article: whoever joins the article later joins that author's component.
-ANCHORS = Table("anchors", "article_id bigint, anchor bigint")
+ANCHORS = Table("anchors", "article_id bigint, author_id bigint")
 
 
 class ComponentTable:
@@ -32,25 +33,18 @@ class ComponentTable:
         Earlier links are not looked at again: the new ones tie whole stored components together,
         and only the authors whose component changes are written.
         """
-        stored = self.store.read(COMPONENTS)
-        touched = materialize(
-            links.groupBy("article_id")
-            .agg(F.min("author_id").alias("first_author"))
-            .join(self.store.read(ANCHORS), "article_id", "left")
-        )
-        ties = links.join(touched, "article_id").select(
-            F.col("author_id").alias("id"), F.coalesce("anchor", "first_author").alias("other")
-        )
-        ties = with_component(ties, stored).select("other", "component").toDF("id", "other")
-        ties = with_component(ties, stored).where(F.col("component") != F.col("other"))
-        merged = merge_groups(ties.select(F.array("component", "other").alias("members")))
+        stored, links = self.store.read(COMPONENTS), materialize(links)
+        articles = links.groupBy("article_id").agg(F.min("author_id").alias("author_id"))
+        anchors = self.store.read(ANCHORS).join(articles.select("article_id"), "article_id", "semi")
+        seats = links.unionByName(anchors).withColumnRenamed("author_id", "id")
+        seats = with_component(seats, stored).select("component", "article_id").distinct()
+        merged = member_components(Network.of(seats, "component", "article_id"))
         renamed = materialize(merged.where(F.col("id") != F.col("component")).drop("n_members"))
-        followers = stored.toDF("follower", "id").join(renamed, "id").select("follower", "component")
-        anchors = touched.where(F.col("anchor").isNull()).select("article_id", "first_author")
+        followers = stored.toDF("follower", "id").join(renamed, "id").drop("id")
         self.store.commit(
             append={
                 COMPONENTS: renamed.union(followers),
-                ANCHORS: anchors.toDF("article_id", "anchor"),
+                ANCHORS: articles.join(anchors, "article_id", "anti"),
             }
         )
 

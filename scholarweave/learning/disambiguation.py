@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scholarweave.functions.names import MAX_NAME_WORDS, name_parts, name_words
 from scholarweave.functions.text import words
-from scholarweave.operators.bibliography import FIELD, Bibliography
+from scholarweave.operators.bibliography import Bibliography
 from scholarweave.operators.components import merge_groups
 from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.skew import HotKeys
@@ -62,8 +62,8 @@ def _namesakes(bibliography: Bibliography) -> DataFrame:
     people = spelled.where(F.size("col").between(2, MAX_NAME_WORDS))
     records = people.select("id", *name_parts(F.col("col")))
     records = _with_totals(records, _BLOCK, namesakes=F.count("*")).where(F.col("namesakes") > 1)
-    seats = bibliography.coauthors.memberships.join(records, "id")
-    seats = _with_totals(seats.select("id", "group", *_BLOCK), ["group", *_BLOCK], first=F.min("id"))
+    seats = bibliography.coauthors.memberships.join(records.select("id", *_BLOCK), "id")
+    seats = _with_totals(seats, ["group", *_BLOCK], first=F.min("id"))
     return materialize(records.join(seats.where(F.col("id") != F.col("first")), "id", "anti"))
 
 
@@ -76,12 +76,13 @@ def _clues(bibliography: Bibliography) -> DataFrame:
     common = materialize(uses.groupBy("word").count().where(F.col("count") > limit))
     topics = (
         uses.join(common, "word", "anti")
-        .join(bibliography.links(FIELD), "article_id")
-        .join(bibliography.authorships, "article_id")
-        .select("author_id", F.xxhash64("field_id", "word"))
+        .join(bibliography.classifications, "article_id")
+        .select(F.col("article_id").alias("group"), F.xxhash64("field_id", "word").alias("clue"))
     )
-    coauthors = bibliography.coauthors.ties().select("id", F.xxhash64("dst").alias("clue"))
-    return _with_totals(coauthors.union(topics.distinct()), ["clue"], holders=F.count("*"))
+    network = bibliography.coauthors
+    written_on = network.hot_groups.join(network.memberships, topics).select("id", "clue")
+    clues = written_on.distinct().union(network.ties().select("id", F.xxhash64("dst")))
+    return _with_totals(clues, ["clue"], holders=F.count("*"))
 
 
 def _with_full_names(evidence: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.functions.text import words
-from scholarweave.operators.bibliography import FIELD, Bibliography
+from scholarweave.operators.bibliography import Bibliography
 from scholarweave.plans.partitioning import across_cores
 from scholarweave.plans.ranking import top_per_group
 from scholarweave.plans.workspace import materialize
@@ -29,7 +29,7 @@ def predict_fields(bibliography: Bibliography, folds: int = FOLDS) -> DataFrame:
     An article that has fields is predicted by the model trained on the other folds, and one that
     has none by the model trained on all of them.
     """
-    labels = materialize(bibliography.links(FIELD).toDF("field_id", "id"))
+    labels = bibliography.classifications.toDF("field_id", "id")
     known = labels.select("id", F.lit(True).alias("labelled")).distinct()
     titles = across_cores(bibliography.articles, "id").dropna().join(known, "id", "left")
     fold = F.when(F.col("labelled"), F.pmod(F.xxhash64("id"), F.lit(folds))).otherwise(folds)

@@ -18,7 +18,7 @@ from scholarweave.plans.partitioning import partitions_for
 from scholarweave.plans.workspace import materialize_measured
 
 FOLDS = 3
-HASHED_FEATURES = 2**17
+HASHED_FEATURES = 2**16
 # The ridge penalty for the whole training set; it matters less the more reviews there are.
 PENALTY = 0.05
 MAX_ITERATIONS = 25
@@ -57,8 +57,8 @@ class PolarityModel:
     def _fit(cls, examples: DataFrame, size: int) -> PolarityModel:
         spark = examples.sparkSession
         # An empty text is neutral. Saying so also gives an empty table something to learn from.
-        neutral = spark.range(0, 1, 1, 1).select(F.lit("").alias("text"), F.lit(0.0).alias("polarity"))
-        rows = union_all(t.select("features", "polarity") for t in (examples, _with_features(neutral)))
+        neutral = spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(0.0)).toDF("text", "polarity")
+        rows = _with_features(neutral).unionByName(examples, allowMissingColumns=True)
         learner = LinearRegression(
             labelCol="polarity",
             solver="l-bfgs",
@@ -76,7 +76,7 @@ class PolarityModel:
 
 
 def cross_validated(reviews: DataFrame, folds: int = FOLDS) -> tuple[PolarityModel, DataFrame]:
-    """A model of all reviews, and the reviews with ``predicted`` by models that did not see them."""
+    """A model of all reviews, and each review with ``predicted`` by a model that did not see it."""
     fold = F.pmod(F.xxhash64("text"), F.lit(folds))
     examples, size = materialize_measured(_with_features(reviews).withColumn("fold", fold))
     training_sets = [examples, *(examples.where(F.col("fold") != held) for held in range(folds))]

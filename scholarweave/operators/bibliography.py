@@ -79,13 +79,21 @@ class Bibliography:
         """Authors, tied by the articles that they wrote together."""
         return Network.of(self.links(AUTHOR), "author_id", "article_id")
 
+    @cached_property
+    def overlapping_fields(self) -> Network:
+        """Fields, tied by the articles that they both contain."""
+        return Network.of(self.links(FIELD), "field_id", "article_id")
+
     @property
     def authorships(self) -> DataFrame:
-        """``(author_id, article_id)``: the links behind the networks, computed only once."""
+        """``(author_id, article_id)``: all author links as a table that is computed once."""
         return self.coauthors.memberships.toDF("author_id", "article_id")
 
+    @property
+    def classifications(self) -> DataFrame:
+        """``(field_id, article_id)``: all field links as a table that is computed once."""
+        return self.overlapping_fields.memberships.toDF("field_id", "article_id")
+
     def network(self, label: str) -> Network:
-        """Authors or fields as tied by articles, or articles as tied by authors."""
-        if label == FIELD:
-            return Network.of(self.links(FIELD), "field_id", "article_id")
+        """Authors as tied by articles, or articles as tied by authors."""
         return {AUTHOR: self.coauthors, ARTICLE: self.coauthors.transposed()}[label]

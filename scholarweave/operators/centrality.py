@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarweave.operators.bibliography import ARTICLE, AUTHOR, FIELD, Bibliography
+from scholarweave.operators.bibliography import ARTICLE, AUTHOR, Bibliography
 from scholarweave.operators.components import connected_components, sharing_a_component
 from scholarweave.operators.pagerank import pagerank, pagerank_within_components
 from scholarweave.operators.search import first_named
@@ -43,7 +43,9 @@ def core(bibliography: Bibliography, label: str, count: int = LEADERS) -> DataFr
     return leaders(global_ranks(bibliography, label), bibliography.entities(label), count)
 
 
-def core_around(bibliography: Bibliography, label: str, name: str, count: int = LEADERS) -> DataFrame:
+def core_around(
+    bibliography: Bibliography, label: str, name: str, count: int = LEADERS
+) -> DataFrame:
     """The leaders of the component that holds the first author or article with a name."""
     network, entities = bibliography.network(label), bibliography.entities(label)
     components = connected_components(network, entities.select("id"))
@@ -62,14 +64,14 @@ def core_per_component(bibliography: Bibliography, label: str, count: int = LEAD
 
 def core_articles_per_field(bibliography: Bibliography, count: int = LEADERS) -> DataFrame:
     """For every ``field_id``, its articles that rank highest in the whole network."""
-    members = bibliography.links(FIELD).toDF("field_id", "id")
+    members = bibliography.classifications.toDF("field_id", "id")
     return _core_per_field(bibliography, ARTICLE, members, count).select("field_id", *_REPORT)
 
 
 def core_authors_per_field(bibliography: Bibliography, count: int = LEADERS) -> DataFrame:
     """For every ``field_id``, its authors who rank highest, with their ``n_articles`` in it."""
     members = (
-        bibliography.authorships.join(bibliography.links(FIELD), "article_id")
+        bibliography.authorships.join(bibliography.classifications, "article_id")
         .groupBy("field_id", F.col("author_id").alias("id"))
         .agg(F.count("*").alias("n_articles"))
     )

@@ -25,7 +25,7 @@ from scholarweave.plans.workspace import materialize, materialize_measured
 _SCRAMBLER = 0x9E3779B97F4A7C15
 
 
-def _contract(groups: pa.ListArray, level: int) -> pa.RecordBatch:
+def _union_find(groups: pa.ListArray, level: int) -> pa.RecordBatch:
     """``(id, root)`` for all members of some groups, by vectorised union-find."""
     members = groups.flatten().to_numpy()
     scrambled = members.view(np.uint64) * np.uint64(pow(_SCRAMBLER, level + 1, 2**64))
@@ -44,16 +44,16 @@ def _contract(groups: pa.ListArray, level: int) -> pa.RecordBatch:
     return pa.record_batch({"id": ids, "root": ids[parent]})
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+def _local_roots(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         held.append(batch.column(0))
         size += len(held[-1].flatten())
         if size >= limits.MEMBERSHIPS_PER_CONTRACTION:
-            yield _contract(pa.concat_arrays(held), level)
+            yield _union_find(pa.concat_arrays(held), level)
             held, size = [], 0
     if size:
-        yield _contract(pa.concat_arrays(held), level)
+        yield _union_find(pa.concat_arrays(held), level)
 
 
 def merge_groups(groups: DataFrame) -> DataFrame:
@@ -66,8 +66,9 @@ def merge_groups(groups: DataFrame) -> DataFrame:
     tied = F.size("members") > 1
     sizes = F.array(F.count("*"), F.sum(F.when(tied, F.size("members"))))
     for level in count():
-        contract = partial(_contract_partition, level=level)
-        roots = groups.select("members").mapInArrow(contract, "id bigint, root bigint")
+        # A task that is run again must pick the same roots, so it needs its rows in a fixed order.
+        in_order = groups.select("members").sortWithinPartitions(F.array_min("members"), "members")
+        roots = in_order.mapInArrow(partial(_local_roots, level=level), "id bigint, root bigint")
         # An id has at most one root per contraction, so these lists stay short.
         roots = roots.groupBy("id").agg(F.collect_set("root").alias("members"))
         roots, (size, remaining) = materialize_measured(roots, sizes)
@@ -78,11 +79,18 @@ def merge_groups(groups: DataFrame) -> DataFrame:
 
     labelled, size = levels.pop()
     for roots, size in reversed(levels):
-        above = labelled.select(F.col("id").alias("root"), F.col("root").alias("top"))
+        above = labelled.toDF("root", "top")
         lifted = HotKeys.find(roots, ["root"], size=size).join(roots, above, "left")
-        labelled = materialize(lifted.select("id", F.coalesce("top", "root").alias("root")))
-    hot = HotKeys.find(labelled, ["root"], size=size)
-    return hot.with_totals(labelled, component=F.min("id"), n_members=F.count("*")).drop("root")
+        labelled = lifted.select("id", F.coalesce("top", "root").alias("root"))
+    return named_by_smallest(labelled, size)
+
+
+def named_by_smallest(rooted: DataFrame, size: int) -> DataFrame:
+    """``(id, component, n_members)`` for ``size`` rows ``(id, root)``. One root may have most."""
+    if size > limits.ROWS_PER_SLICE:
+        rooted = materialize(rooted)
+    hot = HotKeys.find(rooted, ["root"], size=size)
+    return hot.with_totals(rooted, component=F.min("id"), n_members=F.count("*")).drop("root")
 
 
 def member_components(network: Network) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.operators.bibliography import (
@@ -20,7 +20,8 @@ from scholarweave.plans.workspace import materialize
 LINK_FINDINGS = ("null_id", "unknown_id", "valid", "repeat")
 ENTITY_FINDINGS = ("no_name", "unlinked")
 # An offending row is kept as JSON, so that rows of all tables fit into one.
-FINDING_SCHEMA = "table_name string, finding string, row string"
+FINDING_COLUMNS = ("table_name", "finding", "row")
+FINDING_SCHEMA = ", ".join(f"{column} string" for column in FINDING_COLUMNS)
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -52,7 +53,8 @@ def integrity_report(bibliography: Bibliography, repair_folder: str) -> DataFram
         used = union_all(rows.select(end) for rows in valid.values() if end in rows.columns)
         nameless = entities.where(F.col("name").isNull() | (F.col("name") == ""))
         unlinked = entities.join(used.toDF("id").distinct(), "id", "anti")
-        findings += [_as_findings(nameless, table, "no_name"), _as_findings(unlinked, table, "unlinked")]
+        findings.append(_as_findings(nameless, table, "no_name"))
+        findings.append(_as_findings(unlinked, table, "unlinked"))
     union_all(findings).write.parquet(repair_folder)
 
     counted = [spark.read.schema(FINDING_SCHEMA).parquet(repair_folder)]
@@ -85,10 +87,13 @@ def _diagnose(
         .when(F.isnull(f"{label}_known") | F.isnull("article_known"), "unknown_id")
         .otherwise(otherwise)
     )
-    row = F.to_json(F.struct(*rows.columns), _JSON_OPTIONS)
-    return checked.select(F.lit(LINK_TABLES[label]), finding, row).toDF("table_name", "finding", "row")
+    return checked.select(*_finding(LINK_TABLES[label], finding, rows.columns))
 
 
 def _as_findings(rows: DataFrame, table: str, finding: str) -> DataFrame:
-    row = F.to_json(F.struct(*rows.columns), _JSON_OPTIONS)
-    return rows.select(F.lit(table), F.lit(finding), row).toDF("table_name", "finding", "row")
+    return rows.select(*_finding(table, F.lit(finding), rows.columns))
+
+
+def _finding(table: str, finding: Column, columns: list[str]) -> list[Column]:
+    row = F.to_json(F.struct(*columns), _JSON_OPTIONS)
+    return [F.lit(table).alias("table_name"), finding.alias("finding"), row.alias("row")]

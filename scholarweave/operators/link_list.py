@@ -22,14 +22,15 @@ def complete_links(links: DataFrame) -> DataFrame:
     return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Every edge as it is and with its ends swapped, told apart by ``reversed``."""
-    orientations = F.array(
-        F.struct("src", "dst", F.lit(False).alias("reversed")),
-        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("reversed")),
+    swapped = F.col("reversed")
+    return edges.withColumn("reversed", F.explode(F.lit([False, True]))).withColumns(
+        {
+            src: F.when(swapped, F.col(dst)).otherwise(F.col(src)),
+            dst: F.when(swapped, F.col(src)).otherwise(F.col(dst)),
+        }
     )
-    properties = [column for column in edges.columns if column not in ("src", "dst")]
-    return edges.select(F.inline(orientations), *properties).select(*edges.columns, "reversed")
 
 
 def _ends(edges: DataFrame) -> DataFrame:

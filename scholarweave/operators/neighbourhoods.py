@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from scholarweave.operators.cohorts import Cohorts
 from scholarweave.operators.network import Network
 from scholarweave.plans.combining import union_all
-from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 GROUP, MEMBER, TAG, COHORT = range(4)
@@ -42,14 +41,14 @@ class Neighbourhoods:
     cohorts: Cohorts | None
 
     @classmethod
-    def of(cls, network: Network, tags: DataFrame | None = None) -> Neighbourhoods:
-        """Describe all members. Distinct ``(id, tag)`` rows add neighbours that tie nobody."""
+    def of(cls, network: Network, tags: Network | None = None) -> Neighbourhoods:
+        """Describe all members. Their groups in ``tags`` are neighbours too, but tie nobody."""
         cohorts = Cohorts.of(network)
         parts = [_entries(network.memberships, GROUP, "group"), _member_entries(network, cohorts)]
         hot = network.hot_members
         if tags is not None:
-            parts.append(_entries(tags, TAG, "tag"))
-            hot = hot or HotKeys.find(tags, ["id"])
+            parts.append(_entries(tags.memberships, TAG, "group"))
+            hot = hot or tags.hot_members
         sized = hot.with_totals(
             union_all(parts),
             held=F.sum(F.when(F.col("whole"), F.col("n"))),

@@ -56,7 +56,9 @@ class Network:
     @property
     def crowds(self) -> DataFrame | None:
         """``(id, group, group_size)`` for the members of crowds, or None if there is no crowd."""
-        return self._sized.where(F.col("group_size") > limits.CROWD_SIZE) if self.hot_groups else None
+        if not self.hot_groups:
+            return None
+        return self._sized.where(F.col("group_size") > limits.CROWD_SIZE)
 
     def transposed(self) -> Network:
         """The network of the groups, tied by the members that they share."""
@@ -64,7 +66,7 @@ class Network:
 
     def among(self, members: DataFrame) -> Network:
         """The network induced by a table of ``id``."""
-        return Network.of(self.memberships.join(members.select("id"), "id", "semi"))
+        return Network.of(self.memberships.join(members.select("id").distinct(), "id", "semi"))
 
     def around(self, members: DataFrame, steps: int) -> Network:
         """The whole groups that a walk of ``steps`` steps from a table of ``id`` can use."""

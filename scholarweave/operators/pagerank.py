@@ -6,13 +6,15 @@ A vertex splits its rank over its outgoing edges by weight. Its next rank is ``R
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.operators.link_list import Digraph
 from scholarweave.operators.network import Network
-from scholarweave.operators.relay import Relay, weighted_sum
-from scholarweave.plans.loop import Loop
+from scholarweave.operators.relay import weighted_sum
+from scholarweave.plans.loop import Loop, Pinned
 
 RESET = 0.15
 DAMPING = 0.85
@@ -22,31 +24,6 @@ TOLERANCE = 1e-3
 MIN_TOLERANCE = 1e-6
 
 
-def _received(relay: Relay, ranks: DataFrame) -> DataFrame:
-    share = F.col("pagerank") / F.col("out_weight")
-    senders = ranks.where(F.col("out_weight") > 0).select("id", share.alias("share"))
-    return relay.gather(senders.dropna(), weighted_sum("share"))
-
-
-def _next_rank(reset: Column | float = RESET) -> Column:
-    return reset + DAMPING * F.coalesce("share", F.lit(0.0))
-
-
-def _scaled(loop: Loop, ranks: DataFrame) -> DataFrame:
-    ranks, mean = loop.save(ranks, F.avg("pagerank"))
-    return ranks.select("id", (F.col("pagerank") / (mean or 1.0)).alias("pagerank"))
-
-
-def _iterate(loop: Loop, graph: Network | Digraph, vertices: DataFrame, count: int) -> DataFrame:
-    relay = graph.relay(loop)
-    nodes = loop.pin(vertices.select("id").join(relay.out_weights(), "id", "left"))
-    ranks = nodes.rows.withColumn("pagerank", F.lit(1.0))
-    for _ in range(count):
-        received = nodes.join(_received(relay, loop.advance(ranks)), "left")
-        ranks = received.select("id", "out_weight", _next_rank().alias("pagerank"))
-    return ranks
-
-
 def pagerank(
     graph: Network | Digraph, vertices: DataFrame, iterations: int = ITERATIONS
 ) -> DataFrame:
@@ -76,48 +53,76 @@ def personalized_pagerank(
 
     Just the vertices that rank has reached take part and are returned. There is no scaling.
     """
+    passed_on = (DAMPING * F.col("pagerank") / F.col("out_weight")).alias("pagerank")
+    total = weighted_sum("pagerank")
     with Loop(graph.spark, graph.size) as loop:
         relay = graph.relay(loop)
-        weights = loop.pin(relay.out_weights())
-        resets = loop.pin(origins.select("id", F.lit(RESET).alias("reset")))
-        rank = _next_rank(F.coalesce("reset", F.lit(0.0))).alias("pagerank")
-        ranks = resets.rows.select("id", F.lit(1.0).alias("pagerank"))
+        senders = loop.pin(relay.out_weights())
+        ranks, _ = loop.save(origins.select("id", F.lit(1.0).alias("pagerank")))
+        resets = ranks.select("id", F.lit(RESET).alias("pagerank"), F.lit(1).alias("weight"))
         for _ in range(iterations):
-            received = _received(relay, weights.join(loop.advance(ranks)))
-            ranks = resets.join(received, "full").select("id", rank)
+            shares = senders.join(loop.advance(ranks)).select("id", passed_on)
+            ranks = relay.messages(shares, total).unionByName(resets).groupBy("id").agg(total)
         return loop.save(ranks)[0]
 
 
-def converged_pagerank(network: Network, vertices: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def converged_pagerank(
+    network: Network, vertices: DataFrame, tolerance: float = TOLERANCE
+) -> DataFrame:
     """``(id, pagerank)``, each within the relative ``tolerance`` of the fixed point, average 1.
 
     Edges run both ways, so the eigenvalues of an iteration are real and within ``±DAMPING``.
-    Chebyshev extrapolation (Golub and Varga, 1961) then needs a third of the plain iterations.
+    Chebyshev extrapolation (Golub and Varga, 1961) then needs far fewer iterations than plain ones.
 
     The stopping rule is a proof: if a plain iteration would move no rank by more than
-    ``e * RESET``, every rank is within the factor ``1 ± e`` of its limit. Scaling can double that.
+    ``tolerance * RESET``, every rank is within the tolerance of its limit. The total rank is exact
+    after any plain iteration, so scaling adds no error.
     """
     if not MIN_TOLERANCE <= tolerance < 1:
         raise ValueError(f"the tolerance must be at least {MIN_TOLERANCE} and below 1")
-    allowed_move = RESET * tolerance / (2 + tolerance)
+    # The extrapolation factor rides in a column so that all iterations share compiled code.
+    factor, earlier = F.col("factor"), F.col("earlier")
+    next_factor = 1 / (1 - DAMPING**2 * F.when(factor == 1, 2.0).otherwise(factor) / 4)
+    extrapolated = [
+        (earlier + factor * (_next_rank() - earlier)).alias("pagerank"),
+        F.col("pagerank").alias("earlier"),
+        next_factor.alias("factor"),
+        _next_rank().alias("plain"),
+    ]
+    largest_move = F.max(F.abs(F.col("plain") - earlier))
     with Loop(network.spark, network.size) as loop:
-        relay = network.relay(loop)
-        ranks = loop.pin(vertices.select("id").join(relay.out_weights(), "id", "left")).rows
-        ranks = ranks.withColumns({"pagerank": F.lit(1.0), "earlier": F.lit(1.0)})
-        # The extrapolation factor rides in a column so that all iterations share compiled code.
-        ranks = ranks.withColumn("factor", F.lit(1.0))
-        factor, earlier = F.col("factor"), F.col("earlier")
-        next_factor = 1 / (1 - DAMPING**2 * F.when(factor == 1, 2.0).otherwise(factor) / 4)
+        nodes, received = _prepare(loop, network, vertices)
+        ranks = nodes.rows.withColumns(dict.fromkeys(["pagerank", "earlier", "factor"], F.lit(1.0)))
         while True:
-            received = _received(relay, ranks).hint("shuffle_hash")
-            ranks = ranks.join(received, "id", "left").select(
-                "id",
-                "out_weight",
-                (earlier + factor * (_next_rank() - earlier)).alias("pagerank"),
-                F.col("pagerank").alias("earlier"),
-                next_factor.alias("factor"),
-                _next_rank().alias("plain"),
-            )
-            ranks, move = loop.save(ranks, F.max(F.abs(F.col("plain") - earlier)))
-            if move is None or move <= allowed_move:
+            ranks = ranks.join(received(ranks).hint("shuffle_hash"), "id", "left")
+            ranks, move = loop.save(ranks.select("id", "out_weight", *extrapolated), largest_move)
+            if move is None or move <= tolerance * RESET:
                 return _scaled(loop, ranks.select("id", F.col("plain").alias("pagerank")))
+
+
+def _prepare(
+    loop: Loop, graph: Network | Digraph, vertices: DataFrame
+) -> tuple[Pinned, Callable[[DataFrame], DataFrame]]:
+    """The vertices with their ``out_weight``, and a function from ranks to each ``share`` got."""
+    relay = graph.relay(loop)
+    share, total = F.try_divide("pagerank", "out_weight").alias("share"), weighted_sum("share")
+    nodes = loop.pin(vertices.select("id").join(relay.out_weights(), "id", "left"))
+    return nodes, lambda ranks: relay.gather(ranks.select("id", share), total)
+
+
+def _next_rank() -> Column:
+    return RESET + DAMPING * F.coalesce("share", F.lit(0.0))
+
+
+def _iterate(loop: Loop, graph: Network | Digraph, vertices: DataFrame, count: int) -> DataFrame:
+    nodes, received = _prepare(loop, graph, vertices)
+    ranks, next_rank = nodes.rows.withColumn("pagerank", F.lit(1.0)), _next_rank().alias("pagerank")
+    for _ in range(count):
+        shares = received(loop.advance(ranks))
+        ranks = nodes.join(shares, "left").select("id", "out_weight", next_rank)
+    return ranks
+
+
+def _scaled(loop: Loop, ranks: DataFrame) -> DataFrame:
+    ranks, mean = loop.save(ranks, F.avg("pagerank"))
+    return ranks.select("id", (F.col("pagerank") / (mean or 1.0)).alias("pagerank"))

@@ -96,7 +96,8 @@ def visited_author_pages(bibliography: Bibliography, visits: DataFrame) -> DataF
     by_name = by_id.join(bibliography.authors, "id").groupBy("name").agg(F.max("asked"))
     by_name = materialize(by_name.toDF("name", "asked"))
     covered = materialize(bibliography.authors.join(by_name, "name"))
-    articles = articles_of(bibliography, covered.select("name", "id").toDF("page_name", "author_id"))
+    owners = covered.select("name", "id").toDF("page_name", "author_id")
+    articles = articles_of(bibliography, owners)
     related = similar_by_name(bibliography, covered.where("asked")).drop("position")
     entries = related.withColumn("section", F.lit("related")).unionByName(
         articles.withColumn("section", F.lit(ARTICLE)), allowMissingColumns=True

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.operators.bibliography import ARTICLE, AUTHOR, FIELD, LABELS, Bibliography
+from scholarweave.operators.link_list import both_ways
 from scholarweave.plans.combining import totals_with_zeros, union_all
 
 # The relationship types, each with the labels of its start and its end.
@@ -25,7 +26,9 @@ TYPES = tuple(ENDS)
 WHOLE_GRAPH = "TotalGraph"
 
 VERTEX_SCHEMA = "label string, id bigint, name string"
-EDGE_SCHEMA = "type string, src_label string, src bigint, dst_label string, dst bigint, weight bigint"
+EDGE_SCHEMA = (
+    "type string, src_label string, src bigint, dst_label string, dst bigint, weight bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,10 @@ class PropertyGraph:
             self.edges.where(F.col("type").isin(*_kept_types(labels, types))),
         )
 
+    def undirected(self, type_: str) -> DataFrame:
+        """``(src, dst, weight, reversed)``: each edge of one type in both orientations."""
+        return both_ways(self.project(types=[type_]).edges.select("src", "dst", "weight"))
+
     def census(self) -> DataFrame:
         """``(kind, name, n)``: the vertices of every label and the relationships of every type."""
         counts = self.vertices.select(F.lit("vertex"), "label", F.lit(1)).union(
@@ -101,7 +108,7 @@ def _edges(bibliography: Bibliography, type_: str) -> DataFrame:
     if start == end:
         pairs = bibliography.network(start).edges()
     else:
-        links = bibliography.links(FIELD) if FIELD in (start, end) else bibliography.authorships
+        links = bibliography.classifications if FIELD in (start, end) else bibliography.authorships
         pairs = links.select(f"{start}_id", f"{end}_id", F.lit(1)).toDF("src", "dst", "weight")
     return pairs.select(
         F.lit(type_).alias("type"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarweave.operators.bibliography import AUTHOR, FIELD, LINK_TABLES, Bibliography
+from scholarweave.operators.bibliography import ARTICLE, AUTHOR, LINK_TABLES, Bibliography
 from scholarweave.operators.components import connected_components
 from scholarweave.operators.neighbourhoods import partner_counts
 from scholarweave.plans.combining import union_all
@@ -17,7 +17,7 @@ SKETCH_BITS = 14
 
 
 def component_summary(bibliography: Bibliography) -> DataFrame:
-    """``(component, n_authors, n_articles, n_pairs, top_field_id)`` for each collaboration group."""
+    """``(component, n_authors, n_articles, n_pairs, top_field_id)`` for every component."""
     network = bibliography.coauthors
     components = materialize(connected_components(network, bibliography.authors.select("id")))
     people = (
@@ -29,7 +29,7 @@ def component_summary(bibliography: Bibliography) -> DataFrame:
     placed = bibliography.authorships.groupBy("article_id").agg(F.min("author_id").alias("id"))
     placed = placed.join(components, "id")
     output = placed.groupBy("component").agg(F.count("*").alias("n_articles"))
-    fields = placed.join(bibliography.links(FIELD), "article_id")
+    fields = placed.join(bibliography.classifications, "article_id")
     fields = fields.groupBy("component", F.col("field_id").alias("top_field_id")).count()
     main_field = top_per_group(fields, ["component"], [F.desc("count"), "top_field_id"], 1)
     return (
@@ -72,7 +72,7 @@ def field_sizes(bibliography: Bibliography) -> DataFrame:
 
     Every task sends one sketch per field, so a huge field costs the shuffle nothing extra.
     """
-    links = materialize(bibliography.links(FIELD))
+    links = bibliography.classifications
     articles = links.groupBy("field_id").agg(F.count("*").alias("n_articles"))
     known_authors = bibliography.authors.select(F.col("id").alias("author_id"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("author_id", SKETCH_BITS))
@@ -96,7 +96,7 @@ def link_counts(bibliography: Bibliography) -> DataFrame:
     ends = union_all(
         bibliography.link_rows(label).select(F.lit(end), f"{end}_id").toDF("label", "id")
         for label in LINK_TABLES
-        for end in (label, "article")
+        for end in (label, ARTICLE)
     )
     counts = ends.groupBy("label", "id").agg(F.count("*").alias("n_links"))
     return bibliography.vertices().join(counts, ["label", "id"], "left").fillna(0, ["n_links"])

@@ -7,12 +7,13 @@ from functools import cached_property
 
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.functions import sentiment
 from scholarweave.functions.text import TOKEN, tokens
 from scholarweave.plans import limits
+from scholarweave.plans.workspace import materialize
 from scholarweave.sources.tables import read_table
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -23,6 +24,7 @@ class Lexicon:
 
     def __init__(self, words: DataFrame):
         self.words = words
+        self._expressions: dict[str, Column] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Lexicon:
@@ -45,14 +47,16 @@ class Lexicon:
     def as_function(self) -> Callable[[str], float]:
         """The polarity of a single text in plain Python, the starting point for a custom scorer."""
         if self._rows is None:
-            raise ValueError(f"a lexicon of over {limits.MAX_INLINE_WORDS} words cannot be sent to tasks")
+            raise ValueError("the lexicon is too large to be sent to every task")
         return _polarity_function(self._rows)
 
     def _with_score(self, texts: DataFrame, name: str, measure: sentiment.Measure) -> DataFrame:
         if self._rows is not None:
-            return texts.withColumn(name, sentiment.score_inline(F.col("text"), self._rows, measure))
+            if name not in self._expressions:
+                self._expressions[name] = sentiment.score_inline(F.col("text"), self._rows, measure)
+            return texts.withColumn(name, self._expressions[name])
         if texts.isStreaming:
-            raise ValueError(f"a lexicon of over {limits.MAX_INLINE_WORDS} words scores batches only")
+            raise ValueError("a lexicon this large scores a stream only batch by batch")
         keyed = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
         means = self._joined_means(keyed.select("digest", "text").distinct(), measure)
         score = F.when(F.col("text").isNotNull(), sentiment.text_score(F.col("mean")))
@@ -60,17 +64,17 @@ class Lexicon:
 
     def _joined_means(self, texts: DataFrame, measure: sentiment.Measure) -> DataFrame:
         names = {-2: "second_before", -1: "before", 0: "here", 1: "after"}
+        around = [F.get("tokens", F.col("pos") + at).alias(name) for at, name in names.items()]
         spots = texts.select("digest", tokens(F.col("text")).alias("tokens"))
-        spots = spots.select("*", F.posexplode("tokens")).select(
-            "digest", *(F.get("tokens", F.col("pos") + at).alias(name) for at, name in names.items())
-        )
+        spots = spots.select("*", F.posexplode("tokens")).select("digest", *around)
         entries = self.words.select("word", F.struct(*sentiment.ENTRY_FIELDS))
         for name, how in (("here", "inner"), ("before", "left"), ("after", "left")):
             spots = spots.join(entries.toDF(name, f"entry_{name}"), name, how)
         word = sentiment.Occurrence(
             lambda offset: F.col(names[offset]), lambda offset: F.col(f"entry_{names[offset]}")
         )
-        return spots.where(word.scores()).groupBy("digest").agg(F.avg(measure(word)).alias("mean"))
+        means = spots.where(word.scores()).groupBy("digest").agg(F.avg(measure(word)).alias("mean"))
+        return materialize(means)
 
 
 def python_scorer(score: Callable[[str], float]) -> Scorer:

@@ -31,7 +31,9 @@ def matching(entities: DataFrame, query: str, literal: bool = False) -> DataFram
     return entities.where(F.rlike(F.lower("name"), keyword_pattern(F.lit(query), literal)))
 
 
-def search(entities: DataFrame, query: str, literal: bool = False, count: int = RESULTS) -> DataFrame:
+def search(
+    entities: DataFrame, query: str, literal: bool = False, count: int = RESULTS
+) -> DataFrame:
     """The first ``count`` matches by id."""
     return matching(entities, query, literal).orderBy("id").limit(count)
 
@@ -114,7 +116,7 @@ def resolve_names(vertices: DataFrame) -> DataFrame:
 
 
 def look_up_visits(vertices: DataFrame, visits: DataFrame) -> DataFrame:
-    """``(visit_id, page, id, status, name)``: the entity behind each visit, or why there is none."""
+    """``(visit_id, page, id, status, name)``: each visit's entity, or why there is none."""
     asked = visits.select("visit_id", "page", parse_id(F.col("entity_id")).alias("id")).distinct()
     known = vertices.select(F.col("label").alias("page"), "id", "name", F.lit(True).alias("found"))
     status = (

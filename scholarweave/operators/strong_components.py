@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarweave.operators.link_list import Digraph, nodes_of
+from scholarweave.operators.components import named_by_smallest
+from scholarweave.operators.link_list import Digraph, node_sizes, nodes_of
 from scholarweave.plans import limits
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.loop import Loop
@@ -29,32 +30,46 @@ STEPS_BEFORE_SHORTCUTS = 24
 
 def strong_components(graph: Digraph) -> DataFrame:
     """``(id, component, n_members)`` for every node; the component is its smallest id."""
-    numbers, node_count = _numbered(nodes_of(graph.edges))
-    edges = _with_ends(graph.edges.where(F.col("src") != F.col("dst")), numbers, "number")
-    edges, size = materialize_measured(edges.select("src_number", "dst_number").toDF("src", "dst"))
-
+    numbers, node_count = materialize_measured(_numbered(graph))
+    edges, size = _numbered_edges(graph, numbers)
     found = [numbers.select(F.col("number").alias("id"), F.col("number").alias("root"))]
+    settled = F.col("colour.behind") == F.col("colour.ahead")
+    small = F.col("piece_size") <= limits.MAX_EDGES_PER_PIECE
     while size:
-        colours = _colours(edges, size)
-        settled = F.col("colour.behind") == F.col("colour.ahead")
+        colours = materialize(_colours(edges, size))
         found.append(colours.where(settled).select("id", F.col("colour.ahead").alias("root")))
         pieces, size = _pieces(edges, colours.where(~settled))
-        small = F.col("piece_size") <= limits.MAX_EDGES_PER_PIECE
         found.append(_solve_pieces(pieces.where(small), size))
         if size <= limits.MAX_EDGES_PER_PIECE:
             break
         edges, size = materialize_measured(pieces.where(~small).select("src", "dst"))
 
     roots = union_all(found).groupBy(F.col("id").alias("number")).agg(F.min("root").alias("root"))
-    labelled = materialize(numbers.join(roots, "number").select("id", "root"))
-    hot = HotKeys.find(labelled, ["root"], size=node_count)
-    return hot.with_totals(labelled, component=F.min("id"), n_members=F.count("*")).drop("root")
+    return named_by_smallest(numbers.join(roots, "number").select("id", "root"), node_count)
+
+
+def strong_component_of(graph: Digraph, node: object) -> DataFrame:
+    """``id`` of the members of one node's component. Only that node's colour has to settle."""
+    first = F.when(F.col("id") == node, 0).otherwise(F.col("number") + 1)
+    numbers = materialize(_numbered(graph).withColumn("number", first))
+    colours = _colours(*_numbered_edges(graph, numbers), watched=F.col("label") == 0)
+    members = colours.where((F.col("colour.behind") == 0) & (F.col("colour.ahead") == 0))
+    others = numbers.join(members.select(F.col("id").alias("number")), "number", "semi")
+    return others.unionByName(numbers.where(F.col("number") == 0)).select("id").distinct()
+
 
+def _numbered(graph: Digraph) -> DataFrame:
+    """Give nodes of any id type a ``number`` from 0 up, in an order unrelated to the paths.
 
-def _numbered(nodes: DataFrame) -> tuple[DataFrame, int]:
-    """Give nodes of any id type a ``number`` from 0 up, in an order unrelated to the paths."""
-    shuffled = nodes.sortWithinPartitions(F.xxhash64("id"), "id")
-    return materialize_measured(shuffled.withColumn("number", F.monotonically_increasing_id()))
+    Busy nodes come early, because their colours spread the fastest.
+    """
+    nodes = node_sizes(graph.edges).sortWithinPartitions(F.desc("degree"), F.xxhash64("id"), "id")
+    return nodes.select("id", F.monotonically_increasing_id().alias("number"))
+
+
+def _numbered_edges(graph: Digraph, numbers: DataFrame) -> tuple[DataFrame, int]:
+    edges = _with_ends(graph.edges.where(F.col("src") != F.col("dst")), numbers, "number")
+    return materialize_measured(edges.select("src_number", "dst_number").toDF("src", "dst"))
 
 
 def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -63,43 +78,40 @@ def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return edges
 
 
-def _colours(edges: DataFrame, size: int) -> DataFrame:
+def _colours(edges: DataFrame, size: int, watched: Column | bool = True) -> DataFrame:
     """``(id, colour)`` with the lowest number ``behind`` and ``ahead`` of each node.
 
     A reversed copy of the graph, whose nodes are the bitwise complements, lets one loop follow
-    both directions.
+    both directions. The loop ends when no ``watched`` label moves any more.
     """
     reverse = edges.select(F.bitwise_not("dst"), F.bitwise_not("src"))
-    graph = Digraph(edges.union(reverse), 2 * size)
-    labels = _lowest_ancestors(graph)
+    labels = _lowest_ancestors(Digraph(edges.union(reverse), 2 * size), watched)
     colour = F.struct(
         F.max(F.when(F.col("id") >= 0, F.col("label"))).alias("behind"),
         F.max(F.when(F.col("id") < 0, F.col("label"))).alias("ahead"),
     )
-    node = F.greatest("id", F.bitwise_not("id"))
-    return materialize(labels.groupBy(node).agg(colour).toDF("id", "colour"))
+    return labels.groupBy(F.greatest("id", F.bitwise_not("id"))).agg(colour).toDF("id", "colour")
 
 
-def _lowest_ancestors(graph: Digraph) -> DataFrame:
-    lowest = F.min("offer").alias("offer")
-    accept = [
+def _lowest_ancestors(graph: Digraph, watched: Column | bool) -> DataFrame:
+    offer, lowest = F.col("label").alias("offer"), F.min("offer").alias("offer")
+    accepted = [
         F.least("label", "offer").alias("label"),
-        F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+        (F.col("offer") < F.col("label")).alias("changed"),
     ]
+    moves = F.count_if(F.col("changed") & watched)
     with Loop(graph.spark, graph.size) as loop:
         relay = graph.relay(loop)
         own = F.greatest("id", F.bitwise_not("id")).alias("label")
         start = nodes_of(graph.edges).select("id", own, F.lit(True).alias("changed"))
         state, size = loop.save(start)
         for step in count():
-            news = state.where("changed").select("id", F.col("label").alias("offer"))
-            offers = relay.send(news).select("id", "offer")
+            offers = relay.send(state.where("changed").select("id", offer))
             if step >= STEPS_BEFORE_SHORTCUTS:
-                offers = offers.union(_shortcuts(state, size))
+                offers = offers.unionByName(_shortcuts(state, size))
             best = offers.groupBy("id").agg(lowest).hint("shuffle_hash")
-            state = state.join(best, "id", "left").select("id", *accept)
-            state, changed = loop.save(state, F.count_if("changed"))
-            if not changed:
+            state, moved = loop.save(state.join(best, "id", "left").select("id", *accepted), moves)
+            if not moved:
                 return state
 
 

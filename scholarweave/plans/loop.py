@@ -96,7 +96,8 @@ class Loop:
 
 
 def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """The same rows, planned by ``session``: a union belongs to the session of its first input."""
+    """The same rows, planned with the settings of ``session``."""
     if rows.sparkSession is session:
         return rows
-    return session.range(1).limit(0).drop("id").unionByName(rows, allowMissingColumns=True)
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)

@@ -16,9 +16,9 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
 
 
 def across_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Prepare a scan for costly per-row work by spreading it if it has fewer files than cores.
+    """Prepare a scan for costly per-row work, by spreading it if it would leave most cores idle.
 
-    A table of many files already fills the cluster, and is not shuffled.
+    A large table already fills the cluster, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if len(scan.inputFiles()) < cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores / 2 else scan

@@ -37,14 +37,14 @@ class HotKeys:
         rows_per_slice = rows_per_slice or limits.ROWS_PER_SLICE
         if size is not None and size <= rows_per_slice:
             return cls(tuple(key))
-        slices = F.least(F.ceil(F.col(_SLICES) / rows_per_slice), F.lit(limits.MAX_SLICES)).cast("int")
+        slices = F.least(F.ceil(F.col(_SLICES) / rows_per_slice), F.lit(limits.MAX_SLICES))
         hottest = (
             rows.groupBy(*key)
             .agg(F.count("*").alias(_SLICES))
             .where(F.col(_SLICES) > rows_per_slice)
             .orderBy(F.desc(_SLICES))
             .limit(limits.MAX_HOT_KEYS)
-            .withColumn(_SLICES, slices)
+            .withColumn(_SLICES, slices.cast("int"))
             .toArrow()
         )
         if not hottest.num_rows:

@@ -29,7 +29,8 @@ COMPONENT_SUMMARY = statement(
     CONNECTED_AUTHORS,
     FIELD_LINKS,
     "people AS (SELECT component, count(*) AS n_authors FROM components GROUP BY ALL)",
-    "placed AS (SELECT DISTINCT component, article_id FROM links JOIN components ON id = author_id)",
+    """placed AS (
+        SELECT DISTINCT component, article_id FROM links JOIN components ON id = author_id)""",
     "written AS (SELECT component, count(*) AS n_articles FROM placed GROUP BY ALL)",
     """paired AS (
         SELECT component, count(*) AS n_pairs FROM coauthors JOIN components ON id = src

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.operators import link_list
-from scholarweave.operators.components import sharing_a_component
 from scholarweave.operators.link_list import Digraph
 from scholarweave.operators.pagerank import ITERATIONS, pagerank
-from scholarweave.operators.strong_components import strong_components
+from scholarweave.operators.strong_components import strong_component_of, strong_components
 from scholarweave.queries import defaults
 from scholarweave.sources.tables import read_table
 
@@ -55,6 +54,5 @@ def induced_subgraph(
 ) -> DataFrame:
     """Cut out the strongly connected component of one organisation as a graph of its own."""
     graph = Digraph.of(_edges(spark, data_dir))
-    components = strong_components(graph)
-    members = sharing_a_component(components, components.where(F.col("id") == name))
+    members = strong_component_of(graph, name)
     return link_list.edges_among(graph.edges, members).withColumnRenamed("weight", "n_edges")

@@ -34,7 +34,9 @@ STREAM_REVIEW_RESTART = statement(
     FROM runs""",
 )
 
-STREAM_TEXT_SINK = statement(_SCORED, "SELECT text, polarity, count(*) AS n FROM scored GROUP BY ALL")
+STREAM_TEXT_SINK = statement(
+    _SCORED, "SELECT text, polarity, count(*) AS n FROM scored GROUP BY ALL"
+)
 
 STREAM_SENTIMENT_BY_DAY = statement(
     _SCORED,

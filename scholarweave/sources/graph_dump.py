@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.operators.bibliography import ENTITY_TABLES, LINK_TABLES, Bibliography
+from scholarweave.operators.integrity import FINDING_COLUMNS
 from scholarweave.operators.property_graph import VERTEX_SCHEMA, PropertyGraph
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.concurrency import in_parallel
@@ -58,7 +59,7 @@ def restore(folder: str, target: GraphStore, types: Collection[str] = LINK_TYPES
     for label, table in LINK_TABLES.items():
         tables[table] = records(links, label).select(F.col("id").alias(f"{label}_id"), "article_id")
     malformed = union_all(
-        rows.select(F.lit(part), F.lit("malformed"), "malformed").toDF("table_name", "finding", "row")
+        rows.select(F.lit(part), F.lit("malformed"), "malformed").toDF(*FINDING_COLUMNS)
         for part, rows in zip(_SCHEMAS, (vertices, links), strict=True)
     )
     target.write(PropertyGraph.of(Bibliography(tables), types=types), malformed.dropna())

@@ -90,7 +90,7 @@ class Store:
         if batch_id is None or last is None:
             return False
         if batch_id < last:
-            raise RuntimeError(f"{self.location} is at batch {last}; its stream's progress was lost")
+            raise RuntimeError(f"{self.location} is at batch {last}; the stream lost its progress")
         return batch_id == last
 
     def read(self, table: Table) -> DataFrame:

@@ -50,6 +50,7 @@ def answer_visits(
     """
     sets = Neighbourhoods.of(bibliography.coauthors)
     asking = visits_to(visits, AUTHOR).where(F.col("method") == METHOD_CODES[SIMILARITY])
+    asking = asking.select("visit_id", "id").dropna()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         if store.has_batch(batch_id):
@@ -60,4 +61,4 @@ def answer_visits(
         answers = fresh.withColumnRenamed("id", "author_id").join(matches, "author_id")
         store.commit(append={ANSWERS: answers}, batch_id=batch_id)
 
-    return for_each_batch(asking.select("visit_id", "id").dropna(), answer, store.progress, interval)
+    return for_each_batch(asking, answer, store.progress, interval)

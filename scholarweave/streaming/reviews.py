@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scholarweave.operators.reviews import review_lines
 from scholarweave.operators.scoring import Scorer
+from scholarweave.plans.partitioning import across_cores
 from scholarweave.sources.review_store import ReviewStore
 from scholarweave.sources.store import Store, Table
 from scholarweave.streaming.running import BATCH_INTERVAL, for_each_batch, start
@@ -49,7 +50,8 @@ def score_lines(
     def record(lines: DataFrame, batch_id: int) -> None:
         if not store.has_batch(batch_id):
             preview(lines, scorer, batch_id)
-            store.commit(append={SCORED_LINES: scorer(lines)}, batch_id=batch_id)
+            scored = scorer(across_cores(lines, "seq"))
+            store.commit(append={SCORED_LINES: scored}, batch_id=batch_id)
 
     return for_each_batch(_lines(submissions), record, store.progress, interval)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scholarweave.operators.reviews import review_lines
 from scholarweave.operators.scoring import Scorer
+from scholarweave.plans.partitioning import across_cores
 from scholarweave.sources import files
 from scholarweave.streaming.running import BATCH_INTERVAL, for_each_batch, start
 
@@ -70,7 +71,7 @@ def archive_batches(
     """Archive the scored lines of every batch that has any."""
     return for_each_batch(
         review_lines(submissions.select("text")),
-        lambda lines, batch_id: archive.add(scorer(lines), batch_id),
+        lambda lines, batch_id: archive.add(scorer(across_cores(lines)), batch_id),
         f"{archive.location}/progress",
         interval,
     )

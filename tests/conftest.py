@@ -16,6 +16,7 @@ from tests import sites
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",

@@ -140,7 +140,9 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
         "authors": entities([defaults.AUTHOR_NAME, "velna orrisk", *AWKWARD_TEXTS]),
         "articles": entities([*defaults.TITLES, "C++ graphs", "Cubic graph", *AWKWARD_TEXTS]),
         "research_fields": [(1, "Optics"), (2, "Optics"), (3, None), (4, ""), (5, "Unused")],
-        "authorships": with_repeats([(*link, chance.choice(times)) for link in with_repeats(links)]),
+        "authorships": with_repeats(
+            [(*link, chance.choice(times)) for link in with_repeats(links)]
+        ),
         "article_fields": [
             (chance.choice([1, 1, 1, 2, 3, 4, *broken]), chance.choice(ids + broken))
             for _ in range(110)
@@ -155,7 +157,7 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
                 )
                 for _ in range(20)
             ]
-            + [(defaults.ORGANISATION, "a", "funds", 1, 1), ("a", defaults.ORGANISATION, None, 1, 1)]
+            + [(defaults.ORGANISATION, "a", "", 1, 1), ("a", defaults.ORGANISATION, None, 1, 1)]
         ),
         "review_submissions": with_repeats(
             [(3 * seq, chance.choice(times), text) for seq, text in enumerate(AWKWARD_REVIEWS * 2)]

@@ -5,16 +5,17 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scholarweave.operators.components import merge_groups
 from scholarweave.operators.link_list import Digraph
-from scholarweave.operators.strong_components import strong_components
+from scholarweave.operators.strong_components import strong_component_of, strong_components
 from scholarweave.plans import limits
 from tests import brute_force, sites
-from tests.comparing import rows_of
+from tests.comparing import column_of, rows_of
 
 _NODES = st.integers(-12, 12)
 _FEW_EXAMPLES = settings(max_examples=3, deadline=None, derandomize=True, database=None)
@@ -55,6 +56,13 @@ def test_a_long_cycle_and_a_long_path(spark):
     assert _strong_components(spark, edges) == expected
 
 
+@pytest.mark.parametrize(("node", "expected"), [("c", ["b", "c"]), ("z", ["z"]), ("?", [])])
+def test_the_component_of_one_node(spark, node, expected):
+    edges = [("a", "b"), ("b", "c"), ("c", "b"), ("c", "d"), ("z", "z")]
+    graph = Digraph.of(spark.createDataFrame(edges, ["src", "dst"]))
+    assert column_of(strong_component_of(graph, node), "id") == expected
+
+
 def test_pieces_too_large_for_a_task_are_split_again(spark):
     chance = random.Random(3)
     triangles = [(3 * at + step, 3 * at + (step + 1) % 3) for at in range(15) for step in range(3)]

@@ -50,8 +50,8 @@ class TestPolarity:
     def test_learned_words_have_the_listed_sign(self, spark, larger_sample_dir):
         learned = models.review_lexicon_learning(spark, larger_sample_dir).toArrow()
         counted = r"""SELECT word, count(*) AS n_reviews, any_value(polarity) AS listed_polarity
-            FROM (SELECT unnest(list_distinct(regexp_extract_all(lower(text), '[\p{L}'']+'))) AS word
-                  FROM stored_reviews)
+            FROM (SELECT unnest(list_distinct(regexp_extract_all(lower(text), '[\p{L}'']+')))
+                  FROM stored_reviews) uses(word)
             LEFT JOIN sentiment_lexicon USING (word) GROUP BY word HAVING count(*) >= 20"""
         expected = run_sql(larger_sample_dir, counted)
         assert_same_table(learned.drop_columns("learned_polarity"), expected)
@@ -66,9 +66,10 @@ class TestFields:
     def test_held_out_hits_beat_the_commonest_field(self, spark, larger_sample_dir):
         truth = set(brute_force.field_links(larger_sample_dir))
         rows = models.article_field_prediction(spark, larger_sample_dir).collect()
-        titled = brute_force.sql_rows(larger_sample_dir, "SELECT id FROM articles WHERE name NOT NULL")
+        titled = brute_force.sql_rows(larger_sample_dir, "FROM articles WHERE name IS NOT NULL")
         labelled = {article for _, article in truth}
-        assert sorted(row[:2] for row in rows) == sorted((id_, id_ in labelled) for (id_,) in titled)
+        expected = sorted((id_, id_ in labelled) for id_, _ in titled)
+        assert sorted(row[:2] for row in rows) == expected
         assert None not in {row.field_id for row in rows}
         hits = sum((row.field_id, row.id) in truth for row in rows)
         assert hits >= 1.5 * max(Counter(field for field, _ in truth).values())
@@ -142,7 +143,8 @@ class TestDisambiguation:
         # The names are made up for the test.
         names = ["José Ordel", "ORDEL,  Jose", "J. Ordel", "José Ordel", None, "Kim Vey", "Kim Vey"]
         names += ["Ana Tull", "Ada Tull", "A. Tull", "Ana Roe", "Bo Lin", "Cy Fen"]
-        teams = [[0, 10], [1, 10], [2, 10], [3], [4, 10], [5, 6, 10], [7, 11], [9, 11], [8, 12], [9, 12]]
+        teams = [[0, 10], [1, 10], [2, 10], [3], [4, 10], [5, 6, 10]]
+        teams += [[7, 11], [9, 11], [8, 12], [9, 12]]
         site = {
             "authors": list(enumerate(names + [None] * 2_000)),
             "articles": [(article, None) for article in range(len(teams))],

@@ -49,14 +49,14 @@ class TestLoop:
         assert state.sparkSession is spark
         assert state.count() == size == 10
 
-    def test_an_iteration_shuffles_only_its_messages(self, spark):
+    def test_the_state_keeps_its_partitioning(self, spark):
         with Loop(spark, 10) as loop:
-            edges = loop.pin(spark.range(10).withColumn("dst", F.col("id") % 3))
-            state, _ = loop.save(edges.rows.select("id"))
-            step = edges.join(state).groupBy("dst").count()
-            above_the_cache = plan_of(step).split("InMemoryTableScan")[0]
-            assert above_the_cache.count("Exchange") == 1
-            assert plan_of(step).count("ENSURE_REQUIREMENTS") == 1
+            nodes = loop.pin(spark.range(10))
+            state, _ = loop.save(spark.range(30).groupBy((F.col("id") % 10).alias("id")).count())
+            for _ in range(3):
+                step = state.join(nodes.join(state.select("id")), "id")
+                assert "ENSURE_REQUIREMENTS" not in plan_of(nodes.join(step))
+                state, _ = loop.save(step)
 
 
 class TestHotKeys:

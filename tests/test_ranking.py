@@ -20,7 +20,7 @@ def _in_id_order(table, column):
 
 
 def test_degrees_count_parallel_edges(spark, small):
-    assert rows_of(small.network(AUTHOR).degrees()) == [(1, 3), (2, 3), (3, 3), (4, 1), (5, 1), (6, 1)]
+    assert rows_of(small.coauthors.degrees()) == [(1, 3), (2, 3), (3, 3), (4, 1), (5, 1), (6, 1)]
     sizes = link_list.node_sizes(spark.createDataFrame(DIRECTED, "src long, dst long"))
     assert _in_id_order(sizes, "degree") == [5, 3, 4, 3, 3, 1, 1]
 

@@ -15,6 +15,9 @@ from scholarweave.queries import lookup
 from tests.brute_force import sql_rows
 from tests.comparing import column_of, plan_of, rows_of
 
+# What a dot does not match in Java, though it does in Python.
+LINE_BREAKS = re.compile("[\r\x85\u2028\u2029]")
+
 
 @pytest.mark.parametrize(
     ("query", "expected"),
@@ -40,12 +43,12 @@ def test_keywords_are_expressions_unless_literal(small):
 
 def test_no_literal_query_is_invalid(spark):
     special = r"\E (a[$0 ^|?*{"
-    titles = spark.createDataFrame([(1, f"x {special} y"), (2, f"{special}\n")], "id long, name string")
+    titles = spark.createDataFrame([(1, f"x {special} y"), (2, f"{special}\n")], ["id", "name"])
     assert column_of(search.search(titles, special, literal=True), "id") == [1]
 
 
 def test_plain_keywords_do_not_backtrack_on_long_names(spark):
-    names = spark.createDataFrame([(1, "ab" * 50_000), (2, "ab" * 50_000 + "c")], "id long, name string")
+    names = spark.createDataFrame([(1, "ab" * 50_000), (2, "ab" * 50_000 + "c")], ["id", "name"])
     assert column_of(search.search(names, "a b a b a c"), "id") == [2]
 
 
@@ -68,8 +71,8 @@ def _expected_answers(data_dir: str) -> list[tuple]:
     expected = []
     for label in ("author", "article"):
         names = sql_rows(data_dir, f"SELECT * FROM {label}s WHERE name IS NOT NULL ORDER BY id")
-        asked = sql_rows(data_dir, f"SELECT DISTINCT request_id, {label}_query FROM search_requests")
-        for request, query in asked:
+        asked = f"SELECT DISTINCT request_id, {label}_query FROM search_requests"
+        for request, query in sql_rows(data_dir, asked):
             if not query:
                 continue
             pattern = ".*".join(["", *query.split(), ""]).lower()
@@ -78,7 +81,7 @@ def _expected_answers(data_dir: str) -> list[tuple]:
             except re.error:
                 expected.append((request, label, 0, "invalid", None, None))
                 continue
-            found = [row for row in names if matches(re.sub("[\r\x85\u2028\u2029]", "\n", row[1].lower()))]
+            found = [row for row in names if matches(LINE_BREAKS.sub("\n", row[1].lower()))]
             expected += [(request, label, at, "ok", *row) for at, row in enumerate(found[:15], 1)]
     return sorted(expected, key=lambda row: row[:3])
 

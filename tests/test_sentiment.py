@@ -59,8 +59,8 @@ def test_the_python_function_agrees(spark, small_dir):
 
 
 def test_any_function_can_score_and_never_sees_a_null(texts):
-    scored = python_scorer(len)(texts)
-    assert dict(scored.collect()) == {text: None if text is None else len(text) for text in EXAMPLES}
+    scores = dict(python_scorer(len)(texts).collect())
+    assert scores == {text: None if text is None else len(text) for text in EXAMPLES}
 
 
 def test_only_cr_and_lf_break_lines(spark):

@@ -108,7 +108,9 @@ class TestCrowdsAndHubs:
         assert dict(partner_counts(_network(spark, memberships)).collect()) == expected
 
 
-@pytest.mark.parametrize("fixtures", [["sample_dir"], ["awkward_dir", "tight_limits"]], ids="+".join)
+@pytest.mark.parametrize(
+    "fixtures", [["sample_dir"], ["awkward_dir", "tight_limits"]], ids="+".join
+)
 def test_approximate_matches_are_exactly_scored_and_nearly_complete(request, spark, fixtures):
     data_dir, *_ = map(request.getfixturevalue, fixtures)
     scores = brute_force.similarities(

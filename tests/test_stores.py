@@ -62,7 +62,7 @@ class TestStore:
 
 
 class TestGraphStore:
-    def test_only_a_complete_load_counts_and_is_never_repeated(self, spark, small, tmp_path, caplog):
+    def test_only_a_complete_load_counts_and_is_kept(self, spark, small, tmp_path, caplog):
         stored, whole = GraphStore(spark, str(tmp_path)), PropertyGraph.of(small, types=["WRITE"])
         with pytest.raises(PySparkException):
             stored.write(PropertyGraph(whole.vertices, _failing(whole.edges, "weight")))
@@ -78,6 +78,7 @@ class TestGraphStore:
         assert authors.vertices.count() == 8
         assert set(column_of(authors.edges, "type")) == {"coauthor"}
         assert "PartitionFilters" in plan_of(authors.vertices)
+        assert stored.graph().undirected("contain").count() == 12
         with pytest.raises(ValueError, match="cites"):
             stored.graph().project(types=["cites"])
 
@@ -102,7 +103,7 @@ class TestDump:
     def test_malformed_records_are_reported(self, spark, small, tmp_path):
         graph_dump.dump(small, str(tmp_path / "dump"))
         # These damaged records are made up for the test.
-        damaged = ['{"label":"author","id":', '{"label":"author","id":"x"}', '{"label":"pet","id":1}']
+        damaged = ['{"label":"author","id":', '{"label":"author","id":"x"}', '{"label":"x","id":1}']
         (tmp_path / "dump" / "vertices" / "part-damaged.json").write_text("\n".join(damaged))
         restored = GraphStore(spark, str(tmp_path / "graph"))
         assert graph_dump.restore(str(tmp_path / "dump"), restored) == 3
@@ -129,7 +130,8 @@ def test_the_review_store_survives_failures_and_repeats(spark, small_dir, tmp_pa
     # The reviews are made up for the test.
     earlier = [("good", -0.1), ("kept", 0.2)]
     lines = spark.createDataFrame([("good",), ("bad",), ("bad",)], ["text"])
-    reviews = ReviewStore.seeded(spark.createDataFrame(earlier, ["text", "polarity"]), str(tmp_path))
+    stored = spark.createDataFrame(earlier, ["text", "polarity"])
+    reviews = ReviewStore.seeded(stored, str(tmp_path))
 
     def broken(texts):
         return _failing(scorer(texts), "polarity")

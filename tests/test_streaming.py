@@ -92,7 +92,7 @@ def test_the_archive_has_one_folder_per_batch_with_lines(spark, feed, location,
     folders = sorted(path.name for path in Path(location, "batches").iterdir())
     assert all(re.match(r"\d{8}-\d{6}-", folder) for folder in folders)
     first, last = folders
-    assert rows_of(archive.read()) == [("bad", -0.6, last), ("good", 0.6, first), ("good", 0.6, first)]
+    assert rows_of(archive.read()) == [("bad", -0.6, last), *[("good", 0.6, first)] * 2]
 
 
 @pytest.mark.parametrize("site", ["sample_dir", "awkward_dir"])
