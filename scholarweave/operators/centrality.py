@@ -13,6 +13,7 @@ from scholarweave.operators.pagerank import pagerank, pagerank_within_components
 from scholarweave.operators.search import first_named
 from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.ranking import top, top_per_group
+from scholarweave.plans.workspace import materialize
 
 LEADERS = 10
 # Iterations when a whole network is ranked.
@@ -49,7 +50,7 @@ def core_around(
     """The leaders of the component that holds the first author or article with a name."""
     network, entities = bibliography.network(label), bibliography.entities(label)
     components = connected_components(network, entities.select("id"))
-    members = sharing_a_component(components, first_named(entities, name))
+    members = materialize(sharing_a_component(components, first_named(entities, name)))
     return leaders(pagerank(network.among(members), members), entities, count)
 
 

@@ -44,11 +44,12 @@ class Neighbourhoods:
     def of(cls, network: Network, tags: Network | None = None) -> Neighbourhoods:
         """Describe all members. Their groups in ``tags`` are neighbours too, but tie nobody."""
         cohorts = Cohorts.of(network)
-        parts = [_entries(network.memberships, GROUP, "group"), _member_entries(network, cohorts)]
-        hot = network.hot_members
+        groups, hot = _entries(network.memberships, GROUP, "group"), network.hot_members
         if tags is not None:
-            parts.append(_entries(tags.memberships, TAG, "group"))
+            groups = groups.union(_entries(tags.memberships, TAG, "group"))
             hot = hot or tags.hot_members
+        # Partitioned like the member entries, the groups join them without moving those again.
+        parts = [groups if hot else network.by_member(groups), _member_entries(network, cohorts)]
         sized = hot.with_totals(
             union_all(parts),
             held=F.sum(F.when(F.col("whole"), F.col("n"))),

@@ -76,6 +76,12 @@ class Network:
             reached = self.memberships.join(groups.select("group").distinct(), "group", "semi")
         return Network.of(reached)
 
+    def by_member(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by their member ``id``, all in the same way, with hot members split."""
+        hot = self.hot_members
+        sliced = hot.split(rows).repartition(partitions_for(self.spark, self.size), *hot.sliced_key)
+        return sliced.select(*rows.columns)
+
     def rosters(self) -> DataFrame:
         """``(group, members)`` for the groups that are no crowds, so each list is bounded."""
         rows = self.memberships
@@ -86,11 +92,7 @@ class Network:
     def ties(self, with_self: bool = False) -> DataFrame:
         """``(id, dst, weight)``: how many groups other than crowds two members share."""
         seats = self.rosters().select(F.explode("members").alias("id"), "group", "members")
-        pairs = (
-            self.hot_members.split(seats)
-            .repartition(partitions_for(self.spark, self.size), *self.hot_members.sliced_key)
-            .select("id", F.explode("members").alias("dst"))
-        )
+        pairs = self.by_member(seats).select("id", F.explode("members").alias("dst"))
         if not with_self:
             pairs = pairs.where(F.col("id") != F.col("dst"))
         return pairs.groupBy("id", "dst").agg(F.count("*").alias("weight"))

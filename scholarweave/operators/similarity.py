@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarweave.operators.link_list import both_ways
 from scholarweave.operators.neighbourhoods import (
     BLOCK,
     MEMBER,
@@ -47,11 +48,15 @@ def most_similar(
         probes = probes.join(sources.select("id"), "id", "semi")
     hot = HotKeys.find(probes, BLOCK, limits.HUB_SIZE, sets.count)
     if hot:
-        totals = _totals_around_hubs(sets, probes, hot, count)
+        pairs = with_jaccard(_totals_around_hubs(sets, probes, hot, count))
+    elif sources is not None:
+        pairs = with_jaccard(add_up(_meet(probes, sets.entries)))
     else:
-        totals = add_up(_meet(probes, sets.entries))
-    pairs = with_jaccard(totals.where(~F.col("tied")) if strangers_only else totals)
-    return best_matches(pairs.drop("tied"), count)
+        one_way = _meet(probes, sets.entries).where(F.col("node1") < F.col("node2"))
+        pairs = both_ways(with_jaccard(add_up(one_way)), "node1", "node2")
+    if strangers_only:
+        pairs = pairs.where(~F.col("tied"))
+    return best_matches(pairs.select("node1", "node2", "shared", "similarity"), count)
 
 
 def most_similar_to(network: Network, sources: DataFrame, count: int = MATCHES) -> DataFrame:
@@ -88,12 +93,14 @@ def _totals_around_hubs(
     holders = probes.groupBy(*BLOCK).agg(F.count("*").alias("holders"))
     hubs = materialize(holders.where(F.col("holders") > limits.HUB_SIZE))
     hub_entries = materialize(_with_profile(sets, sets.entries.join(hubs, BLOCK)))
+    at_hubs = materialize(hub_entries.select("id").distinct())
+    elsewhere = add_up(_meet(probes.join(at_hubs, "id", "anti"), sets.entries))
+
+    probes = materialize(probes.join(at_hubs, "id", "semi"))
     contenders = _contenders(sets, probes, hub_entries, hot, count)
-    pairs = _meet(probes.join(hubs, BLOCK, "anti"), sets.entries).union(
-        contenders.select(*PAIR, F.lit(0), F.lit(False))
-    )
-    pairs = materialize(add_up(pairs))
-    return add_up(pairs.union(in_common_for(pairs, hub_entries.drop("profile"))))
+    outside_hubs = _meet(probes.join(hubs, BLOCK, "anti"), sets.entries)
+    pairs = materialize(add_up(outside_hubs.union(contenders.select("*", F.lit(0), F.lit(False)))))
+    return elsewhere.union(add_up(pairs.union(in_common_for(pairs, hub_entries.drop("profile")))))
 
 
 def _with_profile(sets: Neighbourhoods, hub_entries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Jobs read these when they run, so an application can adjust them to its cluster.
 
 # The share of a table that one task of a loop or of a pair expansion gets.
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 2_000_000
 
 # A key with more rows than this is hot, and is split into at most MAX_SLICES slices.
 ROWS_PER_SLICE = 1_000_000
