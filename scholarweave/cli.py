@@ -1,16 +1,18 @@
-"""Run any job or service: ``python -m scholarweave JOB DATA_DIR [options]``."""
+"""Run a job, a service or a maintenance command."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import ModuleType
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from scholarweave import services
+from scholarweave import maintenance, services
 from scholarweave.queries import (
     graph,
     groups,
@@ -36,6 +38,7 @@ _OPTION_TYPES = {
     "date": {"type": date.fromisoformat},
     "Sequence[str]": {"type": str, "nargs": "+"},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+"},
+    "Callable[[str], float]": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
 }
 
 
@@ -53,26 +56,28 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
 JOBS = _public_functions(
     graph, organisations, lookup, ranking, groups, similarity, updates, reviews, streams, models
 )
-SERVICES = _public_functions(services)
+COMMANDS = {**JOBS, **_public_functions(services, maintenance)}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job and service, with an option for each of its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="scholarweave", description="Run a job or a service.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, function in {**JOBS, **SERVICES}.items():
+    """One subcommand for each function, with the function's parameters as its arguments."""
+    parser = argparse.ArgumentParser(prog="scholarweave", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in COMMANDS.items():
         purpose = inspect.getdoc(function)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        _session, *parameters = inspect.signature(function).parameters.values()
+        for parameter in parameters:
+            _add_argument(command, parameter)
         if name in JOBS:
             command.add_argument("--output", help="write the result to this new Parquet folder")
-        for parameter in inspect.signature(function).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.kind is not parameter.KEYWORD_ONLY:
+        command.add_argument(parameter.name)
+        return
     required = parameter.default is parameter.empty
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
@@ -86,14 +91,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
     options = vars(build_parser().parse_args(arguments))
-    name, data_dir = options.pop("command"), options.pop("data_dir")
-    spark = SparkSession.getActiveSession() or create_session()
-    if name in SERVICES:
-        SERVICES[name](spark, data_dir, **options).awaitTermination()
-        return
-    output = options.pop("output")
-    result = JOBS[name](spark, data_dir, **options)
-    if output:
+    command, output = COMMANDS[options.pop("command")], options.pop("output", None)
+    result = command(SparkSession.getActiveSession() or create_session(), **options)
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif isinstance(result, str):
+        print(result)
+    elif output:
         result.write.parquet(output)
     else:
         result.show(SHOWN_ROWS, truncate=SHOWN_WIDTH)

@@ -50,8 +50,3 @@ def required_words(query: Column) -> Column:
     certain = F.regexp_replace(F.regexp_replace(F.lower(query), _OPTIONAL, " "), _SPECIAL, " ")
     certain = F.when(query.rlike(_OPAQUE), "").otherwise(certain)
     return F.regexp_extract_all(certain, F.lit(_WORD), 0)
-
-
-def trigrams(text: Column) -> Column:
-    """The distinct runs of three characters within the words of a text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?=(\S{3}))"), 1))

@@ -15,10 +15,12 @@ from scholarweave.functions.text import words
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.partitioning import partitions_for
-from scholarweave.plans.workspace import materialize_measured
+from scholarweave.plans.workspace import materialize
 
 FOLDS = 3
-HASHED_FEATURES = 2**16
+# Words are hashed into 2^bits features: more for more reviews, within these bounds.
+MIN_FEATURE_BITS = 15
+MAX_FEATURE_BITS = 18
 # The ridge penalty for the whole training set; it matters less the more reviews there are.
 PENALTY = 0.05
 MAX_ITERATIONS = 25
@@ -36,7 +38,7 @@ class PolarityModel:
     @classmethod
     def train(cls, reviews: DataFrame) -> PolarityModel:
         """Learn from ``(text, polarity)`` rows."""
-        return cls._fit(*materialize_measured(_with_features(reviews).drop("text")))
+        return cls(_fit(*_examples(reviews)))
 
     @classmethod
     def load(cls, location: str) -> PolarityModel:
@@ -50,42 +52,21 @@ class PolarityModel:
     def with_polarity(self, texts: DataFrame) -> DataFrame:
         """Add ``polarity``, from -1 to 1; null for a null text."""
         polarity = F.when(F.col("text").isNotNull(), F.col("predicted"))
-        predicted = self._predict(_with_features(texts))
+        predicted = _predict(self.regression, _with_features(texts, self.regression.numFeatures))
         return predicted.withColumn("polarity", polarity).drop("predicted")
 
-    @classmethod
-    def _fit(cls, examples: DataFrame, size: int) -> PolarityModel:
-        spark = examples.sparkSession
-        # An empty text is neutral. Saying so also gives an empty table something to learn from.
-        neutral = spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(0.0)).toDF("text", "polarity")
-        rows = _with_features(neutral).unionByName(examples, allowMissingColumns=True)
-        learner = LinearRegression(
-            labelCol="polarity",
-            solver="l-bfgs",
-            regParam=PENALTY / (size + 1),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-4,
-        )
-        return cls(learner.fit(rows.coalesce(partitions_for(spark, size))))
-
-    def _predict(self, examples: DataFrame) -> DataFrame:
-        predicted = clamp(F.col("prediction"), -1.0, 1.0)
-        scored = self.regression.transform(examples).withColumn("predicted", predicted)
-        return scored.drop("features", "prediction")
-
 
 def cross_validated(reviews: DataFrame, folds: int = FOLDS) -> tuple[PolarityModel, DataFrame]:
     """A model of all reviews, and each review with ``predicted`` by a model that did not see it."""
-    fold = F.pmod(F.xxhash64("text"), F.lit(folds))
-    examples, size = materialize_measured(_with_features(reviews).withColumn("fold", fold))
-    training_sets = [examples, *(examples.where(F.col("fold") != held) for held in range(folds))]
-    fits = (partial(PolarityModel._fit, rows, size) for rows in training_sets)
+    examples, size = _examples(reviews)
+    held_out = [F.pmod(F.xxhash64("text"), F.lit(folds)) == fold for fold in range(folds)]
+    training_sets = [examples, *(examples.where(~held) for held in held_out)]
+    fits = (partial(_fit, rows, size) for rows in training_sets)
     final, *models = in_parallel(reviews.sparkSession, fits)
     predictions = union_all(
-        model._predict(examples.where(F.col("fold") == held)) for held, model in enumerate(models)
+        _predict(model, examples.where(held)) for model, held in zip(models, held_out, strict=True)
     )
-    return final, predictions.drop("fold")
+    return PolarityModel(final), predictions
 
 
 def word_polarities(reviews: DataFrame, min_reviews: int = MIN_REVIEWS_PER_WORD) -> DataFrame:
@@ -102,12 +83,43 @@ def word_polarities(reviews: DataFrame, min_reviews: int = MIN_REVIEWS_PER_WORD)
         .where(F.col("n_reviews") >= min_reviews)
     )
     effect = clamp((F.col("prediction") - regression.intercept) * F.col("share"), -1.0, 1.0)
-    return regression.transform(_with_features(frequent)).select(
+    return regression.transform(_with_features(frequent, regression.numFeatures)).select(
         F.col("text").alias("word"), "n_reviews", effect.alias("learned_polarity")
     )
 
 
-def _with_features(texts: DataFrame) -> DataFrame:
+def _examples(reviews: DataFrame) -> tuple[DataFrame, int]:
+    size = reviews.count()
+    return materialize(_with_features(reviews, _width(size))), size
+
+
+def _width(size: int) -> int:
+    return 2 ** min(max(size.bit_length() + 1, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
+
+
+def _fit(examples: DataFrame, size: int) -> LinearRegressionModel:
+    spark = examples.sparkSession
+    # An empty text is neutral. Saying so also gives an empty table something to learn from.
+    neutral = spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(0.0)).toDF("text", "polarity")
+    rows = _with_features(neutral, _width(size)).unionByName(examples, allowMissingColumns=True)
+    learner = LinearRegression(
+        labelCol="polarity",
+        solver="l-bfgs",
+        regParam=PENALTY / (size + 1),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
+    )
+    return learner.fit(rows.coalesce(partitions_for(spark, size)))
+
+
+def _predict(regression: LinearRegressionModel, examples: DataFrame) -> DataFrame:
+    predicted = clamp(F.col("prediction"), -1.0, 1.0)
+    scored = regression.transform(examples).withColumn("predicted", predicted)
+    return scored.drop("features", "prediction")
+
+
+def _with_features(texts: DataFrame, width: int) -> DataFrame:
     def term(word: Column, index: Column) -> Column:
         before = (F.get("words", index - back) for back in range(1, NEGATION_REACH + 1))
         negated = F.array_contains(F.array(*map(is_negation, before)), True)
@@ -115,6 +127,6 @@ def _with_features(texts: DataFrame) -> DataFrame:
 
     split = texts.withColumn("words", F.coalesce(words(F.col("text")), F.array()))
     terms = split.withColumn("terms", F.transform("words", term))
-    counts = HashingTF(numFeatures=HASHED_FEATURES, inputCol="terms", outputCol="counts")
+    counts = HashingTF(numFeatures=width, inputCol="terms", outputCol="counts")
     features = Normalizer(inputCol="counts", outputCol="features")
     return features.transform(counts.transform(terms)).drop("words", "terms", "counts")

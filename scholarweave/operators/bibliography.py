@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scholarweave.operators.network import Network
 from scholarweave.plans.combining import union_all
+from scholarweave.plans.partitioning import probes_for
 from scholarweave.sources.tables import Tables
 
 AUTHOR, ARTICLE, FIELD = "author", "article", "field"
@@ -68,12 +70,28 @@ class Bibliography:
         return self.with_known_ends(label, rows.select(f"{label}_id", "article_id").distinct())
 
     def with_known_ends(self, label: str, rows: DataFrame) -> DataFrame:
-        """The link rows whose two ids both exist."""
+        """The link rows whose two ids both exist.
+
+        Ids are unique, so an inner join only filters. Unlike a semi join it lets Spark broadcast
+        the rows instead of the entities, which is what a small import needs.
+        """
         kept = rows
         for end in (label, ARTICLE):
-            kept = kept.join(self.entities(end).select("id").toDF(f"{end}_id"), f"{end}_id", "semi")
+            kept = kept.join(self.entities(end).select("id").toDF(f"{end}_id"), f"{end}_id")
         return kept.select(*rows.columns)
 
+    def around(self, authors: DataFrame, steps: int) -> Bibliography:
+        """The same with only the articles that a walk of ``steps`` steps from some ``id`` can use.
+
+        The walk follows the raw rows, so only those that it meets have to be checked afterwards.
+        """
+        rows, reached = self.link_rows(AUTHOR), authors.select(F.col("id").alias("author_id"))
+        probe = probes_for(rows)
+        for end in ["author_id", "article_id"] * steps:
+            reached = rows.join(probe(reached.select(end)), end, "semi")
+        nearby = {LINK_TABLES[AUTHOR]: probe(reached.select(*rows.columns))}
+        return Bibliography(ChainMap(nearby, self.tables))
+
     @cached_property
     def coauthors(self) -> Network:
         """Authors, tied by the articles that they wrote together."""

@@ -66,15 +66,15 @@ class Network:
 
     def among(self, members: DataFrame) -> Network:
         """The network induced by a table of ``id``."""
-        return Network.of(self.memberships.join(members.select("id").distinct(), "id", "semi"))
+        return Network.of(self.memberships.join(members.select("id"), "id", "semi"))
 
-    def around(self, members: DataFrame, steps: int) -> Network:
-        """The whole groups that a walk of ``steps`` steps from a table of ``id`` can use."""
-        reached = members
+    def near(self, members: DataFrame, steps: int) -> DataFrame:
+        """``id`` of the members within ``steps`` steps of a table of ``id``."""
+        reached = members.select("id")
         for _ in range(steps):
-            groups = self.memberships.join(reached.select("id").distinct(), "id", "semi")
-            reached = self.memberships.join(groups.select("group").distinct(), "group", "semi")
-        return Network.of(reached)
+            groups = self.memberships.join(reached, "id", "semi").select("group").distinct()
+            reached = self.memberships.join(groups, "group", "semi").select("id").distinct()
+        return reached
 
     def by_member(self, rows: DataFrame) -> DataFrame:
         """Partition rows by their member ``id``, all in the same way, with hot members split."""

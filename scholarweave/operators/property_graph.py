@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.operators.bibliography import ARTICLE, AUTHOR, FIELD, LABELS, Bibliography
 from scholarweave.operators.link_list import both_ways
+from scholarweave.operators.network import Network
 from scholarweave.plans.combining import totals_with_zeros, union_all
 
 # The relationship types, each with the labels of its start and its end.
@@ -22,6 +23,8 @@ ENDS = {
     "sameauthor": (ARTICLE, ARTICLE),
 }
 TYPES = tuple(ENDS)
+# The types that pair up the ends of WRITE edges: which end is paired, and which one is shared.
+PAIRINGS = {"coauthor": ("src", "dst"), "sameauthor": ("dst", "src")}
 # The name under which the projection of everything is reported.
 WHOLE_GRAPH = "TotalGraph"
 
@@ -33,10 +36,14 @@ EDGE_SCHEMA = (
 
 @dataclass(frozen=True)
 class PropertyGraph:
-    """Vertices keyed by label and id, and edges whose weight counts parallel relationships."""
+    """Vertices keyed by label and id, and edges whose weight counts parallel relationships.
+
+    ``implied`` names the pairing types that belong to the graph without being listed in ``edges``.
+    """
 
     vertices: DataFrame
     edges: DataFrame
+    implied: tuple[str, ...] = ()
 
     @classmethod
     def of(
@@ -45,20 +52,32 @@ class PropertyGraph:
         labels: Collection[str] = LABELS,
         types: Collection[str] = TYPES,
     ) -> PropertyGraph:
-        """Build the graph, or only as much of it as a projection keeps."""
+        """Build the graph with all edges listed, or only as much of it as a projection keeps."""
         vertices = bibliography.vertices().where(F.col("label").isin(*labels))
         no_edges = vertices.sparkSession.createDataFrame([], EDGE_SCHEMA).limit(0)
-        edges = [_edges(bibliography, type_) for type_ in _kept_types(labels, types)]
+        edges = [_typed(_pairs(bibliography, t), t) for t in _kept_types(labels, types)]
         return cls(vertices, union_all([no_edges, *edges]))
 
+    @classmethod
+    def compact(cls, bibliography: Bibliography, labels: Collection[str] = LABELS) -> PropertyGraph:
+        """The graph with its pairing types implied, so that it stays linear in the links."""
+        if "WRITE" not in _kept_types(labels, TYPES):
+            return cls.of(bibliography, labels)
+        listed = cls.of(bibliography, labels, [type_ for type_ in TYPES if type_ not in PAIRINGS])
+        return replace(listed, implied=tuple(PAIRINGS))
+
     def project(
         self, labels: Collection[str] = LABELS, types: Collection[str] = TYPES
     ) -> PropertyGraph:
-        """Keep the vertices with these labels, and the edges of these types between them."""
-        return PropertyGraph(
-            self.vertices.where(F.col("label").isin(*labels)),
-            self.edges.where(F.col("type").isin(*_kept_types(labels, types))),
-        )
+        """Keep the vertices with these labels, and list the edges of these types between them."""
+        kept = _kept_types(labels, types)
+        edges = [self.edges.where(F.col("type").isin(*kept))]
+        edges += [
+            _typed(Network.of(self._authorships(), *PAIRINGS[type_]).edges(), type_)
+            for type_ in self.implied
+            if type_ in kept
+        ]
+        return PropertyGraph(self.vertices.where(F.col("label").isin(*labels)), union_all(edges))
 
     def undirected(self, type_: str) -> DataFrame:
         """``(src, dst, weight, reversed)``: each edge of one type in both orientations."""
@@ -69,31 +88,24 @@ class PropertyGraph:
         counts = self.vertices.select(F.lit("vertex"), "label", F.lit(1)).union(
             self.edges.select(F.lit("edge"), "type", "weight")
         )
+        for type_ in self.implied:
+            _, shared = PAIRINGS[type_]
+            groups = self._authorships().groupBy(shared).count()
+            ordered_pairs = F.col("count") * (F.col("count") - 1)
+            counts = counts.union(groups.select(F.lit("edge"), F.lit(type_), ordered_pairs))
         expected = [("vertex", label) for label in LABELS] + [("edge", type_) for type_ in TYPES]
         return totals_with_zeros(counts.toDF("kind", "name", "n"), expected)
 
+    def summary(self, name: str = WHOLE_GRAPH) -> DataFrame:
+        """One row ``(graph_name, node_count, relationship_count)``."""
+        return self.census().select(
+            F.lit(name).alias("graph_name"),
+            F.sum(F.when(F.col("kind") == "vertex", F.col("n"))).alias("node_count"),
+            F.sum(F.when(F.col("kind") == "edge", F.col("n"))).alias("relationship_count"),
+        )
 
-def projection_size(
-    bibliography: Bibliography,
-    name: str = WHOLE_GRAPH,
-    labels: Collection[str] = LABELS,
-    types: Collection[str] = TYPES,
-) -> DataFrame:
-    """One row ``(graph_name, node_count, relationship_count)``, without forming any pair."""
-    vertices = bibliography.vertices().where(F.col("label").isin(*labels))
-    counts = vertices.select(F.lit(1).alias("nodes"), F.lit(0).alias("relationships"))
-    for type_ in _kept_types(labels, types):
-        start, end = ENDS[type_]
-        if start == end:
-            groups = bibliography.network(start).memberships.groupBy("group").count()
-            counts = counts.union(groups.select(F.lit(0), F.col("count") * (F.col("count") - 1)))
-        else:
-            counts = counts.union(_edges(bibliography, type_).select(F.lit(0), "weight"))
-    return counts.select(
-        F.lit(name).alias("graph_name"),
-        F.coalesce(F.sum("nodes"), F.lit(0)).alias("node_count"),
-        F.coalesce(F.sum("relationships"), F.lit(0)).alias("relationship_count"),
-    )
+    def _authorships(self) -> DataFrame:
+        return self.edges.where(F.col("type") == "WRITE")
 
 
 def _kept_types(labels: Collection[str], types: Collection[str]) -> list[str]:
@@ -103,13 +115,16 @@ def _kept_types(labels: Collection[str], types: Collection[str]) -> list[str]:
     return [type_ for type_, ends in ENDS.items() if type_ in types and set(ends) <= set(labels)]
 
 
-def _edges(bibliography: Bibliography, type_: str) -> DataFrame:
+def _pairs(bibliography: Bibliography, type_: str) -> DataFrame:
+    start, end = ENDS[type_]
+    if type_ in PAIRINGS:
+        return bibliography.network(start).edges()
+    links = bibliography.classifications if FIELD in (start, end) else bibliography.authorships
+    return links.select(f"{start}_id", f"{end}_id", F.lit(1)).toDF("src", "dst", "weight")
+
+
+def _typed(pairs: DataFrame, type_: str) -> DataFrame:
     start, end = ENDS[type_]
-    if start == end:
-        pairs = bibliography.network(start).edges()
-    else:
-        links = bibliography.classifications if FIELD in (start, end) else bibliography.authorships
-        pairs = links.select(f"{start}_id", f"{end}_id", F.lit(1)).toDF("src", "dst", "weight")
     return pairs.select(
         F.lit(type_).alias("type"),
         F.lit(start).alias("src_label"),

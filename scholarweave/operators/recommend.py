@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from scholarweave.operators.bibliography import AUTHOR, Bibliography
 from scholarweave.operators.centrality import core
+from scholarweave.operators.neighbourhoods import Neighbourhoods
 from scholarweave.operators.search import named
-from scholarweave.operators.similarity import MATCHES, most_similar_to
+from scholarweave.operators.similarity import MATCHES, STEPS_THAT_MATTER, most_similar
 from scholarweave.plans.combining import append_absent
 from scholarweave.plans.ranking import top_per_group
 
@@ -29,7 +30,7 @@ def similar_by_name(
 
     Namesakes share a page: each of them keeps their best matches, and the best of those remain.
     """
-    matches = most_similar_to(bibliography.coauthors, authors, count)
+    matches = most_similar(Neighbourhoods.of(bibliography.coauthors), authors, count)
     pooled = with_match_names(matches, bibliography.authors, "author_id").join(
         authors.select("id", "name").toDF("author_id", "page_name"), "author_id"
     )
@@ -38,12 +39,18 @@ def similar_by_name(
     return best.select("page_name", "position", "author_id", "id", "name", "similarity")
 
 
+def similar_to(bibliography: Bibliography, name: str, count: int = MATCHES) -> DataFrame:
+    """``similar_by_name`` for one name, from only the part of the network near it."""
+    authors = named(bibliography.authors, name)
+    return similar_by_name(bibliography.around(authors, STEPS_THAT_MATTER), authors, count)
+
+
 def recommend(
     bibliography: Bibliography, name: str, method: str = SIMILARITY, count: int = MATCHES
 ) -> DataFrame:
     """``(position, id, name, score)``: authors like the named one, or the most central of all."""
     if method == SIMILARITY:
-        found = similar_by_name(bibliography, named(bibliography.authors, name), count)
+        found = similar_to(bibliography, name, count)
     elif method == PAGERANK:
         found = core(bibliography, AUTHOR, count)
     else:

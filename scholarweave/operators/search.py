@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarweave.functions.keywords import (
-    is_valid_query,
-    keyword_pattern,
-    required_words,
-    trigrams,
-)
+from scholarweave.functions.keywords import is_valid_query, keyword_pattern, required_words
 from scholarweave.functions.text import parse_id
 from scholarweave.operators.bibliography import ARTICLE, AUTHOR
+from scholarweave.plans import limits
+from scholarweave.plans.partitioning import across_cores
 from scholarweave.plans.ranking import top_per_group
 from scholarweave.plans.workspace import materialize
 
@@ -20,8 +17,8 @@ RESULTS = 15
 PAGE_LABELS = (AUTHOR, ARTICLE)
 
 _QUERY = ["label", "query"]
-# The index key that every name has, for queries that require no trigram.
-_ANY_NAME = ""
+# Names and queries meet on runs of this many bytes, called grams.
+_GRAM_BYTES = 3
 
 
 def matching(entities: DataFrame, query: str, literal: bool = False) -> DataFrame:
@@ -41,47 +38,63 @@ def search(
 def search_many(vertices: DataFrame, queries: DataFrame, count: int = RESULTS) -> DataFrame:
     """Answer a table of ``(label, query)`` with ``(label, query, position, status, id, name)``.
 
-    Each distinct query is answered once. It is joined to the names by the rarest trigram that a
-    match must hold, and only those names are tested. An invalid query gets one row at position 0.
+    Each distinct query is answered once, and is tested only on the names that hold its rarest gram.
+    The names with the lowest ids go first: they show which grams are rare, and a query that fills
+    its list there is finished. All others go through all names. An invalid query gets one row at
+    position 0.
     """
     queries = queries.where(F.col("query") != "").select(*_QUERY).distinct()
-    queries = materialize(
-        queries.select(
-            *_QUERY,
-            is_valid_query(F.col("query")).alias("valid"),
-            keyword_pattern(F.col("query")).alias("pattern"),
-            required_words(F.col("query")).alias("words"),
-        )
-    )
-    index = vertices.where(F.col("name").isNotNull()).withColumn("lowered", F.lower("name"))
-    grams = F.array_append(trigrams(F.col("lowered")), _ANY_NAME)
-    index = index.withColumn("gram", F.explode(grams))
-    hits = index.join(_anchored(queries.where("valid"), index), ["label", "gram"]).where(
-        F.contains("lowered", "longest_word") & F.rlike("lowered", "pattern")
-    )
-    found = top_per_group(hits.select(*_QUERY, "id", "name"), _QUERY, ["id"], count)
-    refused = queries.where(~F.col("valid"))
+    queries = materialize(queries.withColumn("valid", is_valid_query(F.col("query"))))
+    first_names = materialize(vertices.orderBy("id").limit(limits.NAMES_SEARCHED_FIRST))
+    first_names = across_cores(first_names, "id")
+    anchored = _anchored(queries.where("valid"), first_names)
+    early = materialize(_first_hits(first_names, anchored, count))
+    finished = early.where(F.col("position") == count).select(*_QUERY)
+    late = _first_hits(across_cores(vertices, "id"), anchored.join(finished, _QUERY, "anti"), count)
+    found, refused = early.join(finished, _QUERY, "semi").union(late), queries.where("NOT valid")
     return found.select(*_QUERY, "position", F.lit("ok").alias("status"), "id", "name").union(
         refused.select(*_QUERY, F.lit(0), F.lit("invalid"), F.lit(None), F.lit(None))
     )
 
 
-def _anchored(queries: DataFrame, index: DataFrame) -> DataFrame:
-    """Give each query the one ``gram`` under which it looks for names."""
-    longest = F.aggregate(
-        "words", F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a)
+def _with_grams(rows: DataFrame, text: Column) -> DataFrame:
+    """One row for each place in a text, with the ``width`` and the hash of the ``gram`` there.
+
+    The last gram is empty. The hash includes the label, which gives the join one numeric key.
+    """
+    places = F.sequence(F.lit(1), F.length("bytes") + 1)
+    gram = F.substring("bytes", "place", _GRAM_BYTES)
+    spelled = rows.withColumn("bytes", text.cast("binary")).withColumn("place", F.explode(places))
+    return spelled.withColumns({"gram": F.xxhash64("label", gram), "width": F.length(gram)})
+
+
+def _anchored(queries: DataFrame, names: DataFrame) -> DataFrame:
+    """Each query's ``pattern``, one ``word`` that it requires, and the rarest ``gram`` of all.
+
+    A query whose words are all too short gets the empty gram, which every name has.
+    """
+    words = F.explode(F.array_append(required_words(F.col("query")), ""))
+    options = _with_grams(queries.withColumn("word", words), F.col("word"))
+    options = options.where(F.col("width").isin(0, _GRAM_BYTES))
+    frequencies = _with_grams(names, F.lower("name")).groupBy("gram").count()
+    order = [F.desc("width"), F.asc_nulls_first("count"), F.desc("word"), F.col("gram")]
+    rarest = top_per_group(options.join(frequencies, "gram", "left"), _QUERY, order, 1)
+    pattern = keyword_pattern(F.col("query")).alias("pattern")
+    return materialize(rarest.select(*_QUERY, pattern, "word", "gram"))
+
+
+def _first_hits(names: DataFrame, anchored: DataFrame, count: int) -> DataFrame:
+    lowered = F.col("bytes").cast("string")
+    hits = (
+        _with_grams(names, F.lower("name"))
+        .drop("label")
+        .join(anchored, "gram")
+        .where(F.contains(lowered, "word") & F.rlike(lowered, "pattern"))
     )
-    options = queries.select(
-        *_QUERY,
-        "pattern",
-        longest.alias("longest_word"),
-        F.explode_outer(trigrams(F.array_join("words", " "))).alias("gram"),
-    ).fillna({"gram": _ANY_NAME})
-    key = ["label", "gram"]
-    frequencies = index.select(*key).join(options.select(*key), key, "semi").groupBy(*key).count()
-    options = options.join(frequencies, key, "left")
-    rarest = top_per_group(options, _QUERY, [F.asc_nulls_first("count"), "gram"], 1)
-    return materialize(rarest.drop("count", "position"))
+    # A name that holds the gram twice is hit twice; a dense rank gives both hits one position.
+    position = F.dense_rank().over(Window.partitionBy(*_QUERY).orderBy("id")).alias("position")
+    ranked = hits.select(*_QUERY, "id", "name", position)
+    return ranked.where(F.col("position") <= count).distinct()
 
 
 def answer_search_form(vertices: DataFrame, requests: DataFrame, count: int = RESULTS) -> DataFrame:

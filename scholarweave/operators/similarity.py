@@ -29,7 +29,7 @@ from scholarweave.plans.workspace import materialize
 
 MATCHES = 10
 # A source's matches are two steps away, and the size of their sets depends on one step more.
-_STEPS_THAT_MATTER = 3
+STEPS_THAT_MATTER = 3
 
 
 def most_similar(
@@ -59,12 +59,6 @@ def most_similar(
     return best_matches(pairs.select("node1", "node2", "shared", "similarity"), count)
 
 
-def most_similar_to(network: Network, sources: DataFrame, count: int = MATCHES) -> DataFrame:
-    """``most_similar`` for a few sources, describing only the part of the network near them."""
-    nearby = network.around(sources, _STEPS_THAT_MATTER)
-    return most_similar(Neighbourhoods.of(nearby), sources, count)
-
-
 def most_overlapping(network: Network, count: int = MATCHES) -> DataFrame:
     """Like ``most_similar``, with sets that hold groups only: for fields, their articles."""
     sizes = materialize(network.memberships.groupBy("id").count())

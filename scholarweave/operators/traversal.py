@@ -1,6 +1,7 @@
 """One hop between articles and their authors or fields.
 
-The start of the hop is joined first, so only the links that it touches are checked and merged.
+The start is joined first, so only the links that it touches are checked and merged. From a few
+starts, a hop is one scan of the links and one of the entities.
 """
 
 from __future__ import annotations
@@ -8,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scholarweave.operators.bibliography import ARTICLE, AUTHOR, Bibliography
+from scholarweave.plans.partitioning import probes_for
 
 
 def articles_of(bibliography: Bibliography, authors: DataFrame) -> DataFrame:
-    """The rows of a table with ``author_id``, once per article, with its ``id`` and ``name``."""
+    """Rows with an ``author_id``, once per article, with its ``id`` and ``name``."""
     return _hop(bibliography, bibliography.link_rows(AUTHOR), authors, AUTHOR, ARTICLE)
 
 
 def linked_to(bibliography: Bibliography, articles: DataFrame, label: str) -> DataFrame:
-    """The rows of a table with ``article_id``, once per author or field, with its ``id`` and
-    ``name``."""
+    """Rows with an ``article_id``, once per author or field, with its ``id`` and ``name``."""
     return _hop(bibliography, bibliography.link_rows(label), articles, ARTICLE, label)
 
 
@@ -26,5 +27,6 @@ def _hop(
 ) -> DataFrame:
     key = f"{start}_id"
     links = rows.select(key, f"{end}_id").toDF(key, "id")
-    reached = starts.join(links, key).distinct().join(bibliography.entities(end), "id")
-    return reached.select(*starts.columns, "id", "name")
+    probe = probes_for(rows)
+    reached = probe(probe(starts).join(links, key).distinct())
+    return reached.join(bibliography.entities(end), "id").select(*starts.columns, "id", "name")

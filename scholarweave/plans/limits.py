@@ -3,6 +3,8 @@
 Jobs read these when they run, so an application can adjust them to its cluster.
 """
 
+# A scan with fewer partitions for each core than this counts as small.
+MIN_PARTITIONS_PER_CORE = 1
 # The share of a table that one task of a loop or of a pair expansion gets.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -25,5 +27,8 @@ MAX_LISTED_SIZE = 2_000
 MEMBERSHIPS_PER_CONTRACTION = 1_000_000
 MAX_EDGES_PER_PIECE = 100_000
 
+# A batch of searches tries this many names first, and all names only for what is still open.
+NAMES_SEARCHED_FIRST = 10_000
+
 # A lexicon up to this size travels inside the plan. A larger one is joined.
 MAX_INLINE_WORDS = 50_000

@@ -1,12 +1,14 @@
-"""Partition counts for work that Spark cannot size from bytes alone."""
+"""Sizing work that Spark cannot size from bytes alone."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarweave.plans import limits
+from scholarweave.plans.workspace import materialize
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
@@ -15,10 +17,24 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, busy, math.ceil(rows / limits.MAX_ROWS_PER_TASK))
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Whether a scan would leave cores idle. Shuffling that little costs next to nothing."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() < limits.MIN_PARTITIONS_PER_CORE * cores
+
+
 def across_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Prepare a scan for costly per-row work, by spreading it if it would leave most cores idle.
+    """Prepare a scan for costly per-row work: spread a small one, and leave a large one alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *key) if is_small(scan) else scan
 
-    A large table already fills the cluster, and is not shuffled.
+
+def probes_for(scan: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """How to prepare sets of keys, which are probably small, for joins with a scan.
+
+    Against a large scan they are written down first. Spark then knows their size, broadcasts them
+    if it may, and does not start to shuffle the scan just in case.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    if is_small(scan):
+        return lambda keys: keys
+    return lambda keys: materialize(keys.distinct())

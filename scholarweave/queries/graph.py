@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarweave.operators.bibliography import ARTICLE, AUTHOR, FIELD, LABELS, Bibliography
+from scholarweave.operators.bibliography import ARTICLE, AUTHOR, FIELD, Bibliography
 from scholarweave.operators.integrity import integrity_report
-from scholarweave.operators.property_graph import TYPES, WHOLE_GRAPH, PropertyGraph, projection_size
+from scholarweave.operators.property_graph import WHOLE_GRAPH, PropertyGraph
 from scholarweave.operators.reports import link_counts
 from scholarweave.operators.search import first_named
 from scholarweave.plans.workspace import scratch_path
@@ -49,16 +49,9 @@ def graph_dump_restore(
     return link_counts(store.bibliography())
 
 
-def graph_summary(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    name: str = WHOLE_GRAPH,
-    labels: Sequence[str] = LABELS,
-    types: Sequence[str] = TYPES,
-) -> DataFrame:
-    """Count the nodes and relationships of the graph that recommendations use."""
-    return projection_size(Bibliography.read(spark, data_dir), name, labels, types)
+def graph_summary(spark: SparkSession, data_dir: str, *, name: str = WHOLE_GRAPH) -> DataFrame:
+    """Take a snapshot of the graph that recommendations use, and report its size."""
+    return PropertyGraph.compact(Bibliography.read(spark, data_dir)).summary(name)
 
 
 def graph_projection(
@@ -86,7 +79,7 @@ def vertex_scan(
     store = GraphStore(spark, location or scratch_path(spark, "vertices"))
     if not store.exists():
         store.write(PropertyGraph.of(Bibliography.read(spark, data_dir), types=()))
-    return store.graph().project(labels).vertices
+    return store.graph().project(labels, types=()).vertices
 
 
 def graph_integrity_report(
@@ -127,6 +120,6 @@ def author_network_export(
 ) -> DataFrame:
     """Write the co-author network around an author as node and link files for drawing."""
     bibliography = Bibliography.read(spark, data_dir)
-    authors, folder = bibliography.authors, location or scratch_path(spark, "drawing")
-    centre = first_named(authors, name)
-    return drawing.export_surroundings(bibliography.coauthors, authors, centre, folder, steps)
+    centre = first_named(bibliography.authors, name)
+    folder = location or scratch_path(spark, "drawing")
+    return drawing.export_surroundings(bibliography, centre, folder, steps)

@@ -45,7 +45,7 @@ def review_sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_custom_scorer(
-    spark: SparkSession, data_dir: str, score: Callable[[str], float] | None = None
+    spark: SparkSession, data_dir: str, *, score: Callable[[str], float] | None = None
 ) -> DataFrame:
     """Score each distinct review with a Python function; by default one made from the lexicon."""
     texts = read_table(spark, data_dir, "review_submissions").select("text").dropna().distinct()

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarweave.operators.bibliography import Bibliography
 from scholarweave.operators.link_list import node_sizes
-from scholarweave.operators.network import Network
 from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.workspace import materialize
 
@@ -16,19 +16,21 @@ STEPS = 2
 
 
 def export_surroundings(
-    network: Network, entities: DataFrame, centre: DataFrame, folder: str, steps: int = STEPS
+    bibliography: Bibliography, centre: DataFrame, folder: str, steps: int = STEPS
 ) -> DataFrame:
     """Write everyone within ``steps`` of the centre, and all links among them, as JSON lines.
 
     ``nodes/`` gets ``(id, name, radius)`` and ``links/`` gets ``(source, target, weight)``. The
     result is ``(src, dst, weight, src_radius, dst_radius)``, each link once from its smaller id.
     """
-    nearby = network.among(network.around(centre, steps).memberships)
+    # Links between two of the outermost authors lie one step further out.
+    network = bibliography.around(centre, steps + 1).coauthors
+    nearby = network.among(network.near(centre, steps))
     links = materialize(nearby.edges().where(F.col("src") < F.col("dst")))
     radii = node_sizes(links).join(centre.select("id"), "id", "full").fillna(0.0, ["radius"])
     radii = materialize(radii.select("id", "radius"))
     parts = {
-        "nodes": entities.join(radii, "id").select("id", "name", "radius"),
+        "nodes": bibliography.authors.join(radii, "id").select("id", "name", "radius"),
         "links": links.toDF("source", "target", "weight"),
     }
     writes = (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from scholarweave.plans.combining import union_all
 from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.workspace import materialize_measured
 from scholarweave.sources import files
-from scholarweave.sources.graph_store import LINK_TYPES, GraphStore
+from scholarweave.sources.graph_store import GraphStore
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +38,10 @@ def dump(bibliography: Bibliography, folder: str) -> None:
     in_parallel(links.sparkSession, writes)
 
 
-def restore(folder: str, target: GraphStore, types: Collection[str] = LINK_TYPES) -> int:
+def restore(folder: str, target: GraphStore) -> int:
     """Fill a store from a dump alone, and return the number of malformed records.
 
-    Those are kept, as they were written, among the store's rows that are set aside. Pass more
-    ``types`` to derive the other relationships as well.
+    Those are kept, as they were written, among the store's rows that are set aside.
     """
     spark = target.store.spark
     reads = in_parallel(spark, (partial(_read_part, spark, folder, part) for part in _SCHEMAS))
@@ -62,7 +60,7 @@ def restore(folder: str, target: GraphStore, types: Collection[str] = LINK_TYPES
         rows.select(F.lit(part), F.lit("malformed"), "malformed").toDF(*FINDING_COLUMNS)
         for part, rows in zip(_SCHEMAS, (vertices, links), strict=True)
     )
-    target.write(PropertyGraph.of(Bibliography(tables), types=types), malformed.dropna())
+    target.write(PropertyGraph.compact(Bibliography(tables)), malformed.dropna())
     if count := bad_vertices + bad_links:
         log.warning("Set aside %d malformed records of %s", count, folder)
     return count

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarweave.operators.bibliography import ENTITY_TABLES, LABELS, LINK_TABLES, Bibliography
 from scholarweave.operators.integrity import FINDING_SCHEMA, broken_links
-from scholarweave.operators.property_graph import (
-    EDGE_SCHEMA,
-    ENDS,
-    TYPES,
-    VERTEX_SCHEMA,
-    PropertyGraph,
-)
+from scholarweave.operators.property_graph import EDGE_SCHEMA, ENDS, VERTEX_SCHEMA, PropertyGraph
 from scholarweave.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -25,7 +19,7 @@ VERTICES = Table("vertices", VERTEX_SCHEMA, partition_by="label")
 EDGES = Table("edges", EDGE_SCHEMA, partition_by="type")
 SET_ASIDE = Table("set_aside", FINDING_SCHEMA)
 # The two types that hold the links as imported. The other four follow from them.
-LINK_TYPES = ("WRITE", "contain")
+_LINK_TYPES = ("WRITE", "contain")
 
 
 class GraphStore:
@@ -43,30 +37,26 @@ class GraphStore:
         if set_aside is None:
             set_aside = self.set_aside().limit(0)
         tables = {VERTICES: graph.vertices, EDGES: graph.edges, SET_ASIDE: set_aside}
-        self.store.commit(replace=tables)
+        self.store.commit(replace=tables, notes={"implied": list(graph.implied)})
 
-    def load(
-        self,
-        bibliography: Bibliography,
-        labels: Collection[str] = LABELS,
-        types: Collection[str] = TYPES,
-    ) -> None:
-        """Build the graph from raw tables. Broken link rows are set aside with the reason."""
-        self.write(PropertyGraph.of(bibliography, labels, types), broken_links(bibliography))
+    def load(self, bibliography: Bibliography) -> None:
+        """Store the graph with all edges listed. Broken link rows are set aside with the reason."""
+        self.write(PropertyGraph.of(bibliography), broken_links(bibliography))
 
     def load_if_absent(self, bibliography: Bibliography, labels: Collection[str] = LABELS) -> bool:
-        """Load unless a graph is stored already, and tell whether it was loaded."""
+        """Store the graph in its compact form unless one is there, and tell if it was stored."""
         if self.exists():
             log.warning("Skipped the load: %s already holds a graph", self.store.location)
             return False
-        self.load(bibliography, labels)
+        self.write(PropertyGraph.compact(bibliography, labels), broken_links(bibliography))
         return True
 
     def graph(self) -> PropertyGraph:
         """The stored graph. Projecting it reads only the folders of the kept labels and types."""
         if not self.exists():
             raise FileNotFoundError(f"{self.store.location} holds no graph")
-        return PropertyGraph(self.store.read(VERTICES), self.store.read(EDGES))
+        implied = tuple(self.store.notes()["implied"])
+        return PropertyGraph(self.store.read(VERTICES), self.store.read(EDGES), implied)
 
     def set_aside(self) -> DataFrame:
         """``(table_name, finding, row)`` for the input that did not enter the graph."""
@@ -79,7 +69,7 @@ class GraphStore:
             table: graph.vertices.where(F.col("label") == label).select("id", "name")
             for label, table in ENTITY_TABLES.items()
         }
-        for type_ in LINK_TYPES:
+        for type_ in _LINK_TYPES:
             start, end = ENDS[type_]
             links = graph.edges.where(F.col("type") == type_).select("src", "dst")
             tables[LINK_TABLES[start]] = links.toDF(f"{start}_id", f"{end}_id")

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._known = {"version": 0, "batch_id": None, "tables": {}}
+        self._known = {"version": 0, "batch_id": None, "notes": {}, "tables": {}}
         commits = files.matching(spark, f"{location}/commits/*.json")
         if commits:
             self._known = json.loads(files.read_text(spark, commits[-1]))
@@ -84,6 +85,10 @@ class Store:
         """Whether anything was ever committed."""
         return self._head()["version"] > 0
 
+    def notes(self) -> dict[str, Any]:
+        """The few plain values that commits have recorded beside the tables."""
+        return self._head()["notes"]
+
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's batch is already in. Spark only ever replays its last one."""
         last = self._head()["batch_id"]
@@ -103,6 +108,7 @@ class Store:
         replace: Mapping[Table, DataFrame] | None = None,
         append: Mapping[Table, DataFrame] | None = None,
         batch_id: int | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Change several tables at once. Each DataFrame holds at most one row per key."""
         head, replace, append = self._head(), replace or {}, append or {}
@@ -120,8 +126,12 @@ class Store:
             else:
                 parts = [*tables.get(table.name, []), {"folder": folder, "generation": 0}]
                 tables[table.name] = self._tidied(table, parts)
-        batch_id = head["batch_id"] if batch_id is None else batch_id
-        commit = {"version": version, "batch_id": batch_id, "tables": tables}
+        commit = {
+            "version": version,
+            "batch_id": head["batch_id"] if batch_id is None else batch_id,
+            "notes": {**head["notes"], **(notes or {})},
+            "tables": tables,
+        }
         files.publish_text(self.spark, self._commit_path(version), json.dumps(commit))
         self._known = commit
 

@@ -87,3 +87,14 @@ def pagerank(vertices: list, weights: Mapping[int, Counter], iterations: int) ->
         ranks = {vertex: 0.15 + 0.85 * received[vertex] for vertex in vertices}
     mean = sum(ranks.values()) / len(ranks)
     return {vertex: rank / mean for vertex, rank in ranks.items()}
+
+
+def communities(vertices: list, weights: Mapping[int, Counter], iterations: int) -> dict:
+    labels = {vertex: vertex for vertex in vertices}
+    for _ in range(iterations):
+        votes = {vertex: Counter([labels[vertex]]) for vertex in vertices}
+        for src, out in weights.items():
+            for dst, weight in out.items():
+                votes[dst][labels[src]] += weight
+        labels = {vertex: max(sorted(got), key=got.get) for vertex, got in votes.items()}
+    return labels

@@ -185,6 +185,20 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def lopsided_memberships(seed: int, networks: int = 25) -> list[tuple[int, int]]:
+    """Separate networks of small teams, overlapping crowds and members who work with very many."""
+    chance, groups = random.Random(seed), []
+    for network in range(networks):
+        size = chance.choice([15, 30, 70])
+        people = range(100 * network, 100 * network + size)
+        sizes = chance.choices([1, 2, 2, 3], k=chance.choice([size // 3, size]))
+        sizes += [chance.randint(5, size // 2) for _ in range(chance.choice([0, 1, 2, 4]))]
+        groups += [chance.sample(people, members) for members in sizes]
+        hubs = people[: chance.choice([0, 1, 2])]
+        groups += [[hub, other] for hub in hubs for other in chance.sample(people, size // 2)]
+    return sorted({(member, group) for group, members in enumerate(groups) for member in members})
+
+
 def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
     """Write rows as one Parquet file with the schema of an input table."""
     columns = [column.split() for column in SCHEMAS[table].split(", ")]
@@ -213,6 +227,7 @@ def deliver(inbox: Path, table: str, rows: Sequence[tuple]) -> None:
 def tight_limits() -> Iterator[None]:
     """Lower the size limits so that a small site takes the paths meant for huge and hot groups."""
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(limits, "MIN_PARTITIONS_PER_CORE", 0)
         patch.setattr(limits, "ROWS_PER_SLICE", 6)
         patch.setattr(limits, "CROWD_SIZE", 4)
         patch.setattr(limits, "HUB_SIZE", 5)

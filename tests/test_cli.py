@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from scholarweave import cli
+from scholarweave.sources.graph_store import GraphStore
 from tests.comparing import column_of
 
 
@@ -24,6 +25,23 @@ def test_a_result_can_be_written(spark, small_dir, tmp_path):
     assert column_of(spark.read.parquet(output), "id") == [3, 4, 5, 6, 7]
 
 
+def test_a_scorer_can_be_named(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "result")
+    cli.main(["review_custom_scorer", awkward_dir, "--score", "builtins:len", "--output", output])
+    assert all(len(text) == score for text, score in spark.read.parquet(output).collect())
+
+
+def test_a_graph_moves_between_installations(spark, small, tmp_path, capsys):
+    here, dump, there = (str(tmp_path / name) for name in ("here", "dump", "there"))
+    GraphStore(spark, here).load_if_absent(small)
+    cli.main(["dump_graph", here, dump])
+    for _ in range(2):
+        cli.main(["restore_graph", dump, there])
+    said = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert said == ["Dumped", "Restored", "Skipped:"]
+    assert GraphStore(spark, there).graph().summary().first()[1:] == (16, 50)
+
+
 def test_options_are_typed_and_services_have_their_defaults():
     parse = cli.build_parser().parse_args
     merge = parse(["coauthor_edges_merge", "data", "--import-day", "2024-03-01"])

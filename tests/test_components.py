@@ -1,4 +1,4 @@
-"""Connected and strongly connected components, above all where paths are long."""
+"""Components and communities, above all where paths are long or groups are large."""
 
 from __future__ import annotations
 
@@ -10,8 +10,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scholarweave.operators.communities import communities
 from scholarweave.operators.components import merge_groups
 from scholarweave.operators.link_list import Digraph
+from scholarweave.operators.network import Network
 from scholarweave.operators.strong_components import strong_component_of, strong_components
 from scholarweave.plans import limits
 from tests import brute_force, sites
@@ -69,3 +71,12 @@ def test_pieces_too_large_for_a_task_are_split_again(spark):
     edges = triangles + [tuple(sorted(chance.sample(range(45), 2))) for _ in range(70)]
     with sites.tight_limits():
         assert _strong_components(spark, edges) == brute_force.strong_components(edges)
+
+
+def test_crowds_vote_like_their_members(spark, tight_limits):
+    memberships = sites.lopsided_memberships(6)
+    members = sorted({member for member, _ in memberships})
+    network = Network.of(spark.createDataFrame(memberships, "id long, group long"))
+    found = communities(network, network.memberships.select("id").distinct(), iterations=3)
+    expected = brute_force.communities(members, brute_force.partners(memberships), 3)
+    assert dict(found.select("id", "community").collect()) == expected

@@ -11,6 +11,7 @@ from scholarweave.functions.keywords import is_valid_query, keyword_pattern, req
 from scholarweave.functions.text import parse_id
 from scholarweave.operators import search, traversal
 from scholarweave.operators.bibliography import AUTHOR, FIELD
+from scholarweave.plans import limits
 from scholarweave.queries import lookup
 from tests.brute_force import sql_rows
 from tests.comparing import column_of, plan_of, rows_of
@@ -87,7 +88,8 @@ def _expected_answers(data_dir: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("site", ["sample_dir", "awkward_dir"])
-def test_the_search_form_equals_testing_every_name(request, spark, site):
+def test_the_search_form_equals_testing_every_name(request, spark, site, monkeypatch):
+    monkeypatch.setattr(limits, "NAMES_SEARCHED_FIRST", 60)
     data_dir = request.getfixturevalue(site)
     expected = _expected_answers(data_dir)
     assert {row[3] for row in expected} == {"ok", "invalid"}

@@ -10,10 +10,11 @@ import pytest
 from scholarweave.operators import near_matches, recommend
 from scholarweave.operators.neighbourhoods import Neighbourhoods, partner_counts
 from scholarweave.operators.network import Network
-from scholarweave.operators.similarity import most_similar, most_similar_to
+from scholarweave.operators.similarity import most_similar
 from scholarweave.queries.similarity import similar_articles_approx
 from tests import brute_force
 from tests.comparing import by_position, rows_of
+from tests.sites import lopsided_memberships
 
 
 def _scores(pairs) -> dict[tuple, float]:
@@ -27,15 +28,6 @@ def _network(spark, memberships) -> Network:
     return Network.of(spark.createDataFrame(memberships, "id long, group long"))
 
 
-def _lopsided(seed: int) -> list[tuple[int, int]]:
-    """Small teams, a few overlapping crowds, and two members who work with very many."""
-    chance, people = random.Random(seed), range(70)
-    groups = [chance.sample(people, chance.choice([1, 2, 2, 3])) for _ in range(45)]
-    groups += [chance.sample(people, size) for size in (22, 12, 7, 5)]
-    groups += [[hub, other] for hub in (0, 1) for other in chance.sample(people, 20)]
-    return sorted({(member, group) for group, members in enumerate(groups) for member in members})
-
-
 def test_neighbours_are_articles_and_coauthors(small):
     one_way = {
         (1, 2): 3 / 5,
@@ -73,7 +65,7 @@ def test_merging_recommendations_again_adds_nothing(small):
 class TestCrowdsAndHubs:
     @pytest.mark.parametrize(("seed", "count", "strangers_only"), [(1, 1, False), (2, 1, True)])
     def test_best_matches_are_exact(self, spark, seed, count, strangers_only):
-        memberships = _lopsided(seed)
+        memberships = lopsided_memberships(seed)
         scores, partners = brute_force.similarities(memberships), brute_force.partners(memberships)
         if strangers_only:
             scores = {pair: s for pair, s in scores.items() if pair[1] not in partners[pair[0]]}
@@ -89,20 +81,21 @@ class TestCrowdsAndHubs:
         sets = Neighbourhoods.of(_network(spark, memberships))
         assert (source, stranger) in _scores(most_similar(sets, count=1, strangers_only=True))
 
-    def test_a_few_sources_need_only_their_surroundings(self, spark):
-        memberships = _lopsided(3)
+    def test_some_sources_get_the_same_lists_as_among_all(self, spark):
+        memberships = lopsided_memberships(3)
         best = brute_force.best_matches(brute_force.similarities(memberships), 3)
-        found = most_similar_to(_network(spark, memberships), spark.range(10, 30), 3)
+        sets = Neighbourhoods.of(_network(spark, memberships))
+        found = most_similar(sets, spark.range(10, 30), 3)
         assert _scores(found) == {pair: s for pair, s in best.items() if 10 <= pair[0] < 30}
 
     def test_no_pair_above_a_threshold_is_missed(self, spark):
-        memberships = _lopsided(4)
+        memberships = lopsided_memberships(4)
         scores = brute_force.similarities(memberships)
         found = near_matches.pairs_above(Neighbourhoods.of(_network(spark, memberships)), 0.25)
         assert _scores(found) == {(a, b): s for (a, b), s in scores.items() if a < b and s >= 0.25}
 
     def test_partners_are_counted_once(self, spark):
-        memberships = _lopsided(5)
+        memberships = lopsided_memberships(5)
         partners = brute_force.partners(memberships)
         expected = {member: len(partners.get(member, ())) for member, _ in memberships}
         assert dict(partner_counts(_network(spark, memberships)).collect()) == expected

@@ -76,7 +76,7 @@ class TestGraphStore:
 
         authors = stored.graph().project([AUTHOR])
         assert authors.vertices.count() == 8
-        assert set(column_of(authors.edges, "type")) == {"coauthor"}
+        assert column_of(authors.edges, "type") == ["coauthor"] * 10
         assert "PartitionFilters" in plan_of(authors.vertices)
         assert stored.graph().undirected("contain").count() == 12
         with pytest.raises(ValueError, match="cites"):
@@ -86,7 +86,7 @@ class TestGraphStore:
         authorships = [(1, 101, None), (1, 101, sites.at(3, 1)), (None, 101, None), (1, 999, None)]
         data_dir = sites.write_site(tmp_path / "site", {**sites.SMALL, "authorships": authorships})
         stored = GraphStore(spark, str(tmp_path / "graph"))
-        stored.load(Bibliography.read(spark, data_dir), types=[])
+        stored.load(Bibliography.read(spark, data_dir))
         broken = [
             ("null_id", '{"author_id":null,"article_id":101,"added_at":null}'),
             ("unknown_id", '{"author_id":1,"article_id":999,"added_at":null}'),
