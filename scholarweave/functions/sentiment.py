@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
+from scholarweave.functions.reuse import let
 from scholarweave.functions.text import tokens
 
 NEGATIONS = ("no", "not", "never")
@@ -107,17 +108,12 @@ def score_inline(text: Column, lexicon: Sequence[Row], measure: Measure) -> Colu
         return F.array_compact(F.transform(entries, score))
 
     def scores_of(words: Column) -> Column:
-        return _once(F.transform(words, look_up), lambda entries: word_scores(words, entries))
+        return let(F.transform(words, look_up), lambda entries: word_scores(words, entries))
 
     def mean(scores: Column) -> Column:
         return F.try_divide(F.aggregate(scores, F.lit(0.0), lambda a, b: a + b), F.size(scores))
 
-    return F.when(text.isNotNull(), text_score(_once(_once(tokens(text), scores_of), mean)))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` a single time, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    return F.when(text.isNotNull(), text_score(let(let(tokens(text), scores_of), mean)))
 
 
 def _lookup(lexicon: Sequence[Row]) -> Callable[[Column], Column]:

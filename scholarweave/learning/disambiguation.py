@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.functions.names import MAX_NAME_WORDS, name_parts, name_words
+from scholarweave.functions.reuse import computed_once
 from scholarweave.functions.text import words
 from scholarweave.operators.bibliography import Bibliography
 from scholarweave.operators.components import merge_groups
@@ -58,9 +59,9 @@ def _namesakes(bibliography: Bibliography) -> DataFrame:
 
     Namesakes on one article are different people, so only the first of them may be merged.
     """
-    spelled = bibliography.authors.select("id", F.explode(F.array(name_words(F.col("name")))))
-    people = spelled.where(F.size("col").between(2, MAX_NAME_WORDS))
-    records = people.select("id", *name_parts(F.col("col")))
+    spelled = bibliography.authors.withColumn("words", computed_once(name_words(F.col("name"))))
+    people = spelled.where(F.size("words").between(2, MAX_NAME_WORDS))
+    records = people.select("id", *name_parts(F.col("words")))
     records = _with_totals(records, _BLOCK, namesakes=F.count("*")).where(F.col("namesakes") > 1)
     seats = bibliography.coauthors.memberships.join(records.select("id", *_BLOCK), "id")
     seats = _with_totals(seats, ["group", *_BLOCK], first=F.min("id"))

@@ -8,6 +8,7 @@ so that even a long chain shrinks by a constant factor on every level.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -22,6 +23,7 @@ from scholarweave.plans import limits
 from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize, materialize_measured
 
+# Multiplying by an odd number permutes the 64-bit ids. This one is 2^64 over the golden ratio.
 _SCRAMBLER = 0x9E3779B97F4A7C15
 
 
@@ -75,7 +77,9 @@ def merge_groups(groups: DataFrame) -> DataFrame:
         levels.append((roots.select("id", F.array_min("members").alias("root")), size))
         if not remaining:
             break
-        groups = roots.where(tied).coalesce(remaining // limits.MEMBERSHIPS_PER_CONTRACTION + 1)
+        # The fuller the tasks, the more groups meet in them.
+        tasks = math.ceil(remaining / limits.MEMBERSHIPS_PER_CONTRACTION)
+        groups = roots.where(tied).repartition(tasks, "id")
 
     labelled, size = levels.pop()
     for roots, size in reversed(levels):

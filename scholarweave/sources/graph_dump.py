@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarweave.functions.reuse import computed_once
 from scholarweave.operators.bibliography import ENTITY_TABLES, LINK_TABLES, Bibliography
 from scholarweave.operators.integrity import FINDING_COLUMNS
 from scholarweave.operators.property_graph import VERTEX_SCHEMA, PropertyGraph
@@ -73,7 +74,8 @@ def _read_part(spark: SparkSession, folder: str, part: str) -> tuple[DataFrame,
     parsed = F.from_json(
         "value", f"{_SCHEMAS[part]}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"}
     )
-    rows = spark.read.text(f"{folder}/{part}").select("value", F.inline_outer(F.array(parsed)))
+    lines = spark.read.text(f"{folder}/{part}")
+    rows = lines.withColumn("record", computed_once(parsed)).select("value", "record.*")
     sound = F.col("unparsed").isNull() & F.col("label").isin(*_LABELS[part])
     for column in {"id", "article_id"}.intersection(rows.columns):
         sound &= F.col(column).isNotNull()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.operators.scoring import Scorer
-from scholarweave.plans.workspace import materialize
 from scholarweave.sources.store import Store, Table, keep_latest
 
 REVIEWS = Table("reviews", "text string, polarity double, run int", keep_latest("text"))
@@ -23,7 +24,7 @@ class ReviewStore:
         """Open a store. If it is new, it starts with distinct ``(text, polarity)`` rows."""
         opened = cls(reviews.sparkSession, location)
         if not opened.store.exists():
-            opened._replace(reviews)
+            opened.store.commit(replace={REVIEWS: _without_run(reviews)})
         return opened
 
     def reviews(self) -> DataFrame:
@@ -53,15 +54,12 @@ class ReviewStore:
             F.when(F.col("submitted").isNull(), F.col("run")).alias("run"),
             action.alias("action"),
         )
-        merged = materialize(merged)
-        self.store.commit(replace={REVIEWS: merged})
-        return merged.drop("run")
+        return self._rewrite(merged, "action string")
 
     def rescore(self, scorer: Scorer) -> DataFrame:
         """Score every text anew, and return ``(text, old_polarity, polarity, flipped)``."""
         earlier = self.reviews().select("text", F.col("polarity").alias("old_polarity"))
-        rescored = materialize(scorer(earlier))
-        self._replace(rescored)
+        rescored = self._rewrite(_without_run(scorer(earlier)), "old_polarity double")
         flipped = F.signum("old_polarity") != F.signum("polarity")
         return rescored.select("text", "old_polarity", "polarity", flipped.alias("flipped"))
 
@@ -69,5 +67,12 @@ class ReviewStore:
         """Fold all upserts into one table, so that reading needs no merge."""
         self.store.commit(replace={REVIEWS: self.reviews()})
 
-    def _replace(self, reviews: DataFrame) -> None:
-        self.store.commit(replace={REVIEWS: reviews.withColumn("run", F.lit(None))})
+    def _rewrite(self, reviews: DataFrame, remark: str) -> DataFrame:
+        """Replace the store and read it back with one more column, which other readers skip."""
+        annotated = replace(REVIEWS, schema=f"{REVIEWS.schema}, {remark}")
+        self.store.commit(replace={annotated: reviews})
+        return self.store.read(annotated).drop("run")
+
+
+def _without_run(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumn("run", F.lit(None))

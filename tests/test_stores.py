@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from scholarweave import maintenance
 from scholarweave.operators.bibliography import AUTHOR, FIELD, Bibliography
 from scholarweave.operators.property_graph import PropertyGraph
 from scholarweave.operators.scoring import Lexicon
@@ -142,6 +143,6 @@ def test_the_review_store_survives_failures_and_repeats(spark, small_dir, tmp_pa
         assert rows_of(reviews.reviews(), "text", "polarity") == earlier
     for _ in range(2):
         reviews.backfill(lines, scorer)
-    reviews.compact()
+    maintenance.compact_reviews(spark, str(tmp_path))
     merged = [("bad", -0.6), ("good", 0.6), ("kept", 0.2)]
     assert rows_of(reviews.reviews(), "text", "polarity") == merged
