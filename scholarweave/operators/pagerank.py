@@ -20,7 +20,8 @@ RESET = 0.15
 DAMPING = 0.85
 ITERATIONS = 10
 TOLERANCE = 1e-3
-# Below this, the noise of floating-point sums could keep the error bound from ever being met.
+# A rank that moves by less than this share of itself shows only the noise of floating-point sums.
+NOISE = 1e-10
 MIN_TOLERANCE = 1e-6
 
 
@@ -89,7 +90,7 @@ def converged_pagerank(
         next_factor.alias("factor"),
         _next_rank().alias("plain"),
     ]
-    largest_move = F.max(F.abs(F.col("plain") - earlier))
+    largest_move = F.max(F.abs(F.col("plain") - earlier) - NOISE * earlier)
     with Loop(network.spark, network.size) as loop:
         nodes, received = _prepare(loop, network, vertices)
         ranks = nodes.rows.withColumns(dict.fromkeys(["pagerank", "earlier", "factor"], F.lit(1.0)))

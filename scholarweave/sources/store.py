@@ -27,20 +27,24 @@ VERSION = "version"
 # This many appended folders of one generation are merged into one folder of the next.
 FOLDERS_PER_MERGE = 16
 
-Merge = Callable[[DataFrame], DataFrame]
+# Combines the oldest folder of a table, usually by far the largest, with all newer ones.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def keep_all(rows: DataFrame) -> DataFrame:
+def keep_all(oldest: DataFrame, newer: DataFrame) -> DataFrame:
     """The merge rule of a table that only grows."""
-    return rows
+    return oldest.union(newer)
 
 
 def keep_latest(*key: str) -> Merge:
-    """The merge rule under which the last write of a key wins."""
+    """The merge rule under which the last write of a key wins.
 
-    def merge(rows: DataFrame) -> DataFrame:
-        values = [column for column in rows.columns if column not in key]
-        return rows.groupBy(*key).agg(*(F.max_by(value, VERSION).alias(value) for value in values))
+    While the newer rows are few, Spark broadcasts their keys and the oldest are only scanned.
+    """
+
+    def merge(oldest: DataFrame, newer: DataFrame) -> DataFrame:
+        values = [F.max_by(name, VERSION).alias(name) for name in newer.columns if name not in key]
+        return oldest.join(newer, list(key), "anti").unionByName(newer.groupBy(*key).agg(*values))
 
     return merge
 
@@ -48,9 +52,9 @@ def keep_latest(*key: str) -> Merge:
 def keep_sums(*key: str) -> Merge:
     """The merge rule under which every write adds to the values of its key."""
 
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in (*key, VERSION)]
-        return rows.groupBy(*key).agg(*sums, F.max(VERSION).alias(VERSION))
+    def merge(oldest: DataFrame, newer: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in newer.columns if name not in (*key, VERSION)]
+        return oldest.union(newer).groupBy(*key).agg(*sums, F.max(VERSION).alias(VERSION))
 
     return merge
 
@@ -121,10 +125,10 @@ class Store:
             for table, rows in changes.items()
         )
         for table, folder in zip(changes, in_parallel(self.spark, writes), strict=True):
-            if table in replace:
+            if table in replace or table.name not in tables:
                 tables[table.name] = [{"folder": folder, "generation": None}]
             else:
-                parts = [*tables.get(table.name, []), {"folder": folder, "generation": 0}]
+                parts = [*tables[table.name], {"folder": folder, "generation": 0}]
                 tables[table.name] = self._tidied(table, parts)
         commit = {
             "version": version,
@@ -162,12 +166,13 @@ class Store:
         schema = _stored_schema(table)
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [self._data_path(part["folder"]) for part in parts]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return (table.merge(rows) if len(parts) > 1 else rows).select(*schema.names)
+        oldest, *newer = (self._data_path(part["folder"]) for part in parts)
+        read = self.spark.read.schema(schema).parquet
+        rows = table.merge(read(oldest), read(*newer)) if newer else read(oldest)
+        return rows.select(*schema.names)
 
     def _tidied(self, table: Table, parts: list[dict]) -> list[dict]:
-        """Keep the number of folders logarithmic in the number of appends."""
+        """Keep the number of folders logarithmic in the appends. The first is never rewritten."""
         while len(recent := parts[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
             generation = recent[-1]["generation"]
             if any(part["generation"] != generation for part in recent):
