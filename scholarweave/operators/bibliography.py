@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scholarweave.operators.network import Network
 from scholarweave.plans.combining import union_all
+from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.partitioning import probes_for
 from scholarweave.sources.tables import Tables
 
@@ -102,6 +103,12 @@ class Bibliography:
         """Fields, tied by the articles that they both contain."""
         return Network.of(self.links(FIELD), "field_id", "article_id")
 
+    def check_all_links(self) -> None:
+        """Compute both kinds of links side by side, for a job that is going to need both."""
+        in_parallel(
+            self.authors.sparkSession, [lambda: self.coauthors, lambda: self.overlapping_fields]
+        )
+
     @property
     def authorships(self) -> DataFrame:
         """``(author_id, article_id)``: all author links as a table that is computed once."""

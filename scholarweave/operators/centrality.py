@@ -65,12 +65,14 @@ def core_per_component(bibliography: Bibliography, label: str, count: int = LEAD
 
 def core_articles_per_field(bibliography: Bibliography, count: int = LEADERS) -> DataFrame:
     """For every ``field_id``, its articles that rank highest in the whole network."""
+    bibliography.check_all_links()
     members = bibliography.classifications.toDF("field_id", "id")
     return _core_per_field(bibliography, ARTICLE, members, count).select("field_id", *_REPORT)
 
 
 def core_authors_per_field(bibliography: Bibliography, count: int = LEADERS) -> DataFrame:
     """For every ``field_id``, its authors who rank highest, with their ``n_articles`` in it."""
+    bibliography.check_all_links()
     members = (
         bibliography.authorships.join(bibliography.classifications, "article_id")
         .groupBy("field_id", F.col("author_id").alias("id"))

@@ -55,7 +55,10 @@ class PropertyGraph:
         """Build the graph with all edges listed, or only as much of it as a projection keeps."""
         vertices = bibliography.vertices().where(F.col("label").isin(*labels))
         no_edges = vertices.sparkSession.createDataFrame([], EDGE_SCHEMA).limit(0)
-        edges = [_typed(_pairs(bibliography, t), t) for t in _kept_types(labels, types)]
+        kept = _kept_types(labels, types)
+        if "WRITE" in kept and "contain" in kept:
+            bibliography.check_all_links()
+        edges = [_typed(_pairs(bibliography, type_), type_) for type_ in kept]
         return cls(vertices, union_all([no_edges, *edges]))
 
     @classmethod

@@ -18,6 +18,7 @@ SKETCH_BITS = 14
 
 def component_summary(bibliography: Bibliography) -> DataFrame:
     """``(component, n_authors, n_articles, n_pairs, top_field_id)`` for every component."""
+    bibliography.check_all_links()
     network = bibliography.coauthors
     components = materialize(connected_components(network, bibliography.authors.select("id")))
     people = (

@@ -25,6 +25,9 @@ def matching(entities: DataFrame, query: str, literal: bool = False) -> DataFram
     """All entities whose ``name`` holds the keywords in order. An empty query finds nothing."""
     if not query:
         return entities.limit(0)
+    plain = literal or "".join(query.split()).isalnum()
+    if not plain and entities.sparkSession.range(1).where(is_valid_query(F.lit(query))).isEmpty():
+        raise ValueError(f"{query!r} is no regular expression; search for it literally")
     return entities.where(F.rlike(F.lower("name"), keyword_pattern(F.lit(query), literal)))
 
 

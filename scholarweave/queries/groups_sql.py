@@ -1,4 +1,4 @@
-"""What the exact jobs in ``groups`` return, in SQL."""
+"""What the jobs in ``groups`` return or estimate, in SQL."""
 
 from scholarweave.queries.common_sql import (
     CONNECTED_ARTICLES,
@@ -72,3 +72,12 @@ COLLABORATION_DISTANCE = statement(
     """SELECT id, distance, via_id
     FROM authors LEFT JOIN distances USING (id) LEFT JOIN introductions USING (id)""",
 )
+
+EXACT_FIELD_SIZES = statement(
+    LINKS,
+    FIELD_LINKS,
+    """SELECT id AS field_id, name, count(DISTINCT article_id) AS n_articles,
+           count(DISTINCT author_id) AS n_authors
+    FROM research_fields LEFT JOIN field_links ON field_id = id LEFT JOIN links USING (article_id)
+    GROUP BY id, name ORDER BY id""",
+)

@@ -1,4 +1,4 @@
-"""What the exact jobs in ``reviews`` return, in SQL."""
+"""What the jobs in ``reviews`` return or summarise, in SQL."""
 
 from scholarweave.queries.common_sql import LINES, SENTIMENT, scores, statement
 
@@ -15,6 +15,14 @@ REVIEW_SENTIMENT_LABEL = statement(_SCORED, f"SELECT seq, {SENTIMENT} AS sentime
 
 REVIEW_CUSTOM_SCORER = statement(scores("review_submissions"), "SELECT text, polarity FROM scores")
 
+SORTED_POLARITIES_BY_MONTH = statement(
+    scores("review_submissions"),
+    """SELECT strftime(make_timestamp(epoch_us(sent_at)), '%Y-%m') AS month,
+           list(polarity ORDER BY polarity) AS polarities
+    FROM (SELECT DISTINCT * FROM review_submissions) JOIN scores USING (text)
+    WHERE sent_at IS NOT NULL GROUP BY ALL""",
+)
+
 LIST_REVIEWS = "SELECT text, polarity FROM stored_reviews"
 
 REVIEW_STORE_BACKFILL = statement(

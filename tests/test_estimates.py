@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 
 import pytest
 
-from scholarweave.queries import groups, reviews
-from scholarweave.queries.common_sql import FIELD_LINKS, LINKS, scores, statement
+from scholarweave.queries import groups, groups_sql, reviews, reviews_sql
 from tests import brute_force
 
 
@@ -30,11 +28,7 @@ def test_reach_within_three_steps(spark, data_dir):
 
 
 def test_authors_per_field(spark, data_dir):
-    exact = """SELECT id, name, count(DISTINCT article_id) AS articles,
-                      count(DISTINCT author_id) AS authors
-        FROM research_fields LEFT JOIN field_links ON field_id = id
-        LEFT JOIN links USING (article_id) GROUP BY ALL ORDER BY id"""
-    truth = brute_force.sql_rows(data_dir, statement(LINKS, FIELD_LINKS, exact))
+    truth = brute_force.sql_rows(data_dir, groups_sql.EXACT_FIELD_SIZES)
     found = groups.field_author_counts_approx(spark, data_dir).orderBy("field_id").collect()
     for row, (*same, authors) in zip(found, truth, strict=True):
         assert list(row[:3]) == same
@@ -42,13 +36,7 @@ def test_authors_per_field(spark, data_dir):
 
 
 def test_monthly_percentiles(spark, data_dir):
-    exact = """SELECT DISTINCT seq, strftime(make_timestamp(epoch_us(sent_at)), '%Y-%m'), polarity
-        FROM review_submissions JOIN scores USING (text) WHERE sent_at IS NOT NULL ORDER BY 3"""
-    months = defaultdict(list)
-    for _, month, value in brute_force.sql_rows(
-        data_dir, statement(scores("review_submissions"), exact)
-    ):
-        months[month].append(value)
+    months = dict(brute_force.sql_rows(data_dir, reviews_sql.SORTED_POLARITIES_BY_MONTH))
     found = reviews.review_polarity_quantiles_approx(spark, data_dir).collect()
     assert {row.month: row.n_reviews for row in found} == {m: len(v) for m, v in months.items()}
     for row in found:

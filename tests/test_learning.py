@@ -11,8 +11,8 @@ import pandas as pd
 import pytest
 
 from scholarweave.learning.polarity import PolarityModel, cross_validated
-from scholarweave.queries import defaults, models
-from scholarweave.queries.common_sql import COAUTHORS, LINKS, before, edges, links, statement
+from scholarweave.queries import models
+from scholarweave.queries.models_sql import FREQUENT_WORDS, OPEN_PAIRS, TITLED_ARTICLES
 from tests import brute_force, sites
 from tests.comparing import assert_same_table, rows_of, run_sql
 
@@ -49,11 +49,7 @@ class TestPolarity:
 
     def test_learned_words_have_the_listed_sign(self, spark, larger_sample_dir):
         learned = models.review_lexicon_learning(spark, larger_sample_dir).toArrow()
-        counted = r"""SELECT word, count(*) AS n_reviews, any_value(polarity) AS listed_polarity
-            FROM (SELECT unnest(list_distinct(regexp_extract_all(lower(text), '[\p{L}'']+')))
-                  FROM stored_reviews) uses(word)
-            LEFT JOIN sentiment_lexicon USING (word) GROUP BY word HAVING count(*) >= 20"""
-        expected = run_sql(larger_sample_dir, counted)
+        expected = run_sql(larger_sample_dir, FREQUENT_WORDS)
         assert_same_table(learned.drop_columns("learned_polarity"), expected)
         words = learned.to_pandas()
         strong = words[words.listed_polarity.abs() >= 0.3]
@@ -65,13 +61,11 @@ class TestPolarity:
 class TestFields:
     def test_held_out_hits_beat_the_commonest_field(self, spark, larger_sample_dir):
         truth = set(brute_force.field_links(larger_sample_dir))
-        rows = models.article_field_prediction(spark, larger_sample_dir).collect()
-        titled = brute_force.sql_rows(larger_sample_dir, "FROM articles WHERE name IS NOT NULL")
-        labelled = {article for _, article in truth}
-        expected = sorted((id_, id_ in labelled) for id_, _ in titled)
-        assert sorted(row[:2] for row in rows) == expected
-        assert None not in {row.field_id for row in rows}
-        hits = sum((row.field_id, row.id) in truth for row in rows)
+        rows = models.article_field_prediction(spark, larger_sample_dir).toArrow()
+        expected = run_sql(larger_sample_dir, TITLED_ARTICLES)
+        assert_same_table(rows.drop_columns("field_id"), expected)
+        assert rows["field_id"].null_count == 0
+        hits = sum((row["field_id"], row["id"]) in truth for row in rows.to_pylist())
         assert hits >= 1.5 * max(Counter(field for field, _ in truth).values())
 
     def test_an_article_cannot_reveal_its_own_field(self, spark, tmp_path):
@@ -85,20 +79,9 @@ class TestFields:
 
 
 class TestCollaborations:
-    OPEN_PAIRS = statement(
-        LINKS,
-        COAUTHORS,
-        links("old_links", before("added_at", defaults.PREDICTION_DAY)),
-        edges("past", "author_id", "article_id", "old_links"),
-        """SELECT src, dst, mutual, weight IS NOT NULL AS collaborated
-        FROM (SELECT a.dst AS src, b.dst, count(*) AS mutual
-              FROM past a JOIN past b ON a.src = b.src AND a.dst < b.dst GROUP BY ALL)
-        ANTI JOIN past USING (src, dst) LEFT JOIN coauthors USING (src, dst)""",
-    )
-
     def test_scores_rank_later_collaborations_first(self, spark, larger_sample_dir):
         pairs = models.collaboration_prediction(spark, larger_sample_dir).toArrow()
-        assert_same_table(pairs.drop_columns("score"), run_sql(larger_sample_dir, self.OPEN_PAIRS))
+        assert_same_table(pairs.drop_columns("score"), run_sql(larger_sample_dir, OPEN_PAIRS))
         scores, outcome = pairs["score"].to_numpy(), pairs["collaborated"].to_numpy()
         assert ((scores >= 0) & (scores <= 1)).all()
         assert _area_under_curve(scores[outcome], scores[~outcome]) >= 0.7
@@ -111,7 +94,7 @@ class TestCollaborations:
             models.collaboration_prediction(spark, folder).toArrow()
             for folder in (awkward_dir, past_dir)
         )
-        assert_same_table(whole.drop_columns("score"), run_sql(awkward_dir, self.OPEN_PAIRS))
+        assert_same_table(whole.drop_columns("score"), run_sql(awkward_dir, OPEN_PAIRS))
         assert len(whole["score"].unique()) > 1
         assert_same_table(whole.drop_columns("collaborated"), blind.drop_columns("collaborated"))
 

@@ -42,10 +42,12 @@ def test_keywords_are_expressions_unless_literal(small):
     assert column_of(search.search(small.articles, "c++", count=2), "id") == [101, 103]
 
 
-def test_no_literal_query_is_invalid(spark):
+def test_only_an_expression_can_be_invalid(spark):
     special = r"\E (a[$0 ^|?*{"
     titles = spark.createDataFrame([(1, f"x {special} y"), (2, f"{special}\n")], ["id", "name"])
     assert column_of(search.search(titles, special, literal=True), "id") == [1]
+    with pytest.raises(ValueError, match="literally"):
+        search.search(titles, special)
 
 
 def test_plain_keywords_do_not_backtrack_on_long_names(spark):
