@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import pkgutil
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import ModuleType
@@ -88,13 +90,23 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     )
 
 
+def _serve_until_signalled(query: StreamingQuery) -> None:
+    """Wait for a service, and stop it in good order on Ctrl-C or a termination request."""
+    signalled = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: signalled.set())
+    while not query.awaitTermination(timeout=1):
+        if signalled.is_set():
+            query.stop()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
     options = vars(build_parser().parse_args(arguments))
     command, output = COMMANDS[options.pop("command")], options.pop("output", None)
     result = command(SparkSession.getActiveSession() or create_session(), **options)
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        _serve_until_signalled(result)
     elif isinstance(result, str):
         print(result)
     elif output:

@@ -9,9 +9,10 @@ from scholarweave.functions.keywords import is_valid_query, keyword_pattern, req
 from scholarweave.functions.text import parse_id
 from scholarweave.operators.bibliography import ARTICLE, AUTHOR
 from scholarweave.plans import limits
+from scholarweave.plans.combining import union_all
 from scholarweave.plans.partitioning import across_cores
 from scholarweave.plans.ranking import top_per_group
-from scholarweave.plans.workspace import materialize
+from scholarweave.plans.workspace import materialize, materialize_measured
 
 RESULTS = 15
 PAGE_LABELS = (AUTHOR, ARTICLE)
@@ -50,10 +51,15 @@ def search_many(vertices: DataFrame, queries: DataFrame, count: int = RESULTS) -
     queries = materialize(queries.withColumn("valid", is_valid_query(F.col("query"))))
     first_names = materialize(vertices.orderBy("id").limit(limits.NAMES_SEARCHED_FIRST))
     first_names = across_cores(first_names, "id")
-    anchored = _anchored(queries.where("valid"), first_names)
-    early = materialize(_first_hits(first_names, anchored, count))
+    anchored, size = materialize_measured(
+        _anchored(queries.where("valid"), first_names),
+        F.sum(F.octet_length(F.concat("query", "pattern", "word"))),
+    )
+    passes = (size or 0) // limits.QUERY_BYTES_PER_PASS + 1
+    early = materialize(_first_hits(first_names, anchored, passes, count))
     finished = early.where(F.col("position") == count).select(*_QUERY)
-    late = _first_hits(across_cores(vertices, "id"), anchored.join(finished, _QUERY, "anti"), count)
+    still_open = anchored.join(finished, _QUERY, "anti")
+    late = _first_hits(across_cores(vertices, "id"), still_open, passes, count)
     found, refused = early.join(finished, _QUERY, "semi").union(late), queries.where("NOT valid")
     return found.select(*_QUERY, "position", F.lit("ok").alias("status"), "id", "name").union(
         refused.select(*_QUERY, F.lit(0), F.lit("invalid"), F.lit(None), F.lit(None))
@@ -83,17 +89,19 @@ def _anchored(queries: DataFrame, names: DataFrame) -> DataFrame:
     order = [F.desc("width"), F.asc_nulls_first("count"), F.desc("word"), F.col("gram")]
     rarest = top_per_group(options.join(frequencies, "gram", "left"), _QUERY, order, 1)
     pattern = keyword_pattern(F.col("query")).alias("pattern")
-    return materialize(rarest.select(*_QUERY, pattern, "word", "gram"))
+    return rarest.select(*_QUERY, pattern, "word", "gram")
 
 
-def _first_hits(names: DataFrame, anchored: DataFrame, count: int) -> DataFrame:
-    lowered = F.col("bytes").cast("string")
-    hits = (
-        _with_grams(names, F.lower("name"))
-        .drop("label")
-        .join(anchored, "gram")
-        .where(F.contains(lowered, "word") & F.rlike(lowered, "pattern"))
-    )
+def _first_hits(names: DataFrame, anchored: DataFrame, passes: int, count: int) -> DataFrame:
+    """Shuffling a name for each of its grams would be ruinous, so the queries come to the names.
+
+    They are broadcast in shares of a checked size, with one pass over the names for each share.
+    """
+    grams = _with_grams(names, F.lower("name")).drop("label")
+    share, lowered = F.pmod(F.xxhash64("query"), F.lit(passes)), F.col("bytes").cast("string")
+    hits = union_all(
+        grams.join(F.broadcast(anchored.where(share == turn)), "gram") for turn in range(passes)
+    ).where(F.contains(lowered, "word") & F.rlike(lowered, "pattern"))
     # A name that holds the gram twice is hit twice; a dense rank gives both hits one position.
     position = F.dense_rank().over(Window.partitionBy(*_QUERY).orderBy("id")).alias("position")
     ranked = hits.select(*_QUERY, "id", "name", position)

@@ -29,6 +29,8 @@ MAX_EDGES_PER_PIECE = 100_000
 
 # A batch of searches tries this many names first, and all names only for what is still open.
 NAMES_SEARCHED_FIRST = 10_000
+# The queries that are broadcast for one pass over the names have about this much text at most.
+QUERY_BYTES_PER_PASS = 32 * 2**20
 
 # A lexicon up to this size travels inside the plan. A larger one is joined.
 MAX_INLINE_WORDS = 50_000

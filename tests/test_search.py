@@ -92,6 +92,7 @@ def _expected_answers(data_dir: str) -> list[tuple]:
 @pytest.mark.parametrize("site", ["sample_dir", "awkward_dir"])
 def test_the_search_form_equals_testing_every_name(request, spark, site, monkeypatch):
     monkeypatch.setattr(limits, "NAMES_SEARCHED_FIRST", 60)
+    monkeypatch.setattr(limits, "QUERY_BYTES_PER_PASS", 1_500)
     data_dir = request.getfixturevalue(site)
     expected = _expected_answers(data_dir)
     assert {row[3] for row in expected} == {"ok", "invalid"}
