@@ -53,11 +53,6 @@ def awkward_dir(tmp_path_factory):
     return sites.write_site(tmp_path_factory.mktemp("awkward"), sites.awkward())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return sites.write_site(tmp_path_factory.mktemp("empty"), {})
-
-
 @pytest.fixture(scope="session")
 def small(spark, small_dir):
     return Bibliography.read(spark, small_dir)

@@ -185,6 +185,22 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def lonely() -> dict[str, list[tuple]]:
+    """A site where nobody has a partner, no submission has text, and the lexicon is empty."""
+    return {
+        "authors": [(1, defaults.AUTHOR_NAME), (2, None)],
+        "articles": [(1, defaults.TITLE), (2, None)],
+        "research_fields": [(1, None)],
+        "authorships": [(1, 9, None), (None, None, None)],
+        "article_fields": [(1, 1), (1, 2)],
+        "graph_links": [(defaults.ORGANISATION, defaults.ORGANISATION, None, None, None)],
+        "review_submissions": [(1, at(1, 1), None)],
+        "stored_reviews": [("good", 0.5)],
+        "search_requests": [(1, at(1, 1), None, "(")],
+        "page_visits": [(1, at(1, 1), "author", "1", "2"), (2, at(1, 1), "article", "2", None)],
+    }
+
+
 def lopsided_memberships(seed: int, networks: int = 25) -> list[tuple[int, int]]:
     """Separate networks of small teams, overlapping crowds and members who work with very many."""
     chance, groups = random.Random(seed), []
