@@ -18,6 +18,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """The location as an absolute URI with special characters escaped, for other libraries."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     system, path = _resolve(spark, location)
