@@ -63,13 +63,14 @@ def _label_trie(tokens: dict[bytes, int], n_ids: int) -> dict[str, np.ndarray]:
     node = {prefix: place for place, prefix in enumerate(prefixes)}
     parent = np.array([node[prefix[:-1]] for prefix in prefixes[1:]])
     byte = np.array([prefix[-1] for prefix in prefixes[1:]])
-    # A node has a slot for each byte from its lowest to its highest.
+    # A node has a slot for each byte from its lowest to its highest. Other bytes lead to the slots
+    # of other nodes, or to the empty one at either end.
     lowest, highest = np.full(len(node), 256), np.zeros(len(node), np.int64)
     np.minimum.at(lowest, parent, byte)
     np.maximum.at(highest, parent, byte)
-    slots = offsets_of(np.maximum(highest - lowest + 1, 0))
+    slots = 1 + offsets_of(np.maximum(highest - lowest + 1, 0))
     base = slots[:-1] - lowest
-    child = np.zeros(slots[-1], np.int32)
+    child = np.zeros(slots[-1] + 1, np.int32)
     child[base[parent] + byte] = np.arange(1, len(node))
 
     longest, shorter = [_NONE], np.full(n_ids, _NONE, np.int32)
