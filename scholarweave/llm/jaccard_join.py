@@ -207,7 +207,10 @@ class _Join:
             F.pmod(F.xxhash64("id"), n_columns).alias("column"),
         )
         once = ~F.col("apart") | (F.col("own.id") < F.col("other.id"))
-        return self._candidates(apart.join(everyone, ["shingle", "row", "column"]).where(once))
+        met = apart.join(everyone, ["shingle", "row", "column"]).where(once)
+        # Either of two documents may be the one apart, and their matches must add up.
+        in_order = met.select(F.least("own", "other"), F.greatest("own", "other"))
+        return self._candidates(in_order.toDF("own", "other"))
 
     def _candidates(self, met: DataFrame) -> DataFrame:
         """``(own, other, matches)`` for the holders that met as often as the larger demands."""
