@@ -57,12 +57,14 @@ def unwrap_rows(wrapped: DataFrame, added: Mapping[str, Column]) -> DataFrame:
 
     Operators carry their input in such a struct, where its names cannot clash with their own.
     """
-    replacements = {name.lower(): value.alias(name) for name, value in added.items()}
+    # Computed in a step of their own, so that no name in them can mean one of the fields.
+    computed = wrapped.select("row", *(value.alias(f"_{name}") for name, value in added.items()))
+    replacements = {name.lower(): F.col(f"_{name}").alias(name) for name in added}
     own = [
         replacements.pop(name.lower(), F.col("row")[name].alias(name))
         for name in wrapped.schema["row"].dataType.names
     ]
-    return wrapped.select(*own, *replacements.values())
+    return computed.select(*own, *replacements.values())
 
 
 class Result:
