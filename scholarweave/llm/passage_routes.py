@@ -50,8 +50,14 @@ def _marks(rows: pa.RecordBatch, window: int, gram: int) -> parcels.Records:
     }
 
 
-def _route_to_earliest(marks: parcels.Records) -> tuple[parcels.Records, parcels.Records]:
-    """The marks of each fingerprint's earliest document, and routes there from the other marks."""
+def _route_to_earliest(
+    marks: parcels.Records, rough: bool
+) -> tuple[parcels.Records, parcels.Records]:
+    """The marks that are left, and routes from all others to their fingerprint's earliest piece.
+
+    The earliest document's other pieces are left too, unless fingerprints are ``rough``: these
+    stand for many windows, and any piece may have the one that matters.
+    """
     order = np.argsort(marks["fingerprint"])
     first = run_starts(marks["fingerprint"][order])
     shared = order[~(first & np.roll(first, -1))]
@@ -61,6 +67,8 @@ def _route_to_earliest(marks: parcels.Records) -> tuple[parcels.Records, parcels
     later = doc_ids != to_id
     own_pieces = np.where(later, np.iinfo(np.int32).max, pieces)
     to_piece = np.repeat(np.minimum.reduceat(own_pieces, heads), holders)
+    if rough:
+        later |= pieces != to_piece
 
     routes = pa.table({"doc_id": doc_ids, "piece": pieces, "to_id": to_id, "to_piece": to_piece})
     routes = routes.filter(later).group_by(routes.column_names, use_threads=False).aggregate([])
@@ -77,7 +85,7 @@ def _mark_blocks(
     def send(parts: list[parcels.Records]) -> Iterator[pa.RecordBatch]:
         marks = _MARKS.concatenate(parts)
         parts.clear()
-        marks, routes = _route_to_earliest(marks)
+        marks, routes = _route_to_earliest(marks, rough=gram < window)
         by_fingerprint = _MARKS.deal(marks, parcels.bucket_of(marks["fingerprint"], buckets))
         yield parcels.with_constant(by_fingerprint, "routed", False)
         by_document = _ROUTES.deal(routes, parcels.bucket_of(routes["doc_id"], buckets))
@@ -94,20 +102,21 @@ def _mark_blocks(
         yield from send(block)
 
 
-def _route_bucket(bucket: pa.Table) -> pa.Table:
-    routed = bucket["routed"].to_numpy()
-    _, routes = _route_to_earliest(_MARKS.unpack_all(bucket["parcel"].filter(~routed)))
-    within_blocks = _ROUTES.unpack_all(bucket["parcel"].filter(routed))
-    return pa.table(_ROUTES.concatenate([routes, within_blocks]))
-
-
 def _routes(pieces: DataFrame, volume: int, window: int, gram: int) -> DataFrame:
     """Routes, with repeats, for rows ``(doc_id, piece, text)`` that begin with that piece."""
+
+    def route_bucket(bucket: pa.Table) -> pa.Table:
+        routed = bucket["routed"].to_numpy()
+        marks = _MARKS.unpack_all(bucket["parcel"].filter(~routed))
+        _, routes = _route_to_earliest(marks, rough=gram < window)
+        within_blocks = _ROUTES.unpack_all(bucket["parcel"].filter(routed))
+        return pa.table(_ROUTES.concatenate([routes, within_blocks]))
+
     marks_per_word = 2 / (window - gram + 2)
     buckets = parcels.buckets_for(int(marks_per_word * volume / _BYTES_PER_WORD))
     mark = partial(_mark_blocks, window=window, gram=gram, buckets=buckets)
     marked = pieces.mapInArrow(mark, f"{parcels.PARCEL_SCHEMA}, routed boolean")
-    return marked.groupBy("bucket").applyInArrow(_route_bucket, _ROUTE_SCHEMA)
+    return marked.groupBy("bucket").applyInArrow(route_bucket, _ROUTE_SCHEMA)
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
