@@ -93,9 +93,8 @@ def sentiment_label(score: Column) -> Column:
     return F.get(labels, F.signum(score).cast("int") + 1)
 
 
-def score_inline(text: Column, lexicon: Sequence[Row], measure: Measure) -> Column:
-    """Score a text in one expression that holds the lexicon: no join, shuffle or state."""
-    look_up = _lookup(lexicon)
+def score_text(text: Column, look_up: Callable[[Column], Column], measure: Measure) -> Column:
+    """Score a text in one expression, given the way from a token to its entry or to null."""
 
     def word_scores(words: Column, entries: Column) -> Column:
         def score(entry: Column, index: Column) -> Column:
@@ -116,8 +115,11 @@ def score_inline(text: Column, lexicon: Sequence[Row], measure: Measure) -> Colu
     return F.when(text.isNotNull(), text_score(let(let(tokens(text), scores_of), mean)))
 
 
-def _lookup(lexicon: Sequence[Row]) -> Callable[[Column], Column]:
-    """Spark searches a map key by key, so the words are spread over many small maps."""
+def inline_lookup(lexicon: Sequence[Row]) -> Callable[[Column], Column]:
+    """A lookup that holds the lexicon inside the plan: no join, shuffle or state.
+
+    Spark searches a map key by key, so the words are spread over many small maps.
+    """
     buckets = [{} for _ in range(len(lexicon) // _WORDS_PER_BUCKET + 1)]
     for row in lexicon:
         bucket = buckets[zlib.crc32(row["word"].encode()) % len(buckets)]

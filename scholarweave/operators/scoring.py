@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.functions import sentiment
+from scholarweave.functions.reuse import let
 from scholarweave.functions.text import TOKEN, tokens
 from scholarweave.plans import limits
-from scholarweave.plans.workspace import materialize
+from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.workspace import materialize, materialize_measured
 from scholarweave.sources.tables import read_table
 
 Scorer = Callable[[DataFrame], DataFrame]
 
+_DIGEST, _ENTRIES = "_digest", "_entries"
+
 
 class Lexicon:
-    """A table of opinion words ``(word, polarity, subjectivity, intensity, is_modifier)``."""
+    """A table of opinion words ``(word, polarity, subjectivity, intensity, is_modifier)``.
+
+    A small lexicon travels with the plan. A large one is joined, which gives each text the entries
+    of its own words; a stream must then be scored batch by batch.
+    """
 
     def __init__(self, words: DataFrame):
         self.words = words
@@ -44,37 +53,42 @@ class Lexicon:
         """Add ``subjectivity``, from 0 to 1; null for a null text."""
         return self._with_score(texts, "subjectivity", sentiment.subjectivity)
 
-    def as_function(self) -> Callable[[str], float]:
-        """The polarity of a single text in plain Python, the starting point for a custom scorer."""
-        if self._rows is None:
-            raise ValueError("the lexicon is too large to be sent to every task")
-        return _polarity_function(self._rows)
+    def with_python_polarity(self, texts: DataFrame) -> DataFrame:
+        """``with_polarity`` by a plain Python function, the starting point for a custom scorer."""
+        if self._rows is not None:
+            return python_scorer(polarity_function(self._rows))(texts)
+
+        @F.arrow_udf("double")
+        def score_batch(batch: pa.Array, entries: pa.Array) -> pa.Array:
+            pairs = zip(batch.to_pylist(), entries.to_pylist(), strict=True)
+            scores = [t if t is None else polarity_function(own or [])(t) for t, own in pairs]
+            return pa.array(scores, pa.float64())
+
+        scored = self._with_entries(texts).withColumn("polarity", score_batch("text", _ENTRIES))
+        return scored.drop(_ENTRIES)
 
     def _with_score(self, texts: DataFrame, name: str, measure: sentiment.Measure) -> DataFrame:
+        text = F.col("text")
         if self._rows is not None:
             if name not in self._expressions:
-                self._expressions[name] = sentiment.score_inline(F.col("text"), self._rows, measure)
+                look_up = sentiment.inline_lookup(self._rows)
+                self._expressions[name] = sentiment.score_text(text, look_up, measure)
             return texts.withColumn(name, self._expressions[name])
-        if texts.isStreaming:
-            raise ValueError("a lexicon this large scores a stream only batch by batch")
-        keyed = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        means = self._joined_means(keyed.select("digest", "text").distinct(), measure)
-        score = F.when(F.col("text").isNotNull(), sentiment.text_score(F.col("mean")))
-        return keyed.join(means, "digest", "left").withColumn(name, score).drop("digest", "mean")
-
-    def _joined_means(self, texts: DataFrame, measure: sentiment.Measure) -> DataFrame:
-        names = {-2: "second_before", -1: "before", 0: "here", 1: "after"}
-        around = [F.get("tokens", F.col("pos") + at).alias(name) for at, name in names.items()]
-        spots = texts.select("digest", tokens(F.col("text")).alias("tokens"))
-        spots = spots.select("*", F.posexplode("tokens")).select("digest", *around)
-        entries = self.words.select("word", F.struct(*sentiment.ENTRY_FIELDS))
-        for name, how in (("here", "inner"), ("before", "left"), ("after", "left")):
-            spots = spots.join(entries.toDF(name, f"entry_{name}"), name, how)
-        word = sentiment.Occurrence(
-            lambda offset: F.col(names[offset]), lambda offset: F.col(f"entry_{names[offset]}")
+        score = let(
+            F.map_from_arrays(F.col(_ENTRIES)["word"], _ENTRIES),
+            lambda by_word: sentiment.score_text(text, lambda word: by_word[word], measure),
         )
-        means = spots.where(word.scores()).groupBy("digest").agg(F.avg(measure(word)).alias("mean"))
-        return materialize(means)
+        return self._with_entries(texts).withColumn(name, score).drop(_ENTRIES)
+
+    def _with_entries(self, texts: DataFrame) -> DataFrame:
+        """Add the entries of each text's words. Common words and common texts are both split."""
+        keyed, size = materialize_measured(texts.withColumn(_DIGEST, F.unhex(F.sha2("text", 256))))
+        own_words = F.explode(F.array_distinct(tokens(F.col("text")))).alias("word")
+        uses = keyed.select(_DIGEST, "text").distinct().select(_DIGEST, own_words)
+        listed = HotKeys.find(uses, ["word"], size=size).join(uses, self.words)
+        entries = F.collect_list(F.struct("word", *sentiment.ENTRY_FIELDS)).alias(_ENTRIES)
+        by_text = materialize(listed.groupBy(_DIGEST).agg(entries))
+        return HotKeys.find(keyed, [_DIGEST], size=size).join(keyed, by_text, "left").drop(_DIGEST)
 
 
 def python_scorer(score: Callable[[str], float]) -> Scorer:
@@ -96,7 +110,8 @@ def scaled(scorer: Scorer, factor: float) -> Scorer:
     return lambda texts: scorer(texts).withColumn("polarity", F.col("polarity") * factor)
 
 
-def _polarity_function(lexicon: Sequence[Row]) -> Callable[[str], float]:
+def polarity_function(lexicon: Sequence[Row | Mapping]) -> Callable[[str], float]:
+    """The polarity of a single text in plain Python, given at least the entries of its words."""
     polarities = {row["word"]: row["polarity"] for row in lexicon}
     intensities = {row["word"]: row["intensity"] for row in lexicon if row["is_modifier"]}
     token = regex.compile(TOKEN)

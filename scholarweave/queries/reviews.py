@@ -49,7 +49,8 @@ def review_custom_scorer(
 ) -> DataFrame:
     """Score each distinct review with a Python function; by default one made from the lexicon."""
     texts = read_table(spark, data_dir, "review_submissions").select("text").dropna().distinct()
-    return python_scorer(score or Lexicon.read(spark, data_dir).as_function())(texts)
+    scorer = python_scorer(score) if score else Lexicon.read(spark, data_dir).with_python_polarity
+    return scorer(texts)
 
 
 def review_polarity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,14 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def publish_folder(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished folder its name, so that it appears whole and never replaces another."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_resolve(spark, draft)[1], path):
+        raise FileExistsError(location)
+
+
 class OwnFolder:
     """A newly named folder that lasts until it is discarded or the application ends."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from scholarweave.operators.reviews import review_lines
 from scholarweave.operators.scoring import Scorer
 from scholarweave.plans.partitioning import across_cores
 from scholarweave.sources import files
-from scholarweave.streaming.running import BATCH_INTERVAL, for_each_batch, start
+from scholarweave.streaming.running import BATCH_INTERVAL, for_each_batch
 
 RECORD_SCHEMA = "text string, polarity double"
 # An archive folder's name starts with the time of its batch, in this format.
@@ -28,15 +29,26 @@ def _records(scored: DataFrame) -> DataFrame:
 def append_to_text_files(
     submissions: DataFrame, scorer: Scorer, location: str, interval: str | None = BATCH_INTERVAL
 ) -> StreamingQuery:
-    """Append every scored line under ``records/``. The sink's own log makes it exactly once."""
-    records = _records(scorer(review_lines(submissions.select("text"))))
-    writer = records.writeStream.format("text").option("path", f"{location}/records")
-    return start(writer, f"{location}/progress", interval)
+    """Append every scored line under ``records/``, exactly once.
+
+    A batch is written as a draft, and then named after its id. A replay finds that name.
+    """
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        spark, folder = lines.sparkSession, f"{location}/records/batch-{batch_id:010d}"
+        if not files.exists(spark, folder):
+            draft = f"{location}/drafts/{uuid.uuid4().hex}"
+            _records(scorer(across_cores(lines))).write.text(draft)
+            files.publish_folder(spark, draft, folder)
+
+    lines = review_lines(submissions.select("text"))
+    return for_each_batch(lines, append, f"{location}/progress", interval)
 
 
 def read_text_files(spark: SparkSession, location: str) -> DataFrame:
     """``(text, polarity)`` for each record that ``append_to_text_files`` has committed."""
-    return spark.read.schema(RECORD_SCHEMA).json(f"{location}/records", mode="FAILFAST")
+    folders = [f"{location}/records"] if files.exists(spark, f"{location}/records") else []
+    return spark.read.schema(RECORD_SCHEMA).json(folders, mode="FAILFAST", recursiveFileLookup=True)
 
 
 class Archive:

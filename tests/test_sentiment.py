@@ -52,10 +52,9 @@ def test_a_small_lexicon_needs_no_shuffle_and_no_python(spark, small_dir, texts)
     assert "EvalPython" not in plan
 
 
-def test_the_python_function_agrees(spark, small_dir):
-    polarity = Lexicon.read(spark, small_dir).as_function()
-    for text, (expected, _, _) in EXAMPLES.items():
-        assert text is None or polarity(text) == pytest.approx(expected)
+def test_the_python_function_agrees(lexicon, texts):
+    scores = dict(rows_of(lexicon.with_python_polarity(texts)))
+    assert scores == {text: polarity for text, (polarity, _, _) in EXAMPLES.items()}
 
 
 def test_any_function_can_score_and_never_sees_a_null(texts):

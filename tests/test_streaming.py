@@ -102,7 +102,10 @@ def test_the_archive_gives_back_every_line(request, spark, site):
     assert_same_table(streams.stream_batch_archive(spark, data_dir).drop("folder").toArrow(), lines)
 
 
-def test_text_files_hold_each_arrival_once(spark, feed, location, scorer):
+@pytest.mark.parametrize("fixtures", [[], ["tight_limits"]], ids=["inline", "joined"])
+def test_text_files_hold_each_arrival_once(request, spark, small_dir, feed, location, fixtures):
+    list(map(request.getfixturevalue, fixtures))
+    scorer = Lexicon.read(spark, small_dir).with_polarity
     sink = feed(lambda stream: text_files.append_to_text_files(stream, scorer, location, CATCH_UP))
     sink.send((1, None, "good"), (1, None, "good"))
     sink.crash_and_replay()
