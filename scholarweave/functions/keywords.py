@@ -13,28 +13,36 @@ from pyspark.sql import functions as F
 _SPACE = r"\p{IsWhite_Space}+"
 _WORD = r"\P{IsWhite_Space}+"
 _SPECIAL = r"[\\^$.|?*+()\[\]{}]"
+# The same without the dot. Keywords that lack these have a fixed length.
+_OPERATOR = r"[\\^$|?*+()\[\]{}]"
+REPEATED_GROUP = r"\)[*+{]"
 # With alternatives, escapes or inline flags, no part of a query is known to be required.
 _OPAQUE = r"[|\\]|\(\?"
 # Anything in brackets, and a character that a quantifier may leave out.
 _OPTIONAL = r"(?s)[\[(].*[\])]|.?\+?(?:[?*]|\{[^}]*\})"
 
 
-def _as_expression(query: Column) -> Column:
+def as_expression(query: Column) -> Column:
+    """The regular expression that a lower-cased name must match as a whole."""
     return F.lower(F.regexp_replace(F.concat(F.lit(" "), query, F.lit(" ")), _SPACE, ".*"))
 
 
-def _as_text(query: Column) -> Column:
-    """Each keyword takes its first occurrence for good, so matching needs linear time."""
-    escaped = F.regexp_replace(F.lower(query), _SPECIAL, r"\\$0")
-    steps = F.regexp_replace(escaped, _WORD, "(?>.*?$0)")
+def _without_backtracking(keywords: Column) -> Column:
+    """Keywords of fixed length take their first occurrence for good, so matching is linear."""
+    steps = F.regexp_replace(F.lower(keywords), _WORD, "(?>.*?$0)")
     return F.concat(F.regexp_replace(steps, _SPACE, ""), F.lit(".*"))
 
 
 def keyword_pattern(query: Column, literal: bool = False) -> Column:
-    """The anchored pattern for a lower-cased name, to be used with ``rlike``."""
-    body = _as_text(query)
-    if not literal:
-        body = F.when(query.rlike(_SPECIAL), _as_expression(query)).otherwise(body)
+    """The anchored pattern for a lower-cased name, to be used with ``rlike``.
+
+    That is safe unless the query has a ``REPEATED_GROUP``.
+    """
+    if literal:
+        body = _without_backtracking(F.regexp_replace(query, _SPECIAL, r"\\$0"))
+    else:
+        body = F.when(query.rlike(_OPERATOR), as_expression(query))
+        body = body.otherwise(_without_backtracking(query))
     # The ignored line break ends any comment that the query may have opened.
     return F.concat(F.lit(r"\A(?:"), body, F.lit("(?x)\n)\\z"))
 
@@ -42,7 +50,7 @@ def keyword_pattern(query: Column, literal: bool = False) -> Column:
 def is_valid_query(query: Column) -> Column:
     """Whether the keywords form a regular expression, as decided by the engine that runs it."""
     compile_pattern = [F.lit("java.util.regex.Pattern"), F.lit("compile")]
-    return F.try_reflect(*compile_pattern, _as_expression(query)).isNotNull()
+    return F.try_reflect(*compile_pattern, as_expression(query)).isNotNull()
 
 
 def required_words(query: Column) -> Column:

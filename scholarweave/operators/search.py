@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarweave.functions.keywords import is_valid_query, keyword_pattern, required_words
+from scholarweave.functions.java_regex import matches_wholly
+from scholarweave.functions.keywords import (
+    REPEATED_GROUP,
+    as_expression,
+    is_valid_query,
+    keyword_pattern,
+    required_words,
+)
 from scholarweave.functions.text import parse_id
 from scholarweave.operators.bibliography import ARTICLE, AUTHOR
 from scholarweave.plans import limits
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.partitioning import across_cores
 from scholarweave.plans.ranking import top_per_group
+from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 RESULTS = 15
 PAGE_LABELS = (AUTHOR, ARTICLE)
 
 _QUERY = ["label", "query"]
-# Names and queries meet on runs of this many bytes, called grams.
+# Names and queries meet on runs of up to this many bytes, called grams.
 _GRAM_BYTES = 3
 
 
@@ -29,6 +40,8 @@ def matching(entities: DataFrame, query: str, literal: bool = False) -> DataFram
     plain = literal or "".join(query.split()).isalnum()
     if not plain and entities.sparkSession.range(1).where(is_valid_query(F.lit(query))).isEmpty():
         raise ValueError(f"{query!r} is no regular expression; search for it literally")
+    if not literal and re.search(REPEATED_GROUP, query):
+        return entities.where(matches_wholly(F.lower("name"), as_expression(F.lit(query))))
     return entities.where(F.rlike(F.lower("name"), keyword_pattern(F.lit(query), literal)))
 
 
@@ -51,61 +64,79 @@ def search_many(vertices: DataFrame, queries: DataFrame, count: int = RESULTS) -
     queries = materialize(queries.withColumn("valid", is_valid_query(F.col("query"))))
     first_names = materialize(vertices.orderBy("id").limit(limits.NAMES_SEARCHED_FIRST))
     first_names = across_cores(first_names, "id")
-    anchored, size = materialize_measured(
-        _anchored(queries.where("valid"), first_names),
-        F.sum(F.octet_length(F.concat("query", "pattern", "word"))),
-    )
-    passes = (size or 0) // limits.QUERY_BYTES_PER_PASS + 1
-    early = materialize(_first_hits(first_names, anchored, passes, count))
+    anchored, early = _first_hits(first_names, _anchored(queries, first_names), count)
     finished = early.where(F.col("position") == count).select(*_QUERY)
     still_open = anchored.join(finished, _QUERY, "anti")
-    late = _first_hits(across_cores(vertices, "id"), still_open, passes, count)
+    _, late = _first_hits(across_cores(vertices, "id"), still_open, count)
     found, refused = early.join(finished, _QUERY, "semi").union(late), queries.where("NOT valid")
     return found.select(*_QUERY, "position", F.lit("ok").alias("status"), "id", "name").union(
         refused.select(*_QUERY, F.lit(0), F.lit("invalid"), F.lit(None), F.lit(None))
     )
 
 
-def _with_grams(rows: DataFrame, text: Column) -> DataFrame:
-    """One row for each place in a text, with the ``width`` and the hash of the ``gram`` there.
+def _with_grams(rows: DataFrame, text: Column, widths: Iterable[int]) -> DataFrame:
+    """One row for each ``run`` of a text with one of the widths, and its hash as ``gram``.
 
-    The last gram is empty. The hash includes the label, which gives the join one numeric key.
+    The empty run comes once. The hash includes the label, which gives the join one numeric key.
     """
-    places = F.sequence(F.lit(1), F.length("bytes") + 1)
-    gram = F.substring("bytes", "place", _GRAM_BYTES)
-    spelled = rows.withColumn("bytes", text.cast("binary")).withColumn("place", F.explode(places))
-    return spelled.withColumns({"gram": F.xxhash64("label", gram), "width": F.length(gram)})
+    width = F.col("width")
+    spelled = rows.withColumn("bytes", text.cast("binary"))
+    spelled = spelled.withColumn("width", F.explode(F.lit(list(widths)).cast("array<int>")))
+    last = F.when(width > 0, F.length("bytes") - width + 1).otherwise(1)
+    spelled = spelled.where(last > 0).withColumn("place", F.explode(F.sequence(F.lit(1), last)))
+    spelled = spelled.withColumn("run", F.substring("bytes", "place", "width"))
+    return spelled.withColumn("gram", F.xxhash64("label", "run"))
 
 
 def _anchored(queries: DataFrame, names: DataFrame) -> DataFrame:
-    """Each query's ``pattern``, one ``word`` that it requires, and the rarest ``gram`` of all.
+    """Each valid query's ``pattern``, one ``word`` that it requires, and its best ``gram``.
 
-    A query whose words are all too short gets the empty gram, which every name has.
+    That is the rarest of the widest. Only a query that requires no text at all gets the empty gram.
     """
-    words = F.explode(F.array_append(required_words(F.col("query")), ""))
-    options = _with_grams(queries.withColumn("word", words), F.col("word"))
-    options = options.where(F.col("width").isin(0, _GRAM_BYTES))
-    frequencies = _with_grams(names, F.lower("name")).groupBy("gram").count()
+    query = F.col("query")
+    words = F.explode(F.array_append(required_words(query), ""))
+    options = queries.where("valid").withColumn("word", words)
+    options = _with_grams(options, F.col("word"), range(_GRAM_BYTES + 1))
+    frequencies = _with_grams(names, F.lower("name"), [_GRAM_BYTES]).groupBy("gram").count()
     order = [F.desc("width"), F.asc_nulls_first("count"), F.desc("word"), F.col("gram")]
     rarest = top_per_group(options.join(frequencies, "gram", "left"), _QUERY, order, 1)
-    pattern = keyword_pattern(F.col("query")).alias("pattern")
-    return rarest.select(*_QUERY, pattern, "word", "gram")
+    recursive = query.rlike(REPEATED_GROUP)
+    pattern = F.when(recursive, as_expression(query)).otherwise(keyword_pattern(query))
+    described = rarest.withColumns({"recursive": recursive, "pattern": pattern})
+    return described.select(*_QUERY, "recursive", "pattern", "word", "width", "gram")
 
 
-def _first_hits(names: DataFrame, anchored: DataFrame, passes: int, count: int) -> DataFrame:
-    """Shuffling a name for each of its grams would be ruinous, so the queries come to the names.
+def _first_hits(names: DataFrame, anchored: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The queries, and their first hits, as written tables.
 
-    They are broadcast in shares of a checked size, with one pass over the names for each share.
+    Shuffling a name for each of its grams would be ruinous, so the queries come to the names. They
+    are broadcast in shares of a checked size, and each share is done before the next is sent.
     """
-    grams = _with_grams(names, F.lower("name")).drop("label")
-    share, lowered = F.pmod(F.xxhash64("query"), F.lit(passes)), F.col("bytes").cast("string")
-    hits = union_all(
-        grams.join(F.broadcast(anchored.where(share == turn)), "gram") for turn in range(passes)
-    ).where(F.contains(lowered, "word") & F.rlike(lowered, "pattern"))
-    # A name that holds the gram twice is hit twice; a dense rank gives both hits one position.
-    position = F.dense_rank().over(Window.partitionBy(*_QUERY).orderBy("id")).alias("position")
-    ranked = hits.select(*_QUERY, "id", "name", position)
-    return ranked.where(F.col("position") <= count).distinct()
+    needs = F.struct(
+        F.sum(F.octet_length(F.concat("query", "pattern", "word"))),
+        F.bit_or(F.expr("shiftleft(1, width)")),
+        F.max("recursive"),
+    )
+    anchored, (size, width_bits, any_recursive) = materialize_measured(anchored, needs)
+    passes = (size or 0) // limits.QUERY_BYTES_PER_PASS + 1
+    widths = [width for width in range(_GRAM_BYTES + 1) if (width_bits or 0) >> width & 1]
+    grams = _with_grams(names, F.lower("name"), widths).drop("label", "width")
+
+    lowered, recursive = F.col("bytes").cast("string"), F.col("recursive")
+    before = F.substring("bytes", F.lit(1), F.col("place") + F.col("width") - 2)
+    first_hit = (F.col("place") == 1) | ~F.contains(before, "run")
+    may_match = F.when(recursive, True).otherwise(F.rlike(lowered, "pattern"))
+
+    def hits_of(turn: int) -> DataFrame:
+        share = anchored.where(F.pmod(F.xxhash64("query"), F.lit(passes)) == turn)
+        met = grams.join(F.broadcast(share), "gram")
+        hits = met.where(F.contains(lowered, "word") & first_hit & may_match)
+        if any_recursive:
+            asked = (F.when(recursive, value) for value in (lowered, F.col("pattern")))
+            hits = hits.where(~recursive | matches_wholly(*asked))
+        return materialize(top_per_group(hits.select(*_QUERY, "id", "name"), _QUERY, ["id"], count))
+
+    return anchored, union_all([hits_of(turn) for turn in range(passes)])
 
 
 def answer_search_form(vertices: DataFrame, requests: DataFrame, count: int = RESULTS) -> DataFrame:
@@ -115,8 +146,9 @@ def answer_search_form(vertices: DataFrame, requests: DataFrame, count: int = RE
         for label in PAGE_LABELS
     ]
     asked = requests.select("request_id", F.inline(F.array(*boxes)))
-    answers = materialize(search_many(vertices, asked, count))
-    answered = asked.distinct().join(answers, _QUERY)
+    asked = asked.where(F.col("query") != "")
+    hot = HotKeys.find(asked, _QUERY, size=requests.count())
+    answered = hot.join(asked.distinct(), search_many(vertices, asked, count))
     return answered.select("request_id", "label", "position", "status", "id", "name")
 
 

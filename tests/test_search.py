@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from scholarweave.functions.keywords import is_valid_query, keyword_pattern, required_words
+from scholarweave.functions.java_regex import matches_wholly
+from scholarweave.functions.keywords import (
+    as_expression,
+    is_valid_query,
+    keyword_pattern,
+    required_words,
+)
 from scholarweave.functions.text import parse_id
 from scholarweave.operators import search, traversal
 from scholarweave.operators.bibliography import AUTHOR, FIELD
@@ -53,6 +60,39 @@ def test_only_an_expression_can_be_invalid(spark):
 def test_plain_keywords_do_not_backtrack_on_long_names(spark):
     names = spark.createDataFrame([(1, "ab" * 50_000), (2, "ab" * 50_000 + "c")], ["id", "name"])
     assert column_of(search.search(names, "a b a b a c"), "id") == [2]
+    assert column_of(search.search(names, "a. b. a. b. c"), "id") == [2]
+
+
+def test_a_repeated_group_is_answered_on_long_names(spark):
+    risky, long = r"^(\w|\s|.)+graph", "long title " * 2_000
+    titles = [(1, long), (2, f"{long}Graphs"), (3, "graph"), (4, "a\ngraph"), (5, "é graph\r")]
+    names = spark.createDataFrame(titles, ["id", "name"]).withColumn("label", F.lit("article"))
+    assert column_of(search.search(names, risky), "id") == [2, 4]
+    asked = [("article", query) for query in (risky, "graph", "(ti|le)+ (", "é")]
+    answers = search.search_many(names, spark.createDataFrame(asked, ["label", "query"]))
+    expected = [("(ti|le)+ (", None), (risky, 2), (risky, 4), ("graph", 2), ("graph", 3)]
+    assert rows_of(answers, "query", "id") == expected
+
+
+def test_the_matcher_for_repeated_groups_agrees_with_java(spark):
+    pieces = [*"ab.é^$|*+?() ", "{2}", "(a|b)+", "(.)*", "(?s)", "(?m)", "(?d)", "(?x)#", "(?s:.)"]
+    pieces += [r"\w", r"\s", r"\d", r"\h", r"\v", r"\b", r"\z", r"\.", r"\x{e9}", r"\0141", r"\n"]
+    pieces += ["[^a]", "[]a]", "[a[é]]", "[a-z&&[^b]]", r"[\s.]", "[:a||]", "(?<n>a)\\k<n>"]
+    chance = random.Random(2)
+    queries = [("".join(chance.choices(pieces, k=chance.randint(1, 4))),) for _ in range(3_000)]
+    names = ["", "a", "ab", "aa b", "é", "a.é", "a\n", "a\r\n", "\rb", "a\u2028b", "٣", "7\xa0"]
+    names += ["]|", "a:b"]
+    valid = spark.createDataFrame(queries, ["query"]).where(is_valid_query(F.col("query")))
+    cases, name = valid.withColumn("name", F.explode(F.lit(names))), F.col("name")
+    ours = matches_wholly(name, as_expression(F.col("query")))
+    assert rows_of(cases.where(ours != F.rlike(name, keyword_pattern(F.col("query"))))) == []
+
+
+def test_only_queries_without_required_text_meet_every_name(spark, small):
+    asked = [(AUTHOR, query, True) for query in ("ann lee", "el or", "j. a.", "王", " ", "a|b")]
+    queries = spark.createDataFrame(asked, ["label", "query", "valid"])
+    widths = dict(rows_of(search._anchored(queries, small.vertices()), "query", "width"))
+    assert widths == {"ann lee": 3, "el or": 2, "j. a.": 1, "王": 3, " ": 0, "a|b": 0}
 
 
 def test_required_words_are_in_every_match(spark):
