@@ -30,19 +30,23 @@ class Cohorts:
     @classmethod
     def of(cls, network: Network) -> Cohorts | None:
         """The cohorts of a network, or None if it has no crowd."""
-        if network.crowds is None:
-            return None
+        crowds = network.crowds
+        return None if crowds is None else cls.seated_alike(crowds.select("id", "group"))
+
+    @classmethod
+    def seated_alike(cls, crowds: DataFrame) -> Cohorts:
+        """The cohorts of rows ``(id, group)``. Further columns set seats apart, and are kept."""
         # A 128-bit fingerprint stands for a member's set of crowds, so no list is collected.
-        halves = ["low", "high"]
-        fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in halves]
-        prints, size = materialize_measured(network.crowds.groupBy("id").agg(*fingerprint))
+        halves, seat = ["low", "high"], crowds.drop("id").columns
+        fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), *seat)).alias(half) for half in halves]
+        prints, size = materialize_measured(crowds.groupBy("id").agg(*fingerprint))
         members = HotKeys.find(prints, halves, size=size).with_totals(
             prints, cohort=F.min("id"), cohort_size=F.count("*")
         )
         members = materialize(members.drop(*halves))
-        seats = members.where(F.col("id") == F.col("cohort")).join(network.crowds, "id")
+        seats = members.where(F.col("id") == F.col("cohort")).join(crowds, "id")
         return cls(
             members.select("id", "cohort"),
-            materialize(seats.select("cohort", "cohort_size", "group")),
+            materialize(seats.select("cohort", "cohort_size", *seat)),
             HotKeys.find(members, ["cohort"], size=size),
         )

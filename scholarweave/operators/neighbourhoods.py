@@ -33,12 +33,12 @@ PAIR = ["node1", "node2", "size1", "size2"]
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """The entries, their number, the size of the largest set, and the cohorts if there are any."""
+    """The entries, their number, the size of the largest set, and whether any is a cohort's."""
 
     entries: DataFrame
     count: int
     largest: int
-    cohorts: Cohorts | None
+    has_cohorts: bool
 
     @classmethod
     def of(cls, network: Network, tags: Network | None = None) -> Neighbourhoods:
@@ -49,21 +49,26 @@ class Neighbourhoods:
             groups = groups.union(_entries(tags.memberships, TAG, "group"))
             hot = hot or tags.hot_members
         # Partitioned like the member entries, the groups join them without moving those again.
-        parts = [groups if hot else network.by_member(groups), _member_entries(network, cohorts)]
+        parts = [groups if hot else network.by_member(groups), circle_entries(network, cohorts)]
         sized = hot.with_totals(
             union_all(parts),
             held=F.sum(F.when(F.col("whole"), F.col("n"))),
             owner=F.max((F.col("kind") == GROUP).cast("int")),
         )
         sized = sized.withColumn("size", F.col("held") - F.col("owner")).drop("held", "owner")
-        measures = F.array(F.count("*"), F.max("size"))
-        entries, (count, largest) = materialize_measured(sized, measures)
-        return cls(entries, count, largest or 0, cohorts)
+        return cls.written(sized)
+
+    @classmethod
+    def written(cls, entries: DataFrame) -> Neighbourhoods:
+        """Write down finished entries, and measure them on the way."""
+        measures = F.array(F.count("*"), F.max("size"), F.count_if(F.col("kind") == COHORT))
+        entries, (count, largest, of_cohorts) = materialize_measured(entries, measures)
+        return cls(entries, count, largest or 0, of_cohorts > 0)
 
 
-def partner_counts(network: Network) -> DataFrame:
+def partner_counts(network: Network, cohorts: Cohorts | None = None) -> DataFrame:
     """``(id, partners)``: with how many different members each one shares a group."""
-    entries = _member_entries(network, Cohorts.of(network)).where("whole")
+    entries = circle_entries(network, cohorts or Cohorts.of(network)).where("whole")
     return entries.groupBy("id").agg((F.sum("n") - 1).alias("partners"))
 
 
@@ -121,7 +126,8 @@ def _entries(
     )
 
 
-def _member_entries(network: Network, cohorts: Cohorts | None) -> DataFrame:
+def circle_entries(network: Network, cohorts: Cohorts | None) -> DataFrame:
+    """The member and cohort entries: everyone with whom ``id`` shares a group, and ``id`` too."""
     ties = network.ties(with_self=True).select("id", "dst")
     if cohorts is None:
         return _entries(ties, MEMBER, "dst")

@@ -18,7 +18,7 @@ from scholarweave.operators.relay import Relay
 from scholarweave.plans import limits
 from scholarweave.plans.loop import Loop
 from scholarweave.plans.partitioning import partitions_for
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import HotKeys, join_in_slices
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 
@@ -89,28 +89,31 @@ class Network:
             rows = self._sized.where(F.col("group_size") <= limits.CROWD_SIZE)
         return rows.groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("members"))
 
-    def ties(self, with_self: bool = False) -> DataFrame:
-        """``(id, dst, weight)``: how many groups other than crowds two members share."""
+    def ties(self, with_self: bool = False, few_members: bool = False) -> DataFrame:
+        """``(id, dst, weight)``: how many groups other than crowds two members share.
+
+        Most pairs occur once, so the shorter rosters are shuffled instead of them. Among
+        ``few_members`` pairs repeat, and are counted where the rosters are.
+        """
         seats = self.rosters().select(F.explode("members").alias("id"), "group", "members")
-        pairs = self.by_member(seats).select("id", F.explode("members").alias("dst"))
+        seats = seats if few_members else self.by_member(seats)
+        pairs = seats.select("id", F.explode("members").alias("dst"))
         if not with_self:
             pairs = pairs.where(F.col("id") != F.col("dst"))
         return pairs.groupBy("id", "dst").agg(F.count("*").alias("weight"))
 
-    def edges(self) -> DataFrame:
+    def edges(self, few_members: bool = False) -> DataFrame:
         """``(src, dst, weight)`` for every ordered pair that shares groups, crowds included.
 
         This is for jobs whose product is the edge table itself. The pairs of a crowd are written
         in slices by many tasks.
         """
-        edges = self.ties()
+        edges = self.ties(few_members=few_members)
         if self.crowds is not None:
-            hot, seats = self.hot_groups, self.crowds.select("id", "group")
-            pair_count = self.crowds.agg(F.sum("group_size")).first()[0]
+            seats, others = self.crowds, self.crowds.withColumnRenamed("id", "dst")
+            tasks = partitions_for(self.spark, seats.agg(F.sum("group_size")).first()[0])
             in_crowds = (
-                hot.split(seats)
-                .repartition(partitions_for(self.spark, pair_count), *hot.sliced_key)
-                .join(hot.copy(seats.withColumnRenamed("id", "dst")), hot.sliced_key)
+                join_in_slices(seats, others, "group", "group_size", tasks)
                 .where(F.col("id") != F.col("dst"))
                 .select("id", "dst", F.lit(1).alias("weight"))
             )

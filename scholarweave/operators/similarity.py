@@ -6,13 +6,15 @@ number of pairs quadratic, so there each source meets only the holders who can r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarweave.operators.hubs import bundled_entries, contenders
 from scholarweave.operators.link_list import both_ways
 from scholarweave.operators.neighbourhoods import (
     BLOCK,
-    MEMBER,
+    COHORT,
+    GROUP,
     PAIR,
     Neighbourhoods,
     add_up,
@@ -43,16 +45,22 @@ def most_similar(
     ``sources`` is a table of ``id``, by default everyone. With ``strangers_only``, members who
     share a group with the source are left out before the list is cut.
     """
-    probes = sets.entries
+    probes, hubs = sets.entries, _hubs(sets.entries).withColumn("askers", F.col("holders"))
     if sources is not None:
         probes = probes.join(sources.select("id"), "id", "semi")
-    hot = HotKeys.find(probes, BLOCK, limits.HUB_SIZE, sets.count)
-    if hot:
-        pairs = with_jaccard(_totals_around_hubs(sets, probes, hot, count))
+        askers = probes.groupBy(*BLOCK).agg(F.count("*").alias("askers"))
+        hubs = hubs.drop("askers").join(askers, BLOCK)
+    meetings = F.sum(F.col("askers").cast("double") * F.col("holders"))
+    meetings, askers, holders = hubs.agg(meetings, F.max("askers"), F.max("holders")).first()
+    holders_per_slice = max(1, limits.ROWS_PER_SLICE // (askers or 1))
+    hot = HotKeys.find(sets.entries, BLOCK, holders_per_slice, holders or 0)
+    if (meetings or 0) > limits.HUB_MEETINGS_PER_ENTRY * sets.count:
+        totals = _totals_around_hubs(sets.entries, probes, hubs, hot, count, strangers_only)
+        pairs = with_jaccard(totals)
     elif sources is not None:
-        pairs = with_jaccard(add_up(_meet(probes, sets.entries)))
+        pairs = with_jaccard(add_up(_meet(probes, sets.entries, hot)))
     else:
-        one_way = _meet(probes, sets.entries).where(F.col("node1") < F.col("node2"))
+        one_way = _meet(probes, sets.entries, hot).where(F.col("node1") < F.col("node2"))
         pairs = both_ways(with_jaccard(add_up(one_way)), "node1", "node2")
     if strangers_only:
         pairs = pairs.where(~F.col("tied"))
@@ -63,7 +71,7 @@ def most_overlapping(network: Network, count: int = MATCHES) -> DataFrame:
     """Like ``most_similar``, with sets that hold groups only: for fields, their articles."""
     sizes = materialize(network.memberships.groupBy("id").count())
     pairs = (
-        network.edges()
+        network.edges(few_members=True)
         .toDF("node1", "node2", "shared")
         .join(sizes.toDF("node1", "size1"), "node1")
         .join(sizes.toDF("node2", "size2"), "node2")
@@ -76,66 +84,47 @@ def best_matches(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["node1"], [F.desc("similarity"), "node2"], count)
 
 
-def _meet(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    return in_common(as_side(probes, 1).join(as_side(entries, 2), BLOCK))
+def _hubs(entries: DataFrame) -> DataFrame:
+    """The blocks of crowds and those with very many ``holders``, and a MinHash of their ids."""
+    of_a_crowd = F.col("kind").isin(GROUP, COHORT)
+    limit = F.when(of_a_crowd, limits.CROWD_SIZE).otherwise(limits.HUB_SIZE)
+    least_hash = F.min(F.xxhash64("id")).alias("bundle")
+    blocks = entries.groupBy(*BLOCK).agg(F.count("*").alias("holders"), least_hash)
+    return blocks.where(F.col("holders") > limit)
 
 
-def _totals_around_hubs(
-    sets: Neighbourhoods, probes: DataFrame, hot: HotKeys, count: int
-) -> DataFrame:
-    """Full totals for the pairs that meet outside hubs, and for the contenders inside them."""
-    holders = probes.groupBy(*BLOCK).agg(F.count("*").alias("holders"))
-    hubs = materialize(holders.where(F.col("holders") > limits.HUB_SIZE))
-    hub_entries = materialize(_with_profile(sets, sets.entries.join(hubs, BLOCK)))
-    at_hubs = materialize(hub_entries.select("id").distinct())
-    elsewhere = add_up(_meet(probes.join(at_hubs, "id", "anti"), sets.entries))
-
-    probes = materialize(probes.join(at_hubs, "id", "semi"))
-    contenders = _contenders(sets, probes, hub_entries, hot, count)
-    outside_hubs = _meet(probes.join(hubs, BLOCK, "anti"), sets.entries)
-    pairs = materialize(add_up(outside_hubs.union(contenders.select("*", F.lit(0), F.lit(False)))))
-    return elsewhere.union(add_up(pairs.union(in_common_for(pairs, hub_entries.drop("profile")))))
-
-
-def _with_profile(sets: Neighbourhoods, hub_entries: DataFrame) -> DataFrame:
-    """Fingerprint each hub entry by its owner's cohort and share of this and all larger hubs.
-
-    An owner has at most one entry per hub, a tiny fraction of the table, so the window is safe.
-    """
-    so_far = (
-        Window.partitionBy("id")
-        .orderBy(F.desc("holders"), *BLOCK)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    profile = F.bit_xor(F.xxhash64(*BLOCK, "n", "whole")).over(so_far)
-    if sets.cohorts is not None:
-        hub_entries = hub_entries.join(sets.cohorts.members, "id", "left")
-        profile = F.xxhash64(profile, "cohort")
-    return hub_entries.select(*sets.entries.columns, profile.alias("profile"))
+def _meet(probes: DataFrame, entries: DataFrame, hot: HotKeys) -> DataFrame:
+    return in_common(hot.join(as_side(entries, 2), as_side(probes, 1)))
 
 
-def _contenders(
-    sets: Neighbourhoods, probes: DataFrame, hub_entries: DataFrame, hot: HotKeys, count: int
+def _totals_around_hubs(
+    entries: DataFrame,
+    probes: DataFrame,
+    hubs: DataFrame,
+    hot: HotKeys,
+    count: int,
+    strangers_only: bool,
 ) -> DataFrame:
-    """The pairs that share only hubs and can still be among the source's best.
+    """Full totals for the pairs that meet outside hubs, and for the contenders inside them.
 
-    Consider such a pair at the smallest hub that it shares. Every holder with the match's profile
-    has at least as much in common with the source, so those with smaller sets come first. It is
-    therefore enough to meet the leaders of each profile. Leaders who are the source or tied to it
-    may not count; there are spares for them, and a source who uses those up meets all holders.
+    A contender can fall short of what the hubs promised, if a small group ties it to the source.
+    There are ``count`` spares for that, and a source who uses those up meets all holders.
     """
-    alike = [*BLOCK, "profile"]
-    leaders = top_per_group(hub_entries, alike, ["size", "id"], 2 * count + 1)
-    leaders = materialize(leaders.select(*alike, "id", "size"))
-    usual = hot.join(as_side(probes, 1), as_side(leaders, 2))
-    acquaintances = as_side(probes.where(F.col("kind") == MEMBER), 1)
-    out_of_spares = (
-        acquaintances.select("node1", "size1", F.col("key").alias("id"))
-        .join(leaders, "id")
-        .groupBy("node1", "size1", *alike)
-        .count()
-        .where(F.col("count") > count)
-    )
-    everyone = out_of_spares.join(as_side(hub_entries, 2), alike)
-    pairs = usual.select(*PAIR).union(everyone.select(*PAIR))
-    return pairs.where(F.col("node1") != F.col("node2"))
+    hub_entries = bundled_entries(entries, hubs, hot)
+    at_hubs = materialize(probes.join(hub_entries, ["id", *BLOCK], "semi").select("id").distinct())
+    promised = materialize(contenders(hub_entries, at_hubs, 2 * count + 1, strangers_only))
+
+    aside = probes.join(at_hubs, "id", "semi").join(hub_entries, ["id", *BLOCK], "anti")
+    met = materialize(add_up(_meet(aside, entries, hot)))
+    met = materialize(add_up(met.union(in_common_for(met, hub_entries.select(*entries.columns)))))
+
+    worth = F.col("shared") - 2 * F.col("tied").cast("int")
+    short = F.col("tied") if strangers_only else worth < F.col("promise")
+    misleading = promised.select(*PAIR, worth.alias("promise")).join(met, PAIR).where(short)
+    misled = misleading.groupBy("node1").agg(F.count_distinct("node2").alias("misleading"))
+    misled = materialize(misled.where(F.col("misleading") > count).select("node1"))
+
+    most = [F.max(name).alias(name) for name in ("shared", "tied")]
+    settled = promised.union(met).groupBy(*PAIR).agg(*most).join(misled, "node1", "anti")
+    others = probes.join(at_hubs.join(misled.toDF("id"), "id", "anti"), "id", "anti")
+    return settled.unionByName(add_up(_meet(others, entries, hot)))

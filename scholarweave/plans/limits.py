@@ -20,6 +20,10 @@ MAX_HOT_KEYS = 10_000
 CROWD_SIZE = 256
 # A neighbour that more members than this have in common is a hub, and they do not all meet there.
 HUB_SIZE = 512
+# They do meet there while that makes no more than this many rows for each neighbour of anyone.
+HUB_MEETINGS_PER_ENTRY = 4
+# Holders of hubs that differ are compared in tiles with about this many on a side.
+PROFILES_PER_TILE = 256
 # Neighbour sets up to this size are sorted or held as one list; larger ones are only ever joined.
 MAX_LISTED_SIZE = 2_000
 
@@ -32,5 +36,10 @@ NAMES_SEARCHED_FIRST = 10_000
 # The queries that are broadcast for one pass over the names have about this much text at most.
 QUERY_BYTES_PER_PASS = 32 * 2**20
 
+# Up to this many keys of a batch become a filter, by which Parquet skips the rest of a table.
+MAX_FILTER_KEYS = 1_000
+# Stored neighbour sets are patched after an import of up to this share of all links, else rebuilt.
+MAX_PATCHED_SHARE = 0.02
+
 # A lexicon up to this size travels inside the plan. A larger one is joined.
 MAX_INLINE_WORDS = 50_000

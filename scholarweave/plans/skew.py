@@ -94,3 +94,19 @@ class HotKeys:
     @staticmethod
     def _count() -> Column:
         return F.coalesce(_SLICES, F.lit(1))
+
+
+def join_in_slices(
+    rows: DataFrame, other: DataFrame, key: str, count: str, partitions: int | None = None
+) -> DataFrame:
+    """An inner join that multiplies the rows of a key, dealt out so that no task makes too many.
+
+    Both sides have the column ``count``: how many of ``rows`` have that key. So every large key is
+    split, however many there are.
+    """
+    slices = F.least(F.ceil(F.col(count) / limits.CROWD_SIZE), F.lit(limits.MAX_SLICES))
+    split = rows.withColumn(SLICE, F.pmod(F.xxhash64(*rows.columns), slices))
+    if partitions:
+        split = split.repartition(partitions, key, SLICE)
+    copied = other.withColumn(SLICE, F.explode(F.sequence(F.lit(0), slices - 1))).drop(count)
+    return split.join(copied, [key, SLICE]).drop(SLICE)

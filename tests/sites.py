@@ -247,8 +247,13 @@ def tight_limits() -> Iterator[None]:
         patch.setattr(limits, "ROWS_PER_SLICE", 6)
         patch.setattr(limits, "CROWD_SIZE", 4)
         patch.setattr(limits, "HUB_SIZE", 5)
+        patch.setattr(limits, "HUB_MEETINGS_PER_ENTRY", 0)
+        patch.setattr(limits, "PROFILES_PER_TILE", 4)
         patch.setattr(limits, "MAX_LISTED_SIZE", 12)
         patch.setattr(limits, "MAX_EDGES_PER_PIECE", 3)
         patch.setattr(limits, "MEMBERSHIPS_PER_CONTRACTION", 20)
+        patch.setattr(limits, "NAMES_SEARCHED_FIRST", 40)
+        patch.setattr(limits, "QUERY_BYTES_PER_PASS", 200)
+        patch.setattr(limits, "MAX_FILTER_KEYS", 2)
         patch.setattr(limits, "MAX_INLINE_WORDS", 3)
         yield

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from scholarweave.operators import near_matches, recommend
 from scholarweave.operators.neighbourhoods import Neighbourhoods, partner_counts
 from scholarweave.operators.network import Network
 from scholarweave.operators.similarity import most_similar
+from scholarweave.operators.triangles import triangles
 from scholarweave.queries.similarity import similar_articles_approx
 from tests import brute_force
 from tests.comparing import by_position, rows_of
@@ -80,6 +83,23 @@ class TestCrowdsAndHubs:
         sets = Neighbourhoods.of(_network(spark, memberships))
         assert (source, stranger) in _scores(most_similar(sets, count=1, strangers_only=True))
 
+    def test_a_match_is_found_behind_many_who_only_seem_better(self, spark):
+        source, crowd, others = 0, range(1, 7), range(10, 15)
+        groups = [list(crowd), [source, *others], *([source, member] for member in crowd[:4])]
+        groups += [[member] for member in [*crowd[4:]] * 2 + [*others] * 20]
+        memberships = [(member, at) for at, members in enumerate(groups) for member in members]
+        found = most_similar(Neighbourhoods.of(_network(spark, memberships)), count=1)
+        assert _scores(found) == brute_force.best_matches(brute_force.similarities(memberships), 1)
+
+    def test_triangles_are_exact(self, spark):
+        memberships = lopsided_memberships(7)
+        partners = brute_force.partners(memberships)
+        network = _network(spark, memberships)
+        for row in triangles(network, network.memberships.select("id").distinct()).collect():
+            own = partners.get(row.id, {})
+            closed = sum(len(own.keys() & partners[other].keys()) for other in own) // 2
+            assert (row.n_partners, row.n_triangles) == (len(own), closed)
+
     def test_some_sources_get_the_same_lists_as_among_all(self, spark):
         memberships = lopsided_memberships(3)
         best = brute_force.best_matches(brute_force.similarities(memberships), 3)
@@ -114,3 +134,51 @@ def test_approximate_matches_are_exactly_scored_and_nearly_complete(request, spa
     assert found.items() <= close.items()
     assert max(Counter(source for source, _ in found).values()) <= 10
     assert sum(found.values()) >= 0.9 * sum(brute_force.best_matches(close, 10).values())
+
+
+def _jaccard_matrix(memberships: np.ndarray, tags: np.ndarray | None = None) -> np.ndarray:
+    """All similarities, from boolean matrices of members by groups and by tags."""
+    partners = memberships.astype(float) @ memberships.T > 0
+    np.fill_diagonal(partners, False)
+    sets = np.hstack([memberships, partners, *([] if tags is None else [tags])]).astype(float)
+    shared, sizes = sets @ sets.T, sets.sum(axis=1)
+    np.fill_diagonal(shared, 0)
+    return shared / np.maximum(sizes[:, None] + sizes - shared, 1)
+
+
+def test_overlapping_large_author_lists(spark):
+    """Nearly every author has a combination of articles that no other has."""
+    wrote = np.random.default_rng(0).random((1_000, 16)) < 0.5
+    scores, network = _jaccard_matrix(wrote), _network(spark, np.argwhere(wrote).tolist())
+    best = np.argsort(-scores, kind="stable")[:, :10]
+    expected = {(one, other): scores[one, other] for one, row in enumerate(best) for other in row}
+    assert _scores(most_similar(Neighbourhoods.of(network))) == expected
+
+    tied = (wrote.astype(float) @ wrote.T > 0) - np.eye(len(wrote))
+    closed = ((tied @ tied * tied).sum(axis=1) // 2).tolist()
+    counted = triangles(network, spark.range(len(wrote)))
+    assert rows_of(counted, "id", "n_triangles") == list(enumerate(closed))
+
+
+def test_approximate_matches_with_many_fields_and_prolific_authors(spark):
+    chance, sizes, per_kind = random.Random(1), (8, 12, 20, 40), 600
+    tags = np.zeros((5 * per_kind, 400), bool)
+    for article in range(0, 4 * per_kind, 2):
+        size = sizes[article // per_kind]
+        fields = chance.sample(range(400), 3 * size // 2)
+        tags[article, fields[:size]] = tags[article + 1, fields[-size:]] = True
+    wrote = np.zeros((len(tags), 100), bool)
+    for article in range(4 * per_kind, len(tags)):
+        wrote[article, [*chance.choices([0, 1], k=2), chance.randrange(100)]] = True
+        tags[article, chance.sample(range(20), 3)] = True
+    assert wrote.sum(axis=0)[:2].min() > 256
+
+    networks = (_network(spark, np.argwhere(links).tolist()) for links in (wrote, tags))
+    found = _scores(near_matches.approximate_matches(Neighbourhoods.of(*networks), 0.3))
+    scores, sums = _jaccard_matrix(wrote, tags), np.zeros(len(tags))
+    for (one, other), score in found.items():
+        assert score == scores[one, other] >= 0.3
+        sums[one] += score
+    true_sums = np.sort(scores * (scores >= 0.3))[:, -10:].sum(axis=1)
+    shares = sums.reshape(-1, per_kind).sum(axis=1) / true_sums.reshape(-1, per_kind).sum(axis=1)
+    assert shares.min() >= 0.95
