@@ -7,8 +7,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A "name" of more words than this is a list of authors, not a person.
-MAX_NAME_WORDS = 6
+# What separates the people in a list: a semicolon, an "and", or commas around a full name.
+_LIST_SEPARATOR = r"(?i);\s*\p{L}|\s(?:and|&)\s|,\s*+[^,\s]++\s++[^,\s][^,]*+,"
 
 # Latin, Greek and Cyrillic letters that are a base letter with marks, and those base letters.
 _LETTER_RANGES = (range(0xC0, 0x500), range(0x1E00, 0x2000))
@@ -27,14 +27,21 @@ def fold(text: Column) -> Column:
 
 
 def name_words(name: Column) -> Column:
-    """The folded words of a name, with ``Family, Given`` turned into ``Given Family``."""
+    """The folded words of a name, with ``Family, Given`` turned into ``Given Family``.
+
+    A list of authors has no family name of its own, so it is one word as a whole.
+    """
     in_order = F.regexp_replace(fold(name), r"\A([^,]*),([^,]*)\z", "$2 $1")
-    return F.regexp_extract_all(in_order, F.lit(r"\p{L}[\p{L}'-]*"), 0)
+    words = F.regexp_extract_all(in_order, F.lit(r"\p{L}[\p{L}'-]*"), 0)
+    return F.when(name.rlike(_LIST_SEPARATOR), F.array(F.array_join(words, " "))).otherwise(words)
 
 
 def name_parts(words: Column) -> list[Column]:
-    """``family``, ``initial``, and where they are spelled out, ``given`` and ``middle`` initial."""
-    first = F.get(words, 0)
+    """``family``, ``initial``, and where they are spelled out, ``given`` and ``middle`` initial.
+
+    A name of one word, as Chinese names are printed, is all ``family`` and has an empty initial.
+    """
+    first = F.when(F.size(words) > 1, F.get(words, 0)).otherwise("")
     return [
         F.try_element_at(words, F.lit(-1)).alias("family"),
         F.left(first, F.lit(1)).alias("initial"),

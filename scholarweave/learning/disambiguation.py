@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarweave.functions.names import MAX_NAME_WORDS, name_parts, name_words
+from scholarweave.functions.names import name_parts, name_words
 from scholarweave.functions.reuse import computed_once
 from scholarweave.functions.text import words
 from scholarweave.operators.bibliography import Bibliography
+from scholarweave.operators.cohorts import Cohorts
 from scholarweave.operators.components import merge_groups
+from scholarweave.operators.neighbourhoods import partner_counts
+from scholarweave.operators.network import Network
 from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize, materialize_measured
@@ -32,10 +35,17 @@ _OPTIONAL_PARTS = ["given", "middle"]
 def disambiguate(bibliography: Bibliography, max_coincidence: float = MAX_COINCIDENCE) -> DataFrame:
     """``(id, name, person_id, n_records)`` for all authors; a person is their smallest id."""
     network, authors = bibliography.coauthors, bibliography.authors
-    records, clues, population = in_parallel(
+    cohorts = Cohorts.of(network)
+    records, topics, partners, population = in_parallel(
         network.spark,
-        [lambda: _namesakes(bibliography), lambda: _clues(bibliography), authors.count],
+        [
+            lambda: _namesakes(bibliography),
+            lambda: _topic_clues(bibliography),
+            lambda: materialize(partner_counts(network, cohorts)),
+            authors.count,
+        ],
     )
+    clues = topics.unionByName(_coauthor_clues(network, cohorts, records, partners))
     others_with_clue = (F.col("namesakes") - 1) * (F.col("holders") - 1)
     evidence = clues.join(records, "id").where(others_with_clue <= max_coincidence * population)
     evidence = _with_full_names(evidence.drop("namesakes", "holders"))
@@ -60,7 +70,7 @@ def _namesakes(bibliography: Bibliography) -> DataFrame:
     Namesakes on one article are different people, so only the first of them may be merged.
     """
     spelled = bibliography.authors.withColumn("words", computed_once(name_words(F.col("name"))))
-    people = spelled.where(F.size("words").between(2, MAX_NAME_WORDS))
+    people = spelled.where(F.size("words") > 0)
     records = people.select("id", *name_parts(F.col("words")))
     records = _with_totals(records, _BLOCK, namesakes=F.count("*")).where(F.col("namesakes") > 1)
     seats = bibliography.coauthors.memberships.join(records.select("id", *_BLOCK), "id")
@@ -68,8 +78,8 @@ def _namesakes(bibliography: Bibliography) -> DataFrame:
     return materialize(records.join(seats.where(F.col("id") != F.col("first")), "id", "anti"))
 
 
-def _clues(bibliography: Bibliography) -> DataFrame:
-    """``(id, clue, holders)``. Having been in the same crowd of authors is not a clue."""
+def _topic_clues(bibliography: Bibliography) -> DataFrame:
+    """``(id, clue, holders)`` for the topics of each author's articles."""
     articles = bibliography.articles
     title_words = F.explode(F.array_distinct(words(F.col("name")))).alias("word")
     uses = articles.select(F.col("id").alias("article_id"), title_words)
@@ -82,8 +92,34 @@ def _clues(bibliography: Bibliography) -> DataFrame:
     )
     network = bibliography.coauthors
     written_on = network.hot_groups.join(network.memberships, topics).select("id", "clue")
-    clues = written_on.distinct().union(network.ties().select("id", F.xxhash64("dst")))
-    return _with_totals(clues, ["clue"], holders=F.count("*"))
+    return _with_totals(written_on.distinct(), ["clue"], holders=F.count("*"))
+
+
+def _coauthor_clues(
+    network: Network, cohorts: Cohorts | None, records: DataFrame, partners: DataFrame
+) -> DataFrame:
+    """``(id, clue, holders)`` for the records' co-authors, each held by all of their partners.
+
+    Of a record's co-authors in crowds only two kinds can tell anything: those whom its block also
+    knows from a small article, and in each cohort the one with the fewest partners. Any other is
+    shared by no more namesakes than that one, and is more likely to be a coincidence.
+    """
+    blocks = records.select("id", *_BLOCK)
+    known = network.hot_members.join(network.ties(), blocks)
+    coauthors = known.select("id", "dst")
+    if cohorts is not None:
+        seats, others = network.crowds.join(blocks, "id"), network.crowds.select("id", "group")
+        others = others.toDF("dst", "group")
+        rarest = F.min_by("id", F.struct("partners", "id")).alias("dst")
+        stand_ins = cohorts.members.join(partners, "id").groupBy("cohort").agg(rarest)
+        by_cohort = network.hot_groups.join(seats, stand_ins.join(others, "dst"))
+        by_block = known.select(*_BLOCK, "dst").distinct().join(others, "dst")
+        by_block = seats.join(by_block, ["group", *_BLOCK])
+        in_crowds = by_cohort.select("id", "dst").union(by_block.select("id", "dst"))
+        coauthors = coauthors.union(in_crowds).distinct()
+    hot = HotKeys.find(coauthors, ["dst"], size=network.size)
+    counted = hot.join(coauthors, partners.toDF("dst", "holders"))
+    return counted.select("id", F.xxhash64("dst").alias("clue"), "holders")
 
 
 def _with_full_names(evidence: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Learning sentiment from scored reviews: a ridge regression on their words."""
+"""Learning sentiment from scored reviews: a ridge regression on their words.
+
+The scorer hashes words into a fixed number of features, so that it needs no vocabulary. Where the
+weights themselves are the result, every word has a feature of its own.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +10,23 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scholarweave.functions.sentiment import clamp, is_negation
 from scholarweave.functions.text import words
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.partitioning import partitions_for
-from scholarweave.plans.workspace import materialize
+from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.workspace import materialize_measured
 
 FOLDS = 3
-# Words are hashed into 2^bits features: more for more reviews, within these bounds.
-MIN_FEATURE_BITS = 15
-MAX_FEATURE_BITS = 18
+# The default width of the scorer. A larger vocabulary deserves a larger one.
+HASHED_FEATURES = 2**16
 # The ridge penalty for the whole training set; it matters less the more reviews there are.
 PENALTY = 0.05
 MAX_ITERATIONS = 25
@@ -36,9 +42,9 @@ class PolarityModel:
     regression: LinearRegressionModel
 
     @classmethod
-    def train(cls, reviews: DataFrame) -> PolarityModel:
+    def train(cls, reviews: DataFrame, features: int = HASHED_FEATURES) -> PolarityModel:
         """Learn from ``(text, polarity)`` rows."""
-        return cls(_fit(*_examples(reviews)))
+        return cls(_fit(*materialize_measured(_with_features(reviews, features)), features))
 
     @classmethod
     def load(cls, location: str) -> PolarityModel:
@@ -56,12 +62,14 @@ class PolarityModel:
         return predicted.withColumn("polarity", polarity).drop("predicted")
 
 
-def cross_validated(reviews: DataFrame, folds: int = FOLDS) -> tuple[PolarityModel, DataFrame]:
+def cross_validated(
+    reviews: DataFrame, folds: int = FOLDS, features: int = HASHED_FEATURES
+) -> tuple[PolarityModel, DataFrame]:
     """A model of all reviews, and each review with ``predicted`` by a model that did not see it."""
-    examples, size = _examples(reviews)
+    examples, size = materialize_measured(_with_features(reviews, features))
     held_out = [F.pmod(F.xxhash64("text"), F.lit(folds)) == fold for fold in range(folds)]
     training_sets = [examples, *(examples.where(~held) for held in held_out)]
-    fits = (partial(_fit, rows, size) for rows in training_sets)
+    fits = (partial(_fit, rows, size, features) for rows in training_sets)
     final, *models = in_parallel(reviews.sparkSession, fits)
     predictions = union_all(
         _predict(model, examples.where(held)) for model, held in zip(models, held_out, strict=True)
@@ -74,34 +82,58 @@ def word_polarities(reviews: DataFrame, min_reviews: int = MIN_REVIEWS_PER_WORD)
 
     The learned polarity is how far the model moves a review of typical length that has the word.
     """
-    regression = PolarityModel.train(reviews).regression
+    numbered = _with_words(reviews).withColumn("review", F.monotonically_increasing_id())
+    examples, size = materialize_measured(numbered.select("review", "polarity", "words"))
+    vocabulary, width = _vocabulary(examples, size, min_reviews)
+    uses = examples.select("*", F.posexplode("words").alias("place", "word"))
+    uses = uses.select("review", "word", _is_negated(F.col("place")).cast("int").alias("negated"))
+    known = HotKeys.find(uses, ["word"], size=size).join(uses, vocabulary.select("word", "feature"))
+    counts = known.groupBy("review", (F.col("feature") + F.col("negated")).alias("feature")).count()
+    terms = F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("terms")
+    described = examples.join(counts.groupBy("review").agg(terms), "review", "left")
+    values = F.transform("terms.count", lambda count: count / F.sqrt(F.size("words")))
+    features = _sparse_vector(width, F.col("terms.feature"), values)
+    regression = _fit(*materialize_measured(described.select("polarity", features)), width)
+
+    alone = vocabulary.select("*", _sparse_vector(width, F.array("feature"), F.array("share")))
+    effect = clamp(F.col("prediction") - regression.intercept, -1.0, 1.0)
+    return regression.transform(alone).select("word", "n_reviews", effect.alias("learned_polarity"))
+
+
+def _vocabulary(examples: DataFrame, size: int, min_reviews: int) -> tuple[DataFrame, int]:
+    """``(word, n_reviews, share, feature)``, and the number of features.
+
+    The feature after a word's own is for the word when negated. Words are numbered in interleaved
+    lanes, so that no task has to number them all.
+    """
     frequent = (
-        reviews.select(F.array_distinct(words(F.col("text"))).alias("words"))
-        .select(F.explode("words").alias("text"), (F.size("words") ** -0.5).alias("share"))
-        .groupBy("text")
-        .agg(F.count("*").alias("n_reviews"), F.avg("share").alias("share"))
+        examples.select(F.explode(F.array_distinct("words")).alias("word"), "words")
+        .groupBy("word")
+        .agg(F.count("*").alias("n_reviews"), F.avg(F.size("words") ** -0.5).alias("share"))
         .where(F.col("n_reviews") >= min_reviews)
     )
-    effect = clamp((F.col("prediction") - regression.intercept) * F.col("share"), -1.0, 1.0)
-    return regression.transform(_with_features(frequent, regression.numFeatures)).select(
-        F.col("text").alias("word"), "n_reviews", effect.alias("learned_polarity")
-    )
-
-
-def _examples(reviews: DataFrame) -> tuple[DataFrame, int]:
-    size = reviews.count()
-    return materialize(_with_features(reviews, _width(size))), size
+    lanes = partitions_for(examples.sparkSession, size)
+    lane = F.pmod(F.hash("word"), F.lit(lanes))
+    number = (F.row_number().over(Window.partitionBy(lane).orderBy("word")) - 1) * lanes + lane
+    width = F.coalesce(F.max("feature"), F.lit(0)) + 2
+    return materialize_measured(frequent.withColumn("feature", 2 * number), width)
 
 
-def _width(size: int) -> int:
-    return 2 ** min(max(size.bit_length() + 1, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
+def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
+    """``features`` from ascending indices; null lists are empty. Only a parser yields that type."""
+    lists = {"indices": indices, "values": values}
+    fields = [F.coalesce(value, F.array()).alias(name) for name, value in lists.items()]
+    stored = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), *fields).alias("vector")
+    parsed = F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))
+    return parsed["vector"].alias("features")
 
 
-def _fit(examples: DataFrame, size: int) -> LinearRegressionModel:
+def _fit(examples: DataFrame, size: int, width: int) -> LinearRegressionModel:
     spark = examples.sparkSession
     # An empty text is neutral. Saying so also gives an empty table something to learn from.
-    neutral = spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(0.0)).toDF("text", "polarity")
-    rows = _with_features(neutral, _width(size)).unionByName(examples, allowMissingColumns=True)
+    no_words = _sparse_vector(width, F.array().cast("array<int>"), F.array().cast("array<double>"))
+    neutral = spark.range(0, 1, 1, 1).select(F.lit(0.0).alias("polarity"), no_words)
+    rows = neutral.unionByName(examples.select("polarity", "features"))
     learner = LinearRegression(
         labelCol="polarity",
         solver="l-bfgs",
@@ -119,14 +151,20 @@ def _predict(regression: LinearRegressionModel, examples: DataFrame) -> DataFram
     return scored.drop("features", "prediction")
 
 
+def _with_words(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("words", F.coalesce(words(F.col("text")), F.array()))
+
+
+def _is_negated(place: Column) -> Column:
+    before = (F.get("words", place - back) for back in range(1, NEGATION_REACH + 1))
+    return F.array_contains(F.array(*map(is_negation, before)), True)
+
+
 def _with_features(texts: DataFrame, width: int) -> DataFrame:
-    def term(word: Column, index: Column) -> Column:
-        before = (F.get("words", index - back) for back in range(1, NEGATION_REACH + 1))
-        negated = F.array_contains(F.array(*map(is_negation, before)), True)
-        return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
+    def term(word: Column, place: Column) -> Column:
+        return F.when(_is_negated(place), F.concat(F.lit("not "), word)).otherwise(word)
 
-    split = texts.withColumn("words", F.coalesce(words(F.col("text")), F.array()))
-    terms = split.withColumn("terms", F.transform("words", term))
+    terms = _with_words(texts).withColumn("terms", F.transform("words", term))
     counts = HashingTF(numFeatures=width, inputCol="terms", outputCol="counts")
     features = Normalizer(inputCol="counts", outputCol="features")
     return features.transform(counts.transform(terms)).drop("words", "terms", "counts")

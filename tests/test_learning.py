@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from scholarweave.learning.polarity import PolarityModel, cross_validated
+from scholarweave.learning.polarity import PolarityModel, cross_validated, word_polarities
 from scholarweave.queries import models
 from scholarweave.queries.models_sql import FREQUENT_WORDS, OPEN_PAIRS, TITLED_ARTICLES
 from tests import brute_force, sites
@@ -57,6 +57,17 @@ class TestPolarity:
         assert len(strong) >= 20
         assert (strong.learned_polarity * strong.listed_polarity > 0).mean() >= 0.9
 
+    def test_no_two_words_share_a_weight(self, spark):
+        chance = random.Random(2)
+        truth = {"".join(w): chance.choice([-0.5, 0.5]) for w in product("abcdefghi", repeat=4)}
+        reviews = [(word + end, value) for word, value in truth.items() for end in ".?"]
+        learned = word_polarities(spark.createDataFrame(reviews, ["text", "polarity"]), 2)
+        assert dict(rows_of(learned, "word", "learned_polarity")) == pytest.approx(truth, abs=0.05)
+
+    def test_the_scorers_width_is_a_parameter(self, spark):
+        reviews = spark.createDataFrame([("good", 1.0), ("bad", -1.0)], ["text", "polarity"])
+        assert PolarityModel.train(reviews, features=100).regression.numFeatures == 100
+
 
 class TestFields:
     def test_held_out_hits_beat_the_commonest_field(self, spark, larger_sample_dir):
@@ -137,6 +148,38 @@ class TestDisambiguation:
         assert people.count() == len(site["authors"])
         assert rows_of(people.where("n_records > 1"), "id", "person_id") == [(0, 0), (1, 0), (2, 0)]
 
+    def test_names_of_any_length_merge_on_the_same_evidence(self, spark, tmp_path):
+        # The names are made up for the test.
+        names = ["Kim Vey", "王伟", "Ana Maria de la Cruz y Lopez"] * 2
+        names += ["王芳", "Kim Roe; Bo Vey", "Kim Roe, Al Lin, Bo Vey", "Cy Fen"]
+        site = {
+            "authors": list(enumerate(names + [None] * 2_000)),
+            "articles": [(article, None) for article in range(9)],
+            "authorships": [(author, own, None) for own in range(9) for author in (own, 9)],
+        }
+        people = models.author_disambiguation(spark, sites.write_site(tmp_path, site))
+        merged = rows_of(people.where("id != person_id"), "id", "person_id")
+        assert merged == [(3, 0), (4, 1), (5, 2)]
+
+    def test_large_articles_are_evidence_like_any_other(self, spark, tmp_path):
+        chance, memberships = random.Random(3), sites.lopsided_memberships(8, networks=12)
+        # The names are made up for the test.
+        families = ["".join(letters) for letters in product("bcd", "aeiou", "lmnr")]
+        site = {
+            "authors": [
+                (id_, f"{chance.choice(['Al', 'Ava', 'A.'])} {chance.choice(families)}")
+                for id_ in sorted({member for member, _ in memberships})
+            ]
+            + [(-id_, None) for id_ in range(1, 8_000)],
+            "articles": [(id_, None) for id_ in {group for _, group in memberships}],
+            "authorships": [(*link, None) for link in memberships],
+        }
+        data_dir = sites.write_site(tmp_path, site)
+        with sites.tight_limits():
+            through_crowds = rows_of(models.author_disambiguation(spark, data_dir))
+        assert sum(row[-1] > 1 for row in through_crowds) > 20
+        assert through_crowds == rows_of(models.author_disambiguation(spark, data_dir))
+
     def test_records_that_were_split_are_joined_again(self, spark, larger_sample_dir, tmp_path):
         tables = ("authors", "articles", "research_fields", "article_fields")
         site = {name: brute_force.sql_rows(larger_sample_dir, f"FROM {name}") for name in tables}
