@@ -13,7 +13,8 @@ from scholarweave.functions.text import words
 from scholarweave.operators.bibliography import Bibliography
 from scholarweave.plans.partitioning import across_cores
 from scholarweave.plans.ranking import top_per_group
-from scholarweave.plans.workspace import materialize
+from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.workspace import materialize, materialize_measured
 
 FOLDS = 5
 # Added to a word's number of titles, so that a word seen once or twice is not trusted fully.
@@ -33,14 +34,25 @@ def predict_fields(bibliography: Bibliography, folds: int = FOLDS) -> DataFrame:
     known = labels.select("id", F.lit(True).alias("labelled")).distinct()
     titles = across_cores(bibliography.articles, "id").dropna().join(known, "id", "left")
     fold = F.when(F.col("labelled"), F.pmod(F.xxhash64("id"), F.lit(folds))).otherwise(folds)
-    title_words = F.array_append(F.array_distinct(words(F.col("name"))), _ANY_TITLE)
-    uses = titles.select("id", fold.cast("int").alias("fold"), title_words.alias("words"))
-    uses = materialize(uses).select("id", "fold", F.explode("words").alias("word"))
+    title_words = F.array_distinct(words(F.col("name"))).alias("words")
+    titles = titles.select("id", fold.cast("int").alias("fold"), title_words)
+    titles, size = materialize_measured(titles)
 
-    rules = materialize(_rules(uses, labels, bibliography.fields, folds))
-    options = uses.join(rules, ["word", "fold"], "left")
-    best = top_per_group(options, ["id"], [F.desc_nulls_last("reliability"), "field_id"], 1)
-    return best.select("id", (F.col("fold") < folds).alias("labelled"), "field_id")
+    def uses(listed: Column) -> DataFrame:
+        return titles.select("id", "fold", F.explode(listed).alias("word"))
+
+    examples = uses(F.array_append("words", _ANY_TITLE))
+    rules = materialize(_rules(examples, labels, bibliography.fields, folds))
+    by_trust = [F.desc("reliability"), "field_id"]
+    asked = uses(F.col("words"))
+    options = HotKeys.find(asked, ["word", "fold"], size=size).join(asked, rules)
+    best = top_per_group(options, ["id"], by_trust, 1).select("id", "field_id")
+    # One row for each fold.
+    commonest = top_per_group(rules.where(F.col("word") == _ANY_TITLE), ["fold"], by_trust, 1)
+    commonest = F.broadcast(commonest.select("fold", F.col("field_id").alias("commonest")))
+    answered = titles.join(best, "id", "left").join(commonest, "fold", "left")
+    field = F.coalesce("field_id", "commonest").alias("field_id")
+    return answered.select("id", (F.col("fold") < folds).alias("labelled"), field)
 
 
 def _rules(uses: DataFrame, labels: DataFrame, fields: DataFrame, folds: int) -> DataFrame:

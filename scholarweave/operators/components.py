@@ -117,7 +117,7 @@ def connected_components(network: Network, vertices: DataFrame) -> DataFrame:
     return with_component(vertices, member_components(network))
 
 
-def sharing_a_component(labelled: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The rows of a table with ``id`` and ``component`` that lie in the component of a seed."""
-    wanted = labelled.join(seeds.select("id"), "id", "semi").select("component")
-    return labelled.join(wanted, "component", "semi").select(*labelled.columns)
+def sharing_a_component(labelled: DataFrame, seed: DataFrame) -> DataFrame:
+    """The rows with ``id`` and ``component`` that lie in the component of at most one ``id``."""
+    own = labelled.join(F.broadcast(seed.select("id").limit(1)), "id", "semi").select("component")
+    return labelled.join(F.broadcast(own), "component", "semi").select(*labelled.columns)

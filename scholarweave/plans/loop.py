@@ -54,7 +54,10 @@ class Loop:
         self.partitions = partitions_for(spark, size)
         self._caller = spark
         self._session = spark.newSession()
-        for name, value in {**_SETTINGS, "spark.sql.shuffle.partitions": self.partitions}.items():
+        # A new session starts from the application's settings, without those made since.
+        made_since = dict(spark.conf.getAll.items() - self._session.conf.getAll.items())
+        settings = {**made_since, **_SETTINGS, "spark.sql.shuffle.partitions": self.partitions}
+        for name, value in settings.items():
             self._session.conf.set(name, value)
         self._cached: list[DataFrame] = []
         self._iterations = 0

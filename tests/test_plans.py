@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +17,7 @@ from scholarweave.plans import workspace
 from scholarweave.plans.loop import Loop
 from scholarweave.plans.ranking import top, top_per_group
 from scholarweave.plans.skew import HotKeys
+from scholarweave.queries import groups, similarity
 from scholarweave.sources import files
 from tests.comparing import column_of, plan_of, rows_of
 
@@ -49,6 +51,13 @@ class TestLoop:
         assert state.sparkSession is spark
         assert state.count() == size == 10
 
+    def test_the_callers_later_settings_apply(self, spark):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        with Loop(session, 10) as loop:
+            settings = loop.pin(session.range(10)).rows.sparkSession.conf
+            assert settings.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
     def test_the_state_keeps_its_partitioning(self, spark):
         with Loop(spark, 10) as loop:
             nodes = loop.pin(spark.range(10))
@@ -84,6 +93,18 @@ def test_top_k_is_cut_before_the_shuffle(spark):
     assert "3, Partial" in plan_of(top_per_group(rows, ["key"], ["id"], 3))
 
 
+def test_the_giant_component_is_no_shuffle_key(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "hashpartitioning(component" not in plan_of(groups.component_members(session, small_dir))
+
+
+def test_pairs_of_fields_are_counted_before_they_are_shuffled(spark, small_dir):
+    plan = plan_of(similarity.similar_fields(spark, small_dir))
+    assert "REPARTITION" not in plan
+    assert re.search(r"partial_count(?:.*\n){1,7}Arguments: hashpartitioning\(id#\d+L, dst#", plan)
+
+
 def test_work_stays_linear_with_a_huge_group_and_a_huge_member(spark):
     """Spelled out as pairs, either would be some nine hundred million rows."""
     size, star = 30_000, -1
