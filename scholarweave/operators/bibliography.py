@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from scholarweave.operators.network import Network
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.concurrency import in_parallel
-from scholarweave.plans.partitioning import probes_for
+from scholarweave.plans.partitioning import key_filters, probes_for
+from scholarweave.plans.workspace import materialize, materialize_measured
 from scholarweave.sources.tables import Tables
 
 AUTHOR, ARTICLE, FIELD = "author", "article", "field"
@@ -28,10 +29,13 @@ class Bibliography:
     """A view of the five raw graph tables, given by name.
 
     Ids are unique only within a label. Link rows may repeat or point at nothing; a link is a
-    distinct pair of ids that both exist.
+    distinct pair of ids that both exist. A stored graph is ``checked``: its rows are such links
+    already. It may also have the global ``ranks`` of a label.
     """
 
     tables: Mapping[str, DataFrame]
+    checked: bool = False
+    ranks: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Bibliography:
@@ -67,6 +71,8 @@ class Bibliography:
 
     def links(self, label: str, rows: DataFrame | None = None) -> DataFrame:
         """``(LABEL_id, article_id)``: the links among ``rows``, by default the whole table."""
+        if rows is None and self.checked:
+            return self.link_rows(label)
         rows = self.link_rows(label) if rows is None else rows
         return self.with_known_ends(label, rows.select(f"{label}_id", "article_id").distinct())
 
@@ -81,6 +87,15 @@ class Bibliography:
             kept = kept.join(self.entities(end).select("id").toDF(f"{end}_id"), f"{end}_id")
         return kept.select(*rows.columns)
 
+    def links_of_batch(self, label: str, rows: DataFrame) -> DataFrame:
+        """``links`` among rows that may be few. Their ids then become filters on the entities."""
+        rows, size = materialize_measured(rows.select(f"{label}_id", "article_id").dropna())
+        wanted, named = key_filters(rows, size), {}
+        for end in (label, ARTICLE):
+            ids = self.entities(end).select("id").toDF(f"{end}_id")
+            named[ENTITY_TABLES[end]] = ids.where(wanted[f"{end}_id"]).toDF("id")
+        return Bibliography(named).links(label, rows)
+
     def around(self, authors: DataFrame, steps: int) -> Bibliography:
         """The same with only the articles that a walk of ``steps`` steps from some ``id`` can use.
 
@@ -90,18 +105,22 @@ class Bibliography:
         probe = probes_for(rows)
         for end in ["author_id", "article_id"] * steps:
             reached = rows.join(probe(reached.select(end)), end, "semi")
-        nearby = {LINK_TABLES[AUTHOR]: probe(reached.select(*rows.columns))}
-        return Bibliography(ChainMap(nearby, self.tables))
+        nearby = (materialize if self.checked else probe)(reached.select(*rows.columns))
+        return Bibliography(ChainMap({LINK_TABLES[AUTHOR]: nearby}, self.tables), self.checked)
 
     @cached_property
     def coauthors(self) -> Network:
         """Authors, tied by the articles that they wrote together."""
-        return Network.of(self.links(AUTHOR), "author_id", "article_id")
+        return self._tied_by_articles(AUTHOR)
 
     @cached_property
     def overlapping_fields(self) -> Network:
         """Fields, tied by the articles that they both contain."""
-        return Network.of(self.links(FIELD), "field_id", "article_id")
+        return self._tied_by_articles(FIELD)
+
+    def _tied_by_articles(self, label: str) -> Network:
+        links = self.links(label).toDF("id", "group")
+        return Network(links, links.count()) if self.checked else Network.of(links)
 
     def check_all_links(self) -> None:
         """Compute both kinds of links side by side, for a job that is going to need both."""

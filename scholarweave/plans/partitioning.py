@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarweave.plans import limits
 from scholarweave.plans.workspace import materialize
@@ -38,3 +39,15 @@ def probes_for(scan: DataFrame) -> Callable[[DataFrame], DataFrame]:
     if is_small(scan):
         return lambda keys: keys
     return lambda keys: materialize(keys.distinct())
+
+
+def key_filters(batch: DataFrame, size: int) -> dict[str, Column]:
+    """For each column of a batch of ``size`` rows, a condition that all its values meet.
+
+    Put before a join with a small batch, it lets Parquet skip the parts of a table that are sorted
+    by that column and lack those values. For a large batch it is always true.
+    """
+    if size > limits.MAX_FILTER_KEYS:
+        return dict.fromkeys(batch.columns, F.lit(True))
+    values = batch.toArrow().to_pydict()
+    return {name: F.col(name).isin(set(values[name])) for name in batch.columns}

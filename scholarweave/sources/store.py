@@ -49,6 +49,17 @@ def keep_latest(*key: str) -> Merge:
     return merge
 
 
+def keep_latest_rows(key: str) -> Merge:
+    """The merge rule under which a write replaces all rows of the keys that it has."""
+
+    def merge(oldest: DataFrame, newer: DataFrame) -> DataFrame:
+        latest = newer.groupBy(key).agg(F.max(VERSION).alias(VERSION))
+        current = newer.join(latest, [key, VERSION], "semi")
+        return oldest.join(newer, key, "anti").unionByName(current)
+
+    return merge
+
+
 def keep_sums(*key: str) -> Merge:
     """The merge rule under which every write adds to the values of its key."""
 
@@ -61,12 +72,13 @@ def keep_sums(*key: str) -> Merge:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store, and how the rows of several commits combine."""
+    """A table of a store, how the rows of several commits combine, and how they lie in files."""
 
     name: str
     schema: str
     merge: Merge = keep_all
     partition_by: str | None = None
+    sort_by: str | None = None
 
 
 class Store:
@@ -114,7 +126,7 @@ class Store:
         batch_id: int | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Change several tables at once. Each DataFrame holds at most one row per key."""
+        """Change several tables at once. Each DataFrame must be merged by its rule already."""
         head, replace, append = self._head(), replace or {}, append or {}
         if any(table.partition_by for table in append):
             raise ValueError("a partitioned table can only be replaced")
@@ -158,6 +170,7 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}-{uuid.uuid4().hex}"
+        rows = rows.orderBy(table.sort_by) if table.sort_by else rows
         writer = rows.to(_stored_schema(table)).write
         writer.parquet(self._data_path(folder), partitionBy=table.partition_by)
         return folder

@@ -12,6 +12,9 @@ from scholarweave.operators.neighbourhoods import Neighbourhoods
 from scholarweave.operators.recommend import METHOD_CODES, SIMILARITY, with_match_names
 from scholarweave.operators.search import visits_to
 from scholarweave.operators.similarity import most_similar
+from scholarweave.plans.partitioning import key_filters
+from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.workspace import materialize
 from scholarweave.sources.store import Store, Table
 from scholarweave.streaming.repeats import first_arrivals
 from scholarweave.streaming.running import BATCH_INTERVAL, for_each_batch
@@ -31,7 +34,7 @@ def track_coauthors(
     """Merge arriving authorships of known authors and articles into the co-author table."""
     return for_each_batch(
         authorships,
-        lambda batch, batch_id: table.merge(bibliography.links(AUTHOR, batch), batch_id),
+        lambda batch, batch_id: table.merge(bibliography.links_of_batch(AUTHOR, batch), batch_id),
         table.store.progress,
         interval,
     )
@@ -45,20 +48,22 @@ def answer_visits(
 ) -> StreamingQuery:
     """Append similar authors to ``ANSWERS`` for each visit that asks for them, once per visit.
 
-    The neighbour sets are prepared once, at the start. A batch scores only the authors that it
-    asks about, each of them once however often they were visited.
+    Every author's list is made once, at the start, and kept in order of id. A batch only looks up
+    the authors that it asks about.
     """
-    sets = Neighbourhoods.of(bibliography.coauthors)
+    matches = most_similar(Neighbourhoods.of(bibliography.coauthors)).drop("shared")
+    matches = with_match_names(matches, bibliography.authors, "author_id")
+    lists = materialize(matches.orderBy("author_id"))
     asking = visits_to(visits, AUTHOR).where(F.col("method") == METHOD_CODES[SIMILARITY])
     asking = asking.select("visit_id", "id").dropna()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         if store.has_batch(batch_id):
             return
-        fresh = first_arrivals(batch, store.read(ANSWERS), "visit_id")
-        matches = most_similar(sets, fresh.select("id").distinct())
-        matches = with_match_names(matches, bibliography.authors, "author_id")
-        answers = fresh.withColumnRenamed("id", "author_id").join(matches, "author_id")
+        fresh = first_arrivals(batch, store.read(ANSWERS), "visit_id").toDF("visit_id", "author_id")
+        size = fresh.count()
+        nearby = lists.where(key_filters(fresh.select("author_id"), size)["author_id"])
+        answers = HotKeys.find(fresh, ["author_id"], size=size).join(fresh, nearby)
         store.commit(append={ANSWERS: answers}, batch_id=batch_id)
 
     return for_each_batch(asking, answer, store.progress, interval)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
+from scholarweave.incremental import ledger
 from scholarweave.incremental.coauthor_table import CoauthorTable
 from scholarweave.incremental.component_table import ComponentTable
 from scholarweave.incremental.recommendation_table import RecommendationTable
+from scholarweave.operators.neighbourhoods import Neighbourhoods
+from scholarweave.plans import limits
+from scholarweave.sources.store import Store
 from scholarweave.sources.tables import read_table
-from tests import brute_force
+from tests import brute_force, sites
 from tests.comparing import rows_of
 
 
@@ -51,3 +56,30 @@ def test_recommendations(spark, links, imports, tmp_path):
     assert [count > 0 for count in changes] == [True, True, True, False]
     expected = brute_force.best_matches(brute_force.similarities(links), 10)
     assert {(one, other): score for one, other, score in table.matches().collect()} == expected
+
+
+def test_a_small_import_rebuilds_only_the_sets_that_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(limits, "CROWD_SIZE", 20)
+    history, built, build = sites.lopsided_memberships(9, networks=12), [], Neighbourhoods.of
+    monkeypatch.setattr(Neighbourhoods, "of", lambda net: built.append(net.size) or build(net))
+    (crowd, size), *_, (small, _) = Counter(group for _, group in history).most_common()
+    insider = next(member for member, group in history if group == crowd)
+    assert size > limits.CROWD_SIZE
+
+    table, links = RecommendationTable(spark, str(tmp_path)), set()
+    for part in (history, history[:3], [(insider, small)], [(-1, small)], [(-1, crowd)]):
+        table.refresh(spark.createDataFrame(part, "author_id long, article_id long"))
+        links.update(part)
+        expected = brute_force.best_matches(brute_force.similarities(sorted(links)), 10)
+        assert {(one, other): score for one, other, score in table.matches().collect()} == expected
+    assert [size < len(history) / 2 for size in built] == [False, True, True, False]
+
+
+def test_a_small_batch_reads_little_of_the_ledger(spark, tmp_path):
+    store, size = Store(spark, str(tmp_path)), 1_000_000
+    history = spark.range(size).selectExpr("id AS author_id", "id * 7919 % 250000 AS article_id")
+    store.commit(append={ledger.LINKS: history})
+    nearby = ledger.links_near(store, history.where("author_id = 77"), 1)
+    assert len(nearby.collect()) == 4
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= size / 20
