@@ -1,13 +1,15 @@
 """Strongly connected components of a directed graph.
 
-Every node is coloured with the lowest-numbered node that reaches it and the lowest-numbered node
-that it reaches (Orzan, 2004). Where both are the same node, the component is found. All members
-of any other component have equal colours, so the rest falls apart into independent pieces. Small
-pieces are solved inside tasks, and large ones are coloured again (Slota et al., 2014).
+Nodes that no edge enters or none leaves are on no cycle, and are trimmed first. Every other node
+is coloured with the lowest-numbered node that reaches it and the lowest-numbered node that it
+reaches (Orzan, 2004). Where both are the same node, the component is found. All members of any
+other component have equal colours, so the rest falls apart into independent pieces. Small pieces
+are solved inside tasks, and large ones are trimmed and coloured again (Slota et al., 2014).
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from itertools import count
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.operators.components import named_by_smallest
-from scholarweave.operators.link_list import Digraph, node_sizes, nodes_of
+from scholarweave.operators.link_list import Digraph, edges_among, node_sizes, nodes_of
 from scholarweave.plans import limits
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.loop import Loop
@@ -26,6 +28,8 @@ from scholarweave.plans.workspace import materialize, materialize_measured
 
 # Colours that are still travelling after this many steps are on long paths; shortcuts then pay.
 STEPS_BEFORE_SHORTCUTS = 24
+# Colours travel this many steps between two checkpoints.
+STEPS_PER_CHECKPOINT = 3
 
 
 def strong_components(graph: Digraph) -> DataFrame:
@@ -42,7 +46,7 @@ def strong_components(graph: Digraph) -> DataFrame:
         found.append(_solve_pieces(pieces.where(small), size))
         if size <= limits.MAX_EDGES_PER_PIECE:
             break
-        edges, size = materialize_measured(pieces.where(~small).select("src", "dst"))
+        edges, size = _trimmed(pieces.where(~small).select("src", "dst"))
 
     roots = union_all(found).groupBy(F.col("id").alias("number")).agg(F.min("root").alias("root"))
     return named_by_smallest(numbers.join(roots, "number").select("id", "root"), node_count)
@@ -69,7 +73,14 @@ def _numbered(graph: Digraph) -> DataFrame:
 
 def _numbered_edges(graph: Digraph, numbers: DataFrame) -> tuple[DataFrame, int]:
     edges = _with_ends(graph.edges.where(F.col("src") != F.col("dst")), numbers, "number")
-    return materialize_measured(edges.select("src_number", "dst_number").toDF("src", "dst"))
+    return _trimmed(edges.select("src_number", "dst_number").toDF("src", "dst"))
+
+
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges between nodes that are neither sources nor sinks, and their number."""
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
+    passable = ends.groupBy("id").agg((F.min("end") < F.max("end")).alias("both")).where("both")
+    return materialize_measured(edges_among(edges, passable))
 
 
 def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -105,12 +116,16 @@ def _lowest_ancestors(graph: Digraph, watched: Column | bool) -> DataFrame:
         own = F.greatest("id", F.bitwise_not("id")).alias("label")
         start = nodes_of(graph.edges).select("id", own, F.lit(True).alias("changed"))
         state, size = loop.save(start)
-        for step in count():
+        for step in count(1):
             offers = relay.send(state.where("changed").select("id", offer))
-            if step >= STEPS_BEFORE_SHORTCUTS:
+            if step > STEPS_BEFORE_SHORTCUTS:
                 offers = offers.unionByName(_shortcuts(state, size))
             best = offers.groupBy("id").agg(lowest).hint("shuffle_hash")
-            state, moved = loop.save(state.join(best, "id", "left").select("id", *accepted), moves)
+            state = state.join(best, "id", "left").select("id", *accepted)
+            if step % STEPS_PER_CHECKPOINT:
+                state = loop.advance(state)
+                continue
+            state, moved = loop.save(state, moves)
             if not moved:
                 return state
 
@@ -133,7 +148,10 @@ def _pieces(edges: DataFrame, colours: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _solve_pieces(pieces: DataFrame, size: int) -> DataFrame:
-    bundle = F.pmod("piece", F.lit(partitions_for(pieces.sparkSession, size))).alias("bundle")
+    """Pieces are solved in bundles, which on average are no larger than one piece may be."""
+    tasks = partitions_for(pieces.sparkSession, size)
+    n_bundles = max(tasks, math.ceil(size / limits.MAX_EDGES_PER_PIECE))
+    bundle = F.pmod("piece", F.lit(n_bundles)).alias("bundle")
     bundles = pieces.select("src", "dst", bundle).groupBy("bundle")
     return bundles.applyInPandas(_solve, "id bigint, root bigint")
 
