@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scholarweave import maintenance, services
+from scholarweave.plans.workspace import short_lived_tables
 from scholarweave.queries import (
     graph,
     groups,
@@ -22,6 +23,7 @@ from scholarweave.queries import (
     models,
     organisations,
     ranking,
+    recommenders,
     reviews,
     similarity,
     streams,
@@ -56,7 +58,17 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
 
 
 JOBS = _public_functions(
-    graph, organisations, lookup, ranking, groups, similarity, updates, reviews, streams, models
+    graph,
+    organisations,
+    lookup,
+    ranking,
+    groups,
+    similarity,
+    recommenders,
+    updates,
+    reviews,
+    streams,
+    models,
 )
 COMMANDS = {**JOBS, **_public_functions(services, maintenance)}
 
@@ -101,15 +113,17 @@ def _serve_until_signalled(query: StreamingQuery) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, in the active session if there is one."""
+    """Run one command, in the active session if there is one, and release its working tables."""
     options = vars(build_parser().parse_args(arguments))
     command, output = COMMANDS[options.pop("command")], options.pop("output", None)
-    result = command(SparkSession.getActiveSession() or create_session(), **options)
-    if isinstance(result, StreamingQuery):
-        _serve_until_signalled(result)
-    elif isinstance(result, str):
-        print(result)
-    elif output:
-        result.write.parquet(output)
-    else:
-        result.show(SHOWN_ROWS, truncate=SHOWN_WIDTH)
+    spark = SparkSession.getActiveSession() or create_session()
+    with short_lived_tables(spark):
+        result = command(spark, **options)
+        if isinstance(result, StreamingQuery):
+            _serve_until_signalled(result)
+        elif isinstance(result, str):
+            print(result)
+        elif output:
+            result.write.parquet(output)
+        else:
+            result.show(SHOWN_ROWS, truncate=SHOWN_WIDTH)

@@ -30,6 +30,8 @@ def _by_rank() -> list[Column]:
 
 def global_ranks(bibliography: Bibliography, label: str) -> DataFrame:
     """``(id, pagerank)`` of all authors or articles in their whole network."""
+    if label in bibliography.ranks:
+        return bibliography.ranks[label]
     network, entities = bibliography.network(label), bibliography.entities(label)
     return pagerank(network, entities, GLOBAL_ITERATIONS[label])
 

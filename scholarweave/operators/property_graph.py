@@ -23,6 +23,7 @@ ENDS = {
     "sameauthor": (ARTICLE, ARTICLE),
 }
 TYPES = tuple(ENDS)
+EVERYTHING = frozenset([*LABELS, *TYPES])
 # The types that pair up the ends of WRITE edges: which end is paired, and which one is shared.
 PAIRINGS = {"coauthor": ("src", "dst"), "sameauthor": ("dst", "src")}
 # The name under which the projection of everything is reported.
@@ -39,11 +40,13 @@ class PropertyGraph:
     """Vertices keyed by label and id, and edges whose weight counts parallel relationships.
 
     ``implied`` names the pairing types that belong to the graph without being listed in ``edges``.
+    ``contents`` names the labels and types that it covers, whether or not they have any rows.
     """
 
     vertices: DataFrame
     edges: DataFrame
     implied: tuple[str, ...] = ()
+    contents: frozenset[str] = EVERYTHING
 
     @classmethod
     def of(
@@ -59,7 +62,7 @@ class PropertyGraph:
         if "WRITE" in kept and "contain" in kept:
             bibliography.check_all_links()
         edges = [_typed(_pairs(bibliography, type_), type_) for type_ in kept]
-        return cls(vertices, union_all([no_edges, *edges]))
+        return cls(vertices, union_all([no_edges, *edges]), contents=contents_of(labels, types))
 
     @classmethod
     def compact(cls, bibliography: Bibliography, labels: Collection[str] = LABELS) -> PropertyGraph:
@@ -67,7 +70,7 @@ class PropertyGraph:
         if "WRITE" not in _kept_types(labels, TYPES):
             return cls.of(bibliography, labels)
         listed = cls.of(bibliography, labels, [type_ for type_ in TYPES if type_ not in PAIRINGS])
-        return replace(listed, implied=tuple(PAIRINGS))
+        return replace(listed, implied=tuple(PAIRINGS), contents=contents_of(labels))
 
     def project(
         self, labels: Collection[str] = LABELS, types: Collection[str] = TYPES
@@ -80,7 +83,9 @@ class PropertyGraph:
             for type_ in self.implied
             if type_ in kept
         ]
-        return PropertyGraph(self.vertices.where(F.col("label").isin(*labels)), union_all(edges))
+        vertices = self.vertices.where(F.col("label").isin(*labels))
+        contents = self.contents & contents_of(labels, types)
+        return PropertyGraph(vertices, union_all(edges), contents=contents)
 
     def undirected(self, type_: str) -> DataFrame:
         """``(src, dst, weight, reversed)``: each edge of one type in both orientations."""
@@ -111,6 +116,11 @@ class PropertyGraph:
         return self.edges.where(F.col("type") == "WRITE")
 
 
+def contents_of(labels: Collection[str], types: Collection[str] = TYPES) -> frozenset[str]:
+    """The labels and types that a projection keeps."""
+    return frozenset([*labels, *_kept_types(labels, types)])
+
+
 def _kept_types(labels: Collection[str], types: Collection[str]) -> list[str]:
     unknown = (set(labels) - set(LABELS)) | (set(types) - set(TYPES))
     if unknown:

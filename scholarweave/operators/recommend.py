@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from scholarweave.operators.bibliography import AUTHOR, Bibliography
 from scholarweave.operators.centrality import core
 from scholarweave.operators.neighbourhoods import Neighbourhoods
-from scholarweave.operators.search import named
+from scholarweave.operators.search import named, visits_to
 from scholarweave.operators.similarity import MATCHES, STEPS_THAT_MATTER, most_similar
-from scholarweave.plans.combining import append_absent
+from scholarweave.plans.combining import append_absent, union_all
 from scholarweave.plans.ranking import top_per_group
+from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.workspace import materialize, materialize_measured
 
 PAGERANK, SIMILARITY = "pagerank", "similarity"
 # What the page's form sends for each method.
@@ -58,6 +60,33 @@ def recommend(
     return found.select("position", "id", "name", F.col(method).alias("score"))
 
 
+def recommend_for_visits(
+    bibliography: Bibliography, visits: DataFrame, count: int = MATCHES
+) -> DataFrame:
+    """``(visit_id, method, position, id, name, score)`` for each visit that asks for authors.
+
+    A list is made once, however many visits ask for it, and similar authors are looked for only
+    around the visited names.
+    """
+    authors, method = bibliography.authors, F.col("method")
+    asking = visits_to(visits, AUTHOR).where(method.isin(*METHOD_CODES.values()))
+    asking, size = materialize_measured(asking.select("visit_id", "method", "id").distinct())
+    asking = HotKeys.find(asking, ["id"], size=size).join(asking, authors)
+    asking = materialize(asking.select("visit_id", "method", F.col("name").alias("page_name")))
+
+    central = core(bibliography, AUTHOR, count).withColumn("method", F.lit(METHOD_CODES[PAGERANK]))
+    by_rank = asking.join(F.broadcast(materialize(central)), "method")
+    asking = asking.where(method == METHOD_CODES[SIMILARITY])
+    names = asking.select(F.col("page_name").alias("name")).distinct()
+    covered = materialize(authors.join(names, "name", "semi"))
+    similar = similar_by_name(bibliography.around(covered, STEPS_THAT_MATTER), covered, count)
+    by_similarity = HotKeys.find(asking, ["page_name"], size=size).join(asking, similar)
+    return union_all(
+        found.select("visit_id", "method", "position", "id", "name", F.col(score).alias("score"))
+        for found, score in ((by_rank, PAGERANK), (by_similarity, SIMILARITY))
+    )
+
+
 def add_recommended(found: DataFrame, recommended: DataFrame) -> DataFrame:
     """``(id, name, origin)``: a search result and the recommended authors who are not in it."""
     return append_absent(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarweave.operators.bibliography import ARTICLE, AUTHOR, FIELD, Bibliography
 from scholarweave.operators.integrity import integrity_report
-from scholarweave.operators.property_graph import WHOLE_GRAPH, PropertyGraph
+from scholarweave.operators.property_graph import WHOLE_GRAPH, PropertyGraph, contents_of
 from scholarweave.operators.reports import link_counts
 from scholarweave.operators.search import first_named
 from scholarweave.plans.workspace import scratch_path
@@ -79,6 +79,7 @@ def vertex_scan(
     store = GraphStore(spark, location or scratch_path(spark, "vertices"))
     if not store.exists():
         store.write(PropertyGraph.of(Bibliography.read(spark, data_dir), types=()))
+    store.require(contents_of(labels, types=()))
     return store.graph().project(labels, types=()).vertices
 
 

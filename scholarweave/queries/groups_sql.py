@@ -81,3 +81,18 @@ EXACT_FIELD_SIZES = statement(
     FROM research_fields LEFT JOIN field_links ON field_id = id LEFT JOIN links USING (article_id)
     GROUP BY id, name ORDER BY id""",
 )
+
+AUTHOR_TRIANGLES = statement(
+    LINKS,
+    COAUTHORS,
+    "circles AS (SELECT src AS id, count(*) AS size FROM coauthors GROUP BY src)",
+    """corners AS (
+        SELECT unnest([a.src, a.dst, b.dst]) AS id
+        FROM coauthors a JOIN coauthors b ON b.src = a.dst
+        JOIN coauthors c ON c.src = a.src AND c.dst = b.dst
+        WHERE a.src < a.dst AND b.src < b.dst)""",
+    """SELECT id, name, coalesce(size, 0) AS n_coauthors, coalesce(closed, 0) AS n_triangles,
+           CASE WHEN size > 1 THEN n_triangles / (size * (size - 1) / 2) END AS clustering
+    FROM authors LEFT JOIN circles USING (id)
+    LEFT JOIN (SELECT id, count(*) AS closed FROM corners GROUP BY id) USING (id)""",
+)

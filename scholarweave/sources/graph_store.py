@@ -8,9 +8,24 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarweave.operators.bibliography import ENTITY_TABLES, LABELS, LINK_TABLES, Bibliography
+from scholarweave.operators.bibliography import (
+    AUTHOR,
+    ENTITY_TABLES,
+    LABELS,
+    LINK_TABLES,
+    Bibliography,
+)
+from scholarweave.operators.centrality import global_ranks
 from scholarweave.operators.integrity import FINDING_SCHEMA, broken_links
-from scholarweave.operators.property_graph import EDGE_SCHEMA, ENDS, VERTEX_SCHEMA, PropertyGraph
+from scholarweave.operators.property_graph import (
+    EDGE_SCHEMA,
+    ENDS,
+    EVERYTHING,
+    VERTEX_SCHEMA,
+    PropertyGraph,
+    contents_of,
+)
+from scholarweave.operators.recommend import recommend_for_visits
 from scholarweave.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -18,10 +33,15 @@ log = logging.getLogger(__name__)
 VERTICES = Table("vertices", VERTEX_SCHEMA, partition_by="label")
 EDGES = Table("edges", EDGE_SCHEMA, partition_by="type")
 SET_ASIDE = Table("set_aside", FINDING_SCHEMA)
+AUTHOR_RANKS = Table("author_ranks", "id bigint, pagerank double")
 # The two types that hold the links as imported. The other four follow from them.
 _LINK_TYPES = ("WRITE", "contain")
 
 
+class PartialGraph(ValueError):
+    """A store lacks labels, types or ranks that a job needs, or would lose some by a write."""
+
+
 class GraphStore:
     """A graph at one location. It exists only once all of it has been written."""
 
@@ -32,38 +52,60 @@ class GraphStore:
         """Whether a load has completed here."""
         return self.store.exists()
 
+    def require(self, contents: frozenset[str] = EVERYTHING) -> None:
+        """Refuse a store that is unfinished, or lacks some of these labels and types."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.store.location} holds no graph")
+        if missing := ", ".join(sorted(contents - self._contents())):
+            raise PartialGraph(f"{self.store.location} holds part of a graph, without {missing}")
+
     def write(self, graph: PropertyGraph, set_aside: DataFrame | None = None) -> None:
-        """Replace the stored graph, and the record of rows that were left out of it."""
+        """Replace the stored graph by one that covers as much, and the rows left out of it."""
+        if lost := ", ".join(sorted(self._contents() - graph.contents)):
+            raise PartialGraph(f"the graph at {self.store.location} would lose {lost}")
         if set_aside is None:
             set_aside = self.set_aside().limit(0)
         tables = {VERTICES: graph.vertices, EDGES: graph.edges, SET_ASIDE: set_aside}
-        self.store.commit(replace=tables, notes={"implied": list(graph.implied)})
+        notes = {"implied": graph.implied, "contents": sorted(graph.contents), "ranked": False}
+        self.store.commit(replace=tables, notes=notes)
 
     def load(self, bibliography: Bibliography) -> None:
         """Store the graph with all edges listed. Broken link rows are set aside with the reason."""
         self.write(PropertyGraph.of(bibliography), broken_links(bibliography))
 
     def load_if_absent(self, bibliography: Bibliography, labels: Collection[str] = LABELS) -> bool:
-        """Store the graph in its compact form unless one is there, and tell if it was stored."""
+        """Store the graph in its compact form unless one is there, and tell if it was stored.
+
+        A stored graph that covers less than this one does not pass for it, and is reported.
+        """
         if self.exists():
+            self.require(contents_of(labels))
             log.warning("Skipped the load: %s already holds a graph", self.store.location)
             return False
         self.write(PropertyGraph.compact(bibliography, labels), broken_links(bibliography))
         return True
 
+    def rank_if_unranked(self) -> None:
+        """Rank all authors of the stored graph, and keep the ranks until the graph is replaced."""
+        bibliography = self.bibliography()
+        if AUTHOR not in bibliography.ranks:
+            ranks = global_ranks(bibliography, AUTHOR)
+            self.store.commit(replace={AUTHOR_RANKS: ranks}, notes={"ranked": True})
+
     def graph(self) -> PropertyGraph:
         """The stored graph. Projecting it reads only the folders of the kept labels and types."""
-        if not self.exists():
-            raise FileNotFoundError(f"{self.store.location} holds no graph")
+        self.require(frozenset())
+        vertices, edges = self.store.read(VERTICES), self.store.read(EDGES)
         implied = tuple(self.store.notes()["implied"])
-        return PropertyGraph(self.store.read(VERTICES), self.store.read(EDGES), implied)
+        return PropertyGraph(vertices, edges, implied, self._contents())
 
     def set_aside(self) -> DataFrame:
         """``(table_name, finding, row)`` for the input that did not enter the graph."""
         return self.store.read(SET_ASIDE)
 
     def bibliography(self) -> Bibliography:
-        """The stored entities and links, for operators to run on in place of the raw tables."""
+        """The whole graph and its ranks, for operators to run on in place of the raw tables."""
+        self.require()
         graph = self.graph()
         tables = {
             table: graph.vertices.where(F.col("label") == label).select("id", "name")
@@ -73,4 +115,21 @@ class GraphStore:
             start, end = ENDS[type_]
             links = graph.edges.where(F.col("type") == type_).select("src", "dst")
             tables[LINK_TABLES[start]] = links.toDF(f"{start}_id", f"{end}_id")
-        return Bibliography(tables)
+        ranks = {AUTHOR: self.store.read(AUTHOR_RANKS)} if self.store.notes().get("ranked") else {}
+        return Bibliography(tables, checked=True, ranks=ranks)
+
+    def recommendations(self, visits: DataFrame) -> DataFrame:
+        """Answer page visits from the stored graph and ranks alone, which stay as they are."""
+        bibliography = self.bibliography()
+        if AUTHOR not in bibliography.ranks:
+            raise PartialGraph(f"the authors at {self.store.location} have not been ranked")
+        return recommend_for_visits(bibliography, visits)
+
+    def _contents(self) -> frozenset[str]:
+        return frozenset(self.store.notes().get("contents", EVERYTHING) if self.exists() else ())
+
+
+def open_bibliography(spark: SparkSession, location: str) -> Bibliography:
+    """The graph that is stored at a location, or else the raw tables there."""
+    stored = GraphStore(spark, location)
+    return stored.bibliography() if stored.exists() else Bibliography.read(spark, location)

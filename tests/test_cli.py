@@ -7,6 +7,8 @@ from datetime import date
 import pytest
 
 from scholarweave import cli
+from scholarweave.plans.workspace import shared_folder
+from scholarweave.sources import files
 from scholarweave.sources.graph_store import GraphStore
 from tests.comparing import column_of
 
@@ -25,6 +27,14 @@ def test_a_result_can_be_written(spark, small_dir, tmp_path):
     assert column_of(spark.read.parquet(output), "id") == [3, 4, 5, 6, 7]
 
 
+def test_a_finished_command_leaves_no_working_tables(spark, small_dir, tmp_path):
+    tables = f"{shared_folder(spark)}/scratch-*/*"
+    before = files.matching(spark, tables)
+    cli.main(["author_degree", small_dir, "--output", str(tmp_path / "result")])
+    assert files.matching(spark, tables) == before
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 6
+
+
 def test_a_scorer_can_be_named(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["review_custom_scorer", awkward_dir, "--score", "builtins:len", "--output", output])

@@ -9,14 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scholarweave import maintenance
+from scholarweave.operators import centrality
 from scholarweave.operators.bibliography import AUTHOR, FIELD, Bibliography
 from scholarweave.operators.property_graph import PropertyGraph
 from scholarweave.operators.scoring import Lexicon
-from scholarweave.queries import graph
+from scholarweave.queries import graph, ranking, recommenders, similarity
 from scholarweave.sources import graph_dump, store
-from scholarweave.sources.graph_store import GraphStore
+from scholarweave.sources.graph_store import GraphStore, PartialGraph
 from scholarweave.sources.review_store import ReviewStore
 from scholarweave.sources.store import Store, Table, keep_latest, keep_sums
+from scholarweave.sources.tables import read_table
 from tests import sites
 from tests.comparing import column_of, plan_of, rows_of
 
@@ -83,6 +85,43 @@ class TestGraphStore:
         with pytest.raises(ValueError, match="cites"):
             stored.graph().project(types=["cites"])
 
+    def test_a_partial_graph_does_not_pass_for_the_whole(self, spark, small_dir, tmp_path):
+        location = str(tmp_path)
+        graph.vertex_scan(spark, small_dir, location=location)
+        for job in (graph.graph_load_if_absent, recommenders.recommendations_from_store):
+            with pytest.raises(PartialGraph, match="without WRITE"):
+                job(spark, small_dir, location=location)
+
+        edges = graph.graph_build(spark, small_dir, location=location).count()
+        with pytest.raises(PartialGraph, match="would lose"):
+            graph.graph_projection(spark, small_dir, location=location)
+        assert GraphStore(spark, location).graph().edges.count() == edges
+
+    def test_requests_are_answered_from_the_store(self, spark, awkward_dir, tmp_path, monkeypatch):
+        location, logged = str(tmp_path / "graph"), sites.awkward()["page_visits"]
+        visits_dir = sites.write_site(tmp_path / "site", {"page_visits": logged})
+        stored, visits = GraphStore(spark, location), read_table(spark, visits_dir, "page_visits")
+        with pytest.raises(FileNotFoundError):
+            stored.recommendations(visits)
+        graph.graph_build(spark, awkward_dir, location=location)
+        with pytest.raises(PartialGraph, match="ranked"):
+            stored.recommendations(visits)
+        first = recommenders.recommendations_from_store(spark, awkward_dir, location=location)
+        jobs = (similarity.recommend_authors, ranking.search_authors_ranked)
+        from_tables = [rows_of(job(spark, awkward_dir)) for job in jobs]
+
+        written = sorted(tmp_path.rglob("*"))
+        with monkeypatch.context() as patch:
+            patch.delattr(centrality, "pagerank")
+            patch.delattr(Bibliography, "with_known_ends")
+            assert [rows_of(job(spark, location)) for job in jobs] == from_tables
+            again = recommenders.recommendations_from_store(spark, visits_dir, location=location)
+            assert rows_of(again) == rows_of(first) != []
+        assert sorted(tmp_path.rglob("*")) == written
+
+        graph.graph_build(spark, visits_dir, location=location)
+        assert stored.bibliography().ranks == {}
+
     def test_broken_rows_are_set_aside_with_the_reason(self, spark, tmp_path):
         authorships = [(1, 101, None), (1, 101, sites.at(3, 1)), (None, 101, None), (1, 999, None)]
         data_dir = sites.write_site(tmp_path / "site", {**sites.SMALL, "authorships": authorships})
@@ -117,6 +156,15 @@ class TestDump:
             graph_dump.restore(str(tmp_path), GraphStore(spark, str(tmp_path / "graph")))
 
 
+def test_a_backtest_saves_precision_and_recall(spark, tmp_path):
+    later = [(1, 106, sites.at(11, 1)), (4, 106, sites.at(11, 1))]
+    site = {**sites.SMALL, "authorships": [*sites.SMALL["authorships"], *later]}
+    location = str(tmp_path / "scores")
+    recommenders.recommender_backtest(spark, sites.write_site(tmp_path, site), location=location)
+    expected = [("pagerank", round(2 / 14, 6), 1.0), ("similarity", round(2 / 6, 6), 1.0)]
+    assert rows_of(spark.read.parquet(location)) == expected
+
+
 def test_the_files_for_drawing(spark, small_dir, tmp_path):
     graph.author_network_export(spark, small_dir, name="Ed Moss", location=str(tmp_path))
     assert _json_lines(tmp_path / "nodes") == [
