@@ -13,7 +13,7 @@ from scholarweave.functions.text import words
 from scholarweave.operators.bibliography import Bibliography
 from scholarweave.plans.partitioning import across_cores
 from scholarweave.plans.ranking import top_per_group
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 FOLDS = 5
@@ -45,7 +45,7 @@ def predict_fields(bibliography: Bibliography, folds: int = FOLDS) -> DataFrame:
     rules = materialize(_rules(examples, labels, bibliography.fields, folds))
     by_trust = [F.desc("reliability"), "field_id"]
     asked = uses(F.col("words"))
-    options = HotKeys.find(asked, ["word", "fold"], size=size).join(asked, rules)
+    options = salted_join(asked, rules, ["word", "fold"], size)
     best = top_per_group(options, ["id"], by_trust, 1).select("id", "field_id")
     # One row for each fold.
     commonest = top_per_group(rules.where(F.col("word") == _ANY_TITLE), ["fold"], by_trust, 1)

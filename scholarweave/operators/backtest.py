@@ -18,7 +18,7 @@ from scholarweave.operators.recommend import METHOD_CODES, PAGERANK, SIMILARITY
 from scholarweave.operators.similarity import MATCHES, most_similar
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.concurrency import in_parallel
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 _LISTED = ["id", "other", "position", "method"]
@@ -36,7 +36,7 @@ def backtest(bibliography: Bibliography, cutoff: date, count: int = MATCHES) ->
     links, size = materialize_measured(links.toDF("id", "group", "new"))
     past = Network(links.where("NOT new").drop("new"), size)
     grown = links.where("new").select("group").distinct()
-    seats = materialize(HotKeys.find(links, ["group"], size=size).join(links, grown, "semi"))
+    seats = materialize(salted_join(links, grown, ["group"], size, "semi"))
 
     partners, similar, central = in_parallel(
         past.spark,

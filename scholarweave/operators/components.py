@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scholarweave.operators.network import Network
 from scholarweave.plans import limits
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 # Multiplying by an odd number permutes the 64-bit ids. This one is 2^64 over the golden ratio.
@@ -84,7 +84,7 @@ def merge_groups(groups: DataFrame) -> DataFrame:
     labelled, size = levels.pop()
     for roots, size in reversed(levels):
         above = labelled.toDF("root", "top")
-        lifted = HotKeys.find(roots, ["root"], size=size).join(roots, above, "left")
+        lifted = salted_join(roots, above, ["root"], size, "left")
         labelled = lifted.select("id", F.coalesce("top", "root").alias("root"))
     return named_by_smallest(labelled, size)
 

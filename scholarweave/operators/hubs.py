@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from scholarweave.operators.neighbourhoods import BLOCK, GROUP, PAIR
 from scholarweave.plans import limits
 from scholarweave.plans.ranking import top_per_group
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 _ALIKE = ["bundle", "profile"]
@@ -62,7 +62,7 @@ def contenders(
     same_list = [*_ALIKE, "size1"]
     best = top_per_group(best, same_list, [merit.desc(), "node2"], places)
     asking = asking.withColumnsRenamed({"id": "node1", "size": "size1"})
-    listed = HotKeys.find(asking, same_list, size=size).join(asking, best)
+    listed = salted_join(asking, best, same_list, size)
     return listed.where(F.col("node1") != F.col("node2")).select(*PAIR, "shared", "tied")
 
 

@@ -14,6 +14,7 @@ from scholarweave.operators.bibliography import (
     Bibliography,
 )
 from scholarweave.plans.combining import totals_with_zeros, union_all
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.workspace import materialize
 
@@ -78,10 +79,11 @@ def _diagnose(
     bibliography: Bibliography, label: str, rows: DataFrame, otherwise: str | None
 ) -> DataFrame:
     ends = [f"{end}_id" for end in (label, ARTICLE)]
-    checked = rows
+    checked, size = rows, bibliography.link_rows(label).count()
     for end in (label, ARTICLE):
         known = bibliography.entities(end).select("id", F.lit(True))
-        checked = checked.join(known.toDF(f"{end}_id", f"{end}_known"), f"{end}_id", "left")
+        known = known.toDF(f"{end}_id", f"{end}_known")
+        checked = salted_join(checked, known, [f"{end}_id"], size, "left")
     finding = (
         F.when(F.isnull(ends[0]) | F.isnull(ends[1]), "null_id")
         .when(F.isnull(f"{label}_known") | F.isnull("article_known"), "unknown_id")

@@ -14,6 +14,7 @@ from scholarweave.operators.search import visits_to
 from scholarweave.operators.similarity import most_similar
 from scholarweave.operators.traversal import articles_of, linked_to
 from scholarweave.plans.combining import union_all
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize
 
 
@@ -77,7 +78,8 @@ def visited_article_pages(bibliography: Bibliography, visits: DataFrame) -> Data
         .agg(F.count_distinct("visit_id").alias("visits"))
     )
     by_title = by_id.join(articles, "article_id").groupBy("title").agg(F.sum("visits"))
-    covered = articles.join(materialize(by_title.toDF("title", "visits")), "title")
+    by_title = materialize(by_title.toDF("title", "visits"))
+    covered = salted_join(articles, by_title, ["title"], articles.count())
     entries = union_all(
         linked_to(bibliography, covered, label).withColumn("label", F.lit(label))
         for label in (AUTHOR, FIELD)
@@ -95,7 +97,8 @@ def visited_author_pages(bibliography: Bibliography, visits: DataFrame) -> DataF
     by_id = visits_to(visits, AUTHOR).groupBy("id").agg(F.max(asked).alias("asked"))
     by_name = by_id.join(bibliography.authors, "id").groupBy("name").agg(F.max("asked"))
     by_name = materialize(by_name.toDF("name", "asked"))
-    covered = materialize(bibliography.authors.join(by_name, "name"))
+    authors = bibliography.authors
+    covered = materialize(salted_join(authors, by_name, ["name"], authors.count()))
     owners = covered.select("name", "id").toDF("page_name", "author_id")
     articles = articles_of(bibliography, owners)
     related = similar_by_name(bibliography, covered.where("asked")).drop("position")

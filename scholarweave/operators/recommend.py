@@ -12,7 +12,7 @@ from scholarweave.operators.search import named, visits_to
 from scholarweave.operators.similarity import MATCHES, STEPS_THAT_MATTER, most_similar
 from scholarweave.plans.combining import append_absent, union_all
 from scholarweave.plans.ranking import top_per_group
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 PAGERANK, SIMILARITY = "pagerank", "similarity"
@@ -71,7 +71,7 @@ def recommend_for_visits(
     authors, method = bibliography.authors, F.col("method")
     asking = visits_to(visits, AUTHOR).where(method.isin(*METHOD_CODES.values()))
     asking, size = materialize_measured(asking.select("visit_id", "method", "id").distinct())
-    asking = HotKeys.find(asking, ["id"], size=size).join(asking, authors)
+    asking = salted_join(asking, authors, ["id"], size)
     asking = materialize(asking.select("visit_id", "method", F.col("name").alias("page_name")))
 
     central = core(bibliography, AUTHOR, count).withColumn("method", F.lit(METHOD_CODES[PAGERANK]))
@@ -80,7 +80,7 @@ def recommend_for_visits(
     names = asking.select(F.col("page_name").alias("name")).distinct()
     covered = materialize(authors.join(names, "name", "semi"))
     similar = similar_by_name(bibliography.around(covered, STEPS_THAT_MATTER), covered, count)
-    by_similarity = HotKeys.find(asking, ["page_name"], size=size).join(asking, similar)
+    by_similarity = salted_join(asking, similar, ["page_name"], size)
     return union_all(
         found.select("visit_id", "method", "position", "id", "name", F.col(score).alias("score"))
         for found, score in ((by_rank, PAGERANK), (by_similarity, SIMILARITY))

@@ -10,6 +10,7 @@ from scholarweave.operators.components import connected_components
 from scholarweave.operators.neighbourhoods import partner_counts
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.ranking import top_per_group
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize
 
 # Sketches of 2^14 registers have a standard error of 0.8%.
@@ -52,7 +53,8 @@ def namesake_report(bibliography: Bibliography) -> DataFrame:
         .agg(F.count("*").alias("n_authors"), F.min("id").alias("first_id"))
         .where(F.col("n_authors") > 1)
     )
-    bearers = bibliography.authors.join(names, "name").select("id", "first_id")
+    authors = bibliography.authors
+    bearers = salted_join(authors, names, ["name"], authors.count()).select("id", "first_id")
     articles = (
         bibliography.links(AUTHOR)
         .join(bearers.withColumnRenamed("id", "author_id"), "author_id")

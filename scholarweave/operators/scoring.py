@@ -15,7 +15,7 @@ from scholarweave.functions import sentiment
 from scholarweave.functions.reuse import let
 from scholarweave.functions.text import TOKEN, tokens
 from scholarweave.plans import limits
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 from scholarweave.sources.tables import read_table
 
@@ -88,7 +88,7 @@ class Lexicon:
         listed = HotKeys.find(uses, ["word"], size=size).join(uses, self.words)
         entries = F.collect_list(F.struct("word", *sentiment.ENTRY_FIELDS)).alias(_ENTRIES)
         by_text = materialize(listed.groupBy(_DIGEST).agg(entries))
-        return HotKeys.find(keyed, [_DIGEST], size=size).join(keyed, by_text, "left").drop(_DIGEST)
+        return salted_join(keyed, by_text, [_DIGEST], size, "left").drop(_DIGEST)
 
 
 def python_scorer(score: Callable[[str], float]) -> Scorer:

@@ -22,7 +22,7 @@ from scholarweave.plans import limits
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.partitioning import across_cores
 from scholarweave.plans.ranking import top_per_group
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 RESULTS = 15
@@ -147,8 +147,8 @@ def answer_search_form(vertices: DataFrame, requests: DataFrame, count: int = RE
     ]
     asked = requests.select("request_id", F.inline(F.array(*boxes)))
     asked = asked.where(F.col("query") != "")
-    hot = HotKeys.find(asked, _QUERY, size=requests.count())
-    answered = hot.join(asked.distinct(), search_many(vertices, asked, count))
+    answers = search_many(vertices, asked, count)
+    answered = salted_join(asked.distinct(), answers, _QUERY, requests.count())
     return answered.select("request_id", "label", "position", "status", "id", "name")
 
 
@@ -181,7 +181,8 @@ def look_up_visits(vertices: DataFrame, visits: DataFrame) -> DataFrame:
         .when(F.col("found"), "found")
         .otherwise("not_found")
     )
-    looked_up = asked.join(known.where(F.col("page").isin(*PAGE_LABELS)), ["page", "id"], "left")
+    pages = known.where(F.col("page").isin(*PAGE_LABELS))
+    looked_up = salted_join(asked, pages, ["page", "id"], visits.count(), "left")
     return looked_up.select("visit_id", "page", "id", status.alias("status"), "name")
 
 

@@ -23,7 +23,7 @@ from scholarweave.plans import limits
 from scholarweave.plans.combining import union_all
 from scholarweave.plans.loop import Loop
 from scholarweave.plans.partitioning import partitions_for
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 # Colours that are still travelling after this many steps are on long paths; shortcuts then pay.
@@ -42,7 +42,7 @@ def strong_components(graph: Digraph) -> DataFrame:
     while size:
         colours = materialize(_colours(edges, size))
         found.append(colours.where(settled).select("id", F.col("colour.ahead").alias("root")))
-        pieces, size = _pieces(edges, colours.where(~settled))
+        pieces, size = _pieces(edges, size, colours.where(~settled))
         found.append(_solve_pieces(pieces.where(small), size))
         if size <= limits.MAX_EDGES_PER_PIECE:
             break
@@ -72,7 +72,8 @@ def _numbered(graph: Digraph) -> DataFrame:
 
 
 def _numbered_edges(graph: Digraph, numbers: DataFrame) -> tuple[DataFrame, int]:
-    edges = _with_ends(graph.edges.where(F.col("src") != F.col("dst")), numbers, "number")
+    edges = graph.edges.where(F.col("src") != F.col("dst"))
+    edges = _with_ends(edges, graph.size, numbers, "number")
     return _trimmed(edges.select("src_number", "dst_number").toDF("src", "dst"))
 
 
@@ -83,9 +84,10 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(edges_among(edges, passable))
 
 
-def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+def _with_ends(edges: DataFrame, size: int, nodes: DataFrame, column: str) -> DataFrame:
     for end in ("src", "dst"):
-        edges = edges.join(nodes.select("id", column).toDF(end, f"{end}_{column}"), end)
+        named = nodes.select("id", column).toDF(end, f"{end}_{column}")
+        edges = salted_join(edges, named, [end], size)
     return edges
 
 
@@ -135,12 +137,13 @@ def _shortcuts(state: DataFrame, size: int) -> DataFrame:
     ancestor = F.when(F.col("id") >= 0, F.col("label")).otherwise(F.bitwise_not("label"))
     asking = state.select("id", ancestor.alias("ancestor"))
     answers = state.select("id", "label").toDF("ancestor", "offer")
-    return HotKeys.find(asking, ["ancestor"], size=size).join(asking, answers).select("id", "offer")
+    return salted_join(asking, answers, ["ancestor"], size).select("id", "offer")
 
 
-def _pieces(edges: DataFrame, colours: DataFrame) -> tuple[DataFrame, int]:
+def _pieces(edges: DataFrame, size: int, colours: DataFrame) -> tuple[DataFrame, int]:
     """The edges between equal colours, as ``(src, dst, piece, piece_size)``, and their number."""
-    inside = _with_ends(edges, colours, "colour").where(F.col("src_colour") == F.col("dst_colour"))
+    coloured = _with_ends(edges, size, colours, "colour")
+    inside = coloured.where(F.col("src_colour") == F.col("dst_colour"))
     piece = F.xxhash64("src_colour").alias("piece")
     inside, size = materialize_measured(inside.select("src", "dst", piece))
     hot = HotKeys.find(inside, ["piece"], size=size)

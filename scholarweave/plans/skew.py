@@ -63,7 +63,8 @@ class HotKeys:
         """Put each row in one slice of its key, chosen by content so that retries agree."""
         if not self:
             return rows
-        return self._with_slice(rows, F.pmod(F.xxhash64(*rows.columns), self._count()).cast("int"))
+        content = [F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes]
+        return self._with_slice(rows, F.pmod(F.xxhash64(*content), self._count()).cast("int"))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row in every slice of its key."""
@@ -96,6 +97,13 @@ class HotKeys:
         return F.coalesce(_SLICES, F.lit(1))
 
 
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], size: int, how: str = "inner"
+) -> DataFrame:
+    """Join at most ``size`` rows to another table, with their hot keys split if they have any."""
+    return HotKeys.find(rows, key, size=size).join(rows, other, how)
+
+
 def join_in_slices(
     rows: DataFrame, other: DataFrame, key: str, count: str, partitions: int | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from scholarweave.operators.recommend import METHOD_CODES, SIMILARITY, with_matc
 from scholarweave.operators.search import visits_to
 from scholarweave.operators.similarity import most_similar
 from scholarweave.plans.partitioning import key_filters
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize
 from scholarweave.sources.store import Store, Table
 from scholarweave.streaming.repeats import first_arrivals
@@ -63,7 +63,7 @@ def answer_visits(
         fresh = first_arrivals(batch, store.read(ANSWERS), "visit_id").toDF("visit_id", "author_id")
         size = fresh.count()
         nearby = lists.where(key_filters(fresh.select("author_id"), size)["author_id"])
-        answers = HotKeys.find(fresh, ["author_id"], size=size).join(fresh, nearby)
+        answers = salted_join(fresh, nearby, ["author_id"], size)
         store.commit(append={ANSWERS: answers}, batch_id=batch_id)
 
     return for_each_batch(asking, answer, store.progress, interval)
