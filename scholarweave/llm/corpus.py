@@ -52,6 +52,14 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return one_per_id(documents.select("doc_id", text_or_empty().alias("text")), "doc_id", "text")
 
 
+def narrow_side(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join, where it grows with the corpus.
+
+    It is then hashed partition by partition: never broadcast, and the other side is never sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def unwrap_rows(wrapped: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The fields of the struct ``row`` as columns, with ``added`` ones after or instead of them.
 

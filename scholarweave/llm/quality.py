@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.functions.reuse import computed_once, let
-from scholarweave.llm.corpus import WORD, staged_work, text_or_empty, unwrap_rows
-from scholarweave.plans.skew import HotKeys
+from scholarweave.llm.corpus import WORD, narrow_side, staged_work, text_or_empty, unwrap_rows
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -120,7 +120,7 @@ def _removals(documents: DataFrame, host: str, rules: QualityRules) -> DataFrame
     with staged_work(documents.sparkSession) as result:
         lines, size = materialize_measured(_hashed_lines(documents, host))
         frequent = materialize(_frequent_lines(lines, rules))
-        removed = HotKeys.find(lines, ["line"], size=size).join(lines, frequent, "semi")
+        removed = salted_join(lines, frequent, ["line"], size, "semi")
         lost = F.collect_set(F.struct("place", "chars"))
         chars = F.aggregate(lost["chars"], F.lit(0).cast("long"), lambda total, more: total + more)
         by_row = removed.groupBy("key").agg(lost["place"].alias("places"), chars.alias("chars"))
@@ -159,7 +159,7 @@ def judge_quality(
         _row_key(host).alias("key"),
         computed_once(text_measures(text_or_empty(), rules.repeat_window)).alias("measures"),
     )
-    joined = measured.join(_removals(documents, host, rules), "key", "left")
+    joined = measured.join(narrow_side(_removals(documents, host, rules)), "key", "left")
     measures, places = F.col("measures"), F.col("places")
     removed_chars = F.coalesce("chars", F.lit(0))
     base_failed = (measures["n_words"] < rules.min_words) | (
