@@ -40,24 +40,26 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright disqus gdpr login modal newsletter "
-    "notice pager pagination popup promo recommended related replies reply share sharing signup "
-    "social sponsor sponsored subscribe".split()
+    "commentlist comments consent cookie cookies copyright disclaimer disqus feedback gdpr login "
+    "modal newsletter notice pager pagination popup promo recommended related replies reply "
+    "respond responses share sharing signup social sponsor sponsored subscribe trending".split()
 )
 # These mark furniture too, but are also found on what wraps the article or its headline.
 _LAYOUT_WORDS = frozenset(
-    "ad ads aside banner foot footer form header masthead menu nav navbar navigation rail side "
-    "sidebar toolbar topbar widget".split()
+    "ad ads alert aside banner discussion foot footer form header legal masthead menu nav navbar "
+    "navigation rail side sidebar toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# Classes that begin so tell about a page's state or topic, not about the element.
-_STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+# This much of a class tells about the page's state or topic, not about the element.
+_STATE = re.compile(r"(?:^(?:is|tag|category)|\b(?:has|with|no))-.*")
 
 # A container passes this share of its text on to the score of the one around it.
 _PASSED_ON = 0.6
 _ARTICLE_BONUS = 4.0
 _HEADLINE_BONUS = 2.0
 _CONTENT_BONUS = 1.5
+# A container with this much text beside the headline keeps that bonus to itself.
+_ARTICLE_CHARS = 400
 # A list or box is a menu if it has so many links, and they make up this share of its text.
 _MENU_LINKS = 3
 _MENU_SHARE = 0.8
@@ -87,6 +89,7 @@ class Element:
     layout: bool = False
     bonus: float = 1.0
     in_link: bool = False
+    in_article: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -101,16 +104,17 @@ class Element:
 
 
 def _element(tag: str, markup: str, parent: Element) -> Element:
-    element = Element(tag, parent, tag, tag in _FURNITURE_TAGS, tag in _LAYOUT_WORDS)
+    layout = tag in _LAYOUT_WORDS and not (tag == "header" and parent.in_article)
+    element = Element(tag, parent, tag, tag in _FURNITURE_TAGS, layout)
     if tag in ("article", "main"):
         element.bonus = _ARTICLE_BONUS if tag == "article" else _CONTENT_BONUS
     element.has_article = tag in ("article", "main", "h1")
-    element.in_link = parent.in_link
+    element.in_link, element.in_article = parent.in_link, parent.in_article or tag == "article"
     if not markup:
         return element
     attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(markup.lower())}
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    names = [re.findall("[a-z]+", name) for name in names if not name.startswith(_STATE_PREFIXES)]
+    names = [words for name in names if (words := re.findall("[a-z]+", _STATE.sub("", name)))]
     words = {word for name in names for word in name}
     if names:
         element.step = f"{tag}.{'-'.join(names[0])}"
@@ -223,7 +227,8 @@ class Page:
             is_box = element.tag in _CONTAINERS and element.step != "section"
             parent.points += element.points * (_PASSED_ON if is_box else 1)
             parent.has_article |= element.has_article
-            parent.has_headline |= element.has_headline and not element.layout
+            complete = is_box and element.points >= _ARTICLE_CHARS
+            parent.has_headline |= element.has_headline and not (element.layout or complete)
         for element in self._elements[1:]:
             element.furniture |= element.parent.furniture
 
