@@ -143,6 +143,8 @@ def nearest_neighbours(
     def in_cells(vectors: DataFrame, own: str, other: str, n_others: int) -> GroupedData:
         copies = F.explode(F.sequence(F.lit(0), F.lit(n_others - 1)))
         placed = vectors.withColumnRenamed("block", own).withColumn(other, copies)
+        # Spark prunes a column from the second table of a cogroup if the first has the very same.
+        placed = placed.toDF(*placed.columns)
         # Cells are small for their work, so Spark must not merge them by size.
         return placed.repartition(2 * n_rows * n_columns, *_CELL).groupBy(*_CELL)
 
