@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.llm.corpus import staged_work, text_or_empty, unwrap_rows
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 _TOKEN = "[a-z0-9]+"
@@ -130,12 +130,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         addresses, (size, most) = materialize_measured(rows.groupBy("address").count(), sizes)
         url_tokens = addresses.select("address", F.explode(tokens).alias("token"))
         index = materialize(index_rules(rules, url_tokens))
-        candidates = HotKeys.find(url_tokens, ["token"], size=size).join(url_tokens, index)
+        candidates = salted_join(url_tokens, index, ["token"], size)
         fitting = candidates.where(F.regexp_instr("address", F.col("regex")) > 0)
         best = F.min(F.struct((-F.col("priority")).alias("rank"), "verdict", "rule", "kind"))
         winners = result.keep(fitting.groupBy("address").agg(best.alias("best")))
 
-    judged = HotKeys.find(rows, ["address"], size=most).join(rows, winners, "left")
+    judged = salted_join(rows, winners, ["address"], most, "left")
     added = {"host": F.col("host"), "path": F.col("path")}
     added |= {"rule": F.col("best.rule"), "kind": F.col("best.kind")}
     return unwrap_rows(judged, added | {"verdict": F.coalesce("best.verdict", F.lit(default))})
