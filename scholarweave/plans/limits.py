@@ -1,5 +1,6 @@
 """The sizes at which a job changes its plan. They decide how work is done, not what it returns.
 
+An approximate job may find other matches under other limits, but keeps its bound on the error.
 Jobs read these when they run, so an application can adjust them to its cluster.
 """
 
