@@ -49,17 +49,6 @@ def keep_latest(*key: str) -> Merge:
     return merge
 
 
-def keep_latest_rows(key: str) -> Merge:
-    """The merge rule under which a write replaces all rows of the keys that it has."""
-
-    def merge(oldest: DataFrame, newer: DataFrame) -> DataFrame:
-        latest = newer.groupBy(key).agg(F.max(VERSION).alias(VERSION))
-        current = newer.join(latest, [key, VERSION], "semi")
-        return oldest.join(newer, key, "anti").unionByName(current)
-
-    return merge
-
-
 def keep_sums(*key: str) -> Merge:
     """The merge rule under which every write adds to the values of its key."""
 
