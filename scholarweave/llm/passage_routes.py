@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scholarweave.llm import parcels
 from scholarweave.llm.arrays import in_slices, places_within, run_starts, runs_of
-from scholarweave.llm.corpus import text_volume
+from scholarweave.llm.corpus import narrow_side, text_volume
 from scholarweave.llm.words import Words, window_hashes, window_minima
 from scholarweave.plans.workspace import materialize, materialize_measured
 
@@ -147,7 +147,7 @@ def pieces_and_routes(texts: DataFrame, window: int) -> tuple[DataFrame, DataFra
     suspects = rough.select(F.inline(ends)).distinct()
     suspects = suspects.groupBy("doc_id").agg(F.collect_list("piece").alias("pieces"))
     cut = partial(_cut_pieces, window=window)
-    pieces = texts.join(materialize(suspects), "doc_id")
+    pieces = texts.join(narrow_side(materialize(suspects)), "doc_id")
     pieces = pieces.mapInArrow(cut, "doc_id bigint, piece int, text string")
     pieces, volume = materialize_measured(pieces, F.sum(F.octet_length("text")))
     return pieces, _routes(pieces, volume or 0, window, gram=window).distinct()

@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from scholarweave.llm import passage_routes, suffix_automaton
 from scholarweave.llm.arrays import in_slices
-from scholarweave.llm.corpus import identified_texts, staged_work, text_or_empty, unwrap_rows
+from scholarweave.llm.corpus import (
+    identified_texts,
+    narrow_side,
+    staged_work,
+    text_or_empty,
+    unwrap_rows,
+)
 from scholarweave.llm.words import Words
 from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize_measured
@@ -36,6 +42,8 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 
 # Consecutive pieces share a shard, so that a copy of them need not visit several.
 _PIECES_IN_A_ROW = 16
+_PIECE = ["doc_id", "piece"]
+_MATCHES = "doc_id bigint, start bigint, end bigint"
 _CUT = "n_words bigint, spans array<struct<start: bigint, end: bigint>>, rest string"
 
 
@@ -62,6 +70,15 @@ def _stream_bundles(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterat
             yield pa.record_batch(list(columns), names=["doc_id", "start", "end"])
 
 
+def _automata(pieces: DataFrame, routes: DataFrame, shards: int) -> tuple[DataFrame, int]:
+    """``(shard, automaton)`` for the pieces that routes lead to, and their size in bytes."""
+    references = routes.select("to_id", "to_piece", "shard").toDF(*_PIECE, "shard").distinct()
+    # Shards are small for their work, so Spark must not merge them by size.
+    dealt = pieces.join(narrow_side(references), _PIECE).repartition(math.ceil(shards / 3), "shard")
+    automata = dealt.groupBy("shard").applyInArrow(_build_shard, "shard bigint, automaton binary")
+    return materialize_measured(automata, F.coalesce(F.sum(F.length("automaton")), F.lit(0)))
+
+
 def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, start, end)`` in words. Matches may overlap."""
     pieces, routes = passage_routes.pieces_and_routes(texts, min_words)
@@ -70,17 +87,10 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     shards = max(1, math.ceil(n_targets / PIECES_PER_SHARD))
     neighbourhood = F.xxhash64("to_id", F.floor(F.col("to_piece") / _PIECES_IN_A_ROW))
     routes = routes.withColumn("shard", F.pmod(neighbourhood, F.lit(shards)))
+    automata, size = _automata(pieces, routes, shards)
 
-    piece = ["doc_id", "piece"]
-    references = routes.select("to_id", "to_piece", "shard").toDF(*piece, "shard").distinct()
-    by_shard = references.join(pieces, piece).groupBy("shard")
-    automata = by_shard.applyInArrow(_build_shard, "shard bigint, automaton binary")
-    automata, size = materialize_measured(automata, F.sum(F.length("automaton")))
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        automata = F.broadcast(automata)
-
-    visits, n_visits = materialize_measured(routes.select(*piece, "shard").distinct())
-    loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / PIECES_PER_BUNDLE).alias("bundles"))
+    visits, n_visits = materialize_measured(routes.select(*_PIECE, "shard").distinct())
+    loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / PIECES_PER_BUNDLE).alias("parts"))
     visits = HotKeys.find(visits, ["shard"], size=n_visits).join(visits, loads)
     visitor = F.struct(
         "doc_id",
@@ -88,13 +98,18 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
         F.col("text").cast("binary").alias("text"),
     )
     bundles = (
-        visits.join(pieces, piece)
-        .groupBy("shard", F.pmod(F.xxhash64(*piece), "bundles"))
+        pieces.join(narrow_side(visits), _PIECE)
+        .groupBy("shard", F.pmod(F.xxhash64(*_PIECE), "parts").alias("part"))
         .agg(F.collect_list(visitor).alias("bundle"))
     )
+    if size <= MAX_BROADCAST_BYTES:
+        equipped = bundles.join(F.broadcast(automata), "shard")
+    else:
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        copies = automata.join(loads, "shard").withColumn("part", every_part)
+        equipped = bundles.join(copies, ["shard", "part"])
     stream = partial(_stream_bundles, min_words=min_words)
-    equipped = bundles.join(automata, "shard").select("automaton", "bundle")
-    return equipped.mapInArrow(stream, "doc_id bigint, start bigint, end bigint")
+    return equipped.select("automaton", "bundle").mapInArrow(stream, _MATCHES)
 
 
 def _merged(matches: list[dict[str, int]]) -> list[tuple[int, int]]:
@@ -155,7 +170,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
 
     rows = documents.select(F.col("doc_id").cast("long"), text_hash, F.struct("*").alias("row"))
     cut_out = F.arrow_udf(_cut_out_of_batch, _CUT).asNondeterministic()
-    rows = rows.join(matches, ["doc_id", "text_hash"], "left")
+    rows = rows.join(narrow_side(matches), ["doc_id", "text_hash"], "left")
     rows = rows.select("row", cut_out(text_or_empty("row.text"), "matches").alias("cut"))
     n_removed = F.aggregate(
         "cut.spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
