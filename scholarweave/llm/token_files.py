@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -34,7 +35,7 @@ from scholarweave.sources import files
 _MANIFEST = "file string, first_id bigint, last_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 
-_BLOCK_BYTES = 64 * 2**20
+_BLOCK_BYTES = 32 * 2**20
 _REQUEST_BYTES = 4 * 2**20
 
 
@@ -43,6 +44,20 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def _load_in_task(tokenizer_json: str) -> Tokenizer:
+    """A tokenizer that keeps texts whole, and stays on its task's core.
+
+    Its cache of words is off: every thread would keep one for each task that it ever ran.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def _tokenize(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, token_sizes: np.ndarray | None
 ) -> Iterator[tuple[pa.Array, pa.ListArray]]:
@@ -50,8 +65,6 @@ def _tokenize(
 
     A byte-level tokenizer has ``token_sizes``, and gets each distinct word of a block only once.
     """
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
 
     def ids_of(texts: list[str]) -> list[list[int]]:
         return [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -79,7 +92,7 @@ def _write_file(
     first = next(batches, None)
     if first is None:
         return
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer = _load_in_task(tokenizer_json)
     width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
     name = f"tokens-{first['doc_id'][0]}-{uuid.uuid4().hex}.zst"
     system, path = _file_system(folder)
