@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarweave.functions.reuse import computed_once
-from scholarweave.llm.corpus import staged_work, text_or_empty, unwrap_rows, word_count
+from scholarweave.llm.corpus import narrow_side, staged_work, text_or_empty, unwrap_rows, word_count
 from scholarweave.plans import limits
 from scholarweave.plans.workspace import materialize
 
+# There is a range of lots for so many documents, which splits even a huge group of copies.
+DOCUMENTS_PER_RANGE = 10_000
+
 # Expected copies are summed as integers with this many binary places, so that no order of
 # summation changes a result.
 _PLACES = 24
@@ -65,7 +68,7 @@ def _in_cells(documents: DataFrame, seed: int) -> DataFrame:
     )
     rows = documents.select(F.struct("*").alias("row"), _group(), computed_once(drawn).alias("own"))
     # Ranges of lots keep the order of lots, so their number does not affect the sample.
-    ranges = min(limits.MAX_SLICES, 2 + documents.count() // limits.ROWS_PER_SLICE)
+    ranges = min(limits.MAX_SLICES, 2 + documents.count() // DOCUMENTS_PER_RANGE)
     size_class = F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING)
     return rows.select("row", "group", "own.*").withColumns(
         {"size_class": size_class, "lot_range": F.shiftright("lot", 64 - (ranges - 1).bit_length())}
@@ -113,7 +116,7 @@ def plan_mix(
     end = F.col("begin") + F.sum("expected").over(along_cell)
     crossed = F.shiftright(end, _PLACES) - F.shiftright(end - F.col("expected"), _PLACES)
     added = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unwrap_rows(rows.join(cells, _CELL), added | {"copies": crossed})
+    return unwrap_rows(rows.join(narrow_side(cells), _CELL), added | {"copies": crossed})
 
 
 def mix_sources(

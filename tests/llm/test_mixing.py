@@ -8,9 +8,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from scholarweave.llm import queries
+from scholarweave.llm import mixing, queries
 from scholarweave.llm.mixing import cycling_weights, mix_sources, plan_mix
-from tests import sites
 from tests.comparing import rows_of
 from tests.llm import brute_force, corpora
 
@@ -51,13 +50,13 @@ def test_every_source_comes_near_its_target(documents):
     corpora.assert_clashing_columns_kept(planned)
 
 
-def test_only_the_seed_changes_the_draw(documents):
+def test_only_the_seed_changes_the_draw(documents, monkeypatch):
     def draw(rows, seed):
         return rows_of(plan_mix(rows, cycling_weights(rows), seed=seed), "doc_id", "copies")
 
     usual = draw(documents, 0)
-    with sites.tight_limits():
-        assert draw(documents.repartition(5), 0) == usual
+    monkeypatch.setattr(mixing, "DOCUMENTS_PER_RANGE", 6)
+    assert draw(documents.repartition(5), 0) == usual
     assert draw(documents, 1) != usual
 
 
