@@ -43,7 +43,7 @@ BLOCK_BYTES = 32 * 2**20
 # The holders of one shingle are compared in slices of this many.
 HOLDERS_PER_SLICE = 1_000
 # Leaders are tried while comparing everything would take more pairs than this for each posting.
-PAIRS_PER_POSTING = 16
+PAIRS_PER_POSTING = 64
 
 _POSTINGS = parcels.Layout(
     shingle=np.uint64, id=np.int64, size=np.int32, place=np.int32, demand=np.int8, hot=np.int8
@@ -170,11 +170,12 @@ class _Join:
         components, last_cost = None, math.inf
         while True:
             components = self._merge(components, self._with_leaders(postings, hot))
-            postings, size, cost = _unsettled(postings, components, hot)
-            if not size:
+            postings, cost = _unsettled(postings, components, hot)
+            if not cost:
                 return components
             if cost <= PAIRS_PER_POSTING * size or cost > last_cost / 2:
-                return self._merge(components, self._across_components(postings))
+                candidates = self._matching_enough(self._across_components(postings), postings)
+                return self._merge(components, candidates)
             last_cost = cost
 
     def _with_leaders(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
@@ -185,11 +186,16 @@ class _Join:
         earliest = F.min(F.struct("place", "id", _holder().alias("holder")))["holder"]
         leaders = postings.groupBy("shingle").agg(earliest.alias("other"))
         met = hot.join(postings.select("shingle", _holder().alias("own")), leaders)
+        matches = self._in_prefixes(met, _demand()).groupBy("own.id", "other.id", _demand()).count()
+        enough = matches.toDF("own", "other", "demand", "matches").where("matches >= demand")
         best = F.min_by("other", F.struct(-F.col("matches"), "other"))
-        return self._candidates(met).groupBy("own").agg(best.alias("other"))
+        return enough.groupBy("own").agg(best.alias("other"))
 
     def _across_components(self, postings: DataFrame) -> DataFrame:
-        """All candidates. Of two components, at least one is not the shingle's largest."""
+        """The ids of all pairs whose shortest prefixes meet, which those of linked documents do.
+
+        Of two components, at least one is not the shingle's largest.
+        """
         n_rows, n_columns = (
             F.ceil(F.col(count) / HOLDERS_PER_SLICE) for count in ("n_apart", "n_holders")
         )
@@ -202,34 +208,37 @@ class _Join:
         everyone = postings.select(
             "shingle",
             _holder().alias("other"),
-            "apart",
             F.explode(F.sequence(F.lit(0), n_rows - 1)).alias("row"),
             F.pmod(F.xxhash64("id"), n_columns).alias("column"),
         )
-        once = ~F.col("apart") | (F.col("own.id") < F.col("other.id"))
-        met = apart.join(everyone, ["shingle", "row", "column"]).where(once)
-        # Either of two documents may be the one apart, and their matches must add up.
-        in_order = met.select(F.least("own", "other"), F.greatest("own", "other"))
-        return self._candidates(in_order.toDF("own", "other"))
-
-    def _candidates(self, met: DataFrame) -> DataFrame:
-        """``(own, other, matches)`` for the holders that met as often as the larger demands."""
-        own, other = F.col("own"), F.col("other")
-        demand = F.when(own > other, own["demand"]).otherwise(other["demand"])
-        share = self._threshold / (1 + self._threshold)
-        needed = (own["size"].cast("long") + other["size"]) * share.numerator
-
-        def in_prefix(holder: Column) -> Column:
-            most = holder["size"] - F.greatest(holder["place"] - demand + 1, F.lit(0))
-            return most.cast("long") * share.denominator >= needed
-
-        apart = own["component"] != other["component"]
-        return (
-            met.where(apart & in_prefix(own) & in_prefix(other))
-            .groupBy(own["id"].alias("own"), other["id"].alias("other"), demand.alias("demand"))
-            .agg(F.count("*").alias("matches"))
-            .where(F.col("matches") >= F.col("demand"))
+        met = self._in_prefixes(apart.join(everyone, ["shingle", "row", "column"]), F.lit(1))
+        pairs = met.select(F.least("own.id", "other.id"), F.greatest("own.id", "other.id"))
+        return pairs.toDF("own_id", "other_id").distinct()
+
+    def _matching_enough(self, pairs: DataFrame, postings: DataFrame) -> DataFrame:
+        """The pairs whose lengthened prefixes share as many shingles as the larger set demands."""
+        listed = F.collect_list(F.struct("place", "shingle")).alias("prefix")
+        prefixes = postings.groupBy("size", "id", "demand").agg(listed).select("id", F.struct("*"))
+        for side in ("own", "other"):
+            pairs = pairs.join(prefixes.toDF(f"{side}_id", side), f"{side}_id")
+        ours, theirs = (
+            F.filter(prefix, lambda posting: self._in_prefix(side, posting["place"], _demand()))
+            for side, prefix in (("own", "own.prefix"), ("other", "other.prefix"))
         )
+        matches = F.size(F.array_intersect(ours["shingle"], theirs["shingle"]))
+        return pairs.where(matches >= _demand()).select("own.id", "other.id").toDF("own", "other")
+
+    def _in_prefixes(self, met: DataFrame, matches: Column) -> DataFrame:
+        """The meetings of two components that lie within both holders' prefixes."""
+        own, other = (self._in_prefix(s, F.col(s)["place"], matches) for s in ("own", "other"))
+        return met.where((F.col("own.component") != F.col("other.component")) & own & other)
+
+    def _in_prefix(self, side: str, place: Column, matches: Column) -> Column:
+        """Whether a place can hold one of the first ``matches`` shingles that a link shares."""
+        share = self._threshold / (1 + self._threshold)
+        sizes = F.col("own.size").cast("long") + F.col("other.size")
+        most = F.col(side)["size"].cast("long") - F.greatest(place - matches + 1, F.lit(0))
+        return most * share.denominator >= sizes * share.numerator
 
     def _merge(self, components: DataFrame | None, candidates: DataFrame) -> DataFrame:
         """Verify candidates, and merge the components that they link."""
@@ -254,14 +263,20 @@ def _holder() -> Column:
     return F.struct(*_HOLDER)
 
 
+def _demand() -> Column:
+    """The matches that the larger of two sets demands."""
+    return F.greatest("own", "other")["demand"]
+
+
 def _unsettled(
     postings: DataFrame, components: DataFrame, hot: HotKeys
-) -> tuple[DataFrame, int, float]:
-    """The postings of shingles that several components hold, their number, and the pairs left.
+) -> tuple[DataFrame, float | None]:
+    """The postings of shingles that several components hold, and the pairs that they stand for.
 
     A posting is ``apart`` if its component is not the one that has most holders of its shingle.
     """
-    labelled = postings.select("shingle", *_HOLDER).drop("component").join(components, "id", "left")
+    labelled = postings.select("shingle", *_HOLDER).drop("component")
+    labelled = labelled.join(components, "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     parts = labelled.groupBy("shingle", "component").count()
     shingles = parts.groupBy("shingle").agg(
@@ -271,9 +286,7 @@ def _unsettled(
     )
     mixed = hot.join(labelled, shingles.where(F.col("n_apart") > 0))
     mixed = mixed.withColumn("apart", F.col("component") != F.col("largest")).drop("largest")
-    sizes = F.array(F.count("*"), F.sum(F.col("n_apart").cast("double")))
-    mixed, (size, cost) = materialize_measured(mixed, sizes)
-    return mixed, int(size), cost
+    return materialize_measured(mixed, F.sum(F.col("n_apart").cast("double")))
 
 
 def near_duplicate_groups(
