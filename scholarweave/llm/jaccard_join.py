@@ -139,13 +139,14 @@ class _Join:
         overview = self._texts.mapInArrow(partial(_overview, width=self._width), _OVERVIEW_SCHEMA)
         is_set = F.col("id").isNotNull()
         prefix = F.ceil(F.col("count") * float(1 - self._threshold)) + MAX_MATCHES
-        sizes = F.array(F.count("id"), F.sum(F.when(is_set, prefix)))
-        overview, (n_documents, n_postings) = materialize_measured(overview, sizes)
+        overview, n_postings = materialize_measured(overview, F.sum(F.when(is_set, prefix)))
 
         sets = overview.where(is_set).select(F.col("id").alias("doc_id"), "digest", "count")
-        firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"))
-        sets = HotKeys.find(sets, ["digest"], size=n_documents).join(sets, firsts)
-        first = F.when(F.col("count") > 0, F.col("first")).otherwise(F.col("doc_id"))
+        equal = sets.where(F.col("count") > 0).groupBy("digest")
+        repeated = equal.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        repeated = materialize(repeated.where(F.col("copies") > 1))
+        sets = HotKeys.find(sets, ["digest"], size=n_postings).join(sets, repeated, "left")
+        first = F.coalesce("first", "doc_id")
         sets = materialize(sets.select("doc_id", "count", first).toDF("doc_id", "n_shingles", "id"))
 
         cells = overview.where(~is_set).groupBy("cell").sum("count").toArrow()
