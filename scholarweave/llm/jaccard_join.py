@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 
 from scholarweave.llm import parcels
 from scholarweave.llm.arrays import in_blocks, in_slices, places_within, runs_of
-from scholarweave.llm.corpus import identified_texts, staged_work, text_or_empty, unwrap_rows
+from scholarweave.llm.corpus import (
+    identified_texts,
+    narrow_side,
+    staged_work,
+    text_or_empty,
+    unwrap_rows,
+)
 from scholarweave.llm.prefixes import (
     MAX_MATCHES,
     PrefixScheme,
@@ -161,22 +167,24 @@ class _Join:
         posted = self._texts.mapInArrow(post, parcels.PARCEL_SCHEMA)
         shared = posted.groupBy("bucket").applyInArrow(_keep_shared, _POSTING_SCHEMA)
         copies = sets.where(F.col("doc_id") != F.col("id")).select(F.col("doc_id").alias("id"))
-        return sets, shared.join(copies, "id", "anti")
+        return sets, shared.join(narrow_side(copies), "id", "anti")
 
     def components(self, postings: DataFrame) -> DataFrame:
         """``(id, component)`` for the documents that have a link."""
         postings, size = materialize_measured(postings)
         hot = HotKeys.find(postings, ["shingle"], size=size)
+        holders = narrow_side(postings.select(F.col("id").alias("doc_id")).distinct())
+        texts = materialize(self._texts.join(holders, "doc_id", "semi"))
         postings = postings.withColumn("component", F.col("id"))
         components, last_cost = None, math.inf
         while True:
-            components = self._merge(components, self._with_leaders(postings, hot))
+            components = self._merge(components, self._with_leaders(postings, hot), texts)
             postings, cost = _unsettled(postings, components, hot)
             if not cost:
                 return components
             if cost <= PAIRS_PER_POSTING * size or cost > last_cost / 2:
                 candidates = self._matching_enough(self._across_components(postings), postings)
-                return self._merge(components, candidates)
+                return self._merge(components, candidates, texts)
             last_cost = cost
 
     def _with_leaders(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
@@ -241,15 +249,17 @@ class _Join:
         most = F.col(side)["size"].cast("long") - F.greatest(place - matches + 1, F.lit(0))
         return most * share.denominator >= sizes * share.numerator
 
-    def _merge(self, components: DataFrame | None, candidates: DataFrame) -> DataFrame:
+    def _merge(
+        self, components: DataFrame | None, candidates: DataFrame, texts: DataFrame
+    ) -> DataFrame:
         """Verify candidates, and merge the components that they link."""
         members = F.sort_array(F.array("own", "other")).alias("members")
         pairs, size = materialize_measured(candidates.select(members).distinct())
         if size:
             ends = pairs.select("members", F.explode("members").alias("doc_id"))
-            ends = HotKeys.find(ends, ["doc_id"], size=size).join(ends, self._texts)
-            texts = F.collect_list("text")
-            paired = ends.groupBy("members").agg(texts[0].alias("text"), texts[1].alias("other"))
+            ends = HotKeys.find(ends, ["doc_id"], size=size).join(narrow_side(ends), texts)
+            both = F.collect_list("text")
+            paired = ends.groupBy("members").agg(both[0].alias("text"), both[1].alias("other"))
             verify = partial(_verify, width=self._width, threshold=self._threshold)
             pairs, size = materialize_measured(paired.mapInArrow(verify, "members array<bigint>"))
         if components is None:
@@ -277,7 +287,7 @@ def _unsettled(
     A posting is ``apart`` if its component is not the one that has most holders of its shingle.
     """
     labelled = postings.select("shingle", *_HOLDER).drop("component")
-    labelled = labelled.join(components, "id", "left")
+    labelled = labelled.join(narrow_side(components), "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     parts = labelled.groupBy("shingle", "component").count()
     shingles = parts.groupBy("shingle").agg(
