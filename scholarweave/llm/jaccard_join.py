@@ -1,11 +1,11 @@
-"""Groups of near-duplicate documents, by an exact Jaccard join with adaptive prefixes.
+"""Near-duplicate documents, as links or as groups, by an exact Jaccard join with adaptive prefixes.
 
 1. One pass finds the documents with equal shingle sets, and estimates how frequent shingles are.
 2. A second pass posts each document's prefix of rare shingles, and drops those that no other has.
 3. Two documents are candidates if they share as many prefix shingles as the larger one demands.
-   Candidates are verified on their whole sets, and the links are merged into components.
+   Candidates are verified on their whole sets.
 
-A group of near copies is never expanded into pairs. Documents first try the leader of their
+To find groups, near copies are never expanded into pairs. Documents first try the leader of their
 shingles, which joins most of a group with one link each. Only documents that still lie in different
 components are then compared exhaustively, so no link that matters is lost.
 """
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from scholarweave.llm import parcels
 from scholarweave.llm.arrays import in_blocks, in_slices, places_within, runs_of
 from scholarweave.llm.corpus import (
+    Result,
     identified_texts,
     narrow_side,
     staged_work,
@@ -55,6 +56,7 @@ _POSTINGS = parcels.Layout(
     shingle=np.uint64, id=np.int64, size=np.int32, place=np.int32, demand=np.int8, hot=np.int8
 )
 _POSTING_SCHEMA = "shingle bigint, id bigint, size int, place int, demand tinyint"
+_LINK_SCHEMA = "members array<bigint>, similarity double"
 _HOLDER = ("size", "id", "place", "demand", "component")
 
 _OVERVIEW = {"id": pa.int64(), "digest": pa.binary(), "cell": pa.int32(), "count": pa.int64()}
@@ -126,19 +128,25 @@ def _verify(
     batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
     for pairs in in_slices(batches):
-        linked = []
+        linked, similarity = [], []
         sides = (shingle_sets(pairs[side], width) for side in ("text", "other"))
         for ours, theirs in zip(*sides, strict=True):
             common = len(np.intersect1d(ours, theirs, assume_unique=True))
-            linked.append(common >= threshold * (len(ours) + len(theirs) - common))
-        yield pairs.select(["members"]).filter(pa.array(linked))
+            union = len(ours) + len(theirs) - common
+            linked.append(common >= threshold * union)
+            similarity.append(common / union)
+        scored = pa.record_batch({"members": pairs["members"], "similarity": similarity})
+        yield scored.filter(pa.array(linked))
 
 
 class _Join:
     """The steps of one join. Postings have ``shingle`` and the fields of ``_HOLDER``."""
 
-    def __init__(self, texts: DataFrame, width: int, threshold: Fraction):
-        self._texts, self._width, self._threshold = texts, width, threshold
+    def __init__(self, documents: DataFrame, width: int, threshold: float):
+        if not 0 < threshold <= 1 or width < 1:
+            raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
+        self._texts, self._width = identified_texts(documents), width
+        self._threshold = Fraction(threshold).limit_denominator(10**6)
 
     def sets_and_postings(self) -> tuple[DataFrame, DataFrame]:
         """``(doc_id, n_shingles, id)`` with the first ``id`` that has that set; their postings."""
@@ -169,13 +177,16 @@ class _Join:
         copies = sets.where(F.col("doc_id") != F.col("id")).select(F.col("doc_id").alias("id"))
         return sets, shared.join(narrow_side(copies), "id", "anti")
 
+    def all_links(self, postings: DataFrame) -> DataFrame:
+        """``(members, similarity)`` for every linked pair of documents with postings."""
+        postings, hot, texts, _ = self._prepared(postings)
+        postings, _ = _unsettled(postings, postings.select("id", "component").limit(0), hot)
+        candidates = self._matching_enough(self._across_components(postings), postings)
+        return self._verified(candidates, texts)[0]
+
     def components(self, postings: DataFrame) -> DataFrame:
         """``(id, component)`` for the documents that have a link."""
-        postings, size = materialize_measured(postings)
-        hot = HotKeys.find(postings, ["shingle"], size=size)
-        holders = narrow_side(postings.select(F.col("id").alias("doc_id")).distinct())
-        texts = materialize(self._texts.join(holders, "doc_id", "semi"))
-        postings = postings.withColumn("component", F.col("id"))
+        postings, hot, texts, size = self._prepared(postings)
         components, last_cost = None, math.inf
         while True:
             components = self._merge(components, self._with_leaders(postings, hot), texts)
@@ -187,6 +198,14 @@ class _Join:
                 return self._merge(components, candidates, texts)
             last_cost = cost
 
+    def _prepared(self, postings: DataFrame) -> tuple[DataFrame, HotKeys, DataFrame, int]:
+        """Written postings, their hot shingles, their holders' texts, and their number."""
+        postings, size = materialize_measured(postings)
+        hot = HotKeys.find(postings, ["shingle"], size=size)
+        holders = narrow_side(postings.select(F.col("id").alias("doc_id")).distinct())
+        texts = materialize(self._texts.join(holders, "doc_id", "semi"))
+        return postings.withColumn("component", F.col("id")), hot, texts, size
+
     def _with_leaders(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
         """One candidate for each document: the leader whom it matches most often.
 
@@ -249,19 +268,25 @@ class _Join:
         most = F.col(side)["size"].cast("long") - F.greatest(place - matches + 1, F.lit(0))
         return most * share.denominator >= sizes * share.numerator
 
+    def _verified(self, candidates: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
+        """``(members, similarity)`` for the candidates that link, and their number."""
+        members = F.sort_array(F.array("own", "other")).alias("members")
+        pairs, size = materialize_measured(candidates.select(members).distinct())
+        if not size:
+            return pairs.withColumn("similarity", F.lit(None).cast("double")), 0
+        ends = pairs.select("members", F.explode("members").alias("doc_id"))
+        ends = HotKeys.find(ends, ["doc_id"], size=size).join(narrow_side(ends), texts)
+        both = F.collect_list("text")
+        paired = ends.groupBy("members").agg(both[0].alias("text"), both[1].alias("other"))
+        verify = partial(_verify, width=self._width, threshold=self._threshold)
+        return materialize_measured(paired.mapInArrow(verify, _LINK_SCHEMA))
+
     def _merge(
         self, components: DataFrame | None, candidates: DataFrame, texts: DataFrame
     ) -> DataFrame:
         """Verify candidates, and merge the components that they link."""
-        members = F.sort_array(F.array("own", "other")).alias("members")
-        pairs, size = materialize_measured(candidates.select(members).distinct())
-        if size:
-            ends = pairs.select("members", F.explode("members").alias("doc_id"))
-            ends = HotKeys.find(ends, ["doc_id"], size=size).join(narrow_side(ends), texts)
-            both = F.collect_list("text")
-            paired = ends.groupBy("members").agg(both[0].alias("text"), both[1].alias("other"))
-            verify = partial(_verify, width=self._width, threshold=self._threshold)
-            pairs, size = materialize_measured(paired.mapInArrow(verify, "members array<bigint>"))
+        links, size = self._verified(candidates, texts)
+        pairs = links.select("members")
         if components is None:
             return materialize(merge_groups(pairs).select("id", "component"))
         if not size:
@@ -313,17 +338,34 @@ def near_duplicate_groups(
     left out, and a repeated id gives one row, for its greatest text. Other columns are ignored. An
     empty table stays empty.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
-    exact_threshold = Fraction(threshold).limit_denominator(10**6)
     with staged_work(documents.sparkSession) as result:
-        join = _Join(identified_texts(documents), shingle_words, exact_threshold)
+        join = _Join(documents, shingle_words, threshold)
         sets, postings = join.sets_and_postings()
         labelled = sets.join(join.components(postings), "id", "left")
         component = F.coalesce("component", "id").alias("component_id")
         return result.keep(labelled.select("doc_id", "n_shingles", component))
 
 
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join: ``(doc_id, n_shingles, class_id)`` and ``(class_id, other_id, similarity)``.
+
+    Documents with equal sets form a class, named after its smallest id. Every link between two
+    classes is listed once, from the smaller. That is quadratic in a group of near copies, which
+    ``near_duplicate_groups`` is not; links and odd input are as described there.
+    """
+    classes = Result(documents.sparkSession)
+    with staged_work(documents.sparkSession) as links:
+        join = _Join(documents, shingle_words, threshold)
+        sets, postings = join.sets_and_postings()
+        ends = F.col("members")[0].alias("class_id"), F.col("members")[1].alias("other_id")
+        return (
+            classes.keep(sets.withColumnRenamed("id", "class_id")),
+            links.keep(join.all_links(postings).select(*ends, "similarity")),
+        )
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75
 ) -> DataFrame:

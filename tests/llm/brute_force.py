@@ -48,13 +48,15 @@ def measures(text: str | None) -> tuple[int, ...]:
     )
 
 
+def shingles(text: str | None, width: int = 5) -> set[str]:
+    own = words(text, lower=True)
+    return set(map(" ".join, windows(own, min(width, len(own))))) if own else set()
+
+
 def duplicate_groups(
     texts: Mapping[int, str | None], width: int = 5, threshold: Fraction = Fraction(3, 4)
 ) -> list[tuple[int, int, int]]:
-    sets = {}
-    for doc_id, text in texts.items():
-        own = words(text, lower=True)
-        sets[doc_id] = set(map(" ".join, windows(own, min(width, len(own))))) if own else set()
+    sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     group = {doc_id: {doc_id} for doc_id in sets}
     for one, other in combinations(sets, 2):
         common = len(sets[one] & sets[other])
