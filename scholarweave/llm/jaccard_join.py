@@ -6,8 +6,9 @@
    Candidates are verified on their whole sets.
 
 To find groups, near copies are never expanded into pairs. Documents first try the leader of their
-shingles, which joins most of a group with one link each. Only documents that still lie in different
-components are then compared exhaustively, so no link that matters is lost.
+shingles, which joins most of a group with one link each. A group without such a centre is joined
+through random samples of its members, which grow while they find links. Only documents that still
+lie in different components are then compared exhaustively, so no link that matters is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarweave.llm import parcels
@@ -49,8 +50,8 @@ from scholarweave.plans.workspace import materialize, materialize_measured
 BLOCK_BYTES = 32 * 2**20
 # The holders of one shingle are compared in slices of this many.
 HOLDERS_PER_SLICE = 1_000
-# Leaders are tried while comparing everything would take more pairs than this for each posting.
-PAIRS_PER_POSTING = 64
+# Before that, more holders than this meet in random samples, which at first are of this size.
+FIRST_SAMPLE = 48
 
 _POSTINGS = parcels.Layout(
     shingle=np.uint64, id=np.int64, size=np.int32, place=np.int32, demand=np.int8, hot=np.int8
@@ -179,32 +180,36 @@ class _Join:
 
     def all_links(self, postings: DataFrame) -> DataFrame:
         """``(members, similarity)`` for every linked pair of documents with postings."""
-        postings, hot, texts, _ = self._prepared(postings)
-        postings, _ = _unsettled(postings, postings.select("id", "component").limit(0), hot)
+        postings, hot, texts = self._prepared(postings)
+        postings, _ = self._unsettled(postings, postings.select("id", "component").limit(0), hot)
         candidates = self._matching_enough(self._across_components(postings), postings)
         return self._verified(candidates, texts)[0]
 
     def components(self, postings: DataFrame) -> DataFrame:
         """``(id, component)`` for the documents that have a link."""
-        postings, hot, texts, size = self._prepared(postings)
-        components, last_cost = None, math.inf
-        while True:
-            components = self._merge(components, self._with_leaders(postings, hot), texts)
-            postings, cost = _unsettled(postings, components, hot)
-            if not cost:
-                return components
-            if cost <= PAIRS_PER_POSTING * size or cost > last_cost / 2:
-                candidates = self._matching_enough(self._across_components(postings), postings)
-                return self._merge(components, candidates, texts)
-            last_cost = cost
-
-    def _prepared(self, postings: DataFrame) -> tuple[DataFrame, HotKeys, DataFrame, int]:
-        """Written postings, their hot shingles, their holders' texts, and their number."""
+        postings, hot, texts = self._prepared(postings)
+        components = self._merge(None, self._with_leaders(postings, hot), texts)
+        postings, unmet = self._unsettled(postings, components, hot)
+        sample = FIRST_SAMPLE
+        while unmet and unmet > 2 * sample:
+            candidates = self._matching_enough(self._within_samples(postings, sample), postings)
+            merged = self._merge(components, candidates, texts)
+            if merged is components:
+                break
+            components, sample = merged, 4 * sample
+            postings, unmet = self._unsettled(postings, components, hot)
+        if unmet is None:
+            return components
+        candidates = self._matching_enough(self._across_components(postings), postings)
+        return self._merge(components, candidates, texts)
+
+    def _prepared(self, postings: DataFrame) -> tuple[DataFrame, HotKeys, DataFrame]:
+        """Written postings, their hot shingles, and their holders' texts."""
         postings, size = materialize_measured(postings)
         hot = HotKeys.find(postings, ["shingle"], size=size)
         holders = narrow_side(postings.select(F.col("id").alias("doc_id")).distinct())
         texts = materialize(self._texts.join(holders, "doc_id", "semi"))
-        return postings.withColumn("component", F.col("id")), hot, texts, size
+        return postings.withColumn("component", F.col("id")), hot, texts
 
     def _with_leaders(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
         """One candidate for each document: the leader whom it matches most often.
@@ -219,6 +224,46 @@ class _Join:
         best = F.min_by("other", F.struct(-F.col("matches"), "other"))
         return enough.groupBy("own").agg(best.alias("other"))
 
+    def _unsettled(
+        self, postings: DataFrame, components: DataFrame, hot: HotKeys
+    ) -> tuple[DataFrame, int | None]:
+        """The postings of shingles that several components hold, and the largest ``n_unmet``.
+
+        A posting is ``apart`` if its component is not the one with most holders of its shingle.
+        ``n_unmet`` counts such holders that have the shingle early enough to link with each other.
+        """
+        labelled = postings.select("shingle", *_HOLDER).drop("component")
+        labelled = labelled.join(narrow_side(components), "id", "left")
+        previous = F.lag("shingle").over(Window.partitionBy("id").orderBy("place"))
+        component = F.coalesce("component", "id")
+        labelled = labelled.withColumns({"component": component, "previous": previous})
+        spare = float((1 - self._threshold) / (1 + self._threshold)) * F.col("size")
+        parts = labelled.groupBy("shingle", "component").agg(
+            F.count("*").alias("count"), F.count_if(F.col("place") <= spare).alias("early")
+        )
+        shingles = parts.groupBy("shingle").agg(
+            F.sum("count").alias("n_holders"),
+            (F.sum("count") - F.max("count")).alias("n_apart"),
+            (F.sum("early") - F.max("early")).alias("n_unmet"),
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+        )
+        mixed = hot.join(labelled, shingles.where(F.col("n_apart") > 0))
+        mixed = mixed.withColumn("apart", F.col("component") != F.col("largest")).drop("largest")
+        return materialize_measured(mixed, F.max("n_unmet"))
+
+    def _within_samples(self, postings: DataFrame, size: int) -> DataFrame:
+        """The ids of the pairs that meet when crowded shingles' holders are dealt into samples.
+
+        The number of samples is a power of two, so that the same pairs meet at every shingle.
+        """
+        samples = F.pow(F.lit(2), F.floor(F.log2(F.col("n_holders") / size))).cast("long")
+        sample = F.pmod(F.xxhash64("id", F.lit(size)), samples)
+        crowded = postings.where(F.col("n_unmet") > size)
+        dealt = crowded.select("shingle", sample, _holder("previous"))
+        key = ["shingle", "sample"]
+        met = dealt.toDF(*key, "own").join(dealt.toDF(*key, "other"), key)
+        return self._pairs(met.where("own.id < other.id"))
+
     def _across_components(self, postings: DataFrame) -> DataFrame:
         """The ids of all pairs whose shortest prefixes meet, which those of linked documents do.
 
@@ -229,19 +274,25 @@ class _Join:
         )
         apart = postings.where("apart").select(
             "shingle",
-            _holder().alias("own"),
+            _holder("previous").alias("own"),
             F.pmod(F.xxhash64("id"), n_rows).alias("row"),
             F.explode(F.sequence(F.lit(0), n_columns - 1)).alias("column"),
         )
         everyone = postings.select(
             "shingle",
-            _holder().alias("other"),
+            _holder("previous").alias("other"),
+            "apart",
             F.explode(F.sequence(F.lit(0), n_rows - 1)).alias("row"),
             F.pmod(F.xxhash64("id"), n_columns).alias("column"),
         )
-        met = self._in_prefixes(apart.join(everyone, ["shingle", "row", "column"]), F.lit(1))
-        pairs = met.select(F.least("own.id", "other.id"), F.greatest("own.id", "other.id"))
-        return pairs.toDF("own_id", "other_id").distinct()
+        met = apart.join(everyone, ["shingle", "row", "column"])
+        return self._pairs(met.where("NOT apart OR own.id < other.id"))
+
+    def _pairs(self, met: DataFrame) -> DataFrame:
+        """Each pair's ids, once. Holders with the same previous shingle have met there already."""
+        anew = met.where("(own.previous = other.previous) IS NOT TRUE")
+        ids = F.least("own.id", "other.id"), F.greatest("own.id", "other.id")
+        return self._in_prefixes(anew, F.lit(1)).select(*ids).toDF("own_id", "other_id").distinct()
 
     def _matching_enough(self, pairs: DataFrame, postings: DataFrame) -> DataFrame:
         """The pairs whose lengthened prefixes share as many shingles as the larger set demands."""
@@ -295,8 +346,8 @@ class _Join:
         return materialize(merge_groups(pairs.union(known)).select("id", "component"))
 
 
-def _holder() -> Column:
-    return F.struct(*_HOLDER)
+def _holder(*more: str) -> Column:
+    return F.struct(*_HOLDER, *more)
 
 
 def _demand() -> Column:
@@ -304,27 +355,6 @@ def _demand() -> Column:
     return F.greatest("own", "other")["demand"]
 
 
-def _unsettled(
-    postings: DataFrame, components: DataFrame, hot: HotKeys
-) -> tuple[DataFrame, float | None]:
-    """The postings of shingles that several components hold, and the pairs that they stand for.
-
-    A posting is ``apart`` if its component is not the one that has most holders of its shingle.
-    """
-    labelled = postings.select("shingle", *_HOLDER).drop("component")
-    labelled = labelled.join(narrow_side(components), "id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    parts = labelled.groupBy("shingle", "component").count()
-    shingles = parts.groupBy("shingle").agg(
-        F.sum("count").alias("n_holders"),
-        (F.sum("count") - F.max("count")).alias("n_apart"),
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-    )
-    mixed = hot.join(labelled, shingles.where(F.col("n_apart") > 0))
-    mixed = mixed.withColumn("apart", F.col("component") != F.col("largest")).drop("largest")
-    return materialize_measured(mixed, F.sum(F.col("n_apart").cast("double")))
-
-
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75
 ) -> DataFrame:

@@ -39,7 +39,7 @@ def test_groups_are_exact(spark, seed, width, threshold):
 
 def test_groups_are_exact_when_everything_is_hot_and_split(spark, tight_limits, monkeypatch):
     monkeypatch.setattr(jaccard_join, "HOLDERS_PER_SLICE", 5)
-    monkeypatch.setattr(jaccard_join, "PAIRS_PER_POSTING", 0)
+    monkeypatch.setattr(jaccard_join, "FIRST_SAMPLE", 2)
     monkeypatch.setattr(parcels, "RECORDS_PER_BUCKET", 100)
     texts = _families(3)
     found = near_duplicate_groups(corpora.table(spark, texts.items()))
@@ -82,14 +82,21 @@ def test_a_similarity_right_at_the_threshold_links(spark):
     assert rows_of(found) == [(1, 40_000, 1), (2, 30_000, 1), (3, 29_999, 3)]
 
 
-def test_a_large_group_is_not_expanded_into_pairs(spark, monkeypatch):
-    chance, verified, merge = random.Random(6), [], jaccard_join._Join._merge
+@pytest.fixture
+def verified(monkeypatch):
+    """The numbers of candidates that a join has verified."""
+    counts, merge = [], jaccard_join._Join._merge
 
     def counting_merge(join, components, candidates, texts):
-        verified.append(candidates.count())
+        counts.append(candidates.count())
         return merge(join, components, candidates, texts)
 
     monkeypatch.setattr(jaccard_join._Join, "_merge", counting_merge)
+    return counts
+
+
+def test_a_large_group_is_not_expanded_into_pairs(spark, verified):
+    chance = random.Random(6)
     base = corpora.prose(chance, 200)
     texts = [corpora.edited(chance, base, 2) for _ in range(3_000)]
     found = near_duplicate_groups(corpora.table(spark, enumerate(texts)))
@@ -97,6 +104,15 @@ def test_a_large_group_is_not_expanded_into_pairs(spark, monkeypatch):
     assert sum(verified) <= 2 * len(texts)
 
 
+def test_nor_is_a_group_without_a_centre(spark, verified):
+    """Two copies link only if they change the same word or neighbouring ones."""
+    words = corpora.prose(random.Random(8), 48).split()
+    texts = [" ".join([*words[: 4 + n % 40], f"x{n}", *words[5 + n % 40 :]]) for n in range(2_000)]
+    found = near_duplicate_groups(corpora.table(spark, enumerate(texts)))
+    assert set(column_of(found, "component_id")) == {0}
+    assert sum(verified) <= 100 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = corpora.prose(random.Random(7), 100)
     rows = [(4, text), (4, text), (9, text + " more"), (None, text), (5, None), (6, None)]
