@@ -55,8 +55,8 @@ def _route_to_earliest(
 ) -> tuple[parcels.Records, parcels.Records]:
     """The marks that are left, and routes from all others to their fingerprint's earliest piece.
 
-    The earliest document's other pieces are left too, unless fingerprints are ``rough``: these
-    stand for many windows, and any piece may have the one that matters.
+    The earliest document's other pieces are left too, unless another document shares a ``rough``
+    fingerprint: that stands for many windows, and any piece may have the one that matters.
     """
     order = np.argsort(marks["fingerprint"])
     first = run_starts(marks["fingerprint"][order])
@@ -68,7 +68,7 @@ def _route_to_earliest(
     own_pieces = np.where(later, np.iinfo(np.int32).max, pieces)
     to_piece = np.repeat(np.minimum.reduceat(own_pieces, heads), holders)
     if rough:
-        later |= pieces != to_piece
+        later |= (pieces != to_piece) & np.repeat(np.logical_or.reduceat(later, heads), holders)
 
     routes = pa.table({"doc_id": doc_ids, "piece": pieces, "to_id": to_id, "to_piece": to_piece})
     routes = routes.filter(later).group_by(routes.column_names, use_threads=False).aggregate([])
