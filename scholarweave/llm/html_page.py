@@ -87,6 +87,8 @@ class Element:
     step: str
     furniture: bool = False
     layout: bool = False
+    # Its class or id has a word for furniture.
+    suspect: bool = False
     bonus: float = 1.0
     in_link: bool = False
     in_article: bool = False
@@ -118,9 +120,9 @@ def _element(tag: str, markup: str, parent: Element) -> Element:
     words = {word for name in names for word in name}
     if names:
         element.step = f"{tag}.{'-'.join(names[0])}"
+    element.suspect = not words.isdisjoint(_FURNITURE_WORDS)
     element.furniture |= (
-        not words.isdisjoint(_FURNITURE_WORDS)
-        or attributes.get("role") in _FURNITURE_ROLES
+        attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or _INVISIBLE.search(attributes.get("style", "")) is not None
     )
@@ -141,6 +143,7 @@ class Page:
         # Each piece of text with its element, and None where a block ends.
         self._pieces: list[tuple[Element, str] | None] = []
         self._read(markup)
+        self._clear_wrappers()
         self._add_up()
 
     def best_path(self) -> str | None:
@@ -208,6 +211,26 @@ class Page:
         else:
             element.points += size
 
+    def _clear_wrappers(self) -> None:
+        """Spare the elements around the article's headline if their names would leave no article.
+
+        A class such as ``comments-open`` then describes the page, and not a box of comments.
+        """
+        doubted, in_content, headline = set(), set(), None
+        for element in self._elements[1:]:
+            if element.suspect or element.parent in doubted:
+                doubted.add(element)
+            elif element.has_article:
+                return
+            if element.tag in ("article", "main") or element.parent in in_content:
+                in_content.add(element)
+                if element.tag == "h1" and headline is None:
+                    headline = element
+        wrapper = headline
+        while wrapper:
+            wrapper.suspect = False
+            wrapper = wrapper.parent
+
     def _add_up(self) -> None:
         """Pass amounts outwards. Nothing leaves furniture."""
         for element in reversed(self._elements[1:]):
@@ -216,6 +239,7 @@ class Page:
                 and element.links >= _MENU_LINKS
                 and element.link_chars >= _MENU_SHARE * element.chars
             )
+            element.furniture |= element.suspect
             element.furniture |= (is_menu or element.layout) and not element.has_article
             if element.furniture:
                 continue

@@ -29,6 +29,12 @@ LAYOUTS = {
     "comments as articles": f"<article>{STORY}<section id=comments><article>{CHATTER}</article>",
     "furniture inside": f'<article><div class="ad">Buy</div>{STORY}<form>Join <input></form>'
     f'<span hidden>No</span><p style="display: none">No<ul>{LINKS}</ul></article>',
+    "misleading wrapper": f'<div class="site comments-open"><article>{STORY}</article>'
+    f"<div class=comments>{CHATTER}</div></div>",
+    "misleading article": f'<article class="post social-enabled">{STORY}<p class=share>Share',
+    "misleading page state": f"<div class=cookie-pending><div class=cookie><h1>Cookies</h1>"
+    f"{CHATTER}</div><main>{STORY}</main></div>",
+    "teasers": f"<div class=related><article><h1>Other</h1>{CHATTER}</article></div><div>{STORY}",
     "one form around all": f"<form><div class=menu>Home</div><div>{STORY}</div></form>",
     "headline apart": "<article><header><h1>Tides</h1></header><div class=body>"
     + STORY.removeprefix("<h1>Tides</h1>"),
