@@ -143,6 +143,7 @@ class Page:
         # Each piece of text with its element, and None where a block ends.
         self._pieces: list[tuple[Element, str] | None] = []
         self._read(markup)
+        self._mark_masthead()
         self._clear_wrappers()
         self._add_up()
 
@@ -211,6 +212,17 @@ class Page:
         else:
             element.points += size
 
+    def _mark_masthead(self) -> None:
+        """A headline in the page's own header is the site's name, if the page has a second one."""
+        headlines = [element for element in self._elements if element.tag == "h1"]
+        if len(headlines) < 2:
+            return
+        outermost = headlines[0]
+        while outermost.parent is not self._root:
+            outermost = outermost.parent
+        if outermost.tag == "header" and not headlines[0].in_article:
+            headlines[0].furniture, headlines[0].has_article = True, False
+
     def _clear_wrappers(self) -> None:
         """Spare the elements around the article's headline if their names would leave no article.
 

@@ -23,6 +23,7 @@ CHATTER = "<p>What a long and very thoughtful remark this is, much longer than t
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>Home</nav><main><article>{STORY}</article>"
     f"<aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>",
+    "no container": f"<header><div><h1>Site</h1></div><p>Our motto</p></header>{STORY}",
     "classes": f'<div id="cookie-bar">{CHATTER}</div><div class="wrap has-sidebar">'
     f'<div class="post-7">{STORY}</div><div class="sidebar">{CHATTER}</div></div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
