@@ -116,6 +116,24 @@ class PropertyGraph:
         return self.edges.where(F.col("type") == "WRITE")
 
 
+def summary_of(bibliography: Bibliography, name: str = WHOLE_GRAPH) -> DataFrame:
+    """The ``summary`` of a bibliography's whole graph, in one pass that writes nothing.
+
+    An author or article with k authorships starts k relationships and gives rise to k(k-1) pairs,
+    which makes k squared. A link to a field is one relationship in each direction.
+    """
+    ends = bibliography.links(AUTHOR).select(F.posexplode(F.array("author_id", "article_id")))
+    counts = [
+        bibliography.vertices().select(F.lit(1), F.lit(0)),
+        bibliography.links(FIELD).select(F.lit(0), F.lit(2)),
+        ends.groupBy(*ends.columns).count().select(F.lit(0), F.col("count") * F.col("count")),
+    ]
+    columns = ("node_count", "relationship_count")
+    totals = (F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns)
+    together = union_all(part.toDF(*columns) for part in counts)
+    return together.select(F.lit(name).alias("graph_name"), *totals)
+
+
 def contents_of(labels: Collection[str], types: Collection[str] = TYPES) -> frozenset[str]:
     """The labels and types that a projection keeps."""
     return frozenset([*labels, *_kept_types(labels, types)])

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarweave.operators.bibliography import ARTICLE, AUTHOR, FIELD, Bibliography
 from scholarweave.operators.integrity import integrity_report
-from scholarweave.operators.property_graph import WHOLE_GRAPH, PropertyGraph, contents_of
+from scholarweave.operators.property_graph import (
+    WHOLE_GRAPH,
+    PropertyGraph,
+    contents_of,
+    summary_of,
+)
 from scholarweave.operators.reports import link_counts
 from scholarweave.operators.search import first_named
 from scholarweave.plans.workspace import scratch_path
@@ -50,8 +55,8 @@ def graph_dump_restore(
 
 
 def graph_summary(spark: SparkSession, data_dir: str, *, name: str = WHOLE_GRAPH) -> DataFrame:
-    """Take a snapshot of the graph that recommendations use, and report its size."""
-    return PropertyGraph.compact(Bibliography.read(spark, data_dir)).summary(name)
+    """Report the size of the whole graph that recommendations use."""
+    return summary_of(Bibliography.read(spark, data_dir), name)
 
 
 def graph_projection(
