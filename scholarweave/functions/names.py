@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # What separates the people in a list: a semicolon, an "and", or commas around a full name.
 _LIST_SEPARATOR = r"(?i);\s*\p{L}|\s(?:and|&)\s|,\s*+[^,\s]++\s++[^,\s][^,]*+,"
+# What one catalogue prints and another does not: a closing note such as "(ed.)", and spaces
+# between Chinese characters.
+_OPTIONAL = r"(?<=\s)\([^()]*+\)\s*+\z|(?<=\p{IsHan})[\s\p{Z}]++(?=\p{IsHan})"
 
 # Latin, Greek and Cyrillic letters that are a base letter with marks, and those base letters.
 _LETTER_RANGES = (range(0xC0, 0x500), range(0x1E00, 0x2000))
@@ -31,7 +34,8 @@ def name_words(name: Column) -> Column:
 
     A list of authors has no family name of its own, so it is one word as a whole.
     """
-    in_order = F.regexp_replace(fold(name), r"\A([^,]*),([^,]*)\z", "$2 $1")
+    bare = F.regexp_replace(fold(name), _OPTIONAL, "")
+    in_order = F.regexp_replace(bare, r"\A([^,]*),([^,]*)\z", "$2 $1")
     words = F.regexp_extract_all(in_order, F.lit(r"\p{L}[\p{L}'-]*"), 0)
     return F.when(name.rlike(_LIST_SEPARATOR), F.array(F.array_join(words, " "))).otherwise(words)
 

@@ -24,6 +24,8 @@ SCHEMAS = {
     "page_visits": (
         "visit_id bigint, visited_at timestamp, page string, entity_id string, method string"
     ),
+    "imported_authors": "id bigint, name string",
+    "imported_authorships": "author_id bigint, article_id bigint",
 }
 
 

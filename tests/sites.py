@@ -182,6 +182,10 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
                 for visit in range(80)
             ]
         ),
+        "imported_authors": entities(["Orrisk, V.", "Velna Orisk", *AWKWARD_TEXTS]),
+        "imported_authorships": with_repeats(
+            [(chance.choice(core + broken), chance.choice(core + broken)) for _ in range(30)]
+        ),
     }
 
 
