@@ -46,47 +46,63 @@ def _union_find(groups: pa.ListArray, level: int) -> pa.RecordBatch:
     return pa.record_batch({"id": ids, "root": ids[parent]})
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+def _local_roots(
+    batches: Iterator[pa.RecordBatch], level: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         held.append(batch.column(0))
         size += len(held[-1].flatten())
-        if size >= limits.MEMBERSHIPS_PER_CONTRACTION:
+        if size >= capacity:
             yield _union_find(pa.concat_arrays(held), level)
             held, size = [], 0
     if size:
         yield _union_find(pa.concat_arrays(held), level)
 
 
-def merge_groups(groups: DataFrame) -> DataFrame:
-    """``(id, component, n_members)`` for all ids in a table of short ``members`` lists.
+def _contracted(groups: DataFrame, level: int, capacity: int) -> DataFrame:
+    """``(id, root)`` from every contraction, each of about ``capacity`` memberships at most."""
+    # A task that is run again must pick the same roots, so it needs its rows in a fixed order.
+    in_order = groups.select("members").sortWithinPartitions(F.array_min("members"), "members")
+    contract = partial(_local_roots, level=level, capacity=capacity)
+    return in_order.mapInArrow(contract, "id bigint, root bigint")
+
 
-    Ids that are listed together, directly or through others, get the smallest of them as their
-    component.
+def roots_of(groups: DataFrame) -> tuple[DataFrame, int]:
+    """``(id, root)`` for all ids in a table of short ``members`` lists, and their number.
+
+    Ids that are listed together, directly or through others, get one of them as their root.
     """
-    levels = []
+    levels, capacity = [], limits.MEMBERSHIPS_PER_CONTRACTION
     tied = F.size("members") > 1
     sizes = F.array(F.count("*"), F.sum(F.when(tied, F.size("members"))))
     for level in count():
-        # A task that is run again must pick the same roots, so it needs its rows in a fixed order.
-        in_order = groups.select("members").sortWithinPartitions(F.array_min("members"), "members")
-        roots = in_order.mapInArrow(partial(_local_roots, level=level), "id bigint, root bigint")
         # An id has at most one root per contraction, so these lists stay short.
-        roots = roots.groupBy("id").agg(F.collect_set("root").alias("members"))
+        roots = _contracted(groups, level, capacity).groupBy("id")
+        roots = roots.agg(F.collect_set("root").alias("members"))
         roots, (size, remaining) = materialize_measured(roots, sizes)
         levels.append((roots.select("id", F.array_min("members").alias("root")), size))
         if not remaining:
             break
+        if remaining <= capacity:
+            # These ties fit one contraction, which leaves no roots to compare afterwards.
+            last = _contracted(roots.where(tied).repartition(1), level + 1, capacity)
+            levels.append((materialize(last), remaining))
+            break
         # The fuller the tasks, the more groups meet in them.
-        tasks = math.ceil(remaining / limits.MEMBERSHIPS_PER_CONTRACTION)
-        groups = roots.where(tied).repartition(tasks, "id")
+        groups = roots.where(tied).repartition(math.ceil(remaining / capacity), "id")
 
     labelled, size = levels.pop()
     for roots, size in reversed(levels):
         above = labelled.toDF("root", "top")
         lifted = salted_join(roots, above, ["root"], size, "left")
         labelled = lifted.select("id", F.coalesce("top", "root").alias("root"))
-    return named_by_smallest(labelled, size)
+    return labelled, size
+
+
+def merge_groups(groups: DataFrame) -> DataFrame:
+    """``(id, component, n_members)``: the ``roots_of`` the groups, named by their smallest id."""
+    return named_by_smallest(*roots_of(groups))
 
 
 def named_by_smallest(rooted: DataFrame, size: int) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scholarweave.operators import components as contraction
 from scholarweave.operators.communities import communities
-from scholarweave.operators.components import merge_groups
+from scholarweave.operators.components import merge_groups, roots_of
 from scholarweave.operators.link_list import Digraph
 from scholarweave.operators.network import Network
 from scholarweave.operators.strong_components import strong_component_of, strong_components
@@ -35,6 +37,15 @@ def test_a_long_scattered_chain_is_one_component(spark, monkeypatch):
     assert rows_of(components.groupBy("component", "n_members").count()) == [(1, 5_000, 5_000)]
 
 
+def test_ties_that_fit_one_contraction_take_no_further_levels(spark, monkeypatch):
+    compared = Mock(wraps=contraction.materialize_measured)
+    monkeypatch.setattr(contraction, "materialize_measured", compared)
+    chain = spark.range(1, 500).repartition(16).select(F.array("id", F.col("id") + 1))
+    rooted, size = roots_of(chain.toDF("members"))
+    assert (size, compared.call_count) == (500, 1)
+    assert column_of(rooted.groupBy("root").count(), "count") == [500]
+
+
 @_FEW_EXAMPLES
 @given(st.lists(st.lists(_NODES, min_size=1, max_size=3), min_size=8, max_size=20))
 def test_components_equal_reachability(spark, groups):
