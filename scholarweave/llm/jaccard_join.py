@@ -42,9 +42,9 @@ from scholarweave.llm.prefixes import (
     frequency_classes,
     shingle_sets,
 )
-from scholarweave.operators.components import merge_groups
+from scholarweave.operators.components import roots_of
 from scholarweave.plans.ranking import top_per_group
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 BLOCK_BYTES = 32 * 2**20
@@ -154,13 +154,14 @@ class _Join:
         overview = self._texts.mapInArrow(partial(_overview, width=self._width), _OVERVIEW_SCHEMA)
         is_set = F.col("id").isNotNull()
         prefix = F.ceil(F.col("count") * float(1 - self._threshold)) + MAX_MATCHES
-        overview, n_postings = materialize_measured(overview, F.sum(F.when(is_set, prefix)))
+        sizes = F.array(F.count_if(is_set), F.sum(F.when(is_set, prefix)))
+        overview, (n_sets, n_postings) = materialize_measured(overview, sizes)
 
         sets = overview.where(is_set).select(F.col("id").alias("doc_id"), "digest", "count")
         equal = sets.where(F.col("count") > 0).groupBy("digest")
         repeated = equal.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
         repeated = materialize(repeated.where(F.col("copies") > 1))
-        sets = HotKeys.find(sets, ["digest"], size=n_postings).join(sets, repeated, "left")
+        sets = HotKeys.find(sets, ["digest"], size=n_sets).join(sets, repeated, "left")
         first = F.coalesce("first", "doc_id")
         sets = materialize(sets.select("doc_id", "count", first).toDF("doc_id", "n_shingles", "id"))
 
@@ -186,7 +187,14 @@ class _Join:
         return self._verified(candidates, texts)[0]
 
     def components(self, postings: DataFrame) -> DataFrame:
-        """``(id, component)`` for the documents that have a link."""
+        """``(id, component)`` for the documents that have a link, named by the smallest id."""
+        linked = self._connected(postings)
+        names = linked.groupBy("component").agg(F.min("id").alias("smallest"))
+        named = salted_join(linked, names, ["component"], linked.count())
+        return named.select("id", F.col("smallest").alias("component"))
+
+    def _connected(self, postings: DataFrame) -> DataFrame:
+        """The same with any one member as ``component``, which is all that the search needs."""
         postings, hot, texts = self._prepared(postings)
         components = self._merge(None, self._with_leaders(postings, hot), texts)
         postings, unmet = self._unsettled(postings, components, hot)
@@ -222,7 +230,8 @@ class _Join:
         matches = self._in_prefixes(met, _demand()).groupBy("own.id", "other.id", _demand()).count()
         enough = matches.toDF("own", "other", "demand", "matches").where("matches >= demand")
         best = F.min_by("other", F.struct(-F.col("matches"), "other"))
-        return enough.groupBy("own").agg(best.alias("other"))
+        chosen = enough.groupBy("own").agg(best.alias("other"))
+        return chosen.select(F.sort_array(F.array("own", "other")).alias("members")).distinct()
 
     def _unsettled(
         self, postings: DataFrame, components: DataFrame, hot: HotKeys
@@ -305,7 +314,8 @@ class _Join:
             for side, prefix in (("own", "own.prefix"), ("other", "other.prefix"))
         )
         matches = F.size(F.array_intersect(ours["shingle"], theirs["shingle"]))
-        return pairs.where(matches >= _demand()).select("own.id", "other.id").toDF("own", "other")
+        enough = pairs.where(matches >= _demand())
+        return enough.select(F.array("own.id", "other.id").alias("members"))
 
     def _in_prefixes(self, met: DataFrame, matches: Column) -> DataFrame:
         """The meetings of two components that lie within both holders' prefixes."""
@@ -320,9 +330,11 @@ class _Join:
         return most * share.denominator >= sizes * share.numerator
 
     def _verified(self, candidates: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
-        """``(members, similarity)`` for the candidates that link, and their number."""
-        members = F.sort_array(F.array("own", "other")).alias("members")
-        pairs, size = materialize_measured(candidates.select(members).distinct())
+        """``(members, similarity)`` for the candidates that link, and their number.
+
+        Candidates are distinct pairs of ``members``, the smaller id first.
+        """
+        pairs, size = materialize_measured(candidates)
         if not size:
             return pairs.withColumn("similarity", F.lit(None).cast("double")), 0
         ends = pairs.select("members", F.explode("members").alias("doc_id"))
@@ -338,12 +350,12 @@ class _Join:
         """Verify candidates, and merge the components that they link."""
         links, size = self._verified(candidates, texts)
         pairs = links.select("members")
-        if components is None:
-            return materialize(merge_groups(pairs).select("id", "component"))
-        if not size:
-            return components
-        known = components.select(F.array("id", "component"))
-        return materialize(merge_groups(pairs.union(known)).select("id", "component"))
+        if components is not None:
+            if not size:
+                return components
+            pairs = pairs.union(components.select(F.array("id", "component")))
+        rooted, _ = roots_of(pairs)
+        return materialize(rooted.toDF("id", "component"))
 
 
 def _holder(*more: str) -> Column:
