@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from scholarweave.queries.models import imported_author_matches
 from tests import sites
-from tests.comparing import rows_of
+from tests.comparing import rows_of, run_sql
 
 # An author's name, the name of a record that shares a co-author with them, and if both are one.
 PAIRS = [
@@ -47,3 +47,11 @@ def test_records_need_a_fitting_name_and_a_clue(spark, tmp_path):
         "imported_authorships": credits,
     }
     assert rows_of(imported_author_matches(spark, sites.write_site(tmp_path, site))) == expected
+
+
+def test_every_record_of_a_catalogue_is_known_or_new(spark, larger_sample_dir):
+    rows = imported_author_matches(spark, larger_sample_dir).collect()
+    ids = run_sql(larger_sample_dir, "SELECT id FROM imported_authors ORDER BY id")["id"]
+    assert sorted(row.id for row in rows) == ids.to_pylist()
+    kinds = {(row.author_id is None, row.new_person_id is None) for row in rows}
+    assert kinds == {(False, True), (True, False)}
