@@ -1,190 +1,265 @@
-"""The parts of a probabilistic suffix tree that a task holds: the tree, and a bucket of counts."""
+"""The parts of a probabilistic suffix tree that a task holds: those of a block or a bucket.
+
+A pair is a context and a token that follows it. A frequent pair gets a number, and is then itself a
+context of the next depth. Pairs of the empty context are single tokens, and all get a number.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scholarweave.llm.arrays import places_within, run_starts
-from scholarweave.llm.parcels import Layout, Records, bucket_of
+from scholarweave.llm.arrays import run_starts
+from scholarweave.llm.parcels import Layout, Records, bucket_of, select
 from scholarweave.llm.words import Words, chain
 
-# The state of the empty context.
-ROOT = 0
+# The number of the empty context, and of whatever has none: a rare pair, an unknown token.
+ROOT = UNNUMBERED = 0
 # The token that ends a text. It also stands before the first word, as the oldest possible context.
 END = np.uint64(1)
 
-COUNTS = Layout(token=np.uint64, state=np.int32, count=np.int64)
+COUNTS = Layout(context=np.int64, token=np.int64, count=np.int64, number=np.int64)
+REQUESTS = Layout(context=np.int64, token=np.int64, count=np.int32)
+# Of all blocks that count a pair, one is told that it is the ``first``.
+REPLIES = Layout(count=np.int64, number=np.int64, first=np.bool_)
+GAINS = Layout(context=np.int64, parent=np.int64, total=np.int64, kinds=np.int64, gain=np.float64)
 
+_VOCABULARY = Layout(token=np.uint64)
+_TEXT = Layout(code=np.int32)
 
-@dataclass(frozen=True)
-class Tokens:
-    """The tokens of a block of texts in a row, how many each text has, and their places in it."""
-
-    hashes: np.ndarray
-    lengths: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, block: list[pa.RecordBatch]) -> Tokens:
-        """Tokenize slices with a ``text`` column."""
-        parts = []
-        for rows in block:
-            words = Words.of(pc.ascii_lower(rows["text"]))
-            lengths = np.diff(words.offsets) + 1
-            hashes = np.insert(words.hashes(), words.offsets[1:], END)
-            parts.append((hashes, lengths, places_within(lengths).astype(np.int32)))
-        return cls(*map(np.concatenate, zip(*parts, strict=True)))
-
-    def __len__(self) -> int:
-        return len(self.hashes)
-
-    def lengthen(
-        self, at: np.ndarray, contexts: np.ndarray, depth: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Those tokens whose text allows a context of ``depth``, their old contexts and the new."""
-        if depth > 1:
-            possible = self.places[at] >= depth - 1
-            at, contexts = at[possible], contexts[possible]
-        return at, contexts, chain(contexts, self.hashes[at - depth])
 
+def pack_block(block: list[pa.RecordBatch]) -> dict[str, list]:
+    """Slices with a ``text`` column as one row: the distinct tokens, and which of them each is."""
+    parts = []
+    for rows in block:
+        words = Words.of(pc.ascii_lower(rows["text"]))
+        parts.append(np.insert(words.hashes(), words.offsets[1:], END))
+    codes, vocabulary = pd.factorize(np.concatenate(parts))
+    return {
+        "vocabulary": [_VOCABULARY.pack({"token": vocabulary})],
+        "codes": [_TEXT.pack({"code": codes})],
+        "size": [len(codes)],
+    }
 
-@dataclass(frozen=True)
-class ContextTree:
-    """Contexts as numbered states, shorter ones first."""
-
-    hashes: np.ndarray
-    depth: np.ndarray
-    parent: np.ndarray
-    retained: np.ndarray
-
-    @classmethod
-    def of(cls, contexts: pa.Table) -> ContextTree:
-        """The tree of the empty context and rows ``(depth, context, parent)`` of hashes."""
-        contexts = contexts.sort_by([("depth", "ascending"), ("context", "ascending")])
-        depth, hashes, parents = (
-            np.append(0, contexts[name].to_numpy()) for name in ("depth", "context", "parent")
-        )
-        parent = pd.Index(hashes).get_indexer(parents)
-        return cls(hashes.view(np.uint64), depth, parent, np.ones(len(depth), bool))
-
-    def __len__(self) -> int:
-        return len(self.hashes)
-
-    def retaining(self, passed: np.ndarray) -> ContextTree:
-        """The tree in which only these states and their suffixes are reached."""
-        retained = passed.copy()
-        retained[ROOT] = True
-        for _ in range(self.depth.max()):
-            retained[self.parent[retained]] = True
-        return replace(self, retained=retained)
-
-    def states_of(self, tokens: Tokens) -> np.ndarray:
-        """For each token, the state of the longest retained suffix of what precedes it."""
-        retained = np.flatnonzero(self.retained)
-        index = pd.Index(self.hashes[retained])
-        states = np.full(len(tokens), ROOT, np.int32)
-        at, contexts = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        for depth in range(1, self.depth[retained].max() + 1):
-            at, _, contexts = tokens.lengthen(at, contexts, depth)
-            found = index.get_indexer(contexts)
-            known = np.flatnonzero(found >= 0)
-            at, contexts = at[known], contexts[known]
-            states[at] = retained[found[known]]
-        return states
-
-
-def distinct_pairs(tokens: Tokens, tree: ContextTree, buckets: int) -> tuple[Records, np.ndarray]:
-    """The distinct ``(token, state)`` of a block by bucket, and which of them each token is."""
-    states = tree.states_of(tokens)
-    codes, vocabulary = pd.factorize(tokens.hashes)
-    pair_of_token, keys = pd.factorize(codes * len(tree) + states)
-    bucket = bucket_of(vocabulary, buckets)[keys // len(tree)]
-    order = np.argsort(keys)
-    order = order[np.argsort(bucket[order], kind="stable")]
-    rank = np.empty(len(order), np.int32)
-    rank[order] = np.arange(len(order))
-    codes, states = np.divmod(keys[order], len(tree))
-    return {"token": vocabulary[codes], "state": states}, rank[pair_of_token]
-
-
-def sum_over_suffixes(counted: Records, tree: ContextTree) -> Records:
-    """Add up ``COUNTS``, each also for all suffixes of its state; in order of token and state."""
-    codes, vocabulary = pd.factorize(counted["token"], sort=True)
-    states, counts = counted["state"], counted["count"]
-    all_keys, all_counts = [], []
-    while len(states):
-        all_keys.append(codes * len(tree) + states)
-        all_counts.append(counts)
-        deeper = states != ROOT
-        codes, states, counts = codes[deeper], tree.parent[states[deeper]], counts[deeper]
-    entries, keys = pd.factorize(np.concatenate(all_keys), sort=True)
-    codes, states = np.divmod(keys, len(tree))
-    counts = np.bincount(entries, np.concatenate(all_counts)).astype(np.int64)
-    return {"token": vocabulary[codes], "state": states, "count": counts}
+
+def hash_of(pairs: Records) -> np.ndarray:
+    """One hash for each pair."""
+    return chain(pairs["context"].view(np.uint64), pairs["token"].view(np.uint64))
+
+
+def kinds_entries(depth: int, contexts: np.ndarray, kinds: np.ndarray) -> Records:
+    """How many kinds of tokens follow contexts, filed as the count of a token that no text has."""
+    return {"context": contexts, "token": np.full(len(contexts), -depth, np.int64), "count": kinds}
+
+
+def count_pairs(requests: Records, least: float) -> tuple[Records, Records]:
+    """A bucket's ``COUNTS`` and ``REPLIES``. Pairs seen ``least`` times are ranked from 1."""
+    entry, keys = pd.factorize(hash_of(requests))
+    first = np.diff(np.maximum.accumulate(entry), prepend=-1) > 0
+    counts = np.bincount(entry, requests["count"]).astype(np.int64)
+    frequent = np.flatnonzero(counts >= least)
+    ranks = np.full(len(keys), UNNUMBERED, np.int64)
+    # Small numbers for the commonest, and entries in order of context, compress best.
+    ranks[frequent[np.argsort(-counts[frequent], kind="stable")]] = np.arange(len(frequent)) + 1
+    counted = {**select(requests, first), "count": counts, "number": ranks}
+    replies = {"count": counts[entry], "number": ranks[entry], "first": first}
+    return select(counted, np.argsort(counted["context"], kind="stable")), replies
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """For each state, how many tokens follow it and of how many kinds they are.
+    """How many tokens the training text has, and of how many kinds they are.
 
     The empty context adds one to every count. Any other is interpolated with its parent, which
     gets as much weight as there are kinds (Witten and Bell, 1991).
     """
 
-    totals: np.ndarray
-    kinds: np.ndarray
+    total: int
+    kinds: int
 
     def at_root(self, counts: np.ndarray) -> np.ndarray:
         """The probabilities, without context, of tokens with these counts."""
-        return (counts + 1) / (self.totals[ROOT] + self.kinds[ROOT] + 1)
-
-
-class Followers:
-    """How often each token of one bucket follows each context, from ``sum_over_suffixes``."""
-
-    def __init__(self, summed: Records, tree: ContextTree):
-        self._tree = tree
-        self.states, self.counts = summed["state"], summed["count"]
-        new_token = run_starts(summed["token"])
-        self._vocabulary = pd.Index(summed["token"][new_token])
-        self._keys = (np.cumsum(new_token) - 1) * len(tree) + self.states
-        self._entries = pd.Index(self._keys)
-        self._counts_or_zero = np.append(self.counts, 0)
-
-    def gains(self, smoothing: Smoothing) -> np.ndarray:
-        """Each entry's part of its state's divergence from its parent, times the state's total."""
-        tree, others = self._tree, self.counts - 1
-        above = np.searchsorted(self._keys, self._keys - self.states + tree.parent[self.states])
-        probability = smoothing.at_root(others)
-        for depth in range(1, tree.depth.max() + 1):
-            level = np.flatnonzero(tree.depth[self.states] == depth)
-            states = self.states[level]
-            kinds = np.maximum(smoothing.kinds[states] - (others[level] == 0), 1)
-            mixed = others[level] + kinds * probability[above[level]]
-            probability[level] = mixed / (smoothing.totals[states] - 1 + kinds)
-        return self.counts * np.log(probability / probability[above])
-
-    def look_up(self, pairs: Records, smoothing: Smoothing) -> Records:
-        """For each ``(token, state)``, the token's ``count`` and its log10 probability there."""
-        # An unknown token gets negative keys, which no entry has.
-        at_root = self._vocabulary.get_indexer(pairs["token"]) * len(self._tree)
-        probability, weight = np.zeros(len(at_root)), np.ones(len(at_root))
-        deeper = np.flatnonzero(pairs["state"] != ROOT)
-        states = pairs["state"][deeper]
-        while len(deeper):
-            share = weight[deeper] / (smoothing.totals[states] + smoothing.kinds[states])
-            probability[deeper] += share * self._count(at_root[deeper] + states)
-            weight[deeper] = share * smoothing.kinds[states]
-            states = self._tree.parent[states]
-            deeper, states = deeper[states != ROOT], states[states != ROOT]
-        counts = self._count(at_root)
-        probability += weight * smoothing.at_root(counts)
-        return {"count": counts, "score": np.log10(probability)}
-
-    def _count(self, keys: np.ndarray) -> np.ndarray:
-        return self._counts_or_zero[self._entries.get_indexer(keys)]
+        return (counts + 1) / (self.total + self.kinds + 1)
+
+
+@dataclass(frozen=True)
+class Level:
+    """The tokens of a block that have a frequent context of one depth."""
+
+    depth: int
+    # The distinct contexts, and how often the training text has them.
+    contexts: np.ndarray
+    totals: np.ndarray
+    # For each distinct pair, which of those contexts it has, and its token.
+    states: np.ndarray
+    tokens: np.ndarray
+    # For each token, its place in the block and which pair it is.
+    at: np.ndarray
+    pair: np.ndarray
+
+    def pairs(self) -> Records:
+        """The distinct pairs, with their counts in the block."""
+        counts = np.bincount(self.pair)
+        return {"context": self.contexts[self.states], "token": self.tokens, "count": counts}
+
+    def kinds(self, first: np.ndarray) -> Records:
+        """For each context, how many of its pairs are marked."""
+        kinds = np.bincount(self.states[first], minlength=len(self.contexts))
+        return kinds_entries(self.depth, self.contexts, kinds)
+
+    def lookups(self) -> Records:
+        """What scoring has to know: the count of each pair, then the kinds of each context."""
+        contexts = self.contexts if self.depth else self.contexts[:0]
+        none = np.zeros(len(self.states), np.int32)
+        pairs = {"context": self.contexts[self.states], "token": self.tokens, "count": none}
+        kinds = kinds_entries(self.depth, contexts, np.zeros(len(contexts), np.int32))
+        return REQUESTS.concatenate([pairs, kinds])
+
+
+class Block:
+    """A row of ``pack_block`` with its replies so far, as rows ``(step, bucket, parcel)``.
+
+    Replies do not repeat what was asked: a block works its requests out again, in the same order.
+    """
+
+    def __init__(self, row: pa.Table, replies: pa.Table | None, buckets: int, min_count: int):
+        self._vocabulary = _VOCABULARY.unpack_all(row["vocabulary"])["token"]
+        self._codes = _TEXT.unpack_all(row["codes"])["code"]
+        self._ends = (self._vocabulary == END)[self._codes]
+        self._replies, self._buckets, self._min_count = replies, buckets, min_count
+
+    def training_requests(self, step: int, max_depth: int) -> Records:
+        """The pairs of depth ``step``, or after the last depth the kinds of all contexts."""
+        kinds = []
+        for level, replies in self._descend(min(step, max_depth), step, scoring=False):
+            if level.depth == step:
+                return level.pairs()
+            if level.depth:
+                kinds.append(level.kinds(replies["first"]))
+        return REQUESTS.concatenate(kinds)
+
+    def scoring_requests(self, step: int) -> Records:
+        """The lookups of depth ``step``."""
+        levels = self._descend(step, step, scoring=True)
+        return next(level for level, _ in levels if level.depth == step).lookups()
+
+    def gains(self, max_depth: int, smoothing: Smoothing) -> Iterator[tuple[int, Records]]:
+        """By depth, the ``GAINS`` of the pairs for which this block is the first.
+
+        Summed over all blocks, ``gain`` is a context's divergence from its parent times its total.
+        """
+        (root, unigrams), *levels = self._descend(max_depth, max_depth + 1, scoring=False)
+        asked = REQUESTS.concatenate([level.kinds(replies["first"]) for level, replies in levels])
+        all_kinds = self._replies_to(asked, max_depth + 1)["count"]
+        probability = smoothing.at_root(unigrams["count"] - 1)[root.pair]
+        context_of_token = np.full(len(self._codes), ROOT, np.int64)
+        for level, replies in levels:
+            size = len(level.contexts)
+            kinds, all_kinds = np.split(all_kinds, [size])
+            example = np.empty(len(level.states), np.int32)
+            example[level.pair] = level.at
+            others, above = replies["count"] - 1, probability[example]
+            kinds = np.maximum(kinds[level.states] - (others == 0), 1)
+            own = (others + kinds * above) / (level.totals[level.states] - 1 + kinds)
+            parents = np.empty(size, np.int64)
+            parents[level.states] = context_of_token[example]
+            probability[level.at] = own[level.pair]
+            context_of_token[level.at] = level.contexts[level.states][level.pair]
+
+            first = np.flatnonzero(replies["first"])
+            states, counts = level.states[first], replies["count"][first]
+            sums = {
+                "context": level.contexts,
+                "parent": parents,
+                "total": np.bincount(states, counts, size),
+                "kinds": np.bincount(states, minlength=size),
+                "gain": np.bincount(states, counts * np.log(own[first] / above[first]), size),
+            }
+            yield level.depth, select(sums, sums["kinds"] > 0)
+
+    def scores(self, max_depth: int, smoothing: Smoothing) -> Mapping[str, np.ndarray]:
+        """For each text its tokens, the known ones, and its scores without and with contexts."""
+        levels = self._descend(max_depth, max_depth + 1, scoring=True)
+        counts = next(levels)[1]["count"]
+        base = smoothing.at_root(counts)
+        probability = base[self._codes]
+        for level, replies in levels:
+            # Only retained contexts have their kinds on file.
+            followed, kinds = np.split(replies["count"], [len(level.states)])
+            retained = np.flatnonzero((kinds > 0)[level.states][level.pair])
+            at, pair = level.at[retained], level.pair[retained]
+            states = level.states[pair]
+            mixed = followed[pair] + kinds[states] * probability[at]
+            probability[at] = mixed / (level.totals + kinds)[states]
+        text = np.cumsum(self._ends) - self._ends
+        return {
+            "n_tokens": np.bincount(text),
+            "n_known": np.bincount(text, (counts > 0)[self._codes]).astype(np.int64),
+            "base_score": np.bincount(text, np.log10(base)[self._codes]),
+            "score": np.bincount(text, np.log10(probability)),
+        }
+
+    def _descend(
+        self, max_depth: int, answered: int, scoring: bool
+    ) -> Iterator[tuple[Level, Records | None]]:
+        """The levels from the root down, the first ``answered`` of them with their replies."""
+        tokens, one = self._vocabulary.view(np.int64), np.full(1, ROOT, np.int64)
+        everywhere = np.arange(len(self._codes), dtype=np.int32)
+        level = Level(0, one, one, np.zeros(len(tokens), np.int32), tokens, everywhere, self._codes)
+        while level.depth < answered:
+            pairs = {"context": level.contexts[level.states], "token": level.tokens}
+            replies = self._replies_to(level.lookups() if scoring else pairs, level.depth)
+            numbers = replies.pop("number")[: len(level.states)]
+            yield level, replies
+            if level.depth == max_depth:
+                return
+            tokens = tokens if level.depth else numbers
+            level = self._below(level, numbers, replies["count"][: len(numbers)], tokens)
+        yield level, None
+
+    def _below(
+        self, level: Level, numbers: np.ndarray, counts: np.ndarray, tokens: np.ndarray
+    ) -> Level:
+        """The next level, in which each frequent pair is the context of the token after it."""
+        frequent = np.flatnonzero(counts >= self._min_count)
+        frequent = frequent[np.argsort(numbers[frequent])]
+        state_of_pair = np.full(len(counts), -1, np.int32)
+        state_of_pair[frequent] = np.arange(len(frequent))
+        states = state_of_pair[level.pair]
+        going_on = (states >= 0) & ~self._ends[level.at] if level.depth else states >= 0
+        # The end of the block's last text stands before its first text.
+        at = (level.at[going_on] + 1) % len(self._codes)
+        keys = states[going_on].astype(np.int64) * len(tokens) + self._codes[at]
+        keys, pair = _distinct(keys)
+        states, codes = np.divmod(keys, len(tokens))
+        contexts, totals = numbers[frequent], counts[frequent]
+        return Level(
+            level.depth + 1, contexts, totals, states.astype(np.int32), tokens[codes], at, pair
+        )
+
+    def _replies_to(self, requests: Records, step: int) -> dict[str, np.ndarray]:
+        parcels = self._replies.filter(pc.field("step") == step).sort_by("bucket")["parcel"]
+        order = np.argsort(bucket_of(hash_of(requests), self._buckets), kind="stable")
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return dict(select(REPLIES.unpack_all(parcels), places))
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and which of them each key is."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits < 64:
+        # Sorting keys with their places in the low bits is several times faster than argsort.
+        order = np.sort(keys << bits | np.arange(len(keys))) & (2**bits - 1)
+    else:
+        order = np.argsort(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    which = np.empty(len(keys), np.int32)
+    which[order] = np.cumsum(starts, dtype=np.int32) - 1
+    return keys[starts], which

@@ -1,13 +1,13 @@
 """Scoring documents with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A context is the last few tokens before a token. It is a candidate if it makes up a minimum share of
-the training text, and it is retained if what follows it diverges from what follows its parent, the
-same context without its oldest token. Each token is scored in the longest retained context.
+A context is the last few tokens before a token. It is a candidate if the training text has it a
+minimum number of times, and it is retained if what follows it diverges from what follows its
+parent, the same context without its oldest token. Each token is scored in the longest retained
+context.
 
-That share bounds the tree, so every task can hold it. The counts of the tokens that follow each
-context are not bounded: they cover the whole vocabulary, and stay in buckets by token. Blocks of
-documents ask the buckets for their distinct pairs of context and token, so even the commonest word
-costs one request per block and context.
+The tree grows with the corpus, so no process holds it. Contexts and the counts of the tokens that
+follow them stay in buckets, by a hash of context and token. Blocks of documents ask the buckets
+once per depth for their distinct pairs, so even the commonest pair costs one request per block.
 
 Tokens are words with A-Z in lower case, and an end after each text. They are told apart by 64-bit
 hashes.
@@ -18,202 +18,256 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarweave.llm.arrays import in_blocks
+from scholarweave.llm.arrays import in_blocks, offsets_of
 from scholarweave.llm.context_tree import (
     COUNTS,
-    ROOT,
-    ContextTree,
-    Followers,
+    GAINS,
+    REPLIES,
+    REQUESTS,
+    UNNUMBERED,
+    Block,
     Smoothing,
-    Tokens,
-    distinct_pairs,
-    sum_over_suffixes,
+    count_pairs,
+    hash_of,
+    kinds_entries,
+    pack_block,
 )
-from scholarweave.llm.corpus import staged_work, text_or_empty
-from scholarweave.llm.parcels import PARCEL_SCHEMA, Layout, bucket_of, buckets_for, with_constant
-from scholarweave.plans.workspace import materialize_measured
+from scholarweave.llm.corpus import Result, narrow_side, staged_work, text_or_empty
+from scholarweave.llm.parcels import (
+    PARCEL_SCHEMA,
+    Records,
+    bucket_of,
+    buckets_for,
+    select,
+    with_constant,
+)
+from scholarweave.plans.workspace import materialize, materialize_measured
 
 BLOCK_BYTES = 16 * 2**20
 # The requests to one bucket are divided among tasks beyond this size.
 REQUEST_BYTES_PER_TASK = 32 * 2**20
 
-_REQUESTS = Layout(token=np.uint64, state=np.int32)
-_REPLIES = Layout(count=np.int64, score=np.float64)
-# The tokens of a block, as the gaps between the sorted values of document * pairs + pair.
-_OCCURRENCES = Layout(gap=np.int64)
-_OWN_BLOCK = -1
+# A token causes about one request per depth, which takes up to about this much when packed.
+_REQUEST_BYTES = 8
+# Stands for the block in the row that holds a bucket's own counts.
+_OWN_BUCKET = -1
+_BLOCKS = "vocabulary binary, codes binary, size bigint, doc_ids array<bigint>, block bigint"
+_ADDRESSED = f"block bigint, {PARCEL_SCHEMA}"
+_CONTEXTS = "context long, parent long, kinds long, retained boolean, bucket int, depth long"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _locally_frequent(
-    batches: Iterator[pa.RecordBatch], depth: int, share: float
-) -> Iterator[pa.RecordBatch]:
-    """The contexts that have ``share`` of a block, the empty one among them."""
-    names = ["depth", "context", "parent", "count"]
-    for block in in_blocks(batches, BLOCK_BYTES):
-        tokens = Tokens.of(block)
-        yield pa.record_batch([[0], [0], [0], [len(tokens)]], names=names)
-        places, contexts = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        for level in range(1, depth + 1):
-            places, parents, contexts = tokens.lengthen(places, contexts, level)
-            codes, distinct = pd.factorize(contexts)
-            counts, parent = np.bincount(codes), np.empty_like(distinct)
-            parent[codes] = parents
-            frequent = counts >= share * len(tokens)
-            columns = [np.full(len(counts), level), distinct, parent, counts]
-            yield pa.record_batch([c[frequent].view(np.int64) for c in columns], names=names)
-            places, contexts = places[frequent[codes]], contexts[frequent[codes]]
+def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for number, block in enumerate(in_blocks(batches, block_bytes)):
+        ids = pa.array([pa.Table.from_batches(block)["doc_id"].to_pylist()], pa.list_(pa.int64()))
+        row = pa.record_batch({**pack_block(block), "doc_ids": ids})
+        yield with_constant(row, "block", (TaskContext.get().partitionId() << 32) + number)
+
+
+class _Blocks:
+    """Documents as a table of tokenized blocks, with what the buckets have replied to them."""
+
+    def __init__(self, documents: DataFrame, ids: Column, min_count: int, buckets: int | None):
+        texts = documents.select(ids.cast("long").alias("doc_id"), text_or_empty().alias("text"))
+        blocks = texts.mapInArrow(partial(_tokenize, block_bytes=BLOCK_BYTES), _BLOCKS)
+        self._blocks, n_tokens = materialize_measured(blocks, F.sum("size"))
+        self.n_tokens = n_tokens or 0
+        self.buckets = buckets or buckets_for(self.n_tokens)
+        self._open = partial(Block, buckets=self.buckets, min_count=min_count)
+        self._replies: list[DataFrame] = []
+
+    def ask(self, requests_of: Callable[[Block], Records]) -> DataFrame:
+        """``(bucket, parcel, block)``: the requests of every block."""
+        buckets = self.buckets
+
+        def deal(block: Block, row: pa.Table) -> Iterator[pa.RecordBatch]:
+            requests = requests_of(block)
+            parcels = REQUESTS.deal(requests, bucket_of(hash_of(requests), buckets))
+            yield with_constant(parcels, "block", row["block"][0].as_py())
+
+        return self.apply(deal, f"{PARCEL_SCHEMA}, block bigint")
+
+    def receive(self, replies: DataFrame) -> None:
+        """Take the replies to the latest requests."""
+        step = F.lit(len(self._replies)).alias("step")
+        self._replies.append(replies.select("block", "bucket", "parcel", step))
+
+    def apply(
+        self, work: Callable[[Block, pa.Table], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """The rows that ``work`` makes of each block and its row of the table."""
+        opened = self._open
+
+        def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place in range(batch.num_rows):
+                    row = pa.table(batch.slice(place, 1))
+                    yield from work(opened(row, None), row)
+
+        def with_replies(row: pa.Table, replies: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(work(opened(row, replies), row))
+
+        if not self._replies:
+            return self._blocks.mapInArrow(alone, schema)
+        replies = reduce(DataFrame.unionByName, self._replies).groupBy("block")
+        return self._blocks.groupBy("block").cogroup(replies).applyInArrow(with_replies, schema)
+
+
+def _count(requests: DataFrame, buckets: int, least: float) -> DataFrame:
+    """Each bucket's replies, and a row of its own with its counts and their ``size``."""
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        # In order of blocks, so that a task that runs again gives the same numbers.
+        asked, bucket = asked.sort_by("block"), asked["bucket"][0].as_py()
+        parts = [REQUESTS.unpack(parcel.as_py()) for parcel in asked["parcel"]]
+        counted, replies = count_pairs(REQUESTS.concatenate(parts), least)
+        for ranks in (counted["number"], replies["number"]):
+            ranked = ranks != UNNUMBERED
+            ranks[ranked] = ranks[ranked] * buckets + bucket
+        bounds = pairwise(offsets_of([len(part["count"]) for part in parts]))
+        parcels = [REPLIES.pack(select(replies, slice(*bound))) for bound in bounds]
+        return pa.table(
+            {
+                "block": [*asked["block"].to_pylist(), _OWN_BUCKET],
+                "bucket": np.full(len(parts) + 1, bucket, np.int32),
+                "parcel": [*parcels, COUNTS.pack(counted)],
+                "size": [0] * len(parts) + [len(counted["count"])],
+            }
+        )
+
+    return requests.groupBy("bucket").applyInArrow(add_up, f"{_ADDRESSED}, size bigint")
 
 
 def _candidates(
-    texts: DataFrame, depth: int, min_share: float, min_count: int
-) -> tuple[ContextTree, int]:
-    """A tree with all frequent contexts and at most ``2 / min_share`` a level; and all tokens.
-
-    Blocks report what has half that share of their own tokens. What they keep back of a context
-    is less than half the share of all tokens, so no frequent one is missed.
-    """
-    report = partial(_locally_frequent, depth=depth, share=min_share / 2)
-    reports = texts.mapInArrow(report, "depth bigint, context bigint, parent bigint, count bigint")
-    summed = reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count"))
-    summed, n_tokens = materialize_measured(summed, F.coalesce(F.max("count"), F.lit(0)))
-    least = max(min_count, min_share * n_tokens) - min_share * n_tokens / 2
-    frequent = summed.where((F.col("depth") > 0) & (F.col("count") >= least))
-    return ContextTree.of(frequent.toArrow()), n_tokens
-
-
-def _count_pairs(
-    batches: Iterator[pa.RecordBatch], tree: ContextTree, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, BLOCK_BYTES):
-        pairs, pair_of_token = distinct_pairs(Tokens.of(block), tree, buckets)
-        counted = {**pairs, "count": np.bincount(pair_of_token)}
-        yield COUNTS.deal(counted, bucket_of(pairs["token"], buckets))
-
-
-def _follower_counts(texts: DataFrame, tree: ContextTree, buckets: int) -> DataFrame:
-    """One parcel for each bucket: how often its tokens follow each context."""
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        summed = sum_over_suffixes(COUNTS.unpack_all(parcels["parcel"]), tree)
-        return pa.table({"bucket": parcels["bucket"][:1], "parcel": [COUNTS.pack(summed)]})
-
-    counted = texts.mapInArrow(partial(_count_pairs, tree=tree, buckets=buckets), PARCEL_SCHEMA)
-    return counted.groupBy("bucket").applyInArrow(add_up, PARCEL_SCHEMA)
-
-
-def _sum_by_state(
-    counts: DataFrame, tree: ContextTree, **terms: Callable[[Followers], np.ndarray]
-) -> dict[str, np.ndarray]:
-    """For each state, the sums of some terms over all tokens that follow it."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = {name: np.zeros(len(tree)) for name in terms}
-            for parcel in batch["parcel"]:
-                followers = Followers(COUNTS.unpack(parcel.as_py()), tree)
-                for name, term in terms.items():
-                    sums[name] += np.bincount(followers.states, term(followers), len(tree))
-            yield pa.record_batch({"state": np.arange(len(tree)), **sums})
-
-    schema = ", ".join(["state bigint", *(f"{name} double" for name in terms)])
-    summed = counts.mapInArrow(partial_sums, schema).groupBy("state").sum(*terms).toArrow()
-    states = summed["state"].to_numpy()
-    return {name: np.bincount(states, summed[f"sum({name})"], len(tree)) for name in terms}
-
-
-def _ask(
-    batches: Iterator[pa.RecordBatch], tree: ContextTree, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """For each block its requests to the buckets, and a row that says where the replies belong."""
-    id_lists = pa.list_(pa.int64())
-    for number, block in enumerate(in_blocks(batches, BLOCK_BYTES)):
-        name = (TaskContext.get().partitionId() << 32) + number
-        tokens = Tokens.of(block)
-        pairs, pair_of_token = distinct_pairs(tokens, tree, buckets)
-        requests = _REQUESTS.deal(pairs, bucket_of(pairs["token"], buckets))
-        requests = requests.append_column("doc_ids", pa.nulls(requests.num_rows, id_lists))
-        yield with_constant(requests, "block", name)
-
-        firsts = np.arange(len(tokens.lengths)) * len(pairs["token"])
-        occurrences = np.sort(np.repeat(firsts, tokens.lengths) + pair_of_token)
-        own = {
-            "bucket": pa.array([_OWN_BLOCK], pa.int32()),
-            "parcel": [_OCCURRENCES.pack({"gap": np.diff(occurrences, prepend=0)})],
-            "doc_ids": pa.array([pa.Table.from_batches(block)["doc_id"].to_pylist()], id_lists),
-        }
-        yield with_constant(pa.record_batch(own), "block", name)
-
-
-def _add_up_replies(block: pa.Table, replies: pa.Table, smoothing: Smoothing) -> pa.Table:
-    pairs = _REPLIES.unpack_all(replies.sort_by("bucket")["parcel"])
-    occurrences = np.cumsum(_OCCURRENCES.unpack_all(block["parcel"])["gap"])
-    document, pair = np.divmod(occurrences, len(pairs["count"]))
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"].combine_chunks().flatten(),
-            "n_tokens": np.bincount(document),
-            "n_known": np.bincount(document, (pairs["count"] > 0)[pair]).astype(np.int64),
-            "base_score": np.bincount(document, np.log10(smoothing.at_root(pairs["count"]))[pair]),
-            "score": np.bincount(document, pairs["score"][pair]),
-        }
-    )
+    blocks: _Blocks, max_depth: int, smoothing: Smoothing, min_divergence: float
+) -> DataFrame:
+    """All frequent contexts; those that diverge from their parents are ``retained``."""
+    buckets = blocks.buckets
+
+    def deal(block: Block, _: pa.Table) -> Iterator[pa.RecordBatch]:
+        # A model without contexts has no gains, but a group must give a batch.
+        yield with_constant(GAINS.deal(GAINS.concatenate([]), np.empty(0, np.int32)), "depth", 0)
+        for depth, gains in block.gains(max_depth, smoothing):
+            keys = hash_of(kinds_entries(depth, gains["context"], gains["kinds"]))
+            yield with_constant(GAINS.deal(gains, bucket_of(keys, buckets)), "depth", depth)
+
+    def judge(parcels: pa.Table) -> pa.Table:
+        gains = pd.DataFrame(GAINS.unpack_all(parcels["parcel"]))
+        how = {"parent": "first", "total": "sum", "kinds": "sum", "gain": "sum"}
+        sums = gains.groupby("context", as_index=False).agg(how)
+        sums["retained"] = sums["gain"] >= min_divergence * sums["total"]
+        own = {name: sums[name].to_numpy() for name in ("context", "parent", "kinds", "retained")}
+        group = {name: pa.repeat(parcels[name][0], len(sums)) for name in ("bucket", "depth")}
+        return pa.table(own | group)
+
+    gains = blocks.apply(deal, f"{PARCEL_SCHEMA}, depth bigint")
+    return gains.groupBy("bucket", "depth").applyInArrow(judge, _CONTEXTS)
+
+
+def _retaining_suffixes(candidates: DataFrame, max_depth: int) -> DataFrame:
+    """The same contexts, with all suffixes of a retained one retained too."""
+    levels = [candidates.where(F.col("depth") == max_depth)]
+    for depth in range(max_depth - 1, 0, -1):
+        parents = levels[-1].where("retained").select(F.col("parent").alias("context")).distinct()
+        needed = narrow_side(parents.withColumn("needed", F.lit(True)))
+        level = candidates.where(F.col("depth") == depth).join(needed, "context", "left")
+        level = level.withColumn("retained", F.col("retained") | F.col("needed").isNotNull())
+        levels.append(materialize(level.drop("needed")))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _kinds_on_file(contexts: pa.Table) -> pa.Table:
+    """The retained contexts of one bucket and depth, as a parcel of its counts."""
+    numbers, kinds = contexts["context"].to_numpy(), contexts["kinds"].to_numpy()
+    entries = kinds_entries(contexts["depth"][0].as_py(), numbers, kinds)
+    parcel = COUNTS.pack({**entries, "number": np.full(len(numbers), UNNUMBERED)})
+    return contexts.select(["depth", "bucket"])[:1].append_column("parcel", pa.array([parcel]))
+
+
+def _look_up(requests: pa.Table, counts: pa.Table) -> pa.Table:
+    """A bucket's replies. What it does not have gets the count 0 and no number."""
+    counted = COUNTS.unpack_all(counts["parcel"])
+    entries = pd.Index(hash_of(counted))
+    known = {
+        "count": np.append(counted["count"], 0),
+        "number": np.append(counted["number"], UNNUMBERED),
+        "first": np.zeros(len(entries) + 1, bool),
+    }
+    parcels = [
+        REPLIES.pack(select(known, entries.get_indexer(hash_of(REQUESTS.unpack(parcel.as_py())))))
+        for parcel in requests["parcel"]
+    ]
+    addressed = requests.select(["block", "bucket"])
+    return addressed.append_column("parcel", pa.array(parcels, pa.binary()))
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted model. Its ``counts`` are a table in the shared folder."""
+    """A fitted model. Its ``contexts`` and ``counts`` are tables in the shared folder."""
 
-    tree: ContextTree
-    smoothing: Smoothing
+    contexts: DataFrame
     counts: DataFrame
+    smoothing: Smoothing
     buckets: int
+    max_depth: int
+    min_count: int
 
     @classmethod
     def fit(
         cls,
         documents: DataFrame,
         max_depth: int = 4,
-        min_share: float = 5e-5,
+        *,
         min_count: int = 20,
         min_divergence: float = 0.01,
     ) -> SuffixTreeModel:
         """Learn from every row's whole ``text``; null is empty, and a repeated row counts again.
 
-        A context needs ``min_count`` occurrences and ``min_share`` of all tokens. It is retained,
+        A context needs ``min_count`` occurrences, however large the corpus is. It is retained,
         along with its suffixes, if it diverges from its parent by at least ``min_divergence`` nats.
         The divergence is estimated with each token left out of its own counts, since a context
         would otherwise seem to predict every rare word that happened to follow it.
 
         A model of an empty table knows no token, and gives every text the score 0.
         """
-        if min_count < 2 or min_share <= 0:
-            raise ValueError("min_count must be at least 2, and min_share positive")
-        texts = documents.select(text_or_empty().alias("text"))
+        if min_count < 2:
+            raise ValueError("min_count must be at least 2")
+        tree = Result(documents.sparkSession)
         with staged_work(documents.sparkSession) as result:
-            tree, n_tokens = _candidates(texts, max_depth, min_share, min_count)
-            buckets = buckets_for(n_tokens)
-            counts = result.keep(_follower_counts(texts, tree, buckets))
-        terms = {"totals": lambda f: f.counts, "kinds": lambda f: f.counts > 0}
-        smoothing = Smoothing(**_sum_by_state(counts, tree, **terms))
-        gain = _sum_by_state(counts, tree, gain=lambda f: f.gains(smoothing))["gain"]
-        frequent = smoothing.totals >= max(min_count, min_share * n_tokens)
-        diverging = gain >= min_divergence * smoothing.totals
-        return cls(tree.retaining(frequent & diverging), smoothing, counts, buckets)
+            blocks = _Blocks(documents, F.lit(None), min_count, buckets=None)
+            counts, sizes = [], []
+            # One step for each depth, and a last one that adds up the kinds.
+            for step in range(max_depth + 2):
+                ask = partial(Block.training_requests, step=step, max_depth=max_depth)
+                least = 1 if step == 0 else min_count if step < max_depth else math.inf
+                counted = _count(blocks.ask(ask), blocks.buckets, least)
+                counted, size = materialize_measured(counted, F.sum("size"))
+                blocks.receive(counted.where(F.col("block") != _OWN_BUCKET))
+                own = counted.where(F.col("block") == _OWN_BUCKET)
+                counts.append(own.select(F.lit(step).alias("depth"), "bucket", "parcel"))
+                sizes.append(size or 0)
+            smoothing = Smoothing(blocks.n_tokens, sizes[0])
+            candidates = materialize(_candidates(blocks, max_depth, smoothing, min_divergence))
+            contexts = tree.keep(_retaining_suffixes(candidates, max_depth))
+            retained = contexts.where("retained").groupBy("depth", "bucket")
+            kinds = retained.applyInArrow(_kinds_on_file, f"depth bigint, {PARCEL_SCHEMA}")
+            counts = result.keep(reduce(DataFrame.unionByName, counts[:-1], kinds))
+        return cls(contexts, counts, smoothing, blocks.buckets, max_depth, min_count)
 
     @property
     def n_training_tokens(self) -> int:
         """The number of tokens that the model has learned from."""
-        return int(self.smoothing.totals[ROOT])
+        return self.smoothing.total
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, base_score, score)`` for every row's whole ``text``.
@@ -223,32 +277,23 @@ class SuffixTreeModel:
         token's probability. A null or empty text is its end alone. Rows with null or repeated ids
         are scored like any other, other columns are ignored, and an empty table stays empty.
         """
-        tree, smoothing = self.tree, self.smoothing
-
-        def reply(requests: pa.Table, counts: pa.Table) -> pa.Table:
-            followers = Followers(COUNTS.unpack_all(counts["parcel"]), tree)
-            parcels = [
-                _REPLIES.pack(followers.look_up(_REQUESTS.unpack(parcel.as_py()), smoothing))
-                for parcel in requests["parcel"]
-            ]
-            addressed = requests.select(["block", "bucket"])
-            return addressed.append_column("parcel", pa.array(parcels, pa.binary()))
-
-        def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
-            return _add_up_replies(block, replies, smoothing)
-
-        is_request = F.col("bucket") != _OWN_BLOCK
-        texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        ask = partial(_ask, tree=tree, buckets=self.buckets)
-        asked = texts.mapInArrow(ask, f"{PARCEL_SCHEMA}, doc_ids array<bigint>, block bigint")
+        max_depth, smoothing = self.max_depth, self.smoothing
+
+        def add_up(block: Block, row: pa.Table) -> Iterator[pa.RecordBatch]:
+            ids = row["doc_ids"].combine_chunks().flatten()
+            yield pa.record_batch({"doc_id": ids, **block.scores(max_depth, smoothing)})
+
         with staged_work(documents.sparkSession) as result:
-            asked, size = materialize_measured(asked, F.sum(F.when(is_request, F.length("parcel"))))
-            parts = math.ceil((size or 1) / (self.buckets * REQUEST_BYTES_PER_TASK))
-            part = F.pmod(F.hash("block"), F.lit(parts)).alias("part")
-            requests = asked.where(is_request).select("bucket", part, "block", "parcel")
+            blocks = _Blocks(documents, F.col("doc_id"), self.min_count, self.buckets)
+            size = max(1, blocks.n_tokens) * _REQUEST_BYTES
+            parts = math.ceil(size / (self.buckets * REQUEST_BYTES_PER_TASK))
+            part = F.pmod(F.hash("block"), F.lit(parts))
             every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-            counts = self.counts.withColumn("part", every_part)
-            by_bucket = requests.groupBy("bucket", "part").cogroup(counts.groupBy("bucket", "part"))
-            replies = by_bucket.applyInArrow(reply, f"block bigint, {PARCEL_SCHEMA}")
-            by_block = asked.where(~is_request).groupBy("block").cogroup(replies.groupBy("block"))
-            return result.keep(by_block.applyInArrow(add_up, _SCORES))
+            for depth in range(max_depth + 1):
+                requests = blocks.ask(partial(Block.scoring_requests, step=depth))
+                requests = requests.withColumn("part", part)
+                counts = self.counts.where(F.col("depth") == depth).withColumn("part", every_part)
+                by_bucket = requests.groupBy("bucket", "part")
+                by_bucket = by_bucket.cogroup(counts.groupBy("bucket", "part"))
+                blocks.receive(materialize(by_bucket.applyInArrow(_look_up, _ADDRESSED)))
+            return result.keep(blocks.apply(add_up, _SCORES))

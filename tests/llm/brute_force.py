@@ -115,15 +115,15 @@ def targets(sizes: Mapping[str | None, int]) -> dict[str | None, float]:
 class SuffixTree:
     """The suffix tree model as dictionaries of tuples. None stands for the end of a text."""
 
-    def __init__(self, texts: Iterable[str | None], depth: int, share: float, min_count: int):
+    def __init__(self, texts: Iterable[str | None], depth: int, min_count: int):
         self.depth, self.follows = depth, defaultdict(Counter)
         for text in texts:
             for history, token in self._steps(text):
                 for start in range(len(history) + 1):
                     self.follows[history[start:]][token] += 1
         self.totals = {context: tokens.total() for context, tokens in self.follows.items()}
-        least = max(min_count, share * self.totals.setdefault((), 0))
-        frequent = (context for context, total in self.totals.items() if context and total >= least)
+        self.totals.setdefault((), 0)
+        frequent = (context for context, n in self.totals.items() if context and n >= min_count)
         passed = [context for context in frequent if self._divergence(context) >= 0.01]
         self.retained = {context[start:] for context in passed for start in range(len(context))}
 

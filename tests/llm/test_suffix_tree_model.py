@@ -36,10 +36,11 @@ def test_scores_equal_the_plain_model_across_blocks(spark, monkeypatch):
     chance = random.Random(8)
     training = [*(_chant(chance) for _ in range(300)), *corpora.ODD_TEXTS, "twice", "twice"]
     documents = corpora.with_clashing_columns(corpora.table(spark, [(None, t) for t in training]))
-    model = SuffixTreeModel.fit(documents, max_depth=4, min_share=0.002, min_count=5)
-    plain = brute_force.SuffixTree(training, depth=4, share=0.002, min_count=5)
+    model = SuffixTreeModel.fit(documents, max_depth=4, min_count=5)
+    plain = brute_force.SuffixTree(training, depth=4, min_count=5)
     assert ("cat", "and", "then") in plain.retained
-    assert model.tree.retained.sum() - 1 == len(plain.retained) < len(model.tree) - 1
+    assert model.contexts.where("retained").count() == len(plain.retained) < model.contexts.count()
+    assert model.contexts.count() == sum(total >= 5 for total in plain.totals.values()) - 1
 
     unseen = [_chant(chance) for _ in range(30)]
     texts = list(enumerate([*unseen, *corpora.ODD_TEXTS, corpora.prose(chance, 150_000), "end"]))
@@ -50,6 +51,19 @@ def test_scores_equal_the_plain_model_across_blocks(spark, monkeypatch):
     assert sum(row.score for row in chants) > 0.6 * sum(row.base_score for row in chants)
 
 
+def test_a_context_needs_no_more_occurrences_in_a_large_corpus(spark):
+    # Made-up text: in 600,000 tokens of filler, two phrases occur 20 times each and one 19 times.
+    phrases = ["red fox runs far north", "old fox runs far south", "shy owl sleeps"]
+    training = [*phrases, "la " * 30_000] * 20
+    training.remove(phrases[-1])
+    plain = brute_force.SuffixTree(training, depth=4, min_count=20)
+    assert ("red", "fox", "runs", "far") in plain.retained
+    assert ("owl",) not in plain.retained
+    model = SuffixTreeModel.fit(corpora.table(spark, enumerate(training)).repartition(7))
+    texts = list(enumerate(phrases))
+    _assert_scores(model.score(corpora.table(spark, texts)).collect(), texts, plain)
+
+
 def test_empty_tables_and_null_ids(spark):
     empty = corpora.table(spark, [])
     model = SuffixTreeModel.fit(empty)
@@ -62,7 +76,7 @@ def test_a_whole_table(spark, larger_sample_dir):
     texts = [(row["doc_id"], row["text"]) for row in brute_force.read_rows(larger_sample_dir)]
     held_out = {doc_id for doc_id, _ in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     training = (text for doc_id, text in texts if doc_id not in held_out)
-    plain = brute_force.SuffixTree(training, depth=4, share=5e-5, min_count=20)
+    plain = brute_force.SuffixTree(training, depth=4, min_count=20)
     scored = queries.language_model_scores(spark, larger_sample_dir).collect()
     _assert_scores(scored, texts, plain)
     assert {row.train_tokens for row in scored} == {plain.totals[()]}
