@@ -7,7 +7,9 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import eq
+from os.path import commonprefix
 
 import duckdb
 import pyarrow as pa
@@ -156,3 +158,57 @@ class SuffixTree:
 
         gains = (count * gain(token) for token, count in self.follows[context].items())
         return sum(gains) / self.totals[context]
+
+
+def periodic_runs(tokens: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """``(start, length, period)`` by trying every period at every place."""
+    found = {}
+    for period in range(1, len(tokens) // min_repeats + 1):
+        start = 0
+        for echoing, places in groupby(map(eq, tokens, tokens[period:])):
+            count = len(list(places))
+            if echoing and count + period >= max(min_words, min_repeats * period):
+                found.setdefault((start, count + period), period)
+            start += count
+    runs = ((start, length, period) for (start, length), period in found.items())
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(tokens: list[str], runs: Iterable[tuple]) -> list[str]:
+    gone = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [token for at, token in enumerate(tokens) if at not in gone]
+
+
+def one_edit_apart(one: str, other: str) -> bool:
+    shared = len(commonprefix([one, other]))
+    one, other = one[shared:], other[shared:]
+    return one != other and (one[1:] in (other, other[1:]) or one == other[1:])
+
+
+def spelling_groups(runs: Iterable[str], min_length: int = 7, min_count: int = 2) -> list[tuple]:
+    """Rows ``(word, form, root, n, n_near, form_n)``. Near words share one of their halves."""
+    counts = {w: n for w, n in Counter(runs).items() if len(w) >= min_length and n >= min_count}
+    halves, near = defaultdict(list), defaultdict(set)
+    for word in counts:
+        for size in {len(word) // 2, (len(word) - 1) // 2}:
+            halves[word[:size], None].append(word)
+            halves[None, word[len(word) - size :]].append(word)
+    for alike in halves.values():
+        for one, other in combinations(alike, 2):
+            if one_edit_apart(one, other):
+                near[one].add(other)
+                near[other].add(one)
+    best = {word: min(others, key=lambda w: (-counts[w], w)) for word, others in near.items()}
+    forms = {word: form for word, form in best.items() if counts[form] >= 10 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted(
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    )
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-z\u00c0-\u00ff]+", (text or "").encode().lower().decode())
