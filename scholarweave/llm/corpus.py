@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's access, for use inside tasks, to a location as Hadoop names it."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def text_or_empty(column: str = "text") -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -32,6 +38,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+
+
 def text_volume(documents: DataFrame) -> int:
     """The bytes of all texts together."""
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scholarweave.llm.arrays import offsets_of
 from scholarweave.llm.bpe import BpeCodec
-from scholarweave.llm.corpus import read_corpus, text_or_empty
+from scholarweave.llm.corpus import read_corpus, single_spaced, text_or_empty
 from scholarweave.llm.html_extraction import extract_main_text
 from scholarweave.llm.jaccard_join import near_duplicate_groups
 from scholarweave.llm.mixing import cycling_weights, plan_mix
@@ -21,6 +21,7 @@ from scholarweave.llm.substring_dedup import remove_repeated_passages
 from scholarweave.llm.suffix_tree_model import SuffixTreeModel
 from scholarweave.llm.token_files import read_token_files, write_token_files
 from scholarweave.llm.url_filter import judge_urls, pattern_rules, site_rules
+from scholarweave.llm.warc import read_warc, write_warc
 from scholarweave.plans.workspace import scratch_path
 
 END_OF_DOCUMENT = 2
@@ -135,5 +136,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses to earlier ones in runs of 50 words, and a digest of the rest."""
     cut = remove_repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text"))
-    spaced = F.trim(F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    spaced = single_spaced(text_or_empty())
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write all pages as WARC files, and list each one's record as read back."""
+    location = location or scratch_path(spark, "warc")
+    write_warc(read_corpus(spark, data_dir, "pages"), location)
+    records = read_warc(spark, location)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

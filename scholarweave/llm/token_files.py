@@ -21,14 +21,13 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from scholarweave.llm import byte_level
 from scholarweave.llm.arrays import cut_bytes, in_blocks, offsets_of, ranges_of_size, runs_of
-from scholarweave.llm.corpus import text_or_empty, text_volume
+from scholarweave.llm.corpus import file_system, text_or_empty, text_volume
 from scholarweave.llm.seekable import SeekableReader, SeekableWriter
 from scholarweave.sources import files
 
@@ -39,11 +38,6 @@ _BLOCK_BYTES = 32 * 2**20
 _REQUEST_BYTES = 4 * 2**20
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's access to a location as Hadoop names it."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _load_in_task(tokenizer_json: str) -> Tokenizer:
     """A tokenizer that keeps texts whole, and stays on its task's core.
 
@@ -95,7 +89,7 @@ def _write_file(
     tokenizer = _load_in_task(tokenizer_json)
     width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
     name = f"tokens-{first['doc_id'][0]}-{uuid.uuid4().hex}.zst"
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
     doc_ids, n_tokens = [], 0
     with system.open_output_stream(f"{path}/{name}", None, _REQUEST_BYTES) as stream:
         writer = SeekableWriter(stream, level)
@@ -181,7 +175,7 @@ class TokenFile:
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with system.open_input_file(f"{path}/{entry['file']}") as file:
             yield from TokenFile(file).read(entry.get("wanted"), entry["start"])
