@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.functions.dates import known_before
+from scholarweave.operators.bands import COHORT_PAIR, Bands
 from scholarweave.operators.bibliography import AUTHOR, Bibliography
 from scholarweave.operators.centrality import GLOBAL_ITERATIONS, leaders
 from scholarweave.operators.cohorts import Cohorts
@@ -51,7 +52,7 @@ def backtest(bibliography: Bibliography, cutoff: date, count: int = MATCHES) ->
     listed = similar.select("node1", "node2", "position", F.lit(SIMILARITY)).toDF(*_LISTED)
     listed = listed.union(by_rank.select("id", "col", F.col("pos") + 1, F.lit(PAGERANK)))
 
-    offers = listed.join(seats, "id")
+    offers = salted_join(seats, listed, ["id"], size)
     hot = HotKeys.find(offers, ["other", "group"], size=size)
     hits = _partnered(hot.join(offers, _as_other(seats))).select(*_LISTED).distinct()
     per_list = ["id", "method"]
@@ -79,7 +80,7 @@ def _most_central(past: Network, authors: DataFrame, count: int) -> list[int]:
 
 
 def _as_other(seats: DataFrame) -> DataFrame:
-    return seats.withColumnsRenamed({"id": "other", "cohort": "other_cohort", "new": "other_new"})
+    return seats.withColumnsRenamed({"id": "other", "new": "other_new"})
 
 
 def _partnered(pairs: DataFrame) -> DataFrame:
@@ -97,14 +98,21 @@ def _partner_counts(seats: DataFrame, size: int) -> DataFrame:
     pairs = pairs.where(F.col("id") != F.col("other")).distinct()
     if network.crowds is not None:
         cohorts = Cohorts.seated_alike(seats.join(network.crowds, ["id", "group"], "semi"))
-        met = network.hot_groups.join(cohorts.seats.drop("cohort_size"), _as_other(cohorts.seats))
-        met = _partnered(met).select("cohort", "other_cohort", "cohort_size").distinct()
-        met = materialize(met)
-        oneself = (F.col("cohort") == F.col("other_cohort")).cast("int")
-        reach = met.groupBy("cohort").agg(F.sum(F.col("cohort_size") - oneself).alias("n"))
+        # A newcomer to an article looks for everyone on it, and anyone else for its newcomers.
+        seated, new = ["cohort", "cohort_size"], F.col("new")
+        everyone, newcomers = (F.xxhash64("group", F.lit(only)) for only in (False, True))
+        sought = F.when(new, everyone).otherwise(newcomers)
+        offered = F.explode(F.array_compact(F.array(everyone, F.when(new, newcomers))))
+        seeking = Bands.of(cohorts.seats.select(*seated, sought.alias("group")))
+        offering = Bands.of(cohorts.seats.select(*seated, offered.alias("group")))
+        oneself = cohorts.seats.where(new).select("cohort", F.lit(-1)).distinct()
+        reach = seeking.reach(offering).union(oneself).toDF("cohort", "n")
         counts.append(cohorts.hot.join(cohorts.members, reach).select("id", "n"))
-        placed = pairs.join(cohorts.members, "id").join(_as_other(cohorts.members), "other")
-        counted = placed.join(met, ["cohort", "other_cohort"], "semi")
+        placed = pairs
+        for end, cohort in zip(("id", "other"), COHORT_PAIR, strict=True):
+            placed = salted_join(placed, cohorts.members.toDF(end, cohort), [end], size)
+        placed, count = materialize_measured(placed)
+        counted = salted_join(placed, seeking.meeting(placed, offering), COHORT_PAIR, count, "semi")
         pairs = pairs.join(counted, ["id", "other"], "anti")
     counts.append(pairs.select("id", F.lit(1).alias("n")))
     return union_all(counts).groupBy("id").agg(F.sum("n").alias("n_partners"))

@@ -7,10 +7,12 @@ for each of them, or for each pair of them, is done once for the cohort.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarweave.operators.bands import Bands
 from scholarweave.operators.network import Network
 from scholarweave.plans.skew import HotKeys
 from scholarweave.plans.workspace import materialize, materialize_measured
@@ -50,3 +52,8 @@ class Cohorts:
             materialize(seats.select("cohort", "cohort_size", *seat)),
             HotKeys.find(members, ["cohort"], size=size),
         )
+
+    @cached_property
+    def bands(self) -> Bands:
+        """The cohorts as bitsets, from which tiles tell who shares a crowd with whom."""
+        return Bands.of(self.seats)

@@ -1,13 +1,14 @@
-"""The few holders of hubs who can be among a source's best matches.
+"""The few holders of hubs and members of crowds who can be among a source's best matches.
 
-Hubs with nearly the same holders, such as the parts of overlapping large author lists, form a
-bundle, and bundles are ordered from large to small. A holder's profile in a bundle is what they
-hold of it and of all larger ones, and their crowds. Take a pair that shares only hubs, at the last
-bundle that it shares: there the two profiles tell all that it has in common. At any other bundle
-they tell no more than that. So a source needs only its best few in each bundle.
+Hubs or crowds with nearly the same holders form a bundle, and bundles are ordered from large to
+small. A holder's profile in a bundle is what they hold of it and of all larger ones, and their
+crowds. Take a pair that shares nothing else, at the last bundle that it shares: there the two
+profiles tell all that it has in common. At any other bundle they tell no more than that. So a
+source needs only its best few in each bundle.
 
-Each pair of profiles is scored once, by matrix products over tiles. Of the holders with one
-profile only the leaders, who have the smallest sets, take part.
+Each pair of profiles is scored once, by matrix products over tiles. A tile gets the bands of
+cohorts that both of its sides reach, and works out there whom each profile knows. Of the holders
+with one profile only the leaders, who have the smallest sets, take part.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarweave.operators.neighbourhoods import BLOCK, GROUP, PAIR
+from scholarweave.operators.bands import Band, Bands, bundle_order
+from scholarweave.operators.neighbourhoods import BLOCK, PAIR, SEAT
 from scholarweave.plans import limits
 from scholarweave.plans.ranking import top_per_group
 from scholarweave.plans.skew import HotKeys, salted_join
@@ -30,27 +32,30 @@ _BEST = "bundle long, profile long, size1 long, node2 long, size2 long, shared l
 
 
 def bundled_entries(entries: DataFrame, hubs: DataFrame, hot: HotKeys) -> DataFrame:
-    """The entries of hubs, each with its ``bundle`` and that bundle's place in the ``order``.
+    """The entries of hubs, each with the ``order`` of its bundle and without a ``band``.
 
     ``hubs`` has each one's number of ``holders`` and the least hash of their ids as ``bundle``.
     """
     largest = F.max("holders").over(Window.partitionBy("bundle"))
-    ordered = hubs.select(*BLOCK, "bundle", F.struct(-largest, "bundle").alias("order"))
-    return materialize(hot.join(entries, materialize(ordered)))
+    ordered = hubs.select(*BLOCK, bundle_order(largest), F.lit(None).cast("long").alias("band"))
+    return hot.join(entries, materialize(ordered))
 
 
 def contenders(
-    hub_entries: DataFrame, sources: DataFrame, places: int, strangers_only: bool
+    bundled: DataFrame, bands: Bands | None, sources: DataFrame, places: int, strangers_only: bool
 ) -> DataFrame:
     """Each source's best ``places`` in every bundle, as pairs with what their profiles share."""
-    seats, size = materialize_measured(_seats(hub_entries))
+    seats, size = materialize_measured(_seats(bundled))
     asking = seats.join(sources, "id", "semi")
-    profiles = materialize(_profiles(hub_entries, seats, asking, places))
-    own, every = F.pmod("profile", "slices"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    rows = profiles.dropna().select(
-        *_ALIKE, "held", "sizes", own.alias("row"), every.alias("column")
-    )
-    columns = profiles.select("bundle", "held", "leaders", every.alias("row"), own.alias("column"))
+    profiles = materialize(_profiles(bundled, bands, seats, asking, places))
+    every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    askers, known = profiles.dropna(subset="sizes"), [*_ALIKE, "held", "crowds"]
+    rows = askers.select(*known, "sizes", F.col("slice").alias("row"), every.alias("column"))
+    columns = profiles.select(*known, "leaders", every.alias("row"), F.col("slice").alias("column"))
+    if bands is not None:
+        ours, theirs = _reached(askers, bands, "row"), _reached(profiles, bands, "column")
+        between = ours.join(theirs, ["bundle", "band"]).join(bands.packed, "band")
+        columns = columns.unionByName(between.select(*_TILE, "packed"), allowMissingColumns=True)
     # Spark prunes a column from the second table of a cogroup if the first has the very same.
     columns = columns.toDF(*columns.columns)
 
@@ -61,65 +66,100 @@ def contenders(
     merit = (F.col("shared") - 2 * F.col("tied").cast("int")) / (F.col("size1") + F.col("size2"))
     same_list = [*_ALIKE, "size1"]
     best = top_per_group(best, same_list, [merit.desc(), "node2"], places)
-    asking = asking.withColumnsRenamed({"id": "node1", "size": "size1"})
+    asking = asking.select(*_ALIKE, F.col("id").alias("node1"), F.col("size").alias("size1"))
     listed = salted_join(asking, best, same_list, size)
     return listed.where(F.col("node1") != F.col("node2")).select(*PAIR, "shared", "tied")
 
 
-def _seats(hub_entries: DataFrame) -> DataFrame:
+def _seats(bundled: DataFrame) -> DataFrame:
     """Each holder's ``profile`` in each of their bundles, which are few enough for a window."""
-    mark, is_crowd = F.xxhash64(*BLOCK, "n", "whole"), F.col("kind") == GROUP
-    parts = hub_entries.groupBy("id", "size", "bundle", "order").agg(
-        F.bit_xor(F.when(is_crowd, mark)).alias("crowds"),
-        F.bit_xor(F.when(~is_crowd, mark)).alias("others"),
+    mark, is_seat = F.xxhash64(*BLOCK, "n", "whole"), F.col("kind") == SEAT
+    parts = bundled.groupBy("id", "size", "order").agg(
+        F.max(F.when(is_seat, F.col("key"))).alias("cohort"),
+        F.bit_xor(F.when(~is_seat, mark)).alias("marks"),
     )
     own = Window.partitionBy("id")
-    so_far = F.bit_xor("crowds").over(own), F.bit_xor("others").over(own.orderBy("order"))
-    return parts.select("id", "size", "bundle", "order", F.xxhash64(*so_far).alias("profile"))
+    cohort, so_far = F.max("cohort").over(own), F.bit_xor("marks").over(own.orderBy("order"))
+    profile = F.xxhash64(cohort, so_far).alias("profile")
+    return parts.select("id", "size", "order", "order.bundle", cohort.alias("cohort"), profile)
 
 
 def _profiles(
-    hub_entries: DataFrame, seats: DataFrame, asking: DataFrame, places: int
+    bundled: DataFrame, bands: Bands | None, seats: DataFrame, asking: DataFrame, places: int
 ) -> DataFrame:
-    """Each profile with what is ``held`` in it, its ``leaders`` and its sources' set ``sizes``."""
+    """Each profile's ``crowds``, what else is ``held``, ``leaders`` and sources' ``sizes``."""
     ranked = materialize(top_per_group(seats, _ALIKE, ["size", "id"], places))
     leaders = ranked.groupBy(*_ALIKE).agg(F.collect_list(F.struct("id", "size")).alias("leaders"))
-    is_crowd = F.col("kind") == GROUP
-    entry = F.struct(F.xxhash64(*BLOCK).alias("hub"), "n", "whole", is_crowd.alias("crowd"))
+    hub = F.when(F.col("whole"), F.xxhash64(*BLOCK)).otherwise(F.col("key"))
+    entry = F.when(F.col("kind") != SEAT, F.struct(hub.alias("hub"), "n", "whole", "band"))
     held = (
         ranked.where(F.col("position") == 1)
-        .select(*_ALIKE, "id", F.col("order").alias("last"))
-        .join(hub_entries.drop("bundle"), "id")
-        .where(is_crowd | (F.col("order") <= F.col("last")))
-        .groupBy(*_ALIKE)
+        .select(*_ALIKE, "id", "cohort", F.col("order").alias("last"))
+        .join(bundled, "id")
+        .where(F.col("order") <= F.col("last"))
+        .groupBy(*_ALIKE, "cohort", "last")
         .agg(F.collect_list(entry).alias("held"))
     )
+    crowds = F.array().cast("array<long>")
+    if bands is not None:
+        held = held.join(bands.places.select("cohort", "crowds"), "cohort", "left")
+        crowds = F.coalesce("crowds", crowds)
     sizes = asking.groupBy(*_ALIKE).agg(F.collect_set("size").alias("sizes"))
     slices = F.ceil(F.count("*") / limits.PROFILES_PER_TILE).alias("slices")
     described = held.join(leaders, _ALIKE).join(sizes, _ALIKE, "left")
-    return described.join(leaders.groupBy("bundle").agg(slices), "bundle")
-
-
-def _matrices(held: pa.ListArray, hubs: pd.Index) -> np.ndarray:
-    """Three matrices of profiles by hubs: ``n``, ``whole`` and ``crowd``."""
-    entries = held.flatten()
-    rows = np.repeat(np.arange(len(held)), held.value_lengths())
-    columns = hubs.get_indexer(entries.field("hub").to_numpy())
-    values = np.array([entries.field(name).to_numpy(False) for name in ("n", "whole", "crowd")])
-    # Hubs that the other side lacks land in a spare last column.
-    matrices = np.zeros((3, len(held), len(hubs) + 1))
-    matrices[:, rows, columns] = values
-    return matrices[:, :, :-1]
+    described = described.join(leaders.groupBy("bundle").agg(slices), "bundle")
+    return described.withColumns({"crowds": crowds, "slice": F.pmod("profile", "slices")})
+
+
+def _reached(profiles: DataFrame, bands: Bands, side: str) -> DataFrame:
+    """The bands, of its bundle or of a larger one, in which each slice of profiles knows anyone."""
+    crowds = profiles.select("bundle", "slice", "last", F.explode("crowds").alias("group"))
+    whole = crowds.distinct().join(bands.contacts, "group").where(F.col("order") <= F.col("last"))
+    in_part = profiles.select("bundle", "slice", F.explode("held.band")).dropna()
+    reached = whole.select("bundle", "slice", "band").union(in_part)
+    return reached.distinct().withColumnRenamed("slice", side)
+
+
+def _holdings(profiles: pa.Table, whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the hubs that are held, or the cohorts that are known in part: by whom, which, and n."""
+    held = profiles["held"].combine_chunks()
+    hub, n, is_whole = (held.flatten().field(f).to_numpy(False) for f in ("hub", "n", "whole"))
+    rows, wanted = np.repeat(np.arange(len(held)), held.value_lengths()), is_whole == whole
+    return rows[wanted], hub[wanted], n[wanted]
+
+
+def _matrix(profiles: pa.Table, whole: bool, hubs: np.ndarray) -> np.ndarray:
+    """The ``_holdings`` of some hubs or cohorts, as a row for each profile."""
+    rows, hub, n = _holdings(profiles, whole)
+    # All others land in a spare last column.
+    matrix = np.zeros((profiles.num_rows, len(hubs) + 1))
+    matrix[rows, pd.Index(hubs).get_indexer(hub)] = n
+    return matrix[:, :-1]
+
+
+def _in_common(askers: pa.Table, offers: pa.Table, bands: pa.Array) -> tuple[np.ndarray, ...]:
+    """How many neighbours each pair of profiles shares, and whether a crowd ties it."""
+    sides = askers, offers
+    hubs = np.intersect1d(*(_holdings(side, True)[1] for side in sides))
+    ours, theirs = (
+        Band.of(side["profile"].to_numpy(), np.ones(len(side)), side["crowds"].combine_chunks())
+        for side in sides
+    )
+    crowds = ours.shared_crowds(theirs)
+    shared = crowds + _matrix(askers, True, hubs) @ _matrix(offers, True, hubs).T
+    for band in map(Band.read, bands):
+        whole1, whole2 = ours.meets(band), theirs.meets(band)
+        part1, part2 = (_matrix(side, False, band.cohorts) for side in sides)
+        shared += whole1 @ (whole2 * band.sizes + part2).T + part1 @ whole2.T
+    return shared.astype(np.int64), crowds > 0
 
 
 def _best_of_tile(
     askers: pa.Table, offers: pa.Table, places: int, strangers_only: bool
 ) -> pa.Table:
-    sides = [table["held"].combine_chunks() for table in (askers, offers)]
-    hubs = pd.Index(np.intersect1d(*(held.flatten().field("hub") for held in sides)))
-    (n1, whole1, crowd1), (n2, whole2, crowd2) = (_matrices(held, hubs) for held in sides)
-    shared = (whole1 @ n2.T + (n1 * (1 - whole1)) @ whole2.T).astype(np.int64)
-    tied = crowd1 @ crowd2.T > 0
+    bands = offers["packed"].drop_null() if "packed" in offers.column_names else []
+    offers = offers.filter(offers["leaders"].is_valid())
+    shared, tied = _in_common(askers, offers, bands)
 
     leaders = offers["leaders"].combine_chunks()
     ids, sizes = (leaders.flatten().field(name).to_numpy() for name in ("id", "size"))

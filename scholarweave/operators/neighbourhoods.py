@@ -1,50 +1,63 @@
-"""The neighbour set of every member of a network, in a form that stays small for crowds.
+"""The neighbour set of every member of a network, in a form that grows only with its links.
 
 A member's neighbours are their groups, the other members of those groups, and any tags. The set
 is stored as entries ``(id, kind, key, n, whole, size)``, each saying that ``id`` has ``n``
 neighbours in the block ``(kind, key)``:
 
-* A group, a member or a tag is a block of one.
-* A cohort is a block of all its members. Whoever shares a crowd with it holds it ``whole``, in one
-  entry. Whoever only knows some of its members has their member entries, and also counts them in
-  a cohort entry that is not whole.
+* A small group, a member or a tag is a block of one. These entries are the ``listed`` ones, and two
+  sets share those that they both have.
+* A member of crowds has an entry for each crowd, and a seat in their cohort that counts everyone in
+  those crowds. Who they are is not stored: ``Bands`` work that out where it is needed.
+* Whoever knows members of a cohort through small groups alone has their member entries, and also
+  counts them in a cohort entry that is not ``whole``.
 
-Two entries of a block have the smaller ``n`` in common, provided that one of them is whole. Sets
-are stored with their owner included, which makes crowd members alike; ``with_jaccard`` takes the
-owners out again. ``size`` is the true size of the set.
+Sets are stored with their owner included, which makes crowd members alike; ``with_jaccard`` takes
+the owners out again. ``size`` is the true size of the set.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarweave.operators.bands import COHORT_PAIR, Bands
 from scholarweave.operators.cohorts import Cohorts
 from scholarweave.operators.network import Network
+from scholarweave.plans import limits
 from scholarweave.plans.combining import union_all
+from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
-GROUP, MEMBER, TAG, COHORT = range(4)
+GROUP, MEMBER, TAG, COHORT, CROWD, SEAT = range(6)
+LISTED = (GROUP, MEMBER, TAG)
 BLOCK = ["kind", "key"]
 PAIR = ["node1", "node2", "size1", "size2"]
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """The entries, their number, the size of the largest set, and whether any is a cohort's."""
+    """The entries, their number, the size of the largest set, and whether any is about crowds.
+
+    ``hub_meetings`` is an upper bound on the pairs that meet in listed blocks with many holders.
+    """
 
     entries: DataFrame
     count: int
     largest: int
     has_cohorts: bool
+    hub_meetings: float
+    bands: Bands | None
 
     @classmethod
     def of(cls, network: Network, tags: Network | None = None) -> Neighbourhoods:
         """Describe all members. Their groups in ``tags`` are neighbours too, but tie nobody."""
         cohorts = Cohorts.of(network)
-        groups, hot = _entries(network.memberships, GROUP, "group"), network.hot_members
+        groups, hot = _entries(network.outside_crowds, GROUP, "group"), network.hot_members
+        if cohorts is not None:
+            groups = groups.union(_entries(network.crowds, CROWD, "group"))
         if tags is not None:
             groups = groups.union(_entries(tags.memberships, TAG, "group"))
             hot = hot or tags.hot_members
@@ -53,17 +66,61 @@ class Neighbourhoods:
         sized = hot.with_totals(
             union_all(parts),
             held=F.sum(F.when(F.col("whole"), F.col("n"))),
-            owner=F.max((F.col("kind") == GROUP).cast("int")),
+            owner=F.max(F.col("kind").isin(GROUP, CROWD).cast("int")),
         )
         sized = sized.withColumn("size", F.col("held") - F.col("owner")).drop("held", "owner")
-        return cls.written(sized)
+        return cls.written(sized, cohorts and cohorts.bands, complete=tags is None)
 
     @classmethod
-    def written(cls, entries: DataFrame) -> Neighbourhoods:
-        """Write down finished entries, and measure them on the way."""
-        measures = F.array(F.count("*"), F.max("size"), F.count_if(F.col("kind") == COHORT))
-        entries, (count, largest, of_cohorts) = materialize_measured(entries, measures)
-        return cls(entries, count, largest or 0, of_cohorts > 0)
+    def written(
+        cls, entries: DataFrame, bands: Bands | None, complete: bool = False
+    ) -> Neighbourhoods:
+        """Write down finished entries, and measure them on the way.
+
+        In the ``complete`` entries of a network without tags, a member has about as many holders
+        as entries, and no more than neighbours. That bounds the meetings without counting them.
+        """
+        size, unlisted = F.col("size"), ~F.col("kind").isin(*LISTED)
+        meetings = F.sum(F.when(size > limits.HUB_SIZE, size.cast("double")))
+        measures = F.struct(F.count("*"), F.max(size), F.count_if(unlisted), meetings)
+        entries, (count, largest, in_crowds, meetings) = materialize_measured(entries, measures)
+        meetings = (meetings or 0) if complete and not in_crowds else math.inf
+        return cls(entries, count, largest or 0, in_crowds > 0, meetings, bands)
+
+    @property
+    def listed(self) -> DataFrame:
+        """The entries of small groups, members and tags."""
+        return self.entries.where(F.col("kind").isin(*LISTED)) if self.bands else self.entries
+
+    def in_bundles(self) -> DataFrame:
+        """The seats and cohort entries, with the ``order`` of each bundle that they reach into.
+
+        Two sets with a member of a crowd in common both reach into that member's bundle. A cohort
+        entry also gets its ``band``.
+        """
+        places = self.bands.places.withColumnRenamed("cohort", "key")
+        bundles = self.bands.contacts.select("group", "order").distinct()
+        seats = places.select("key", F.explode("crowds").alias("group"))
+        reached = salted_join(seats, bundles, ["group"], self.bands.size).drop("group").distinct()
+        blocks = places.select(F.lit(COHORT).alias("kind"), "key", "order", "band")
+        blocks = blocks.unionByName(reached.withColumn("kind", F.lit(SEAT)), True)
+        entries = self.entries.where(F.col("kind").isin(COHORT, SEAT))
+        return salted_join(entries, blocks, BLOCK, self.count)
+
+    def spelled_out(self) -> Neighbourhoods:
+        """The same sets with a whole entry for every cohort in them, and crowds as plain groups.
+
+        Two entries of a block then have the smaller ``n`` in common, if one of them is whole. Where
+        crowds overlap this is quadratic.
+        """
+        if self.bands is None:
+            return self
+        kind, columns = F.col("kind"), self.entries.columns
+        seats = self.entries.where(kind == SEAT).drop("n").withColumnRenamed("key", "cohort1")
+        whole = salted_join(seats, self.bands.all_meetings(), ["cohort1"], self.count)
+        whole = whole.withColumns({"kind": F.lit(COHORT), "key": F.col("cohort2")})
+        others = self.entries.where(kind != SEAT).replace(CROWD, GROUP, ["kind"])
+        return self.written(others.union(whole.select(*columns)), None)
 
 
 def partner_counts(network: Network, cohorts: Cohorts | None = None) -> DataFrame:
@@ -99,21 +156,54 @@ def with_jaccard(totals: DataFrame) -> DataFrame:
     )
 
 
-def in_common_for(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """``in_common`` for the given pairs only. The smaller set is looked up in the larger."""
+def in_common_for(pairs: DataFrame, entries: DataFrame, size: int) -> DataFrame:
+    """``in_common`` for at most ``size`` pairs. The smaller set is looked up in the larger."""
     swap = F.col("size1") > F.col("size2")
-    looked_up = (
-        pairs.select(
-            F.struct(*PAIR).alias("pair"),
-            F.when(swap, F.col("node2")).otherwise(F.col("node1")).alias("node1"),
-            F.when(swap, F.col("node1")).otherwise(F.col("node2")).alias("node2"),
-        )
-        .join(as_side(entries, 1), "node1")
-        .join(as_side(entries, 2), ["node2", *BLOCK])
+    oriented = pairs.select(
+        F.struct(*PAIR).alias("pair"),
+        F.when(swap, F.col("node2")).otherwise(F.col("node1")).alias("node1"),
+        F.when(swap, F.col("node1")).otherwise(F.col("node2")).alias("node2"),
     )
+    smaller = salted_join(oriented, as_side(entries, 1), ["node1"], size)
+    looked_up = salted_join(smaller, as_side(entries, 2), ["node2", *BLOCK], size)
     return in_common(looked_up.select("pair.*", "kind", "n1", "n2", "whole1", "whole2"))
 
 
+def in_crowds_for(pairs: DataFrame, entries: DataFrame, bands: Bands, size: int) -> DataFrame:
+    """What at most ``size`` distinct pairs ``(node1, node2)`` share besides their listed entries.
+
+    A pair gets rows with ``n`` members and so many ``crowds``. ``whole1`` and ``whole2`` tell which
+    of the two know those members through a crowd of their own.
+    """
+    seats, columns = entries.where(F.col("kind") == SEAT).select("id", "key"), pairs.columns
+    for node, cohort in zip(("node1", "node2"), COHORT_PAIR, strict=True):
+        pairs = salted_join(pairs, seats.toDF(node, cohort), [node], size, "left")
+    pairs, size = materialize_measured(pairs.dropna("all", subset=COHORT_PAIR))
+
+    def rows(amounts: DataFrame, key: list[str], *whole: bool) -> DataFrame:
+        sides = (F.lit(flag).alias(f"whole{side}") for side, flag in enumerate(whole, 1))
+        found = salted_join(pairs.dropna(subset=key), amounts, key, size)
+        return found.select(*columns, "n", "crowds", *sides)
+
+    seated = pairs.dropna(subset=COHORT_PAIR)
+    both = bands.in_common(seated).join(bands.meeting(seated), COHORT_PAIR, "left").fillna(0)
+
+    asked = pairs.select("node1", "cohort2").union(pairs.select("node2", "cohort1"))
+    in_part = entries.where(F.col("kind") == COHORT).select("id", "key", "n")
+    in_part = in_part.toDF("node1", "cohort1", "n")
+    known = salted_join(asked.dropna().distinct(), in_part, ["node1"], size)
+    known = bands.placed(known, "crowds").where(F.arrays_overlap("crowds1", "crowds2"))
+    known = materialize(known.groupBy("node1", "cohort2").agg(F.sum("n"), F.lit(0)))
+    first, second = ["node1", "cohort2"], ["node2", "cohort1"]
+    return union_all(
+        [
+            rows(both, COHORT_PAIR, True, True),
+            rows(known.toDF(*first, "n", "crowds"), first, False, True),
+            rows(known.toDF(*second, "n", "crowds"), second, True, False),
+        ]
+    )
+
+
 def _entries(
     rows: DataFrame, kind: int, key: str, n: Column | int = 1, whole: bool = True
 ) -> DataFrame:
@@ -126,23 +216,29 @@ def _entries(
     )
 
 
+def ties_outside_crowds(network: Network, cohorts: Cohorts) -> DataFrame:
+    """``(id, dst, cohort1, cohort2)`` for ties, self-ties too, that no crowd makes as well."""
+    ties, size = materialize_measured(network.ties(with_self=True).select("id", "dst"))
+    for end, cohort in zip(("id", "dst"), COHORT_PAIR, strict=True):
+        ties = salted_join(ties, cohorts.members.toDF(end, cohort), [end], size, "left")
+    ties = materialize(ties)
+    seated = F.col("cohort1").isNotNull() & F.col("cohort2").isNotNull()
+    inside = ties.where(seated)
+    apart = salted_join(inside, cohorts.bands.meeting(inside), COHORT_PAIR, size, "anti")
+    return ties.where(~seated).unionByName(materialize(apart))
+
+
 def circle_entries(network: Network, cohorts: Cohorts | None) -> DataFrame:
-    """The member and cohort entries: everyone with whom ``id`` shares a group, and ``id`` too."""
-    ties = network.ties(with_self=True).select("id", "dst")
+    """The entries that count members: all with whom ``id`` shares a group, and ``id`` too."""
     if cohorts is None:
-        return _entries(ties, MEMBER, "dst")
-    other_seats = cohorts.seats.toDF("other", "other_size", "group")
-    adjacent = network.hot_groups.join(cohorts.seats, other_seats)
-    adjacent = materialize(adjacent.select("cohort", "other", "other_size").distinct())
-    ties = materialize(ties.join(cohorts.members.toDF("dst", "other"), "dst", "left"))
-    covered = ties.join(cohorts.members, "id").join(adjacent, ["cohort", "other"], "semi")
-    uncovered = ties.join(covered.select("id", "dst"), ["id", "dst"], "anti")
-    known_in_part = uncovered.dropna().groupBy("id", "other").count()
-    known_whole = cohorts.hot.join(cohorts.members, adjacent)
+        return _entries(network.ties(with_self=True), MEMBER, "dst")
+    ties = ties_outside_crowds(network, cohorts)
+    known_in_part = ties.dropna(subset="cohort2").groupBy("id", "cohort2").count()
+    seats = cohorts.hot.join(cohorts.members, cohorts.bands.reach())
     return union_all(
         [
-            _entries(uncovered, MEMBER, "dst"),
-            _entries(known_in_part, COHORT, "other", F.col("count"), whole=False),
-            _entries(known_whole, COHORT, "other", F.col("other_size")),
+            _entries(ties, MEMBER, "dst"),
+            _entries(known_in_part, COHORT, "cohort2", F.col("count"), whole=False),
+            _entries(seats, SEAT, "cohort", F.col("reach")),
         ]
     )

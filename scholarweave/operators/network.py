@@ -60,6 +60,13 @@ class Network:
             return None
         return self._sized.where(F.col("group_size") > limits.CROWD_SIZE)
 
+    @property
+    def outside_crowds(self) -> DataFrame:
+        """The memberships of the groups that are no crowds."""
+        if not self.hot_groups:
+            return self.memberships
+        return self._sized.where(F.col("group_size") <= limits.CROWD_SIZE).drop("group_size")
+
     def transposed(self) -> Network:
         """The network of the groups, tied by the members that they share."""
         return replace(self, memberships=self.memberships.select("group", "id").toDF("id", "group"))
@@ -84,10 +91,8 @@ class Network:
 
     def rosters(self) -> DataFrame:
         """``(group, members)`` for the groups that are no crowds, so each list is bounded."""
-        rows = self.memberships
-        if self.hot_groups:
-            rows = self._sized.where(F.col("group_size") <= limits.CROWD_SIZE)
-        return rows.groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("members"))
+        members = F.sort_array(F.collect_list("id")).alias("members")
+        return self.outside_crowds.groupBy("group").agg(members)
 
     def ties(self, with_self: bool = False, few_members: bool = False) -> DataFrame:
         """``(id, dst, weight)``: how many groups other than crowds two members share.

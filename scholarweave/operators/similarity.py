@@ -1,7 +1,7 @@
 """The exact most similar members, by the Jaccard index of their neighbour sets.
 
-Pairs meet in the blocks that they share. A hub, a block that very many hold, would make the
-number of pairs quadratic, so there each source meets only the holders who can reach its list.
+Pairs meet in the blocks that they share. A crowd, or a hub that very many hold, would make the
+number of pairs quadratic, so there each source meets only those who can reach its list.
 """
 
 from __future__ import annotations
@@ -13,21 +13,22 @@ from scholarweave.operators.hubs import bundled_entries, contenders
 from scholarweave.operators.link_list import both_ways
 from scholarweave.operators.neighbourhoods import (
     BLOCK,
-    COHORT,
     GROUP,
+    LISTED,
     PAIR,
     Neighbourhoods,
     add_up,
     as_side,
     in_common,
     in_common_for,
+    in_crowds_for,
     with_jaccard,
 )
 from scholarweave.operators.network import Network
 from scholarweave.plans import limits
 from scholarweave.plans.ranking import top_per_group
-from scholarweave.plans.skew import HotKeys
-from scholarweave.plans.workspace import materialize
+from scholarweave.plans.skew import HotKeys, salted_join
+from scholarweave.plans.workspace import materialize, materialize_measured
 
 MATCHES = 10
 # A source's matches are two steps away, and the size of their sets depends on one step more.
@@ -45,22 +46,28 @@ def most_similar(
     ``sources`` is a table of ``id``, by default everyone. With ``strangers_only``, members who
     share a group with the source are left out before the list is cut.
     """
-    probes, hubs = sets.entries, _hubs(sets.entries).withColumn("askers", F.col("holders"))
+    entries, probes = sets.listed, _of(sources, sets.listed)
+    hubs = _hubs(entries).withColumn("askers", F.col("holders"))
+    by_tiles = sets.bands is not None
     if sources is not None:
-        probes = probes.join(sources.select("id"), "id", "semi")
         askers = probes.groupBy(*BLOCK).agg(F.count("*").alias("askers"))
         hubs = hubs.drop("askers").join(askers, BLOCK)
-    meetings = F.sum(F.col("askers").cast("double") * F.col("holders"))
-    meetings, askers, holders = hubs.agg(meetings, F.max("askers"), F.max("holders")).first()
+        unlisted = sets.entries.where(~F.col("kind").isin(*LISTED))
+        by_tiles = by_tiles and not _of(sources, unlisted).isEmpty()
+    affordable = limits.HUB_MEETINGS_PER_ENTRY * sets.count
+    meetings, askers, holders = sets.hub_meetings, sets.largest, sets.largest
+    if meetings > max(affordable, limits.ROWS_PER_SLICE):
+        meetings = F.sum(F.col("askers").cast("double") * F.col("holders"))
+        meetings, askers, holders = hubs.agg(meetings, F.max("askers"), F.max("holders")).first()
+        by_tiles = by_tiles or (meetings or 0) > affordable
     holders_per_slice = max(1, limits.ROWS_PER_SLICE // (askers or 1))
-    hot = HotKeys.find(sets.entries, BLOCK, holders_per_slice, holders or 0)
-    if (meetings or 0) > limits.HUB_MEETINGS_PER_ENTRY * sets.count:
-        totals = _totals_around_hubs(sets.entries, probes, hubs, hot, count, strangers_only)
-        pairs = with_jaccard(totals)
+    hot = HotKeys.find(entries, BLOCK, holders_per_slice, holders or 0)
+    if by_tiles:
+        pairs = with_jaccard(_totals_around_hubs(sets, sources, hubs, hot, count, strangers_only))
     elif sources is not None:
-        pairs = with_jaccard(add_up(_meet(probes, sets.entries, hot)))
+        pairs = with_jaccard(add_up(_meet(probes, entries, hot)))
     else:
-        one_way = _meet(probes, sets.entries, hot).where(F.col("node1") < F.col("node2"))
+        one_way = _meet(probes, entries, hot).where(F.col("node1") < F.col("node2"))
         pairs = both_ways(with_jaccard(add_up(one_way)), "node1", "node2")
     if strangers_only:
         pairs = pairs.where(~F.col("tied"))
@@ -84,13 +91,16 @@ def best_matches(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["node1"], [F.desc("similarity"), "node2"], count)
 
 
+def _of(sources: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return rows if sources is None else rows.join(sources.select("id"), "id", "semi")
+
+
 def _hubs(entries: DataFrame) -> DataFrame:
-    """The blocks of crowds and those with very many ``holders``, and a MinHash of their ids."""
-    of_a_crowd = F.col("kind").isin(GROUP, COHORT)
-    limit = F.when(of_a_crowd, limits.CROWD_SIZE).otherwise(limits.HUB_SIZE)
+    """The blocks with very many ``holders``, and a MinHash of their ids."""
     least_hash = F.min(F.xxhash64("id")).alias("bundle")
-    blocks = entries.groupBy(*BLOCK).agg(F.count("*").alias("holders"), least_hash)
-    return blocks.where(F.col("holders") > limit)
+    blocks = entries.where(F.col("kind") != GROUP).groupBy(*BLOCK)
+    blocks = blocks.agg(F.count("*").alias("holders"), least_hash)
+    return blocks.where(F.col("holders") > limits.HUB_SIZE)
 
 
 def _meet(probes: DataFrame, entries: DataFrame, hot: HotKeys) -> DataFrame:
@@ -98,33 +108,53 @@ def _meet(probes: DataFrame, entries: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def _totals_around_hubs(
-    entries: DataFrame,
-    probes: DataFrame,
+    sets: Neighbourhoods,
+    sources: DataFrame | None,
     hubs: DataFrame,
     hot: HotKeys,
     count: int,
     strangers_only: bool,
 ) -> DataFrame:
-    """Full totals for the pairs that meet outside hubs, and for the contenders inside them.
+    """Full totals for the pairs that meet outside hubs and crowds, and for the contenders inside.
 
-    A contender can fall short of what the hubs promised, if a small group ties it to the source.
+    A contender can fall short of what the bundles promised, if a small group ties it to the source.
     There are ``count`` spares for that, and a source who uses those up meets all holders.
     """
-    hub_entries = bundled_entries(entries, hubs, hot)
-    at_hubs = materialize(probes.join(hub_entries, ["id", *BLOCK], "semi").select("id").distinct())
-    promised = materialize(contenders(hub_entries, at_hubs, 2 * count + 1, strangers_only))
-
-    aside = probes.join(at_hubs, "id", "semi").join(hub_entries, ["id", *BLOCK], "anti")
-    met = materialize(add_up(_meet(aside, entries, hot)))
-    met = materialize(add_up(met.union(in_common_for(met, hub_entries.select(*entries.columns)))))
+    entries, bands = sets.listed, sets.bands
+    bundled = bundled_entries(entries, hubs, hot)
+    if bands is not None:
+        bundled = bundled.unionByName(sets.in_bundles())
+    bundled, size = materialize_measured(bundled)
+    hub_entries = bundled.where(F.col("kind").isin(*LISTED)).select(*entries.columns)
+    at_hubs = materialize(_of(sources, bundled).select("id").distinct())
+    promised = materialize(contenders(bundled, bands, at_hubs, 2 * count + 1, strangers_only))
+
+    def in_full(outside: DataFrame) -> DataFrame:
+        """Add what some pairs share in hubs and crowds to what they share outside."""
+        outside, pairs = materialize_measured(outside)
+        parts = outside.union(in_common_for(outside, hub_entries, pairs))
+        if bands is not None and pairs:
+            inside = in_crowds_for(outside.select(*PAIR), sets.entries, bands, pairs)
+            crowds = F.col("crowds")
+            parts = parts.union(inside.select(*PAIR, F.col("n") + crowds, crowds > 0))
+        return materialize(add_up(parts)) if pairs else outside
+
+    aside = _of(at_hubs, entries).join(hub_entries, ["id", *BLOCK], "anti")
+    met = in_full(add_up(_meet(aside, entries, hot)))
 
     worth = F.col("shared") - 2 * F.col("tied").cast("int")
     short = F.col("tied") if strangers_only else worth < F.col("promise")
     misleading = promised.select(*PAIR, worth.alias("promise")).join(met, PAIR).where(short)
     misled = misleading.groupBy("node1").agg(F.count_distinct("node2").alias("misleading"))
-    misled = materialize(misled.where(F.col("misleading") > count).select("node1"))
-
-    most = [F.max(name).alias(name) for name in ("shared", "tied")]
-    settled = promised.union(met).groupBy(*PAIR).agg(*most).join(misled, "node1", "anti")
-    others = probes.join(at_hubs.join(misled.toDF("id"), "id", "anti"), "id", "anti")
+    misled, any_misled = materialize_measured(misled.where(F.col("misleading") > count))
+    known = promised.union(met)
+    if any_misled:
+        holders = bundled.select("id", "size", "order.bundle").distinct()
+        asking = as_side(holders, 1).join(misled, "node1", "semi")
+        rest = salted_join(as_side(holders, 2), asking, ["bundle"], size).where("node1 != node2")
+        rest = rest.select(*PAIR).distinct().join(met, PAIR, "anti")
+        known = known.union(in_full(rest.withColumns({"shared": F.lit(0), "tied": F.lit(False)})))
+
+    settled = known.groupBy(*PAIR).agg(*(F.max(name).alias(name) for name in ("shared", "tied")))
+    others = _of(sources, entries).join(at_hubs, "id", "anti")
     return settled.unionByName(add_up(_meet(others, entries, hot)))

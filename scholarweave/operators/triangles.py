@@ -10,19 +10,17 @@ steps within it, staying put allowed, and those are counted without spelling out
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarweave.operators.bands import BAND_PAIR, COHORT_PAIR, Band, for_each_tile
 from scholarweave.operators.cohorts import Cohorts
-from scholarweave.operators.neighbourhoods import BLOCK, COHORT, MEMBER, as_side, circle_entries
+from scholarweave.operators.neighbourhoods import COHORT, MEMBER, circle_entries, in_crowds_for
 from scholarweave.operators.network import Network
-from scholarweave.plans import limits
-from scholarweave.plans.skew import HotKeys
-from scholarweave.plans.workspace import materialize, materialize_measured
+from scholarweave.plans.skew import salted_join
+from scholarweave.plans.workspace import materialize_measured
 
 
 def triangles(network: Network, vertices: DataFrame) -> DataFrame:
@@ -32,7 +30,7 @@ def triangles(network: Network, vertices: DataFrame) -> DataFrame:
     entries = network.hot_members.with_totals(circle_entries(network, cohorts), size=circle_size)
     entries, count = materialize_measured(entries)
     circles = entries.select("id", "size").distinct()
-    walks = _walks_through_small_groups(entries, count, circles)
+    walks = _walks_through_small_groups(entries, count, circles, cohorts)
     if cohorts is not None:
         by_cohort = cohorts.hot.join(cohorts.members, _walks_within_crowds(entries, cohorts))
         walks = walks.union(by_cohort.select("id", "walks"))
@@ -49,64 +47,46 @@ def triangles(network: Network, vertices: DataFrame) -> DataFrame:
     )
 
 
-def _walks_through_small_groups(entries: DataFrame, count: int, circles: DataFrame) -> DataFrame:
+def _walks_through_small_groups(
+    entries: DataFrame, count: int, circles: DataFrame, cohorts: Cohorts | None
+) -> DataFrame:
     """``(id, walks)`` for both ends of each tie. The smaller circle is looked up in the larger."""
-    ties = entries.where(F.col("kind") == MEMBER).select("id", "size", "key")
-    ties = ties.toDF("node1", "size1", "node2")
-    ties = HotKeys.find(ties, ["node2"], size=count).join(ties, circles.toDF("node2", "size2"))
-    in_order = ties.where(F.array("size1", "node1") <= F.array("size2", "node2"))
-    common = (
-        in_order.select("node1", "node2")
-        .join(as_side(entries, 1), "node1")
-        .join(as_side(entries, 2), ["node2", *BLOCK])
-        .where(F.col("whole1") | F.col("whole2"))
-    )
+    members = entries.where(F.col("kind") == MEMBER)
+    ties = members.select("id", "size", "key").toDF("node1", "size1", "node2")
+    ties = salted_join(ties, circles.toDF("node2", "size2"), ["node2"], count)
+    ties = ties.where(F.array("size1", "node1") <= F.array("size2", "node2"))
+    ties, members = ties.select("node1", "node2"), members.select("id", "key")
+    smaller = salted_join(ties, members.toDF("node1", "key"), ["node1"], count)
+    common = salted_join(smaller, members.toDF("node2", "key"), ["node2", "key"], count)
+    columns = ["node1", "node2", "n", "whole1", "whole2"]
+    common = common.select("node1", "node2", F.lit(1), F.lit(False), F.lit(False)).toDF(*columns)
+    if cohorts is not None:
+        common = common.union(in_crowds_for(ties, entries, cohorts.bands, count).select(*columns))
     ends = []
     for side, counted in ((1, F.lit(True)), (2, F.col("node1") != F.col("node2"))):
-        directions = F.when((F.col("kind") == COHORT) & F.col(f"whole{side}"), 2).otherwise(1)
-        walks = F.when(counted, directions * F.least("n1", "n2")).otherwise(0)
+        directions = F.when(F.col(f"whole{side}"), 2).otherwise(1)
+        walks = F.when(counted, directions * F.col("n").cast("long")).otherwise(0)
         ends.append(F.struct(F.col(f"node{side}").alias("id"), walks.alias("walks")))
     return common.select(F.inline(F.array(*ends)))
 
 
 def _walks_within_crowds(entries: DataFrame, cohorts: Cohorts) -> DataFrame:
     """``(cohort, walks)``: the ordered ties among all who share a crowd with the cohort."""
-    known = entries.where(F.col("kind") == COHORT).join(cohorts.members, "id")
-    between = known.groupBy("cohort", F.col("key").alias("other")).agg(
-        F.sum("n").alias("ties"), F.max("whole").cast("long").alias("adjacent")
-    )
-    # The cohorts of one crowd lie together, so that the tiles are dense and most pairs have none.
-    homes = cohorts.seats.groupBy("cohort").agg(F.min("group").alias("group"))
-    homes = homes.join(homes.groupBy("group").count(), "group")
-    part = F.pmod(F.xxhash64("cohort"), F.ceil(F.col("count") / limits.PROFILES_PER_TILE))
-    placed = homes.select("cohort", F.xxhash64("group", part).alias("band"))
-    placed = placed.select("*", F.row_number().over(Window.partitionBy("band").orderBy("cohort")))
-    cells = between.join(placed.toDF("cohort", "rows", "row"), "cohort")
-    cells = cells.join(placed.toDF("other", "columns", "column"), "other")
-    cell = F.struct("row", "column", "ties", "adjacent")
-    tiles = materialize(cells.groupBy("rows", "columns").agg(F.collect_list(cell)))
-    triples = (
-        tiles.toDF("a", "b", "out")
-        .join(tiles.toDF("b", "c", "across"), "b")
-        .join(tiles.toDF("a", "c", "back"), ["a", "c"])
-    )
-    walks = triples.mapInArrow(_multiply, "band long, place long, walks long")
-    walks = walks.join(placed.toDF("cohort", "band", "place"), ["band", "place"])
+    bands, known = cohorts.bands, entries.where(F.col("kind") == COHORT).join(cohorts.members, "id")
+    small = known.groupBy("cohort", "key").agg(F.sum("n")).toDF(*COHORT_PAIR, "n")
+    cells = bands.placed(small, "band").select(*BAND_PAIR, F.struct(*small.columns).alias("cell"))
+    tiles = cells.unionByName(bands.touching, allowMissingColumns=True).groupBy(*BAND_PAIR)
+    triples = bands.between(tiles.agg(F.collect_list("cell").alias("ties")))
+    walks = for_each_tile(triples, _walks_across, "cohort long, walks long")
     return walks.groupBy("cohort").agg(F.sum("walks").alias("walks"))
 
 
-def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    factors = {"out": "adjacent", "across": "ties", "back": "adjacent"}
-    for batch in batches:
-        for at in range(batch.num_rows):
-            tiles = [
-                [batch[name][at].values.field(f).to_numpy() for f in ("row", "column", value)]
-                for name, value in factors.items()
-            ]
-            size = 1 + max(max(rows.max(), columns.max()) for rows, columns, _ in tiles)
-            out, across, back = matrices = np.zeros((3, size, size), np.int64)
-            for matrix, (rows, columns, values) in zip(matrices, tiles, strict=True):
-                matrix[rows, columns] = values
-            walks = (out @ across * back).sum(axis=1)
-            band = pa.repeat(batch["a"][at], size)
-            yield pa.record_batch({"band": band, "place": np.arange(int(size)), "walks": walks})
+def _walks_across(first: Band, second: Band, home: Band, ties: pa.StructArray) -> dict:
+    """The walks from home into the first band, across to the second by any tie, and back."""
+    ours, theirs, n = ties.flatten()
+    by_small_groups = np.zeros((len(first.cohorts), len(second.cohorts)))
+    by_small_groups[first.places_of(ours), second.places_of(theirs)] = n.to_numpy()
+    out = home.meets(first)
+    arriving = ((out * first.sizes) @ first.meets(second)).astype(np.int64) * second.sizes
+    arriving += (out @ by_small_groups).astype(np.int64)
+    return {"cohort": home.cohorts, "walks": (arriving * (home.meets(second) > 0)).sum(axis=1)}

@@ -91,6 +91,13 @@ class TestCrowdsAndHubs:
         found = most_similar(Neighbourhoods.of(_network(spark, memberships)), count=1)
         assert _scores(found) == brute_force.best_matches(brute_force.similarities(memberships), 1)
 
+    def test_crowds_hubs_and_common_tags_add_up(self, spark):
+        memberships, chance = lopsided_memberships(6, networks=8), random.Random(6)
+        tags = sorted({(member, chance.randrange(6)) for member, _ in memberships})
+        sets = Neighbourhoods.of(_network(spark, memberships), _network(spark, tags))
+        expected = brute_force.best_matches(brute_force.similarities(memberships, tags), 2)
+        assert _scores(most_similar(sets, count=2)) == expected
+
     def test_triangles_are_exact(self, spark):
         memberships = lopsided_memberships(7)
         partners = brute_force.partners(memberships)
@@ -152,7 +159,9 @@ def test_overlapping_large_author_lists(spark):
     scores, network = _jaccard_matrix(wrote), _network(spark, np.argwhere(wrote).tolist())
     best = np.argsort(-scores, kind="stable")[:, :10]
     expected = {(one, other): scores[one, other] for one, row in enumerate(best) for other in row}
-    assert _scores(most_similar(Neighbourhoods.of(network))) == expected
+    sets = Neighbourhoods.of(network)
+    assert sets.count == network.size + len(wrote)
+    assert _scores(most_similar(sets)) == expected
 
     tied = (wrote.astype(float) @ wrote.T > 0) - np.eye(len(wrote))
     closed = ((tied @ tied * tied).sum(axis=1) // 2).tolist()
