@@ -1,4 +1,4 @@
-"""Matching lower-cased Java regular expressions outside the JVM.
+"""Lower-cased Java regular expressions, piece by piece in the syntax of the ``regex`` module.
 
 Java's matcher recurses once for every turn of a repeated group, so a long name can overflow the
 stack, which ends the executor. The ``regex`` module keeps that state on the heap. Its syntax is
@@ -7,13 +7,13 @@ nearly the same; dots, anchors, character classes and a few escapes are given Ja
 
 from __future__ import annotations
 
-import pyarrow as pa
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Java's line breaks and its predefined classes.
-_LINE_BREAKS = r"\n\r\x85\u2028\u2029"
+LINE_BREAKS = "\n\r\x85\u2028\u2029"
 _ESCAPES = {
     r"\d": "[0-9]",
     r"\w": "[a-zA-Z0-9_]",
@@ -23,7 +23,7 @@ _ESCAPES = {
     r"\e": r"\x1b",
     r"\z": r"\Z",
 }
-_ESCAPE = r"\\[xp]\{[^}]*\}|\\k<\w+>|\\0[0-3]?[0-7]{1,2}|\\c.|\\."
+_ESCAPE = r"\\(?:[xp]\{[^}]*\}|x..|u....|k<\w+>|0[0-3]?[0-7]{1,2}|[1-9][0-9]*|[cp].|.)"
 _CLASS = rf"(?P<class>\[\^?\]?(?:{_ESCAPE}|(?&class)|[^\]])*+\])"
 _COUNT = r"\{[0-9,]+\}[?+]?"
 _FLAGS = r"\(\?(?P<on>[a-z]*)-?(?P<off>[a-z]*)(?P<scope>[:)])"
@@ -47,7 +47,7 @@ def _escape(piece: str) -> str:
 
 
 def _line_sensitive(piece: str, flags: set[str]) -> str:
-    breaks, outside_crlf = (r"\n", "") if "d" in flags else (_LINE_BREAKS, r"(?!(?<=\r)\n)")
+    breaks, outside_crlf = (r"\n", "") if "d" in flags else (LINE_BREAKS, r"(?!(?<=\r)\n)")
     last_break = r"\n" if "d" in flags else rf"\r\n|[{breaks}]"
     if piece == ".":
         return "(?s:.)" if "s" in flags else f"[^{breaks}]"
@@ -57,11 +57,36 @@ def _line_sensitive(piece: str, flags: set[str]) -> str:
     return f"(?:(?={ahead}){outside_crlf})"
 
 
-def translate(pattern: str) -> str:
-    """A valid Java pattern without capitals or white space, in the syntax of ``regex``."""
-    scopes, parts = [set()], ["(?V1)"]
+class Piece(NamedTuple):
+    """One character, class, anchor or operator, with the flags in force after it."""
+
+    text: str
+    translated: str
+    flags: set[str]
+
+    @property
+    def sets_flags(self) -> bool:
+        return self.text.startswith("(") and self.text.endswith(")")
+
+    @property
+    def opens_group(self) -> bool:
+        return self.text.startswith("(") and not self.sets_flags
+
+    @property
+    def looks_around(self) -> bool:
+        return self.opens_group and self.text.endswith(("=", "!"))
+
+    @property
+    def repeats(self) -> bool:
+        return self.text.startswith(tuple("?*+{"))
+
+
+def pieces(pattern: str) -> Iterator[Piece]:
+    """The pieces of a valid Java pattern without capitals or white space."""
+    scopes = [set()]
     for match in _PIECE.finditer(pattern):
-        piece, flags = match["operator"] or match[0], scopes[-1]
+        piece = text = match["operator"] or match[0]
+        flags = scopes[-1]
         if piece == "#" and "x" in flags:
             break
         if match["scope"]:
@@ -78,25 +103,13 @@ def translate(pattern: str) -> str:
             scopes.append(flags)
         elif piece == ")":
             scopes.pop()
-        parts.append(piece)
-    return "".join(parts)
+        yield Piece(text, piece, flags)
 
 
-def _compile(pattern: str) -> regex.Pattern:
+def compile_pattern(pattern: str) -> regex.Pattern:
+    """A matcher for such a pattern. It backtracks, so it may take more than linear time."""
     try:
-        return regex.compile(translate(pattern))
+        return regex.compile("(?V1)" + "".join(piece.translated for piece in pieces(pattern)))
     except (regex.error, RecursionError):
         # Java lets a pattern refer to a group that it lacks, which then never matches.
         return regex.compile("(?!)")
-
-
-def _match_batch(texts: pa.Array, patterns: pa.Array) -> pa.Array:
-    matchers = {p: _compile(p).fullmatch for p in patterns.drop_null().unique().to_pylist()}
-    pairs = zip(texts.to_pylist(), patterns.to_pylist(), strict=True)
-    found = [None not in (text, p) and matchers[p](text) is not None for text, p in pairs]
-    return pa.array(found, pa.bool_())
-
-
-def matches_wholly(text: Column, pattern: Column) -> Column:
-    """Whether all of a text matches a pattern; false if either is null."""
-    return F.arrow_udf(_match_batch, "boolean").asNondeterministic()(text, pattern)

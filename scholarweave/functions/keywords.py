@@ -15,11 +15,8 @@ _WORD = r"\P{IsWhite_Space}+"
 _SPECIAL = r"[\\^$.|?*+()\[\]{}]"
 # The same without the dot. Keywords that lack these have a fixed length.
 _OPERATOR = r"[\\^$|?*+()\[\]{}]"
-REPEATED_GROUP = r"\)[*+{]"
-# With alternatives, escapes or inline flags, no part of a query is known to be required.
-_OPAQUE = r"[|\\]|\(\?"
-# Anything in brackets, and a character that a quantifier may leave out.
-_OPTIONAL = r"(?s)[\[(].*[\])]|.?\+?(?:[?*]|\{[^}]*\})"
+# A keyword that ends like "c++" has no fixed length, but its first occurrence still ends first.
+_FINAL_RUN = rf"[a-zA-Z]\+\+(?!{_WORD})"
 
 
 def as_expression(query: Column) -> Column:
@@ -27,8 +24,17 @@ def as_expression(query: Column) -> Column:
     return F.lower(F.regexp_replace(F.concat(F.lit(" "), query, F.lit(" ")), _SPACE, ".*"))
 
 
+def escaped(query: Column) -> Column:
+    """The query that finds these keywords exactly as they are typed."""
+    return F.regexp_replace(query, _SPECIAL, r"\\$0")
+
+
+def is_plain(query: Column) -> Column:
+    """Whether each keyword may take its first occurrence for good, so that nothing backtracks."""
+    return ~F.regexp_replace(query, _FINAL_RUN, "").rlike(_OPERATOR)
+
+
 def _without_backtracking(keywords: Column) -> Column:
-    """Keywords of fixed length take their first occurrence for good, so matching is linear."""
     steps = F.regexp_replace(F.lower(keywords), _WORD, "(?>.*?$0)")
     return F.concat(F.regexp_replace(steps, _SPACE, ""), F.lit(".*"))
 
@@ -36,13 +42,13 @@ def _without_backtracking(keywords: Column) -> Column:
 def keyword_pattern(query: Column, literal: bool = False) -> Column:
     """The anchored pattern for a lower-cased name, to be used with ``rlike``.
 
-    That is safe unless the query has a ``REPEATED_GROUP``.
+    That takes linear time if the query is literal or ``is_plain``. Any other can backtrack almost
+    without end or overflow the stack, and belongs to ``linear_regex``.
     """
     if literal:
-        body = _without_backtracking(F.regexp_replace(query, _SPECIAL, r"\\$0"))
+        body = _without_backtracking(escaped(query))
     else:
-        body = F.when(query.rlike(_OPERATOR), as_expression(query))
-        body = body.otherwise(_without_backtracking(query))
+        body = F.when(is_plain(query), _without_backtracking(query)).otherwise(as_expression(query))
     # The ignored line break ends any comment that the query may have opened.
     return F.concat(F.lit(r"\A(?:"), body, F.lit("(?x)\n)\\z"))
 
@@ -51,10 +57,3 @@ def is_valid_query(query: Column) -> Column:
     """Whether the keywords form a regular expression, as decided by the engine that runs it."""
     compile_pattern = [F.lit("java.util.regex.Pattern"), F.lit("compile")]
     return F.try_reflect(*compile_pattern, as_expression(query)).isNotNull()
-
-
-def required_words(query: Column) -> Column:
-    """Pieces of text that every lower-cased match of a valid query holds; possibly none."""
-    certain = F.regexp_replace(F.regexp_replace(F.lower(query), _OPTIONAL, " "), _SPECIAL, " ")
-    certain = F.when(query.rlike(_OPAQUE), "").otherwise(certain)
-    return F.regexp_extract_all(certain, F.lit(_WORD), 0)

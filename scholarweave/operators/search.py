@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarweave.functions.java_regex import matches_wholly
 from scholarweave.functions.keywords import (
-    REPEATED_GROUP,
     as_expression,
+    is_plain,
     is_valid_query,
     keyword_pattern,
-    required_words,
 )
+from scholarweave.functions.linear_regex import matches_wholly
+from scholarweave.functions.required_text import alternatives, required_text
 from scholarweave.functions.text import parse_id
 from scholarweave.operators.bibliography import ARTICLE, AUTHOR
 from scholarweave.plans import limits
@@ -28,21 +27,28 @@ from scholarweave.plans.workspace import materialize, materialize_measured
 RESULTS = 15
 PAGE_LABELS = (AUTHOR, ARTICLE)
 
-_QUERY = ["label", "query"]
-# Names and queries meet on runs of up to this many bytes, called grams.
-_GRAM_BYTES = 3
+QUERY = ["label", "query"]
+# One alternative of a query, whose words a name must all hold.
+CLAUSE = [*QUERY, "clause"]
+# Names and queries meet on runs of so many bytes, called grams.
+GRAM_WIDTHS = range(4)
 
 
 def matching(entities: DataFrame, query: str, literal: bool = False) -> DataFrame:
     """All entities whose ``name`` holds the keywords in order. An empty query finds nothing."""
     if not query:
         return entities.limit(0)
-    plain = literal or "".join(query.split()).isalnum()
-    if not plain and entities.sparkSession.range(1).where(is_valid_query(F.lit(query))).isEmpty():
-        raise ValueError(f"{query!r} is no regular expression; search for it literally")
-    if not literal and re.search(REPEATED_GROUP, query):
-        return entities.where(matches_wholly(F.lower("name"), as_expression(F.lit(query))))
-    return entities.where(F.rlike(F.lower("name"), keyword_pattern(F.lit(query), literal)))
+    typed, lowered = F.lit(query), F.lower("name")
+    if not literal and not "".join(query.split()).isalnum():
+        checks = is_valid_query(typed), is_plain(typed), as_expression(typed)
+        valid, plain, expression = entities.sparkSession.range(0, 1, 1, 1).select(*checks).first()
+        if not valid:
+            raise ValueError(f"{query!r} is no regular expression; search for it literally")
+        if not plain:
+            longest = (max(words, key=len, default="") for words in alternatives(expression))
+            hopeful = F.exists(F.lit(sorted(set(longest))), lambda word: lowered.contains(word))
+            return entities.where(hopeful).where(matches_wholly(lowered, F.lit(expression)))
+    return entities.where(F.rlike(lowered, keyword_pattern(typed, literal)))
 
 
 def search(
@@ -55,26 +61,32 @@ def search(
 def search_many(vertices: DataFrame, queries: DataFrame, count: int = RESULTS) -> DataFrame:
     """Answer a table of ``(label, query)`` with ``(label, query, position, status, id, name)``.
 
-    Each distinct query is answered once, and is tested only on the names that hold its rarest gram.
-    The names with the lowest ids go first: they show which grams are rare, and a query that fills
-    its list there is finished. All others go through all names. An invalid query gets one row at
-    position 0.
+    Each distinct query is answered once, and is tested only on the names that hold the rarest gram
+    of one of its alternatives. The names with the lowest ids go first: they show which grams are
+    rare, and a query that fills its list there is finished. All others go through all names. An
+    invalid query gets one row at position 0.
     """
-    queries = queries.where(F.col("query") != "").select(*_QUERY).distinct()
-    queries = materialize(queries.withColumn("valid", is_valid_query(F.col("query"))))
+    queries, _ = checked_queries(queries)
     first_names = materialize(vertices.orderBy("id").limit(limits.NAMES_SEARCHED_FIRST))
     first_names = across_cores(first_names, "id")
     anchored, early = _first_hits(first_names, _anchored(queries, first_names), count)
-    finished = early.where(F.col("position") == count).select(*_QUERY)
-    still_open = anchored.join(finished, _QUERY, "anti")
+    finished = early.where(F.col("position") == count).select(*QUERY)
+    still_open = anchored.join(finished, QUERY, "anti")
     _, late = _first_hits(across_cores(vertices, "id"), still_open, count)
-    found, refused = early.join(finished, _QUERY, "semi").union(late), queries.where("NOT valid")
-    return found.select(*_QUERY, "position", F.lit("ok").alias("status"), "id", "name").union(
-        refused.select(*_QUERY, F.lit(0), F.lit("invalid"), F.lit(None), F.lit(None))
-    )
+    return with_refusals(early.join(finished, QUERY, "semi").union(late), queries)
+
+
+def checked_queries(queries: DataFrame) -> tuple[DataFrame, bool]:
+    """Distinct ``(label, query, valid, plain, pattern)``, and whether any is not plain."""
+    query = F.col("query")
+    pattern = F.when(is_plain(query), keyword_pattern(query)).otherwise(as_expression(query))
+    checks = {"valid": is_valid_query(query), "plain": is_plain(query), "pattern": pattern}
+    checked = queries.where(query != "").select(*QUERY).distinct().withColumns(checks)
+    checked, expressions = materialize_measured(checked, F.count_if(F.expr("valid AND NOT plain")))
+    return checked, expressions > 0
 
 
-def _with_grams(rows: DataFrame, text: Column, widths: Iterable[int]) -> DataFrame:
+def with_grams(rows: DataFrame, text: Column, widths: Iterable[int]) -> DataFrame:
     """One row for each ``run`` of a text with one of the widths, and its hash as ``gram``.
 
     The empty run comes once. The hash includes the label, which gives the join one numeric key.
@@ -88,22 +100,49 @@ def _with_grams(rows: DataFrame, text: Column, widths: Iterable[int]) -> DataFra
     return spelled.withColumn("gram", F.xxhash64("label", "run"))
 
 
-def _anchored(queries: DataFrame, names: DataFrame) -> DataFrame:
-    """Each valid query's ``pattern``, one ``word`` that it requires, and its best ``gram``.
+def required_grams(queries: DataFrame) -> DataFrame:
+    """Valid ``checked_queries``, once for each ``clause``, ``word`` in it, and widest ``gram``.
 
-    That is the rarest of the widest. Only a query that requires no text at all gets the empty gram.
+    Only a query that requires no text at all gets the empty gram.
     """
-    query = F.col("query")
-    words = F.explode(F.array_append(required_words(query), ""))
-    options = queries.where("valid").withColumn("word", words)
-    options = _with_grams(options, F.col("word"), range(_GRAM_BYTES + 1))
-    frequencies = _with_grams(names, F.lower("name"), [_GRAM_BYTES]).groupBy("gram").count()
+    clauses = F.posexplode(required_text(as_expression(F.col("query")))).alias("clause", "words")
+    words = queries.where("valid").select("*", clauses).withColumn("word", F.explode_outer("words"))
+    grams = with_grams(words.fillna("", ["word"]), F.col("word"), GRAM_WIDTHS)
+    widest = grams.where(F.col("width") == F.least(F.length("bytes"), F.lit(GRAM_WIDTHS[-1])))
+    return widest.select(*queries.columns, "clause", "word", "width", "gram")
+
+
+def keep_matching(rows: DataFrame, lowered: Column, any_expression: bool) -> DataFrame:
+    """The rows in which a lower-cased name matches the ``pattern`` of a checked query."""
+    plain = F.col("plain")
+    hits = rows.where(F.when(plain, F.rlike(lowered, "pattern")).otherwise(True))
+    if not any_expression:
+        return hits
+    asked = (F.when(~plain, value) for value in (lowered, F.col("pattern")))
+    return hits.where(plain | matches_wholly(*asked))
+
+
+def first_by_id(hits: DataFrame, count: int) -> DataFrame:
+    """``(label, query, id, name, position)`` for the first distinct hits of every query."""
+    position = F.dense_rank().over(Window.partitionBy(*QUERY).orderBy("id"))
+    ranked = hits.select(*QUERY, "id", "name", position.alias("position"))
+    return ranked.where(F.col("position") <= count).distinct()
+
+
+def with_refusals(found: DataFrame, queries: DataFrame) -> DataFrame:
+    """Hits with the status ``ok``, and a row for each invalid one of the ``checked_queries``."""
+    refusal = F.lit(0), F.lit("invalid"), F.lit(None), F.lit(None)
+    answers = found.select(*QUERY, "position", F.lit("ok").alias("status"), "id", "name")
+    return answers.union(queries.where("NOT valid").select(*QUERY, *refusal))
+
+
+def _anchored(queries: DataFrame, names: DataFrame) -> DataFrame:
+    """For each alternative, one ``word`` that it requires and the rarest of its widest grams."""
+    frequencies = with_grams(names, F.lower("name"), GRAM_WIDTHS[-1:]).groupBy("gram").count()
+    options = required_grams(queries).join(frequencies, "gram", "left")
     order = [F.desc("width"), F.asc_nulls_first("count"), F.desc("word"), F.col("gram")]
-    rarest = top_per_group(options.join(frequencies, "gram", "left"), _QUERY, order, 1)
-    recursive = query.rlike(REPEATED_GROUP)
-    pattern = F.when(recursive, as_expression(query)).otherwise(keyword_pattern(query))
-    described = rarest.withColumns({"recursive": recursive, "pattern": pattern})
-    return described.select(*_QUERY, "recursive", "pattern", "word", "width", "gram")
+    rarest = top_per_group(options, CLAUSE, order, 1)
+    return rarest.select(*QUERY, "plain", "pattern", "word", "width", "gram")
 
 
 def _first_hits(names: DataFrame, anchored: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
@@ -115,40 +154,39 @@ def _first_hits(names: DataFrame, anchored: DataFrame, count: int) -> tuple[Data
     needs = F.struct(
         F.sum(F.octet_length(F.concat("query", "pattern", "word"))),
         F.bit_or(F.expr("shiftleft(1, width)")),
-        F.max("recursive"),
+        F.max(~F.col("plain")),
     )
-    anchored, (size, width_bits, any_recursive) = materialize_measured(anchored, needs)
+    anchored, (size, width_bits, any_expression) = materialize_measured(anchored, needs)
     passes = (size or 0) // limits.QUERY_BYTES_PER_PASS + 1
-    widths = [width for width in range(_GRAM_BYTES + 1) if (width_bits or 0) >> width & 1]
-    grams = _with_grams(names, F.lower("name"), widths).drop("label", "width")
+    widths = [width for width in GRAM_WIDTHS if (width_bits or 0) >> width & 1]
+    grams = with_grams(names, F.lower("name"), widths).drop("label", "width")
 
-    lowered, recursive = F.col("bytes").cast("string"), F.col("recursive")
+    lowered = F.col("bytes").cast("string")
     before = F.substring("bytes", F.lit(1), F.col("place") + F.col("width") - 2)
     first_hit = (F.col("place") == 1) | ~F.contains(before, "run")
-    may_match = F.when(recursive, True).otherwise(F.rlike(lowered, "pattern"))
 
     def hits_of(turn: int) -> DataFrame:
         share = anchored.where(F.pmod(F.xxhash64("query"), F.lit(passes)) == turn)
-        met = grams.join(F.broadcast(share), "gram")
-        hits = met.where(F.contains(lowered, "word") & first_hit & may_match)
-        if any_recursive:
-            asked = (F.when(recursive, value) for value in (lowered, F.col("pattern")))
-            hits = hits.where(~recursive | matches_wholly(*asked))
-        return materialize(top_per_group(hits.select(*_QUERY, "id", "name"), _QUERY, ["id"], count))
+        met = grams.join(F.broadcast(share), "gram").where(F.contains(lowered, "word") & first_hit)
+        return materialize(first_by_id(keep_matching(met, lowered, any_expression), count))
 
     return anchored, union_all([hits_of(turn) for turn in range(passes)])
 
 
-def answer_search_form(vertices: DataFrame, requests: DataFrame, count: int = RESULTS) -> DataFrame:
-    """``(request_id, label, position, status, id, name)`` for both boxes of every request."""
+def form_boxes(requests: DataFrame) -> DataFrame:
+    """``(request_id, label, query)`` for each box of the search form that is filled in."""
     boxes = [
         F.struct(F.lit(label).alias("label"), F.col(f"{label}_query").alias("query"))
         for label in PAGE_LABELS
     ]
-    asked = requests.select("request_id", F.inline(F.array(*boxes)))
-    asked = asked.where(F.col("query") != "")
+    return requests.select("request_id", F.inline(F.array(*boxes))).where(F.col("query") != "")
+
+
+def answer_search_form(vertices: DataFrame, requests: DataFrame, count: int = RESULTS) -> DataFrame:
+    """``(request_id, label, position, status, id, name)`` for both boxes of every request."""
+    asked = form_boxes(requests)
     answers = search_many(vertices, asked, count)
-    answered = salted_join(asked.distinct(), answers, _QUERY, requests.count())
+    answered = salted_join(asked.distinct(), answers, QUERY, requests.count())
     return answered.select("request_id", "label", "position", "status", "id", "name")
 
 

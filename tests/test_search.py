@@ -8,17 +8,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from scholarweave.functions.java_regex import matches_wholly
-from scholarweave.functions.keywords import (
-    as_expression,
-    is_valid_query,
-    keyword_pattern,
-    required_words,
-)
+from scholarweave.functions.keywords import as_expression, is_valid_query, keyword_pattern
+from scholarweave.functions.linear_regex import matches_wholly, to_re2
+from scholarweave.functions.required_text import alternatives, required_text
 from scholarweave.functions.text import parse_id
 from scholarweave.operators import search, traversal
 from scholarweave.operators.bibliography import AUTHOR, FIELD
 from scholarweave.plans import limits
+from scholarweave.plans.workspace import materialize
 from scholarweave.queries import lookup
 from tests.brute_force import sql_rows
 from tests.comparing import column_of, plan_of, rows_of
@@ -74,25 +71,63 @@ def test_a_repeated_group_is_answered_on_long_names(spark):
     assert rows_of(answers, "query", "id") == expected
 
 
-def test_the_matcher_for_repeated_groups_agrees_with_java(spark):
+def test_the_linear_matcher_and_the_required_text_agree_with_java(spark):
     pieces = [*"ab.é^$|*+?() ", "{2}", "(a|b)+", "(.)*", "(?s)", "(?m)", "(?d)", "(?x)#", "(?s:.)"]
     pieces += [r"\w", r"\s", r"\d", r"\h", r"\v", r"\b", r"\z", r"\.", r"\x{e9}", r"\0141", r"\n"]
     pieces += ["[^a]", "[]a]", "[a[é]]", "[a-z&&[^b]]", r"[\s.]", "[:a||]", "(?<n>a)\\k<n>"]
+    pieces += ["a++", "b*+", "{0,1}", "(?=a)", "(?!b)", "(?<=a)", "(?<!a)", "(?>a|ab)", r"(a)\1"]
+    pieces += ["(?i)", r"\x41", r"a", "[ab]", "[@-\\[]", "(ab|b|)", "a{1001}", "(?-s:.)"]
     chance = random.Random(2)
-    queries = [("".join(chance.choices(pieces, k=chance.randint(1, 4))),) for _ in range(3_000)]
+    queries = [("".join(chance.choices(pieces, k=chance.randint(1, 4))),) for _ in range(5_000)]
     names = ["", "a", "ab", "aa b", "é", "a.é", "a\n", "a\r\n", "\rb", "a\u2028b", "٣", "7\xa0"]
     names += ["]|", "a:b"]
     valid = spark.createDataFrame(queries, ["query"]).where(is_valid_query(F.col("query")))
     cases, name = valid.withColumn("name", F.explode(F.lit(names))), F.col("name")
-    ours = matches_wholly(name, as_expression(F.col("query")))
-    assert rows_of(cases.where(ours != F.rlike(name, keyword_pattern(F.col("query"))))) == []
+    expression = as_expression(F.col("query"))
+    java = F.rlike(name, F.concat(F.lit(r"\A(?:"), expression, F.lit("(?x)\n)\\z")))
+    assert rows_of(cases.where(java != F.rlike(name, keyword_pattern(F.col("query"))))) == []
+    assert rows_of(cases.where(java != matches_wholly(name, expression))) == []
+    assert rows_of(_lacking_required_text(cases.where(java))) == []
+
+
+def _lacking_required_text(matches):
+    required = materialize(matches).withColumn("any", required_text(as_expression(F.col("query"))))
+    return required.where("NOT exists(any, words -> forall(words, word -> contains(name, word)))")
+
+
+@pytest.mark.parametrize(
+    "keyword", ["a+", "(a|b)*a", "[ab]{1,9}", "a?a?b?", r"\w+?", "(?i)a+", "a++b?", r"a+\b"]
+)
+def test_eight_keywords_with_quantifiers_end_at_once_on_a_long_title(spark, keyword):
+    titles = [(1, "aba " * 1_250), (2, "aba " * 1_250 + "c"), (3, "c" + "aba " * 1_250)]
+    found = search.search(spark.createDataFrame(titles, ["id", "name"]), f"{keyword} " * 8 + "c$")
+    assert column_of(found, "id") == [2]
+
+
+def test_only_syntax_that_re2_lacks_needs_a_second_matcher():
+    exact = [r"^(\w|\s|.)+?a{2,}$", r"\bé[a-z&&[^b]]", "(?s)(?<n>a|b)."]
+    assert all(to_re2(pattern, "ab ")[1] for pattern in exact)
+    assert not any(to_re2(pattern, "é\n")[1] for pattern in ["a$", r"\b", "a*+", r"(a)\1", "(?!a)"])
+
+
+@pytest.mark.parametrize(
+    ("pattern", "expected"),
+    [
+        (r".*smith\..*", [["smith."]]),
+        (".*(ann|anne).*lee.*", [["ann", "lee"], ["anne", "lee"]]),
+        (".*[vz]el+a?.*|x(?!y)z", [["vel"], ["xz"], ["zel"]]),
+        (".*(a|b?).*", [[]]),
+    ],
+)
+def test_required_text_follows_the_structure_of_an_expression(pattern, expected):
+    assert alternatives(pattern) == expected
 
 
 def test_only_queries_without_required_text_meet_every_name(spark, small):
-    asked = [(AUTHOR, query, True) for query in ("ann lee", "el or", "j. a.", "王", " ", "a|b")]
-    queries = spark.createDataFrame(asked, ["label", "query", "valid"])
-    widths = dict(rows_of(search._anchored(queries, small.vertices()), "query", "width"))
-    assert widths == {"ann lee": 3, "el or": 2, "j. a.": 1, "王": 3, " ": 0, "a|b": 0}
+    expected = {"ann lee": 3, "el or": 2, "j. a.": 1, "王": 3, " ": 0, "a|b": 1, r"e\.": 2, "a?": 0}
+    asked = spark.createDataFrame([(AUTHOR, query) for query in expected], ["label", "query"])
+    queries, _ = search.checked_queries(asked)
+    assert dict(rows_of(search._anchored(queries, small.vertices()), "query", "width")) == expected
 
 
 def test_required_words_are_in_every_match(spark):
@@ -101,13 +136,9 @@ def test_required_words_are_in_every_match(spark):
     queries = [(a + b + c + "b",) for a in pieces for b in pieces for c in pieces]
     names = F.lit(["", "a", "b", "aa", "ab", "ba", "bb", "a b", "aab", "abb", "]b", "bab"])
     query = F.col("query")
-    lacking = F.exists(
-        names,
-        lambda name: F.rlike(name, keyword_pattern(query))
-        & F.exists(required_words(query), lambda word: ~name.contains(word)),
-    )
-    table = spark.createDataFrame(queries, "query string")
-    assert column_of(table.where(F.when(is_valid_query(query), lacking)), "query") == []
+    cases = spark.createDataFrame(queries, "query string").withColumn("name", F.explode(names))
+    matches = F.when(is_valid_query(query), F.rlike("name", keyword_pattern(query)))
+    assert rows_of(_lacking_required_text(cases.where(matches))) == []
 
 
 def _expected_answers(data_dir: str) -> list[tuple]:
