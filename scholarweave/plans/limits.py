@@ -23,7 +23,7 @@ CROWD_SIZE = 256
 HUB_SIZE = 512
 # They do meet there while that makes no more than this many rows for each neighbour of anyone.
 HUB_MEETINGS_PER_ENTRY = 4
-# Holders of hubs that differ are compared in tiles with about this many on a side.
+# Cohorts, and holders of hubs that differ, are compared in tiles with about this many on a side.
 PROFILES_PER_TILE = 256
 # Neighbour sets up to this size are sorted or held as one list; larger ones are only ever joined.
 MAX_LISTED_SIZE = 2_000
@@ -39,6 +39,10 @@ QUERY_BYTES_PER_PASS = 32 * 2**20
 
 # Up to this many keys of a batch become a filter, by which Parquet skips the rest of a table.
 MAX_FILTER_KEYS = 1_000
+# A table that is laid out by key has pages of this many rows, and a lookup reads about one per key.
+ROWS_PER_PAGE = 128
+# About this many keys go into the filter of one lookup. More take several.
+KEYS_PER_LOOKUP = 8_192
 # Stored neighbour sets are patched after an import of up to this share of all links, else rebuilt.
 MAX_PATCHED_SHARE = 0.02
 

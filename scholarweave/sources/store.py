@@ -12,15 +12,17 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scholarweave.plans.combining import union_all
 from scholarweave.plans.concurrency import in_parallel
 from scholarweave.sources import files
+from scholarweave.sources.keyed import Folders, KeyedTable, write_keyed
 
 # The number of the commit that wrote a row.
 VERSION = "version"
@@ -61,13 +63,16 @@ def keep_sums(*key: str) -> Merge:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store, how the rows of several commits combine, and how they lie in files."""
+    """A table of a store, how the rows of several commits combine, and how they lie in files.
+
+    One with a ``key`` can be looked up by it. Its merge rule must not mix rows of different keys.
+    """
 
     name: str
     schema: str
     merge: Merge = keep_all
     partition_by: str | None = None
-    sort_by: str | None = None
+    key: str | None = None
 
 
 class Store:
@@ -77,6 +82,7 @@ class Store:
         self.spark = spark
         self.location = location
         self._known = {"version": 0, "batch_id": None, "notes": {}, "tables": {}}
+        self._folders = lru_cache(partial(Folders, spark))
         commits = files.matching(spark, f"{location}/commits/*.json")
         if commits:
             self._known = json.loads(files.read_text(spark, commits[-1]))
@@ -107,6 +113,24 @@ class Store:
         """A table as it stands now. Later commits do not change the returned rows."""
         return self._merged(table, self._head()["tables"].get(table.name, [])).drop(VERSION)
 
+    def keyed(self, table: Table) -> KeyedTable:
+        """The same for lookups and joins by the table's key."""
+
+        def folders(*parts: dict) -> Folders:
+            paths = tuple(self._data_path(part["folder"]) for part in parts)
+            layouts = [part.get("layout", {"size": 0}) for part in parts]
+            layout = layouts[0] | {"size": sum(layout["size"] for layout in layouts)}
+            return self._folders(paths, f"{table.schema}, {VERSION} bigint", table.key, **layout)
+
+        def merge(scans: list[DataFrame]) -> DataFrame:
+            oldest, *newer = scans
+            return (table.merge(oldest, union_all(newer)) if newer else oldest).drop(VERSION)
+
+        oldest, *newer = self._head()["tables"][table.name]
+        small = [part for part in newer if part.get("layout", {}).get("buckets") == 1]
+        apart = [folders(part) for part in (oldest, *newer) if part not in small]
+        return KeyedTable([*apart, folders(*small)] if small else apart, merge)
+
     def commit(
         self,
         *,
@@ -125,11 +149,11 @@ class Store:
             partial(self._write, table, rows.withColumn(VERSION, F.lit(version)))
             for table, rows in changes.items()
         )
-        for table, folder in zip(changes, in_parallel(self.spark, writes), strict=True):
+        for table, part in zip(changes, in_parallel(self.spark, writes), strict=True):
             if table in replace or table.name not in tables:
-                tables[table.name] = [{"folder": folder, "generation": None}]
+                tables[table.name] = [part | {"generation": None}]
             else:
-                parts = [*tables[table.name], {"folder": folder, "generation": 0}]
+                parts = [*tables[table.name], part | {"generation": 0}]
                 tables[table.name] = self._tidied(table, parts)
         commit = {
             "version": version,
@@ -157,12 +181,13 @@ class Store:
     def _data_path(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}-{uuid.uuid4().hex}"
-        rows = rows.orderBy(table.sort_by) if table.sort_by else rows
-        writer = rows.to(_stored_schema(table)).write
-        writer.parquet(self._data_path(folder), partitionBy=table.partition_by)
-        return folder
+    def _write(self, table: Table, rows: DataFrame) -> dict:
+        folder, rows = f"{table.name}-{uuid.uuid4().hex}", rows.to(_stored_schema(table))
+        path = self._data_path(folder)
+        if table.key:
+            return {"folder": folder, "layout": write_keyed(rows, path, table.key)}
+        rows.write.parquet(path, partitionBy=table.partition_by)
+        return {"folder": folder}
 
     def _merged(self, table: Table, parts: list[dict]) -> DataFrame:
         schema = _stored_schema(table)
@@ -179,8 +204,8 @@ class Store:
             generation = recent[-1]["generation"]
             if any(part["generation"] != generation for part in recent):
                 break
-            folder = self._write(table, self._merged(table, recent))
-            parts = [*parts[:-FOLDERS_PER_MERGE], {"folder": folder, "generation": generation + 1}]
+            merged = self._write(table, self._merged(table, recent))
+            parts = [*parts[:-FOLDERS_PER_MERGE], merged | {"generation": generation + 1}]
         return parts
 
 

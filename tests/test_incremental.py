@@ -17,6 +17,7 @@ from scholarweave.sources.store import Store
 from scholarweave.sources.tables import read_table
 from tests import brute_force, sites
 from tests.comparing import rows_of
+from tests.measuring import lookups_of
 
 
 @pytest.fixture(scope="module")
@@ -75,11 +76,21 @@ def test_a_small_import_rebuilds_only_the_sets_that_it_changes(spark, tmp_path,
     assert [size < len(history) / 2 for size in built] == [False, True, True, False]
 
 
-def test_a_small_batch_reads_little_of_the_ledger(spark, tmp_path):
-    store, size = Store(spark, str(tmp_path)), 1_000_000
-    history = spark.range(size).selectExpr("id AS author_id", "id * 7919 % 250000 AS article_id")
+def test_a_batch_reads_little_of_the_ledger(spark, tmp_path):
+    store, size = Store(spark, str(tmp_path)), 8_000_000
+    history = spark.range(size).selectExpr("id AS author_id", "id * 7919 % 2000000 AS article_id")
     store.commit(append={ledger.LINKS: history})
-    nearby = ledger.links_near(store, history.where("author_id = 77"), 1)
-    assert len(nearby.collect()) == 4
-    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= size / 20
+    for batch, most in ((1, size / 20_000), (5_000, size / 10)):
+        with lookups_of(store) as read:
+            nearby = ledger.links_near(store, history.where(f"author_id < {batch}"))
+            assert nearby.count() == 4 * batch
+        assert read["links"] <= most
+
+
+def test_bloom_filters_spare_a_batch_of_new_articles_the_pages(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    links = spark.range(200_000).selectExpr("id AS author_id", "id AS article_id")
+    store.commit(append={ledger.LINKS: links.where("author_id % 2 = 0")})
+    with lookups_of(store) as read:
+        assert ledger.links_near(store, links.where("author_id IN (501, 90001)")).isEmpty()
+    assert read["links"] == 0
