@@ -72,12 +72,21 @@ def converged_pagerank(
 ) -> DataFrame:
     """``(id, pagerank)``, each within the relative ``tolerance`` of the fixed point, average 1.
 
+    The total rank is exact after any plain iteration, so scaling after a last one adds no error.
+    """
+    ranks = settled_ranks(network, vertices, tolerance)
+    plain = F.col("rank") + F.col("residual")
+    return ranks.select("id", (plain / (ranks.agg(F.avg(plain)).first()[0] or 1)).alias("pagerank"))
+
+
+def settled_ranks(network: Network, vertices: DataFrame, tolerance: float) -> DataFrame:
+    """``(id, out_weight, rank, residual)``: unscaled ranks, and what an iteration would add.
+
     Edges run both ways, so the eigenvalues of an iteration are real and within ``±DAMPING``.
     Chebyshev extrapolation (Golub and Varga, 1961) then needs far fewer iterations than plain ones.
 
     The stopping rule is a proof: if a plain iteration would move no rank by more than
-    ``tolerance * RESET``, every rank is within the tolerance of its limit. The total rank is exact
-    after any plain iteration, so scaling adds no error.
+    ``tolerance * RESET``, every rank is within the tolerance of its limit.
     """
     if not MIN_TOLERANCE <= tolerance < 1:
         raise ValueError(f"the tolerance must be at least {MIN_TOLERANCE} and below 1")
@@ -98,7 +107,8 @@ def converged_pagerank(
             ranks = ranks.join(received(ranks).hint("shuffle_hash"), "id", "left")
             ranks, move = loop.save(ranks.select("id", "out_weight", *extrapolated), largest_move)
             if move is None or move <= tolerance * RESET:
-                return _scaled(loop, ranks.select("id", F.col("plain").alias("pagerank")))
+                residual = (F.col("plain") - earlier).alias("residual")
+                return ranks.select("id", "out_weight", earlier.alias("rank"), residual)
 
 
 def _prepare(

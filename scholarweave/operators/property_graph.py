@@ -87,6 +87,18 @@ class PropertyGraph:
         contents = self.contents & contents_of(labels, types)
         return PropertyGraph(vertices, union_all(edges), contents=contents)
 
+    def without(self, articles: DataFrame, collaborations: DataFrame) -> PropertyGraph:
+        """Less some ``article_id``, their edges, and their ``(src, dst, weight)`` of co-authors."""
+        gone, edges = articles.select(F.lit(ARTICLE), "article_id"), self.edges
+        for end in ("src", "dst"):
+            edges = edges.join(gone.toDF(f"{end}_label", end), [f"{end}_label", end], "anti")
+        key = ["type", "src", "dst"]
+        lost = collaborations.select(F.lit("coauthor"), "src", "dst", "weight").toDF(*key, "lost")
+        weight = F.col("weight") - F.zeroifnull("lost")
+        edges = edges.join(lost, key, "left").where(weight > 0).withColumn("weight", weight)
+        vertices = self.vertices.join(gone.toDF("label", "id"), ["label", "id"], "anti")
+        return replace(self, vertices=vertices, edges=edges.select(*self.edges.columns))
+
     def undirected(self, type_: str) -> DataFrame:
         """``(src, dst, weight, reversed)``: each edge of one type in both orientations."""
         return both_ways(self.project(types=[type_]).edges.select("src", "dst", "weight"))

@@ -119,3 +119,33 @@ VISITED_AUTHOR_PAGES = statement(
     SELECT page_name, author_id, 'related', id, name, similarity FROM pooled
     WHERE page_name IN (SELECT name FROM visited WHERE method IN ('1', '2'))""",
 )
+
+# This holds for queries that mean the same to DuckDB once "++" is read as "+".
+_FINDS = matches_keywords("name", "replace(term, '++', '+')")
+
+SITE_LOOKUPS_FROM_STORE = statement(
+    LINKS,
+    FIELD_LINKS,
+    VERTICES,
+    VISITS,
+    """typed AS (
+        SELECT label, term, count(DISTINCT request_id) AS n_requests
+        FROM (SELECT request_id, unnest(['author', 'article']) AS label,
+                     unnest([author_query, article_query]) AS term FROM search_requests)
+        WHERE term <> '' GROUP BY ALL)""",
+    """visited AS (
+        SELECT label, name AS term, count(*) AS n_requests
+        FROM visits JOIN vertices USING (id) WHERE label = page GROUP BY ALL)""",
+    """hops(start_label, via_id, end_label, end_id) AS (
+        SELECT 'author', author_id, 'article', article_id FROM links
+        UNION ALL SELECT 'article', article_id, 'author', author_id FROM links
+        UNION ALL SELECT 'article', article_id, 'field', field_id FROM field_links)""",
+    f"""SELECT label || '_search' AS kind, term, n_requests, id AS via_id, id, name
+    FROM typed JOIN vertices USING (label) WHERE TRY({_FINDS})
+    QUALIFY row_number() OVER (PARTITION BY label, term ORDER BY id) <= 15
+    UNION ALL
+    SELECT end_label || 's', term, n_requests, via_id, found.id, found.name
+    FROM visited JOIN vertices via ON via.label = visited.label AND via.name = term
+    JOIN hops ON start_label = via.label AND via_id = via.id
+    JOIN vertices found ON found.label = end_label AND found.id = end_id""",
+)

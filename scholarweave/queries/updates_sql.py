@@ -56,3 +56,17 @@ SIMILAR_AUTHORS_REFRESH = statement(
     FROM earlier FULL JOIN best USING (node1, node2)
     WHERE earlier.similarity IS DISTINCT FROM best.similarity""",
 )
+
+# The exact columns of ``article_withdrawal``. Its ranks are only within a tolerance.
+GROUPS_AROUND_WITHDRAWAL = statement(
+    CONNECTED_AUTHORS,
+    f"withdrawn AS (SELECT id FROM articles WHERE name IN {defaults.TITLES})",
+    links("kept_links", "article_id NOT IN (FROM withdrawn)"),
+    edges("kept_coauthors", "author_id", "article_id", "kept_links"),
+    components("later", "authors", "kept_coauthors"),
+    """SELECT id,
+           (SELECT coalesce(sum(weight), 0) FROM coauthors WHERE dst = id)::BIGINT AS old_degree,
+           (SELECT coalesce(sum(weight), 0) FROM kept_coauthors WHERE dst = id)::BIGINT AS degree,
+           components.component AS old_component, later.component
+    FROM components JOIN later USING (id)""",
+)

@@ -1,4 +1,8 @@
-"""The stored property graph: vertices partitioned by label, and edges by type."""
+"""The stored property graph: vertices partitioned by label, and edges by type.
+
+Beside them a store can hold what is derived from them once: ranks for recommendations, links and
+names laid out for lookups, and the authors' groups and converged ranks.
+"""
 
 from __future__ import annotations
 
@@ -26,7 +30,10 @@ from scholarweave.operators.property_graph import (
     contents_of,
 )
 from scholarweave.operators.recommend import recommend_for_visits
-from scholarweave.sources.store import Store, Table
+from scholarweave.plans.concurrency import in_parallel
+from scholarweave.sources.adjacency import adjacency_rows
+from scholarweave.sources.site_index import SiteIndex, lookup_rows
+from scholarweave.sources.store import Store, Table, keep_sums
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +41,17 @@ VERTICES = Table("vertices", VERTEX_SCHEMA, partition_by="label")
 EDGES = Table("edges", EDGE_SCHEMA, partition_by="type")
 SET_ASIDE = Table("set_aside", FINDING_SCHEMA)
 AUTHOR_RANKS = Table("author_ranks", "id bigint, pagerank double")
+# Articles that are still in the files but no longer in the graph, and their co-author weights.
+WITHDRAWN = Table("withdrawn", "article_id bigint")
+LOWERED = Table("lowered", "src bigint, dst bigint, weight bigint", keep_sums("src", "dst"))
+# The notes of a graph from which nothing has been derived or withdrawn yet.
+_AS_LOADED = {"ranked": False, "linked": False, "tiers": 0, "tolerance": None, "withdrawn": False}
 # The two types that hold the links as imported. The other four follow from them.
 _LINK_TYPES = ("WRITE", "contain")
 
 
 class PartialGraph(ValueError):
-    """A store lacks labels, types or ranks that a job needs, or would lose some by a write."""
+    """A store lacks labels, types, ranks or an index that a job needs, or would lose some."""
 
 
 class GraphStore:
@@ -66,7 +78,7 @@ class GraphStore:
         if set_aside is None:
             set_aside = self.set_aside().limit(0)
         tables = {VERTICES: graph.vertices, EDGES: graph.edges, SET_ASIDE: set_aside}
-        notes = {"implied": graph.implied, "contents": sorted(graph.contents), "ranked": False}
+        notes = {"implied": graph.implied, "contents": sorted(graph.contents), **_AS_LOADED}
         self.store.commit(replace=tables, notes=notes)
 
     def load(self, bibliography: Bibliography) -> None:
@@ -92,12 +104,45 @@ class GraphStore:
             ranks = global_ranks(bibliography, AUTHOR)
             self.store.commit(replace={AUTHOR_RANKS: ranks}, notes={"ranked": True})
 
+    def link_if_unlinked(self) -> None:
+        """Lay the links out by author and by article, until the graph is replaced."""
+        bibliography, tables = self.bibliography(), {}
+        if not self.store.notes().get("linked"):
+            for label in LINK_TABLES:
+                tables |= adjacency_rows(label, bibliography.link_rows(label))
+            self.store.commit(replace=tables, notes={"linked": True})
+
+    def index_if_unindexed(self) -> None:
+        """Store all that searches and drill-downs need, until the graph is replaced."""
+        bibliography = self.bibliography()
+        if not self.store.notes().get("tiers"):
+            steps = [lambda: lookup_rows(bibliography), self.link_if_unlinked]
+            (tables, tiers), _ = in_parallel(self.store.spark, steps)
+            self.store.commit(replace=tables, notes={"tiers": tiers})
+
+    def index(self) -> SiteIndex:
+        """The searches and drill-downs of a store that has been indexed."""
+        self.require()
+        if not self.store.notes().get("tiers"):
+            raise PartialGraph(f"the graph at {self.store.location} has not been indexed")
+        return SiteIndex(self.store, self.store.notes()["tiers"])
+
+    def compact(self) -> None:
+        """Rewrite vertices and edges without what was withdrawn, which readers then need not do."""
+        graph = self.graph()
+        if self.store.notes().get("withdrawn"):
+            tables = {VERTICES: graph.vertices, EDGES: graph.edges}
+            self.store.commit(replace=tables, notes={"withdrawn": False})
+
     def graph(self) -> PropertyGraph:
         """The stored graph. Projecting it reads only the folders of the kept labels and types."""
         self.require(frozenset())
         vertices, edges = self.store.read(VERTICES), self.store.read(EDGES)
         implied = tuple(self.store.notes()["implied"])
-        return PropertyGraph(vertices, edges, implied, self._contents())
+        graph = PropertyGraph(vertices, edges, implied, self._contents())
+        if not self.store.notes().get("withdrawn"):
+            return graph
+        return graph.without(self.store.read(WITHDRAWN), self.store.read(LOWERED))
 
     def set_aside(self) -> DataFrame:
         """``(table_name, finding, row)`` for the input that did not enter the graph."""
@@ -133,3 +178,9 @@ def open_bibliography(spark: SparkSession, location: str) -> Bibliography:
     """The graph that is stored at a location, or else the raw tables there."""
     stored = GraphStore(spark, location)
     return stored.bibliography() if stored.exists() else Bibliography.read(spark, location)
+
+
+def open_index(spark: SparkSession, location: str) -> SiteIndex | None:
+    """The index of the graph that is stored at a location, if there are both."""
+    stored = GraphStore(spark, location)
+    return stored.index() if stored.store.notes().get("tiers") else None
