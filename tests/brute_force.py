@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import permutations
 
+import numpy as np
+
 from scholarweave.queries.common_sql import FIELD_LINKS, LINKS, statement
 from tests.comparing import run_sql
 
@@ -98,3 +100,35 @@ def communities(vertices: list, weights: Mapping[int, Counter], iterations: int)
                 votes[dst][labels[src]] += weight
         labels = {vertex: max(sorted(got), key=got.get) for vertex, got in votes.items()}
     return labels
+
+
+def betweenness(neighbours: Mapping) -> dict:
+    """The positive values, from the distances and path counts of all pairs."""
+    ids = list(neighbours)
+    tied = np.array([[other in neighbours[one] for other in ids] for one in ids], float)
+    paths = frontier = np.eye(len(ids))
+    distance = np.where(paths > 0, 0, np.nan)
+    while frontier.any():
+        frontier = (frontier @ tied) * (paths == 0)
+        distance[frontier > 0], paths = np.nanmax(distance) + 1, paths + frontier
+    np.fill_diagonal(distance, np.nan)
+    values = {}
+    for at, vertex in enumerate(ids):
+        through = distance[at][:, None] + distance[at] == distance
+        if through.any():
+            values[vertex] = (np.outer(paths[at], paths[at])[through] / paths[through]).sum() / 2
+    return values
+
+
+def personal_ranks(weights: Mapping[int, Counter], iterations: int) -> dict[int, dict]:
+    """For every origin, the positive scores of all others."""
+    ids = list(weights)
+    steps = np.array([[weights[one][other] for other in ids] for one in ids], float)
+    steps /= steps.sum(axis=1, keepdims=True)
+    scores = origins = np.eye(len(ids))
+    for _ in range(iterations):
+        scores = 0.15 * origins + 0.85 * scores @ steps
+    return {
+        one: {other: s for other, s in zip(ids, row, strict=True) if s > 0 and other != one}
+        for one, row in zip(ids, scores, strict=True)
+    }
