@@ -2,16 +2,24 @@
 
 A record of a dozen bytes costs Spark several times that as a row of its own. So a task packs all
 records that are bound for one bucket into one compressed value, and Spark shuffles these parcels.
+
+Buckets grow in number with the data while a task's share does not, so parcels would shrink until
+each held one record. Beyond a fan-out, records therefore travel through relays, which merge parcels
+and deal them out again to ever narrower ranges of buckets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scholarweave.llm.arrays import runs_of
 
@@ -22,6 +30,8 @@ PARCEL_SCHEMA = "bucket int, parcel binary"
 # A bucket is unpacked in one piece, so their number grows with the data.
 RECORDS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 64
+# A task deals what it holds into no more parcels than this.
+FAN_OUT = 768
 
 
 def buckets_for(records: int) -> int:
@@ -45,6 +55,10 @@ class Layout:
     def __init__(self, **types: type):
         self._types = {name: np.dtype(kind).newbyteorder("<") for name, kind in types.items()}
 
+    def extended(self, **types: type) -> Layout:
+        """The same with further fields."""
+        return Layout(**self._types, **types)
+
     def concatenate(self, parts: list[Records]) -> Records:
         """All records of the parts, of which there may be none."""
         return {
@@ -53,38 +67,32 @@ class Layout:
         }
 
     def pack(self, records: Records) -> bytes:
-        """Records as one value. Bytes of equal weight lie together, where they compress best."""
-        compressor = zstandard.ZstdCompressor(level=1).compressobj()
-        packed = []
-        for name, kind in self._types.items():
-            values = np.ascontiguousarray(records[name], kind).view(np.uint8)
-            for plane in values.reshape(-1, self._planes(kind)).T:
-                packed.append(compressor.compress(plane.tobytes()))
-                packed.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        return b"".join([*packed, compressor.flush()])
-
-    def unpack(self, parcel: bytes) -> Records:
-        """The records of one value."""
-        content = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
-        data = np.frombuffer(content, np.uint8)
-        count = len(data) // sum(kind.itemsize for kind in self._types.values())
-        records = {}
-        for name, kind in self._types.items():
-            field, data = np.split(data, [count * kind.itemsize])
-            records[name] = np.stack(np.split(field, self._planes(kind)), axis=1).ravel().view(kind)
-        return records
+        """Records as one value."""
+        return _compressed(zstandard.ZstdCompressor(level=1), self._split(records, slice(None)))
 
     def unpack_all(self, parcels: pa.ChunkedArray) -> Records:
         """The records of a column of values."""
-        return self.concatenate([self.unpack(parcel.as_py()) for parcel in parcels])
+        decompressor = zstandard.ZstdDecompressor()
+        contents = (decompressor.decompressobj().decompress(p.as_buffer()) for p in parcels)
+        width = sum(kind.itemsize for kind in self._types.values())
+        # Each content has as many bytes for every byte of a record as it has records.
+        parts = [np.frombuffer(content, np.uint8).reshape(width, -1) for content in contents]
+        records, start, parts = {}, 0, parts or [np.empty((width, 0), np.uint8)]
+        for name, kind in self._types.items():
+            fields = (part[start : start + kind.itemsize] for part in parts)
+            planes = np.concatenate([f.reshape(self._planes(kind), -1) for f in fields], axis=1)
+            records[name] = np.stack(planes, axis=1).ravel().view(kind)
+            start += kind.itemsize
+        return records
 
     def deal(self, records: Records, bucket: np.ndarray) -> pa.RecordBatch:
         """``(bucket, parcel)`` for each bucket that gets records. They keep their order."""
-        order = np.argsort(bucket, kind="stable")
-        heads, sizes = runs_of(bucket[order])
+        order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+        heads, _ = runs_of(bucket[order])
+        compressor, planes = zstandard.ZstdCompressor(level=1), self._split(records, order)
         parcels = [
-            self.pack(select(records, order[head : head + size]))
-            for head, size in zip(heads, sizes, strict=True)
+            _compressed(compressor, [plane[start:end] for plane in planes])
+            for start, end in pairwise([*heads.tolist(), len(order)])
         ]
         return pa.record_batch(
             {
@@ -93,12 +101,81 @@ class Layout:
             }
         )
 
+    def _split(self, records: Records, order: np.ndarray | slice) -> list[np.ndarray]:
+        """Bytes of equal weight together, where they compress best, as one row for each record."""
+        planes = []
+        for name, kind in self._types.items():
+            values, count = np.ascontiguousarray(records[name][order], kind), self._planes(kind)
+            parts = values.view(np.uint8).reshape(-1, count, kind.itemsize // count)
+            planes += map(np.ascontiguousarray, parts.swapaxes(0, 1))
+        return planes
+
     @staticmethod
     def _planes(kind: np.dtype) -> int:
         """Hashes and fractions repeat whole or not at all, so only signed integers are split."""
         return kind.itemsize if kind.kind == "i" else 1
 
 
+def _compressed(compressor: zstandard.ZstdCompressor, planes: list[np.ndarray]) -> bytes:
+    stream, packed = compressor.compressobj(sum(plane.size for plane in planes)), []
+    for plane in planes:
+        packed += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*packed, stream.flush()])
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Takes records to their buckets. After each hop a parcel covers a range of so many ``spans``.
+
+    What one call sends to one bucket stays together and in order.
+    """
+
+    layout: Layout
+    spans: tuple[int, ...]
+
+    @classmethod
+    def to(cls, layout: Layout, buckets: int) -> Exchange:
+        """The exchange with the fewest hops that ``FAN_OUT`` allows, all equally wide."""
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+        width = math.ceil(buckets ** (1 / hops))
+        return cls(layout, tuple(width**hop for hop in reversed(range(hops))))
+
+    @property
+    def has_relays(self) -> bool:
+        return len(self.spans) > 1
+
+    def send(self, records: Records, bucket: np.ndarray, hop: int = 0) -> pa.RecordBatch:
+        """Inside a task: ``(bucket, parcel)`` rows for ``deliver``."""
+        if self.spans[hop] == 1:
+            return self.layout.deal(records, bucket)
+        return self._in_transit.deal({**records, "bound_for": bucket}, bucket // self.spans[hop])
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """The sent rows with their final ``bucket``. Further columns keep parcels apart."""
+        for hop in range(1, len(self.spans)):
+            parcels = self._relayed(parcels, hop)
+        return parcels
+
+    @property
+    def _in_transit(self) -> Layout:
+        return self.layout.extended(bound_for=np.int32)
+
+    def _relayed(self, parcels: DataFrame, hop: int) -> DataFrame:
+        labels = parcels.drop("bucket", "parcel").columns
+
+        def relay(arrived: pa.Table) -> pa.Table:
+            # In a fixed order, so that a task that runs again makes the same parcels.
+            records = self._in_transit.unpack_all(arrived.sort_by("parcel")["parcel"])
+            onward = pa.table(self.send(records, records["bound_for"], hop))
+            for name in labels:
+                onward = onward.append_column(name, pa.repeat(arrived[name][0], onward.num_rows))
+            return onward
+
+        # A range has as many relays as buckets, so each gets about a bucket's worth of records.
+        spread = parcels.withColumn("relay", F.pmod(F.xxhash64("parcel"), self.spans[hop - 1]))
+        return spread.groupBy("bucket", "relay", *labels).applyInArrow(relay, parcels.schema)
+
+
 def with_constant(rows: pa.RecordBatch, name: str, value: bool | int) -> pa.RecordBatch:
     """Add a column that has one value throughout."""
     return rows.append_column(name, pa.repeat(value, rows.num_rows))

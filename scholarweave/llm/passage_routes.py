@@ -24,7 +24,9 @@ from scholarweave.plans.workspace import materialize, materialize_measured
 WINDOWS_PER_PIECE = 512
 RECORDS_PER_BLOCK = 2_000_000
 
-_MARKS = parcels.Layout(fingerprint=np.uint64, doc_id=np.int64, piece=np.int32)
+# A route that was found within a block travels as a mark too, with ``to_id`` as its fingerprint.
+_MARKS = parcels.Layout(fingerprint=np.uint64, doc_id=np.int64, piece=np.int32, to_piece=np.int32)
+_UNROUTED = -1
 _ROUTES = parcels.Layout(doc_id=np.int64, piece=np.int32, to_id=np.int64, to_piece=np.int32)
 _ROUTE_SCHEMA = "doc_id bigint, piece int, to_id bigint, to_piece int"
 # A low guess, by which the number of fingerprints is estimated.
@@ -47,6 +49,7 @@ def _marks(rows: pa.RecordBatch, window: int, gram: int) -> parcels.Records:
         "fingerprint": fingerprints[new],
         "doc_id": rows["doc_id"].to_numpy()[row[new]],
         "piece": pieces.astype(np.int32),
+        "to_piece": np.full(len(new), _UNROUTED, np.int32),
     }
 
 
@@ -78,7 +81,11 @@ def _route_to_earliest(
 
 
 def _mark_blocks(
-    batches: Iterator[pa.RecordBatch], window: int, gram: int, buckets: int
+    batches: Iterator[pa.RecordBatch],
+    window: int,
+    gram: int,
+    buckets: int,
+    exchange: parcels.Exchange,
 ) -> Iterator[pa.RecordBatch]:
     """Route within each block first, so a passage sends on one holder per block, however common."""
 
@@ -86,10 +93,9 @@ def _mark_blocks(
         marks = _MARKS.concatenate(parts)
         parts.clear()
         marks, routes = _route_to_earliest(marks, rough=gram < window)
-        by_fingerprint = _MARKS.deal(marks, parcels.bucket_of(marks["fingerprint"], buckets))
-        yield parcels.with_constant(by_fingerprint, "routed", False)
-        by_document = _ROUTES.deal(routes, parcels.bucket_of(routes["doc_id"], buckets))
-        yield parcels.with_constant(by_document, "routed", True)
+        yield exchange.send(marks, parcels.bucket_of(marks["fingerprint"], buckets))
+        routes = {**routes, "fingerprint": routes["to_id"].view(np.uint64)}
+        yield exchange.send(routes, parcels.bucket_of(routes["doc_id"], buckets))
 
     block, held = [], 0
     for rows in in_slices(batches):
@@ -106,16 +112,18 @@ def _routes(pieces: DataFrame, volume: int, window: int, gram: int) -> DataFrame
     """Routes, with repeats, for rows ``(doc_id, piece, text)`` that begin with that piece."""
 
     def route_bucket(bucket: pa.Table) -> pa.Table:
-        routed = bucket["routed"].to_numpy()
-        marks = _MARKS.unpack_all(bucket["parcel"].filter(~routed))
-        _, routes = _route_to_earliest(marks, rough=gram < window)
-        within_blocks = _ROUTES.unpack_all(bucket["parcel"].filter(routed))
+        marks = _MARKS.unpack_all(bucket["parcel"])
+        routed = marks["to_piece"] != _UNROUTED
+        _, routes = _route_to_earliest(parcels.select(marks, ~routed), rough=gram < window)
+        within_blocks = parcels.select(marks, routed)
+        within_blocks["to_id"] = within_blocks["fingerprint"].view(np.int64)
         return pa.table(_ROUTES.concatenate([routes, within_blocks]))
 
     marks_per_word = 2 / (window - gram + 2)
     buckets = parcels.buckets_for(int(marks_per_word * volume / _BYTES_PER_WORD))
-    mark = partial(_mark_blocks, window=window, gram=gram, buckets=buckets)
-    marked = pieces.mapInArrow(mark, f"{parcels.PARCEL_SCHEMA}, routed boolean")
+    exchange = parcels.Exchange.to(_MARKS, buckets)
+    mark = partial(_mark_blocks, window=window, gram=gram, buckets=buckets, exchange=exchange)
+    marked = exchange.deliver(pieces.mapInArrow(mark, parcels.PARCEL_SCHEMA))
     return marked.groupBy("bucket").applyInArrow(route_bucket, _ROUTE_SCHEMA)
 
 

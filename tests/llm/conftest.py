@@ -1,4 +1,4 @@
-"""The tokenizer against which token ids are checked."""
+"""The tokenizer against which token ids are checked, and limits that force relays."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
+from scholarweave.llm import parcels
 from scholarweave.llm.byte_level import DEFAULT_TOKENIZER
 
 
@@ -20,3 +21,9 @@ def tokenizer_dir():
 @pytest.fixture(scope="session")
 def tokenizer(tokenizer_dir):
     return Tokenizer.from_file(os.path.join(tokenizer_dir, DEFAULT_TOKENIZER))
+
+
+@pytest.fixture
+def relays(monkeypatch):
+    monkeypatch.setattr(parcels, "MIN_BUCKETS", 7)
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)

@@ -53,9 +53,9 @@ def table(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(full, SCHEMA).coalesce(3)
 
 
-def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    """Add the ``CLASHING`` columns, each holding its own name."""
-    return rows.withColumns({name: F.lit(name) for name in CLASHING})
+def with_clashing_columns(rows: DataFrame, *outputs: str) -> DataFrame:
+    """Add the ``CLASHING`` columns and some that an operator replaces, each holding its name."""
+    return rows.withColumns({name: F.lit(name) for name in [*CLASHING, *outputs]})
 
 
 def assert_clashing_columns_kept(rows: Sequence) -> None:

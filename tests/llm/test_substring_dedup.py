@@ -60,7 +60,8 @@ def test_removed_words_are_exact(spark, width):
     _assert_exact(spark, _patchwork(width, max(width, 4)), width)
 
 
-def test_removed_words_are_exact_across_many_pieces_and_shards(spark, tight_limits, monkeypatch):
+@pytest.mark.usefixtures("tight_limits", "relays")
+def test_removed_words_are_exact_across_many_pieces_and_shards(spark, monkeypatch):
     monkeypatch.setattr(passage_routes, "WINDOWS_PER_PIECE", 5)
     monkeypatch.setattr(substring_dedup, "PIECES_PER_SHARD", 4)
     monkeypatch.setattr(substring_dedup, "PIECES_PER_BUNDLE", 6)
@@ -77,7 +78,8 @@ def test_very_long_texts(spark):
 def test_odd_ids_and_white_space(spark):
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (3, "a b c x"), (3, "a b c y")]
     rows += [(2, " x\ty\na b\nc z  a b c "), (4, "p q r p q r"), (5, "a b c")]
-    documents = corpora.with_clashing_columns(corpora.table(spark, rows))
+    documents = corpora.table(spark, rows)
+    documents = corpora.with_clashing_columns(documents, "n_words", "removed_spans")
     cleaned = remove_repeated_passages(documents, 3).orderBy("doc_id", "text").collect()
     assert [(row.doc_id, row.text, list(map(tuple, row.removed_spans))) for row in cleaned] == [
         (None, "a b c", []),
