@@ -1,5 +1,8 @@
 """One web page as blocks of text in a tree of scored containers.
 
+A doubtful name lowers a container's score, and never bars it. Inside the chosen container, an
+element with such a name goes only if its content or its place bears the name out.
+
 Pages are read in one pass, in linear time and without recursion, however broken their markup is.
 """
 
@@ -8,18 +11,14 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+
+from scholarweave.llm.html_elements import BLOCKS, CONTAINERS, NAMED, Element, read_element
 
 # Kinds of elements in HTML.
 _RAW_TEXT = "script style title textarea noscript noembed noframes iframe".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = frozenset("article main section div td center form".split())
-_BLOCKS = _CONTAINERS | frozenset(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th "
-    "thead tr ul".split()
-)
+_CONTROLS = frozenset("button input select".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -30,39 +29,19 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, roles and words of class names that mark furniture: what is never part of an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template "
-    "video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright disclaimer disqus feedback gdpr login "
-    "modal newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond responses share sharing signup social sponsor sponsored subscribe trending".split()
-)
-# These mark furniture too, but are also found on what wraps the article or its headline.
-_LAYOUT_WORDS = frozenset(
-    "ad ads alert aside banner discussion foot footer form header legal masthead menu nav navbar "
-    "navigation rail side sidebar toolbar topbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# This much of a class tells about the page's state or topic, not about the element.
-_STATE = re.compile(r"(?:^(?:is|tag|category)|\b(?:has|with|no))-.*")
-
 # A container passes this share of its text on to the score of the one around it.
 _PASSED_ON = 0.6
-_ARTICLE_BONUS = 4.0
 _HEADLINE_BONUS = 2.0
-_CONTENT_BONUS = 1.5
+# What text is worth under each degree of doubt, in a heading, and as a short scrap without one.
+_WORTH_BY_DOUBT = (1.0, 0.05, 0.015)
+_HEADING_WORTH = _SCRAP_WORTH = 0.02
+_SHORT_CHARS = 200
 # A container with this much text beside the headline keeps that bonus to itself.
 _ARTICLE_CHARS = 400
-# A list or box is a menu if it has so many links, and they make up this share of its text.
-_MENU_LINKS = 3
-_MENU_SHARE = 0.8
+# A list or box with so many links, which make up this share of its text, may be a menu. With the
+# larger number, all within the site, it is one wherever it stands.
+_LIST_LINKS, _MENU_LINKS = 3, 5
+_LIST_SHARE = 0.8
 
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -71,69 +50,11 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_PROSE = re.compile(r"[.!?。](?:\s|\Z)|.{80}")
 # No code point has more than seven digits, and Python refuses to read thousands.
 _PADDED_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(eq=False)
-class Element:
-    """An element, with the amounts of text inside it once the page is read."""
-
-    tag: str
-    parent: Element | None
-    # Its part of a path: the tag and its first class or its id, without numbers.
-    step: str
-    furniture: bool = False
-    layout: bool = False
-    # Its class or id has a word for furniture.
-    suspect: bool = False
-    bonus: float = 1.0
-    in_link: bool = False
-    in_article: bool = False
-    chars: int = 0
-    link_chars: int = 0
-    links: int = 0
-    points: float = 0.0
-    has_headline: bool = False
-    has_article: bool = False
-
-    @property
-    def score(self) -> float:
-        """How likely it is to be the article."""
-        return self.points * self.bonus * (_HEADLINE_BONUS if self.has_headline else 1)
-
-
-def _element(tag: str, markup: str, parent: Element) -> Element:
-    layout = tag in _LAYOUT_WORDS and not (tag == "header" and parent.in_article)
-    element = Element(tag, parent, tag, tag in _FURNITURE_TAGS, layout)
-    if tag in ("article", "main"):
-        element.bonus = _ARTICLE_BONUS if tag == "article" else _CONTENT_BONUS
-    element.has_article = tag in ("article", "main", "h1")
-    element.in_link, element.in_article = parent.in_link, parent.in_article or tag == "article"
-    if not markup:
-        return element
-    attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(markup.lower())}
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    names = [words for name in names if (words := re.findall("[a-z]+", _STATE.sub("", name)))]
-    words = {word for name in names for word in name}
-    if names:
-        element.step = f"{tag}.{'-'.join(names[0])}"
-    element.suspect = not words.isdisjoint(_FURNITURE_WORDS)
-    element.furniture |= (
-        attributes.get("role") in _FURNITURE_ROLES
-        or "hidden" in attributes
-        or _INVISIBLE.search(attributes.get("style", "")) is not None
-    )
-    element.layout |= not words.isdisjoint(_LAYOUT_WORDS)
-    if attributes.get("role") == "main" or not words.isdisjoint(_CONTENT_WORDS):
-        element.bonus = max(element.bonus, _CONTENT_BONUS)
-    if tag == "a" and "href" in attributes:
-        element.in_link, element.links = True, 1
-    return element
-
-
 class Page:
     """A parsed page."""
 
@@ -143,24 +64,20 @@ class Page:
         # Each piece of text with its element, and None where a block ends.
         self._pieces: list[tuple[Element, str] | None] = []
         self._read(markup)
-        self._mark_masthead()
-        self._clear_wrappers()
         self._add_up()
+        self._scores = self._score_containers()
 
     def best_path(self) -> str | None:
         """The path of the container with the highest score; None if no text could be an article."""
-        best, steps = self._best(), []
-        while best:
-            if best.tag in _CONTAINERS or best is self._root:
-                steps.append(best.step)
-            best = best.parent
-        return "/".join(reversed(steps)) or None
+        best = max(self._scores, key=self._scores.get)
+        steps = [e.step for e in _outwards(best) if e.tag in CONTAINERS or e is self._root]
+        return "/".join(reversed(steps)) if self._scores[best] else None
 
     def main_text(self, paths: Sequence[str] = ()) -> str:
-        """The text at the first of the paths that the page has, or else in its best container."""
+        """The text at the first of the paths that has any, or else in the best container."""
         for path in paths:
-            if found := self._at(path):
-                return self._text_in(found)
+            if text := self._text_in(self._at(path)):
+                return text
         own = self.best_path()
         return self._text_in(self._at(own)) if own else ""
 
@@ -175,9 +92,9 @@ class Page:
             tag = (match["tag"] or "").lower()
             if tag in ("", "html", "head", "body"):
                 continue
-            if tag in _BLOCKS or tag == "br":
+            if tag in BLOCKS or tag == "br":
                 self._pieces.append(None)
-            if tag not in _BLOCKS:
+            if tag not in BLOCKS:
                 self._inline_tag(tag, match, *blocks[-1])
             elif match["end"]:
                 still_open = open_blocks[tag] - 1
@@ -188,19 +105,24 @@ class Page:
                     open_blocks[last] -= 1
                     blocks.pop()
                 if tag not in _VOID:
-                    self._elements.append(_element(tag, match["rest"], blocks[-1][0][-1]))
-                    blocks.append(([self._elements[-1]], Counter()))
+                    blocks.append(([self._open(tag, match, blocks[-1][0][-1])], Counter()))
                     open_blocks[tag] += 1
         self._add_text(blocks[-1][0][-1], markup[done:])
 
+    def _open(self, tag: str, match: re.Match, parent: Element) -> Element:
+        self._elements.append(read_element(tag, match["rest"], parent, len(self._pieces)))
+        return self._elements[-1]
+
     def _inline_tag(self, tag: str, match: re.Match, opened: list[Element], tags: Counter) -> None:
         if match["end"] or tag == "a":
             still_open = tags[tag] - 1
             while tags[tag] > still_open >= 0:
                 tags[opened.pop().tag] -= 1
-        if not match["end"] and tag not in _VOID and not match["rest"].endswith("/"):
-            self._elements.append(_element(tag, match["rest"], opened[-1]))
-            opened.append(self._elements[-1])
+        if match["end"]:
+            return
+        opened[-1].controls += tag in _CONTROLS and "hidden" not in match["rest"]
+        if tag not in _VOID and not match["rest"].endswith("/"):
+            opened.append(self._open(tag, match, opened[-1]))
             tags[tag] += 1
 
     def _add_text(self, element: Element, text: str) -> None:
@@ -210,68 +132,49 @@ class Page:
         if element.in_link:
             element.link_chars += size
         else:
-            element.points += size
-
-    def _mark_masthead(self) -> None:
-        """A headline in the page's own header is the site's name, if the page has a second one."""
-        headlines = [element for element in self._elements if element.tag == "h1"]
-        if len(headlines) < 2:
-            return
-        outermost = headlines[0]
-        while outermost.parent is not self._root:
-            outermost = outermost.parent
-        if outermost.tag == "header" and not headlines[0].in_article:
-            headlines[0].furniture, headlines[0].has_article = True, False
-
-    def _clear_wrappers(self) -> None:
-        """Spare the elements around the article's headline if their names would leave no article.
-
-        A class such as ``comments-open`` then describes the page, and not a box of comments.
-        """
-        doubted, in_content, headline = set(), set(), None
-        for element in self._elements[1:]:
-            if element.suspect or element.parent in doubted:
-                doubted.add(element)
-            elif element.has_article:
-                return
-            if element.tag in ("article", "main") or element.parent in in_content:
-                in_content.add(element)
-                if element.tag == "h1" and headline is None:
-                    headline = element
-        wrapper = headline
-        while wrapper:
-            wrapper.suspect = False
-            wrapper = wrapper.parent
+            element.points += size * (_HEADING_WORTH if element.in_heading else 1)
 
     def _add_up(self) -> None:
         """Pass amounts outwards. Nothing leaves furniture."""
+        boxes = set()
         for element in reversed(self._elements[1:]):
-            is_menu = (
-                element.tag in ("ul", "ol", "div", "td")
-                and element.links >= _MENU_LINKS
-                and element.link_chars >= _MENU_SHARE * element.chars
-            )
-            element.furniture |= element.suspect
-            element.furniture |= (is_menu or element.layout) and not element.has_article
             if element.furniture:
                 continue
-            element.has_headline |= element.tag == "h1" and element.points > 0
-            parent = element.parent
+            parent, tag = element.parent, element.tag
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links
-            is_box = element.tag in _CONTAINERS and element.step != "section"
-            parent.points += element.points * (_PASSED_ON if is_box else 1)
-            parent.has_article |= element.has_article
-            complete = is_box and element.points >= _ARTICLE_CHARS
-            parent.has_headline |= element.has_headline and not (element.layout or complete)
-        for element in self._elements[1:]:
-            element.furniture |= element.parent.furniture
+            parent.outbound_links += element.outbound_links
+            parent.controls += element.controls
+            is_box = tag in CONTAINERS and tag != "section"
+            worth = _WORTH_BY_DOUBT[element.doubt] * (_PASSED_ON if is_box else 1)
+            parent.points += worth * element.points
+
+            element.has_heading |= tag == element.in_heading
+            element.has_headline |= tag == "h1" and element.points > 0
+            # A headline in a doubtful box is the site's name, unless the box belongs to an article.
+            of_an_article = element.in_article or (element.doubt == NAMED and element.bonus > 1)
+            if not element.doubt or of_an_article:
+                complete = tag in CONTAINERS and element.step != "section"
+                complete = complete and element.points >= _ARTICLE_CHARS
+                parent.has_heading |= element.has_heading
+                parent.has_headline |= element.has_headline and not complete
+            parent.has_items |= element.has_items or tag == "article"
+            if is_box or (tag == "li" and element.words):
+                parent.has_items |= (parent, element.step) in boxes
+                boxes.add((parent, element.step))
 
-    def _best(self) -> Element | None:
-        containers = [e for e in self._elements if e.tag in _CONTAINERS and not e.furniture]
-        best = max([*containers, self._root], key=lambda element: element.score)
-        return best if best.score else None
+    def _score_containers(self) -> dict[Element, float]:
+        """How likely each container outside furniture is to be the article."""
+        worth, scores = {self._root: 1.0}, {}
+        for element in [*self._elements[1:], self._root]:
+            if element.parent in worth and not element.furniture:
+                worth[element] = worth[element.parent] * _WORTH_BY_DOUBT[element.doubt]
+            if element in worth and (element.tag in CONTAINERS or element is self._root):
+                is_scrap = element.points < _SHORT_CHARS and not element.has_heading
+                form = _HEADLINE_BONUS if element.has_headline else _SCRAP_WORTH if is_scrap else 1
+                scores[element] = worth[element] * element.points * element.bonus * form
+        return scores
 
     def _at(self, path: str) -> list[Element]:
         """The containers with a path. Those without a class need not be alike, so the best wins."""
@@ -282,21 +185,24 @@ class Page:
             matched = depth.get(element.parent, len(steps))
             if matched == len(steps) or element.furniture:
                 continue
-            if element.tag not in _CONTAINERS:
+            if element.tag not in CONTAINERS:
                 depth[element] = matched
             elif element.step == steps[matched]:
                 depth[element] = matched + 1
                 if matched + 1 == len(steps):
                     found.append(element)
         if found and "." not in steps[-1]:
-            return [max(found, key=lambda element: element.score)]
+            return [max(found, key=self._scores.get)]
         return found
 
     def _text_in(self, containers: list[Element]) -> str:
-        inside = set(containers)
+        # Every element inside, with the doubt of all from its container down to it.
+        inside = {container: container.doubt for container in containers}
         for element in self._elements:
             if element.parent in inside and not element.furniture:
-                inside.add(element)
+                inside[element] = inside[element.parent] + element.doubt
+        if any(element.doubt or _is_link_list(element) for element in inside):
+            inside = self._without_furniture(inside)
         blocks, block = [], []
         for piece in [*self._pieces, None]:
             if piece is None:
@@ -305,3 +211,59 @@ class Page:
             elif piece[0] in inside:
                 block.append(html.unescape(_PADDED_NUMBER.sub(r"&#\1", piece[1])))
         return "\n".join(filter(None, blocks))
+
+    def _without_furniture(self, inside: dict[Element, int]) -> set[Element]:
+        """The article's body is its least doubted prose. What holds its start or headline stays."""
+        pieces = ((at, *piece) for at, piece in enumerate(self._pieces) if piece)
+        texts = [(at, e, text) for at, e, text in pieces if e in inside and text.strip()]
+
+        def unlikeness(element: Element, text: str) -> tuple:
+            is_label = element.in_link or bool(element.in_heading)
+            return is_label, not _PROSE.search(text.strip()), inside[element]
+
+        least = min((unlikeness(e, text) for _, e, text in texts), default=None)
+        body = [(at, e) for at, e, text in texts if unlikeness(e, text) == least]
+        if not body:
+            return set()
+        (start, opening), (end, _) = body[0], body[-1]
+        headings = [e for at, e, _ in texts if at < start and e.in_heading]
+        headline = min(headings, key=lambda e: (e.in_heading != "h1", inside[e]), default=opening)
+        if inside[headline] > inside[opening] and headline.in_heading != "h1":
+            headline = opening
+        start = start if headline is opening else headline.place
+        spared, kept = {*_outwards(opening), *_outwards(headline)}, set()
+        like_the_body = {(e.tag, e.words) for e in _outwards(opening) if e.doubt and e.words}
+        for element in inside:
+            if element.parent in kept or element.parent not in inside:
+                is_spared = element in spared or (element.tag, element.words) in like_the_body
+                if is_spared or not _is_furniture(element, start, end, self._root in inside):
+                    kept.add(element)
+        return kept
+
+
+def _outwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _is_link_list(element: Element) -> bool:
+    return (
+        element.links >= _LIST_LINKS
+        and element.tag in ("ul", "ol", "div", "td")
+        and element.link_chars >= _LIST_SHARE * element.chars
+    )
+
+
+def _is_furniture(element: Element, start: int, end: int, whole_page: bool) -> bool:
+    """Whether two signs speak against an element, in an article between these two places."""
+    before, after = element.place < start, element.place > end
+    if not element.doubt:
+        is_menu = element.links >= _MENU_LINKS or (after and whole_page)
+        return _is_link_list(element) and (before or (is_menu and not element.outbound_links))
+    mostly_links = 2 * element.link_chars >= element.chars
+    if before or mostly_links or element.chars < _SHORT_CHARS * element.controls:
+        return True
+    is_scrap = element.chars < _SHORT_CHARS and not element.has_heading
+    is_appended = after and element.doubt == NAMED
+    return element.sounds_like_furniture and (is_scrap or is_appended or element.has_items)

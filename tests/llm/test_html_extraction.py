@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -16,6 +18,7 @@ from tests.comparing import rows_of
 from tests.llm import brute_force, corpora
 
 STORY = "<h1>Tides</h1><p>The sea rises twice a day.</p><p>So <a href=/m>the moon</a> wills it.</p>"
+BODY, LESSER_STORY = STORY.removeprefix("<h1>Tides</h1>"), STORY.replace("h1>", "h2>")
 TEXT = "Tides\nThe sea rises twice a day.\nSo the moon wills it."
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(9))
 CHATTER = "<p>What a long and very thoughtful remark this is, much longer than the story.</p>" * 4
@@ -37,9 +40,32 @@ LAYOUTS = {
     f"{CHATTER}</div><main>{STORY}</main></div>",
     "teasers": f"<div class=related><article><h1>Other</h1>{CHATTER}</article></div><div>{STORY}",
     "one form around all": f"<form><div class=menu>Home</div><div>{STORY}</div></form>",
-    "headline apart": "<article><header><h1>Tides</h1></header><div class=body>"
-    + STORY.removeprefix("<h1>Tides</h1>"),
+    "headline apart": "<article><header><h1>Tides</h1></header><div class=body>" + BODY,
     "scripts": f'<title>No</title><script>"</p><p>no"</script><!--<p>no--><STYLE>p</STYLE>{STORY}',
+    "state on the article": f'<main><article class="post comments-open">{STORY}</article></main>',
+    "wrapper with a sidebar": f"<div class=content-sidebar-wrap><div>{LESSER_STORY}</div>"
+    f"<div class=sidebar>{CHATTER}</div></div><div>Imprint</div>",
+    "form without a headline": f"<form><input name=q><div>{LESSER_STORY}</div></form>",
+    "body in a widget": f"<article><h1>Tides</h1><div class=elementor-widget-container>{BODY}",
+    "body in several widgets": "<article><h1>Tides</h1>"
+    + BODY.replace("<p>", "<div class=widget><p>").replace("</p>", "</div>"),
+    "topic as a class": f'<h1>Site</h1><article class="recipe cookie">{LESSER_STORY}</article>',
+    "topic in the only class": f"<h1>Site</h1><article class=cookie-recipe>{LESSER_STORY}",
+    "notices around the body": f"<div id=cookie-bar>{CHATTER}</div><h1>Tides</h1>"
+    f"<div class=ad-slot><p>Buy this now.</div>{BODY}<div class=comments><h3>Replies</h3>{CHATTER}",
+    "listed comments": f"<article>{STORY}<div class=comments-area><h2>Two thoughts</h2>"
+    + f"<div>{CHATTER}</div>" * 2,
+    "headline in its own box": "<div class=post><div class=entry-header><h1>Tides</h1></div>"
+    f"<div class=entry-content>{BODY}</div></div>",
+}
+
+# Parts of an article that are named or built like furniture, and their text.
+PARTS = {
+    '<section id="related-work"><h2>Related work</h2><p>See Newton.': "Related work\nSee Newton.",
+    '<h2 id="social-impact">Impact</h2><h2 id="side-effects">Effects</h2>': "Impact\nEffects",
+    '<pre>x = 1 <span class="token comment"># high tide</span></pre>': "x = 1 # high tide",
+    "<ul>" + '<li><a href="/s">A source</a>' * 3: "\n".join(["A source"] * 3),
+    "<ol>" + '<li><a href="//s.example">A source</a>' * 9: "\n".join(["A source"] * 9),
 }
 
 
@@ -48,6 +74,21 @@ def test_layouts(layout):
     assert Page(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}").main_text() == TEXT
 
 
+@pytest.mark.parametrize("part", PARTS, ids=range(len(PARTS)))
+@pytest.mark.parametrize("container", ["<article>", "<div class=post>"])
+def test_a_name_alone_drops_nothing(container, part):
+    assert Page(f"{container}{STORY}{part}").main_text() == f"{TEXT}\n{PARTS[part]}"
+
+
+def test_a_winning_path_overrides_the_names_on_it():
+    page = Page(f'<div class="a modal"><div class="b comments">{STORY}</div></div><div>{CHATTER}')
+    assert page.main_text() != TEXT == page.main_text(["body/div.a/div.b"])
+
+
+def test_the_first_of_tied_containers_wins():
+    assert Page("<article>One.</article><article>Two.</article>").main_text() == "One."
+
+
 def test_a_long_unlabelled_discussion_does_not_widen_the_article():
     remarks = f"<div class=x3>{CHATTER}</div>" * 4
     page = Page(f"<div class=a-with-ads><div class=x>{STORY}{CHATTER * 2}</div><div>{remarks}")
@@ -103,12 +144,27 @@ def test_a_hosts_other_pages_overrule_a_misleading_one(request, spark, fixtures)
     cases += [("http://a.example/", None, ""), ("no scheme", "", "")]
     pages = spark.createDataFrame(cases, "url string, html string, wanted string")
     assert rows_of(consensus_paths(pages)) == [("a.example", ["body/div.c"])]
-    rows = extract_main_text(corpora.with_clashing_columns(pages)).collect()
+    rows = extract_main_text(corpora.with_clashing_columns(pages, "text")).collect()
     assert len(rows) == len(cases)
     assert [row.text for row in rows] == [row.wanted for row in rows]
     corpora.assert_clashing_columns_kept(rows)
 
 
+def test_the_vote_equals_a_plain_count_with_ties_by_name(spark):
+    chance, ballots = random.Random(6), defaultdict(Counter)
+    hosts = chance.choices("abcdefgh", range(1, 9), k=120)
+    pages = [(f"x://{host}", f"<div class={chance.choice('uuvvwxyz')}>{CHATTER}") for host in hosts]
+    for host, (_, markup) in zip(hosts, pages, strict=True):
+        ballots[host][Page(markup).best_path()] += 1
+    expected = {}
+    for host, votes in ballots.items():
+        winners = [path for path in sorted(votes) if votes[path] >= max(2, 0.1 * votes.total())]
+        expected |= {host: sorted(winners, key=votes.get, reverse=True)} if winners else {}
+    assert any(len({ballots[h][p] for p in paths}) < len(paths) for h, paths in expected.items())
+    found = consensus_paths(spark.createDataFrame(pages, ["url", "html"]))
+    assert dict(found.collect()) == expected
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).collect() == []
 
