@@ -3,7 +3,7 @@
 1. One pass finds the documents with equal shingle sets, and estimates how frequent shingles are.
 2. A second pass posts each document's prefix of rare shingles, and drops those that no other has.
 3. Two documents are candidates if they share as many prefix shingles as the larger one demands.
-   Candidates are verified on their whole sets.
+   Candidates are verified on their whole sets, each pair once.
 
 To find groups, near copies are never expanded into pairs. Documents first try the leader of their
 shingles, which joins most of a group with one link each. A group without such a centre is joined
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarweave.llm import parcels
-from scholarweave.llm.arrays import in_blocks, in_slices, places_within, runs_of
+from scholarweave.llm.arrays import in_blocks, places_within, runs_of
 from scholarweave.llm.corpus import (
     Result,
     identified_texts,
@@ -42,7 +42,9 @@ from scholarweave.llm.prefixes import (
     frequency_classes,
     shingle_sets,
 )
+from scholarweave.llm.verification import verify
 from scholarweave.operators.components import roots_of
+from scholarweave.plans.combining import union_all
 from scholarweave.plans.ranking import top_per_group
 from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
@@ -57,7 +59,6 @@ _POSTINGS = parcels.Layout(
     shingle=np.uint64, id=np.int64, size=np.int32, place=np.int32, demand=np.int8, hot=np.int8
 )
 _POSTING_SCHEMA = "shingle bigint, id bigint, size int, place int, demand tinyint"
-_LINK_SCHEMA = "members array<bigint>, similarity double"
 _HOLDER = ("size", "id", "place", "demand", "component")
 
 _OVERVIEW = {"id": pa.int64(), "digest": pa.binary(), "cell": pa.int32(), "count": pa.int64()}
@@ -91,6 +92,7 @@ def _post_prefixes(
     threshold: Fraction,
     classes: Broadcast,
     buckets: int,
+    exchange: parcels.Exchange,
 ) -> Iterator[pa.RecordBatch]:
     scheme = PrefixScheme(threshold, classes.value)
     hot_class = math.log2(parcels.RECORDS_PER_BUCKET / 16)
@@ -113,7 +115,7 @@ def _post_prefixes(
         postings = _POSTINGS.concatenate(parts)
         # A hot shingle is known to be shared, so its postings need not meet in one bucket.
         address = postings["shingle"] + (postings["id"] * postings["hot"]).view(np.uint64)
-        yield _POSTINGS.deal(postings, parcels.bucket_of(address, buckets))
+        yield exchange.send(postings, parcels.bucket_of(address, buckets))
 
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
@@ -125,21 +127,6 @@ def _keep_shared(bucket: pa.Table) -> pa.Table:
     return pa.table(parcels.select(postings, np.sort(order[shared])))
 
 
-def _verify(
-    batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    for pairs in in_slices(batches):
-        linked, similarity = [], []
-        sides = (shingle_sets(pairs[side], width) for side in ("text", "other"))
-        for ours, theirs in zip(*sides, strict=True):
-            common = len(np.intersect1d(ours, theirs, assume_unique=True))
-            union = len(ours) + len(theirs) - common
-            linked.append(common >= threshold * union)
-            similarity.append(common / union)
-        scored = pa.record_batch({"members": pairs["members"], "similarity": similarity})
-        yield scored.filter(pa.array(linked))
-
-
 class _Join:
     """The steps of one join. Postings have ``shingle`` and the fields of ``_HOLDER``."""
 
@@ -148,6 +135,7 @@ class _Join:
             raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
         self._texts, self._width = identified_texts(documents), width
         self._threshold = Fraction(threshold).limit_denominator(10**6)
+        self._tried: list[DataFrame] = []
 
     def sets_and_postings(self) -> tuple[DataFrame, DataFrame]:
         """``(doc_id, n_shingles, id)`` with the first ``id`` that has that set; their postings."""
@@ -167,14 +155,17 @@ class _Join:
 
         cells = overview.where(~is_set).groupBy("cell").sum("count").toArrow()
         classes = frequency_classes(*(column.to_numpy() for column in cells.columns))
+        buckets = parcels.buckets_for(n_postings or 0)
+        exchange = parcels.Exchange.to(_POSTINGS, buckets)
         post = partial(
             _post_prefixes,
             width=self._width,
             threshold=self._threshold,
             classes=self._texts.sparkSession.sparkContext.broadcast(classes),
-            buckets=parcels.buckets_for(n_postings or 0),
+            buckets=buckets,
+            exchange=exchange,
         )
-        posted = self._texts.mapInArrow(post, parcels.PARCEL_SCHEMA)
+        posted = exchange.deliver(self._texts.mapInArrow(post, parcels.PARCEL_SCHEMA))
         shared = posted.groupBy("bucket").applyInArrow(_keep_shared, _POSTING_SCHEMA)
         copies = sets.where(F.col("doc_id") != F.col("id")).select(F.col("doc_id").alias("id"))
         return sets, shared.join(narrow_side(copies), "id", "anti")
@@ -304,7 +295,9 @@ class _Join:
         return self._in_prefixes(anew, F.lit(1)).select(*ids).toDF("own_id", "other_id").distinct()
 
     def _matching_enough(self, pairs: DataFrame, postings: DataFrame) -> DataFrame:
-        """The pairs whose lengthened prefixes share as many shingles as the larger set demands."""
+        """The untried pairs whose lengthened prefixes share what the larger set demands."""
+        if self._tried:
+            pairs = pairs.join(union_all(self._tried).toDF(*pairs.columns), pairs.columns, "anti")
         listed = F.collect_list(F.struct("place", "shingle")).alias("prefix")
         prefixes = postings.groupBy("size", "id", "demand").agg(listed).select("id", F.struct("*"))
         for side in ("own", "other"):
@@ -330,19 +323,10 @@ class _Join:
         return most * share.denominator >= sizes * share.numerator
 
     def _verified(self, candidates: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
-        """``(members, similarity)`` for the candidates that link, and their number.
-
-        Candidates are distinct pairs of ``members``, the smaller id first.
-        """
-        pairs, size = materialize_measured(candidates)
-        if not size:
-            return pairs.withColumn("similarity", F.lit(None).cast("double")), 0
-        ends = pairs.select("members", F.explode("members").alias("doc_id"))
-        ends = HotKeys.find(ends, ["doc_id"], size=size).join(narrow_side(ends), texts)
-        both = F.collect_list("text")
-        paired = ends.groupBy("members").agg(both[0].alias("text"), both[1].alias("other"))
-        verify = partial(_verify, width=self._width, threshold=self._threshold)
-        return materialize_measured(paired.mapInArrow(verify, _LINK_SCHEMA))
+        """``(members, similarity)`` for the candidates that link, and their number."""
+        pairs, links, size = verify(candidates, texts, self._width, self._threshold)
+        self._tried.append(pairs.select(*(F.col("members")[end] for end in (0, 1))))
+        return links, size
 
     def _merge(
         self, components: DataFrame | None, candidates: DataFrame, texts: DataFrame

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from scholarweave.llm import jaccard_join, parcels, prefixes, queries
+from scholarweave.llm import jaccard_join, parcels, prefixes, queries, verification
 from scholarweave.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from scholarweave.llm.queries_sql import NEAR_DUPLICATES
 from tests.comparing import assert_same_table, column_of, rows_of
@@ -41,6 +41,7 @@ def test_groups_are_exact_when_everything_is_hot_and_split(spark, tight_limits,
     monkeypatch.setattr(jaccard_join, "HOLDERS_PER_SLICE", 5)
     monkeypatch.setattr(jaccard_join, "FIRST_SAMPLE", 2)
     monkeypatch.setattr(parcels, "RECORDS_PER_BUCKET", 100)
+    monkeypatch.setattr(parcels, "FAN_OUT", 6)
     texts = _families(3)
     found = near_duplicate_groups(corpora.table(spark, texts.items()))
     assert rows_of(found) == brute_force.duplicate_groups(texts)
@@ -113,6 +114,33 @@ def test_nor_is_a_group_without_a_centre(spark, verified):
     assert sum(verified) <= 100 * len(texts)
 
 
+def test_templated_documents_are_verified_once_and_in_tiles(spark, monkeypatch):
+    chance, tried, sent = random.Random(9), [], []
+    words = corpora.prose(chance, 300).split()
+    texts = {
+        doc_id: " ".join(w if at % 10 else w + chance.choice("ab") for at, w in enumerate(words))
+        for doc_id in range(250)
+    }
+    verify, in_tiles = verification.verify, verification.in_tiles
+    monkeypatch.setattr(verification, "BAND_BYTES", 2**19)
+
+    def counting_tiles(*arguments):
+        pairs, needed = in_tiles(*arguments)
+        sent.append(needed.count())
+        return pairs, needed
+
+    def listing_verify(*arguments):
+        outcome = verify(*arguments)
+        tried.extend(tuple(members) for (members,) in outcome[0].collect())
+        return outcome
+
+    monkeypatch.setattr(verification, "in_tiles", counting_tiles)
+    monkeypatch.setattr(jaccard_join, "verify", listing_verify)
+    found = near_duplicate_groups(corpora.table(spark, texts.items()))
+    assert rows_of(found) == brute_force.duplicate_groups(texts)
+    assert len(set(tried)) == len(tried) > 5 * sum(sent) > 0
+
+
 def test_one_row_of_each_group_stays(spark):
     text = corpora.prose(random.Random(7), 100)
     rows = [(4, text), (4, text), (9, text + " more"), (None, text), (5, None), (6, None)]
