@@ -23,13 +23,16 @@ from tokenizers import Regex, normalizers
 from scholarweave.llm import byte_level
 from scholarweave.llm.arrays import (
     SLICE_BYTES,
-    in_slices,
+    in_blocks,
     offsets_of,
     ranges_of_size,
     runs_of,
     text_bytes,
 )
 from scholarweave.llm.bpe_automaton import TokenAutomaton
+
+# The distinct words of this much text are encoded together.
+_BLOCK_BYTES = 16 * 2**20
 from scholarweave.llm.corpus import text_or_empty
 
 # The pattern by which byte-level tokenizers split a text into words.
@@ -140,8 +143,9 @@ class BpeCodec:
             automaton = TokenAutomaton(**tables.value)
             encoder = partial(encode_texts, automaton=automaton, pattern=pattern, added=added)
             for texts in batches:
-                block = [rows["text"] for rows in in_slices([pa.record_batch({"text": texts})])]
-                yield from byte_level.encode_block(block, encoder, automaton.size)
+                for block in in_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES):
+                    slices = [rows["text"] for rows in block]
+                    yield from byte_level.encode_block(slices, encoder, automaton.size)
 
         # Otherwise Spark would encode a text again for every use of its ids.
         return encode.asNondeterministic()(text)

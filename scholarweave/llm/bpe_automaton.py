@@ -26,6 +26,8 @@ Merge = tuple[int, int, int]
 
 _START = 0
 _NONE = -1
+# This many unfinished words, the longest, are walked one by one.
+_FEW_WORDS = 32
 
 
 def _also_barring(barred: array, low: int, high: int) -> array:
@@ -144,7 +146,7 @@ class TokenAutomaton:
         arrived = np.full(len(data), _NONE, np.int32)
         start, end = offsets[:-1], offsets[1:]
         place, token = start.copy(), longest[start]
-        while len(place):
+        while len(place) > _FEW_WORDS:
             state = np.where(place == start, _START, self.target[arrived[place - 1]])
             moves = self.has_arc(state, token)
             place += np.where(moves, self.size[token], 0)
@@ -159,8 +161,26 @@ class TokenAutomaton:
                 stuck = stuck[token[stuck] == _NONE]
             going = place < end
             start, end, place, token = start[going], end[going], place[going], token[going]
+        for word in zip(start.tolist(), end.tolist(), place.tolist(), token.tolist(), strict=True):
+            self._finish(memoryview(arrived), memoryview(longest), *word)
         return arrived[arrived != _NONE]
 
+    def _finish(
+        self, arrived: memoryview, longest: memoryview, start: int, end: int, place: int, token: int
+    ) -> None:
+        """The same walk for one word, where a round of array operations per step would not pay."""
+        tables = self.size, self.number, self.target, self.shorter, self.barred
+        size, number, target, shorter, barred = map(memoryview, tables)
+        while place < end:
+            state = _START if place == start else target[arrived[place - 1]]
+            if bisect_right(barred, state * (len(size) + 1) + number[token]) % 2 == 0:
+                place += size[token]
+                arrived[place - 1], token = token, longest[min(place, end - 1)]
+                continue
+            while (token := shorter[token]) == _NONE:
+                token, arrived[place - 1] = arrived[place - 1], _NONE
+                place -= size[token]
+
     def _longest_labels(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each byte, the token with the longest label that begins there, within the word."""
         reached = np.zeros(len(data), np.int32)

@@ -86,10 +86,20 @@ def test_letters_of_newer_unicode_versions_split_as_in_the_library(encode, token
     assert encode(texts) == _library_ids(tokenizer, texts)
 
 
+def test_one_very_long_word_takes_few_rounds(encode, tokenizer, monkeypatch):
+    chance = random.Random(3)
+    texts = [corpora.prose(chance, 500), "".join(chance.choices("abet", k=200_000))]
+    rounds, has_arc = [], TokenAutomaton.has_arc
+    monkeypatch.setattr(TokenAutomaton, "has_arc", lambda *arcs: rounds.append(1) or has_arc(*arcs))
+    assert encode(texts) == _library_ids(tokenizer, texts)
+    assert 0 < len(rounds) < 100
+
+
 def test_odd_rows_make_the_round_trip(spark, codec, tokenizer):
     long_texts = [corpora.prose(random.Random(1), 150_000), "ab" * 5_000, " " * 3_000]
     texts = [*corpora.ODD_TEXTS, *long_texts, "twice", "twice"]
-    documents = corpora.with_clashing_columns(corpora.table(spark, [(None, t) for t in texts]))
+    documents = corpora.table(spark, [(None, text) for text in texts])
+    documents = corpora.with_clashing_columns(documents, "token_ids", "n_tokens", "decoded")
     rows = codec.decode(codec.encode(documents)).collect()
     assert [row.token_ids for row in rows] == _library_ids(tokenizer, texts)
     assert [row.decoded for row in rows] == [text or "" for text in texts]
