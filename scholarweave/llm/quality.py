@@ -20,6 +20,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
+# Near copies are recognised by this many of the least hashes of their runs of so many words.
+_SKETCH_SIZE, _SHINGLE_WORDS = 128, 5
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,9 @@ class QualityRules:
     # A line is removed if it is in more of its host's documents than both of these allow.
     max_line_documents: int = 10
     max_line_share: float = 0.005
+    # If this is set, the holders of a line that are at least so similar to its leader count as
+    # one. Near copies then keep their common body, and deduplication has one left to keep.
+    near_copy_similarity: float | None = None
     # A document is depleted if it loses more of the characters of its words than this.
     max_removed_percent: int = 70
 
@@ -106,20 +111,61 @@ def _hashed_lines(documents: DataFrame, host: str) -> DataFrame:
     )
 
 
-def _frequent_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
+def _sketch(text: Column) -> Column:
+    """The least hashes of a text's shingles, in order (Broder, 1997)."""
+
+    def least_hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        hashes = F.transform(starts, lambda start: F.hash(F.slice(words, start, _SHINGLE_WORDS)))
+        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)
+
+    return let(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), least_hashes)
+
+
+def _near_copies(
+    documents: DataFrame, lines: DataFrame, size: int, led: DataFrame, similarity: float
+) -> DataFrame:
+    """``(line, copies)``: how many other holders resemble the ``leader`` of each given line.
+
+    The leader is the holder with the least hash, so it most likely lies in the largest group.
+    """
+    held = salted_join(lines.select("line", "text"), led.select("line", "leader"), ["line"], size)
+    held, size = materialize_measured(held.where(F.col("text") != F.col("leader")).distinct())
+    text = text_or_empty()
+    sketches = documents.select(F.xxhash64(text).alias("text"), _sketch(text).alias("sketch"))
+    sketches = materialize(sketches.groupBy("text").agg(F.first("sketch")))
+    pairs = held.select("text", "leader").distinct()
+    pairs = narrow_side(pairs).join(sketches.toDF("text", "ours"), "text")
+    pairs = salted_join(pairs, sketches.toDF("leader", "theirs"), ["leader"], size)
+    sample = F.slice(F.sort_array(F.array_union("ours", "theirs")), 1, _SKETCH_SIZE)
+    shared = F.array_intersect(F.array_intersect("ours", "theirs"), sample)
+    alike = pairs.where(F.size(shared) >= similarity * F.size(sample)).select("text", "leader")
+    copies = held.join(materialize(alike), ["text", "leader"], "semi")
+    return copies.groupBy("line").agg(F.count("*").alias("copies"))
+
+
+def _frequent_lines(
+    documents: DataFrame, lines: DataFrame, size: int, rules: QualityRules
+) -> DataFrame:
     """The hashes of the lines above their host's limit. Copies of a text count as one document."""
-    holders = lines.groupBy("host", "line").agg(F.count_distinct("text").alias("holders"))
+    counts = F.count_distinct("text").alias("holders"), F.min("text").alias("leader")
+    holders = lines.groupBy("host", "line").agg(*counts)
     hosts = lines.groupBy("host").agg(F.count_distinct("text").alias("documents"))
+    limit = F.greatest(F.lit(rules.max_line_documents), rules.max_line_share * F.col("documents"))
     recurring = holders.where(F.col("holders") > rules.max_line_documents).join(hosts, "host")
-    above_share = F.col("holders") > rules.max_line_share * F.col("documents")
-    return recurring.where(above_share).select("line")
+    frequent, count = materialize_measured(recurring.where(F.col("holders") > limit))
+    if count and rules.near_copy_similarity is not None:
+        copies = _near_copies(documents, lines, size, frequent, rules.near_copy_similarity)
+        distinct = F.col("holders") - F.zeroifnull("copies")
+        frequent = materialize(frequent.join(copies, "line", "left").where(distinct > limit))
+    return frequent.select("line")
 
 
 def _removals(documents: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     """``(key, places, chars)`` for the rows that lose lines."""
     with staged_work(documents.sparkSession) as result:
         lines, size = materialize_measured(_hashed_lines(documents, host))
-        frequent = materialize(_frequent_lines(lines, rules))
+        frequent = _frequent_lines(documents, lines, size, rules)
         removed = salted_join(lines, frequent, ["line"], size, "semi")
         lost = F.collect_set(F.struct("place", "chars"))
         chars = F.aggregate(lost["chars"], F.lit(0).cast("long"), lambda total, more: total + more)

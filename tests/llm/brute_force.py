@@ -212,3 +212,18 @@ def spelling_groups(runs: Iterable[str], min_length: int = 7, min_count: int = 2
 
 def letter_runs(text: str | None) -> list[str]:
     return re.findall("[a-z\u00c0-\u00ff]+", (text or "").encode().lower().decode())
+
+
+def without_recurring_lines(rows: list[dict]) -> dict[int, tuple[int, int]]:
+    """By id, how many lines and characters a document loses under the default quality rules."""
+
+    def lines(row: dict) -> list[tuple[tuple, int]]:
+        solid = filter(None, ("".join(words(line)) for line in (row["text"] or "").split("\n")))
+        return [((row["source"], re.sub("[0-9]+", "0", line.lower())), len(line)) for line in solid]
+
+    distinct = {(row["source"], row["text"]): row for row in rows if lines(row)}
+    hosts = Counter(source for source, _ in distinct)
+    holders = Counter(line for row in distinct.values() for line in dict(lines(row)))
+    frequent = {line for line, n in holders.items() if n > max(10, 0.005 * hosts[line[0]])}
+    lost = {row["doc_id"]: [n for line, n in lines(row) if line in frequent] for row in rows}
+    return {doc_id: (len(sizes), sum(sizes)) for doc_id, sizes in lost.items()}

@@ -75,6 +75,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, planted,
     )
 
 
+def test_one_of_every_group_of_near_copies_stays_and_boilerplate_goes(spark):
+    chance = random.Random(3)
+
+    def prose(words: int) -> str:
+        return " ".join("".join(chance.choices("abcdefgh", k=6)) for _ in range(words))
+
+    texts = {doc_id: prose(60) for doc_id in range(500)}
+    expected = dict(texts)
+    for first, copies in ((1_000, 10), (2_000, 11), (3_000, 3_000)):
+        lines = [prose(25) for _ in range(8)]
+        for doc_id in range(first, first + copies):
+            at = chance.randrange(len(lines))
+            texts[doc_id] = "\n".join([*lines[:at], f"{lines[at]} {prose(1)}", *lines[at + 1 :]])
+        expected[first] = texts[first]
+    rows = [(n, f"{text}\n{NOTICE}", "ab"[n >= 3_000 or n < 100]) for n, text in texts.items()]
+    docs = corpora.table(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = materialize(stage(spark, docs, "unused"))
+    assert dict(rows_of(docs, "doc_id", "text")) == expected
+
+
 def test_a_run_survives_lost_executors_and_leaves_only_its_result(
     spark, sample_dir, tokenizer_dir, monkeypatch
 ):

@@ -77,6 +77,18 @@ def test_an_empty_table(spark):
     assert judge_quality(corpora.table(spark, [])).collect() == []
 
 
+def test_removed_lines_equal_a_plain_count(spark, larger_sample_dir):
+    rows = brute_force.read_rows(larger_sample_dir)
+    rows = [row | {"source": [None, "a", "a"][row["doc_id"] % 3]} for row in rows]
+    losses = brute_force.without_recurring_lines(rows)
+    assert any(lines for lines, _ in losses.values())
+    documents = corpora.table(spark, [(row["doc_id"], row["text"], row["source"]) for row in rows])
+    for row in judge_quality(documents).collect():
+        assert (row.n_removed_lines, row.n_removed_chars) == losses.pop(row.doc_id)
+        assert row.kept == (not row.base_failed and 10 * row.n_removed_chars <= 7 * row.word_chars)
+    assert not losses
+
+
 def test_a_whole_table(spark, larger_sample_dir):
     rows = brute_force.read_rows(larger_sample_dir)
     judged = queries.document_quality(spark, larger_sample_dir).collect()
