@@ -3,8 +3,8 @@
     python corpus_pipeline.py DATA OUTPUT
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. What a stage does with nulls, repeated rows
-and other odd input is described at the operator that it calls.
+but the last return the columns that they were given. Every stage reads texts whole, carries other
+columns along whatever their names, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -18,11 +18,14 @@ from scholarweave.llm.bpe import BpeCodec
 from scholarweave.llm.corpus import read_corpus, staged_work, unwrap_rows
 from scholarweave.llm.jaccard_join import drop_near_duplicates
 from scholarweave.llm.mixing import cycling_weights, mix_sources
-from scholarweave.llm.quality import keep_good_documents
+from scholarweave.llm.quality import QualityRules, keep_good_documents
 from scholarweave.llm.substring_dedup import remove_repeated_passages
 from scholarweave.plans.workspace import materialize
 from scholarweave.session import create_session
 
+# Two near copies of one original can be less similar to each other than either is to it.
+QUALITY_RULES = QualityRules(near_copy_similarity=0.5)
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if there is such a column, in line with the changed text."""
@@ -32,29 +35,47 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip lines that recur across a source; drop short, repetitive and depleted documents."""
-    return _recounted(keep_good_documents(docs))
+    """Strip lines that recur across a source; drop short, repetitive and depleted documents.
+
+    Exact and near copies count once towards a line, so they reach the next stage whole. Null and
+    empty texts go. Rows with null or repeated ids are judged like any other, and null is a source.
+    """
+    return _recounted(keep_good_documents(docs, rules=QUALITY_RULES))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Rows without an id go, and of a repeated id the row with the greatest text stays. Null and empty
+    texts are nobody's copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of 50 words that an earlier document has; one that loses every word goes."""
+    """Cut out runs of 50 words that an earlier document has; one that loses every word goes.
+
+    Null and empty texts and rows without an id stay as they are. Of a repeated id, only the rows
+    with the greatest text take part.
+    """
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
     return _recounted(unwrap_rows(cleaned.where(~emptied), {"text": F.col("text")}))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents, up to three times, until sources weigh 1, 2, 3 in turn."""
+    """Leave out and repeat documents, up to three times, until sources weigh 1, 2, 3 in turn.
+
+    Null is the last source, a null text has no words, and a repeated row is drawn again.
+    """
     return mix_sources(docs, cycling_weights(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row of the mix by its ``token_ids`` and ``n_tokens``."""
+    """Replace the text of every row of the mix by its ``token_ids`` and ``n_tokens``.
+
+    Columns with those names are replaced. A null or empty text has no tokens, and every row stays.
+    """
     return BpeCodec(spark).encode(docs).drop("text")
 
 
