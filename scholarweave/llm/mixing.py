@@ -91,8 +91,9 @@ def plan_mix(
     The same rows and seed give the same mix, however they are partitioned; equal sizes are ordered
     by lot. Null is a source of its own. A source without words or without a positive weight gets
     no copies, and one listed twice has the sum of its weights. A null or empty text has size 0.
-    Each row is a document, even with a null or repeated id. Other columns pass through, unless they
-    have the name of one that is added. An empty table stays empty.
+    A very long one is counted and taken whole, so its source may miss the target by its size. Each
+    row is a document, even with a null or repeated id. Other columns pass through, unless they have
+    the name of one that is added. An empty table stays empty.
     """
     rows = _in_cells(documents, seed)
     positive = F.greatest(F.sum("weight").cast("double"), F.lit(0.0)).alias("weight")

@@ -128,7 +128,8 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("page_id"), F.count("*"))
     firsts = firsts.toDF("digest", "page_id", "copies").where(F.col("copies") > 1)
     originals = firsts.join(digests.drop("digest"), "page_id")
-    originals = materialize(originals.select("digest", F.struct("page_id", "url").alias("original")))
+    original = F.struct("page_id", "url").alias("original")
+    originals = materialize(originals.select("digest", original))
     copies = salted_join(digests.drop("url"), originals, ["digest"], size)
     return materialize(copies.where("page_id != original.page_id").drop("digest"))
 
@@ -233,7 +234,8 @@ def read_pages(spark: SparkSession, location: str, wanted: DataFrame | None = No
     originals = index.select(F.col("refers_to").alias("page_id")).dropna().distinct()
     shared = read_warc(spark, location, originals).select("page_id", "payload")
     revisits = read_warc(spark, location, index.dropna()).select("page_id", "url", "refers_to")
-    filled = salted_join(revisits, shared.toDF("refers_to", "payload"), ["refers_to"], index.count())
+    shared = shared.withColumnRenamed("page_id", "refers_to")
+    filled = salted_join(revisits, shared, ["refers_to"], index.count())
     responses = read_warc(spark, location, wanted).where(F.col("record_type") == "response")
     page = ["page_id", "url", F.col("payload").cast("string").alias("html")]
     return responses.select(*page).union(filled.select(*page))

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from scholarweave.llm import mixing, queries
 from scholarweave.llm.mixing import cycling_weights, mix_sources, plan_mix
@@ -50,6 +51,34 @@ def test_every_source_comes_near_its_target(documents):
     corpora.assert_clashing_columns_kept(planned)
 
 
+def test_the_draw_equals_a_plain_prefix_sum(documents):
+    planned = plan_mix(documents, cycling_weights(documents)).withColumns(
+        {
+            "own_lot": F.xxhash64("doc_id", F.coalesce("text", F.lit("")), F.lit(0)),
+            "offset": F.xxhash64(mixing._group(), F.lit(0)),
+        }
+    )
+    one, reached, expected, found = 2**mixing._PLACES, {}, Counter(), Counter()
+    for row in sorted(planned.collect(), key=_place_in_the_sum):
+        start = reached.get(row.source, row.offset % one)
+        reached[row.source] = start + round(row.target / (row.source_size or 1) * one)
+        expected[row.doc_id] += reached[row.source] // one - start // one
+        found[row.doc_id] += row.copies
+    assert found == expected
+
+
+def _place_in_the_sum(row) -> tuple[int, int]:
+    size_class = math.log(row.size + 1) / math.log(2) * mixing._CLASSES_PER_DOUBLING
+    return math.floor(size_class), row.own_lot
+
+
+def test_a_very_long_text_and_columns_named_like_results(spark):
+    rows = corpora.table(spark, [(1, "word " * 300_000, "a"), (2, "two words", "b")])
+    rows = corpora.with_clashing_columns(rows, "size", "target", "copies")
+    planned = plan_mix(rows, cycling_weights(rows))
+    assert rows_of(planned, "size", "target", "copies") == [(2, 6, 3), (300_000, 299_996, 1)]
+
+
 def test_only_the_seed_changes_the_draw(documents, monkeypatch):
     def draw(rows, seed):
         return rows_of(plan_mix(rows, cycling_weights(rows), seed=seed), "doc_id", "copies")

@@ -55,14 +55,15 @@ def test_every_near_pair_comes_once_across_cells_and_tiles(request, spark, monke
     words = {"".join(chance.choices("abcé", k=chance.randint(1, 6))) for _ in range(900)}
     words |= set(map("".join, product("xy", repeat=8)))
     pairs = near_words(spark.createDataFrame([(word, 1) for word in words], "word string, n long"))
-    expected = [pair for pair in combinations(sorted(words), 2) if brute_force.one_edit_apart(*pair)]
+    every_pair = combinations(sorted(words), 2)
+    expected = [pair for pair in every_pair if brute_force.one_edit_apart(*pair)]
     assert sorted(tuple(sorted(pair)) for pair in rows_of(pairs, "word", "other")) == expected
 
 
 def test_forms_roots_and_ties(spark):
-    counts = {"colourful": 2_000, "colorful": 200, "colorfull": 20, "collorfull": 2, "colourfu": 201}
-    counts |= {"tied" + "Àa"[n] * 3: 20 for n in range(2)} | {"tiedÀÀa": 20, "tiedÀaa": 2}
-    counts |= {"onceonly": 1, "shorty": 9, "SHOUTING": 1, "shouting": 1}
+    counts = {"colourful": 2_000, "colorful": 200, "colorfull": 20, "collorfull": 2}
+    counts |= {"tiedÀÀÀ": 20, "tiedaaa": 20, "tiedÀÀa": 20, "tiedÀaa": 2}
+    counts |= {"colourfu": 201, "onceonly": 1, "shorty": 9, "SHOUTING": 1, "shouting": 1}
     documents = corpora.table(spark, [(1, f"{word}, " * n) for word, n in counts.items()])
     assert rows_of(group_spelling_variants(documents)) == [
         ("collorfull", "colorfull", "colourful", 2, 1, 20),

@@ -63,7 +63,8 @@ def rules(spark):
 
 
 def test_examples(spark, rules):
-    judged = judge_urls(corpora.with_clashing_columns(_urls(spark, [*EXAMPLES, None])), rules)
+    urls = corpora.with_clashing_columns(_urls(spark, [*EXAMPLES, None]), "host", "rule", "verdict")
+    judged = judge_urls(urls, rules)
     rows = judged.collect()
     assert len(rows) == len(EXAMPLES) + 1
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == EXAMPLES
@@ -71,6 +72,25 @@ def test_examples(spark, rules):
     assert not any(node in plan_of(judged) for node in ("EvalPython", "InArrow", "InPandas"))
 
 
+def test_site_rules_equal_trying_every_rule(spark):
+    chance = random.Random(9)
+
+    def address(most: int) -> tuple[str, str]:
+        host = ".".join(chance.choices(["a", "ab", "b-a"], k=chance.randint(1, most)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randrange(most + 1)))
+
+    sites = {address(2): chance.choice(["allow", "block"]) for _ in range(25)}
+    expected = {}
+    for host, path in (address(3) for _ in range(400)):
+        fitting = (s for s in sites if f".{host}".endswith(f".{s[0]}") and path.startswith(s[1]))
+        best = min(((-len("".join(site)), sites[site]) for site in fitting), default=(0, "allow"))
+        expected[f"http://{host}{path}"] = best
+    rows = [(*site, verdict) for site, verdict in sites.items()]
+    rules = site_rules(spark.createDataFrame(rows, ["host", "path", "verdict"]))
+    judged = judge_urls(_urls(spark, expected), rules).collect()
+    assert {row.url: (-len(row.rule or ""), row.verdict) for row in judged} == expected
+
+
 def _fits(pattern: str, address: str) -> bool:
     inside = {at for at in range(1, len(address)) if address[at - 1 : at + 1].isalnum()}
     edges = [at for at in range(len(address) + 1) if at not in inside]

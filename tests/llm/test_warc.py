@@ -33,7 +33,8 @@ def _expected(pages: list[tuple]) -> list[tuple]:
 
 
 def _listed(records) -> list[tuple]:
-    return rows_of(records, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    payload = "payload_bytes", "payload_digest"
+    return rows_of(records, "page_id", *payload, "record_type", "refers_to")
 
 
 def _frames(path: Path) -> list[tuple[bytes, bytes]]:
