@@ -2,12 +2,15 @@
 
 A pair is a context and a token that follows it. A frequent pair gets a number, and is then itself a
 context of the next depth. Pairs of the empty context are single tokens, and all get a number.
+
+Blocks put their questions to the buckets in steps. Step d asks for the pairs of depth d, and step
+-d for how many kinds of tokens follow each context of that depth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,31 +23,31 @@ from scholarweave.llm.words import Words, chain
 
 # The number of the empty context, and of whatever has none: a rare pair, an unknown token.
 ROOT = UNNUMBERED = 0
-# The token that ends a text. It also stands before the first word, as the oldest possible context.
-END = np.uint64(1)
+# The token that ends a text, and its code in every block. It also stands before the first word, as
+# the oldest possible context.
+END, _END_CODE = np.uint64(1), 0
 
 COUNTS = Layout(context=np.int64, token=np.int64, count=np.int64, number=np.int64)
-REQUESTS = Layout(context=np.int64, token=np.int64, count=np.int32)
-# Of all blocks that count a pair, one is told that it is the ``first``.
-REPLIES = Layout(count=np.int64, number=np.int64, first=np.bool_)
-GAINS = Layout(context=np.int64, parent=np.int64, total=np.int64, kinds=np.int64, gain=np.float64)
-
-_VOCABULARY = Layout(token=np.uint64)
-_TEXT = Layout(code=np.int32)
-
-
-def pack_block(block: list[pa.RecordBatch]) -> dict[str, list]:
-    """Slices with a ``text`` column as one row: the distinct tokens, and which of them each is."""
-    parts = []
-    for rows in block:
-        words = Words.of(pc.ascii_lower(rows["text"]))
-        parts.append(np.insert(words.hashes(), words.offsets[1:], END))
-    codes, vocabulary = pd.factorize(np.concatenate(parts))
-    return {
-        "vocabulary": [_VOCABULARY.pack({"token": vocabulary})],
-        "codes": [_TEXT.pack({"code": codes})],
-        "size": [len(codes)],
-    }
+REQUESTS = Layout(context=np.int64, token=np.int64, count=np.int32, sender=np.int32)
+# Of all blocks that have a counted pair, one is told that it is the ``first``.
+REPLIES = Layout(count=np.int64, number=np.int64, first=np.bool_, sender=np.int32)
+GAINS = Layout(
+    context=np.int64,
+    parent=np.int64,
+    total=np.int64,
+    kinds=np.int32,
+    gain=np.float64,
+    sender=np.int32,
+)
+# The columns of a written level, and the fields of ``Level`` that each holds.
+LEVEL_COLUMNS = {
+    "by_code": Layout(vocabulary=np.int64),
+    "by_context": Layout(contexts=np.int64, totals=np.int64),
+    "by_pair": Layout(states=np.int32, codes=np.int32),
+    "by_token": Layout(pair=np.int32, counted=np.bool_),
+    "by_parent": Layout(parents=np.int64, parent_kinds=np.int32),
+    "by_word": Layout(word_counts=np.int64),
+}
 
 
 def hash_of(pairs: Records) -> np.ndarray:
@@ -52,23 +55,28 @@ def hash_of(pairs: Records) -> np.ndarray:
     return chain(pairs["context"].view(np.uint64), pairs["token"].view(np.uint64))
 
 
-def kinds_entries(depth: int, contexts: np.ndarray, kinds: np.ndarray) -> Records:
-    """How many kinds of tokens follow contexts, filed as the count of a token that no text has."""
-    return {"context": contexts, "token": np.full(len(contexts), -depth, np.int64), "count": kinds}
+def kinds_entries(contexts: np.ndarray, kinds: np.ndarray) -> Records:
+    """How many kinds of tokens follow some contexts, in the form of counted pairs."""
+    return {"context": contexts, "token": np.zeros(len(contexts), np.int64), "count": kinds}
+
+
+def by_sender(layout: Layout, parcels: pa.ChunkedArray) -> Records:
+    """Records in order of their senders, and as they were sent, however they have travelled."""
+    records = layout.unpack_all(parcels)
+    return select(records, np.argsort(records["sender"], kind="stable"))
 
 
 def count_pairs(requests: Records, least: float) -> tuple[Records, Records]:
-    """A bucket's ``COUNTS`` and ``REPLIES``. Pairs seen ``least`` times are ranked from 1."""
+    """A bucket's ``COUNTS`` and its replies. Pairs seen ``least`` times are ranked from 1."""
     entry, keys = pd.factorize(hash_of(requests))
-    first = np.diff(np.maximum.accumulate(entry), prepend=-1) > 0
     counts = np.bincount(entry, requests["count"]).astype(np.int64)
     frequent = np.flatnonzero(counts >= least)
     ranks = np.full(len(keys), UNNUMBERED, np.int64)
-    # Small numbers for the commonest, and entries in order of context, compress best.
+    # Small numbers for the commonest compress best.
     ranks[frequent[np.argsort(-counts[frequent], kind="stable")]] = np.arange(len(frequent)) + 1
-    counted = {**select(requests, first), "count": counts, "number": ranks}
-    replies = {"count": counts[entry], "number": ranks[entry], "first": first}
-    return select(counted, np.argsort(counted["context"], kind="stable")), replies
+    replies = {"count": counts[entry], "number": ranks[entry]}
+    first = (np.diff(np.maximum.accumulate(entry), prepend=-1) > 0) & (replies["count"] > 0)
+    return select({**requests, **replies}, np.flatnonzero(first)), {**replies, "first": first}
 
 
 @dataclass(frozen=True)
@@ -89,165 +97,195 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class Level:
-    """The tokens of a block that have a frequent context of one depth."""
+    """The tokens of a block that have a frequent context of one depth.
+
+    The suffix of a frequent context is frequent too, so a level holds all that the next one needs.
+    """
 
     depth: int
+    # The token of each code: its hash at first, and its number once the words have been counted.
+    vocabulary: np.ndarray
     # The distinct contexts, and how often the training text has them.
     contexts: np.ndarray
     totals: np.ndarray
-    # For each distinct pair, which of those contexts it has, and its token.
+    # For each distinct pair, which of those contexts it has, and the code of its token.
     states: np.ndarray
-    tokens: np.ndarray
-    # For each token, its place in the block and which pair it is.
-    at: np.ndarray
+    codes: np.ndarray
+    # For each token, which pair it is, and whether the model learns from it.
     pair: np.ndarray
+    counted: np.ndarray
+    # The contexts of the level above, and for how many of their pairs this block is the first.
+    parents: np.ndarray
+    parent_kinds: np.ndarray
+    # At the root, once they are known, how often the training text has each word.
+    word_counts: np.ndarray
+
+    @classmethod
+    def root(cls, block: list[pa.RecordBatch]) -> Level:
+        """The level of the empty context, for slices with ``text`` and ``counted``."""
+        hashes, counted = [np.full(1, END)], []
+        for rows in block:
+            words = Words.of(pc.ascii_lower(rows["text"]))
+            hashes.append(np.insert(words.hashes(), words.offsets[1:], END))
+            counted.append(np.repeat(rows["counted"].to_numpy(False), np.diff(words.offsets) + 1))
+        pair, vocabulary = pd.factorize(np.concatenate(hashes).view(np.int64))
+        one, codes = np.full(1, ROOT), np.arange(len(vocabulary))
+        tokens, none = (pair[1:], np.concatenate(counted)), one[:0]
+        return cls(0, vocabulary, one, one, 0 * codes, codes, *tokens, none, none, none)
+
+    @classmethod
+    def unpack(cls, row: pa.Table) -> Level:
+        """The level in a row that ``pack`` made."""
+        fields = {}
+        for name, layout in LEVEL_COLUMNS.items():
+            fields |= layout.unpack_all(row[name])
+        return cls(row["depth"][0].as_py(), **fields)
+
+    def pack(self) -> dict[str, list]:
+        """The level as one row."""
+        packed = {name: [layout.pack(vars(self))] for name, layout in LEVEL_COLUMNS.items()}
+        return {"depth": [self.depth], **packed}
 
     def pairs(self) -> Records:
-        """The distinct pairs, with their counts in the block."""
-        counts = np.bincount(self.pair)
-        return {"context": self.contexts[self.states], "token": self.tokens, "count": counts}
+        """The distinct pairs."""
+        return {"context": self.contexts[self.states], "token": self.vocabulary[self.codes]}
 
-    def kinds(self, first: np.ndarray) -> Records:
-        """For each context, how many of its pairs are marked."""
-        kinds = np.bincount(self.states[first], minlength=len(self.contexts))
-        return kinds_entries(self.depth, self.contexts, kinds)
+    def requests(self) -> Iterator[tuple[int, Records]]:
+        """By step: this level's pairs with their counts, and the kinds of the level above."""
+        counts = np.bincount(self.pair[self.counted], minlength=len(self.codes))
+        yield self.depth, {**self.pairs(), "count": counts}
+        if self.depth > 1:
+            yield 1 - self.depth, kinds_entries(self.parents, self.parent_kinds)
 
-    def lookups(self) -> Records:
-        """What scoring has to know: the count of each pair, then the kinds of each context."""
-        contexts = self.contexts if self.depth else self.contexts[:0]
-        none = np.zeros(len(self.states), np.int32)
-        pairs = {"context": self.contexts[self.states], "token": self.tokens, "count": none}
-        kinds = kinds_entries(self.depth, contexts, np.zeros(len(contexts), np.int32))
-        return REQUESTS.concatenate([pairs, kinds])
+    def below(self, replies: Records, min_count: float) -> tuple[Level, np.ndarray]:
+        """The next level, and for each of its tokens the place in this one.
+
+        Each frequent pair becomes the context of the token after it.
+        """
+        counts, numbers = replies["count"], replies["number"]
+        going_on = self.codes != _END_CODE if self.depth else True
+        frequent = np.flatnonzero((counts >= min_count) & going_on)
+        frequent = frequent[np.argsort(numbers[frequent])]
+        state_of_pair = np.full(len(counts), -1, np.int32)
+        state_of_pair[frequent] = np.arange(len(frequent))
+        states = state_of_pair[self.pair]
+        at = np.flatnonzero(states >= 0)
+        bits = len(self.vocabulary).bit_length()
+        keys = states[at].astype(np.int64) << bits
+        # The end of the block's last text stands before its first text.
+        at += 1
+        at[-1:] %= len(self.pair)
+        keys, pair = _distinct(keys | self.codes[self.pair[at]])
+        codes = (keys & (2**bits - 1)).astype(np.int32)
+        # Words that are no longer needed are blanked, and then take no room.
+        vocabulary = np.zeros_like(self.vocabulary)
+        vocabulary[codes] = self.vocabulary[codes]
+        kinds = np.bincount(self.states[replies["first"]], minlength=len(self.contexts))
+        contexts, pairs = (numbers[frequent], counts[frequent]), (np.int32(keys >> bits), codes)
+        tokens, above = (pair, self.counted[at]), (self.contexts, kinds)
+        return Level(self.depth + 1, vocabulary, *contexts, *pairs, *tokens, *above, kinds[:0]), at
 
 
+@dataclass(frozen=True)
 class Block:
-    """A row of ``pack_block`` with its replies so far, as rows ``(step, bucket, parcel)``.
+    """A row with a written level, and the replies from there on as rows ``(step, parcel)``.
 
     Replies do not repeat what was asked: a block works its requests out again, in the same order.
     """
 
-    def __init__(self, row: pa.Table, replies: pa.Table | None, buckets: int, min_count: int):
-        self._vocabulary = _VOCABULARY.unpack_all(row["vocabulary"])["token"]
-        self._codes = _TEXT.unpack_all(row["codes"])["code"]
-        self._ends = (self._vocabulary == END)[self._codes]
-        self._replies, self._buckets, self._min_count = replies, buckets, min_count
-
-    def training_requests(self, step: int, max_depth: int) -> Records:
-        """The pairs of depth ``step``, or after the last depth the kinds of all contexts."""
-        kinds = []
-        for level, replies in self._descend(min(step, max_depth), step, scoring=False):
-            if level.depth == step:
-                return level.pairs()
-            if level.depth:
-                kinds.append(level.kinds(replies["first"]))
-        return REQUESTS.concatenate(kinds)
-
-    def scoring_requests(self, step: int) -> Records:
-        """The lookups of depth ``step``."""
-        levels = self._descend(step, step, scoring=True)
-        return next(level for level, _ in levels if level.depth == step).lookups()
-
-    def gains(self, max_depth: int, smoothing: Smoothing) -> Iterator[tuple[int, Records]]:
-        """By depth, the ``GAINS`` of the pairs for which this block is the first.
+    row: pa.Table
+    replies: pa.Table | None
+    buckets: int
+    min_count: int
+    max_depth: int
+
+    def counted_root(self) -> Level:
+        """The root with the numbers and counts of its words, in place of their hashes."""
+        root = Level.unpack(self.row)
+        replies = self._replies_to(root.pairs(), 0)
+        return replace(root, vocabulary=replies["number"], word_counts=replies["count"])
+
+    def level(self, depth: int) -> Level:
+        """The written level or a deeper one."""
+        level = Level.unpack(self.row)
+        while level.depth < depth:
+            least = self.min_count if level.depth < self.max_depth else np.inf
+            level, _ = level.below(self._answered(level), least)
+        return level
+
+    def gains(self, smoothing: Smoothing) -> Iterator[tuple[int, Records]]:
+        """By depth and context, the ``GAINS`` of the pairs for which this block is the first.
 
         Summed over all blocks, ``gain`` is a context's divergence from its parent times its total.
         """
-        (root, unigrams), *levels = self._descend(max_depth, max_depth + 1, scoring=False)
-        asked = REQUESTS.concatenate([level.kinds(replies["first"]) for level, replies in levels])
-        all_kinds = self._replies_to(asked, max_depth + 1)["count"]
-        probability = smoothing.at_root(unigrams["count"] - 1)[root.pair]
-        context_of_token = np.full(len(self._codes), ROOT, np.int64)
-        for level, replies in levels:
-            size = len(level.contexts)
-            kinds, all_kinds = np.split(all_kinds, [size])
-            example = np.empty(len(level.states), np.int32)
-            example[level.pair] = level.at
-            others, above = replies["count"] - 1, probability[example]
+        root = Level.unpack(self.row)
+        probability = smoothing.at_root(root.word_counts - 1)
+        context_of_pair = root.contexts[root.states]
+        for level, replies, kinds, _, shorter in self._descend(root):
+            others, above = replies["count"] - 1, probability[shorter]
             kinds = np.maximum(kinds[level.states] - (others == 0), 1)
-            own = (others + kinds * above) / (level.totals[level.states] - 1 + kinds)
+            probability = (others + kinds * above) / (level.totals[level.states] - 1 + kinds)
+            size, first = len(level.contexts), np.flatnonzero(replies["first"])
             parents = np.empty(size, np.int64)
-            parents[level.states] = context_of_token[example]
-            probability[level.at] = own[level.pair]
-            context_of_token[level.at] = level.contexts[level.states][level.pair]
+            parents[level.states] = context_of_pair[shorter]
+            context_of_pair = level.contexts[level.states]
 
-            first = np.flatnonzero(replies["first"])
             states, counts = level.states[first], replies["count"][first]
+            gains = counts * np.log(probability[first] / above[first])
             sums = {
                 "context": level.contexts,
                 "parent": parents,
                 "total": np.bincount(states, counts, size),
                 "kinds": np.bincount(states, minlength=size),
-                "gain": np.bincount(states, counts * np.log(own[first] / above[first]), size),
+                "gain": np.bincount(states, gains, size),
             }
-            yield level.depth, select(sums, sums["kinds"] > 0)
+            yield level.depth, sums
 
-    def scores(self, max_depth: int, smoothing: Smoothing) -> Mapping[str, np.ndarray]:
+    def scores(self, smoothing: Smoothing) -> Mapping[str, np.ndarray]:
         """For each text its tokens, the known ones, and its scores without and with contexts."""
-        levels = self._descend(max_depth, max_depth + 1, scoring=True)
-        counts = next(levels)[1]["count"]
-        base = smoothing.at_root(counts)
-        probability = base[self._codes]
-        for level, replies in levels:
-            # Only retained contexts have their kinds on file.
-            followed, kinds = np.split(replies["count"], [len(level.states)])
-            retained = np.flatnonzero((kinds > 0)[level.states][level.pair])
-            at, pair = level.at[retained], level.pair[retained]
-            states = level.states[pair]
-            mixed = followed[pair] + kinds[states] * probability[at]
-            probability[at] = mixed / (level.totals + kinds)[states]
-        text = np.cumsum(self._ends) - self._ends
-        return {
+        root = Level.unpack(self.row)
+        probability, ends = smoothing.at_root(root.word_counts), root.pair == _END_CODE
+        text = np.cumsum(ends, dtype=np.int32) - ends
+        sums = {
             "n_tokens": np.bincount(text),
-            "n_known": np.bincount(text, (counts > 0)[self._codes]).astype(np.int64),
-            "base_score": np.bincount(text, np.log10(base)[self._codes]),
-            "score": np.bincount(text, np.log10(probability)),
+            "n_known": np.bincount(text, (root.word_counts > 0)[root.pair]).astype(np.int64),
+            "base_score": np.bincount(text, np.log10(probability)[root.pair]),
         }
-
-    def _descend(
-        self, max_depth: int, answered: int, scoring: bool
-    ) -> Iterator[tuple[Level, Records | None]]:
-        """The levels from the root down, the first ``answered`` of them with their replies."""
-        tokens, one = self._vocabulary.view(np.int64), np.full(1, ROOT, np.int64)
-        everywhere = np.arange(len(self._codes), dtype=np.int32)
-        level = Level(0, one, one, np.zeros(len(tokens), np.int32), tokens, everywhere, self._codes)
-        while level.depth < answered:
-            pairs = {"context": level.contexts[level.states], "token": level.tokens}
-            replies = self._replies_to(level.lookups() if scoring else pairs, level.depth)
-            numbers = replies.pop("number")[: len(level.states)]
-            yield level, replies
-            if level.depth == max_depth:
-                return
-            tokens = tokens if level.depth else numbers
-            level = self._below(level, numbers, replies["count"][: len(numbers)], tokens)
-        yield level, None
-
-    def _below(
-        self, level: Level, numbers: np.ndarray, counts: np.ndarray, tokens: np.ndarray
-    ) -> Level:
-        """The next level, in which each frequent pair is the context of the token after it."""
-        frequent = np.flatnonzero(counts >= self._min_count)
-        frequent = frequent[np.argsort(numbers[frequent])]
-        state_of_pair = np.full(len(counts), -1, np.int32)
-        state_of_pair[frequent] = np.arange(len(frequent))
-        states = state_of_pair[level.pair]
-        going_on = (states >= 0) & ~self._ends[level.at] if level.depth else states >= 0
-        # The end of the block's last text stands before its first text.
-        at = (level.at[going_on] + 1) % len(self._codes)
-        keys = states[going_on].astype(np.int64) * len(tokens) + self._codes[at]
-        keys, pair = _distinct(keys)
-        states, codes = np.divmod(keys, len(tokens))
-        contexts, totals = numbers[frequent], counts[frequent]
-        return Level(
-            level.depth + 1, contexts, totals, states.astype(np.int32), tokens[codes], at, pair
-        )
-
-    def _replies_to(self, requests: Records, step: int) -> dict[str, np.ndarray]:
-        parcels = self._replies.filter(pc.field("step") == step).sort_by("bucket")["parcel"]
-        order = np.argsort(bucket_of(hash_of(requests), self._buckets), kind="stable")
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return dict(select(REPLIES.unpack_all(parcels), places))
+        score = sums["base_score"].copy()
+        for level, replies, kinds, at, shorter in self._descend(root):
+            # Here only retained contexts have their kinds on file.
+            above, kinds, text = probability[shorter], kinds[level.states], text[at]
+            mixed = (replies["count"] + kinds * above) / (level.totals[level.states] + kinds)
+            probability = np.where(kinds > 0, mixed, above)
+            score += np.bincount(text, np.log10(probability / above)[level.pair], len(score))
+        return {**sums, "score": score}
+
+    def _descend(self, level: Level) -> Iterator[tuple]:
+        """Each deeper level with its replies, its contexts' kinds, and its links to the one above.
+
+        Those are each token's place there, and each pair's counterpart with the shorter context.
+        """
+        replies = self._answered(level)
+        while level.depth < self.max_depth:
+            pair_above, (level, at) = level.pair, level.below(replies, self.min_count)
+            shorter = np.empty(len(level.codes), np.int32)
+            shorter[level.pair] = pair_above[at]
+            replies = self._answered(level)
+            kinds = self._replies_to(kinds_entries(level.contexts, level.totals), -level.depth)
+            yield level, replies, kinds["count"], at, shorter
+
+    def _answered(self, level: Level) -> Records:
+        if level.depth:
+            return self._replies_to(level.pairs(), level.depth)
+        nobody = np.zeros(len(level.codes), bool)
+        return {"count": level.word_counts, "number": level.vocabulary, "first": nobody}
+
+    def _replies_to(self, requests: Records, step: int) -> Records:
+        replies = dict(REPLIES.unpack_all(self.replies.filter(pc.field("step") == step)["parcel"]))
+        asked = np.argsort(bucket_of(hash_of(requests), self.buckets), kind="stable")
+        places = np.empty_like(asked)
+        places[asked] = np.argsort(replies.pop("sender"), kind="stable")
+        return select(replies, places)
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,10 +293,11 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits < 64:
         # Sorting keys with their places in the low bits is several times faster than argsort.
-        order = np.sort(keys << bits | np.arange(len(keys))) & (2**bits - 1)
+        keys = np.sort(keys << bits | np.arange(len(keys)))
+        keys, order = keys >> bits, keys & (2**bits - 1)
     else:
         order = np.argsort(keys)
-    keys = keys[order]
+        keys = keys[order]
     starts = run_starts(keys)
     which = np.empty(len(keys), np.int32)
     which[order] = np.cumsum(starts, dtype=np.int32) - 1

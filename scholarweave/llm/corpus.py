@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,15 +88,16 @@ def unwrap_rows(wrapped: DataFrame, added: Mapping[str, Column]) -> DataFrame:
 
 
 class Result:
-    """The one table that outlasts a ``staged_work`` block."""
+    """The tables that outlast a ``staged_work`` block."""
 
     def __init__(self, spark: SparkSession):
-        self._path = scratch_path(spark, "result")
+        self._path, self._numbers = scratch_path(spark, "result"), count()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to the shared folder, and return them as a scan."""
-        rows.write.parquet(self._path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self._path)
+        path = f"{self._path}-{next(self._numbers)}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from scholarweave.llm.mixing import cycling_weights, plan_mix
 from scholarweave.llm.neighbours import nearest_neighbours
 from scholarweave.llm.quality import MEASURES, judge_quality
 from scholarweave.llm.substring_dedup import remove_repeated_passages
-from scholarweave.llm.suffix_tree_model import SuffixTreeModel
+from scholarweave.llm.suffix_tree_model import fit_and_score
 from scholarweave.llm.token_files import read_token_files, write_token_files
 from scholarweave.llm.url_filter import judge_urls, pattern_rules, site_rules
 from scholarweave.llm.warc import read_warc, write_warc
@@ -105,16 +105,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of the six sevenths that are not held out."""
     documents = read_corpus(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = SuffixTreeModel.fit(documents.where(~held_out))
-    return model.score(documents).select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.n_training_tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-    )
+    scored = fit_and_score(documents, ~held_out).withColumn("held_out", held_out)
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

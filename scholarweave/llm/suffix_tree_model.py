@@ -18,8 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,187 +27,264 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarweave.llm.arrays import in_blocks, offsets_of
+from scholarweave.llm.arrays import in_blocks
 from scholarweave.llm.context_tree import (
     COUNTS,
     GAINS,
+    LEVEL_COLUMNS,
     REPLIES,
     REQUESTS,
     UNNUMBERED,
     Block,
+    Level,
     Smoothing,
+    by_sender,
     count_pairs,
     hash_of,
     kinds_entries,
-    pack_block,
 )
 from scholarweave.llm.corpus import Result, narrow_side, staged_work, text_or_empty
 from scholarweave.llm.parcels import (
     PARCEL_SCHEMA,
+    Exchange,
     Records,
     bucket_of,
     buckets_for,
     select,
     with_constant,
 )
+from scholarweave.plans.combining import union_all
 from scholarweave.plans.workspace import materialize, materialize_measured
 
-BLOCK_BYTES = 16 * 2**20
+MAX_DEPTH, MIN_COUNT, MIN_DIVERGENCE = 4, 20, 0.01
+
+BLOCK_BYTES = 10 * 2**20
 # The requests to one bucket are divided among tasks beyond this size.
 REQUEST_BYTES_PER_TASK = 32 * 2**20
 
 # A token causes about one request per depth, which takes up to about this much when packed.
 _REQUEST_BYTES = 8
-# Stands for the block in the row that holds a bucket's own counts.
-_OWN_BUCKET = -1
-_BLOCKS = "vocabulary binary, codes binary, size bigint, doc_ids array<bigint>, block bigint"
-_ADDRESSED = f"block bigint, {PARCEL_SCHEMA}"
-_CONTEXTS = "context long, parent long, kinds long, retained boolean, bucket int, depth long"
+_LEVEL = ", ".join(["depth bigint", *(f"{name} binary" for name in LEVEL_COLUMNS)])
+_BLOCK = f"{_LEVEL}, doc_ids array<bigint>, block bigint"
+_TOKENIZED = f"{_BLOCK}, task bigint, size bigint, counted bigint"
+_MAIL = f"{PARCEL_SCHEMA}, step bigint"
+_ADDRESS = ["bucket", "step"]
+_CONTEXTS = "context long, parent long, kinds long, retained boolean, bucket int, step long"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for number, block in enumerate(in_blocks(batches, block_bytes)):
         ids = pa.array([pa.Table.from_batches(block)["doc_id"].to_pylist()], pa.list_(pa.int64()))
-        row = pa.record_batch({**pack_block(block), "doc_ids": ids})
-        yield with_constant(row, "block", (TaskContext.get().partitionId() << 32) + number)
+        root, task = Level.root(block), TaskContext.get().partitionId()
+        sizes = {"size": [len(root.pair)], "counted": [root.counted.sum()]}
+        names = {"doc_ids": ids, "block": [number], "task": [task]}
+        yield pa.record_batch(root.pack() | names | sizes)
+
+
+def _mail(
+    exchange: Exchange, records: Records, sender: int, to: np.ndarray, step: int
+) -> pa.RecordBatch:
+    signed = {**records, "sender": np.full(len(to), sender, np.int32)}
+    return with_constant(exchange.send(signed, to), "step", step)
+
+
+def _reply(back: Exchange, asked: pa.Table, senders: np.ndarray, replies: Records) -> pa.Table:
+    """A bucket's replies, on their way to the blocks that asked."""
+    bucket, step = (asked[name][0].as_py() if asked.num_rows else 0 for name in _ADDRESS)
+    return pa.table(_mail(back, replies, bucket, senders, step))
+
+
+class _Descent:
+    """Documents as tokenized blocks that have asked the buckets at every depth.
+
+    ``answer`` turns the requests of one depth into mail. Rows of it that have a ``size`` are no
+    replies, but what a bucket has to say about itself; they become the ``notes``.
+    """
+
+    def __init__(
+        self,
+        texts: DataFrame,
+        answer: Callable[[_Descent, DataFrame, int], DataFrame],
+        max_depth: int,
+        min_count: int,
+        buckets: int | None = None,
+    ):
+        if min_count < 2 or max_depth < 1:
+            raise ValueError("min_count must be at least 2, and max_depth at least 1")
+        spark, self._answer = texts.sparkSession, answer
+        self.max_depth, self.min_count = max_depth, min_count
+        self._tables, self.notes = Result(spark), []
+        with staged_work(spark):
+            blocks = texts.mapInArrow(partial(_tokenize, block_bytes=BLOCK_BYTES), _TOKENIZED)
+            measures = F.array(F.sum("size"), F.sum("counted"), F.max("task"), F.max("block"))
+            blocks, measures = materialize_measured(blocks, measures)
+            self.n_tokens, self.n_counted, last_task, last_block = (n or 0 for n in measures)
+            blocks = blocks.withColumn("block", F.col("block") * (last_task + 1) + F.col("task"))
+            self.buckets = buckets or buckets_for(self.n_tokens)
+            self.back = Exchange.to(REPLIES, (last_task + 1) * (last_block + 1))
+            roots = self._carried(blocks, self._ask(blocks, 0), Block.counted_root)
+            self.roots = self._tables.keep(roots)
+        # The first level holds nearly every token, and is cheaper to work out again than to write.
+        with staged_work(spark):
+            level, replies = self.roots, [self._ask(self.roots, 1)]
+            for depth in range(2, max_depth + 2):
+                deeper = partial(Block.level, depth=depth)
+                level = materialize(self._carried(level, replies[-1], deeper))
+                replies.append(self._ask(level, depth))
+        self.replies = union_all(replies)
 
+    def apply(
+        self,
+        blocks: DataFrame,
+        replies: DataFrame | None,
+        work: Callable[[Block], Iterator[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """The rows that ``work`` makes of each block, with the replies to it if any are needed."""
+        settings = self.buckets, self.min_count, self.max_depth
 
-class _Blocks:
-    """Documents as a table of tokenized blocks, with what the buckets have replied to them."""
+        def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place in range(batch.num_rows):
+                    yield from work(Block(pa.table(batch.slice(place, 1)), None, *settings))
 
-    def __init__(self, documents: DataFrame, ids: Column, min_count: int, buckets: int | None):
-        texts = documents.select(ids.cast("long").alias("doc_id"), text_or_empty().alias("text"))
-        blocks = texts.mapInArrow(partial(_tokenize, block_bytes=BLOCK_BYTES), _BLOCKS)
-        self._blocks, n_tokens = materialize_measured(blocks, F.sum("size"))
-        self.n_tokens = n_tokens or 0
-        self.buckets = buckets or buckets_for(self.n_tokens)
-        self._open = partial(Block, buckets=self.buckets, min_count=min_count)
-        self._replies: list[DataFrame] = []
+        def with_replies(row: pa.Table, mail: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(work(Block(row, mail, *settings)))
 
-    def ask(self, requests_of: Callable[[Block], Records]) -> DataFrame:
-        """``(bucket, parcel, block)``: the requests of every block."""
-        buckets = self.buckets
+        if replies is None:
+            return blocks.mapInArrow(alone, schema)
+        addressed = replies.withColumn("block", F.col("bucket").cast("long")).groupBy("block")
+        return blocks.groupBy("block").cogroup(addressed).applyInArrow(with_replies, schema)
 
-        def deal(block: Block, row: pa.Table) -> Iterator[pa.RecordBatch]:
-            requests = requests_of(block)
-            parcels = REQUESTS.deal(requests, bucket_of(hash_of(requests), buckets))
-            yield with_constant(parcels, "block", row["block"][0].as_py())
+    def scores(self, replies: DataFrame, smoothing: Smoothing) -> DataFrame:
+        """The scores of all documents, from replies in which only retained contexts have kinds."""
 
-        return self.apply(deal, f"{PARCEL_SCHEMA}, block bigint")
+        def add_up(block: Block) -> Iterator[pa.RecordBatch]:
+            ids = block.row["doc_ids"].combine_chunks().flatten()
+            yield pa.record_batch({"doc_id": ids, **block.scores(smoothing)})
 
-    def receive(self, replies: DataFrame) -> None:
-        """Take the replies to the latest requests."""
-        step = F.lit(len(self._replies)).alias("step")
-        self._replies.append(replies.select("block", "bucket", "parcel", step))
+        return self.apply(self.roots, replies, add_up, _SCORES)
 
-    def apply(
-        self, work: Callable[[Block, pa.Table], Iterator[pa.RecordBatch]], schema: str
+    def _carried(
+        self, blocks: DataFrame, replies: DataFrame, level_of: Callable[[Block], Level]
     ) -> DataFrame:
-        """The rows that ``work`` makes of each block and its row of the table."""
-        opened = self._open
+        def onward(block: Block) -> Iterator[pa.RecordBatch]:
+            names = {name: block.row[name].combine_chunks() for name in ("doc_ids", "block")}
+            yield pa.record_batch(level_of(block).pack() | names)
 
-        def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for place in range(batch.num_rows):
-                    row = pa.table(batch.slice(place, 1))
-                    yield from work(opened(row, None), row)
+        return self.apply(blocks, replies, onward, _BLOCK)
 
-        def with_replies(row: pa.Table, replies: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(work(opened(row, replies), row))
+    def _ask(self, blocks: DataFrame, depth: int) -> DataFrame:
+        """The replies to the requests of one depth, as a table."""
+        out, buckets = Exchange.to(REQUESTS, self.buckets), self.buckets
 
-        if not self._replies:
-            return self._blocks.mapInArrow(alone, schema)
-        replies = reduce(DataFrame.unionByName, self._replies).groupBy("block")
-        return self._blocks.groupBy("block").cogroup(replies).applyInArrow(with_replies, schema)
+        def deal(block: Block) -> Iterator[pa.RecordBatch]:
+            for step, requests in block.level(depth).requests():
+                to = bucket_of(hash_of(requests), buckets)
+                yield _mail(out, requests, block.row["block"][0].as_py(), to, step)
 
+        requests = out.deliver(self.apply(blocks, None, deal, _MAIL))
+        mail = self._tables.keep(self._answer(self, requests, depth))
+        self.notes.append(mail.dropna(subset="size"))
+        replies = mail.where(F.col("size").isNull()).drop("size")
+        return self._tables.keep(self.back.deliver(replies)) if self.back.has_relays else replies
 
-def _count(requests: DataFrame, buckets: int, least: float) -> DataFrame:
-    """Each bucket's replies, and a row of its own with its counts and their ``size``."""
+
+def _count(descent: _Descent, requests: DataFrame, depth: int, on_file: bool) -> DataFrame:
+    """Each bucket's replies, and a note with the ``size`` of its counts and perhaps them too."""
+    back, buckets = descent.back, descent.buckets
+    least = {0: 1} | dict.fromkeys(range(1, descent.max_depth), descent.min_count)
 
     def add_up(asked: pa.Table) -> pa.Table:
-        # In order of blocks, so that a task that runs again gives the same numbers.
-        asked, bucket = asked.sort_by("block"), asked["bucket"][0].as_py()
-        parts = [REQUESTS.unpack(parcel.as_py()) for parcel in asked["parcel"]]
-        counted, replies = count_pairs(REQUESTS.concatenate(parts), least)
+        bucket, step = (asked[name][0].as_py() for name in _ADDRESS)
+        requests, filed = by_sender(REQUESTS, asked["parcel"]), b""
+        counted, replies = count_pairs(requests, least.get(step, math.inf))
         for ranks in (counted["number"], replies["number"]):
             ranked = ranks != UNNUMBERED
             ranks[ranked] = ranks[ranked] * buckets + bucket
-        bounds = pairwise(offsets_of([len(part["count"]) for part in parts]))
-        parcels = [REPLIES.pack(select(replies, slice(*bound))) for bound in bounds]
-        return pa.table(
-            {
-                "block": [*asked["block"].to_pylist(), _OWN_BUCKET],
-                "bucket": np.full(len(parts) + 1, bucket, np.int32),
-                "parcel": [*parcels, COUNTS.pack(counted)],
-                "size": [0] * len(parts) + [len(counted["count"])],
-            }
-        )
-
-    return requests.groupBy("bucket").applyInArrow(add_up, f"{_ADDRESSED}, size bigint")
-
-
-def _candidates(
-    blocks: _Blocks, max_depth: int, smoothing: Smoothing, min_divergence: float
-) -> DataFrame:
-    """All frequent contexts; those that diverge from their parents are ``retained``."""
-    buckets = blocks.buckets
+        if on_file and step == depth:
+            # Entries in order of context compress best.
+            filed = COUNTS.pack(select(counted, np.argsort(counted["context"], kind="stable")))
+        note = {"bucket": np.int32([bucket]), "parcel": [filed], "step": [step]}
+        note = pa.table(note | {"size": [len(counted["count"])]})
+        mail = _reply(back, asked, requests["sender"], replies)
+        return pa.concat_tables([mail, note], promote_options="default")
+
+    return requests.groupBy(*_ADDRESS).applyInArrow(add_up, f"{_MAIL}, size bigint")
+
+
+def _look_up(descent: _Descent, requests: DataFrame, depth: int, counts: DataFrame) -> DataFrame:
+    """The replies from a model's counts. What those lack gets the count 0 and no number."""
+    back = descent.back
+
+    def look_up(asked: pa.Table, on_file: pa.Table) -> pa.Table:
+        counted, wanted = COUNTS.unpack_all(on_file["parcel"]), by_sender(REQUESTS, asked["parcel"])
+        known = {
+            "count": np.append(counted["count"], 0),
+            "number": np.append(counted["number"], UNNUMBERED),
+            "first": np.zeros(len(counted["count"]) + 1, bool),
+        }
+        entry = pd.Index(hash_of(counted)).get_indexer(hash_of(wanted))
+        return _reply(back, asked, wanted["sender"], select(known, entry))
 
-    def deal(block: Block, _: pa.Table) -> Iterator[pa.RecordBatch]:
-        # A model without contexts has no gains, but a group must give a batch.
-        yield with_constant(GAINS.deal(GAINS.concatenate([]), np.empty(0, np.int32)), "depth", 0)
-        for depth, gains in block.gains(max_depth, smoothing):
-            keys = hash_of(kinds_entries(depth, gains["context"], gains["kinds"]))
-            yield with_constant(GAINS.deal(gains, bucket_of(keys, buckets)), "depth", depth)
+    size = max(1, descent.n_tokens) * _REQUEST_BYTES
+    parts = math.ceil(size / (descent.buckets * REQUEST_BYTES_PER_TASK))
+    requests = requests.withColumn("part", F.pmod(F.hash("parcel"), F.lit(parts)))
+    counts = counts.where(F.col("step").isin(depth, 1 - depth if depth > 1 else depth))
+    counts = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    met = requests.groupBy(*_ADDRESS, "part").cogroup(counts.groupBy(*_ADDRESS, "part"))
+    return met.applyInArrow(look_up, _MAIL).withColumn("size", F.lit(None).cast("long"))
+
+
+def _gains(descent: _Descent, smoothing: Smoothing) -> DataFrame:
+    """What every block has to say about each of its contexts, at the bucket of their kinds."""
+    out, buckets = Exchange.to(GAINS, descent.buckets), descent.buckets
+
+    def deal(block: Block) -> Iterator[pa.RecordBatch]:
+        for depth, gains in block.gains(smoothing):
+            to = bucket_of(hash_of(kinds_entries(gains["context"], gains["kinds"])), buckets)
+            yield _mail(out, gains, block.row["block"][0].as_py(), to, -depth)
+
+    return materialize(out.deliver(descent.apply(descent.roots, descent.replies, deal, _MAIL)))
+
+
+def _contexts(gains: DataFrame, max_depth: int, min_divergence: float) -> DataFrame:
+    """All frequent contexts. Those that diverge are ``retained``, along with their suffixes."""
 
     def judge(parcels: pa.Table) -> pa.Table:
-        gains = pd.DataFrame(GAINS.unpack_all(parcels["parcel"]))
+        gains = pd.DataFrame(by_sender(GAINS, parcels["parcel"])).astype({"kinds": np.int64})
         how = {"parent": "first", "total": "sum", "kinds": "sum", "gain": "sum"}
         sums = gains.groupby("context", as_index=False).agg(how)
         sums["retained"] = sums["gain"] >= min_divergence * sums["total"]
         own = {name: sums[name].to_numpy() for name in ("context", "parent", "kinds", "retained")}
-        group = {name: pa.repeat(parcels[name][0], len(sums)) for name in ("bucket", "depth")}
-        return pa.table(own | group)
-
-    gains = blocks.apply(deal, f"{PARCEL_SCHEMA}, depth bigint")
-    return gains.groupBy("bucket", "depth").applyInArrow(judge, _CONTEXTS)
-
+        return pa.table(own | {name: pa.repeat(parcels[name][0], len(sums)) for name in _ADDRESS})
 
-def _retaining_suffixes(candidates: DataFrame, max_depth: int) -> DataFrame:
-    """The same contexts, with all suffixes of a retained one retained too."""
-    levels = [candidates.where(F.col("depth") == max_depth)]
+    candidates = materialize(gains.groupBy(*_ADDRESS).applyInArrow(judge, _CONTEXTS))
+    levels = [candidates.where(F.col("step") == -max_depth)]
     for depth in range(max_depth - 1, 0, -1):
         parents = levels[-1].where("retained").select(F.col("parent").alias("context")).distinct()
         needed = narrow_side(parents.withColumn("needed", F.lit(True)))
-        level = candidates.where(F.col("depth") == depth).join(needed, "context", "left")
+        level = candidates.where(F.col("step") == -depth).join(needed, "context", "left")
         level = level.withColumn("retained", F.col("retained") | F.col("needed").isNotNull())
         levels.append(materialize(level.drop("needed")))
-    return reduce(DataFrame.unionByName, levels)
+    return union_all(levels)
 
 
 def _kinds_on_file(contexts: pa.Table) -> pa.Table:
-    """The retained contexts of one bucket and depth, as a parcel of its counts."""
-    numbers, kinds = contexts["context"].to_numpy(), contexts["kinds"].to_numpy()
-    entries = kinds_entries(contexts["depth"][0].as_py(), numbers, kinds)
-    parcel = COUNTS.pack({**entries, "number": np.full(len(numbers), UNNUMBERED)})
-    return contexts.select(["depth", "bucket"])[:1].append_column("parcel", pa.array([parcel]))
-
-
-def _look_up(requests: pa.Table, counts: pa.Table) -> pa.Table:
-    """A bucket's replies. What it does not have gets the count 0 and no number."""
-    counted = COUNTS.unpack_all(counts["parcel"])
-    entries = pd.Index(hash_of(counted))
-    known = {
-        "count": np.append(counted["count"], 0),
-        "number": np.append(counted["number"], UNNUMBERED),
-        "first": np.zeros(len(entries) + 1, bool),
-    }
-    parcels = [
-        REPLIES.pack(select(known, entries.get_indexer(hash_of(REQUESTS.unpack(parcel.as_py())))))
-        for parcel in requests["parcel"]
-    ]
-    addressed = requests.select(["block", "bucket"])
-    return addressed.append_column("parcel", pa.array(parcels, pa.binary()))
+    """The retained contexts of one bucket and step, as a parcel of its counts."""
+    entries = kinds_entries(contexts["context"].to_numpy(), contexts["kinds"].to_numpy())
+    parcel = COUNTS.pack({**entries, "number": np.full(contexts.num_rows, UNNUMBERED)})
+    return contexts.select(_ADDRESS)[:1].append_column("parcel", pa.array([parcel]))
+
+
+def _texts(documents: DataFrame, ids: Column, counted: Column) -> DataFrame:
+    columns = ids.cast("long"), text_or_empty(), F.coalesce(counted, F.lit(False))
+    return documents.select(*columns).toDF("doc_id", "text", "counted")
+
+
+def _smoothing(descent: _Descent) -> Smoothing:
+    return Smoothing(descent.n_counted, descent.notes[0].agg(F.sum("size")).first()[0] or 0)
 
 
 @dataclass(frozen=True)
@@ -226,10 +302,10 @@ class SuffixTreeModel:
     def fit(
         cls,
         documents: DataFrame,
-        max_depth: int = 4,
+        max_depth: int = MAX_DEPTH,
         *,
-        min_count: int = 20,
-        min_divergence: float = 0.01,
+        min_count: int = MIN_COUNT,
+        min_divergence: float = MIN_DIVERGENCE,
     ) -> SuffixTreeModel:
         """Learn from every row's whole ``text``; null is empty, and a repeated row counts again.
 
@@ -240,29 +316,16 @@ class SuffixTreeModel:
 
         A model of an empty table knows no token, and gives every text the score 0.
         """
-        if min_count < 2:
-            raise ValueError("min_count must be at least 2")
-        tree = Result(documents.sparkSession)
+        texts = _texts(documents, F.lit(None), F.lit(True))
         with staged_work(documents.sparkSession) as result:
-            blocks = _Blocks(documents, F.lit(None), min_count, buckets=None)
-            counts, sizes = [], []
-            # One step for each depth, and a last one that adds up the kinds.
-            for step in range(max_depth + 2):
-                ask = partial(Block.training_requests, step=step, max_depth=max_depth)
-                least = 1 if step == 0 else min_count if step < max_depth else math.inf
-                counted = _count(blocks.ask(ask), blocks.buckets, least)
-                counted, size = materialize_measured(counted, F.sum("size"))
-                blocks.receive(counted.where(F.col("block") != _OWN_BUCKET))
-                own = counted.where(F.col("block") == _OWN_BUCKET)
-                counts.append(own.select(F.lit(step).alias("depth"), "bucket", "parcel"))
-                sizes.append(size or 0)
-            smoothing = Smoothing(blocks.n_tokens, sizes[0])
-            candidates = materialize(_candidates(blocks, max_depth, smoothing, min_divergence))
-            contexts = tree.keep(_retaining_suffixes(candidates, max_depth))
-            retained = contexts.where("retained").groupBy("depth", "bucket")
-            kinds = retained.applyInArrow(_kinds_on_file, f"depth bigint, {PARCEL_SCHEMA}")
-            counts = result.keep(reduce(DataFrame.unionByName, counts[:-1], kinds))
-        return cls(contexts, counts, smoothing, blocks.buckets, max_depth, min_count)
+            descent = _Descent(texts, partial(_count, on_file=True), max_depth, min_count)
+            smoothing = _smoothing(descent)
+            contexts = result.keep(_contexts(_gains(descent, smoothing), max_depth, min_divergence))
+            retained = contexts.where("retained").groupBy(*_ADDRESS)
+            kinds = retained.applyInArrow(_kinds_on_file, _MAIL)
+            pairs = union_all(descent.notes).where(F.col("step") >= 0).drop("size")
+            counts = result.keep(pairs.unionByName(kinds))
+        return cls(contexts, counts, smoothing, descent.buckets, max_depth, min_count)
 
     @property
     def n_training_tokens(self) -> int:
@@ -277,23 +340,41 @@ class SuffixTreeModel:
         token's probability. A null or empty text is its end alone. Rows with null or repeated ids
         are scored like any other, other columns are ignored, and an empty table stays empty.
         """
-        max_depth, smoothing = self.max_depth, self.smoothing
+        texts = _texts(documents, F.col("doc_id"), F.lit(False))
+        look_up = partial(_look_up, counts=self.counts)
+        with staged_work(documents.sparkSession) as result:
+            descent = _Descent(texts, look_up, self.max_depth, self.min_count, self.buckets)
+            return result.keep(descent.scores(descent.replies, self.smoothing))
 
-        def add_up(block: Block, row: pa.Table) -> Iterator[pa.RecordBatch]:
-            ids = row["doc_ids"].combine_chunks().flatten()
-            yield pa.record_batch({"doc_id": ids, **block.scores(max_depth, smoothing)})
 
-        with staged_work(documents.sparkSession) as result:
-            blocks = _Blocks(documents, F.col("doc_id"), self.min_count, self.buckets)
-            size = max(1, blocks.n_tokens) * _REQUEST_BYTES
-            parts = math.ceil(size / (self.buckets * REQUEST_BYTES_PER_TASK))
-            part = F.pmod(F.hash("block"), F.lit(parts))
-            every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-            for depth in range(max_depth + 1):
-                requests = blocks.ask(partial(Block.scoring_requests, step=depth))
-                requests = requests.withColumn("part", part)
-                counts = self.counts.where(F.col("depth") == depth).withColumn("part", every_part)
-                by_bucket = requests.groupBy("bucket", "part")
-                by_bucket = by_bucket.cogroup(counts.groupBy("bucket", "part"))
-                blocks.receive(materialize(by_bucket.applyInArrow(_look_up, _ADDRESSED)))
-            return result.keep(blocks.apply(add_up, _SCORES))
+def fit_and_score(
+    documents: DataFrame,
+    training: Column,
+    max_depth: int = MAX_DEPTH,
+    *,
+    min_count: int = MIN_COUNT,
+    min_divergence: float = MIN_DIVERGENCE,
+) -> DataFrame:
+    """Score all rows with a model of those for which ``training`` is true; add ``train_tokens``.
+
+    The scores and the handling of odd input are those of ``SuffixTreeModel``, for half the work:
+    the other rows ride along with the counting as pairs with the count 0, and no model is kept.
+    """
+    texts = _texts(documents, F.col("doc_id"), training)
+    with staged_work(documents.sparkSession) as result:
+        descent = _Descent(texts, partial(_count, on_file=False), max_depth, min_count)
+        smoothing, back = _smoothing(descent), descent.back
+        gains = _gains(descent, smoothing)
+        retained = _contexts(gains, max_depth, min_divergence).where("retained")
+
+        def tell(told: pa.Table, contexts: pa.Table) -> pa.Table:
+            asked = by_sender(GAINS, told["parcel"])
+            entry = pd.Index(contexts["context"].to_numpy()).get_indexer(asked["context"])
+            kinds = np.append(contexts["kinds"].to_numpy(), 0)[entry]
+            replies = {"count": kinds, "number": 0 * kinds, "first": np.zeros(len(kinds), bool)}
+            return _reply(back, told, asked["sender"], replies)
+
+        met = gains.groupBy(*_ADDRESS).cogroup(retained.groupBy(*_ADDRESS))
+        verdicts = materialize(back.deliver(met.applyInArrow(tell, _MAIL)))
+        scores = descent.scores(descent.replies.where("step > 0").union(verdicts), smoothing)
+        return result.keep(scores.withColumn("train_tokens", F.lit(smoothing.total).cast("long")))

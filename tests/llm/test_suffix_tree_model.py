@@ -6,9 +6,10 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from scholarweave.llm import queries, suffix_tree_model
-from scholarweave.llm.suffix_tree_model import SuffixTreeModel
+from scholarweave.llm.suffix_tree_model import SuffixTreeModel, fit_and_score
 from tests.comparing import rows_of
 from tests.llm import brute_force, corpora
 
@@ -51,6 +52,16 @@ def test_scores_equal_the_plain_model_across_blocks(spark, monkeypatch):
     assert sum(row.score for row in chants) > 0.6 * sum(row.base_score for row in chants)
 
 
+@pytest.mark.usefixtures("relays")
+def test_unseen_texts_ride_along_through_relays(spark):
+    chance = random.Random(9)
+    texts = list(enumerate([*(_chant(chance) for _ in range(200)), *corpora.ODD_TEXTS * 2]))
+    plain = brute_force.SuffixTree((text for n, text in texts if n % 3), depth=3, min_count=5)
+    documents = corpora.with_clashing_columns(corpora.table(spark, texts), "score", "counted")
+    training = F.when(F.col("doc_id") % 3 > 0, True)
+    _assert_scores(fit_and_score(documents, training, 3, min_count=5).collect(), texts, plain)
+
+
 def test_a_context_needs_no_more_occurrences_in_a_large_corpus(spark):
     # Made-up text: in 600,000 tokens of filler, two phrases occur 20 times each and one 19 times.
     phrases = ["red fox runs far north", "old fox runs far south", "shy owl sleeps"]
@@ -68,7 +79,7 @@ def test_empty_tables_and_null_ids(spark):
     empty = corpora.table(spark, [])
     model = SuffixTreeModel.fit(empty)
     assert model.n_training_tokens == 0
-    assert model.score(empty).collect() == []
+    assert model.score(empty).collect() == fit_and_score(empty, F.lit(True)).collect() == []
     assert rows_of(model.score(corpora.table(spark, [(None, "a b")]))) == [(None, 3, 0, 0.0, 0.0)]
 
 
