@@ -52,6 +52,11 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return heads, np.diff(heads, append=len(values))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of numbers that are not negative. Narrow types sort fastest."""
+    return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
+
+
 def ranges_of_size(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Divide the stretches between ``offsets`` into ranges that hold about ``size`` elements."""
     heads, _ = runs_of(offsets[:-1] // size)

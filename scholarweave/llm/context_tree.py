@@ -10,15 +10,15 @@ Blocks put their questions to the buckets in steps. Step d asks for the pairs of
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scholarweave.llm.arrays import run_starts
-from scholarweave.llm.parcels import Layout, Records, bucket_of, select
+from scholarweave.llm.arrays import run_starts, stable_order
+from scholarweave.llm.parcels import Layout, Records, select
 from scholarweave.llm.words import Words, chain
 
 # The number of the empty context, and of whatever has none: a rare pair, an unknown token.
@@ -29,25 +29,35 @@ END, _END_CODE = np.uint64(1), 0
 
 COUNTS = Layout(context=np.int64, token=np.int64, count=np.int64, number=np.int64)
 REQUESTS = Layout(context=np.int64, token=np.int64, count=np.int32, sender=np.int32)
-# Of all blocks that have a counted pair, one is told that it is the ``first``.
-REPLIES = Layout(count=np.int64, number=np.int64, first=np.bool_, sender=np.int32)
-GAINS = Layout(
-    context=np.int64,
-    parent=np.int64,
-    total=np.int64,
-    kinds=np.int32,
-    gain=np.float64,
-    sender=np.int32,
-)
-# The columns of a written level, and the fields of ``Level`` that each holds.
-LEVEL_COLUMNS = {
-    "by_code": Layout(vocabulary=np.int64),
-    "by_context": Layout(contexts=np.int64, totals=np.int64),
-    "by_pair": Layout(states=np.int32, codes=np.int32),
-    "by_token": Layout(pair=np.int32, counted=np.bool_),
-    "by_parent": Layout(parents=np.int64, parent_kinds=np.int32),
-    "by_word": Layout(word_counts=np.int64),
-}
+# Of all blocks that have a counted pair, one is told that it is the ``first``. A block is ``alone``
+# with a pair if no other has anything to add to it, or to learn from it.
+REPLIES = Layout(count=np.int64, number=np.int64, first=np.bool_, alone=np.bool_, sender=np.int32)
+GAINS = Layout(context=np.int64, parent=np.int64, total=np.int64, kinds=np.int64, gain=np.float32)
+
+_VOCABULARY = Layout(token=np.uint64)
+_TEXT = Layout(code=np.int32, counted=np.bool_)
+
+
+def pack_block(block: list[pa.RecordBatch]) -> dict[str, list]:
+    """Slices with ``text`` and ``counted`` as one row: the distinct tokens, and which each is."""
+    hashes, counted = [np.full(1, END)], []
+    for rows in block:
+        words = Words.of(pc.ascii_lower(rows["text"]))
+        hashes.append(np.insert(words.hashes(), words.offsets[1:], END))
+        counted.append(np.repeat(rows["counted"].to_numpy(False), np.diff(words.offsets) + 1))
+    (codes, vocabulary), counted = pd.factorize(np.concatenate(hashes)), np.concatenate(counted)
+    return {
+        "vocabulary": [_VOCABULARY.pack({"token": vocabulary})],
+        "codes": [_TEXT.pack({"code": codes[1:], "counted": counted})],
+        "size": [len(counted)],
+        "counted": [counted.sum()],
+    }
+
+
+def home_of(values: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash or number, in a type that also holds the sum of two."""
+    values = values.view(np.uint64)
+    return (values - values // buckets * buckets).astype(np.min_scalar_type(2 * buckets))
 
 
 def hash_of(pairs: Records) -> np.ndarray:
@@ -63,7 +73,7 @@ def kinds_entries(contexts: np.ndarray, kinds: np.ndarray) -> Records:
 def by_sender(layout: Layout, parcels: pa.ChunkedArray) -> Records:
     """Records in order of their senders, and as they were sent, however they have travelled."""
     records = layout.unpack_all(parcels)
-    return select(records, np.argsort(records["sender"], kind="stable"))
+    return select(records, stable_order(records["sender"]))
 
 
 def count_pairs(requests: Records, least: float) -> tuple[Records, Records]:
@@ -74,7 +84,8 @@ def count_pairs(requests: Records, least: float) -> tuple[Records, Records]:
     ranks = np.full(len(keys), UNNUMBERED, np.int64)
     # Small numbers for the commonest compress best.
     ranks[frequent[np.argsort(-counts[frequent], kind="stable")]] = np.arange(len(frequent)) + 1
-    replies = {"count": counts[entry], "number": ranks[entry]}
+    alone = np.bincount(entry) == 1
+    replies = {"count": counts[entry], "number": ranks[entry], "alone": alone[entry]}
     first = (np.diff(np.maximum.accumulate(entry), prepend=-1) > 0) & (replies["count"] > 0)
     return select({**requests, **replies}, np.flatnonzero(first)), {**replies, "first": first}
 
@@ -99,98 +110,44 @@ class Smoothing:
 class Level:
     """The tokens of a block that have a frequent context of one depth.
 
-    The suffix of a frequent context is frequent too, so a level holds all that the next one needs.
+    The suffix of a frequent context is frequent too, so they are all in the level above as well.
     """
 
     depth: int
-    # The token of each code: its hash at first, and its number once the words have been counted.
-    vocabulary: np.ndarray
-    # The distinct contexts, and how often the training text has them.
+    # The distinct contexts, how often the training text has them, and if this block was the first.
     contexts: np.ndarray
     totals: np.ndarray
-    # For each distinct pair, which of those contexts it has, and the code of its token.
+    owned: np.ndarray
+    # For each distinct pair: which context it has, the code of its token, its count in the block,
+    # and its counterpart in the level above, which has the shorter context.
     states: np.ndarray
     codes: np.ndarray
-    # For each token, which pair it is, and whether the model learns from it.
+    counts: np.ndarray
+    shorter: np.ndarray
+    # The pairs that the block has to ask about, and the tokens that their codes stand for.
+    asked: np.ndarray
+    vocabulary: np.ndarray
+    # For each token: its place in the level above, which pair it is, and if the model learns it.
+    at: np.ndarray
     pair: np.ndarray
     counted: np.ndarray
-    # The contexts of the level above, and for how many of their pairs this block is the first.
-    parents: np.ndarray
-    parent_kinds: np.ndarray
-    # At the root, once they are known, how often the training text has each word.
-    word_counts: np.ndarray
-
-    @classmethod
-    def root(cls, block: list[pa.RecordBatch]) -> Level:
-        """The level of the empty context, for slices with ``text`` and ``counted``."""
-        hashes, counted = [np.full(1, END)], []
-        for rows in block:
-            words = Words.of(pc.ascii_lower(rows["text"]))
-            hashes.append(np.insert(words.hashes(), words.offsets[1:], END))
-            counted.append(np.repeat(rows["counted"].to_numpy(False), np.diff(words.offsets) + 1))
-        pair, vocabulary = pd.factorize(np.concatenate(hashes).view(np.int64))
-        one, codes = np.full(1, ROOT), np.arange(len(vocabulary))
-        tokens, none = (pair[1:], np.concatenate(counted)), one[:0]
-        return cls(0, vocabulary, one, one, 0 * codes, codes, *tokens, none, none, none)
-
-    @classmethod
-    def unpack(cls, row: pa.Table) -> Level:
-        """The level in a row that ``pack`` made."""
-        fields = {}
-        for name, layout in LEVEL_COLUMNS.items():
-            fields |= layout.unpack_all(row[name])
-        return cls(row["depth"][0].as_py(), **fields)
-
-    def pack(self) -> dict[str, list]:
-        """The level as one row."""
-        packed = {name: [layout.pack(vars(self))] for name, layout in LEVEL_COLUMNS.items()}
-        return {"depth": [self.depth], **packed}
-
-    def pairs(self) -> Records:
-        """The distinct pairs."""
-        return {"context": self.contexts[self.states], "token": self.vocabulary[self.codes]}
-
-    def requests(self) -> Iterator[tuple[int, Records]]:
-        """By step: this level's pairs with their counts, and the kinds of the level above."""
-        counts = np.bincount(self.pair[self.counted], minlength=len(self.codes))
-        yield self.depth, {**self.pairs(), "count": counts}
-        if self.depth > 1:
-            yield 1 - self.depth, kinds_entries(self.parents, self.parent_kinds)
-
-    def below(self, replies: Records, min_count: float) -> tuple[Level, np.ndarray]:
-        """The next level, and for each of its tokens the place in this one.
-
-        Each frequent pair becomes the context of the token after it.
-        """
-        counts, numbers = replies["count"], replies["number"]
-        going_on = self.codes != _END_CODE if self.depth else True
-        frequent = np.flatnonzero((counts >= min_count) & going_on)
-        frequent = frequent[np.argsort(numbers[frequent])]
-        state_of_pair = np.full(len(counts), -1, np.int32)
-        state_of_pair[frequent] = np.arange(len(frequent))
-        states = state_of_pair[self.pair]
-        at = np.flatnonzero(states >= 0)
-        bits = len(self.vocabulary).bit_length()
-        keys = states[at].astype(np.int64) << bits
-        # The end of the block's last text stands before its first text.
-        at += 1
-        at[-1:] %= len(self.pair)
-        keys, pair = _distinct(keys | self.codes[self.pair[at]])
-        codes = (keys & (2**bits - 1)).astype(np.int32)
-        # Words that are no longer needed are blanked, and then take no room.
-        vocabulary = np.zeros_like(self.vocabulary)
-        vocabulary[codes] = self.vocabulary[codes]
-        kinds = np.bincount(self.states[replies["first"]], minlength=len(self.contexts))
-        contexts, pairs = (numbers[frequent], counts[frequent]), (np.int32(keys >> bits), codes)
-        tokens, above = (pair, self.counted[at]), (self.contexts, kinds)
-        return Level(self.depth + 1, vocabulary, *contexts, *pairs, *tokens, *above, kinds[:0]), at
+
+    def homes(self, buckets: int) -> np.ndarray:
+        """The bucket of each pair that is asked about."""
+        of_context, of_token = home_of(self.contexts, buckets), home_of(self.vocabulary, buckets)
+        sums = (of_context.take(self.states) + of_token.take(self.codes)).take(self.asked)
+        return np.minimum(sums, sums - buckets)
 
 
 @dataclass(frozen=True)
 class Block:
-    """A row with a written level, and the replies from there on as rows ``(step, parcel)``.
+    """A row of ``pack_block`` with its replies so far, as rows ``(step, parcel)``.
 
-    Replies do not repeat what was asked: a block works its requests out again, in the same order.
+    Replies do not repeat what was asked: a block works its levels out again, in the same order.
+    That costs time, but a written level would soon be larger than the block itself.
+
+    A rare pair that no other block has can only be extended here, so its longer pairs are not asked
+    about, unless the buckets are to have every pair ``on_file``.
     """
 
     row: pa.Table
@@ -198,94 +155,141 @@ class Block:
     buckets: int
     min_count: int
     max_depth: int
+    on_file: bool
 
-    def counted_root(self) -> Level:
-        """The root with the numbers and counts of its words, in place of their hashes."""
-        root = Level.unpack(self.row)
-        replies = self._replies_to(root.pairs(), 0)
-        return replace(root, vocabulary=replies["number"], word_counts=replies["count"])
+    def requests(self, depth: int) -> Iterator[tuple[int, Records, np.ndarray]]:
+        """Steps with their requests and buckets: the pairs of one depth, with their counts here.
 
-    def level(self, depth: int) -> Level:
-        """The written level or a deeper one."""
-        level = Level.unpack(self.row)
+        With the last depth go all contexts, counting the pairs for which this block is the first.
+        """
+        level, is_last = self._root(), depth == self.max_depth
         while level.depth < depth:
-            least = self.min_count if level.depth < self.max_depth else np.inf
-            level, _ = level.below(self._answered(level), least)
-        return level
-
-    def gains(self, smoothing: Smoothing) -> Iterator[tuple[int, Records]]:
-        """By depth and context, the ``GAINS`` of the pairs for which this block is the first.
+            replies = self._answered(level)
+            if is_last and level.depth:
+                yield self._kinds_request(level, level.states[replies["first"]])
+            level = self._below(level, replies)
+        if is_last:
+            # The buckets report the pairs that they are asked about.
+            unasked = level.counts > 0
+            unasked[level.asked] = False
+            yield self._kinds_request(level, level.states[unasked])
+        contexts, tokens = level.contexts[level.states], level.vocabulary[level.codes]
+        pairs = {"context": contexts, "token": tokens, "count": level.counts}
+        yield depth, select(pairs, level.asked), level.homes(self.buckets)
+
+    def gains(self, smoothing: Smoothing) -> Iterator[tuple[int, Records, np.ndarray]]:
+        """The same with the ``GAINS`` of those pairs. A context's owner adds what else is known.
 
         Summed over all blocks, ``gain`` is a context's divergence from its parent times its total.
         """
-        root = Level.unpack(self.row)
-        probability = smoothing.at_root(root.word_counts - 1)
-        context_of_pair = root.contexts[root.states]
-        for level, replies, kinds, _, shorter in self._descend(root):
-            others, above = replies["count"] - 1, probability[shorter]
-            kinds = np.maximum(kinds[level.states] - (others == 0), 1)
-            probability = (others + kinds * above) / (level.totals[level.states] - 1 + kinds)
-            size, first = len(level.contexts), np.flatnonzero(replies["first"])
-            parents = np.empty(size, np.int64)
-            parents[level.states] = context_of_pair[shorter]
-            context_of_pair = level.contexts[level.states]
-
-            states, counts = level.states[first], replies["count"][first]
-            gains = counts * np.log(probability[first] / above[first])
-            sums = {
-                "context": level.contexts,
-                "parent": parents,
-                "total": np.bincount(states, counts, size),
-                "kinds": np.bincount(states, minlength=size),
-                "gain": np.bincount(states, gains, size),
-            }
-            yield level.depth, sums
+        levels = self._descend()
+        above, replies = next(levels)
+        probability = smoothing.at_root(replies["count"] - 1)
+        for level, replies in levels:
+            others, shorter = replies["count"] - 1, probability[level.shorter]
+            kinds = self._kinds(level)
+            weight = np.maximum(kinds[level.states] - (others == 0), 1)
+            probability = (others + weight * shorter) / (level.totals[level.states] - 1 + weight)
+            first = np.flatnonzero(replies["first"])
+            gains = replies["count"][first] * np.log(probability[first] / shorter[first])
+            gains = np.bincount(level.states[first], gains, len(level.contexts))
+
+            example = np.searchsorted(level.states, np.arange(len(level.contexts)))
+            parents, above = above.contexts[above.states[level.shorter[example]]], level
+            facts = {"parent": parents, "total": level.totals, "kinds": kinds}
+            sums = {name: values * level.owned for name, values in facts.items()}
+            sums |= {"context": level.contexts, "gain": gains}
+            sums = select(sums, np.flatnonzero(level.owned | (gains != 0)))
+            yield -level.depth, sums, home_of(sums["context"], self.buckets)
 
     def scores(self, smoothing: Smoothing) -> Mapping[str, np.ndarray]:
         """For each text its tokens, the known ones, and its scores without and with contexts."""
-        root = Level.unpack(self.row)
-        probability, ends = smoothing.at_root(root.word_counts), root.pair == _END_CODE
-        text = np.cumsum(ends, dtype=np.int32) - ends
+        levels = self._descend()
+        root, replies = next(levels)
+        probability, ends = smoothing.at_root(replies["count"]), root.pair == _END_CODE
+        text = np.cumsum(ends) - ends
         sums = {
             "n_tokens": np.bincount(text),
-            "n_known": np.bincount(text, (root.word_counts > 0)[root.pair]).astype(np.int64),
+            "n_known": np.bincount(text, (replies["count"] > 0)[root.pair]).astype(np.int64),
             "base_score": np.bincount(text, np.log10(probability)[root.pair]),
         }
         score = sums["base_score"].copy()
-        for level, replies, kinds, at, shorter in self._descend(root):
+        for level, replies in levels:
             # Here only retained contexts have their kinds on file.
-            above, kinds, text = probability[shorter], kinds[level.states], text[at]
-            mixed = (replies["count"] + kinds * above) / (level.totals[level.states] + kinds)
-            probability = np.where(kinds > 0, mixed, above)
-            score += np.bincount(text, np.log10(probability / above)[level.pair], len(score))
+            shorter, kinds = probability[level.shorter], self._kinds(level)[level.states]
+            mixed = (replies["count"] + kinds * shorter) / (level.totals[level.states] + kinds)
+            probability, text = np.where(kinds > 0, mixed, shorter), text[level.at]
+            score += np.bincount(text, np.log10(probability / shorter)[level.pair], len(score))
         return {**sums, "score": score}
 
-    def _descend(self, level: Level) -> Iterator[tuple]:
-        """Each deeper level with its replies, its contexts' kinds, and its links to the one above.
+    def _kinds_request(self, level: Level, states: np.ndarray) -> tuple[int, Records, np.ndarray]:
+        entries = kinds_entries(level.contexts, np.bincount(states, minlength=len(level.contexts)))
+        return -level.depth, entries, home_of(level.contexts, self.buckets)
 
-        Those are each token's place there, and each pair's counterpart with the shorter context.
-        """
-        replies = self._answered(level)
+    def _descend(self) -> Iterator[tuple[Level, Records]]:
+        level = self._root()
+        yield level, (replies := self._answered(level))
         while level.depth < self.max_depth:
-            pair_above, (level, at) = level.pair, level.below(replies, self.min_count)
-            shorter = np.empty(len(level.codes), np.int32)
-            shorter[level.pair] = pair_above[at]
-            replies = self._answered(level)
-            kinds = self._replies_to(kinds_entries(level.contexts, level.totals), -level.depth)
-            yield level, replies, kinds["count"], at, shorter
+            level = self._below(level, replies)
+            yield level, (replies := self._answered(level))
+
+    def _root(self) -> Level:
+        hashes = _VOCABULARY.unpack_all(self.row["vocabulary"])["token"].view(np.int64)
+        pair, counted = _TEXT.unpack_all(self.row["codes"]).values()
+        one, codes = np.full(1, ROOT), np.arange(len(hashes))
+        pair = pair.astype(np.int64)
+        pairs = 0 * codes, codes, np.bincount(pair[counted], minlength=len(codes)), codes
+        return Level(0, one, one, one, *pairs, codes, hashes, codes[:0], pair, counted)
+
+    def _below(self, level: Level, replies: Records) -> Level:
+        """The next level, in which each frequent pair is the context of the token after it."""
+        totals, numbers = replies["count"], replies["number"]
+        frequent = np.flatnonzero(totals >= self.min_count)
+        frequent = frequent[level.codes[frequent] != _END_CODE] if level.depth else frequent
+        frequent = frequent[np.argsort(numbers[frequent])]
+        state_of_pair = np.full(len(totals), -1, np.int32)
+        state_of_pair[frequent] = np.arange(len(frequent))
+        # The end of the block's last text stands before its first text.
+        states = np.roll(state_of_pair.take(level.pair), 1)
+        at = np.flatnonzero(states >= 0)
 
-    def _answered(self, level: Level) -> Records:
-        if level.depth:
-            return self._replies_to(level.pairs(), level.depth)
-        nobody = np.zeros(len(level.codes), bool)
-        return {"count": level.word_counts, "number": level.vocabulary, "first": nobody}
+        bits = len(totals).bit_length()
+        keys, pair = _distinct(states.take(at).astype(np.int64) << bits | level.pair.take(at))
+        shorter, counted = keys & (2**bits - 1), level.counted.take(at)
+        counts = np.bincount(pair[counted], minlength=len(keys))
+        unsettled = ~replies["alone"] | (totals >= self.min_count) | self.on_file
+        return Level(
+            level.depth + 1,
+            *(numbers[frequent], totals[frequent], replies["first"][frequent]),
+            *(keys >> bits, level.codes.take(shorter), counts, shorter),
+            np.flatnonzero(unsettled.take(shorter)),
+            level.vocabulary if level.depth else numbers,
+            *(at, pair, counted),
+        )
 
-    def _replies_to(self, requests: Records, step: int) -> Records:
-        replies = dict(REPLIES.unpack_all(self.replies.filter(pc.field("step") == step)["parcel"]))
-        asked = np.argsort(bucket_of(hash_of(requests), self.buckets), kind="stable")
-        places = np.empty_like(asked)
-        places[asked] = np.argsort(replies.pop("sender"), kind="stable")
-        return select(replies, places)
+    def _answered(self, level: Level) -> Records:
+        """The replies for every pair, including those that the block can give itself."""
+        own = level.counts
+        known = {"count": own.copy(), "number": np.full_like(own, UNNUMBERED)}
+        known |= {"first": own > 0, "alone": np.ones(len(own), bool)}
+        replies, places = self._replies_to(level.homes(self.buckets), level.depth)
+        places = level.asked.take(places)
+        for name, values in known.items():
+            values[places] = replies[name]
+        return known
+
+    def _kinds(self, level: Level) -> np.ndarray:
+        replies, places = self._replies_to(home_of(level.contexts, self.buckets), -level.depth)
+        kinds = np.empty(len(places), np.int64)
+        kinds[places] = replies["count"]
+        return kinds
+
+    def _replies_to(self, homes: np.ndarray, step: int) -> tuple[Records, np.ndarray]:
+        """The replies of a step, and which of the requests to these buckets each one answers."""
+        mail = self.replies["parcel"].filter(pc.equal(self.replies["step"], step))
+        replies, places = REPLIES.unpack_all(mail), np.empty(len(homes), np.int64)
+        places[stable_order(replies["sender"])] = stable_order(homes)
+        return replies, places
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -293,12 +297,14 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits < 64:
         # Sorting keys with their places in the low bits is several times faster than argsort.
-        keys = np.sort(keys << bits | np.arange(len(keys)))
-        keys, order = keys >> bits, keys & (2**bits - 1)
+        order = keys << bits | np.arange(len(keys))
+        order.sort()
+        keys = order >> bits
+        order &= 2**bits - 1
     else:
         order = np.argsort(keys)
         keys = keys[order]
     starts = run_starts(keys)
     which = np.empty(len(keys), np.int32)
     which[order] = np.cumsum(starts, dtype=np.int32) - 1
-    return keys[starts], which
+    return keys.take(np.flatnonzero(starts)), which.astype(np.int64)

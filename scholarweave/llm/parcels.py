@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarweave.llm.arrays import runs_of
+from scholarweave.llm.arrays import runs_of, stable_order
 
 Records = Mapping[str, np.ndarray]
 
@@ -68,30 +68,33 @@ class Layout:
 
     def pack(self, records: Records) -> bytes:
         """Records as one value."""
-        return _compressed(zstandard.ZstdCompressor(level=1), self._split(records, slice(None)))
+        return _compressed(zstandard.ZstdCompressor(level=1), *self._split(records, slice(None)))
 
     def unpack_all(self, parcels: pa.ChunkedArray) -> Records:
         """The records of a column of values."""
-        decompressor = zstandard.ZstdDecompressor()
-        contents = (decompressor.decompressobj().decompress(p.as_buffer()) for p in parcels)
-        width = sum(kind.itemsize for kind in self._types.values())
-        # Each content has as many bytes for every byte of a record as it has records.
-        parts = [np.frombuffer(content, np.uint8).reshape(width, -1) for content in contents]
-        records, start, parts = {}, 0, parts or [np.empty((width, 0), np.uint8)]
-        for name, kind in self._types.items():
-            fields = (part[start : start + kind.itemsize] for part in parts)
-            planes = np.concatenate([f.reshape(self._planes(kind), -1) for f in fields], axis=1)
-            records[name] = np.stack(planes, axis=1).ravel().view(kind)
-            start += kind.itemsize
+        decompress = zstandard.ZstdDecompressor().decompress
+        contents = [np.frombuffer(decompress(parcel.as_buffer()), np.uint8) for parcel in parcels]
+        widths = [content[: len(self._types)].tolist() for content in contents]
+        counts = [(len(c) - len(w)) // sum(w) for c, w in zip(contents, widths, strict=True)]
+        records = {name: np.zeros(sum(counts), kind) for name, kind in self._types.items()}
+        fields, start = [_planes_of(values) for values in records.values()], 0
+        for content, used, count in zip(contents, widths, counts, strict=True):
+            at = len(used)
+            for planes, width in zip(fields, used, strict=True):
+                for plane in planes[:width]:
+                    end = at + count * plane.itemsize
+                    plane[start : start + count], at = content[at:end].view(plane.dtype), end
+            start += count
         return records
 
     def deal(self, records: Records, bucket: np.ndarray) -> pa.RecordBatch:
         """``(bucket, parcel)`` for each bucket that gets records. They keep their order."""
-        order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+        order = stable_order(bucket)
         heads, _ = runs_of(bucket[order])
-        compressor, planes = zstandard.ZstdCompressor(level=1), self._split(records, order)
+        compressor = zstandard.ZstdCompressor(level=1)
+        widths, planes = self._split(records, order)
         parcels = [
-            _compressed(compressor, [plane[start:end] for plane in planes])
+            _compressed(compressor, widths, [plane[start:end] for plane in planes])
             for start, end in pairwise([*heads.tolist(), len(order)])
         ]
         return pa.record_batch(
@@ -101,23 +104,34 @@ class Layout:
             }
         )
 
-    def _split(self, records: Records, order: np.ndarray | slice) -> list[np.ndarray]:
-        """Bytes of equal weight together, where they compress best, as one row for each record."""
-        planes = []
+    def _split(self, records: Records, order: np.ndarray | slice) -> tuple[bytes, list[np.ndarray]]:
+        """How many bytes each field needs, and the planes that hold them."""
+        widths, planes = [], []
         for name, kind in self._types.items():
-            values, count = np.ascontiguousarray(records[name][order], kind), self._planes(kind)
-            parts = values.view(np.uint8).reshape(-1, count, kind.itemsize // count)
-            planes += map(np.ascontiguousarray, parts.swapaxes(0, 1))
-        return planes
+            values, width = np.ascontiguousarray(records[name], kind), kind.itemsize
+            if kind.kind == "i":
+                largest = int(values.view(f"<u{width}").max(initial=1))
+                width = (largest.bit_length() + 7) // 8
+            widths.append(width)
+            planes += (np.ascontiguousarray(plane)[order] for plane in _planes_of(values)[:width])
+        return bytes(widths), planes
+
 
-    @staticmethod
-    def _planes(kind: np.dtype) -> int:
-        """Hashes and fractions repeat whole or not at all, so only signed integers are split."""
-        return kind.itemsize if kind.kind == "i" else 1
+def _planes_of(values: np.ndarray) -> list[np.ndarray]:
+    """Bytes of equal weight together, where they compress best, from the lowest up.
+
+    Hashes and fractions repeat whole or not at all, so only signed integers are split.
+    """
+    if values.dtype.kind != "i":
+        return [values]
+    return list(values.view(np.uint8).reshape(-1, values.itemsize).T)
 
 
-def _compressed(compressor: zstandard.ZstdCompressor, planes: list[np.ndarray]) -> bytes:
-    stream, packed = compressor.compressobj(sum(plane.size for plane in planes)), []
+def _compressed(
+    compressor: zstandard.ZstdCompressor, widths: bytes, planes: list[np.ndarray]
+) -> bytes:
+    stream = compressor.compressobj(len(widths) + sum(plane.nbytes for plane in planes))
+    packed = [stream.compress(widths)]
     for plane in planes:
         packed += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*packed, stream.flush()])
@@ -136,7 +150,7 @@ class Exchange:
     @classmethod
     def to(cls, layout: Layout, buckets: int) -> Exchange:
         """The exchange with the fewest hops that ``FAN_OUT`` allows, all equally wide."""
-        hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+        hops = next(hops for hops in range(1, 32) if FAN_OUT**hops >= buckets)
         width = math.ceil(buckets ** (1 / hops))
         return cls(layout, tuple(width**hop for hop in reversed(range(hops))))
 

@@ -31,24 +31,24 @@ from scholarweave.llm.arrays import in_blocks
 from scholarweave.llm.context_tree import (
     COUNTS,
     GAINS,
-    LEVEL_COLUMNS,
     REPLIES,
     REQUESTS,
     UNNUMBERED,
     Block,
-    Level,
     Smoothing,
     by_sender,
     count_pairs,
     hash_of,
+    home_of,
     kinds_entries,
+    pack_block,
 )
-from scholarweave.llm.corpus import Result, narrow_side, staged_work, text_or_empty
+from scholarweave.llm.corpus import narrow_side, staged_work, text_or_empty
 from scholarweave.llm.parcels import (
     PARCEL_SCHEMA,
     Exchange,
+    Layout,
     Records,
-    bucket_of,
     buckets_for,
     select,
     with_constant,
@@ -64,9 +64,10 @@ REQUEST_BYTES_PER_TASK = 32 * 2**20
 
 # A token causes about one request per depth, which takes up to about this much when packed.
 _REQUEST_BYTES = 8
-_LEVEL = ", ".join(["depth bigint", *(f"{name} binary" for name in LEVEL_COLUMNS)])
-_BLOCK = f"{_LEVEL}, doc_ids array<bigint>, block bigint"
-_TOKENIZED = f"{_BLOCK}, task bigint, size bigint, counted bigint"
+_BLOCKS = (
+    "vocabulary binary, codes binary, size long, counted long, "
+    "doc_ids array<long>, block long, task long"
+)
 _MAIL = f"{PARCEL_SCHEMA}, step bigint"
 _ADDRESS = ["bucket", "step"]
 _CONTEXTS = "context long, parent long, kinds long, retained boolean, bucket int, step long"
@@ -76,10 +77,8 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for number, block in enumerate(in_blocks(batches, block_bytes)):
         ids = pa.array([pa.Table.from_batches(block)["doc_id"].to_pylist()], pa.list_(pa.int64()))
-        root, task = Level.root(block), TaskContext.get().partitionId()
-        sizes = {"size": [len(root.pair)], "counted": [root.counted.sum()]}
-        names = {"doc_ids": ids, "block": [number], "task": [task]}
-        yield pa.record_batch(root.pack() | names | sizes)
+        names = {"doc_ids": ids, "block": [number], "task": [TaskContext.get().partitionId()]}
+        yield pa.record_batch(pack_block(block) | names)
 
 
 def _mail(
@@ -95,128 +94,118 @@ def _reply(back: Exchange, asked: pa.Table, senders: np.ndarray, replies: Record
     return pa.table(_mail(back, replies, bucket, senders, step))
 
 
-class _Descent:
-    """Documents as tokenized blocks that have asked the buckets at every depth.
-
-    ``answer`` turns the requests of one depth into mail. Rows of it that have a ``size`` are no
-    replies, but what a bucket has to say about itself; they become the ``notes``.
-    """
+class _Blocks:
+    """Documents as a table of tokenized blocks, with the buckets' replies about their pairs."""
 
     def __init__(
         self,
         texts: DataFrame,
-        answer: Callable[[_Descent, DataFrame, int], DataFrame],
         max_depth: int,
         min_count: int,
         buckets: int | None = None,
+        on_file: bool = False,
     ):
         if min_count < 2 or max_depth < 1:
             raise ValueError("min_count must be at least 2, and max_depth at least 1")
-        spark, self._answer = texts.sparkSession, answer
-        self.max_depth, self.min_count = max_depth, min_count
-        self._tables, self.notes = Result(spark), []
-        with staged_work(spark):
-            blocks = texts.mapInArrow(partial(_tokenize, block_bytes=BLOCK_BYTES), _TOKENIZED)
-            measures = F.array(F.sum("size"), F.sum("counted"), F.max("task"), F.max("block"))
-            blocks, measures = materialize_measured(blocks, measures)
-            self.n_tokens, self.n_counted, last_task, last_block = (n or 0 for n in measures)
-            blocks = blocks.withColumn("block", F.col("block") * (last_task + 1) + F.col("task"))
-            self.buckets = buckets or buckets_for(self.n_tokens)
-            self.back = Exchange.to(REPLIES, (last_task + 1) * (last_block + 1))
-            roots = self._carried(blocks, self._ask(blocks, 0), Block.counted_root)
-            self.roots = self._tables.keep(roots)
-        # The first level holds nearly every token, and is cheaper to work out again than to write.
-        with staged_work(spark):
-            level, replies = self.roots, [self._ask(self.roots, 1)]
-            for depth in range(2, max_depth + 2):
-                deeper = partial(Block.level, depth=depth)
-                level = materialize(self._carried(level, replies[-1], deeper))
-                replies.append(self._ask(level, depth))
-        self.replies = union_all(replies)
-
-    def apply(
-        self,
-        blocks: DataFrame,
-        replies: DataFrame | None,
-        work: Callable[[Block], Iterator[pa.RecordBatch]],
-        schema: str,
-    ) -> DataFrame:
-        """The rows that ``work`` makes of each block, with the replies to it if any are needed."""
-        settings = self.buckets, self.min_count, self.max_depth
+        blocks = texts.mapInArrow(partial(_tokenize, block_bytes=BLOCK_BYTES), _BLOCKS)
+        measures = F.array(F.sum("size"), F.sum("counted"), F.max("task") + 1, F.max("block") + 1)
+        blocks, measures = materialize_measured(blocks, measures)
+        self.n_tokens, self.n_counted, tasks, blocks_per_task = (n or 0 for n in measures)
+        self._blocks = blocks.withColumn("block", F.col("block") * tasks + F.col("task"))
+        self.buckets = buckets or buckets_for(self.n_tokens)
+        self.max_depth, self.min_count, self.on_file = max_depth, min_count, on_file
+        self.back = Exchange.to(REPLIES, max(1, tasks * blocks_per_task))
+        self.replies: list[DataFrame] = []
+
+    def send(self, layout: Layout, records_of: Callable, *kinds: DataFrame) -> DataFrame:
+        """What every block has for the buckets, as it arrives there."""
+        out = Exchange.to(layout, self.buckets)
 
-        def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for place in range(batch.num_rows):
-                    yield from work(Block(pa.table(batch.slice(place, 1)), None, *settings))
+        def deal(block: Block) -> Iterator[pa.RecordBatch]:
+            for step, records, homes in records_of(block):
+                yield _mail(out, records, block.row["block"][0].as_py(), homes, step)
 
-        def with_replies(row: pa.Table, mail: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(work(Block(row, mail, *settings)))
+        return out.deliver(self._apply(deal, _MAIL, *kinds))
 
-        if replies is None:
-            return blocks.mapInArrow(alone, schema)
-        addressed = replies.withColumn("block", F.col("bucket").cast("long")).groupBy("block")
-        return blocks.groupBy("block").cogroup(addressed).applyInArrow(with_replies, schema)
+    def requests(self, depth: int) -> DataFrame:
+        """The requests of one depth. The last also ask for all kinds, and are written down."""
+        sent = self.send(REQUESTS, partial(Block.requests, depth=depth))
+        return materialize(sent) if depth == self.max_depth else sent
 
-    def scores(self, replies: DataFrame, smoothing: Smoothing) -> DataFrame:
-        """The scores of all documents, from replies in which only retained contexts have kinds."""
+    def received(self, replies: DataFrame) -> DataFrame:
+        """Written replies as they arrive at the blocks."""
+        return materialize(self.back.deliver(replies)) if self.back.has_relays else replies
+
+    def scores(self, smoothing: Smoothing, kinds: DataFrame) -> DataFrame:
+        """The scores of all documents, given replies in which only retained contexts have kinds."""
 
         def add_up(block: Block) -> Iterator[pa.RecordBatch]:
             ids = block.row["doc_ids"].combine_chunks().flatten()
             yield pa.record_batch({"doc_id": ids, **block.scores(smoothing)})
 
-        return self.apply(self.roots, replies, add_up, _SCORES)
+        return self._apply(add_up, _SCORES, kinds)
 
-    def _carried(
-        self, blocks: DataFrame, replies: DataFrame, level_of: Callable[[Block], Level]
+    def _apply(
+        self, work: Callable[[Block], Iterator[pa.RecordBatch]], schema: str, *kinds: DataFrame
     ) -> DataFrame:
-        def onward(block: Block) -> Iterator[pa.RecordBatch]:
-            names = {name: block.row[name].combine_chunks() for name in ("doc_ids", "block")}
-            yield pa.record_batch(level_of(block).pack() | names)
+        settings = self.buckets, self.min_count, self.max_depth, self.on_file
 
-        return self.apply(blocks, replies, onward, _BLOCK)
+        def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place in range(batch.num_rows):
+                    yield from work(Block(pa.table(batch.slice(place, 1)), None, *settings))
 
-    def _ask(self, blocks: DataFrame, depth: int) -> DataFrame:
-        """The replies to the requests of one depth, as a table."""
-        out, buckets = Exchange.to(REQUESTS, self.buckets), self.buckets
+        def with_replies(row: pa.Table, mail: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(work(Block(row, mail, *settings)))
 
-        def deal(block: Block) -> Iterator[pa.RecordBatch]:
-            for step, requests in block.level(depth).requests():
-                to = bucket_of(hash_of(requests), buckets)
-                yield _mail(out, requests, block.row["block"][0].as_py(), to, step)
+        if not self.replies:
+            return self._blocks.mapInArrow(alone, schema)
+        mail = union_all([*self.replies, *kinds]).withColumn("block", F.col("bucket").cast("long"))
+        met = self._blocks.groupBy("block").cogroup(mail.groupBy("block"))
+        return met.applyInArrow(with_replies, schema)
 
-        requests = out.deliver(self.apply(blocks, None, deal, _MAIL))
-        mail = self._tables.keep(self._answer(self, requests, depth))
-        self.notes.append(mail.dropna(subset="size"))
-        replies = mail.where(F.col("size").isNull()).drop("size")
-        return self._tables.keep(self.back.deliver(replies)) if self.back.has_relays else replies
 
+def _count(blocks: _Blocks, requests: DataFrame, depth: int) -> tuple[DataFrame, int]:
+    """The buckets' mail for the pairs of one depth, and how many distinct pairs they counted.
 
-def _count(descent: _Descent, requests: DataFrame, depth: int, on_file: bool) -> DataFrame:
-    """Each bucket's replies, and a note with the ``size`` of its counts and perhaps them too."""
-    back, buckets = descent.back, descent.buckets
-    least = {0: 1} | dict.fromkeys(range(1, descent.max_depth), descent.min_count)
+    A row with a ``size`` stays with its bucket, and has the counts if those go on file. No block
+    comes by again after the last depth, so there the buckets report the kinds in their place.
+    """
+    back, buckets, on_file = blocks.back, blocks.buckets, blocks.on_file
+    onward, is_last = Exchange.to(REQUESTS, buckets), depth == blocks.max_depth
+    least = math.inf if is_last else blocks.min_count if depth else 1
 
     def add_up(asked: pa.Table) -> pa.Table:
-        bucket, step = (asked[name][0].as_py() for name in _ADDRESS)
-        requests, filed = by_sender(REQUESTS, asked["parcel"]), b""
-        counted, replies = count_pairs(requests, least.get(step, math.inf))
+        bucket, requests = asked["bucket"][0].as_py(), by_sender(REQUESTS, asked["parcel"])
+        (counted, replies), filed = count_pairs(requests, least), b""
         for ranks in (counted["number"], replies["number"]):
             ranked = ranks != UNNUMBERED
             ranks[ranked] = ranks[ranked] * buckets + bucket
-        if on_file and step == depth:
+        if on_file:
             # Entries in order of context compress best.
             filed = COUNTS.pack(select(counted, np.argsort(counted["context"], kind="stable")))
-        note = {"bucket": np.int32([bucket]), "parcel": [filed], "step": [step]}
-        note = pa.table(note | {"size": [len(counted["count"])]})
-        mail = _reply(back, asked, requests["sender"], replies)
-        return pa.concat_tables([mail, note], promote_options="default")
+        own = {"bucket": np.int32([bucket]), "parcel": [filed], "step": [depth]}
+        own = pa.table(own | {"size": [len(counted["count"])]})
+        mail = [own, _reply(back, asked, requests["sender"], replies)]
+        if is_last:
+            kinds = kinds_entries(*np.unique(counted["context"], return_counts=True))
+            homes = home_of(kinds["context"], buckets)
+            mail.append(pa.table(_mail(onward, kinds, bucket, homes, -depth)))
+        return pa.concat_tables(mail, promote_options="default")
+
+    pairs = requests.where(F.col("step") == depth).groupBy("bucket")
+    return materialize_measured(pairs.applyInArrow(add_up, f"{_MAIL}, size long"), F.sum("size"))
 
-    return requests.groupBy(*_ADDRESS).applyInArrow(add_up, f"{_MAIL}, size bigint")
 
+def _kinds_summed(parcels: pa.Table) -> pa.Table:
+    """The kinds that were reported to one bucket in one step, as a parcel of its counts."""
+    counted, _ = count_pairs(REQUESTS.unpack_all(parcels["parcel"]), math.inf)
+    return parcels.select(_ADDRESS)[:1].append_column("parcel", pa.array([COUNTS.pack(counted)]))
 
-def _look_up(descent: _Descent, requests: DataFrame, depth: int, counts: DataFrame) -> DataFrame:
-    """The replies from a model's counts. What those lack gets the count 0 and no number."""
-    back = descent.back
+
+def _look_up(blocks: _Blocks, requests: DataFrame, counts: DataFrame) -> DataFrame:
+    """The replies from counts that are on file. What those lack gets the count 0 and no number."""
+    back = blocks.back
 
     def look_up(asked: pa.Table, on_file: pa.Table) -> pa.Table:
         counted, wanted = COUNTS.unpack_all(on_file["parcel"]), by_sender(REQUESTS, asked["parcel"])
@@ -225,37 +214,48 @@ def _look_up(descent: _Descent, requests: DataFrame, depth: int, counts: DataFra
             "number": np.append(counted["number"], UNNUMBERED),
             "first": np.zeros(len(counted["count"]) + 1, bool),
         }
+        known["alone"] = known["count"] == 0
         entry = pd.Index(hash_of(counted)).get_indexer(hash_of(wanted))
         return _reply(back, asked, wanted["sender"], select(known, entry))
 
-    size = max(1, descent.n_tokens) * _REQUEST_BYTES
-    parts = math.ceil(size / (descent.buckets * REQUEST_BYTES_PER_TASK))
+    size = max(1, blocks.n_tokens) * _REQUEST_BYTES
+    parts = math.ceil(size / (blocks.buckets * REQUEST_BYTES_PER_TASK))
     requests = requests.withColumn("part", F.pmod(F.hash("parcel"), F.lit(parts)))
-    counts = counts.where(F.col("step").isin(depth, 1 - depth if depth > 1 else depth))
     counts = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     met = requests.groupBy(*_ADDRESS, "part").cogroup(counts.groupBy(*_ADDRESS, "part"))
-    return met.applyInArrow(look_up, _MAIL).withColumn("size", F.lit(None).cast("long"))
-
-
-def _gains(descent: _Descent, smoothing: Smoothing) -> DataFrame:
-    """What every block has to say about each of its contexts, at the bucket of their kinds."""
-    out, buckets = Exchange.to(GAINS, descent.buckets), descent.buckets
-
-    def deal(block: Block) -> Iterator[pa.RecordBatch]:
-        for depth, gains in block.gains(smoothing):
-            to = bucket_of(hash_of(kinds_entries(gains["context"], gains["kinds"])), buckets)
-            yield _mail(out, gains, block.row["block"][0].as_py(), to, -depth)
-
-    return materialize(out.deliver(descent.apply(descent.roots, descent.replies, deal, _MAIL)))
+    return materialize(back.deliver(met.applyInArrow(look_up, _MAIL)))
+
+
+class _Training:
+    """Counts the pairs of some blocks depth by depth, and then judges their contexts."""
+
+    def __init__(self, blocks: _Blocks, min_divergence: float):
+        self.pair_counts, sizes, step = [], [], F.col("step")
+        for depth in range(blocks.max_depth + 1):
+            requests = blocks.requests(depth)
+            mail, size = _count(blocks, requests, depth)
+            self.pair_counts.append(mail.dropna(subset="size").drop("size"))
+            mail = mail.where(F.col("size").isNull()).drop("size")
+            blocks.replies.append(blocks.received(mail.where(step == depth)))
+            sizes.append(size or 0)
+        self.smoothing = Smoothing(blocks.n_counted, sizes[0])
+        self.kinds_requests = requests.where(step < 0)
+        reported = Exchange.to(REQUESTS, blocks.buckets).deliver(mail.where(step < 0))
+        reported = reported.union(self.kinds_requests).groupBy(*_ADDRESS)
+        kinds = _look_up(blocks, self.kinds_requests, reported.applyInArrow(_kinds_summed, _MAIL))
+        gains = blocks.send(GAINS, partial(Block.gains, smoothing=self.smoothing), kinds)
+        self.contexts = _contexts(gains, blocks.max_depth, min_divergence)
+        retained = self.contexts.where("retained").groupBy(*_ADDRESS)
+        self.retained_kinds = retained.applyInArrow(_kinds_on_file, _MAIL)
 
 
 def _contexts(gains: DataFrame, max_depth: int, min_divergence: float) -> DataFrame:
     """All frequent contexts. Those that diverge are ``retained``, along with their suffixes."""
 
     def judge(parcels: pa.Table) -> pa.Table:
-        gains = pd.DataFrame(by_sender(GAINS, parcels["parcel"])).astype({"kinds": np.int64})
-        how = {"parent": "first", "total": "sum", "kinds": "sum", "gain": "sum"}
-        sums = gains.groupby("context", as_index=False).agg(how)
+        # In a fixed order, so that a task that runs again adds up the same way.
+        gains = pd.DataFrame(GAINS.unpack_all(parcels.sort_by("parcel")["parcel"]))
+        sums = gains.astype({"gain": float}).groupby("context", as_index=False).sum()
         sums["retained"] = sums["gain"] >= min_divergence * sums["total"]
         own = {name: sums[name].to_numpy() for name in ("context", "parent", "kinds", "retained")}
         return pa.table(own | {name: pa.repeat(parcels[name][0], len(sums)) for name in _ADDRESS})
@@ -283,10 +283,6 @@ def _texts(documents: DataFrame, ids: Column, counted: Column) -> DataFrame:
     return documents.select(*columns).toDF("doc_id", "text", "counted")
 
 
-def _smoothing(descent: _Descent) -> Smoothing:
-    return Smoothing(descent.n_counted, descent.notes[0].agg(F.sum("size")).first()[0] or 0)
-
-
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """A fitted model. Its ``contexts`` and ``counts`` are tables in the shared folder."""
@@ -318,14 +314,11 @@ class SuffixTreeModel:
         """
         texts = _texts(documents, F.lit(None), F.lit(True))
         with staged_work(documents.sparkSession) as result:
-            descent = _Descent(texts, partial(_count, on_file=True), max_depth, min_count)
-            smoothing = _smoothing(descent)
-            contexts = result.keep(_contexts(_gains(descent, smoothing), max_depth, min_divergence))
-            retained = contexts.where("retained").groupBy(*_ADDRESS)
-            kinds = retained.applyInArrow(_kinds_on_file, _MAIL)
-            pairs = union_all(descent.notes).where(F.col("step") >= 0).drop("size")
-            counts = result.keep(pairs.unionByName(kinds))
-        return cls(contexts, counts, smoothing, descent.buckets, max_depth, min_count)
+            blocks = _Blocks(texts, max_depth, min_count, on_file=True)
+            trained = _Training(blocks, min_divergence)
+            contexts = result.keep(trained.contexts)
+            counts = result.keep(union_all([*trained.pair_counts, trained.retained_kinds]))
+        return cls(contexts, counts, trained.smoothing, blocks.buckets, max_depth, min_count)
 
     @property
     def n_training_tokens(self) -> int:
@@ -341,10 +334,14 @@ class SuffixTreeModel:
         are scored like any other, other columns are ignored, and an empty table stays empty.
         """
         texts = _texts(documents, F.col("doc_id"), F.lit(False))
-        look_up = partial(_look_up, counts=self.counts)
+        step = F.col("step")
         with staged_work(documents.sparkSession) as result:
-            descent = _Descent(texts, look_up, self.max_depth, self.min_count, self.buckets)
-            return result.keep(descent.scores(descent.replies, self.smoothing))
+            blocks = _Blocks(texts, self.max_depth, self.min_count, self.buckets)
+            for depth in range(self.max_depth + 1):
+                requests, counts = blocks.requests(depth), self.counts.where(step == depth)
+                blocks.replies.append(_look_up(blocks, requests.where(step == depth), counts))
+            kinds = _look_up(blocks, requests.where(step < 0), self.counts.where(step < 0))
+            return result.keep(blocks.scores(self.smoothing, kinds))
 
 
 def fit_and_score(
@@ -362,19 +359,8 @@ def fit_and_score(
     """
     texts = _texts(documents, F.col("doc_id"), training)
     with staged_work(documents.sparkSession) as result:
-        descent = _Descent(texts, partial(_count, on_file=False), max_depth, min_count)
-        smoothing, back = _smoothing(descent), descent.back
-        gains = _gains(descent, smoothing)
-        retained = _contexts(gains, max_depth, min_divergence).where("retained")
-
-        def tell(told: pa.Table, contexts: pa.Table) -> pa.Table:
-            asked = by_sender(GAINS, told["parcel"])
-            entry = pd.Index(contexts["context"].to_numpy()).get_indexer(asked["context"])
-            kinds = np.append(contexts["kinds"].to_numpy(), 0)[entry]
-            replies = {"count": kinds, "number": 0 * kinds, "first": np.zeros(len(kinds), bool)}
-            return _reply(back, told, asked["sender"], replies)
-
-        met = gains.groupBy(*_ADDRESS).cogroup(retained.groupBy(*_ADDRESS))
-        verdicts = materialize(back.deliver(met.applyInArrow(tell, _MAIL)))
-        scores = descent.scores(descent.replies.where("step > 0").union(verdicts), smoothing)
-        return result.keep(scores.withColumn("train_tokens", F.lit(smoothing.total).cast("long")))
+        blocks = _Blocks(texts, max_depth, min_count)
+        trained = _Training(blocks, min_divergence)
+        kinds = _look_up(blocks, trained.kinds_requests, trained.retained_kinds)
+        scores = blocks.scores(trained.smoothing, kinds)
+        return result.keep(scores.withColumn("train_tokens", F.lit(blocks.n_counted).cast("long")))
