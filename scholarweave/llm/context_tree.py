@@ -31,9 +31,12 @@ COUNTS = Layout(context=np.int64, token=np.int64, count=np.int64, number=np.int6
 REQUESTS = Layout(context=np.int64, token=np.int64, count=np.int32, sender=np.int32)
 # Of all blocks that have a counted pair, one is told that it is the ``first``. A block is ``alone``
 # with a pair if no other has anything to add to it, or to learn from it.
-REPLIES = Layout(count=np.int64, number=np.int64, first=np.bool_, alone=np.bool_, sender=np.int32)
+REPLIES = Layout(number=np.int64, first=np.bool_, alone=np.bool_, sender=np.int32)
+# The counts travel apart from the other replies, since finding the deeper levels needs none.
+TOTALS = Layout(count=np.int64, sender=np.int32)
 GAINS = Layout(context=np.int64, parent=np.int64, total=np.int64, kinds=np.int64, gain=np.float32)
 
+_ALL = slice(None)
 _VOCABULARY = Layout(token=np.uint64)
 _TEXT = Layout(code=np.int32, counted=np.bool_)
 
@@ -118,30 +121,33 @@ class Level:
     contexts: np.ndarray
     totals: np.ndarray
     owned: np.ndarray
-    # For each distinct pair: which context it has, the code of its token, its count in the block,
-    # and its counterpart in the level above, which has the shorter context.
+    # For each distinct pair: which context it has, the code of its token, and its counterpart in
+    # the level above, which has the shorter context.
     states: np.ndarray
     codes: np.ndarray
-    counts: np.ndarray
     shorter: np.ndarray
     # The pairs that the block has to ask about, and the tokens that their codes stand for.
-    asked: np.ndarray
+    asked: np.ndarray | slice
     vocabulary: np.ndarray
     # For each token: its place in the level above, which pair it is, and if the model learns it.
     at: np.ndarray
     pair: np.ndarray
     counted: np.ndarray
 
+    def counts(self) -> np.ndarray:
+        """How often the model learns each pair from this block."""
+        return np.bincount(self.pair[self.counted], minlength=len(self.codes))
+
     def homes(self, buckets: int) -> np.ndarray:
         """The bucket of each pair that is asked about."""
         of_context, of_token = home_of(self.contexts, buckets), home_of(self.vocabulary, buckets)
-        sums = (of_context.take(self.states) + of_token.take(self.codes)).take(self.asked)
+        sums = (of_context.take(self.states) + of_token.take(self.codes))[self.asked]
         return np.minimum(sums, sums - buckets)
 
 
 @dataclass(frozen=True)
 class Block:
-    """A row of ``pack_block`` with its replies so far, as rows ``(step, parcel)``.
+    """A row of ``pack_block`` with its replies so far, as rows ``(step, totals, parcel)``.
 
     Replies do not repeat what was asked: a block works its levels out again, in the same order.
     That costs time, but a written level would soon be larger than the block itself.
@@ -164,17 +170,17 @@ class Block:
         """
         level, is_last = self._root(), depth == self.max_depth
         while level.depth < depth:
-            replies = self._answered(level)
+            replies = self._answered(level, with_totals=not level.depth)
             if is_last and level.depth:
                 yield self._kinds_request(level, level.states[replies["first"]])
             level = self._below(level, replies)
         if is_last:
             # The buckets report the pairs that they are asked about.
-            unasked = level.counts > 0
+            unasked = level.counts() > 0
             unasked[level.asked] = False
             yield self._kinds_request(level, level.states[unasked])
         contexts, tokens = level.contexts[level.states], level.vocabulary[level.codes]
-        pairs = {"context": contexts, "token": tokens, "count": level.counts}
+        pairs = {"context": contexts, "token": tokens, "count": level.counts()}
         yield depth, select(pairs, level.asked), level.homes(self.buckets)
 
     def gains(self, smoothing: Smoothing) -> Iterator[tuple[int, Records, np.ndarray]]:
@@ -238,13 +244,14 @@ class Block:
         pair, counted = _TEXT.unpack_all(self.row["codes"]).values()
         one, codes = np.full(1, ROOT), np.arange(len(hashes))
         pair = pair.astype(np.int64)
-        pairs = 0 * codes, codes, np.bincount(pair[counted], minlength=len(codes)), codes
-        return Level(0, one, one, one, *pairs, codes, hashes, codes[:0], pair, counted)
+        pairs = 0 * codes, codes, codes
+        return Level(0, one, one, one, *pairs, _ALL, hashes, codes[:0], pair, counted)
 
     def _below(self, level: Level, replies: Records) -> Level:
         """The next level, in which each frequent pair is the context of the token after it."""
         totals, numbers = replies["count"], replies["number"]
-        frequent = np.flatnonzero(totals >= self.min_count)
+        is_frequent = numbers != UNNUMBERED if level.depth else totals >= self.min_count
+        frequent = np.flatnonzero(is_frequent)
         frequent = frequent[level.codes[frequent] != _END_CODE] if level.depth else frequent
         frequent = frequent[np.argsort(numbers[frequent])]
         state_of_pair = np.full(len(totals), -1, np.int32)
@@ -256,40 +263,45 @@ class Block:
         bits = len(totals).bit_length()
         keys, pair = _distinct(states.take(at).astype(np.int64) << bits | level.pair.take(at))
         shorter, counted = keys & (2**bits - 1), level.counted.take(at)
-        counts = np.bincount(pair[counted], minlength=len(keys))
-        unsettled = ~replies["alone"] | (totals >= self.min_count) | self.on_file
+        asked = _ALL
+        if level.depth and not self.on_file:
+            asked = np.flatnonzero((is_frequent | ~replies["alone"]).take(shorter))
         return Level(
             level.depth + 1,
             *(numbers[frequent], totals[frequent], replies["first"][frequent]),
-            *(keys >> bits, level.codes.take(shorter), counts, shorter),
-            np.flatnonzero(unsettled.take(shorter)),
+            *(keys >> bits, level.codes.take(shorter) if level.depth else shorter, shorter),
+            asked,
             level.vocabulary if level.depth else numbers,
             *(at, pair, counted),
         )
 
-    def _answered(self, level: Level) -> Records:
+    def _answered(self, level: Level, with_totals: bool = True) -> Records:
         """The replies for every pair, including those that the block can give itself."""
-        own = level.counts
-        known = {"count": own.copy(), "number": np.full_like(own, UNNUMBERED)}
-        known |= {"first": own > 0, "alone": np.ones(len(own), bool)}
-        replies, places = self._replies_to(level.homes(self.buckets), level.depth)
-        places = level.asked.take(places)
-        for name, values in known.items():
-            values[places] = replies[name]
+        size, all_asked = len(level.codes), isinstance(level.asked, slice)
+        own = np.zeros(size, np.int64) if all_asked else level.counts()
+        known = {"count": own, "number": np.full(size, UNNUMBERED)}
+        known |= {"first": own > 0, "alone": np.ones(size, bool)}
+        sent = stable_order(level.homes(self.buckets))
+        sent = sent if all_asked else level.asked.take(sent)
+        self._fill_in(known, sent, level.depth, totals=False)
+        if with_totals:
+            self._fill_in(known, sent, level.depth, totals=True)
         return known
 
     def _kinds(self, level: Level) -> np.ndarray:
-        replies, places = self._replies_to(home_of(level.contexts, self.buckets), -level.depth)
-        kinds = np.empty(len(places), np.int64)
-        kinds[places] = replies["count"]
+        kinds, homes = np.empty_like(level.contexts), home_of(level.contexts, self.buckets)
+        self._fill_in({"count": kinds}, stable_order(homes), -level.depth, totals=True)
         return kinds
 
-    def _replies_to(self, homes: np.ndarray, step: int) -> tuple[Records, np.ndarray]:
-        """The replies of a step, and which of the requests to these buckets each one answers."""
-        mail = self.replies["parcel"].filter(pc.equal(self.replies["step"], step))
-        replies, places = REPLIES.unpack_all(mail), np.empty(len(homes), np.int64)
-        places[stable_order(replies["sender"])] = stable_order(homes)
-        return replies, places
+    def _fill_in(self, known: Records, sent: np.ndarray, step: int, totals: bool) -> None:
+        """Put the replies of one step and kind in the places of the requests as they were sent."""
+        wanted = pc.equal(self.replies["step"], step), pc.equal(self.replies["totals"], totals)
+        mail = self.replies["parcel"].filter(pc.and_(*wanted))
+        replies = dict((TOTALS if totals else REPLIES).unpack_all(mail))
+        places = np.empty_like(sent)
+        places[stable_order(replies.pop("sender"))] = sent
+        for name, values in replies.items():
+            known[name][places] = values
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

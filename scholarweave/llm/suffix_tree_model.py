@@ -33,6 +33,7 @@ from scholarweave.llm.context_tree import (
     GAINS,
     REPLIES,
     REQUESTS,
+    TOTALS,
     UNNUMBERED,
     Block,
     Smoothing,
@@ -58,7 +59,7 @@ from scholarweave.plans.workspace import materialize, materialize_measured
 
 MAX_DEPTH, MIN_COUNT, MIN_DIVERGENCE = 4, 20, 0.01
 
-BLOCK_BYTES = 10 * 2**20
+BLOCK_BYTES = 14 * 2**20
 # The requests to one bucket are divided among tasks beyond this size.
 REQUEST_BYTES_PER_TASK = 32 * 2**20
 
@@ -69,6 +70,7 @@ _BLOCKS = (
     "doc_ids array<long>, block long, task long"
 )
 _MAIL = f"{PARCEL_SCHEMA}, step bigint"
+_REPLY = f"{_MAIL}, totals boolean"
 _ADDRESS = ["bucket", "step"]
 _CONTEXTS = "context long, parent long, kinds long, retained boolean, bucket int, step long"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -88,10 +90,28 @@ def _mail(
     return with_constant(exchange.send(signed, to), "step", step)
 
 
-def _reply(back: Exchange, asked: pa.Table, senders: np.ndarray, replies: Records) -> pa.Table:
-    """A bucket's replies, on their way to the blocks that asked."""
-    bucket, step = (asked[name][0].as_py() if asked.num_rows else 0 for name in _ADDRESS)
-    return pa.table(_mail(back, replies, bucket, senders, step))
+class _WayBack:
+    """Takes replies from the buckets to so many blocks, with the ``totals`` in their own rows."""
+
+    def __init__(self, blocks: int):
+        self._exchanges = {False: Exchange.to(REPLIES, blocks), True: Exchange.to(TOTALS, blocks)}
+        self.has_relays = self._exchanges[True].has_relays
+
+    def send(self, asked: pa.Table, senders: np.ndarray, replies: Records) -> pa.Table:
+        """Inside a bucket's task. A request for kinds needs nothing but their total."""
+        bucket, step = (asked[name][0].as_py() if asked.num_rows else 0 for name in _ADDRESS)
+        return pa.Table.from_batches(
+            with_constant(_mail(exchange, replies, bucket, senders, step), "totals", totals)
+            for totals, exchange in self._exchanges.items()
+            if totals or step >= 0
+        )
+
+    def deliver(self, mail: DataFrame) -> DataFrame:
+        """The sent rows, with the number of their block as ``bucket``."""
+        if not self.has_relays:
+            return mail
+        kinds = self._exchanges.items()
+        return union_all(way.deliver(mail.where(F.col("totals") == kind)) for kind, way in kinds)
 
 
 class _Blocks:
@@ -114,7 +134,7 @@ class _Blocks:
         self._blocks = blocks.withColumn("block", F.col("block") * tasks + F.col("task"))
         self.buckets = buckets or buckets_for(self.n_tokens)
         self.max_depth, self.min_count, self.on_file = max_depth, min_count, on_file
-        self.back = Exchange.to(REPLIES, max(1, tasks * blocks_per_task))
+        self.back = _WayBack(max(1, tasks * blocks_per_task))
         self.replies: list[DataFrame] = []
 
     def send(self, layout: Layout, records_of: Callable, *kinds: DataFrame) -> DataFrame:
@@ -186,7 +206,7 @@ def _count(blocks: _Blocks, requests: DataFrame, depth: int) -> tuple[DataFrame,
             filed = COUNTS.pack(select(counted, np.argsort(counted["context"], kind="stable")))
         own = {"bucket": np.int32([bucket]), "parcel": [filed], "step": [depth]}
         own = pa.table(own | {"size": [len(counted["count"])]})
-        mail = [own, _reply(back, asked, requests["sender"], replies)]
+        mail = [own, back.send(asked, requests["sender"], replies)]
         if is_last:
             kinds = kinds_entries(*np.unique(counted["context"], return_counts=True))
             homes = home_of(kinds["context"], buckets)
@@ -194,7 +214,7 @@ def _count(blocks: _Blocks, requests: DataFrame, depth: int) -> tuple[DataFrame,
         return pa.concat_tables(mail, promote_options="default")
 
     pairs = requests.where(F.col("step") == depth).groupBy("bucket")
-    return materialize_measured(pairs.applyInArrow(add_up, f"{_MAIL}, size long"), F.sum("size"))
+    return materialize_measured(pairs.applyInArrow(add_up, f"{_REPLY}, size long"), F.sum("size"))
 
 
 def _kinds_summed(parcels: pa.Table) -> pa.Table:
@@ -216,14 +236,14 @@ def _look_up(blocks: _Blocks, requests: DataFrame, counts: DataFrame) -> DataFra
         }
         known["alone"] = known["count"] == 0
         entry = pd.Index(hash_of(counted)).get_indexer(hash_of(wanted))
-        return _reply(back, asked, wanted["sender"], select(known, entry))
+        return back.send(asked, wanted["sender"], select(known, entry))
 
     size = max(1, blocks.n_tokens) * _REQUEST_BYTES
     parts = math.ceil(size / (blocks.buckets * REQUEST_BYTES_PER_TASK))
     requests = requests.withColumn("part", F.pmod(F.hash("parcel"), F.lit(parts)))
     counts = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     met = requests.groupBy(*_ADDRESS, "part").cogroup(counts.groupBy(*_ADDRESS, "part"))
-    return materialize(back.deliver(met.applyInArrow(look_up, _MAIL)))
+    return blocks.received(materialize(met.applyInArrow(look_up, _REPLY)))
 
 
 class _Training:
@@ -234,13 +254,14 @@ class _Training:
         for depth in range(blocks.max_depth + 1):
             requests = blocks.requests(depth)
             mail, size = _count(blocks, requests, depth)
-            self.pair_counts.append(mail.dropna(subset="size").drop("size"))
+            self.pair_counts.append(mail.dropna(subset="size").drop("size", "totals"))
             mail = mail.where(F.col("size").isNull()).drop("size")
             blocks.replies.append(blocks.received(mail.where(step == depth)))
             sizes.append(size or 0)
         self.smoothing = Smoothing(blocks.n_counted, sizes[0])
         self.kinds_requests = requests.where(step < 0)
-        reported = Exchange.to(REQUESTS, blocks.buckets).deliver(mail.where(step < 0))
+        reported = mail.where(step < 0).drop("totals")
+        reported = Exchange.to(REQUESTS, blocks.buckets).deliver(reported)
         reported = reported.union(self.kinds_requests).groupBy(*_ADDRESS)
         kinds = _look_up(blocks, self.kinds_requests, reported.applyInArrow(_kinds_summed, _MAIL))
         gains = blocks.send(GAINS, partial(Block.gains, smoothing=self.smoothing), kinds)
