@@ -70,6 +70,10 @@ class Layout:
         """Records as one value."""
         return _compressed(zstandard.ZstdCompressor(level=1), *self._split(records, slice(None)))
 
+    def unpack(self, parcel: bytes) -> Records:
+        """The records of one value."""
+        return self.unpack_all(pa.array([parcel], pa.binary()))
+
     def unpack_all(self, parcels: pa.ChunkedArray) -> Records:
         """The records of a column of values."""
         decompress = zstandard.ZstdDecompressor().decompress
