@@ -23,7 +23,9 @@ from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 # Pairs are verified in tiles where there are more than this many for each document.
-PAIRS_PER_DOCUMENT = 4
+PAIRS_PER_DOCUMENT = 16
+# A tile costs about as much as this many single pairs, so the average one must have more.
+PAIRS_PER_TILE = 64
 # A band has about this much text, in which no document counts for less than the second size.
 BAND_BYTES, _MIN_DOCUMENT_BYTES = 2 * 2**20, 2**13
 
@@ -101,8 +103,10 @@ def verify(
         return _verify_tile(tile, its_texts, width, threshold)
 
     if size > PAIRS_PER_DOCUMENT * sum(documents):
-        tiled, needed = (rows.groupBy("tile") for rows in in_tiles(pairs, size, texts))
-        return pairs, *materialize_measured(tiled.cogroup(needed).applyInArrow(verify_tile, _LINKS))
+        tiled, needed = in_tiles(pairs, size, texts)
+        if size > PAIRS_PER_TILE * tiled.agg(F.approx_count_distinct("tile")).first()[0]:
+            tiles = tiled.groupBy("tile").cogroup(needed.groupBy("tile"))
+            return pairs, *materialize_measured(tiles.applyInArrow(verify_tile, _LINKS))
     ends = pairs.select("members", F.explode("members").alias("doc_id"))
     ends = HotKeys.find(ends, ["doc_id"], size=size).join(narrow_side(ends), texts)
     both = F.collect_list("text")
