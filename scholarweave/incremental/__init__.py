@@ -1 +1 @@
-"""Stored results that absorb new authorships without being rebuilt."""
+"""Stored results that follow new and withdrawn authorships without being rebuilt."""
