@@ -298,8 +298,12 @@ class Block:
         wanted = pc.equal(self.replies["step"], step), pc.equal(self.replies["totals"], totals)
         mail = self.replies["parcel"].filter(pc.and_(*wanted))
         replies = dict((TOTALS if totals else REPLIES).unpack_all(mail))
-        places = np.empty_like(sent)
-        places[stable_order(replies.pop("sender"))] = sent
+        places, senders = np.empty_like(sent), replies.pop("sender")
+        places[stable_order(senders)] = sent
+        if not totals:
+            # Every bucket numbers its own pairs from 1.
+            ranks = replies["number"]
+            replies["number"] = ranks * self.buckets + senders * (ranks != UNNUMBERED)
         for name, values in replies.items():
             known[name][places] = values
 

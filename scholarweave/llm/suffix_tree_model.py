@@ -63,8 +63,8 @@ BLOCK_BYTES = 14 * 2**20
 # The requests to one bucket are divided among tasks beyond this size.
 REQUEST_BYTES_PER_TASK = 32 * 2**20
 
-# A token causes about one request per depth, which takes up to about this much when packed.
-_REQUEST_BYTES = 8
+# At one depth about this many tokens make a request, which takes up to so much when packed.
+_TOKENS_PER_REQUEST, _REQUEST_BYTES = 2, 8
 _BLOCKS = (
     "vocabulary binary, codes binary, size long, counted long, "
     "doc_ids array<long>, block long, task long"
@@ -132,7 +132,7 @@ class _Blocks:
         blocks, measures = materialize_measured(blocks, measures)
         self.n_tokens, self.n_counted, tasks, blocks_per_task = (n or 0 for n in measures)
         self._blocks = blocks.withColumn("block", F.col("block") * tasks + F.col("task"))
-        self.buckets = buckets or buckets_for(self.n_tokens)
+        self.buckets = buckets or buckets_for(self.n_tokens // _TOKENS_PER_REQUEST)
         self.max_depth, self.min_count, self.on_file = max_depth, min_count, on_file
         self.back = _WayBack(max(1, tasks * blocks_per_task))
         self.replies: list[DataFrame] = []
@@ -198,9 +198,6 @@ def _count(blocks: _Blocks, requests: DataFrame, depth: int) -> tuple[DataFrame,
     def add_up(asked: pa.Table) -> pa.Table:
         bucket, requests = asked["bucket"][0].as_py(), by_sender(REQUESTS, asked["parcel"])
         (counted, replies), filed = count_pairs(requests, least), b""
-        for ranks in (counted["number"], replies["number"]):
-            ranked = ranks != UNNUMBERED
-            ranks[ranked] = ranks[ranked] * buckets + bucket
         if on_file:
             # Entries in order of context compress best.
             filed = COUNTS.pack(select(counted, np.argsort(counted["context"], kind="stable")))
