@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from scholarweave.learning.linkage import match_records
+from scholarweave.operators.bibliography import Bibliography
+from scholarweave.plans.workspace import materialize
 from scholarweave.queries.models import imported_author_matches
 from tests import sites
 from tests.comparing import rows_of, run_sql
@@ -55,3 +60,28 @@ def test_every_record_of_a_catalogue_is_known_or_new(spark, larger_sample_dir):
     assert sorted(row.id for row in rows) == ids.to_pylist()
     kinds = {(row.author_id is None, row.new_person_id is None) for row in rows}
     assert kinds == {(False, True), (True, False)}
+
+
+def test_precision_and_recall_on_authors_split_between_two_catalogues(spark, larger_sample_dir):
+    """Some authors leave half of their articles to a second record, and others move out whole."""
+    site = Bibliography.read(spark, larger_sample_dir)
+    links = site.authorships.selectExpr(
+        "*",
+        "count(*) OVER (PARTITION BY author_id) AS articles",
+        "row_number() OVER (PARTITION BY author_id ORDER BY xxhash64(article_id)) % 2 = 1 AS odd",
+        "pmod(xxhash64(author_id), 8) AS lot",
+    )
+    moved = F.expr("articles > 1 AND (lot = 0 OR lot = 1 AND odd)")
+    credits = links.where(moved).select("author_id", "article_id")
+    remaining = links.where(~moved).select("author_id", "article_id")
+    records = site.authors.join(credits.toDF("id", "article_id"), "id", "semi")
+    newcomers = records.join(remaining.toDF("id", "article_id"), "id", "anti")
+    tables = {"authors": site.authors.join(newcomers, "id", "anti"), "authorships": remaining}
+    tables = {name: materialize(rows) for name, rows in tables.items()}
+
+    first_catalogue = Bibliography({**site.tables, **tables})
+    rows = match_records(first_catalogue, materialize(records), materialize(credits)).collect()
+    right = [row.author_id == row.id for row in rows if row.author_id is not None]
+    precision, recall = sum(right) / len(right), sum(right) / (len(rows) - newcomers.count())
+    assert precision >= 0.98
+    assert recall >= 0.68
