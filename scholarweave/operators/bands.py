@@ -164,6 +164,20 @@ class Bands:
         parts = for_each_tile(tiles, members, "cohort long, reach long")
         return parts.groupBy("cohort").agg(F.sum("reach").alias("reach"))
 
+    def reach_by_bundle(self) -> DataFrame:
+        """``(cohort, bundle, reach)``: the same, told apart by the bundle of those members."""
+
+        def members(own: Band, theirs: Band, bundle: pa.Array) -> dict:
+            reach = (own.meets(theirs) @ theirs.sizes).astype(np.int64)
+            met = np.flatnonzero(reach)
+            bundles = pa.repeat(bundle[0], len(met))
+            return {"cohort": own.cohorts[met], "bundle": bundles, "reach": reach[met]}
+
+        bundles = self.packed.select("band", F.array("order.bundle")).toDF("band2", "bundle")
+        tiles = self._with_bands(self.touching.join(bundles, "band2"), self, self)
+        parts = for_each_tile(tiles, members, "cohort long, bundle long, reach long")
+        return parts.groupBy("cohort", "bundle").agg(F.sum("reach").alias("reach"))
+
     def sums(self, values: DataFrame) -> DataFrame:
         """Add up distinct ``(cohort, lane, ...)`` by lane, over all cohorts that each one meets."""
         names = values.drop("cohort", "lane").columns
@@ -206,17 +220,6 @@ class Bands:
         triples = triples.join(self.touching.toDF("band2", "band3"), ["band2", "band3"])
         return self._with_bands(triples, self, self, self)
 
-    def all_meetings(self) -> DataFrame:
-        """``(cohort1, cohort2, n)`` with the second's members, for jobs that list pairs anyway."""
-
-        def listed(own: Band, theirs: Band) -> dict:
-            row, at = np.nonzero(own.meets(theirs))
-            pairs = {"cohort1": own.cohorts[row], "cohort2": theirs.cohorts[at]}
-            return pairs | {"n": theirs.sizes[at]}
-
-        tiles = self._with_bands(self.touching, self, self)
-        return for_each_tile(tiles, listed, "cohort1 long, cohort2 long, n long")
-
     def _touching(self, other: Bands) -> DataFrame:
         ours = self.contacts.select(F.col("band").alias("band1"), "group")
         theirs = other.contacts.select(F.col("band").alias("band2"), "group")

@@ -31,7 +31,7 @@ from scholarweave.plans.combining import union_all
 from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
-GROUP, MEMBER, TAG, COHORT, CROWD, SEAT = range(6)
+GROUP, MEMBER, TAG, COHORT, CROWD, SEAT, BUNDLE = range(7)
 LISTED = (GROUP, MEMBER, TAG)
 BLOCK = ["kind", "key"]
 PAIR = ["node1", "node2", "size1", "size2"]
@@ -107,20 +107,28 @@ class Neighbourhoods:
         entries = self.entries.where(F.col("kind").isin(COHORT, SEAT))
         return salted_join(entries, blocks, BLOCK, self.count)
 
-    def spelled_out(self) -> Neighbourhoods:
-        """The same sets with a whole entry for every cohort in them, and crowds as plain groups.
+    def outlines(self) -> DataFrame:
+        """``(id, size, kind, key, n)``: the sets, with the members of crowds counted by bundle.
 
-        Two entries of a block then have the smaller ``n`` in common, if one of them is whole. Where
-        crowds overlap this is quadratic.
+        Two sets share no more than the smaller ``n``, summed over the blocks that they both have.
         """
+        kind, columns = F.col("kind"), ["id", "size", *BLOCK, "n"]
         if self.bands is None:
-            return self
-        kind, columns = F.col("kind"), self.entries.columns
-        seats = self.entries.where(kind == SEAT).drop("n").withColumnRenamed("key", "cohort1")
-        whole = salted_join(seats, self.bands.all_meetings(), ["cohort1"], self.count)
-        whole = whole.withColumns({"kind": F.lit(COHORT), "key": F.col("cohort2")})
-        others = self.entries.where(kind != SEAT).replace(CROWD, GROUP, ["kind"])
-        return self.written(others.union(whole.select(*columns)), None)
+            return self.entries.select(*columns)
+        reach = self.bands.reach_by_bundle().toDF("key", "bundle", "n")
+        seats = salted_join(self.entries.where(kind == SEAT).drop("n"), reach, ["key"], self.count)
+        homes = self.bands.places.select(F.col("cohort").alias("key"), "order.bundle")
+        known = salted_join(self.entries.where(kind == COHORT), homes, ["key"], self.count)
+        bundles = seats.unionByName(known).withColumn("kind", F.lit(BUNDLE))
+        counted = bundles.groupBy("id", "size", "kind", "bundle").agg(F.sum("n"))
+        named = self.entries.where(kind.isin(*LISTED, CROWD)).select(*columns)
+        return named.union(materialize(counted.toDF(*columns)))
+
+    def shared_in_crowds(self, pairs: DataFrame, size: int) -> DataFrame:
+        """``in_common`` for at most ``size`` distinct pairs, over all but their listed entries."""
+        inside = in_crowds_for(pairs.select(*PAIR), self.entries, self.bands, size)
+        shared, tied = F.col("n") + F.col("crowds"), F.col("crowds") > 0
+        return inside.select(*PAIR, shared.alias("shared"), tied.alias("tied"))
 
 
 def partner_counts(network: Network, cohorts: Cohorts | None = None) -> DataFrame:

@@ -21,7 +21,6 @@ from scholarweave.operators.neighbourhoods import (
     as_side,
     in_common,
     in_common_for,
-    in_crowds_for,
     with_jaccard,
 )
 from scholarweave.operators.network import Network
@@ -134,9 +133,7 @@ def _totals_around_hubs(
         outside, pairs = materialize_measured(outside)
         parts = outside.union(in_common_for(outside, hub_entries, pairs))
         if bands is not None and pairs:
-            inside = in_crowds_for(outside.select(*PAIR), sets.entries, bands, pairs)
-            crowds = F.col("crowds")
-            parts = parts.union(inside.select(*PAIR, F.col("n") + crowds, crowds > 0))
+            parts = parts.union(sets.shared_in_crowds(outside, pairs))
         return materialize(add_up(parts)) if pairs else outside
 
     aside = _of(at_hubs, entries).join(hub_entries, ["id", *BLOCK], "anti")

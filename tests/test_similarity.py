@@ -13,6 +13,7 @@ from scholarweave.operators.neighbourhoods import Neighbourhoods, partner_counts
 from scholarweave.operators.network import Network
 from scholarweave.operators.similarity import most_similar
 from scholarweave.operators.triangles import triangles
+from scholarweave.plans import limits
 from scholarweave.queries.similarity import similar_articles_approx
 from tests import brute_force
 from tests.comparing import by_position, rows_of
@@ -120,6 +121,15 @@ class TestCrowdsAndHubs:
         found = near_matches.pairs_above(Neighbourhoods.of(_network(spark, memberships)), 0.25)
         assert _scores(found) == {(a, b): s for (a, b), s in scores.items() if a < b and s >= 0.25}
 
+    def test_min_hashes_are_those_of_the_spelled_out_sets(self, spark, monkeypatch):
+        memberships = lopsided_memberships(8)
+        with_crowds = Neighbourhoods.of(_network(spark, memberships))
+        found = rows_of(near_matches.min_hashes(with_crowds, 5))
+        monkeypatch.setattr(limits, "CROWD_SIZE", len(memberships))
+        spelled_out = Neighbourhoods.of(_network(spark, memberships))
+        assert with_crowds.has_cohorts and not spelled_out.has_cohorts
+        assert found == rows_of(near_matches.min_hashes(spelled_out, 5))
+
     def test_partners_are_counted_once(self, spark):
         memberships = lopsided_memberships(5)
         partners = brute_force.partners(memberships)
@@ -169,6 +179,21 @@ def test_overlapping_large_author_lists(spark):
     assert rows_of(counted, "id", "n_triangles") == list(enumerate(closed))
 
 
+def test_near_matches_among_overlapping_large_author_lists(spark):
+    wrote = np.random.default_rng(1).random((1_000, 8)) < 0.3
+    scores, network = _jaccard_matrix(wrote), _network(spark, np.argwhere(wrote).tolist())
+    sets = Neighbourhoods.of(network)
+    assert sets.has_cohorts
+    assert sets.outlines().count() <= network.size + wrote.size
+
+    above = np.argwhere(np.triu(scores) >= 0.9).tolist()
+    expected = {(one, other): scores[one, other] for one, other in above}
+    assert _scores(near_matches.pairs_above(sets, 0.9)) == expected
+    found = _scores(near_matches.approximate_matches(sets, 0.3))
+    assert all(score == scores[pair] for pair, score in found.items())
+    assert sum(found.values()) >= 0.9 * np.sort(scores)[:, -10:].sum()
+
+
 def test_approximate_matches_with_many_fields_and_prolific_authors(spark):
     chance, sizes, per_kind = random.Random(1), (8, 12, 20, 40), 600
     tags = np.zeros((5 * per_kind, 400), bool)
