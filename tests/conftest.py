@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
         "spark.ui.retainedJobs": "10",
         "spark.ui.retainedStages": "10",
         "spark.buffer.pageSize": "1m",
+        # Once a test has lost its shuffle files, the local executor cannot register again. Spark
+        # would count its heartbeats as failed, and end the JVM ten minutes later in another test.
+        "spark.executor.heartbeat.maxFailures": "1000000",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
