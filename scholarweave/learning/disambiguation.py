@@ -20,7 +20,7 @@ from scholarweave.operators.components import merge_groups
 from scholarweave.operators.neighbourhoods import partner_counts
 from scholarweave.operators.network import Network
 from scholarweave.plans.concurrency import in_parallel
-from scholarweave.plans.skew import HotKeys
+from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
 # A clue counts if the chance that some namesake has it by coincidence is at most this.
@@ -83,10 +83,11 @@ def _topic_clues(bibliography: Bibliography) -> DataFrame:
     articles = bibliography.articles
     title_words = F.explode(F.array_distinct(words(F.col("name")))).alias("word")
     uses = articles.select(F.col("id").alias("article_id"), title_words)
-    limit = max(MAX_WORD_SHARE * articles.count(), 2)
+    n_titles = articles.count()
+    limit = max(MAX_WORD_SHARE * n_titles, 2)
     common = materialize(uses.groupBy("word").count().where(F.col("count") > limit))
     topics = (
-        uses.join(common, "word", "anti")
+        salted_join(uses, common, ["word"], n_titles, "anti")
         .join(bibliography.classifications, "article_id")
         .select(F.col("article_id").alias("group"), F.xxhash64("field_id", "word").alias("clue"))
     )
