@@ -367,7 +367,7 @@ def near_duplicate_groups(
     with staged_work(documents.sparkSession) as result:
         join = _Join(documents, shingle_words, threshold)
         sets, postings = join.sets_and_postings()
-        labelled = sets.join(join.components(postings), "id", "left")
+        labelled = salted_join(sets, join.components(postings), ["id"], sets.count(), "left")
         component = F.coalesce("component", "id").alias("component_id")
         return result.keep(labelled.select("doc_id", "n_shingles", component))
 
