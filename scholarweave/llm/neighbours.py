@@ -1,20 +1,22 @@
 """Nearest neighbours by inner product, as a block matrix join over 8-bit codes.
 
-Queries and candidates are dealt into blocks of bounded size, and a task takes one block of each.
-It multiplies their int8 codes tile by tile. Every product comes with a bound on what quantisation
-can have changed, and only pairs that may still be among a query's best are computed again from the
-original vectors and enter its heap. No true neighbour is ever ruled out, so recall is 1.
+Queries and candidates are dealt into blocks of bounded size, which are quantised once and travel as
+packed tiles. A task takes one block of each, and multiplies their int8 codes tile by tile. Every
+product comes with a bound on what quantisation can have changed, and only pairs that may still be
+among a query's best are computed again from the original vectors and enter its heap. No true
+neighbour is ever ruled out, so recall is 1.
 """
 
 from __future__ import annotations
 
 import heapq
+import io
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarweave.llm.arrays import places_within, runs_of
@@ -30,7 +32,7 @@ _LARGEST_CODE = 127
 # Covers the rounding of sums in double precision, relative to a vector's length.
 _ROUNDING = 1e-9
 
-_CELL = ("row", "column", "dimension")
+_PACKED = "block int, dimension int, tile binary"
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -48,14 +50,25 @@ class Tile:
     @classmethod
     def quantise(cls, ids: np.ndarray, vectors: np.ndarray) -> Tile:
         """Give each vector its own scale, at which its largest component is the largest code."""
-        vectors = vectors.astype(np.float64)
+        components, vectors = np.ascontiguousarray(vectors.T), vectors.astype(np.float64)
         largest = np.abs(vectors).max(axis=1)
         scaled = vectors / largest[:, None] * _LARGEST_CODE
         codes = np.rint(scaled).astype(np.int8)
         scale = largest / _LARGEST_CODE
         length = scale * np.linalg.norm(scaled, axis=1)
         error = scale * np.linalg.norm(scaled - codes, axis=1) + _ROUNDING * length
-        return cls(ids, np.ascontiguousarray(vectors.T), codes, scale, length, error)
+        return cls(ids, components, codes, scale, length, error)
+
+    @classmethod
+    def unpack(cls, packed: pa.BinaryScalar) -> Tile:
+        """The tile that ``pack`` made a value of."""
+        return cls(**np.load(io.BytesIO(packed.as_py())))
+
+    def pack(self) -> bytes:
+        """One value that Spark can copy without looking at its vectors."""
+        packed = io.BytesIO()
+        np.savez(packed, **vars(self))
+        return packed.getvalue()
 
     def score_bounds(self, other: Tile) -> tuple[np.ndarray, np.ndarray]:
         """The least and the most that each inner product can be, by Cauchy-Schwarz."""
@@ -71,7 +84,7 @@ class Tile:
         """True inner products, summed in a fixed order so that equal vectors always tie."""
         scores = np.zeros(len(rows))
         for ours, theirs in zip(self.components, other.components, strict=True):
-            scores += ours[rows] * theirs[columns]
+            scores += ours[rows].astype(np.float64) * theirs[columns]
         return scores
 
 
@@ -111,14 +124,21 @@ def _best_of_tiles(
     return heaps
 
 
-def _in_blocks(table: DataFrame, cores: int = 1) -> tuple[DataFrame, int]:
-    """The vectors with their ``block``, and the number of blocks; enough to occupy ``cores``."""
+def _in_blocks(table: DataFrame, per_tile: int, cores: int = 1) -> tuple[DataFrame, int]:
+    """Packed tiles with their ``block``, and the number of blocks; enough to occupy ``cores``."""
+
+    def quantise(block: pa.Table) -> pa.Table:
+        tiles = pa.array([tile.pack() for tile in _tiles(block, per_tile)], pa.binary())
+        return block.select(["block", "dimension"])[: len(tiles)].append_column("tile", tiles)
+
     vectors = one_per_id(table, "vec_id", "embedding").where(F.size("embedding") > 0)
     rows, components = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
     busy = min(cores, rows // CANDIDATES_PER_TILE)
     blocks = max(1, busy, math.ceil((components or 0) / BLOCK_COMPONENTS))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    return vectors.withColumns({"block": block, "dimension": F.size("embedding")}), blocks
+    dealt = vectors.withColumns({"block": block, "dimension": F.size("embedding")})
+    alike = dealt.repartitionById(blocks, "block").groupBy("block", "dimension")
+    return alike.applyInArrow(quantise, _PACKED), blocks
 
 
 def nearest_neighbours(
@@ -137,20 +157,19 @@ def nearest_neighbours(
     if count < 1:
         raise ValueError("count must be positive")
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    asked, n_rows = _in_blocks(queries)
-    offered, n_columns = _in_blocks(candidates, cores)
+    asked, n_rows = _in_blocks(queries, QUERIES_PER_TILE)
+    offered, n_columns = _in_blocks(candidates, CANDIDATES_PER_TILE, cores)
 
-    def in_cells(vectors: DataFrame, own: str, other: str, n_others: int) -> GroupedData:
+    def in_cells(tiles: DataFrame, own: str, other: str, n_others: int) -> DataFrame:
         copies = F.explode(F.sequence(F.lit(0), F.lit(n_others - 1)))
-        placed = vectors.withColumnRenamed("block", own).withColumn(other, copies)
-        # Spark prunes a column from the second table of a cogroup if the first has the very same.
-        placed = placed.toDF(*placed.columns)
-        # Cells are small for their work, so Spark must not merge them by size.
-        return placed.repartition(2 * n_rows * n_columns, *_CELL).groupBy(*_CELL)
-
-    def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        tiles, hits = _tiles(candidate_block, CANDIDATES_PER_TILE), []
-        for tile in _tiles(query_block, QUERIES_PER_TILE):
+        placed = tiles.withColumnRenamed("block", own).withColumn(other, copies)
+        cell = (F.col("row") * n_columns + F.col("column")).alias("cell")
+        return placed.select(cell, "dimension", F.lit(own == "row").alias("asks"), "tile")
+
+    def search(cell: pa.Table) -> pa.Table:
+        asks = cell["asks"].to_numpy()
+        tiles, hits = list(map(Tile.unpack, cell["tile"].filter(~asks))), []
+        for tile in map(Tile.unpack, cell["tile"].filter(asks)):
             heaps = _best_of_tiles(tile, tiles, count, skip_own)
             columns = [
                 np.repeat(tile.ids, [len(heap) for heap in heaps]),
@@ -160,9 +179,10 @@ def nearest_neighbours(
             hits.append(pa.record_batch(columns, _HITS))
         return pa.Table.from_batches(hits, _HITS)
 
-    cells = in_cells(asked, "row", "column", n_columns).cogroup(
-        in_cells(offered, "column", "row", n_rows)
-    )
+    placed = in_cells(asked, "row", "column", n_columns)
+    placed = placed.union(in_cells(offered, "column", "row", n_rows))
+    # Cells are small for their work, so each gets one task and Spark must not merge them by size.
+    cells = placed.repartitionById(n_rows * n_columns, "cell").groupBy("cell", "dimension")
     hits = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], count)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scholarweave.llm import neighbours, queries
@@ -39,6 +41,21 @@ def test_the_bounds_rule_out_nearly_all_pairs():
     assert (upper >= np.sort(lower)[:, [-20]]).mean() < 0.02
 
 
+def test_a_packed_tile_keeps_its_vectors_in_their_own_precision():
+    vectors = np.random.default_rng(2).normal(size=(500, 64)).astype(np.float32)
+    tile = Tile.quantise(np.arange(500), vectors)
+    np.testing.assert_equal(vars(Tile.unpack(pa.scalar(tile.pack()))), vars(tile))
+    assert len(tile.pack()) < 1.5 * vectors.nbytes
+
+
+def test_every_pair_of_blocks_has_one_task(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 40)
+    table = _table(spark, enumerate(np.random.default_rng(3).normal(size=(60, 2)).tolist()))
+    plan = plan_of(nearest_neighbours(table.where("vec_id < 40"), table, 3))
+    assert re.search(r"direct_shuffle_partition_id\(cell#\d+\), 6\)", plan)
+    assert "hashpartitioning(cell" not in plan
+
+
 def test_many_blocks_with_ties_and_unusable_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 500)
     monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 7)
