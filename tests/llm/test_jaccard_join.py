@@ -153,6 +153,15 @@ def test_one_row_of_each_group_stays(spark):
     corpora.assert_clashing_columns_kept(rows)
 
 
+def test_a_hot_class_of_copies_takes_the_group_of_its_near_copy(spark, monkeypatch):
+    monkeypatch.setattr("scholarweave.plans.limits.ROWS_PER_SLICE", 50)
+    text = corpora.prose(random.Random(9), 100)
+    rows = [(0, f"{text} more"), *((doc_id, text) for doc_id in range(1, 300)), (300, "other")]
+    groups = near_duplicate_groups(corpora.table(spark, rows))
+    expected = [(doc_id, 0) for doc_id in range(300)] + [(300, 300)]
+    assert rows_of(groups, "doc_id", "component_id") == expected
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(corpora.table(spark, [])).collect() == []
 
