@@ -22,6 +22,7 @@ ENTITY_TABLES = {AUTHOR: "authors", ARTICLE: "articles", FIELD: "research_fields
 LABELS = tuple(ENTITY_TABLES)
 # The table that links articles to the entities of a label, as ``LABEL_id`` and ``article_id``.
 LINK_TABLES = {AUTHOR: "authorships", FIELD: "article_fields"}
+GRAPH_TABLES = (*ENTITY_TABLES.values(), *LINK_TABLES.values())
 
 
 @dataclass(frozen=True)

@@ -61,7 +61,7 @@ class PropertyGraph:
         kept = _kept_types(labels, types)
         if "WRITE" in kept and "contain" in kept:
             bibliography.check_all_links()
-        edges = [_typed(_pairs(bibliography, type_), type_) for type_ in kept]
+        edges = [typed_edges(_pairs(bibliography, type_), type_) for type_ in kept]
         return cls(vertices, union_all([no_edges, *edges]), contents=contents_of(labels, types))
 
     @classmethod
@@ -79,7 +79,7 @@ class PropertyGraph:
         kept = _kept_types(labels, types)
         edges = [self.edges.where(F.col("type").isin(*kept))]
         edges += [
-            _typed(Network.of(self._authorships(), *PAIRINGS[type_]).edges(), type_)
+            typed_edges(Network.of(self._authorships(), *PAIRINGS[type_]).edges(), type_)
             for type_ in self.implied
             if type_ in kept
         ]
@@ -87,6 +87,15 @@ class PropertyGraph:
         contents = self.contents & contents_of(labels, types)
         return PropertyGraph(vertices, union_all(edges), contents=contents)
 
+    def extended(self, vertices: DataFrame, edges: DataFrame) -> PropertyGraph:
+        """With more vertices and edges. Only pairings can be there already, and they add up."""
+        edges = self.edges.unionByName(edges)
+        if listed := [type_ for type_ in PAIRINGS if type_ not in self.implied]:
+            paired = F.col("type").isin(listed)
+            summed = edges.where(paired).groupBy(*edges.drop("weight").columns)
+            edges = edges.where(~paired).unionByName(summed.agg(F.sum("weight").alias("weight")))
+        return replace(self, vertices=self.vertices.unionByName(vertices), edges=edges)
+
     def without(self, articles: DataFrame, collaborations: DataFrame) -> PropertyGraph:
         """Less some ``article_id``, their edges, and their ``(src, dst, weight)`` of co-authors."""
         gone, edges = articles.select(F.lit(ARTICLE), "article_id"), self.edges
@@ -166,7 +175,8 @@ def _pairs(bibliography: Bibliography, type_: str) -> DataFrame:
     return links.select(f"{start}_id", f"{end}_id", F.lit(1)).toDF("src", "dst", "weight")
 
 
-def _typed(pairs: DataFrame, type_: str) -> DataFrame:
+def typed_edges(pairs: DataFrame, type_: str) -> DataFrame:
+    """Rows ``(src, dst, weight)`` as edges of one type."""
     start, end = ENDS[type_]
     return pairs.select(
         F.lit(type_).alias("type"),

@@ -70,3 +70,22 @@ GROUPS_AROUND_WITHDRAWAL = statement(
            components.component AS old_component, later.component
     FROM components JOIN later USING (id)""",
 )
+
+# The exact columns of ``graph_import``.
+GROUPS_AROUND_IMPORT = statement(
+    CONNECTED_AUTHORS,
+    _OLD_LINKS,
+    _OLD_COAUTHORS,
+    f"""old_authors AS (
+        SELECT id FROM authors EXCEPT SELECT author_id FROM authorships GROUP BY ALL
+        HAVING NOT bool_or({before("added_at", defaults.IMPORT_DAY)}))""",
+    components("earlier", "old_authors", "old_coauthors"),
+    """standing AS (
+        SELECT id, component AS old_component,
+               (SELECT coalesce(sum(weight), 0) FROM old_coauthors WHERE dst = id) AS old_degree
+        FROM earlier)""",
+    """SELECT id, old_degree::BIGINT AS old_degree,
+           (SELECT coalesce(sum(weight), 0) FROM coauthors WHERE dst = id)::BIGINT AS degree,
+           old_component, component
+    FROM components LEFT JOIN standing USING (id)""",
+)

@@ -13,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scholarweave.incremental.coauthor_table import CoauthorTable
 from scholarweave.learning.polarity import PolarityModel
+from scholarweave.maintenance import prepare_lookups
 from scholarweave.operators.bibliography import Bibliography
 from scholarweave.operators.scoring import Lexicon
+from scholarweave.sources.graph_store import GraphStore
 from scholarweave.sources.review_store import ReviewStore
 from scholarweave.sources.store import Store
 from scholarweave.sources.tables import read_table
@@ -95,6 +97,15 @@ def serve_coauthors(
     return graph_updates.track_coauthors(arrivals, bibliography, table, interval)
 
 
+def serve_graph(
+    spark: SparkSession, data_dir: str, *, inbox: str, location: str, interval: str = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Keep the stored graph, its pages, groups and ranks current as authorships arrive."""
+    prepare_lookups(spark, data_dir, location)
+    arrivals = read_arrivals(spark, inbox, "authorships")
+    return graph_updates.grow_graph(arrivals, GraphStore(spark, location), interval)
+
+
 def serve_recommendations(
     spark: SparkSession, data_dir: str, *, inbox: str, location: str, interval: str = BATCH_INTERVAL
 ) -> StreamingQuery:

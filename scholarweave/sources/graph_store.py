@@ -41,11 +41,15 @@ VERTICES = Table("vertices", VERTEX_SCHEMA, partition_by="label")
 EDGES = Table("edges", EDGE_SCHEMA, partition_by="type")
 SET_ASIDE = Table("set_aside", FINDING_SCHEMA)
 AUTHOR_RANKS = Table("author_ranks", "id bigint, pagerank double")
-# Articles that are still in the files but no longer in the graph, and their co-author weights.
+# What has been imported since the vertices and edges were written.
+ADDED_VERTICES = Table("added_vertices", VERTEX_SCHEMA)
+ADDED_EDGES = Table("added_edges", EDGE_SCHEMA)
+# All articles that were ever withdrawn, and the co-author weights of those still in the files.
 WITHDRAWN = Table("withdrawn", "article_id bigint")
 LOWERED = Table("lowered", "src bigint, dst bigint, weight bigint", keep_sums("src", "dst"))
-# The notes of a graph from which nothing has been derived or withdrawn yet.
-_AS_LOADED = {"ranked": False, "linked": False, "tiers": 0, "tolerance": None, "withdrawn": False}
+# The notes of a graph whose files hold it as it is, and of one from which nothing is derived yet.
+_COMPACTED = {"grown": False, "withdrawn": False}
+_AS_LOADED = {"ranked": False, "linked": False, "tiers": 0, "tolerance": None, "retired": False}
 # The two types that hold the links as imported. The other four follow from them.
 _LINK_TYPES = ("WRITE", "contain")
 
@@ -79,7 +83,7 @@ class GraphStore:
             set_aside = self.set_aside().limit(0)
         tables = {VERTICES: graph.vertices, EDGES: graph.edges, SET_ASIDE: set_aside}
         notes = {"implied": graph.implied, "contents": sorted(graph.contents), **_AS_LOADED}
-        self.store.commit(replace=tables, notes=notes)
+        self.store.commit(replace=tables, notes=notes | _COMPACTED)
 
     def load(self, bibliography: Bibliography) -> None:
         """Store the graph with all edges listed. Broken link rows are set aside with the reason."""
@@ -106,19 +110,17 @@ class GraphStore:
 
     def link_if_unlinked(self) -> None:
         """Lay the links out by author and by article, until the graph is replaced."""
-        bibliography, tables = self.bibliography(), {}
+        bibliography = self.bibliography()
         if not self.store.notes().get("linked"):
-            for label in LINK_TABLES:
-                tables |= adjacency_rows(label, bibliography.link_rows(label))
-            self.store.commit(replace=tables, notes={"linked": True})
+            self.store.commit(replace=_adjacency_of(bibliography), notes={"linked": True})
 
     def index_if_unindexed(self) -> None:
         """Store all that searches and drill-downs need, until the graph is replaced."""
         bibliography = self.bibliography()
         if not self.store.notes().get("tiers"):
             steps = [lambda: lookup_rows(bibliography), self.link_if_unlinked]
-            (tables, tiers), _ = in_parallel(self.store.spark, steps)
-            self.store.commit(replace=tables, notes={"tiers": tiers})
+            (tables, notes), _ = in_parallel(self.store.spark, steps)
+            self.store.commit(replace=tables, notes=notes)
 
     def index(self) -> SiteIndex:
         """The searches and drill-downs of a store that has been indexed."""
@@ -128,11 +130,18 @@ class GraphStore:
         return SiteIndex(self.store, self.store.notes()["tiers"])
 
     def compact(self) -> None:
-        """Rewrite vertices and edges without what was withdrawn, which readers then need not do."""
-        graph = self.graph()
-        if self.store.notes().get("withdrawn"):
-            tables = {VERTICES: graph.vertices, EDGES: graph.edges}
-            self.store.commit(replace=tables, notes={"withdrawn": False})
+        """Fold imports and withdrawals into the vertices and edges, which readers then need not do.
+
+        After imports the index is laid out anew as well, with tiers that fit its present size.
+        """
+        graph, notes = self.graph(), self.store.notes()
+        tables, layout = {VERTICES: graph.vertices, EDGES: graph.edges}, {}
+        if notes.get("grown"):
+            bibliography = self.bibliography()
+            lookups, layout = lookup_rows(bibliography)
+            tables |= lookups | _adjacency_of(bibliography)
+        if any(map(notes.get, _COMPACTED)):
+            self.store.commit(replace=tables, notes=layout | _COMPACTED)
 
     def graph(self) -> PropertyGraph:
         """The stored graph. Projecting it reads only the folders of the kept labels and types."""
@@ -140,10 +149,17 @@ class GraphStore:
         vertices, edges = self.store.read(VERTICES), self.store.read(EDGES)
         implied = tuple(self.store.notes()["implied"])
         graph = PropertyGraph(vertices, edges, implied, self._contents())
+        if self.store.notes().get("grown"):
+            graph = graph.extended(self.store.read(ADDED_VERTICES), self.store.read(ADDED_EDGES))
         if not self.store.notes().get("withdrawn"):
             return graph
         return graph.without(self.store.read(WITHDRAWN), self.store.read(LOWERED))
 
+    def retired(self) -> DataFrame:
+        """``article_id`` of all that was withdrawn since the graph was loaded."""
+        withdrawn = self.store.read(WITHDRAWN)
+        return withdrawn if self.store.notes().get("retired") else withdrawn.limit(0)
+
     def set_aside(self) -> DataFrame:
         """``(table_name, finding, row)`` for the input that did not enter the graph."""
         return self.store.read(SET_ASIDE)
@@ -174,6 +190,13 @@ class GraphStore:
         return frozenset(self.store.notes().get("contents", EVERYTHING) if self.exists() else ())
 
 
+def _adjacency_of(bibliography: Bibliography) -> dict[Table, DataFrame]:
+    tables = {}
+    for label in LINK_TABLES:
+        tables |= adjacency_rows(label, bibliography.link_rows(label))
+    return tables
+
+
 def open_bibliography(spark: SparkSession, location: str) -> Bibliography:
     """The graph that is stored at a location, or else the raw tables there."""
     stored = GraphStore(spark, location)

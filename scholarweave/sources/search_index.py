@@ -5,15 +5,17 @@ query by the union of its alternatives. Only those names are fetched and matched
 
 Results are the lowest ids, so names are indexed in tiers of growing size, from the lowest ids up. A
 common keyword fills its list in the first tier and never reads its long lists in the others.
-Within a tier, lists are cut into segments of a bounded size.
+Within a tier, lists are cut into segments of a bounded size. Names that come later get segments of
+their own, so no stored list is ever rewritten.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarweave.operators import search
@@ -24,10 +26,13 @@ from scholarweave.plans.partitioning import across_cores, partitions_for
 from scholarweave.plans.ranking import top_per_group
 from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
-from scholarweave.sources.store import Store, Table
+from scholarweave.sources.store import Store, Table, keep_sums
 
 POSTINGS = Table("postings", "list bigint, segment bigint, ids array<bigint>", key="list")
-GRAMS = Table("grams", "gram bigint, names bigint", key="gram")
+GRAMS = Table("grams", "gram bigint, names bigint", keep_sums("gram"), key="gram")
+
+# Tables to commit, and the notes that go with them.
+Changes = tuple[dict[Table, DataFrame], dict[str, Any]]
 
 _TIER_GROWTH = 32
 _NAMES_PER_SEGMENT = 4_096
@@ -40,8 +45,8 @@ _INTERSECTED_LISTS = 3
 _SAME_WORD_PENALTY = 8
 
 
-def index_rows(names: DataFrame) -> tuple[dict[Table, DataFrame], int]:
-    """The tables that index rows ``(label, id, name)``, and their number of tiers."""
+def index_rows(names: DataFrame) -> Changes:
+    """The tables that index rows ``(label, id, name)``, and notes of their tiers and segments."""
     names = names.dropna(subset="name")
     size, sizes = names.count(), [limits.NAMES_SEARCHED_FIRST]
     while sizes[-1] < size:
@@ -49,12 +54,28 @@ def index_rows(names: DataFrame) -> tuple[dict[Table, DataFrame], int]:
     sampled = names.select("label", "id", F.posexplode(F.lit(sizes[:-1]).cast("array<long>")))
     sampled = sampled.where(F.pmod(F.xxhash64("id"), "col") < _SAMPLED_PER_TIER)
     ends = top_per_group(sampled, ["label", "pos"], ["id"], _SAMPLED_PER_TIER)
-    tier = F.lit(0)
-    for end in ends.where(F.col("position") == _SAMPLED_PER_TIER).collect():
-        tier += ((F.col("label") == end.label) & (F.col("id") > end.id)).cast("int")
+    ends = ends.where(F.col("position") == _SAMPLED_PER_TIER).select("label", "id").collect()
+
+    segments = [math.ceil(names / _NAMES_PER_SEGMENT) for names in sizes]
+    segment = F.pmod(F.xxhash64("id"), F.lit(segments)[F.col("tier")])
+    notes = {"tiers": len(sizes), "tier_ends": list(map(list, ends)), "segments": segments[-1]}
+    return _indexed(names, size, notes["tier_ends"], segment), notes
+
+
+def more_index_rows(store: Store, names: DataFrame, size: int) -> Changes:
+    """What to append to a store's index for at most ``size`` rows that it does not have yet."""
+    notes, segments = store.notes(), math.ceil(size / _NAMES_PER_SEGMENT)
+    segment = notes["segments"] + F.pmod(F.xxhash64("id"), F.lit(segments))
+    tables = _indexed(names.dropna(subset="name"), size, notes["tier_ends"], segment)
+    return tables, {"segments": notes["segments"] + segments}
+
 
-    segments = F.lit([math.ceil(names / _NAMES_PER_SEGMENT) for names in sizes])
-    segment, place = F.pmod(F.xxhash64("id"), segments[F.col("tier")]), ["label", "tier", "segment"]
+def _indexed(
+    names: DataFrame, size: int, tier_ends: list[list], segment: Column
+) -> dict[Table, DataFrame]:
+    tier, place = F.lit(0), ["label", "tier", "segment"]
+    for label, last_id in tier_ends:
+        tier += ((F.col("label") == label) & (F.col("id") > last_id)).cast("int")
     # Names are shuffled once, and their grams are gathered where they then are.
     placed = names.withColumn("tier", tier).withColumn("segment", segment)
     placed = placed.repartition(partitions_for(names.sparkSession, size * _GRAMS_PER_NAME), *place)
@@ -62,7 +83,7 @@ def index_rows(names: DataFrame) -> tuple[dict[Table, DataFrame], int]:
     lists = materialize(lists.agg(F.sort_array(F.collect_set("id")).alias("ids")))
     postings = lists.withColumn("list", F.xxhash64("gram", "tier"))
     grams = lists.groupBy("gram").agg(F.sum(F.size("ids")).alias("names"))
-    return {POSTINGS: postings, GRAMS: grams}, len(sizes)
+    return {POSTINGS: postings, GRAMS: grams}
 
 
 def _rarest_grams(store: Store, queries: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from scholarweave.plans.concurrency import in_parallel
 from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 from scholarweave.sources.adjacency import Adjacency
-from scholarweave.sources.search_index import index_rows, search_index
+from scholarweave.sources.search_index import Changes, index_rows, more_index_rows, search_index
 from scholarweave.sources.store import Store, Table, keep_latest
 
 log = logging.getLogger(__name__)
@@ -37,11 +37,18 @@ def _hashed(named: DataFrame) -> DataFrame:
     return named.withColumn("name_hash", F.xxhash64("label", "name"))
 
 
-def lookup_rows(bibliography: Bibliography) -> tuple[dict[Table, DataFrame], int]:
-    """The tables that a ``SiteIndex`` needs besides the adjacency, and its number of tiers."""
+def lookup_rows(bibliography: Bibliography) -> Changes:
+    """The tables that a ``SiteIndex`` needs besides the adjacency, and their notes."""
     pages = bibliography.vertices(PAGE_LABELS)
-    postings, tiers = index_rows(pages)
-    return {NAMES: bibliography.vertices(), IDS: _hashed(pages.dropna()), **postings}, tiers
+    postings, notes = index_rows(pages)
+    return {NAMES: bibliography.vertices(), IDS: _hashed(pages.dropna()), **postings}, notes
+
+
+def more_lookup_rows(store: Store, vertices: DataFrame, size: int) -> Changes:
+    """What to append to those tables for ``size`` new rows ``(label, id, name)``."""
+    pages = vertices.where(F.col("label").isin(*PAGE_LABELS))
+    postings, notes = more_index_rows(store, pages, size)
+    return {NAMES: vertices, IDS: _hashed(pages.dropna()), **postings}, notes
 
 
 @dataclass(frozen=True)

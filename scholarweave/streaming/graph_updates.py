@@ -1,4 +1,4 @@
-"""Streams that feed the co-author table and that ask the graph for recommendations."""
+"""Streams that feed the co-author table or the stored graph, and that ask for recommendations."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scholarweave.incremental.coauthor_table import CoauthorTable
-from scholarweave.operators.bibliography import AUTHOR, Bibliography
+from scholarweave.incremental.importing import import_batch
+from scholarweave.operators.bibliography import AUTHOR, LINK_TABLES, Bibliography
 from scholarweave.operators.neighbourhoods import Neighbourhoods
 from scholarweave.operators.recommend import METHOD_CODES, SIMILARITY, with_match_names
 from scholarweave.operators.search import visits_to
@@ -15,6 +16,7 @@ from scholarweave.operators.similarity import most_similar
 from scholarweave.plans.partitioning import key_filters
 from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize
+from scholarweave.sources.graph_store import GraphStore
 from scholarweave.sources.store import Store, Table
 from scholarweave.streaming.repeats import first_arrivals
 from scholarweave.streaming.running import BATCH_INTERVAL, for_each_batch
@@ -40,6 +42,18 @@ def track_coauthors(
     )
 
 
+def grow_graph(
+    authorships: DataFrame, graph: GraphStore, interval: str | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Import arriving authorships of stored authors and articles. A replayed batch adds nothing."""
+    return for_each_batch(
+        authorships,
+        lambda batch, _: import_batch(graph, {LINK_TABLES[AUTHOR]: batch}),
+        graph.store.progress,
+        interval,
+    )
+
+
 def answer_visits(
     visits: DataFrame,
     bibliography: Bibliography,
