@@ -45,6 +45,7 @@ from scholarweave.llm.prefixes import (
 from scholarweave.llm.verification import verify
 from scholarweave.operators.components import roots_of
 from scholarweave.plans.combining import union_all
+from scholarweave.plans.partitioning import across_cores
 from scholarweave.plans.ranking import top_per_group
 from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
@@ -60,6 +61,7 @@ _POSTINGS = parcels.Layout(
 )
 _POSTING_SCHEMA = "shingle bigint, id bigint, size int, place int, demand tinyint"
 _HOLDER = ("size", "id", "place", "demand", "component")
+_SIDES = ("own", "other")
 
 _OVERVIEW = {"id": pa.int64(), "digest": pa.binary(), "cell": pa.int32(), "count": pa.int64()}
 _OVERVIEW_SCHEMA = "id bigint, digest binary, cell int, count bigint"
@@ -258,7 +260,7 @@ class _Join:
         """
         samples = F.pow(F.lit(2), F.floor(F.log2(F.col("n_holders") / size))).cast("long")
         sample = F.pmod(F.xxhash64("id", F.lit(size)), samples)
-        crowded = postings.where(F.col("n_unmet") > size)
+        crowded = across_cores(postings, "id").where(F.col("n_unmet") > size)
         dealt = crowded.select("shingle", sample, _holder("previous"))
         key = ["shingle", "sample"]
         met = dealt.toDF(*key, "own").join(dealt.toDF(*key, "other"), key)
@@ -272,6 +274,7 @@ class _Join:
         n_rows, n_columns = (
             F.ceil(F.col(count) / HOLDERS_PER_SLICE) for count in ("n_apart", "n_holders")
         )
+        postings = across_cores(postings, "id")
         apart = postings.where("apart").select(
             "shingle",
             _holder("previous").alias("own"),
@@ -295,24 +298,34 @@ class _Join:
         return self._in_prefixes(anew, F.lit(1)).select(*ids).toDF("own_id", "other_id").distinct()
 
     def _matching_enough(self, pairs: DataFrame, postings: DataFrame) -> DataFrame:
-        """The untried pairs whose lengthened prefixes share what the larger set demands."""
+        """The untried pairs whose lengthened prefixes share what the larger set demands.
+
+        All prefixes are in one order. So if the last demanded match lies within both, all do.
+        """
         if self._tried:
             pairs = pairs.join(union_all(self._tried).toDF(*pairs.columns), pairs.columns, "anti")
-        listed = F.collect_list(F.struct("place", "shingle")).alias("prefix")
-        prefixes = postings.groupBy("size", "id", "demand").agg(listed).select("id", F.struct("*"))
-        for side in ("own", "other"):
-            pairs = pairs.join(prefixes.toDF(f"{side}_id", side), f"{side}_id")
-        ours, theirs = (
-            F.filter(prefix, lambda posting: self._in_prefix(side, posting["place"], _demand()))
-            for side, prefix in (("own", "own.prefix"), ("other", "other.prefix"))
+        pairs, size = materialize_measured(pairs)
+        pairs = across_cores(pairs, *pairs.columns)
+        listed = F.sort_array(F.collect_list(F.struct("place", "shingle")))
+        prefixes = postings.groupBy("size", "id", "demand").agg(
+            listed["place"].alias("places"), listed["shingle"].alias("shingles")
         )
-        matches = F.size(F.array_intersect(ours["shingle"], theirs["shingle"]))
-        enough = pairs.where(matches >= _demand())
-        return enough.select(F.array("own.id", "other.id").alias("members"))
+        prefixes, met = prefixes.select("id", F.struct("*")), pairs
+        for side in _SIDES:
+            hot = HotKeys.find(pairs, [f"{side}_id"], size=size)
+            met = hot.join(met, prefixes.toDF(f"{side}_id", side))
+
+        # As a generator's output the match is worked out once, and not anew for each condition.
+        common = F.array_intersect("own.shingles", "other.shingles")
+        met = met.withColumn("match", F.explode(F.slice(common, _demand(), 1)))
+        for side in _SIDES:
+            turn = F.array_position(f"{side}.shingles", F.col("match")).cast("int")
+            met = met.where(self._in_prefix(side, F.element_at(f"{side}.places", turn), _demand()))
+        return met.select(F.array("own.id", "other.id").alias("members"))
 
     def _in_prefixes(self, met: DataFrame, matches: Column) -> DataFrame:
         """The meetings of two components that lie within both holders' prefixes."""
-        own, other = (self._in_prefix(s, F.col(s)["place"], matches) for s in ("own", "other"))
+        own, other = (self._in_prefix(s, F.col(s)["place"], matches) for s in _SIDES)
         return met.where((F.col("own.component") != F.col("other.component")) & own & other)
 
     def _in_prefix(self, side: str, place: Column, matches: Column) -> Column:

@@ -141,6 +141,40 @@ def test_templated_documents_are_verified_once_and_in_tiles(spark, monkeypatch):
     assert len(set(tried)) == len(tried) > 5 * sum(sent) > 0
 
 
+def test_the_last_demanded_match_decides_as_a_count_of_all_matches_does(spark):
+    chance = random.Random(10)
+    sizes = [(chance.randint(30, 45), doc_id, chance.randint(1, 5)) for doc_id in range(80)]
+    order = chance.sample(range(-50, 50), 24)
+    # The places of shingles that no other document has are missing from a prefix.
+    prefixes = [
+        {order[turn]: place for place, turn in chance.sample(list(enumerate(turns)), 12)}
+        for turns in (sorted(chance.sample(range(24), 15)) for _ in sizes)
+    ]
+
+    def matches_enough(own: int, other: int) -> bool:
+        demand, total = max(sizes[own], sizes[other])[2], sizes[own][0] + sizes[other][0]
+        ours, theirs = (
+            {
+                shingle
+                for shingle, place in prefixes[side].items()
+                if 7 * (sizes[side][0] - max(place - demand + 1, 0)) >= 3 * total
+            }
+            for side in (own, other)
+        )
+        return len(ours & theirs) >= demand
+
+    pairs = [(own, other) for other in range(80) for own in range(other)]
+    postings = [(*holder, *entry) for holder in sizes for entry in prefixes[holder[1]].items()]
+    schema = "size int, id long, demand tinyint, shingle long, place int"
+    found = jaccard_join._Join(corpora.table(spark, []), 5, 0.75)._matching_enough(
+        spark.createDataFrame(pairs, "own_id long, other_id long"),
+        spark.createDataFrame(postings, schema),
+    )
+    expected = sorted(list(pair) for pair in pairs if matches_enough(*pair))
+    assert 0 < len(expected) < len(pairs)
+    assert column_of(found, "members") == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text = corpora.prose(random.Random(7), 100)
     rows = [(4, text), (4, text), (9, text + " more"), (None, text), (5, None), (6, None)]
