@@ -1,13 +1,18 @@
-"""How much of a store a piece of code reads."""
+"""How much a piece of code reads, makes and leaves behind."""
 
 from __future__ import annotations
 
+import random
+import time
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from scholarweave.operators.network import Network
 from scholarweave.sources.keyed import Folders
 from scholarweave.sources.store import Store
 
@@ -35,3 +40,42 @@ def lookups_of(store: Store) -> Iterator[Counter]:
         patch.setattr(Folders, "having", counted_lookup)
         patch.setattr(Folders, "whole", counted_scan)
         yield read
+
+
+def teams(spark: SparkSession, count: int, size: int) -> Network:
+    """So many random groups of one size, among as many members."""
+    chance = random.Random(count)
+    rows = [(id_, group) for group in range(count) for id_ in chance.sample(range(count), size)]
+    return Network.of(spark.createDataFrame(rows, "id long, group long"))
+
+
+@contextmanager
+def results_of(owner: object, name: str) -> Iterator[list]:
+    """What a function of a module or class returns, each time that it is called."""
+    results, function = [], getattr(owner, name)
+
+    def recorded(*arguments, **options):
+        results.append(function(*arguments, **options))
+        return results[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, recorded)
+        yield results
+
+
+def shuffle_bytes_left(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The size of the shuffle files that a job still has once its result is collected."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getAbsolutePath()) for folder in disks.localDirs()]
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in folder.rglob("shuffle_*.data")}
+
+    before, result, left = files(), job(), 0
+    result.collect()
+    # Spark drops the files without waiting for that.
+    time.sleep(1)
+    for path in files() - before:
+        with suppress(FileNotFoundError):
+            left += path.stat().st_size
+    return left
