@@ -6,9 +6,10 @@ import pytest
 
 from scholarweave.incremental.rank_table import RankTable
 from scholarweave.operators.pagerank import TOLERANCE
+from scholarweave.operators.personal_ranks import personal_ranks
 from scholarweave.sources.adjacency import Adjacency
 from tests import brute_force
-from tests.measuring import results_of, teams
+from tests.measuring import results_of, shuffle_bytes_left, teams
 
 
 def test_a_wide_import_does_not_look_up_links_in_every_iteration(spark, tmp_path):
@@ -21,3 +22,8 @@ def test_a_wide_import_does_not_look_up_links_in_every_iteration(spark, tmp_path
     ranks = dict(table.ranks(spark.range(300)).collect())
     true = brute_force.pagerank(list(ranks), brute_force.partners(links.collect()), 120)
     assert ranks == pytest.approx(true, rel=TOLERANCE)
+
+
+def test_personal_ranks_do_not_pile_up_shuffle_files(spark):
+    network = teams(spark, 1_000, 5)
+    assert shuffle_bytes_left(spark, lambda: personal_ranks(network, 10, 5)) < 500_000
