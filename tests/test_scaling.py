@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from scholarweave.incremental.rank_table import RankTable
+from scholarweave.operators.near_matches import approximate_matches
+from scholarweave.operators.neighbourhoods import Neighbourhoods
 from scholarweave.operators.pagerank import TOLERANCE
 from scholarweave.operators.personal_ranks import personal_ranks
 from scholarweave.sources.adjacency import Adjacency
@@ -27,3 +29,8 @@ def test_a_wide_import_does_not_look_up_links_in_every_iteration(spark, tmp_path
 def test_personal_ranks_do_not_pile_up_shuffle_files(spark):
     network = teams(spark, 1_000, 5)
     assert shuffle_bytes_left(spark, lambda: personal_ranks(network, 10, 5)) < 500_000
+
+
+def test_near_matches_do_not_pile_up_shuffle_files(spark):
+    sets = Neighbourhoods.of(teams(spark, 1_000, 8))
+    assert shuffle_bytes_left(spark, lambda: approximate_matches(sets, 0.3)) < 300_000
