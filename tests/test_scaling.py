@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from scholarweave.incremental.rank_table import RankTable
+from scholarweave.operators.betweenness import betweenness
 from scholarweave.operators.near_matches import approximate_matches
 from scholarweave.operators.neighbourhoods import Neighbourhoods
 from scholarweave.operators.pagerank import TOLERANCE
 from scholarweave.operators.personal_ranks import personal_ranks
+from scholarweave.plans.loop import Loop
 from scholarweave.sources.adjacency import Adjacency
 from tests import brute_force
 from tests.measuring import results_of, shuffle_bytes_left, teams
@@ -34,3 +36,14 @@ def test_personal_ranks_do_not_pile_up_shuffle_files(spark):
 def test_near_matches_do_not_pile_up_shuffle_files(spark):
     sets = Neighbourhoods.of(teams(spark, 1_000, 8))
     assert shuffle_bytes_left(spark, lambda: approximate_matches(sets, 0.3)) < 300_000
+
+
+def test_searches_share_one_row_for_each_member_across_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    network = teams(session, 60, 3)
+    with results_of(Loop, "save") as saved:
+        found = dict(betweenness(network).collect())
+    assert max(rows for _, rows in saved) <= 60
+    partners = brute_force.partners(network.memberships.collect())
+    assert found == pytest.approx(brute_force.betweenness(partners))
