@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from scholarweave.incremental.rank_table import RankTable
@@ -10,9 +12,12 @@ from scholarweave.operators.near_matches import approximate_matches
 from scholarweave.operators.neighbourhoods import Neighbourhoods
 from scholarweave.operators.pagerank import TOLERANCE
 from scholarweave.operators.personal_ranks import personal_ranks
+from scholarweave.operators.similarity import most_similar
+from scholarweave.plans import limits
 from scholarweave.plans.loop import Loop
 from scholarweave.sources.adjacency import Adjacency
 from tests import brute_force
+from tests.comparing import plan_of
 from tests.measuring import results_of, shuffle_bytes_left, teams
 
 
@@ -47,3 +52,18 @@ def test_searches_share_one_row_for_each_member_across_batches(spark):
     assert max(rows for _, rows in saved) <= 60
     partners = brute_force.partners(network.memberships.collect())
     assert found == pytest.approx(brute_force.betweenness(partners))
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(limits, "MIN_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(limits, "MAX_ROWS_PER_TASK", 500)
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("everyone", [True, False])
+def test_similar_pairs_are_made_in_bounded_tasks_and_never_shuffled(spark, everyone):
+    sets = Neighbourhoods.of(teams(spark, 300, 3))
+    matches = most_similar(sets, None if everyone else spark.range(200))
+    assert not re.search(r"hashpartitioning\(node1#\d+L, node2", plan_of(matches))
+    assert matches.rdd.getNumPartitions() >= 20
