@@ -53,6 +53,14 @@ class Network:
     def _sized(self) -> DataFrame:
         return materialize(self.hot_groups.with_totals(self.memberships, group_size=F.count("*")))
 
+    @cached_property
+    def spelled_size(self) -> int:
+        """The memberships and their pairs outside crowds. A tiny network is not counted."""
+        if self.size <= limits.MIN_ROWS_PER_TASK:
+            return self.size
+        sizes = self.memberships.groupBy("group").count().where(F.col("count") <= limits.CROWD_SIZE)
+        return self.size + (sizes.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0] or 0)
+
     @property
     def crowds(self) -> DataFrame | None:
         """``(id, group, group_size)`` for the members of crowds, or None if there is no crowd."""
@@ -84,9 +92,12 @@ class Network:
         return reached
 
     def by_member(self, rows: DataFrame) -> DataFrame:
-        """Partition rows by their member ``id``, all in the same way, with hot members split."""
-        hot = self.hot_members
-        sliced = hot.split(rows).repartition(partitions_for(self.spark, self.size), *hot.sliced_key)
+        """Partition rows by their member ``id``, all in the same way, with hot members split.
+
+        Tasks are sized by the ties of their members, which can be many times the memberships.
+        """
+        hot, tasks = self.hot_members, partitions_for(self.spark, self.spelled_size)
+        sliced = hot.split(rows).repartition(tasks, *hot.sliced_key)
         return sliced.select(*rows.columns)
 
     def rosters(self) -> DataFrame:

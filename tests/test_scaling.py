@@ -67,3 +67,9 @@ def test_similar_pairs_are_made_in_bounded_tasks_and_never_shuffled(spark, every
     matches = most_similar(sets, None if everyone else spark.range(200))
     assert not re.search(r"hashpartitioning\(node1#\d+L, node2", plan_of(matches))
     assert matches.rdd.getNumPartitions() >= 20
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_tasks_are_sized_by_the_edges_that_they_make(spark):
+    edges = teams(spark, 200, 10).edges()
+    assert edges.count() / edges.rdd.getNumPartitions() <= 500
