@@ -35,6 +35,8 @@ from scholarweave.plans.workspace import materialize, materialize_measured
 MATCHES = 10
 # A source's matches are two steps away, and the size of their sets depends on one step more.
 STEPS_THAT_MATTER = 3
+# Sources that hold no more than this share of all entries leave most blocks untouched.
+_FEW_PROBES = 0.02
 
 
 def most_similar(
@@ -53,6 +55,8 @@ def most_similar(
         sources = materialize(sources.select("id").distinct())
         probes, size = materialize_measured(_of(sources, probes))
         sets = replace(sets, meetings=sets.meetings * size // max(sets.count, 1))
+        if size <= _FEW_PROBES * sets.count:
+            sets = _within_reach(sets, probes)
 
     def best(totals: DataFrame) -> DataFrame:
         pairs = with_jaccard(totals.where(~F.col("tied")) if strangers_only else totals)
@@ -82,6 +86,15 @@ def _of(sources: DataFrame | None, rows: DataFrame) -> DataFrame:
     return rows if sources is None else rows.join(sources.select("id"), "id", "semi")
 
 
+def _within_reach(sets: Neighbourhoods, probes: DataFrame) -> Neighbourhoods:
+    """The sets less the listed blocks that no probe has. Entries still know their set's size."""
+    blocks = materialize(probes.select(*BLOCK).distinct())
+    entries = sets.listed.join(blocks, BLOCK, "semi").select(*sets.entries.columns)
+    if sets.bands is not None:
+        entries = entries.union(sets.entries.where(~F.col("kind").isin(*LISTED)))
+    return replace(sets, entries=materialize(entries))
+
+
 def _hubs(entries: DataFrame) -> DataFrame:
     """The blocks with very many ``holders``, and a MinHash of their ids."""
     least_hash = F.min(F.xxhash64("id")).alias("bundle")

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from scholarweave.incremental.rank_table import RankTable
+from scholarweave.operators import similarity
 from scholarweave.operators.betweenness import betweenness
 from scholarweave.operators.near_matches import approximate_matches
 from scholarweave.operators.neighbourhoods import Neighbourhoods
@@ -73,3 +74,14 @@ def test_similar_pairs_are_made_in_bounded_tasks_and_never_shuffled(spark, every
 def test_tasks_are_sized_by_the_edges_that_they_make(spark):
     edges = teams(spark, 200, 10).edges()
     assert edges.count() / edges.rdd.getNumPartitions() <= 500
+
+
+def test_few_sources_meet_only_the_entries_near_them(spark):
+    network = teams(spark, 2_000, 3)
+    sets, source = Neighbourhoods.of(network), network.memberships.orderBy("id").limit(1)
+    with results_of(similarity, "_within_reach") as narrowed:
+        matches = most_similar(sets, source)
+    assert narrowed[0].entries.count() < sets.count / 20
+    assert not set(matches.inputFiles()) & set(sets.entries.inputFiles())
+    among_all = most_similar(sets).where(f"node1 = {source.first().id}")
+    assert sorted(matches.collect()) == sorted(among_all.collect())
