@@ -7,6 +7,7 @@ import re
 import pytest
 
 from scholarweave.incremental.rank_table import RankTable
+from scholarweave.incremental.withdrawal import author_standing, withdraw
 from scholarweave.operators import similarity
 from scholarweave.operators.betweenness import betweenness
 from scholarweave.operators.near_matches import approximate_matches
@@ -17,6 +18,7 @@ from scholarweave.operators.similarity import most_similar
 from scholarweave.plans import limits
 from scholarweave.plans.loop import Loop
 from scholarweave.sources.adjacency import Adjacency
+from scholarweave.sources.graph_store import GraphStore
 from tests import brute_force
 from tests.comparing import plan_of
 from tests.measuring import results_of, shuffle_bytes_left, teams
@@ -85,3 +87,13 @@ def test_few_sources_meet_only_the_entries_near_them(spark):
     assert not set(matches.inputFiles()) & set(sets.entries.inputFiles())
     among_all = most_similar(sets).where(f"node1 = {source.first().id}")
     assert sorted(matches.collect()) == sorted(among_all.collect())
+
+
+def test_degrees_after_a_withdrawal_need_no_join_of_the_edges(spark, small, tmp_path):
+    graph = GraphStore(spark, str(tmp_path))
+    graph.load(small)
+    withdraw(graph, spark.range(102, 103))
+    degrees = author_standing(graph).select("id", "degree")
+    assert not re.search(r"Left keys.*dst#", plan_of(degrees))
+    expected = graph.bibliography().coauthors.degrees()
+    assert dict(degrees.where("degree > 0").collect()) == dict(expected.collect())
