@@ -8,6 +8,7 @@ import pytest
 
 from scholarweave.incremental.rank_table import RankTable
 from scholarweave.incremental.withdrawal import author_standing, withdraw
+from scholarweave.learning.embeddings import embed
 from scholarweave.operators import similarity
 from scholarweave.operators.betweenness import betweenness
 from scholarweave.operators.near_matches import approximate_matches
@@ -97,3 +98,10 @@ def test_degrees_after_a_withdrawal_need_no_join_of_the_edges(spark, small, tmp_
     assert not re.search(r"Left keys.*dst#", plan_of(degrees))
     expected = graph.bibliography().coauthors.degrees()
     assert dict(degrees.where("degree > 0").collect()) == dict(expected.collect())
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_longer_vectors_get_more_tasks(spark):
+    network = teams(spark, 300, 3)
+    short, long = (embed(network, length, 1).rdd.getNumPartitions() for length in (4, 32))
+    assert long >= 7 * short
