@@ -8,7 +8,7 @@ equality, so records are tied to the first one that has it and no pairs are form
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarweave.functions.names import name_parts, name_words
@@ -40,12 +40,13 @@ def disambiguate(bibliography: Bibliography, max_coincidence: float = MAX_COINCI
         network.spark,
         [
             lambda: _namesakes(bibliography),
-            lambda: _topic_clues(bibliography),
+            lambda: _topics(bibliography),
             lambda: materialize(partner_counts(network, cohorts)),
             authors.count,
         ],
     )
-    clues = topics.unionByName(_coauthor_clues(network, cohorts, records, partners))
+    clues = _coauthor_clues(network, cohorts, records, partners)
+    clues = _topic_clues(network, topics, records).unionByName(clues)
     others_with_clue = (F.col("namesakes") - 1) * (F.col("holders") - 1)
     evidence = clues.join(records, "id").where(others_with_clue <= max_coincidence * population)
     evidence = _with_full_names(evidence.drop("namesakes", "holders"))
@@ -78,22 +79,39 @@ def _namesakes(bibliography: Bibliography) -> DataFrame:
     return materialize(records.join(seats.where(F.col("id") != F.col("first")), "id", "anti"))
 
 
-def _topic_clues(bibliography: Bibliography) -> DataFrame:
-    """``(id, clue, holders)`` for the topics of each author's articles."""
+def _topics(bibliography: Bibliography) -> DataFrame:
+    """``(group, words, fields)``: the rare title words and the fields of each article."""
     articles = bibliography.articles
     title_words = F.explode(F.array_distinct(words(F.col("name")))).alias("word")
     uses = articles.select(F.col("id").alias("article_id"), title_words)
     n_titles = articles.count()
     limit = max(MAX_WORD_SHARE * n_titles, 2)
     common = materialize(uses.groupBy("word").count().where(F.col("count") > limit))
-    topics = (
-        salted_join(uses, common, ["word"], n_titles, "anti")
-        .join(bibliography.classifications, "article_id")
-        .select(F.col("article_id").alias("group"), F.xxhash64("field_id", "word").alias("clue"))
+    rare = salted_join(uses, common, ["word"], n_titles, "anti").groupBy("article_id")
+    fields = bibliography.classifications.groupBy("article_id").agg(F.collect_list("field_id"))
+    topics = rare.agg(F.collect_list("word")).join(fields, "article_id")
+    return materialize(topics.toDF("group", "words", "fields"))
+
+
+def _topic_clues(network: Network, topics: DataFrame, records: DataFrame) -> DataFrame:
+    """``(id, clue, holders)`` for at least the topics that a record shares with a namesake."""
+    blocks = records.select("id", F.hash(*_BLOCK).alias("block"))
+    seats = network.hot_members.join(network.memberships, blocks, "left")
+    written_on = (
+        materialize(network.hot_groups.join(seats, topics).drop("group"))
+        .withColumn("word", F.explode("words"))
+        .withColumn("field_id", F.explode("fields"))
+        .select("id", "block", F.xxhash64("field_id", "word").alias("clue"))
     )
-    network = bibliography.coauthors
-    written_on = network.hot_groups.join(network.memberships, topics).select("id", "clue")
-    return _with_totals(written_on.distinct(), ["clue"], holders=F.count("*"))
+    if hot := HotKeys.find(written_on, ["clue"], size=network.size):
+        held = materialize(written_on.drop("block").distinct())
+        return hot.with_totals(held, holders=F.count("*"))
+    # One shuffle brings a topic's holders together, and few of them have a namesake there.
+    held = written_on.repartition("clue").distinct()
+    for name, key in (("holders", ["clue"]), ("sharers", ["clue", "block"])):
+        held = held.withColumn(name, F.count("*").over(Window.partitionBy(*key)))
+        held = held.where((F.col(name) > 1) & F.col("block").isNotNull())
+    return held.select("id", "clue", "holders")
 
 
 def _coauthor_clues(

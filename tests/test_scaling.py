@@ -8,9 +8,11 @@ import pytest
 
 from scholarweave.incremental.rank_table import RankTable
 from scholarweave.incremental.withdrawal import author_standing, withdraw
+from scholarweave.learning import disambiguation
 from scholarweave.learning.embeddings import embed
 from scholarweave.operators import similarity
 from scholarweave.operators.betweenness import betweenness
+from scholarweave.operators.bibliography import Bibliography
 from scholarweave.operators.near_matches import approximate_matches
 from scholarweave.operators.neighbourhoods import Neighbourhoods
 from scholarweave.operators.pagerank import TOLERANCE
@@ -105,3 +107,9 @@ def test_longer_vectors_get_more_tasks(spark):
     network = teams(spark, 300, 3)
     short, long = (embed(network, length, 1).rdd.getNumPartitions() for length in (4, 32))
     assert long >= 7 * short
+
+
+def test_topics_that_no_namesakes_share_are_dropped_early(spark, sample_dir):
+    with results_of(disambiguation, "_topic_clues") as clues:
+        disambiguation.disambiguate(Bibliography.read(spark, sample_dir))
+    assert clues[0].groupBy("clue").count().groupBy().min("count").first()[0] == 2
