@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scholarweave.incremental.rank_table import RankTable
 from scholarweave.incremental.withdrawal import author_standing, withdraw
 from scholarweave.learning import disambiguation
 from scholarweave.learning.embeddings import embed
-from scholarweave.operators import similarity
+from scholarweave.operators import search, similarity
 from scholarweave.operators.betweenness import betweenness
 from scholarweave.operators.bibliography import Bibliography
 from scholarweave.operators.near_matches import approximate_matches
@@ -22,6 +23,7 @@ from scholarweave.plans import limits
 from scholarweave.plans.loop import Loop
 from scholarweave.sources.adjacency import Adjacency
 from scholarweave.sources.graph_store import GraphStore
+from scholarweave.sources.search_index import POSTINGS, index_rows
 from tests import brute_force
 from tests.comparing import plan_of
 from tests.measuring import results_of, shuffle_bytes_left, teams
@@ -113,3 +115,16 @@ def test_topics_that_no_namesakes_share_are_dropped_early(spark, sample_dir):
     with results_of(disambiguation, "_topic_clues") as clues:
         disambiguation.disambiguate(Bibliography.read(spark, sample_dir))
     assert clues[0].groupBy("clue").count().groupBy().min("count").first()[0] == 2
+
+
+def test_postings_are_built_without_a_row_for_each_gram(spark):
+    # The names are made up for the test.
+    texts = ["", "a", "Banana", "\0\0a", "İÉß 图谱", None]
+    rows = [(label, at - 2, text) for label in ("a", "b") for at, text in enumerate(texts)]
+    names = spark.createDataFrame([*rows, ("c", 0, "")], "label string, id long, name string")
+    with results_of(search, "with_grams") as spelled_out:
+        postings = index_rows(names)[0][POSTINGS].select("gram", F.explode("ids"))
+    assert not spelled_out
+    grams = search.with_grams(names.dropna(), F.lower("name"), search.GRAM_WIDTHS)
+    expected = grams.select("gram", "id").distinct()
+    assert sorted(postings.collect()) == sorted(expected.collect())
