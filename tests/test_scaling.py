@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scholarweave.incremental.rank_table import RankTable
 from scholarweave.incremental.withdrawal import author_standing, withdraw
-from scholarweave.learning import disambiguation
+from scholarweave.learning import collaborations, disambiguation
 from scholarweave.learning.embeddings import embed
 from scholarweave.operators import search, similarity
 from scholarweave.operators.betweenness import betweenness
@@ -128,3 +128,10 @@ def test_postings_are_built_without_a_row_for_each_gram(spark):
     grams = search.with_grams(names.dropna(), F.lower("name"), search.GRAM_WIDTHS)
     expected = grams.select("gram", "id").distinct()
     assert sorted(postings.collect()) == sorted(expected.collect())
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_tasks_are_sized_by_the_paths_that_they_make(spark):
+    with results_of(collaborations, "join_in_slices") as paths:
+        collaborations.open_pairs(teams(spark, 300, 3))
+    assert paths[0].where("src < dst").count() / paths[0].rdd.getNumPartitions() <= 500
