@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarweave.functions.reuse import computed_once
 from scholarweave.operators.bands import BAND_PAIR, COHORT_PAIR, Band, for_each_tile
 from scholarweave.operators.cohorts import Cohorts
 from scholarweave.operators.neighbourhoods import COHORT, MEMBER, circle_entries, in_crowds_for
 from scholarweave.operators.network import Network
+from scholarweave.plans import limits
 from scholarweave.plans.skew import salted_join
-from scholarweave.plans.workspace import materialize_measured
+from scholarweave.plans.workspace import materialize, materialize_measured
 
 
 def triangles(network: Network, vertices: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def triangles(network: Network, vertices: DataFrame) -> DataFrame:
     circle_size = F.sum(F.when(F.col("whole"), F.col("n")))
     entries = network.hot_members.with_totals(circle_entries(network, cohorts), size=circle_size)
     entries, count = materialize_measured(entries)
-    circles = entries.select("id", "size").distinct()
+    circles = materialize(entries.select("id", "size").distinct())
     walks = _walks_through_small_groups(entries, count, circles, cohorts)
     if cohorts is not None:
         by_cohort = cohorts.hot.join(cohorts.members, _walks_within_crowds(entries, cohorts))
@@ -55,11 +57,10 @@ def _walks_through_small_groups(
     ties = members.select("id", "size", "key").toDF("node1", "size1", "node2")
     ties = salted_join(ties, circles.toDF("node2", "size2"), ["node2"], count)
     ties = ties.where(F.array("size1", "node1") <= F.array("size2", "node2"))
-    ties, members = ties.select("node1", "node2"), members.select("id", "key")
-    smaller = salted_join(ties, members.toDF("node1", "key"), ["node1"], count)
-    common = salted_join(smaller, members.toDF("node2", "key"), ["node2", "key"], count)
+    ties = materialize(ties.select("node1", "node2", "size2"))
     columns = ["node1", "node2", "n", "whole1", "whole2"]
-    common = common.select("node1", "node2", F.lit(1), F.lit(False), F.lit(False)).toDF(*columns)
+    common = _common_members(ties, members, count).select("*", F.lit(False), F.lit(False))
+    common, ties = common.toDF(*columns), ties.drop("size2")
     if cohorts is not None:
         common = common.union(in_crowds_for(ties, entries, cohorts.bands, count).select(*columns))
     ends = []
@@ -70,6 +71,20 @@ def _walks_through_small_groups(
     return common.select(F.inline(F.array(*ends)))
 
 
+def _common_members(ties: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """``(node1, node2, n)``: from two lists, or member by member if the larger circle is bulky."""
+    short, bulky = F.col("size") <= limits.MAX_LISTED_SIZE, F.col("size2") > limits.MAX_LISTED_SIZE
+    lists = members.where(short).groupBy("id").agg(F.collect_list("key"))
+    listed = ties.where(~bulky)
+    for side in (1, 2):
+        listed = listed.join(lists.toDF(f"node{side}", f"keys{side}"), f"node{side}")
+    n = computed_once(F.size(F.array_intersect("keys1", "keys2"))).alias("n")
+    ours, theirs = (rows.select("id", "key") for rows in (members, members.where(~short)))
+    smaller = salted_join(ties.where(bulky), ours.toDF("node1", "key"), ["node1"], count)
+    joined = smaller.join(theirs.toDF("node2", "key"), ["node2", "key"])
+    return listed.select("node1", "node2", n).union(joined.select("node1", "node2", F.lit(1)))
+
+
 def _walks_within_crowds(entries: DataFrame, cohorts: Cohorts) -> DataFrame:
     """``(cohort, walks)``: the ordered ties among all who share a crowd with the cohort."""
     bands, known = cohorts.bands, entries.where(F.col("kind") == COHORT).join(cohorts.members, "id")

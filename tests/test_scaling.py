@@ -11,7 +11,7 @@ from scholarweave.incremental.rank_table import RankTable
 from scholarweave.incremental.withdrawal import author_standing, withdraw
 from scholarweave.learning import collaborations, disambiguation
 from scholarweave.learning.embeddings import embed
-from scholarweave.operators import search, similarity
+from scholarweave.operators import search, similarity, triangles
 from scholarweave.operators.betweenness import betweenness
 from scholarweave.operators.bibliography import Bibliography
 from scholarweave.operators.near_matches import approximate_matches
@@ -135,3 +135,10 @@ def test_tasks_are_sized_by_the_paths_that_they_make(spark):
     with results_of(collaborations, "join_in_slices") as paths:
         collaborations.open_pairs(teams(spark, 300, 3))
     assert paths[0].where("src < dst").count() / paths[0].rdd.getNumPartitions() <= 500
+
+
+def test_triangles_are_counted_in_one_row_for_each_tie(spark):
+    network = teams(spark, 100, 8)
+    with results_of(triangles, "_walks_through_small_groups") as walks:
+        triangles.triangles(network, spark.range(100))
+    assert walks[0].count() <= network.ties(with_self=True).count() + 100
