@@ -6,13 +6,16 @@ import random
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
+from scholarweave.operators.bibliography import Bibliography
 from scholarweave.operators.network import Network
+from scholarweave.plans import loop
 from scholarweave.sources.keyed import Folders
 from scholarweave.sources.store import Store
 
@@ -79,3 +82,35 @@ def shuffle_bytes_left(spark: SparkSession, job: Callable[[], DataFrame]) -> int
         with suppress(FileNotFoundError):
             left += path.stat().st_size
     return left
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The size of a job's shuffle files, with those that its loops would drop along the way."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loop, "short_lived_shuffles", nullcontext)
+        patch.setattr(RDD, "cleanShuffleDependencies", lambda _: None)
+        return shuffle_bytes_left(spark, job)
+
+
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that joins small tables as it would join large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def written_by_teams(spark: SparkSession, count: int, size: int) -> Bibliography:
+    """The ``teams`` as the authors of articles in one field. Every other article is dated 2025."""
+    # The names are made up for the test.
+    named = spark.range(count).selectExpr("id", "sha2(string(id), 256) AS name")
+    dated = "if(group % 2 = 0, timestamp'2025-01-01', null) AS added_at"
+    links = teams(spark, count, size).memberships
+    return Bibliography(
+        {
+            "authors": named,
+            "articles": named,
+            "research_fields": named.where("id = 0"),
+            "authorships": links.selectExpr("id AS author_id", "group AS article_id", dated),
+            "article_fields": named.selectExpr("0L AS field_id", "id AS article_id"),
+        }
+    )
