@@ -16,6 +16,8 @@ MAX_SLICES = 4_096
 # Bounds the broadcast list of hot keys. A key that misses the list holds at most one row in this
 # many, which is an ordinary task's share.
 MAX_HOT_KEYS = 10_000
+# Up to this many ids that point at nothing are broadcast, so that the link rows need not move.
+MAX_BROADCAST_IDS = 1_000_000
 
 # A group with more members than this is a crowd, and is not spelled out as pairs.
 CROWD_SIZE = 256
