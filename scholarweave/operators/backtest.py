@@ -38,11 +38,12 @@ def backtest(bibliography: Bibliography, cutoff: date, count: int = MATCHES) ->
     past = Network(links.where("NOT new").drop("new"), size)
     grown = links.where("new").select("group").distinct()
     seats = materialize(salted_join(links, grown, ["group"], size, "semi"))
+    pairs, crowded = _new_pairs(seats, size)
 
     partners, similar, central = in_parallel(
         past.spark,
         [
-            lambda: materialize(_partner_counts(seats, size).join(past.memberships, "id", "semi")),
+            lambda: _among(past, _partner_counts(pairs, crowded, size)),
             lambda: materialize(most_similar(Neighbourhoods.of(past), seats, count)),
             lambda: _most_central(past, bibliography.authors, count + 1),
         ],
@@ -52,9 +53,12 @@ def backtest(bibliography: Bibliography, cutoff: date, count: int = MATCHES) ->
     listed = similar.select("node1", "node2", "position", F.lit(SIMILARITY)).toDF(*_LISTED)
     listed = listed.union(by_rank.select("id", "col", F.col("pos") + 1, F.lit(PAGERANK)))
 
-    offers = salted_join(seats, listed, ["id"], size)
-    hot = HotKeys.find(offers, ["other", "group"], size=size)
-    hits = _partnered(hot.join(offers, _as_other(seats))).select(*_LISTED).distinct()
+    hits = listed.join(pairs, ["id", "other"], "semi")
+    if crowded is not None:
+        offers = salted_join(crowded, listed, ["id"], size)
+        hot = HotKeys.find(offers, ["other", "group"], size=size)
+        in_crowds = _partnered(hot.join(offers, _as_other(crowded)))
+        hits = hits.unionByName(in_crowds.select(*_LISTED)).distinct()
     per_list = ["id", "method"]
     scores = hits.groupBy(*per_list).agg(F.count("*"), F.min("position"))
     return (
@@ -88,16 +92,25 @@ def _partnered(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("new") | F.col("other_new"))
 
 
-def _partner_counts(seats: DataFrame, size: int) -> DataFrame:
-    """``(id, n_partners)`` from ``(id, group, new)``. The partners in crowds count by cohort."""
-    network, counts = Network(seats.select("id", "group"), size), []
-    small = seats
-    if network.crowds is not None:
-        small = seats.join(network.crowds, ["id", "group"], "anti")
+def _new_pairs(seats: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None]:
+    """From ``(id, group, new)``: partners ``(id, other)`` outside crowds, and any seats in them."""
+    crowds, small, crowded = Network(seats.select("id", "group"), size).crowds, seats, None
+    if crowds is not None:
+        small = seats.join(crowds, ["id", "group"], "anti")
+        crowded = materialize(seats.join(crowds, ["id", "group"], "semi"))
     pairs = _partnered(small.join(_as_other(small), "group")).select("id", "other")
-    pairs = pairs.where(F.col("id") != F.col("other")).distinct()
-    if network.crowds is not None:
-        cohorts = Cohorts.seated_alike(seats.join(network.crowds, ["id", "group"], "semi"))
+    return materialize(pairs.where(F.col("id") != F.col("other")).distinct()), crowded
+
+
+def _among(network: Network, rows: DataFrame) -> DataFrame:
+    return materialize(rows.join(network.memberships, "id", "semi"))
+
+
+def _partner_counts(pairs: DataFrame, crowded: DataFrame | None, size: int) -> DataFrame:
+    """``(id, n_partners)`` from the ``_new_pairs``. The partners in crowds count by cohort."""
+    counts = []
+    if crowded is not None:
+        cohorts = Cohorts.seated_alike(crowded)
         # A newcomer to an article looks for everyone on it, and anyone else for its newcomers.
         seated, new = ["cohort", "cohort_size"], F.col("new")
         everyone, newcomers = (F.xxhash64("group", F.lit(only)) for only in (False, True))
