@@ -20,6 +20,7 @@ from scholarweave.operators.components import merge_groups
 from scholarweave.operators.neighbourhoods import partner_counts
 from scholarweave.operators.network import Network
 from scholarweave.plans.concurrency import in_parallel
+from scholarweave.plans.partitioning import partitions_for
 from scholarweave.plans.skew import HotKeys, salted_join
 from scholarweave.plans.workspace import materialize, materialize_measured
 
@@ -36,16 +37,16 @@ def disambiguate(bibliography: Bibliography, max_coincidence: float = MAX_COINCI
     """``(id, name, person_id, n_records)`` for all authors; a person is their smallest id."""
     network, authors = bibliography.coauthors, bibliography.authors
     cohorts = Cohorts.of(network)
-    records, topics, partners, population = in_parallel(
+    records, topics, (ties, partners), population = in_parallel(
         network.spark,
         [
             lambda: _namesakes(bibliography),
             lambda: _topics(bibliography),
-            lambda: materialize(partner_counts(network, cohorts)),
+            lambda: _ties_and_partners(network, cohorts),
             authors.count,
         ],
     )
-    clues = _coauthor_clues(network, cohorts, records, partners)
+    clues = _coauthor_clues(network, cohorts, records, ties, partners)
     clues = _topic_clues(network, topics, records).unionByName(clues)
     others_with_clue = (F.col("namesakes") - 1) * (F.col("holders") - 1)
     evidence = clues.join(records, "id").where(others_with_clue <= max_coincidence * population)
@@ -97,35 +98,51 @@ def _topic_clues(network: Network, topics: DataFrame, records: DataFrame) -> Dat
     """``(id, clue, holders)`` for at least the topics that a record shares with a namesake."""
     blocks = records.select("id", F.hash(*_BLOCK).alias("block"))
     seats = network.hot_members.join(network.memberships, blocks, "left")
+    n_topics = F.sum(F.size("words").cast("bigint") * F.size("fields"))
+    seats = network.hot_groups.join(seats, topics).drop("group")
+    seats, size = materialize_measured(seats, F.zeroifnull(n_topics))
     written_on = (
-        materialize(network.hot_groups.join(seats, topics).drop("group"))
-        .withColumn("word", F.explode("words"))
+        seats.withColumn("word", F.explode("words"))
         .withColumn("field_id", F.explode("fields"))
         .select("id", "block", F.xxhash64("field_id", "word").alias("clue"))
     )
-    if hot := HotKeys.find(written_on, ["clue"], size=network.size):
+    if hot := HotKeys.find(written_on, ["clue"], size=size):
         held = materialize(written_on.drop("block").distinct())
         return hot.with_totals(held, holders=F.count("*"))
     # One shuffle brings a topic's holders together, and few of them have a namesake there.
-    held = written_on.repartition("clue").distinct()
+    held = written_on.repartition(partitions_for(network.spark, size), "clue").distinct()
     for name, key in (("holders", ["clue"]), ("sharers", ["clue", "block"])):
         held = held.withColumn(name, F.count("*").over(Window.partitionBy(*key)))
         held = held.where((F.col(name) > 1) & F.col("block").isNotNull())
     return held.select("id", "clue", "holders")
 
 
+def _ties_and_partners(network: Network, cohorts: Cohorts | None) -> tuple[DataFrame, DataFrame]:
+    """``(id, dst)`` outside crowds, and the ``partner_counts``, both as written tables."""
+    ties = materialize(network.ties().select("id", "dst").sortWithinPartitions("id", "dst"))
+    if cohorts is not None:
+        return ties, materialize(partner_counts(network, cohorts))
+    return ties, materialize(ties.groupBy("id").agg(F.count("*").alias("partners")))
+
+
 def _coauthor_clues(
-    network: Network, cohorts: Cohorts | None, records: DataFrame, partners: DataFrame
+    network: Network,
+    cohorts: Cohorts | None,
+    records: DataFrame,
+    ties: DataFrame,
+    partners: DataFrame,
 ) -> DataFrame:
     """``(id, clue, holders)`` for the records' co-authors, each held by all of their partners.
 
     Of a record's co-authors in crowds only two kinds can tell anything: those whom its block also
     knows from a small article, and in each cohort the one with the fewest partners. Any other is
     shared by no more namesakes than that one, and is more likely to be a coincidence.
+    A co-author whom no two namesakes share may be left out.
     """
     blocks = records.select("id", *_BLOCK)
-    known = network.hot_members.join(network.ties(), blocks)
-    coauthors = known.select("id", "dst")
+    known = network.hot_members.join(ties, blocks)
+    columns = ["id", "dst", F.hash(*_BLOCK).alias("block")]
+    coauthors = known.select(*columns)
     if cohorts is not None:
         seats, others = network.crowds.join(blocks, "id"), network.crowds.select("id", "group")
         others = others.toDF("dst", "group")
@@ -134,9 +151,15 @@ def _coauthor_clues(
         by_cohort = network.hot_groups.join(seats, stand_ins.join(others, "dst"))
         by_block = known.select(*_BLOCK, "dst").distinct().join(others, "dst")
         by_block = seats.join(by_block, ["group", *_BLOCK])
-        in_crowds = by_cohort.select("id", "dst").union(by_block.select("id", "dst"))
+        in_crowds = by_cohort.select(*columns).union(by_block.select(*columns))
         coauthors = coauthors.union(in_crowds).distinct()
-    hot = HotKeys.find(coauthors, ["dst"], size=network.size)
+    most = partners.agg(F.max("partners")).first()[0] or 0
+    hot = HotKeys.find(coauthors, ["dst"], size=most + 1)
+    if not hot:
+        tasks = partitions_for(network.spark, network.spelled_size)
+        sharers = F.count("*").over(Window.partitionBy("dst", "block"))
+        together = coauthors.repartition(tasks, "dst").withColumn("sharers", sharers)
+        coauthors = together.where(F.col("sharers") > 1)
     counted = hot.join(coauthors, partners.toDF("dst", "holders"))
     return counted.select("id", F.xxhash64("dst").alias("clue"), "holders")
 
