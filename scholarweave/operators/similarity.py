@@ -6,8 +6,11 @@ number of pairs quadratic, so there each source meets only those who can reach i
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ from scholarweave.operators.neighbourhoods import (
 from scholarweave.operators.network import Network
 from scholarweave.plans import limits
 from scholarweave.plans.combining import union_all
+from scholarweave.plans.parcels import block_of, flattened, in_blocks, with_fellows
 from scholarweave.plans.partitioning import partitions_for
 from scholarweave.plans.ranking import top_per_group
 from scholarweave.plans.skew import HotKeys, salted_join
@@ -37,6 +41,7 @@ MATCHES = 10
 STEPS_THAT_MATTER = 3
 # Sources that hold no more than this share of all entries leave most blocks untouched.
 _FEW_PROBES = 0.02
+_BEST = "node1 bigint, node2 bigint, shared bigint, similarity double, position int"
 
 
 def most_similar(
@@ -57,12 +62,7 @@ def most_similar(
         sets = replace(sets, meetings=sets.meetings * size // max(sets.count, 1))
         if size <= _FEW_PROBES * sets.count:
             sets = _within_reach(sets, probes)
-
-    def best(totals: DataFrame) -> DataFrame:
-        pairs = with_jaccard(totals.where(~F.col("tied")) if strangers_only else totals)
-        return best_matches(pairs.select("node1", "node2", "shared", "similarity"), count)
-
-    return union_all(map(best, _totals(sets, sources, probes, count, strangers_only)))
+    return union_all(_matches(sets, sources, probes, count, strangers_only))
 
 
 def most_overlapping(network: Network, count: int = MATCHES) -> DataFrame:
@@ -107,17 +107,17 @@ def _meet(probes: DataFrame, entries: DataFrame, hot: HotKeys) -> DataFrame:
     return in_common(hot.join(as_side(entries, 2), as_side(probes, 1)))
 
 
-def _totals(
+def _matches(
     sets: Neighbourhoods,
     sources: DataFrame | None,
     probes: DataFrame,
     count: int,
     strangers_only: bool,
 ) -> list[DataFrame]:
-    """What the sources share with their candidates. All pairs of a source are in one table."""
+    """The best matches of the sources. All those of a source are in one table."""
     entries = sets.listed
     if not sets.hub_meetings:
-        return [_totals_from_rosters(probes, entries, sets.meetings)]
+        return [_best_from_rosters(sets, probes, entries, count, strangers_only)]
     hubs, by_tiles = _hubs(entries).withColumn("askers", F.col("holders")), sets.bands is not None
     every_hub = hubs = materialize(hubs)
     if sources is not None:
@@ -138,25 +138,77 @@ def _totals(
         parts.append(add_up(_meet(asking, entries, hot)))
     others = probes.join(at_hubs, "id", "anti") if parts else probes
     ordinary = entries.join(every_hub, BLOCK, "anti")
-    return [*parts, _totals_from_rosters(others, ordinary, sets.meetings)]
+    scored = (with_jaccard(part.where("NOT tied") if strangers_only else part) for part in parts)
+    best = [best_matches(pairs.drop("tied"), count) for pairs in scored]
+    return [*best, _best_from_rosters(sets, others, ordinary, count, strangers_only)]
 
 
-def _totals_from_rosters(probes: DataFrame, entries: DataFrame, meetings: int) -> DataFrame:
-    """The totals over entries that are no hubs, in tasks that each have all of some sources.
+def _rosters(probes: DataFrame, entries: DataFrame, size: int) -> DataFrame:
+    """``(tied, ids, sizes, asking)``: the holders of each block, and which of them are probes.
 
-    A block sends its holders to each source as one short list, so no pair is ever shuffled.
+    Entries compress so well that tasks sized by their bytes would hold too many of them.
     """
-    holders = F.collect_list(F.struct("id", "size")).alias("holders")
-    blocks = entries.repartition(*BLOCK).groupBy(*BLOCK).agg(holders).where("size(holders) > 1")
-    if probes is entries:
-        sent = blocks.select("*", F.inline("holders"))
-    else:
-        sent = blocks.join(probes, BLOCK)
-    sent = sent.select("id", "size", F.col("kind") == GROUP, "holders.id", "holders.size")
-    sent = sent.toDF("node1", "size1", "tied", "ids", "sizes")
-    sent = sent.repartition(partitions_for(entries.sparkSession, meetings), "node1")
-    met = sent.select("*", F.posexplode("ids").alias("at", "node2")).where("node1 != node2")
-    return add_up(met.withColumns({"size2": F.col("sizes")[F.col("at")], "shared": F.lit(1)}))
+    seats = entries.select(*BLOCK, "id", "size")
+    asking = F.array_repeat(F.lit(True), F.size("holders"))
+    if probes is not entries:
+        seats = seats.unionByName(probes.select(*BLOCK, "id"), allowMissingColumns=True)
+        asking = F.transform("holders.id", lambda id_: F.array_contains("askers", id_))
+    tasks, is_probe = partitions_for(entries.sparkSession, size), F.isnull("size")
+    blocks = seats.repartition(tasks, *BLOCK).groupBy(*BLOCK)
+    blocks = blocks.agg(
+        F.sort_array(F.collect_list(F.when(~is_probe, F.struct("size", "id")))).alias("holders"),
+        F.collect_list(F.when(is_probe, F.col("id"))).alias("askers"),
+    )
+    blocks = blocks.where((F.size("holders") > 1) & ((F.size("askers") > 0) | (probes is entries)))
+    rosters = blocks.select(F.col("kind") == GROUP, "holders.id", "holders.size", asking)
+    return rosters.toDF("tied", "ids", "sizes", "asking")
+
+
+def _best_from_rosters(
+    sets: Neighbourhoods, probes: DataFrame, entries: DataFrame, count: int, strangers_only: bool
+) -> DataFrame:
+    """The best matches over entries that are no hubs, in tasks that each have all of some sources.
+
+    A block sends its holders to each such task as one short list, so no pair is ever shuffled.
+    """
+    tasks, at_once = partitions_for(entries.sparkSession, sets.meetings), limits.MAX_ROWS_PER_TASK
+
+    def best(task: int, rosters: pa.Table) -> pa.Table:
+        (ids, rows), (sizes, _), (asking, _) = map(flattened, rosters.drop_columns("tied").columns)
+        members, firsts, slots = np.unique(ids, return_index=True, return_inverse=True)
+        tied, found = rosters["tied"].to_numpy()[rows], []
+        sources = np.flatnonzero(asking & (block_of(ids, tasks) == task))
+        turns = math.ceil(np.bincount(rows)[rows[sources]].sum() / at_once)
+        for turn in range(turns):
+            first, second = with_fellows(sources[slots[sources] % turns == turn], rows)
+            meetings = slots[first] << 32 | slots[second] << 1 | tied[first]
+            found.append(_best_of(meetings, members, sizes[firsts], count, strangers_only))
+        return pa.concat_tables(found)
+
+    askers = F.col("ids")
+    if probes is not entries:
+        askers = F.filter(askers, lambda _, at: F.col("asking")[at])
+    return in_blocks(_rosters(probes, entries, sets.count), askers, tasks, best, _BEST)
+
+
+def _best_of(
+    meetings: np.ndarray, ids: np.ndarray, sizes: np.ndarray, count: int, strangers_only: bool
+) -> pa.Table:
+    """Add up and rank meetings. Their bits hold two positions in ``ids`` and whether they tie."""
+    meetings = np.sort(meetings)
+    lasts = np.flatnonzero(np.diff(meetings >> 1, append=-1))
+    pairs = meetings[lasts]
+    first, second, tied = pairs >> 32, (pairs & 0xFFFFFFFF) >> 1, (pairs & 1) > 0
+    shared = np.diff(lasts, prepend=-1) - 2 * tied
+    wanted = (first != second) & (shared > 0) & ~(tied & strangers_only)
+    first, second, shared = first[wanted], second[wanted], shared[wanted]
+    similarity = shared / (sizes[first] + sizes[second] - shared)
+    position = np.arange(1, len(first) + 1) - np.searchsorted(first, first)
+    best = np.lexsort((-similarity, first))[position <= count]
+    return pa.table(
+        {"node1": ids[first[best]], "node2": ids[second[best]], "shared": shared[best]}
+        | {"similarity": similarity[best], "position": position[position <= count].astype(np.int32)}
+    )
 
 
 def _totals_around_hubs(
