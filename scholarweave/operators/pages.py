@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,17 @@ from scholarweave.operators.bibliography import ARTICLE, AUTHOR, FIELD, Bibliogr
 from scholarweave.operators.neighbourhoods import Neighbourhoods
 from scholarweave.operators.recommend import METHOD_CODES, similar_by_name, with_match_names
 from scholarweave.operators.search import visits_to
-from scholarweave.operators.similarity import most_similar
+from scholarweave.operators.similarity import MATCHES, most_similar
 from scholarweave.operators.traversal import articles_of, linked_to
 from scholarweave.plans.combining import union_all
+from scholarweave.plans.parcels import in_blocks
+from scholarweave.plans.partitioning import partitions_for
 from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize
 
+# An entry with a name takes about the memory of this many rows of ids.
+_ROWS_PER_ENTRY = 4
+
 
 def article_pages(bibliography: Bibliography) -> DataFrame:
     """Every article with the ids and names of its authors and of its fields, in id order."""
@@ -27,7 +34,8 @@ def article_pages(bibliography: Bibliography) -> DataFrame:
         .withColumn("position", F.col("id"))
         for label in (AUTHOR, FIELD)
     }
-    return _with_lists(bibliography.articles, sections)
+    size = sum(bibliography.link_rows(label).count() for label in sections)
+    return _with_lists(bibliography.articles, sections, size + bibliography.articles.count())
 
 
 def author_pages(bibliography: Bibliography) -> DataFrame:
@@ -38,32 +46,42 @@ def author_pages(bibliography: Bibliography) -> DataFrame:
         ARTICLE: articles.withColumn("position", F.col("id")),
         "related": with_match_names(matches, bibliography.authors, "owner"),
     }
-    return _with_lists(bibliography.authors, sections)
+    size = bibliography.coauthors.size + (MATCHES + 1) * bibliography.authors.count()
+    return _with_lists(bibliography.authors, sections, size)
 
 
-def _with_lists(owners: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
+def _with_lists(owners: DataFrame, sections: Mapping[str, DataFrame], size: int) -> DataFrame:
     """Add ``SECTION_ids`` and ``SECTION_names`` for tables of ``(owner, position, id, name)``.
 
-    A page is one row, so its lists must fit in a task. The visit operators below return the same
-    content as one row per entry and have no such limit.
+    Owners and entries, at most ``size`` in all, move once, to the task that puts their page
+    together. A page is one row, so its lists must fit in a task. The visit operators below return
+    the same content as one row per entry and have no such limit.
     """
-    entry = F.struct(F.col("position").cast("bigint").alias("position"), "id", "name")
+    titles, zero = list(sections), F.lit(0)
+    heads = owners.withColumnRenamed("id", "owner").withColumns({"position": zero, "id": zero})
     entries = union_all(
-        rows.select("owner", F.lit(section).alias("section"), entry.alias("entry"))
-        for section, rows in sections.items()
-    )
-    lists = entries.groupBy(F.col("owner").alias("id")).agg(
-        *(
-            F.sort_array(F.collect_list(F.when(F.col("section") == s, F.col("entry")))).alias(s)
-            for s in sections
-        )
+        rows.select(F.lit(section).alias("section"), "owner", "position", "id", "name")
+        for section, rows in enumerate([heads, *sections.values()])
     )
-    columns = [
-        F.coalesce(F.col(section)[field], F.array()).alias(f"{section}_{field}s")
-        for section in sections
-        for field in ("id", "name")
-    ]
-    return owners.join(lists, "id", "left").select("id", "name", *columns)
+
+    def assembled(_: int, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
+        section = rows["section"].to_numpy()
+        pages = rows.filter(section == 0).select(["owner", "name"]).rename_columns(["id", "name"])
+        known = np.unique(rows["owner"].to_numpy())
+        places = np.searchsorted(known, pages["id"].to_numpy())
+        for number, title in enumerate(titles, 1):
+            part = rows.filter(section == number)
+            offsets = np.append(np.searchsorted(part["owner"].to_numpy(), known), len(part))
+            for field in ("id", "name"):
+                lists = pa.ListArray.from_arrays(offsets, part[field].combine_chunks())
+                pages = pages.append_column(f"{title}_{field}s", lists.take(places))
+        return pages
+
+    lists = (f"{title}_ids array<bigint>, {title}_names array<string>" for title in titles)
+    schema = ", ".join(["id bigint, name string", *lists])
+    tasks = partitions_for(owners.sparkSession, _ROWS_PER_ENTRY * size)
+    return in_blocks(entries, F.array("owner"), tasks, assembled, schema)
 
 
 def visited_article_pages(bibliography: Bibliography, visits: DataFrame) -> DataFrame:
