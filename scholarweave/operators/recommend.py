@@ -18,6 +18,8 @@ from scholarweave.plans.workspace import materialize, materialize_measured
 PAGERANK, SIMILARITY = "pagerank", "similarity"
 # What the page's form sends for each method.
 METHOD_CODES = {PAGERANK: "1", SIMILARITY: "2"}
+# About how many authors lie within the steps that matter of one.
+_AUTHORS_NEARBY = 100
 
 
 def with_match_names(matches: DataFrame, entities: DataFrame, source: str) -> DataFrame:
@@ -66,7 +68,7 @@ def recommend_for_visits(
     """``(visit_id, method, position, id, name, score)`` for each visit that asks for authors.
 
     A list is made once, however many visits ask for it, and similar authors are looked for only
-    around the visited names.
+    around the visited names, unless those are so many that nearly everyone is near one of them.
     """
     authors, method = bibliography.authors, F.col("method")
     asking = visits_to(visits, AUTHOR).where(method.isin(*METHOD_CODES.values()))
@@ -78,8 +80,10 @@ def recommend_for_visits(
     by_rank = asking.join(F.broadcast(materialize(central)), "method")
     asking = asking.where(method == METHOD_CODES[SIMILARITY])
     names = asking.select(F.col("page_name").alias("name")).distinct()
-    covered = materialize(authors.join(names, "name", "semi"))
-    similar = similar_by_name(bibliography.around(covered, STEPS_THAT_MATTER), covered, count)
+    covered, n_covered = materialize_measured(authors.join(names, "name", "semi"))
+    if n_covered * _AUTHORS_NEARBY < authors.count():
+        bibliography = bibliography.around(covered, STEPS_THAT_MATTER)
+    similar = similar_by_name(bibliography, covered, count)
     by_similarity = salted_join(asking, similar, ["page_name"], size)
     return union_all(
         found.select("visit_id", "method", "position", "id", "name", F.col(score).alias("score"))
