@@ -175,6 +175,8 @@ def _next_rank() -> Column:
 
 
 def _iterate(loop: Loop, graph: Network | Digraph, vertices: DataFrame, count: int) -> DataFrame:
+    if isinstance(graph, Network) and not graph.hot_members:
+        return _iterate_in_blocks(loop, graph, vertices, count)
     nodes, received = _prepare(loop, graph, vertices)
     ranks, next_rank = nodes.rows.withColumn("pagerank", F.lit(1.0)), _next_rank().alias("pagerank")
     for _ in range(count):
@@ -183,6 +185,14 @@ def _iterate(loop: Loop, graph: Network | Digraph, vertices: DataFrame, count: i
     return ranks
 
 
+def _iterate_in_blocks(loop: Loop, network: Network, vertices: DataFrame, count: int) -> DataFrame:
+    relay = BlockRelay(loop, network, vertices.select("id"), vertices.count())
+    relay.advance(lambda state, nothing: _with_rank(state, "pagerank", np.ones_like(nothing)))
+    for _ in range(count):
+        relay.advance(lambda state, heard: _with_rank(state, "pagerank", RESET + DAMPING * heard))
+    return relay.rows("id bigint, out_weight bigint, pagerank double")
+
+
 def _scaled(loop: Loop, ranks: DataFrame) -> DataFrame:
     ranks, mean = loop.save(ranks, F.avg("pagerank"))
     return ranks.select("id", (F.col("pagerank") / (mean or 1.0)).alias("pagerank"))
