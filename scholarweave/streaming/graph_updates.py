@@ -13,7 +13,7 @@ from scholarweave.operators.neighbourhoods import Neighbourhoods
 from scholarweave.operators.recommend import METHOD_CODES, SIMILARITY, with_match_names
 from scholarweave.operators.search import visits_to
 from scholarweave.operators.similarity import most_similar
-from scholarweave.plans.partitioning import key_filters
+from scholarweave.plans.partitioning import key_filters, probes_for
 from scholarweave.plans.skew import salted_join
 from scholarweave.plans.workspace import materialize
 from scholarweave.sources.graph_store import GraphStore
@@ -62,12 +62,12 @@ def answer_visits(
 ) -> StreamingQuery:
     """Append similar authors to ``ANSWERS`` for each visit that asks for them, once per visit.
 
-    Every author's list is made once, at the start, and kept in order of id. A batch only looks up
-    the authors that it asks about.
+    Every author's list is made once, at the start, and written where it was made, in order of id.
+    A batch looks up the lists that it asks about, and only those get the names of their matches.
     """
     matches = most_similar(Neighbourhoods.of(bibliography.coauthors)).drop("shared")
-    matches = with_match_names(matches, bibliography.authors, "author_id")
-    lists = materialize(matches.orderBy("author_id"))
+    lists = materialize(matches.sortWithinPartitions("node1"))
+    probe = probes_for(lists)
     asking = visits_to(visits, AUTHOR).where(F.col("method") == METHOD_CODES[SIMILARITY])
     asking = asking.select("visit_id", "id").dropna()
 
@@ -76,8 +76,10 @@ def answer_visits(
             return
         fresh = first_arrivals(batch, store.read(ANSWERS), "visit_id").toDF("visit_id", "author_id")
         size = fresh.count()
-        nearby = lists.where(key_filters(fresh.select("author_id"), size)["author_id"])
-        answers = salted_join(fresh, nearby, ["author_id"], size)
+        asked = fresh.select(F.col("author_id").alias("node1"))
+        nearby = lists.where(key_filters(asked, size)["node1"]).join(probe(asked), "node1", "semi")
+        named = with_match_names(probe(nearby), bibliography.authors, "author_id")
+        answers = salted_join(fresh, named, ["author_id"], size)
         store.commit(append={ANSWERS: answers}, batch_id=batch_id)
 
     return for_each_batch(asking, answer, store.progress, interval)
